@@ -1,0 +1,32 @@
+"""Random draws that are a hash of a row's identity."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_SEED = 42
+
+
+class Dice:
+    """Draws for the row that ``keys`` identify.
+
+    Unlike ``rand()``, a draw does not depend on partitioning or row order, so a retried task or a rerun on another
+    cluster repeats it. Draws with different names are independent.
+    """
+
+    def __init__(self, seed: int, *keys: Column | str):
+        self._seed = seed
+        self._keys = keys
+
+    def bits(self, name: str) -> Column:
+        """A uniform non-negative bigint."""
+        return F.shiftrightunsigned(F.xxhash64(F.lit(f"{self._seed}:{name}"), *self._keys), 1)
+
+    def uniform(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
+        return F.shiftright(self.bits(name), 10) * ((high - low) / 2**53) + low
+
+    def chance(self, name: str, probability: float) -> Column:
+        return self.uniform(name) < probability
+
+    def below(self, name: str, bound: Column | int) -> Column:
+        """A uniform bigint from 0 to ``bound - 1``."""
+        return self.bits(name) % bound

@@ -1,0 +1,81 @@
+"""The features derived from a lesion's measurements, as Spark SQL formulas."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_COMPACTNESS = "try_divide(tbp_lv_areamm2, pow(tbp_lv_perimetermm, 2))"
+_BORDER = "tbp_lv_norm_border + tbp_lv_symm_2axis"
+_CONTRAST = "tbp_lv_deltaa + tbp_lv_deltab + tbp_lv_deltal"
+_SQUARED_CONTRAST = "pow(tbp_lv_deltaa, 2) + pow(tbp_lv_deltab, 2) + pow(tbp_lv_deltal, 2)"
+_DISTANCE = "sqrt(pow(tbp_lv_x, 2) + pow(tbp_lv_y, 2) + pow(tbp_lv_z, 2))"
+
+SHAPE = {
+    "lesion_size_ratio": "try_divide(tbp_lv_minoraxismm, clin_size_long_diam_mm)",
+    "lesion_shape_index": _COMPACTNESS,
+    "border_complexity": _BORDER,
+    "perimeter_to_area_ratio": "try_divide(tbp_lv_perimetermm, tbp_lv_areamm2)",
+    "area_to_perimeter_ratio": "try_divide(tbp_lv_areamm2, tbp_lv_perimetermm)",
+    "symmetry_border_consistency": "tbp_lv_symm_2axis * tbp_lv_norm_border",
+    "consistency_symmetry_border": f"try_divide(tbp_lv_symm_2axis * tbp_lv_norm_border, {_BORDER})",
+    "shape_complexity_index": f"{_BORDER} + {_COMPACTNESS}",
+    "log_lesion_area": "ln(tbp_lv_areamm2 + 1)",
+    "symmetry_perimeter_interaction": "tbp_lv_symm_2axis * tbp_lv_perimetermm",
+    "border_length_ratio": "try_divide(tbp_lv_perimetermm, 2 * pi() * sqrt(tbp_lv_areamm2 / pi()))",
+}
+
+COLOR = {
+    "hue_contrast": "abs(tbp_lv_h - tbp_lv_hext)",
+    "luminance_contrast": "abs(tbp_lv_l - tbp_lv_lext)",
+    "lesion_color_difference": f"sqrt({_SQUARED_CONTRAST})",
+    "color_uniformity": "try_divide(tbp_lv_color_std_mean, tbp_lv_radial_color_std_max)",
+    "lesion_visibility_score": "tbp_lv_deltalbnorm + tbp_lv_norm_color",
+    "color_consistency": "try_divide(tbp_lv_stdl, tbp_lv_lext)",
+    "consistency_color": "try_divide(tbp_lv_stdl * tbp_lv_lext, tbp_lv_stdl + tbp_lv_lext)",
+    "hue_color_std_interaction": "tbp_lv_h * tbp_lv_color_std_mean",
+    "color_contrast_index": f"{_CONTRAST} + tbp_lv_deltalbnorm",
+    "mean_hue_difference": "(tbp_lv_h + tbp_lv_hext) / 2",
+    "std_dev_contrast": f"sqrt(({_SQUARED_CONTRAST}) / 3)",
+    "overall_color_difference": f"({_CONTRAST}) / 3",
+    "color_variance_ratio": "try_divide(tbp_lv_color_std_mean, tbp_lv_stdlext)",
+    "color_range": "abs(tbp_lv_l - tbp_lv_lext) + abs(tbp_lv_a - tbp_lv_aext) + abs(tbp_lv_b - tbp_lv_bext)",
+}
+
+COMPOSITE = {
+    "lesion_severity_index": "(tbp_lv_norm_border + tbp_lv_norm_color + tbp_lv_eccentricity) / 3",
+    "color_shape_composite_index": "(tbp_lv_color_std_mean + tbp_lv_area_perim_ratio + tbp_lv_symm_2axis) / 3",
+    "comprehensive_lesion_index": (
+        "(tbp_lv_area_perim_ratio + tbp_lv_eccentricity + tbp_lv_norm_color + tbp_lv_symm_2axis) / 4"
+    ),
+    "border_color_interaction": "tbp_lv_norm_border * tbp_lv_norm_color",
+    "size_color_contrast_ratio": "try_divide(clin_size_long_diam_mm, tbp_lv_deltalbnorm)",
+    "color_asymmetry_index": "tbp_lv_radial_color_std_max * tbp_lv_symm_2axis",
+    "shape_color_consistency": "tbp_lv_eccentricity * tbp_lv_color_std_mean",
+}
+
+POSITION_AGE = {
+    "position_distance_3d": _DISTANCE,
+    "lesion_orientation_3d": "atan2(tbp_lv_y, tbp_lv_x)",
+    "volume_approximation_3d": f"tbp_lv_areamm2 * {_DISTANCE}",
+    "size_age_interaction": "clin_size_long_diam_mm * age_approx",
+    "normalized_lesion_size": "try_divide(clin_size_long_diam_mm, age_approx)",
+    "age_normalized_nevi_confidence": "try_divide(tbp_lv_nevi_confidence, age_approx)",
+    "age_size_symmetry_index": "age_approx * clin_size_long_diam_mm * tbp_lv_symm_2axis",
+    "index_age_size_symmetry": "age_approx * tbp_lv_areamm2 * tbp_lv_symm_2axis",
+}
+
+DERIVED = {**SHAPE, **COLOR, **COMPOSITE, **POSITION_AGE}
+
+
+def derive(formulas: Mapping[str, str]) -> dict[str, Column]:
+    """The formulas as columns that are null, never NaN or infinite, where an input is missing or out of range."""
+    return {
+        name: F.expr(f"CASE WHEN abs({formula}) < double('inf') THEN {formula} END")
+        for name, formula in formulas.items()
+    }
+
+
+def combined_site() -> Column:
+    """The coarse and the fine place on the body as one category; null if either is."""
+    return F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location")

@@ -1,0 +1,48 @@
+"""Expressions for missing values, probabilities and constants."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# How a missing value may be spelled in a CSV field.
+MISSING_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+
+# Lower bound of each logarithm in the cross-entropy; it keeps the loss of a score of 0 or 1 finite.
+LOG_FLOOR = -100.0
+
+
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def literal(value: list | dict, data_type: str) -> Column:
+    """A nested constant as one expression node, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def nan_to_null(value: Column | str) -> Column:
+    """Spark orders NaN above every number and counts it as a value; null is what its aggregates skip."""
+    return F.nanvl(value, F.lit(None))
+
+
+def text_or_null(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_SPELLINGS), text)
+
+
+def is_probability(score: Column | str) -> Column:
+    """True for a score within [0, 1]; false, never null, for anything else."""
+    return as_column(score).between(0.0, 1.0).eqNullSafe(True)
+
+
+def sigmoid(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
+
+
+def cross_entropy(label: Column | str, score: Column | str) -> Column:
+    """Binary cross-entropy of one row. The label may be soft; a score that is no probability gives null."""
+    label, score = as_column(label), as_column(score)
+    floor = F.lit(LOG_FLOOR)
+    # ln(0) is null, which greatest() skips.
+    loss = -(label * F.greatest(F.ln(score), floor) + (1 - label) * F.greatest(F.ln(1 - score), floor))
+    return F.when(is_probability(score), loss)

@@ -1,0 +1 @@
+"""Fitting and applying models: boosted trees, small networks and stored linear checkpoints."""

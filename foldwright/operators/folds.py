@@ -1,0 +1,165 @@
+"""Cross-validation folds that keep each patient's lesions together and both classes evenly spread.
+
+Each method adds ``group_key`` and ``fold`` to a table with ``image_id``, ``patient_id`` and ``target``.
+"""
+
+import math
+import random
+from collections.abc import Sequence
+from copy import deepcopy
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from foldwright.functions.dice import DEFAULT_SEED, Dice
+from foldwright.functions.values import literal
+from foldwright.operators.joins import attach
+from foldwright.operators.ordering import MAX_SLOT_BITS, SLOT, numbered, with_slots
+from foldwright.sources.outputs import Outputs
+from foldwright.workspace import materialize
+
+FOLDS = 5
+COST_TOLERANCE = 1e-12
+GROUPS_PER_SLICE = 250_000
+BUNDLES = 4_096
+
+
+class FoldLoads:
+    """The rows of each class that each fold holds so far, and the greedy choice of a fold for the next group."""
+
+    def __init__(self, folds: int, class_totals: Sequence[int]):
+        self.class_totals = class_totals
+        self.counts = [[0] * folds for _ in class_totals]
+
+    def add(self, fold: int, group: Sequence[int]) -> None:
+        for counts, rows in zip(self.counts, group):
+            counts[fold] += rows
+
+    def place(self, group: Sequence[int]) -> int:
+        """Add a group where it leaves the folds' class shares closest together; on a tie, to the smallest fold."""
+        folds = len(self.counts[0])
+        classes = [entry for entry in zip(self.counts, group, self.class_totals) if entry[2]]
+        costs = [0.0] * folds
+        for counts, rows, total in classes:
+            # The variance times folds squared, in whole numbers so that equal costs come out equal.
+            spread = folds * (sum(held * held for held in counts) + rows * rows) - (sum(counts) + rows) ** 2
+            scale = folds * total * len(classes)
+            costs = [cost + math.sqrt(spread + 2 * folds * rows * held) / scale for cost, held in zip(costs, counts)]
+        acceptable = min(costs) + COST_TOLERANCE
+        sizes = map(sum, zip(*self.counts))
+        _, fold = min((size, fold) for fold, size in enumerate(sizes) if costs[fold] <= acceptable)
+        self.add(fold, group)
+        return fold
+
+
+def _with_group_key(lesions: DataFrame, folds: int) -> DataFrame:
+    """A lesion without a patient forms a group of its own."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
+    return lesions.withColumn("group_key", F.coalesce("patient_id", "image_id"))
+
+
+def _class_counts() -> list:
+    positive = F.col("target") == 1
+    return [F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")]
+
+
+def snake_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Deal the groups back and forth over the folds, those with most positives and then most rows first."""
+    keyed = _with_group_key(lesions, folds)
+    groups = materialize(keyed.groupBy("group_key").agg(*_class_counts()))
+    ranked = numbered(groups, [-F.col("positives"), -F.col("negatives"), "group_key"])
+    turn = F.col("position") % (2 * folds)
+    fold = F.least(turn, 2 * folds - 1 - turn).cast("int")
+    return attach(keyed, ranked.select("group_key", fold.alias("fold")), ["group_key"])
+
+
+def _place_slice(groups: DataFrame, loads: FoldLoads) -> DataFrame:
+    def place(batches):
+        own_loads = deepcopy(loads)
+        for batch in batches:
+            counts = zip(batch["positives"].to_pylist(), batch["negatives"].to_pylist())
+            yield batch.append_column("fold", pa.array([own_loads.place(group) for group in counts], pa.int32()))
+
+    in_turn = groups.coalesce(1).sortWithinPartitions("turn", "group_key").select("group_key", "positives", "negatives")
+    return in_turn.mapInArrow(place, "group_key string, positives bigint, negatives bigint, fold int")
+
+
+def greedy_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Place the groups one by one, the most lopsided first, each in the fold that keeps the classes most even.
+
+    Every choice depends on all earlier ones. So the groups, not the lesions, are cut into slices of bounded size,
+    which executors place in turn; only the folds' class counts pass from one slice to the next. Time grows with the
+    number of groups: for hundreds of millions, prefer ``snake_folds`` or ``shuffled_folds``.
+    """
+    keyed = _with_group_key(lesions, folds)
+    groups = materialize(keyed.groupBy("group_key").agg(*_class_counts()))
+    n_groups, *class_totals = groups.agg(F.count("*"), F.sum("positives"), F.sum("negatives")).first()
+    bits = min((n_groups // GROUPS_PER_SLICE).bit_length(), MAX_SLOT_BITS)
+    queue = groups.withColumn("turn", -F.abs(F.col("positives") - F.col("negatives")))
+    sliced = with_slots(queue, ["turn", "group_key"], n_groups, bits).withColumnRenamed(SLOT, "slice")
+
+    scratch = Outputs(lesions.sparkSession)
+    slices = scratch.write_table("slices", sliced, partition_by=["slice"])
+    loads = FoldLoads(folds, class_totals)
+    for number in range(2**bits):
+        placed = scratch.write_table("placed", _place_slice(slices.where(f"slice = {number}"), loads), number=number)
+        for fold, *added in placed.groupBy("fold").sum("positives", "negatives").collect():
+            loads.add(fold, added)
+    assignment = scratch.read_versions(list(scratch.versions("placed").values()), placed.schema)
+    return attach(keyed, assignment.select("group_key", "fold"), ["group_key"])
+
+
+def shuffled_folds(lesions: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A random stratified split that needs neither a sort nor a join.
+
+    A seeded hash packs the groups into at most ``BUNDLES`` bundles, whatever their number. The bundles are placed
+    greedily, roughly the largest first, and each lesion looks up the fold of its bundle.
+    """
+    keyed = _with_group_key(lesions, folds)
+    identity = F.xxhash64("group_key")
+    for attempt in count():
+        bundle = Dice(seed, "group_key").below(f"bundle {attempt}", BUNDLES).cast("int")
+        shared = (F.min(identity) != F.max(identity)).alias("shared")
+        bundles = sorted(keyed.groupBy(bundle.alias("bundle")).agg(*_class_counts(), shared).collect())
+        # With a handful of groups, two in one bundle could leave a fold empty: hash again.
+        if len(bundles) >= min(folds, BUNDLES) or not any(row.shared for row in bundles):
+            break
+
+    totals = [sum(row.positives for row in bundles), sum(row.negatives for row in bundles)]
+    chance = random.Random(seed)
+
+    def urgency(row) -> float:
+        share = max(row.positives / max(totals[0], 1), row.negatives / max(totals[1], 1))
+        return share * chance.uniform(0.5, 1.0)
+
+    loads, names, fold_of = FoldLoads(folds, totals), chance.sample(range(folds), folds), [0] * BUNDLES
+    for row in sorted(bundles, key=urgency, reverse=True):
+        fold_of[row.bundle] = names[loads.place((row.positives, row.negatives))]
+    return keyed.withColumn("fold", F.get(literal(fold_of, "array<int>"), bundle))
+
+
+def split_fold(df: DataFrame, held_out: int) -> tuple[DataFrame, DataFrame]:
+    """The rows to train on and the rows to validate with."""
+    return df.where(F.col("fold") != held_out), df.where(F.col("fold") == held_out)
+
+
+def audit_folds(df: DataFrame, by: Sequence[str] = (), fold: str = "fold") -> DataFrame:
+    """Per fold: lesions, positives, patients, and the patients (with their lesions) that another fold holds too."""
+    per_patient = df.groupBy(*by, fold, "patient_id").agg(
+        F.count("*").alias("lesions"), F.count_if(F.col("target") == 1).alias("positives")
+    )
+    folds_of_patient = F.count("patient_id").over(Window.partitionBy(*by, "patient_id"))
+    return (
+        per_patient.withColumn("leaked", folds_of_patient > 1)
+        .groupBy(*by, fold)
+        .agg(
+            F.sum("lesions").alias("lesions"),
+            F.sum("positives").alias("positives"),
+            F.count("patient_id").alias("patients"),
+            F.count_if("leaked").alias("leaked_patients"),
+            F.sum(F.when(F.col("leaked"), F.col("lesions")).otherwise(0)).alias("leaked_lesions"),
+        )
+    )

@@ -1,0 +1,36 @@
+"""Reading training logs: which epochs improved, and how runs compare. The input has one row per run, fold and epoch."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from foldwright.operators.ordering import with_ranks
+from foldwright.workspace import materialize
+
+
+def mark_improvements(epochs: DataFrame) -> DataFrame:
+    """Add ``best_before``, ``improved`` (a tie improves) and ``is_best`` (the last improvement, whose model is kept)."""
+    training = Window.partitionBy("run_id", "fold").orderBy("epoch")
+    pauc = F.col("valid_pauc")
+    best_before = F.max(pauc).over(training.rowsBetween(Window.unboundedPreceding, -1))
+    improved = pauc.isNotNull() & F.coalesce(pauc >= F.col("best_before"), F.lit(True))
+    last_improved = F.max(F.when(F.col("improved"), F.col("epoch"))).over(
+        training.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return (
+        epochs.withColumn("best_before", best_before)
+        .withColumn("improved", improved)
+        .withColumn("is_best", F.col("epoch").eqNullSafe(last_improved))
+    )
+
+
+def rank_runs(epochs: DataFrame) -> DataFrame:
+    """Per run, the mean and the least of its folds' best ``valid_pauc``, and its ``place``; tied runs share one."""
+    folds = epochs.groupBy("run_id", "fold").agg(F.count("*").alias("epochs"), F.max("valid_pauc").alias("best"))
+    runs = folds.groupBy("run_id").agg(
+        F.sum("epochs").alias("epochs_logged"),
+        F.count("best").cast("int").alias("folds_scored"),
+        F.round(F.avg("best"), 9).alias("cv_pauc"),
+        F.min("best").alias("worst_fold_pauc"),
+    )
+    ranked = with_ranks(materialize(runs), "cv_pauc", by=[], spread_by=["run_id"])
+    return ranked.select(*runs.columns, F.expr("1 + rows_total - rows_before - rows_tied AS place"))

@@ -1,0 +1,135 @@
+"""Summaries of a table: distributions, missing values, frequencies and distinct counts."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.values import literal, nan_to_null
+from foldwright.operators.ordering import keys_at_ranks, running_totals
+from foldwright.workspace import materialize
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+# 2**14 HyperLogLog registers give a standard error of about 0.8%.
+HLL_BITS = 14
+
+
+def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell: the column's place in ``columns`` and its value, null if missing."""
+    cells = ", ".join(f"nanvl(double(`{name}`), NULL)" for name in columns)
+    return df.selectExpr(f"posexplode(array({cells})) AS (column_no, value)")
+
+
+def _for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Name the columns of a per-column summary, and give those without any value a row too."""
+    names = F.posexplode(literal(list(columns), "array<string>")).alias("column_no", "column_name")
+    listed = summary.sparkSession.range(1, numPartitions=1).select(names)
+    return listed.join(summary, "column_no", "left").drop("column_no").fillna(0, ["n"])
+
+
+def _exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    def neighbours(n: Column) -> Column:
+        return F.array(*(rounding((n - 1) * share) for share in shares.values() for rounding in (F.floor, F.ceil)))
+
+    def interpolated(share: float) -> Column:
+        place = (F.col("n") - 1) * share
+        low, high = (F.max(F.when(F.col("rank") == to(place), F.col("value"))) for to in (F.floor, F.ceil))
+        weight = place - F.floor(place)
+        return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
+
+    cells = _stacked(df, columns).dropna()
+    found = keys_at_ranks(cells, ["value"], neighbours, ["column_no"], rows=df.count() * len(columns))
+    per_column = found.withColumnRenamed("rows_total", "n").groupBy("column_no", "n")
+    return per_column.agg(*(interpolated(share).alias(name) for name, share in shares.items()))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per ``column_name``, its ``n`` values and their named quantiles, interpolated linearly.
+
+    Spark's ``percentile`` gathers every distinct value of a column in one task; this selects the two neighbours of
+    each quantile instead.
+    """
+    return _for_every_column(_exact_quantiles(df, columns, shares), columns)
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: count, mean, sample standard deviation, extremes and exact quartiles of the values present."""
+    moments = _stacked(df, columns).groupBy("column_no").agg(
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    summary = _for_every_column(moments.join(_exact_quantiles(df, columns, QUARTILES), "column_no"), columns)
+    return summary.select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
+
+
+def estimate_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float) -> DataFrame:
+    """Per ``column_name`` and ``percent``, a value whose rank is off by at most ``rank_error``, from one pass."""
+    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], int(2 / rank_error))
+    sketched = _stacked(df, columns).groupBy("column_no").agg(F.count("value").alias("n"), sketch.alias("estimates"))
+    return (
+        _for_every_column(sketched, columns)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
+        .select("column_name", "percent", "n", F.get("estimates", "place").alias("estimate"))
+    )
+
+
+def count_missing(df: DataFrame) -> DataFrame:
+    """Per ``column_name``: ``n_rows``, the values that are null or NaN, and their share."""
+    present = [F.count(nan_to_null(name) if kind in ("double", "float") else name) for name, kind in df.dtypes]
+    counted = df.agg(F.count("*").alias("n_rows"), F.array(*present).alias("present"))
+    missing = F.col("n_rows") - F.col("present")
+    return counted.select("n_rows", F.posexplode("present").alias("column_no", "present")).select(
+        F.get(literal(df.columns, "array<string>"), "column_no").alias("column_name"),
+        "n_rows",
+        missing.alias("missing"),
+        F.try_divide(missing, F.col("n_rows")).alias("missing_share"),
+    )
+
+
+def rank_frequencies(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group and value, null included: ``n_rows``, ``position`` and the group's ``distinct_values``.
+
+    Positions count from 1, most frequent first and ties by value. Null has none.
+    """
+    tallies = materialize(df.groupBy(*by, value).agg(F.count("*").alias("n_rows")))
+    ranked = running_totals(tallies, [F.isnull(value), -F.col("n_rows"), value], {"values": F.lit(1)}, by)
+    position = F.when(F.col(value).isNotNull(), F.col("values_before") + 1)
+    return ranked.select(
+        *by, value, "n_rows", position.alias("position"), F.col("values_total").alias("distinct_values")
+    )
+
+
+def distinct_sketch(column: str) -> Column:
+    """An aggregate that ``hll_union_agg`` can merge and ``hll_sketch_estimate`` turns into a distinct count."""
+    # The sketch would skip empty strings, and the hash would count null.
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), HLL_BITS)
+
+
+def summarize_sources(records: DataFrame) -> DataFrame:
+    """Class balance, patients and duplicates per ``source``.
+
+    ``records`` has one row per distinct record, with its ``patient_id``, ``target`` and number of ``copies``.
+    """
+
+    def rows_where(condition: Column, rows: str) -> Column:
+        return F.sum(F.when(condition, F.col(rows)).otherwise(0))
+
+    per_patient = records.groupBy("source", "patient_id").agg(
+        F.sum("copies").alias("n_rows"),
+        rows_where(F.col("target") == 1, "copies").alias("positives"),
+        rows_where(F.col("target") == 0, "copies").alias("negatives"),
+        F.count("*").alias("records"),
+    )
+    return per_patient.groupBy("source").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        (F.sum("positives") / F.sum("n_rows")).alias("positive_share"),
+        (F.sum("negatives") / F.sum("n_rows")).alias("negative_share"),
+        F.count("patient_id").alias("patients"),
+        rows_where(F.col("patient_id").isNull(), "n_rows").alias("null_patient_rows"),
+        (F.sum("n_rows") - F.sum("records")).alias("duplicate_rows"),
+    )

@@ -1,0 +1,48 @@
+"""Resolving rows that were written more than once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.values import is_probability
+
+
+def latest_rows(df: DataFrame, keys: Sequence[str], at: Column | str) -> DataFrame:
+    """Per key, the row with the greatest ``at``. Rows that agree on both are taken to be copies.
+
+    As an aggregate rather than a window, it shrinks a much-rewritten key in the tasks that read it, drops the columns
+    that nobody selects later, and works on streams too.
+    """
+    return df.groupBy(*keys).agg(*(F.max_by(name, at).alias(name) for name in df.columns if name not in keys))
+
+
+def latest_oof_scores(oof_scores: DataFrame) -> DataFrame:
+    """Each model's last word on each lesion, whether or not that score is usable."""
+    return latest_rows(oof_scores, ["model", "image_id"], "written_at")
+
+
+def usable_oof_scores(oof_scores: DataFrame) -> DataFrame:
+    """The latest out-of-fold scores that are probabilities. An earlier score never stands in for a bad one."""
+    return latest_oof_scores(oof_scores).where(is_probability("oof_preds"))
+
+
+def usable_test_scores(test_scores: DataFrame) -> DataFrame:
+    """The latest score of each fold checkpoint for each test lesion, where it is a probability."""
+    return latest_rows(test_scores, ["model", "fold", "image_id"], "written_at").where(is_probability("score"))
+
+
+def latest_epochs(epoch_history: DataFrame) -> DataFrame:
+    """Each epoch as it was last logged; a restarted run logs some epochs again."""
+    return latest_rows(epoch_history, ["run_id", "fold", "epoch"], "logged_at")
+
+
+def merge_duplicates(df: DataFrame, key: str, identity: str) -> DataFrame:
+    """One row per group of duplicates, under the group's lowest key, with the group's size as ``copies``.
+
+    Rows are duplicates if they are equal throughout, or if ``identity`` is set and only their keys differ.
+    """
+    record = [name for name in df.columns if name != key]
+    own_key = F.when(F.col(identity).isNull(), F.col(key)).alias("_own_key")
+    merged = df.groupBy(*record, own_key).agg(F.min(key).alias(key), F.count("*").alias("copies"))
+    return merged.select(*df.columns, "copies")

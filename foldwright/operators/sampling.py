@@ -1,0 +1,188 @@
+"""Rebalancing a training set in which positives are rare.
+
+Every random choice is a hash of the seed and the row's identity, so results are the same for any partitioning.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.dice import DEFAULT_SEED, Dice
+from foldwright.functions.values import literal
+from foldwright.operators.joins import attach
+from foldwright.operators.ordering import keys_at_ranks, numbered
+from foldwright.workspace import collect_bounded
+
+NEGATIVES_PER_POSITIVE = 20
+PSEUDO_THRESHOLD = 0.85
+MAX_CLASSES = 1_000
+
+STRATA = ("positive", "untagged", "tagged", "indeterminate", "biopsied")
+
+
+def ratio_filters(lesions: DataFrame, ratios: Sequence[int]) -> dict[int, Column]:
+    """Per ratio, a condition that keeps all P positives and the first ``ratio * P`` negatives by ``image_id``.
+
+    Only the last id to keep is looked up, so applying a condition is a plain filter that reaches the scan.
+    """
+    if any(ratio < 0 for ratio in ratios):
+        raise ValueError(f"ratios must not be negative: {list(ratios)}")
+    positive, negative = F.col("target") == 1, F.col("target") == 0
+    positives, negatives = lesions.agg(F.count_if(positive), F.count_if(negative)).first()
+    last_ranks = {ratio: min(ratio * positives, negatives) - 1 for ratio in ratios}
+    wanted = literal(list(last_ranks.values()), "array<bigint>")
+    found = keys_at_ranks(lesions.where(negative), ["image_id"], lambda _: wanted, rows=negatives)
+    last_ids = {row["rank"]: row.image_id for row in found.collect()}
+    return {
+        ratio: positive | (negative & (F.col("image_id") <= last_ids[rank])) if rank >= 0 else positive
+        for ratio, rank in last_ranks.items()
+    }
+
+
+def thin_negatives(lesions: DataFrame, ratio: int = NEGATIVES_PER_POSITIVE) -> DataFrame:
+    """All positives, and for each of them ``ratio`` negatives in the order of ``image_id``."""
+    return lesions.where(ratio_filters(lesions, [ratio])[ratio])
+
+
+def mark_exact_sample(
+    df: DataFrame, stratum: str, shares: Mapping, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``sampled``, true for exactly each stratum's share of rows, rounded half to even.
+
+    The rows with the lowest draws are taken; once the last such draw is known, no row has to move. Strata that
+    ``shares`` does not list are taken whole. With ``by``, each group is sampled on its own.
+    """
+    if not all(0 <= share <= 1 for share in shares.values()):
+        raise ValueError(f"shares must lie in [0, 1]: {dict(shares)}")
+    # Decimals keep a product such as 30 * 0.15 exactly on the half.
+    share = F.coalesce(*(F.when(F.col(stratum) == name, Decimal(f"{value:.15f}")) for name, value in shares.items()))
+    drawn = df.withColumn("_draw", Dice(seed, "image_id").bits("sample"))
+    keys, ticket = [*by, stratum], ["_draw", "image_id"]
+
+    def last_rank(rows: Column) -> Column:
+        return F.array(F.bround(rows * share).cast("bigint") - 1)
+
+    last_taken = keys_at_ranks(drawn.where(share.isNotNull()), ticket, last_rank, keys)
+    marked = attach(drawn, last_taken.select(*keys, F.struct(*ticket).alias("_last")), keys)
+    sampled = F.coalesce(F.struct(*ticket) <= F.col("_last"), share.isNull())
+    return marked.withColumn("sampled", sampled).drop("_draw", "_last")
+
+
+def with_random_positions(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``position``, which numbers the rows from 0 in a uniformly random order."""
+    return numbered(df, [Dice(seed, "image_id").bits("position"), "image_id"])
+
+
+@dataclass(frozen=True)
+class Balance:
+    """How to rebalance: thin out plain negatives, give suspicious ones a soft label, and repeat the positives.
+
+    A negative is *untagged* if no doctor tagged it, *tagged* if one did but took no biopsy, and after a biopsy either
+    *indeterminate* or *biopsied*. An untagged lesion with a biopsy belongs to two strata, unless ``exclusive``.
+    """
+
+    untagged_share: float = 0.15
+    tagged_share: float = 0.3
+    tagged_label: float = 0.02
+    indeterminate_label: float = 0.1
+    biopsied_label: float = 0.2
+    positive_copies: int = 20
+    exclusive: bool = False
+
+    def _strata(self) -> dict[str, tuple[Column, float]]:
+        """Each stratum's condition and label, the most suspicious first."""
+        negative, tagged, biopsy = F.col("target") == 0, F.col("lesion_id").isNotNull(), F.col("iddx_2").isNotNull()
+        unclear = F.col("iddx_1").eqNullSafe("Indeterminate")
+        return {
+            "positive": (F.col("target") == 1, 1.0),
+            "biopsied": (negative & biopsy & ~unclear, self.biopsied_label),
+            "indeterminate": (negative & biopsy & unclear, self.indeterminate_label),
+            "tagged": (negative & tagged & ~biopsy, self.tagged_label),
+            "untagged": (negative & ~tagged & ~(biopsy & self.exclusive), 0.0),
+        }
+
+    def soft_label(self) -> Column:
+        """The label of the most suspicious stratum that a lesion belongs to."""
+        return F.coalesce(*(F.when(belongs, float(label)) for belongs, label in self._strata().values()))
+
+    def plan(self, lesions: DataFrame, seed: int = DEFAULT_SEED, by: Sequence[str] = ()) -> DataFrame:
+        """One row per lesion and ``stratum`` it belongs to, with its ``soft_target`` and its number of ``copies``."""
+        memberships = [
+            F.when(belongs, F.struct(F.lit(name).alias("stratum"), F.lit(float(label)).alias("soft_target")))
+            for name, (belongs, label) in self._strata().items()
+        ]
+        members = lesions.select("*", F.inline(F.array(*memberships))).where(F.col("stratum").isNotNull())
+        shares = {"untagged": self.untagged_share, "tagged": self.tagged_share}
+        copies = F.when(F.col("stratum") == "positive", self.positive_copies).otherwise(F.col("sampled").cast("int"))
+        return mark_exact_sample(members, "stratum", shares, seed, by).withColumn("copies", copies).drop("sampled")
+
+    def plan_per_fold(self, lesions: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+        """A plan for each ``held_out`` fold, made from the other folds alone so that no copy reaches validation."""
+        paired = lesions.withColumn("held_out", F.explode(F.lit(list(range(folds)))))
+        return self.plan(paired.where(F.col("fold") != F.col("held_out")), seed, by=["held_out"])
+
+
+def repeat_rows(df: DataFrame, copies: Column | int) -> DataFrame:
+    """Each row ``copies`` times, told apart by ``copy_no``."""
+    return df.select("*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias("copy_no", "_one")).drop("_one")
+
+
+def balanced_rows(plan: DataFrame) -> DataFrame:
+    """Carry out a ``Balance`` plan: one row per copy, with the soft label as its ``target``."""
+    return repeat_rows(plan, F.col("copies")).withColumn("target", F.col("soft_target")).drop("soft_target", "copies")
+
+
+def _sizes(df: DataFrame, column: str) -> dict:
+    return dict(sorted(collect_bounded(df.groupBy(column).count(), MAX_CLASSES, f"values of {column}")))
+
+
+def class_weighted_draws(lesions: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """As many draws as there are lesions, with replacement, each lesion weighted by 1 over the size of its class.
+
+    That is the same as picking a class evenly and then one of its lesions evenly, which needs no cumulative weights.
+    """
+    members = lesions.select("image_id", "target")
+    sizes = _sizes(members, "target")
+    dice = Dice(seed, "draw_no")
+    classes = [{"target": target, "size": size} for target, size in sizes.items()]
+    picked = literal(classes, "array<struct<target: int, size: bigint>>")[dice.below("class", max(len(sizes), 1))]
+    draws = lesions.sparkSession.range(sum(sizes.values())).toDF("draw_no").withColumn("picked", picked)
+    draws = draws.select("draw_no", "picked.*").withColumn("position", dice.below("member", F.col("size")))
+    drawn = attach(draws, numbered(members, ["image_id"], ["target"]), ["target", "position"], ["draw_no"])
+    return drawn.select("draw_no", "image_id", "target", (1 / F.col("size")).alias("weight"))
+
+
+def pseudo_label_pools(labelled: DataFrame, scored: DataFrame, threshold: float = PSEUDO_THRESHOLD) -> DataFrame:
+    """Labelled lesions and unlabelled ones with a ``score``, each with an ``origin``, a ``label`` and a ``pool``.
+
+    A score stays the soft label of its lesion; the threshold only decides the pool.
+    """
+
+    def members(df: DataFrame, origin: str, label: str, positive_from: float) -> DataFrame:
+        pool = F.when(F.col(label) >= positive_from, "positive").otherwise("negative")
+        return df.withColumns({"origin": F.lit(origin), "label": F.col(label).cast("double"), "pool": pool})
+
+    pseudo = members(scored, "pseudo", "score", threshold).drop("score")
+    return members(labelled, "labelled", "target", 1).unionByName(pseudo, allowMissingColumns=True)
+
+
+def even_pool_draws(pools: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Twice as many draws as the positive pool has members; none if a pool is empty.
+
+    A fair coin picks each draw's pool, and ``draw_no`` modulo the pool's size picks the member, labelled ones first.
+    """
+    sizes = _sizes(pools, "pool")
+    positives, negatives = sizes.get("positive", 0), sizes.get("negative", 0)
+    heads = Dice(seed, "draw_no").chance("pool", 0.5)
+    draws = pools.sparkSession.range(2 * positives if negatives else 0).toDF("draw_no")
+    draws = draws.withColumns(
+        {
+            "pool": F.when(heads, "positive").otherwise("negative"),
+            "position": F.col("draw_no") % F.when(heads, positives).otherwise(negatives),
+        }
+    )
+    reachable = numbered(pools, ["origin", "image_id"], ["pool"]).where(F.col("position") < 2 * positives)
+    return attach(draws, reachable, ["pool", "position"], ["draw_no"]).drop("position")

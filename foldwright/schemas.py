@@ -1,0 +1,150 @@
+"""The declared layout of the input tables."""
+
+from pyspark.sql import types as T
+
+# The numeric measurements of a lesion, in table order.
+MEASURES = (
+    "age_approx",
+    "clin_size_long_diam_mm",
+    "tbp_lv_a",
+    "tbp_lv_aext",
+    "tbp_lv_b",
+    "tbp_lv_bext",
+    "tbp_lv_c",
+    "tbp_lv_cext",
+    "tbp_lv_h",
+    "tbp_lv_hext",
+    "tbp_lv_l",
+    "tbp_lv_lext",
+    "tbp_lv_areamm2",
+    "tbp_lv_area_perim_ratio",
+    "tbp_lv_color_std_mean",
+    "tbp_lv_deltaa",
+    "tbp_lv_deltab",
+    "tbp_lv_deltal",
+    "tbp_lv_deltalb",
+    "tbp_lv_deltalbnorm",
+    "tbp_lv_eccentricity",
+    "tbp_lv_minoraxismm",
+    "tbp_lv_nevi_confidence",
+    "tbp_lv_norm_border",
+    "tbp_lv_norm_color",
+    "tbp_lv_perimetermm",
+    "tbp_lv_radial_color_std_max",
+    "tbp_lv_stdl",
+    "tbp_lv_stdlext",
+    "tbp_lv_symm_2axis",
+    "tbp_lv_symm_2axis_angle",
+    "tbp_lv_x",
+    "tbp_lv_y",
+    "tbp_lv_z",
+)
+
+# The measurements with a long right tail, which networks take on a log scale.
+SKEWED_MEASURES = (
+    "clin_size_long_diam_mm",
+    "tbp_lv_areamm2",
+    "tbp_lv_area_perim_ratio",
+    "tbp_lv_color_std_mean",
+    "tbp_lv_deltalb",
+    "tbp_lv_deltalbnorm",
+    "tbp_lv_eccentricity",
+    "tbp_lv_minoraxismm",
+    "tbp_lv_nevi_confidence",
+    "tbp_lv_norm_border",
+    "tbp_lv_norm_color",
+    "tbp_lv_perimetermm",
+    "tbp_lv_radial_color_std_max",
+    "tbp_lv_stdl",
+    "tbp_lv_symm_2axis",
+    "tbp_lv_symm_2axis_angle",
+)
+
+TEXT, REAL, INT, LONG, TIME = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType(), T.TimestampType()
+
+
+def _schema(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
+
+
+_OBSERVED = {
+    "image_id": TEXT,
+    "patient_id": TEXT,
+    "sex": TEXT,
+    "anatom_site_general": TEXT,
+    "tbp_tile_type": TEXT,
+    "tbp_lv_location": TEXT,
+    "tbp_lv_location_simple": TEXT,
+    **dict.fromkeys(MEASURES, REAL),
+    "image_type": TEXT,
+    "attribution": TEXT,
+    "copyright_license": TEXT,
+}
+
+# Known only after diagnosis, and therefore never a model input.
+_DIAGNOSED = {
+    "target": INT,
+    "lesion_id": TEXT,
+    "iddx_full": TEXT,
+    **{f"iddx_{level}": TEXT for level in range(1, 6)},
+    "mel_mitotic_index": TEXT,
+    "mel_thick_mm": REAL,
+    "tbp_lv_dnn_lesion_confidence": REAL,
+}
+
+_OUTSIDE_RECORD = {"patient_id": TEXT, "sex": TEXT, "age_approx": REAL, "anatom_site_general": TEXT, "diagnosis": TEXT}
+
+TABLES = {
+    "train_metadata": _schema(**_OBSERVED, **_DIAGNOSED),
+    "test_metadata": _schema(**_OBSERVED),
+    "train_images": _schema(image_id=TEXT, content=T.BinaryType()),
+    "test_images": _schema(image_id=TEXT, content=T.BinaryType()),
+    "metadata_lines": _schema(file_name=TEXT, line_no=LONG, line=TEXT, delivered_at=TIME),
+    "submission_template": _schema(image_id=TEXT, target=REAL),
+    "oof_scores": _schema(
+        image_id=TEXT,
+        patient_id=TEXT,
+        model=TEXT,
+        fold=INT,
+        target=REAL,
+        oof_preds=REAL,
+        model_filename=TEXT,
+        written_at=TIME,
+    ),
+    "test_scores": _schema(image_id=TEXT, model=TEXT, fold=INT, score=REAL, written_at=TIME),
+    "epoch_history": _schema(
+        run_id=LONG,
+        model=TEXT,
+        fold=INT,
+        epoch=INT,
+        train_loss=REAL,
+        valid_loss=REAL,
+        train_pauc=REAL,
+        valid_pauc=REAL,
+        lr=REAL,
+        logged_at=TIME,
+    ),
+    "model_files": _schema(
+        model_dir=TEXT, file_name=TEXT, bias=REAL, weights=T.ArrayType(_schema(feature=TEXT, weight=REAL))
+    ),
+    "prior_cohorts": _schema(image_name=TEXT, cohort=TEXT, **_OUTSIDE_RECORD, target=INT, tfrecord=INT),
+    "archive_metadata": _schema(
+        image_id=TEXT, **_OUTSIDE_RECORD, benign_malignant=TEXT, lesion_id=TEXT, image_type=TEXT, attribution=TEXT
+    ),
+}
+
+
+class SchemaMismatch(ValueError):
+    """An input lacks a declared column or holds it with another type."""
+
+
+def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None:
+    """Raise ``SchemaMismatch`` naming every declared column that is absent or mistyped. Extra columns are fine."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    faults = [
+        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'absent')}"
+        for field in declared
+        if types.get(field.name) != field.dataType.simpleString()
+    ]
+    if faults:
+        raise SchemaMismatch(f"{name}: {'; '.join(faults)}")

@@ -1,0 +1,56 @@
+"""Single small files, reached through the same file systems and credentials as Spark's own readers."""
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it names the same place in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def escape_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, sorted."""
+    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. A file that is already there stays as it is."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        return
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")

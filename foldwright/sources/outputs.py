@@ -1,0 +1,90 @@
+"""Where jobs store tables, reports and models.
+
+Every output is a folder of numbered versions, such as ``profile/v000002-1f0c9a3e``. A version counts once it holds
+a ``_SUCCESS`` file, and nothing is ever overwritten or deleted. So a rerun replaces an output instead of adding to
+it, and a job that stops midway leaves the earlier version readable.
+"""
+
+import json
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from foldwright.sources import files
+from foldwright.workspace import scratch_folder
+
+log = logging.getLogger(__name__)
+
+FINISHED = "_SUCCESS"
+
+
+class Outputs:
+    """The output folder of one job. Without ``folder``, a new one below ``spark.checkpoint.dir``."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "outputs")
+
+    def versions(self, name: str) -> dict[int, str]:
+        """The finished versions of an output, from number to path, oldest first."""
+        markers = files.matching(self.spark, f"{self.folder}/{name}", f"v*-*/{FINISHED}")
+        folders = [marker.rpartition("/")[0] for marker in markers]
+        return dict(sorted((int(folder.rpartition("/v")[2].partition("-")[0]), folder) for folder in folders))
+
+    def newest(self, name: str) -> str | None:
+        return next(reversed(self.versions(name).values()), None)
+
+    def add_version(self, name: str, write: Callable[[str], None], number: int | None = None) -> str:
+        """Let ``write`` fill a new folder, mark it as finished and return its path."""
+        if number is None:
+            number = max(self.versions(name), default=-1) + 1
+        path = f"{self.folder}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        write(path)
+        files.write_once(self.spark, f"{path}/{FINISHED}", b"")
+        log.info("wrote %s", path)
+        return path
+
+    def write_table(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), number: int | None = None
+    ) -> DataFrame:
+        """Store ``df`` as Parquet and return the stored rows, so that using them does not compute them again."""
+        path = self.add_version(name, df.write.partitionBy(*partition_by).parquet, number)
+        return self.read_versions([path], df.schema).select(*df.columns)
+
+    def read_table(self, name: str) -> DataFrame:
+        path = self.newest(name)
+        if path is None:
+            raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
+        return self.spark.read.parquet(files.escape_glob(path))
+
+    def read_versions(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of any number of versions together."""
+        return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
+
+    def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        return self.add_version(name, df.write.partitionBy(*partition_by).options(header=True, escape='"').csv)
+
+    def write_submission(self, scores: DataFrame, one_per: Sequence[str] = ()) -> str:
+        """Store ``submission`` as CSV files with the header ``image_id,target``."""
+        return self.write_csv("submission", scores.select(*one_per, "image_id", "target"), one_per)
+
+    def write_document(self, name: str, content: dict | list) -> None:
+        """Store a small JSON document, such as fitted medians or chosen settings."""
+        text = json.dumps(content, indent=1).encode()
+        self.add_version(name, lambda path: files.write_once(self.spark, f"{path}/document.json", text))
+
+    def read_document(self, name: str) -> dict | list | None:
+        path = self.newest(name)
+        return json.loads(files.read_bytes(self.spark, f"{path}/document.json")) if path else None
+
+    def pin_settings(self, **settings) -> None:
+        """Record what a resumable job was started with, and refuse to resume it with anything else."""
+        settings = json.loads(json.dumps(settings, default=str))
+        pinned = self.read_document("settings")
+        if pinned is None:
+            self.write_document("settings", settings)
+        elif pinned != settings:
+            raise ValueError(f"{self.folder} holds a run with other settings ({pinned}); choose a new output folder")

@@ -1,0 +1,73 @@
+"""Reading the input tables, from Parquet or CSV, against their declared schemas."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from foldwright.functions.values import text_or_null
+from foldwright.schemas import REAL, TABLES, SchemaMismatch, check_schema
+from foldwright.sources import files
+
+SPLITS = ("train", "test")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Trusted CSV files with a header, typed by ``schema``.
+
+    Columns are matched by name in any order and case; ``rename`` maps header names to declared ones. A value that
+    does not fit its type fails the job. ``foldwright.sources.deliveries`` sets such lines aside instead.
+    """
+    text = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST").csv(path)
+    text = text.toDF(*((rename or {}).get(name, name).lower() for name in text.columns))
+    absent = [name for name in schema.names if name not in text.columns]
+    if absent:
+        raise SchemaMismatch(f"{path}: the header lacks {', '.join(absent)}")
+    return text.select(*(text_or_null(F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def _nan_as_null(df: DataFrame, schema: StructType) -> DataFrame:
+    return df.selectExpr(*(f"nanvl({f.name}, NULL) AS {f.name}" if f.dataType == REAL else f.name for f in schema))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
+    """The declared columns of ``<name>.parquet``, or else ``<name>.csv``; each may be a file or a folder.
+
+    NaN becomes null, so that the jobs meet only one kind of missing value.
+    """
+    declared, path = TABLES[name], f"{data_dir}/{name}"
+    if files.exists(spark, f"{path}.csv") and not files.exists(spark, f"{path}.parquet"):
+        table = read_csv(spark, f"{path}.csv", declared)
+    else:
+        table = spark.read.parquet(f"{path}.parquet")
+        check_schema(table.schema, declared, name)
+    return table.selectExpr(*declared.names) if keep_nan else _nan_as_null(table, declared)
+
+
+def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+    """The frames' rows together, with each frame's name in the leading column ``tag``."""
+    return reduce(DataFrame.unionByName, (df.select(F.lit(name).alias(tag), "*") for name, df in frames.items()))
+
+
+def read_lesions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test metadata together, told apart by ``split``. Training-only columns are null for test rows."""
+    train, test = (
+        read_table(spark, data_dir, f"{split}_metadata").select(F.lit(split).alias("split"), "*") for split in SPLITS
+    )
+    return train.unionByName(test, allowMissingColumns=True)
+
+
+def read_image_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both image stores together, told apart by ``store``."""
+    return tagged_union({split: read_table(spark, data_dir, f"{split}_images") for split in SPLITS}, "store")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like ``read_table``, as a stream of the Parquet files that are there now or arrive later."""
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a glob, the path may be a single file as well as a folder.
+    return _nan_as_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), TABLES[name])

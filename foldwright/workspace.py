@@ -1,0 +1,73 @@
+"""Intermediate results that outlive an executor, and the few ways in which small data leaves the cluster."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="foldwright-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, for results that are read several times."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small stored input before costly work. Large inputs are not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
+def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a result that is small by nature. Raises rather than return only some of them."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} {what}")
+    return rows
+
+
+def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as an inline relation, which unlike a parallelized list starts no Python workers."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
+def run_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> list[Result]:
+    """Submit independent Spark actions side by side, so that one's idle cores serve the others."""
+    with ThreadPoolExecutor(threads) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [result.result() for result in pending]
