@@ -1,0 +1,169 @@
+"""Turning lesion metadata into model inputs. Whatever is fitted can be stored and applied to new rows later."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.lesion_features import DERIVED, combined_site, derive
+from foldwright.functions.values import literal, nan_to_null
+from foldwright.operators.joins import attach, fits_broadcast, salted_join
+from foldwright.operators.ordering import numbered
+from foldwright.operators.profiling import exact_quantiles
+from foldwright.schemas import MEASURES, SKEWED_MEASURES
+from foldwright.sources.outputs import Outputs
+from foldwright.workspace import collect_bounded, materialize, run_concurrently
+
+# The categories that networks take as indicators, with the prefix of each one's indicator names.
+INDICATOR_PREFIXES = {
+    "anatom_site_general": "site_",
+    "tbp_tile_type": "tile_type_",
+    "tbp_lv_location": "lv_location_",
+    "tbp_lv_location_simple": "lv_location_simple_",
+}
+NULL_NAME = "nan"
+MAX_INDICATORS = 100_000
+AGE_SCALE = 90
+
+# The categories that trees take as numbers, with the name of each one's code.
+CODE_COLUMNS = {
+    "sex": "sex_code",
+    "tbp_tile_type": "tile_type_code",
+    "tbp_lv_location": "location_code",
+    "tbp_lv_location_simple": "location_simple_code",
+    "combined_anatomical_site": "combined_site_code",
+}
+MISSING_CODE, UNSEEN_CODE = -1, -2
+
+TREE_FEATURES = (*MEASURES, *DERIVED, *CODE_COLUMNS.values())
+
+
+def fit_medians(train: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, float | None]:
+    """Each column's exact median, or None if it has no value."""
+    medians = {row.column_name: row.median for row in exact_quantiles(train, columns, {"median": 0.5}).collect()}
+    return {name: medians[name] for name in columns}
+
+
+def fill_missing(df: DataFrame, fillers: Mapping[str, float | None]) -> DataFrame:
+    return df.withColumns({name: F.coalesce(nan_to_null(name), F.lit(value)) for name, value in fillers.items()})
+
+
+def _distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*columns).unpivot([], list(columns), "column_name", "value").dropna().distinct()
+
+
+def with_combined_site(lesions: DataFrame) -> DataFrame:
+    return lesions.withColumn("combined_anatomical_site", combined_site())
+
+
+def fit_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number each column's distinct values from 0 in code point order: ``column_name``, ``value``, ``code``."""
+    codes = numbered(materialize(_distinct_values(train, columns)), ["value"], ["column_name"], "code")
+    return codes.withColumn("code", F.col("code").cast("int"))
+
+
+def apply_codes(df: DataFrame, codes: DataFrame, names: Mapping[str, str], spread_by: str = "image_id") -> DataFrame:
+    """Add a code for each column in ``names``: -1 for null, -2 for a value that the stored ``codes`` lack."""
+    small = fits_broadcast(codes)
+    coded = df
+    for column, name in names.items():
+        known = codes.where(F.col("column_name") == column).select("value", "code").toDF(column, name)
+        if small:
+            coded = coded.join(F.broadcast(known), column, "left")
+        else:
+            coded = salted_join(coded, known, [column], [spread_by], like=df)
+    fallback = {name: F.when(F.isnull(column), MISSING_CODE).otherwise(UNSEEN_CODE) for column, name in names.items()}
+    return coded.select(*df.columns, *(F.coalesce(name, fallback[name]).alias(name) for name in fallback))
+
+
+@dataclass(frozen=True)
+class TreeEncoder:
+    """Makes ``TREE_FEATURES``: measures filled with training medians, features derived from them, category codes."""
+
+    medians: Mapping[str, float | None]
+    codes: DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> "TreeEncoder":
+        parts = (lambda: fit_medians(train), lambda: materialize(fit_codes(with_combined_site(train), CODE_COLUMNS)))
+        return cls(*run_concurrently(train.sparkSession, parts))
+
+    @classmethod
+    def load(cls, outputs: Outputs) -> "TreeEncoder":
+        return cls(outputs.read_document("medians"), outputs.read_table("category_codes"))
+
+    def save(self, outputs: Outputs) -> None:
+        outputs.write_document("medians", dict(self.medians))
+        outputs.write_table("category_codes", self.codes)
+
+    def transform(self, lesions: DataFrame) -> DataFrame:
+        coded = apply_codes(with_combined_site(lesions), self.codes, CODE_COLUMNS)
+        return fill_missing(coded, self.medians).withColumns(derive(DERIVED))
+
+
+def with_patient_counts(lesions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``patient_images``, the patient's rows within ``by``; null without a patient."""
+    keys = [*by, "patient_id"]
+    counts = lesions.where(F.col("patient_id").isNotNull()).groupBy(*keys).agg(F.count("*").alias("patient_images"))
+    return attach(lesions, counts, keys)
+
+
+def scaled_features() -> dict[str, Column]:
+    """The numeric part of a network's metadata vector, in order. ``n_images`` needs ``with_patient_counts``."""
+    measures = {name: f"nanvl({name}, NULL)" for name in MEASURES}
+    formulas = {
+        "age_approx": f"coalesce({measures.pop('age_approx')} / {AGE_SCALE}, 0)",
+        "sex": "double(CASE sex WHEN 'male' THEN 1 WHEN 'female' THEN 0 ELSE -1 END)",
+        "n_images": "log1p(patient_images)",
+        **{name: f"log1p({value})" if name in SKEWED_MEASURES else value for name, value in measures.items()},
+    }
+    return {name: F.expr(formula) for name, formula in formulas.items()}
+
+
+def find_missing_features(lesions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lesions whose metadata vector has gaps: ``keys``, ``n_faulty`` and the ``features`` at fault."""
+    gaps = {name: value.isNull() for name, value in scaled_features().items()}
+    gaps["n_images"] = F.isnull("patient_id")
+    names = F.concat_ws(",", *(F.when(gaps[name], name) for name in sorted(gaps)))
+    faulty = lesions.where(F.greatest(*gaps.values())).select(*keys, names.alias("features"))
+    return faulty.select(*keys, F.size(F.split("features", ",")).alias("n_faulty"), "features")
+
+
+def indicator_names() -> list[Column]:
+    """Per category, the name of the one indicator that is set for a row."""
+    return [F.concat(F.lit(prefix), F.coalesce(name, F.lit(NULL_NAME))) for name, prefix in INDICATOR_PREFIXES.items()]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The values that have an indicator, per category in code point order. Null always has one more, the last."""
+
+    values: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def fit(cls, lesions: DataFrame) -> "Vocabulary":
+        found = collect_bounded(_distinct_values(lesions, INDICATOR_PREFIXES), MAX_INDICATORS, "indicator columns")
+        return cls({name: sorted(value for column, value in found if column == name) for name in INDICATOR_PREFIXES})
+
+    def names(self) -> list[str]:
+        return [prefix + value for name, prefix in INDICATOR_PREFIXES.items() for value in (*self.values[name], NULL_NAME)]
+
+    def indicators(self, element_type: str = "int") -> Column:
+        """An array with one 1 per category, or none for a value that was not seen when fitting."""
+        blocks = []
+        for name in INDICATOR_PREFIXES:
+            width = len(self.values[name]) + 1
+            place = F.coalesce(F.array_position(literal(self.values[name], "array<string>"), F.col(name)), F.lit(width))
+            # A window onto a constant ribbon, slid so that the ribbon's single 1 falls on the value's place.
+            ribbon = literal([0] * width + [1] + [0] * width, f"array<{element_type}>")
+            blocks.append(F.slice(ribbon, (width + 2 - place).cast("int"), width))
+        return F.concat(*blocks)
+
+    def vector_names(self) -> list[str]:
+        return [*scaled_features(), *self.names()]
+
+    def vector(self, missing: float | None = None) -> Column:
+        """A network's metadata vector, laid out as ``vector_names``, with ``missing`` in its gaps."""
+        numbers = F.array(*(F.coalesce(value, F.lit(missing)) for value in scaled_features().values()))
+        return F.concat(numbers.cast("array<float>"), self.indicators("float"))

@@ -1,0 +1,144 @@
+"""Combining the scores of several folds and models."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import combinations, permutations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.values import literal
+from foldwright.operators.metrics import partial_auc
+from foldwright.operators.ordering import with_ranks
+from foldwright.workspace import collect_bounded, local_frame, materialize, spread
+
+MAX_MODELS = 10_000
+
+# How many units of weight the search tries to move at once, and the least gain that is worth a move.
+MOVES = (1, 3, 9, 27)
+LEAST_GAIN = 1e-7
+
+Weights = tuple[int, ...]
+
+
+def model_names(scores: DataFrame) -> list[str]:
+    return sorted(row.model for row in collect_bounded(scores.select("model").distinct(), MAX_MODELS, "models"))
+
+
+def for_each_model(df: DataFrame, models: Sequence[str]) -> DataFrame:
+    return df.withColumn("model", F.explode(literal(list(models), "array<string>")))
+
+
+def side_by_side(scores: DataFrame, score: str, columns: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
+    """One row per image, with each model's mean score in the column that ``columns`` names for it.
+
+    The columns in ``carry`` are taken from the first model's row.
+    """
+
+    def of(model: str, column: str) -> Column:
+        return F.when(F.col("model") == model, F.col(column))
+
+    lead = next(iter(columns))
+    return (
+        scores.where(F.col("model").isin(*columns))
+        .groupBy("image_id")
+        .agg(
+            *(F.max(of(lead, name)).alias(name) for name in carry),
+            *(F.avg(of(model, score)).alias(name) for model, name in columns.items()),
+        )
+    )
+
+
+def weighted_mean(weights: Mapping[str, float]) -> Column:
+    """The weighted mean of those of the columns that are not null."""
+    total = sum(F.coalesce(F.col(name) * weight, F.lit(0.0)) for name, weight in weights.items())
+    present = sum(F.when(F.col(name).isNotNull(), weight).otherwise(0.0) for name, weight in weights.items())
+    return F.try_divide(total, present)
+
+
+def with_even_spacing(scores: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Replace each score by its rank within ``by``, scaled to [0, 1]. Tied scores share their mean rank."""
+    ranked = with_ranks(scores, score, by, spread_by=["image_id"])
+    spaced = F.expr("coalesce(try_divide(rows_before + (rows_tied - 1) / 2, rows_total - 1), 0.5D)")
+    return ranked.withColumn(score, spaced).select(*scores.columns)
+
+
+def correlate_models(scores: DataFrame, score: str, models: Sequence[str]) -> DataFrame:
+    """The Pearson correlation of every two models over the images they share; null if either is constant there.
+
+    The scores are laid side by side once, and every correlation is an aggregate over that one table.
+    """
+    columns = {model: f"score_{number}" for number, model in enumerate(models)}
+
+    def compare(first: str, second: str) -> Column:
+        shared = F.col(columns[first]).isNotNull() & F.col(columns[second]).isNotNull()
+        x, y = F.when(shared, F.col(columns[first])), F.when(shared, F.col(columns[second]))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        pearson = F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+        names = F.lit(first).alias("model_1"), F.lit(second).alias("model_2")
+        return F.struct(*names, F.count(x).alias("n"), pearson.alias("correlation"))
+
+    comparisons = [compare(*two) for two in combinations(sorted(models), 2)]
+    if not comparisons:
+        return local_frame(scores.sparkSession, [], "model_1 string, model_2 string, n bigint, correlation double")
+    compared = side_by_side(scores, score, columns).agg(F.array(*comparisons).alias("comparisons"))
+    return compared.select(F.inline("comparisons")).where(F.col("n") > 0)
+
+
+def weight_grid(models: int, units: int) -> Iterator[Weights]:
+    """Every way to share ``units`` among the models."""
+    if models == 1:
+        yield (units,)
+        return
+    for first in range(units + 1):
+        yield from ((first, *rest) for rest in weight_grid(models - 1, units - first))
+
+
+class BlendSearch:
+    """Judges mixes of some models by the partial AUC of their blended out-of-fold scores.
+
+    Weights are whole numbers, taken relative to their sum. Only images that every model has scored count.
+    """
+
+    def __init__(self, oof_scores: DataFrame, models: Sequence[str]):
+        columns = {model: f"score_{number}" for number, model in enumerate(models)}
+        complete = side_by_side(oof_scores, "oof_preds", columns, carry=["target"]).dropna()
+        self._scores = list(columns.values())
+        self._panel = spread(materialize(complete), "image_id")
+        self.images = 0
+        self.paucs: dict[Weights, float | None] = {}
+
+    def evaluate(self, candidates: Sequence[Weights]) -> None:
+        """Add the candidates to ``paucs``, all in one pass over the scores."""
+        new = [weights for weights in dict.fromkeys(candidates) if weights not in self.paucs]
+        if not new:
+            return
+        mixes = [{"weights": weights, "units": sum(weights)} for weights in new]
+        each_mix = F.posexplode(literal(mixes, "array<struct<weights: array<int>, units: int>>"))
+        mixed = self._panel.select("*", each_mix.alias("candidate", "mix"))
+        blend = " + ".join(f"mix.weights[{place}] * {name}" for place, name in enumerate(self._scores))
+        # Blends are compared in billionths, so that rounding noise does not break their ties.
+        blended = mixed.withColumn("score", F.expr(f"floor(({blend}) / mix.units * 1e9 + 0.5D)"))
+        self.paucs.update(dict.fromkeys(new))
+        for row in partial_auc(blended, by=["candidate"]).select("candidate", "n", "pauc").collect():
+            self.images, self.paucs[new[row.candidate]] = row.n, row.pauc
+
+    def best(self) -> Weights | None:
+        """The best mix so far, compared at nine decimals. Ties go to more weight on earlier models."""
+        judged = [(round(pauc, 9), weights) for weights, pauc in self.paucs.items() if pauc is not None]
+        return max(judged)[1] if judged else None
+
+    def climb(self, start: Weights) -> Weights:
+        """Move weight from one model to another for as long as that gains; the result is a local optimum."""
+        current = start
+        while True:
+            neighbours = [
+                tuple(units - move * (place == giver) + move * (place == taker) for place, units in enumerate(current))
+                for giver, taker in permutations(range(len(current)), 2)
+                for move in MOVES
+                if move <= current[giver]
+            ]
+            self.evaluate([current, *neighbours])
+            best = self.best()
+            if best is None or self.paucs[best] <= self.paucs[current] + LEAST_GAIN:
+                return current
+            current = best

@@ -29,13 +29,16 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Left-join ``facts`` with a shuffle in which frequent keys, null included, are split over many tasks.
 
     A sample finds the ``HOT_KEYS`` most frequent keys; it shapes the shuffle and never the result. Their rows are
-    dealt out by a hash of ``spread_by``, and their facts are repeated to match.
+    dealt out by a hash of ``spread_by``, and their facts are repeated to match. ``like`` may name a table with the
+    same keys as ``rows`` that is cheaper to sample.
     """
-    sampled = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    sampled = (rows if like is None else like).select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
     salts = F.ceil(F.col("count") / (HOT_KEY_SAMPLE * ROWS_PER_SALT)).alias("_salts")
     hot = F.broadcast(materialize(sampled.orderBy(F.desc("count")).limit(HOT_KEYS).select(*on, salts)))
     ways = F.coalesce("_salts", F.lit(1))

@@ -71,6 +71,11 @@ def mark_exact_sample(
     return marked.withColumn("sampled", sampled).drop("_draw", "_last")
 
 
+def sample_negatives(lesions: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All positives and exactly ``share`` of the negatives."""
+    return mark_exact_sample(lesions, "target", {0: share}, seed).where("sampled").drop("sampled")
+
+
 def with_random_positions(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``position``, which numbers the rows from 0 in a uniformly random order."""
     return numbered(df, [Dice(seed, "image_id").bits("position"), "image_id"])

@@ -1,0 +1,61 @@
+"""Keeping stored tables current. Repeating a merge changes nothing, and the order of merges does not matter."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.sources.deliveries import PROVENANCE
+from foldwright.sources.outputs import Outputs
+
+SCORE_KEY = ["model", "image_id"]
+SCORE_COLUMNS = ["fold", "oof_preds", "model_filename", "written_at"]
+
+
+def upsert_metadata(outputs: Outputs, original: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge delivered records into the stored table ``metadata``, which starts as a copy of ``original``.
+
+    Each stored row remembers the delivery it came from and yields only to a later one. ``action`` tells how it
+    relates to the original: 'kept', 'updated' or 'inserted'.
+    """
+    first_merge = outputs.newest("metadata") is None
+    if first_merge:
+        undelivered = {name: F.lit(None).cast(records.schema[name].dataType) for name in PROVENANCE}
+        stored = original.withColumns({**undelivered, "action": F.lit("kept")})
+    else:
+        stored = outputs.read_table("metadata")
+
+    stamp = F.struct(*PROVENANCE)
+    latest = records.groupBy("image_id").agg(F.max_by(F.struct(*records.columns), stamp).alias("row")).select("row.*")
+    standing = stored.select("image_id", stamp.alias("stored_stamp"), "action")
+    action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted")
+    later = latest.join(standing, "image_id", "left").where(F.isnull("action") | (stamp > F.col("stored_stamp")))
+    # Once written, the changes have a known size, and Spark spares the stored table a shuffle if they are few.
+    changes = Outputs(outputs.spark).write_table("changes", later.withColumn("action", action).drop("stored_stamp"))
+    if not first_merge and changes.isEmpty():
+        return stored
+    return outputs.write_table("metadata", stored.join(changes, "image_id", "left_anti").unionByName(changes))
+
+
+def upsert_scores(outputs: Outputs, scores: DataFrame) -> DataFrame:
+    """Merge distinct writes into the stored table ``oof``: the latest per model and image, partitioned by fold.
+
+    ``writes`` counts the distinct times a pair was written. To count a repeated write once, ``oof_writes`` logs the
+    ones seen so far; version n of ``oof`` holds what the log's versions up to n add up to.
+    """
+    write_key = [*SCORE_KEY, "written_at"]
+    unseen = scores.select(*SCORE_KEY, *SCORE_COLUMNS)
+    logged = list(outputs.versions("oof_writes").values())
+    if logged:
+        unseen = unseen.join(outputs.read_versions(logged, unseen.schema), write_key, "left_anti")
+    if not logged or not unseen.isEmpty():
+        outputs.write_table("oof_writes", unseen)
+
+    merged_through = max(outputs.versions("oof"), default=-1)
+    pending = {number: path for number, path in outputs.versions("oof_writes").items() if number > merged_through}
+    if not pending:
+        return outputs.read_table("oof")
+    rows = outputs.read_versions(list(pending.values()), unseen.schema).withColumn("writes", F.lit(1))
+    if merged_through >= 0:
+        rows = rows.unionByName(outputs.read_table("oof"))
+    latest = [F.max_by(name, "written_at").alias(name) for name in SCORE_COLUMNS]
+    merged = rows.groupBy(*SCORE_KEY).agg(*latest, F.sum("writes").alias("writes"))
+    return outputs.write_table("oof", merged, partition_by=["fold"], number=max(pending))

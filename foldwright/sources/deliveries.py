@@ -1,0 +1,87 @@
+"""Delivered CSV files of labelled lesions, which are checked line by line because nobody vouches for them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from foldwright.functions.values import MISSING_SPELLINGS
+from foldwright.operators.ordering import numbered
+from foldwright.schemas import REAL, TABLES, SchemaMismatch
+from foldwright.workspace import materialize
+
+RECORD = TABLES["train_metadata"]
+
+# Where a record came from. In this order the columns also tell which of two records is the later one.
+PROVENANCE = ("delivered_at", "file_name", "line_no")
+
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD) - 1}}}\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
+
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of CSV files as numbered lines, in the layout of ``metadata_lines``.
+
+    A file counts as delivered when it was last modified. Large files are read in parallel blocks. A header that does
+    not name the declared columns in order raises ``SchemaMismatch``.
+    """
+    lines = spark.read.text(folder).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    lines = numbered(materialize(lines), ["block", "read_order"], ["file_name"])
+    lines = materialize(lines.withColumn("line_no", F.col("position") + 1).select(*TABLES["metadata_lines"].names))
+    header = F.lower(F.translate("line", '"﻿', ""))
+    stranger = lines.where((F.col("line_no") == 1) & (header != ",".join(RECORD.names))).first()
+    if stranger:
+        raise SchemaMismatch(f"{stranger.file_name}: the header does not name the {len(RECORD)} declared columns")
+    return lines
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """Each line after the header once, however often it was sent. Works on streams too."""
+    return lines.where(F.col("line_no") != 1).dropDuplicates(["file_name", "line_no"])
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Give each line a ``status``: 'ok', or the first of 'bad_shape', 'bad_id', 'bad_target' and 'bad_number'.
+
+    A line that is ok gets its typed ``record``; any other keeps its ``line``. Store the result before filtering it,
+    or Spark parses each line again for every field that the filter looks at.
+    """
+    as_text = ", ".join(f"{name} string" for name in RECORD.names)
+    fields = F.when(F.col("line").rlike(_WELL_FORMED), F.from_csv("line", as_text, {"escape": '"'}))
+    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
+    texts = lines.withColumn("fields", fields).selectExpr(
+        *PROVENANCE,
+        "line",
+        "fields IS NULL AS misshapen",
+        *(f"if(fields.{name} IN ({missing}), NULL, fields.{name}) AS {name}" for name in RECORD.names),
+    )
+    numbers = F.array(*(field.name for field in RECORD if field.dataType == REAL))
+    bad_number = F.exists(numbers, lambda text: ~text.rlike(_DECIMAL) | (F.abs(text.try_cast(REAL)) == float("inf")))
+    status = (
+        F.when(F.col("misshapen"), "bad_shape")
+        .when(F.isnull("image_id"), "bad_id")
+        .when(F.isnull("target") | ~F.col("target").isin("0", "1"), "bad_target")
+        .when(bad_number, "bad_number")
+        .otherwise("ok")
+    )
+    typed = ", ".join(f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in RECORD)
+    return texts.withColumn("status", status).selectExpr(
+        *PROVENANCE,
+        "status",
+        "if(status = 'ok', NULL, line) AS line",
+        f"if(status = 'ok', struct({typed}), NULL) AS record",
+    )
+
+
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == "ok").select("record.*", *PROVENANCE)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") != "ok").select("file_name", "line_no", "line", F.col("status").alias("reason"))

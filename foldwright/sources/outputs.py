@@ -19,6 +19,7 @@ from foldwright.workspace import scratch_folder
 log = logging.getLogger(__name__)
 
 FINISHED = "_SUCCESS"
+SCHEMA = "_schema.json"
 
 
 class Outputs:
@@ -51,18 +52,28 @@ class Outputs:
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), number: int | None = None
     ) -> DataFrame:
         """Store ``df`` as Parquet and return the stored rows, so that using them does not compute them again."""
-        path = self.add_version(name, df.write.partitionBy(*partition_by).parquet, number)
-        return self.read_versions([path], df.schema).select(*df.columns)
+
+        def write(path: str) -> None:
+            if partition_by:
+                # Folder names carry no types, and an empty partitioned table has no file to tell its columns.
+                files.write_once(self.spark, f"{path}/{SCHEMA}", df.schema.json().encode())
+            df.write.partitionBy(*partition_by).parquet(path, mode="append")
+
+        return self.read_versions([self.add_version(name, write, number)], df.schema)
 
     def read_table(self, name: str) -> DataFrame:
         path = self.newest(name)
         if path is None:
             raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
+        if files.exists(self.spark, f"{path}/{SCHEMA}"):
+            schema = json.loads(files.read_bytes(self.spark, f"{path}/{SCHEMA}"))
+            return self.read_versions([path], StructType.fromJson(schema))
         return self.spark.read.parquet(files.escape_glob(path))
 
     def read_versions(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of any number of versions together."""
-        return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
+        table = self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
+        return table if table.columns == schema.names else table.select(*schema.names)
 
     def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         return self.add_version(name, df.write.partitionBy(*partition_by).options(header=True, escape='"').csv)

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -64,10 +63,11 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(table, fields)
 
 
-def run_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]], threads: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(threads) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [result.result() for result in pending]
+        pending = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        try:
+            return [result.result() for result in pending]
+        finally:
+            pool.shutdown(cancel_futures=True)
