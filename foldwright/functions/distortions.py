@@ -1,0 +1,134 @@
+"""The pixel arithmetic behind the random changes in ``foldwright.operators.augmentation``.
+
+Each function takes a float stack and, per image, the values that Spark drew, shaped (images, values, 1, 1).
+"""
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from foldwright.functions.pixels import blend_weights
+
+LUMA = np.float32([0.299, 0.587, 0.114]).reshape(3, 1, 1)
+
+
+def _axes(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.ogrid[: stack.shape[2], : stack.shape[3]]
+
+
+def _centred_axes(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(axis - axis.mean() for axis in _axes(stack))
+
+
+def _windows(stack: np.ndarray, size: int) -> np.ndarray:
+    margin = [(0, 0), (0, 0), (size // 2, size // 2), (size // 2, size // 2)]
+    return sliding_window_view(np.pad(stack, margin, "reflect"), (size, size), axis=(2, 3))
+
+
+def _resample(stack: np.ndarray, y: np.ndarray, x: np.ndarray, border: str = "edge") -> np.ndarray:
+    """Read each output pixel, bilinearly, from a position counted from the centre of the source."""
+    images, _, height, width = stack.shape
+    framed = np.pad(stack, [(0, 0), (0, 0), (1, 2), (1, 2)], border).reshape(images, 3, -1)
+    y, x = np.clip(y + (height + 1) / 2, 0, height + 1), np.clip(x + (width + 1) / 2, 0, width + 1)
+    corner = (y.astype(int) * (width + 3) + x.astype(int)).reshape(images, 1, -1)
+    down, right = np.float32(y % 1), np.float32(x % 1)
+
+    def along_row(start: np.ndarray) -> np.ndarray:
+        left, beyond = (np.take_along_axis(framed, start + step, 2).reshape(stack.shape) for step in (0, 1))
+        return left + right * (beyond - left)
+
+    return (1 - down) * along_row(corner) + down * along_row(corner + width + 3)
+
+
+def relight(stack, contrast, brightness):
+    return stack * contrast + 255 * brightness
+
+
+def add_noise(stack, seed, variance):
+    fields = [np.random.default_rng(int(own)).standard_normal(stack.shape[1:], np.float32) for own in seed.flat]
+    return stack + np.sqrt(variance) * np.stack(fields)
+
+
+def cut_square(stack, row, column, half_side):
+    y, x = _axes(stack)
+    return stack * ~((abs(y - row + 0.5) < half_side) & (abs(x - column + 0.5) < half_side))
+
+
+def keep_circle(stack, radius):
+    y, x = _axes(stack)
+    return stack * ((y - stack.shape[2] // 2) ** 2 + (x - stack.shape[3] // 2) ** 2 <= radius**2)
+
+
+def smear(stack, length, breadth, angle):
+    """Blur with a 5 by 5 Gaussian, which a length above its breadth stretches into a motion streak."""
+    y, x = np.ogrid[-2:3, -2:3]
+    along, across = x * np.cos(angle) + y * np.sin(angle), y * np.cos(angle) - x * np.sin(angle)
+    kernel = np.float32(np.exp(-((along / length) ** 2 + (across / breadth) ** 2) / 2))[:, 0]
+    return np.einsum("nchwij,nij->nchw", _windows(stack, 5), kernel / kernel.sum((1, 2), keepdims=True))
+
+
+def median_blur(stack):
+    return np.sort(_windows(stack, 3).reshape(*stack.shape, 9))[..., 4]
+
+
+def lens_warp(stack, bulge):
+    y, x = _centred_axes(stack)
+    stretch = 1 + bulge * ((y / stack.shape[2]) ** 2 + (x / stack.shape[3]) ** 2)
+    return _resample(stack, y * stretch, x * stretch)
+
+
+def grid_warp(stack, row_steps, column_steps):
+    """Stretch or squeeze bands of rows and of columns by the drawn factors."""
+
+    def positions(steps: np.ndarray, size: int) -> np.ndarray:
+        strides = steps[:, np.arange(size) * steps.shape[1] // size, 0, 0]
+        return strides.cumsum(1) - strides / 2 - strides.sum(1, keepdims=True) / 2
+
+    y, x = positions(row_steps, stack.shape[2]), positions(column_steps, stack.shape[3])
+    return _resample(stack, y[:, None, :, None], x[:, None, None, :])
+
+
+def elastic_warp(stack, pulls):
+    """Displace the pixels smoothly, between the row and column shifts drawn for a 3 by 3 grid of anchors."""
+    rows, columns = (blend_weights(3, size) / (2 * size) for size in stack.shape[2:])
+    shifts = rows @ pulls.reshape(-1, 2, 3, 3) @ columns.T
+    y, x = _centred_axes(stack)
+    return _resample(stack, y + shifts[:, :1] * stack.shape[2], x + shifts[:, 1:] * stack.shape[3])
+
+
+def reframe(stack, angle, zoom, shift):
+    """Rotate, zoom and shift; what comes in from outside is black."""
+    y, x = _centred_axes(stack)
+    y, x = (y - shift[:, :1] * stack.shape[2]) / zoom, (x - shift[:, 1:] * stack.shape[3]) / zoom
+    cos, sin = np.cos(np.radians(angle)), np.sin(np.radians(angle))
+    return _resample(stack, y * cos + x * sin, x * cos - y * sin, "constant")
+
+
+def equalise_locally(stack, clip_limit):
+    """Contrast-limited adaptive histogram equalisation of the lightness (Zuiderveld, 1994), in up to 8 by 8 tiles."""
+    images, _, height, width = stack.shape
+    tiles = int(np.clip(min(height, width) // 16, 1, 8))
+    light = (stack * LUMA).sum(1).astype(int).clip(0, 255)
+    y, x = _axes(stack)
+    image = np.arange(images).reshape(-1, 1, 1)
+    cell = (image * tiles + y * tiles // height) * tiles + x * tiles // width
+    counts = np.bincount((cell * 256 + light).ravel(), minlength=images * tiles**2 * 256).reshape(-1, tiles, tiles, 256)
+    clipped = np.minimum(counts / counts.sum(3, keepdims=True), clip_limit / 256)
+    curves = 255 * (clipped + (1 - clipped.sum(3, keepdims=True)) / 256).cumsum(3)
+    row, column = (np.clip((axis + 0.5) * tiles / axis.size - 0.5, 0, tiles - 1) for axis in (y, x))
+    equalised = sum(
+        curves[image, to_row(row).astype(int), to_column(column).astype(int), light] * row_share * column_share
+        for to_row, row_share in ((np.floor, 1 - row % 1), (np.ceil, row % 1))
+        for to_column, column_share in ((np.floor, 1 - column % 1), (np.ceil, column % 1))
+    )
+    return stack + (equalised - light)[:, None]
+
+
+def recolour(stack, hue, saturation, value):
+    """Turn the hue about the grey axis by degrees, and shift saturation and value by steps of 1/255."""
+    grey, turn = stack.mean(1, keepdims=True), np.radians(hue)
+    sideways = (np.roll(stack, 1, axis=1) - np.roll(stack, -1, axis=1)) / 3**0.5
+    turned = grey + (stack - grey) * np.cos(turn) + sideways * np.sin(turn)
+    top = turned.max(1, keepdims=True)
+    span = np.maximum(top - turned.min(1, keepdims=True), 1)
+    saturated = np.clip(span / np.maximum(top, 1) + saturation / 255, 0, 1)
+    return (top + value) * (1 - saturated * (top - turned) / span)

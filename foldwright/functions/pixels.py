@@ -1,0 +1,70 @@
+"""Whole-stack pixel arithmetic for image tasks.
+
+A stack holds images of one size as an array of shape (images, 3, height, width), with the channels red, green and
+blue and the rows from the top.
+"""
+
+import struct
+from collections.abc import Sequence
+
+import numpy as np
+
+from foldwright.functions.bitmap import HEADER_BYTES
+
+# The ImageNet channel statistics that pretrained networks expect their input to be normalised with.
+CHANNEL_MEANS = (0.485, 0.456, 0.406)
+CHANNEL_STDS = (0.229, 0.224, 0.225)
+
+POOL_CELLS = 4
+
+
+def _row_bytes(width: int) -> int:
+    return (3 * width + 3) // 4 * 4
+
+
+def decode_bitmaps(files: Sequence[bytes], height: int, width: int) -> np.ndarray:
+    """BMP stores padded rows from the bottom up, in blue-green-red order."""
+    end = HEADER_BYTES + height * _row_bytes(width)
+    rows = np.frombuffer(b"".join([file[HEADER_BYTES:end] for file in files]), np.uint8).reshape(len(files), height, -1)
+    return rows[:, ::-1, : 3 * width].reshape(len(files), height, width, 3).transpose(0, 3, 1, 2)[:, ::-1]
+
+
+def encode_bitmap(blue_green_red: np.ndarray) -> bytes:
+    """One image of shape (height, width, 3) as a BMP file."""
+    height, width, _ = blue_green_red.shape
+    rows = np.zeros((height, _row_bytes(width)), np.uint8)
+    rows[:, : 3 * width] = blue_green_red[::-1].reshape(height, -1)
+    header = struct.pack("<2sI4xIIiiHH24x", b"BM", HEADER_BYTES + rows.size, HEADER_BYTES, 40, width, height, 1, 24)
+    return header + rows.tobytes()
+
+
+def blend_weights(size: int, side: int) -> np.ndarray:
+    """The (side, size) matrix of bilinear weights, times ``2 * side`` so that they are whole numbers."""
+    positions = np.clip((2 * np.arange(side) + 1) * size - side, 0, 2 * side * (size - 1))
+    return np.maximum(2 * side - np.abs(positions[:, None] - 2 * side * np.arange(size)), 0)
+
+
+def _mix(stack: np.ndarray, rows: np.ndarray, columns: np.ndarray, dtype: type) -> np.ndarray:
+    """Apply one weight matrix down the rows and another along the columns."""
+    across = stack.astype(dtype, order="C").reshape(-1, stack.shape[3]) @ columns.T.astype(dtype)
+    return rows.astype(dtype) @ across.reshape(*stack.shape[:3], -1)
+
+
+def resize(stack: np.ndarray, side: int) -> np.ndarray:
+    """Bilinear resampling to a square, rounded half up. Whole-number weights make the rounding exact."""
+    unit = 4 * side * side
+    dtype = np.float32 if 512 * unit <= 2**24 else np.float64
+    weighted = _mix(stack, blend_weights(stack.shape[2], side), blend_weights(stack.shape[3], side), dtype)
+    return ((weighted + unit // 2) / unit).astype(np.uint8)
+
+
+def normalise(stack: np.ndarray) -> np.ndarray:
+    levels = [(np.arange(256) / 255 - mean) / std for mean, std in zip(CHANNEL_MEANS, CHANNEL_STDS)]
+    return np.stack([np.float32(level).take(stack[:, channel]) for channel, level in enumerate(levels)], axis=1)
+
+
+def pool_grid(stack: np.ndarray) -> np.ndarray:
+    """Each channel's mean over a 4 by 4 grid of cells, scaled to [0, 1]."""
+    rows, columns = (np.arange(size) * POOL_CELLS // size == np.arange(POOL_CELLS)[:, None] for size in stack.shape[2:])
+    cell_sizes = np.maximum(np.outer(rows.sum(1), columns.sum(1)), 1)
+    return _mix(stack, rows, columns, np.float64) / (255 * cell_sizes)

@@ -35,6 +35,10 @@ def is_probability(score: Column | str) -> Column:
     return as_column(score).between(0.0, 1.0).eqNullSafe(True)
 
 
+def array_mean(values: Column | str) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.array_size(values))
+
+
 def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 

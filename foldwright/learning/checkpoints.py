@@ -1,0 +1,35 @@
+"""Checkpoint file names, which carry the figures by which one is chosen."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_DECIMAL = r"[0-9]+(?:[.][0-9]+)?"
+
+# Anything may follow the extension, so backup copies count.
+FOLD_CHECKPOINT = rf"\Afold([0-9]{{1,9}})_pAUC({_DECIMAL})_Loss({_DECIMAL})_epoch([0-9]{{1,9}})[.]bin"
+
+
+def checkpoint_name(pauc: float | None, loss: float | None, epoch: int, fold: int | None = None) -> str:
+    """Such as ``fold2_pAUC0.1311_Loss0.4020_epoch6.bin``. A figure that could not be measured is given as 0."""
+    name = f"pAUC{pauc or 0:.4f}_Loss{loss or 0:.4f}_epoch{epoch}.bin"
+    return name if fold is None else f"fold{fold}_{name}"
+
+
+def choose_checkpoints(listing: DataFrame, folds: int) -> DataFrame:
+    """Per ``model_dir`` and fold, the number of ``candidates`` and the chosen one's name and figures, null if none.
+
+    The highest partial AUC wins, then the latest epoch, then the lowest ``file_name``.
+    """
+    parts = {"named_fold": "int", "pauc": "double", "loss": "double", "epoch": "int"}
+    parsed = listing.select("model_dir", "file_name").withColumns(
+        {
+            name: F.regexp_extract("file_name", FOLD_CHECKPOINT, group).try_cast(kind)
+            for group, (name, kind) in enumerate(parts.items(), start=1)
+        }
+    )
+    # A file that is no checkpoint of these folds still shows that its folder exists.
+    offered = parsed.withColumn("fold", F.explode(F.lit(list(range(folds)))))
+    preference = F.struct(-F.col("pauc"), -F.col("epoch"), "file_name", "pauc", "loss", "epoch")
+    candidate = F.when(F.col("named_fold") == F.col("fold"), preference)
+    chosen = offered.groupBy("model_dir", "fold").agg(F.count(candidate).alias("candidates"), F.min(candidate).alias("best"))
+    return chosen.select("model_dir", "fold", "candidates", "best.file_name", "best.pauc", "best.loss", "best.epoch")

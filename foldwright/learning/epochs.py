@@ -1,0 +1,281 @@
+"""Training networks epoch by epoch, data-parallel.
+
+An epoch is one Spark job: tasks augment the images and pass them through the backbone, a shuffle deals the feature
+rows into random shards of bounded size, each shard trains its own copy of the network, and Spark averages the copies
+(McDonald et al., 2010). Several learners, such as one per fold, share that pass over the images. Shards and their
+row order come from hashes, so a lost task is simply redone, and every finished epoch is stored for resuming.
+"""
+
+import io
+import json
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.dice import DEFAULT_SEED, Dice
+from foldwright.functions.values import literal
+from foldwright.learning.backbones import Backbone, prepare_backbone
+from foldwright.learning.checkpoints import checkpoint_name
+from foldwright.learning.network import Network
+from foldwright.operators.augmentation import RECIPES
+from foldwright.operators.encoding import Vocabulary
+from foldwright.operators.images import as_lists, as_matrix
+from foldwright.operators.metrics import pauc_and_log_loss
+from foldwright.sources import files
+from foldwright.sources.outputs import Outputs
+from foldwright.workspace import local_frame, materialize
+
+IMAGE_WIDTH = 32
+META_WIDTHS = (256, 32)
+MAX_SHARD_ROWS = 8_192
+MIN_SHARDS = 4
+
+HISTORY = (
+    "learner string, fold int, epoch int, "
+    "train_loss double, valid_loss double, train_pauc double, valid_pauc double, lr double"
+)
+
+
+@dataclass(frozen=True)
+class Training:
+    """How networks are trained. ``recipe`` is 'light' or 'full'; for ``backbone``, see ``Backbone``.
+
+    The learning rate falls along a cosine, over all epochs or anew every ``restart_every`` of them.
+    """
+
+    epochs: int = 8
+    seed: int = DEFAULT_SEED
+    batch_rows: int = 32
+    learning_rate: float = 0.01
+    min_learning_rate: float = 1e-4
+    restart_every: int | None = None
+    weight_decay: float = 1e-6
+    backbone: str = "rings"
+    recipe: str = "light"
+
+    def __post_init__(self):
+        if self.epochs < 1 or self.recipe not in RECIPES:
+            raise ValueError(f"training needs at least one epoch and one of the recipes {', '.join(RECIPES)}")
+
+    def rate(self, epoch: int) -> float:
+        cycle = self.restart_every or self.epochs
+        height = (1 + math.cos(math.pi * ((epoch - 1) % cycle) / cycle)) / 2
+        return self.min_learning_rate + height * (self.learning_rate - self.min_learning_rate)
+
+
+@dataclass(frozen=True)
+class Learner:
+    """A network to train: the fold that judges it and, if it sees metadata, the widths of that tower."""
+
+    name: str
+    held_out: int
+    meta_widths: Sequence[int] = META_WIDTHS
+
+
+@dataclass(frozen=True)
+class Checkpoint:
+    """Networks together with what turns a lesion into their input, and how they did."""
+
+    networks: Mapping[str, Network]
+    backbone: Backbone
+    vocabulary: Vocabulary | None
+    history: Sequence[dict]
+
+    def to_bytes(self) -> bytes:
+        description = {
+            "towers": {name: network.towers for name, network in self.networks.items()},
+            "backbone": asdict(self.backbone),
+            "vocabulary": self.vocabulary and self.vocabulary.values,
+            "feature_names": self.vocabulary and self.vocabulary.vector_names(),
+            "history": self.history,
+        }
+        arrays = [array for net in self.networks.values() for array in (net.centre, net.scale, net.weights)]
+        archive = io.BytesIO()
+        np.savez(archive, *arrays, description=np.frombuffer(json.dumps(description).encode(), np.uint8))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "Checkpoint":
+        archive = np.load(io.BytesIO(content))
+        description = json.loads(archive["description"].tobytes())
+        networks = {
+            name: Network(tuple(map(tuple, towers)), *(archive[f"arr_{3 * place + part}"] for part in range(3)))
+            for place, (name, towers) in enumerate(description["towers"].items())
+        }
+        vocabulary = description["vocabulary"] and Vocabulary(description["vocabulary"])
+        return cls(networks, Backbone(**description["backbone"]), vocabulary, description["history"])
+
+
+def network_inputs(embedded: DataFrame) -> Column:
+    return (F.concat("embedding", "meta") if "meta" in embedded.columns else F.col("embedding")).alias("inputs")
+
+
+def score_inputs(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+    """Replace ``inputs`` by ``scores``, which lists each network's probability."""
+    members = list(networks.values())
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = as_matrix(batch["inputs"])
+            scores = np.column_stack([network.predict(inputs) for network in members])
+            yield batch.drop_columns(["inputs"]).append_column("scores", as_lists(scores))
+
+    return rows.mapInArrow(predict, rows.drop("inputs").selectExpr("*", "array(double(NULL)) AS scores").schema)
+
+
+class NetworkRun:
+    """Trains learners on ``samples``: lesions with a readable ``content``, a ``target`` and a ``fold``.
+
+    With a vocabulary, the samples also carry their ``meta`` vector. Samples without a fold are only scored. Given
+    the ``outputs`` of a stopped run, it goes on after the last finished epoch.
+    """
+
+    def __init__(
+        self,
+        outputs: Outputs,
+        samples: DataFrame,
+        learners: Sequence[Learner],
+        training: Training,
+        vocabulary: Vocabulary | None = None,
+    ):
+        self.outputs, self.learners, self.training, self.vocabulary = outputs, learners, training, vocabulary
+        self.epochs = [
+            Checkpoint.from_bytes(files.read_bytes(outputs.spark, path))
+            for path in files.matching(outputs.spark, outputs.folder, "epochs/*.bin")
+        ]
+        if self.epochs:
+            self.backbone = self.epochs[0].backbone
+        else:
+            held_out = {learner.held_out for learner in learners}
+            seen = samples.where(F.col("fold") != held_out.pop()) if len(held_out) == 1 else samples
+            self.backbone = prepare_backbone(training.backbone, seen, training.seed)
+        embedded = self.backbone.embed(samples)
+        # Judging and scoring use the images as they are, so those pass the backbone only once.
+        self._plain = materialize(embedded.select(*samples.drop("content", "meta").columns, network_inputs(embedded)))
+
+    def train(self, examples: DataFrame, refresh: Callable[[int], DataFrame] | None = None) -> None:
+        """Train the remaining epochs and store the ``history``.
+
+        ``examples`` are samples with a ``copy_no``, a ``label`` and the names of the ``learners`` that train on them.
+        ``refresh`` may supply new ones for each epoch after the first.
+        """
+        sizes = None
+        for epoch in range(len(self.epochs) + 1, self.training.epochs + 1):
+            if refresh and epoch > 1:
+                examples, sizes = refresh(epoch), None
+            if sizes is None:
+                per_learner = examples.select(F.explode("learners").alias("learner"), "label").groupBy("learner")
+                sizes = {row[0]: row[1:] for row in per_learner.agg(F.count("*"), F.avg("label")).collect()}
+            networks = self.epochs[-1].networks if self.epochs else self._initial(sizes)
+            networks = self._descend(networks, examples, {name: size[0] for name, size in sizes.items()}, epoch)
+            finished = Checkpoint(networks, self.backbone, self.vocabulary, self._judge(networks, epoch))
+            self.epochs.append(finished)
+            for learner in self.learners:
+                if self.best_record(learner)["epoch"] == epoch:
+                    self.save_best(learner, f"improvements/{learner.name}")
+            files.write_once(self.outputs.spark, f"{self.outputs.folder}/epochs/{epoch:06d}.bin", finished.to_bytes())
+        records = [tuple(record.values()) for finished in self.epochs for record in finished.history]
+        self.outputs.write_table("history", local_frame(self.outputs.spark, records, HISTORY).coalesce(1))
+
+    def _initial(self, sizes: Mapping[str, tuple[int, float]]) -> dict[str, Network]:
+        """Fresh networks, each standardising its input by the folds it trains on."""
+        held_out = F.explode(F.lit(sorted({learner.held_out for learner in self.learners})))
+        moments = Summarizer.metrics("mean", "std").summary(array_to_vector("inputs"))
+        trained_on = self._plain.withColumn("held_out", held_out).where("fold != held_out")
+        summaries = dict(trained_on.groupBy("held_out").agg(moments).collect())
+        meta = len(self.vocabulary.vector_names()) if self.vocabulary else 0
+        image = self.backbone.width(self.outputs.spark)
+
+        def fresh(learner: Learner) -> Network:
+            towers = ((image, IMAGE_WIDTH), (meta, *learner.meta_widths))[: 2 if meta else 1]
+            centre, spread = np.zeros(image + meta), np.ones(image + meta)
+            if learner.held_out in summaries:
+                centre, spread = (vector.toArray() for vector in summaries[learner.held_out])
+            return Network.initial(towers, centre, spread, sizes.get(learner.name, (0, 0.5))[1], self.training.seed)
+
+        return {learner.name: fresh(learner) for learner in self.learners}
+
+    def _descend(
+        self, networks: Mapping[str, Network], examples: DataFrame, sizes: Mapping[str, int], epoch: int
+    ) -> dict[str, Network]:
+        training, dice = self.training, Dice(self.training.seed, F.lit(epoch), "image_id", "copy_no", "label")
+        rate, batch_rows, decay, seed = training.rate(epoch), training.batch_rows, training.weight_decay, training.seed
+
+        def train_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+            name, number = (part.as_py() for part in key)
+            rows = shard.sort_by("turn")
+            inputs, labels = as_matrix(rows["inputs"].combine_chunks()), rows["label"].to_numpy()
+            weights = networks[name].descend(inputs, labels, rate, batch_rows, decay, [seed, epoch, number])
+            return pa.table({"learner": [name], "rows": [float(len(labels))], "weights": as_lists(weights[None])})
+
+        shards = {name: max(math.ceil(rows / MAX_SHARD_ROWS), MIN_SHARDS) for name, rows in sizes.items()}
+        embedded = self.backbone.embed(examples, RECIPES[training.recipe](dice, self.backbone.side))
+        dealt = embedded.select(
+            F.explode("learners").alias("learner"), dice.bits("turn").alias("turn"), "label", network_inputs(embedded)
+        ).withColumn("shard", F.col("turn") % literal(shards, "map<string, int>")[F.col("learner")])
+        cores = self.outputs.spark.sparkContext.defaultParallelism
+        copies = (
+            dealt.repartition(max(cores, sum(shards.values()) // 8), "learner", "shard")
+            .groupBy("learner", "shard")
+            .applyInArrow(train_shard, "learner string, rows double, weights array<float>")
+        )
+        averaged = copies.groupBy("learner").agg(Summarizer.mean(array_to_vector("weights"), F.col("rows"))).collect()
+        return {**networks, **{name: replace(networks[name], weights=np.float32(mean.toArray())) for name, mean in averaged}}
+
+    def _scores(self, networks: Mapping[str, Network]) -> DataFrame:
+        """One row per sample and ``learner``, with its ``score`` and whether the learner holds the sample out."""
+        roles = [{"learner": learner.name, "held_out": learner.held_out} for learner in self.learners]
+        ordered = {learner.name: networks[learner.name] for learner in self.learners}
+        scored = score_inputs(self._plain, ordered).select("*", F.posexplode("scores").alias("place", "score"))
+        role = literal(roles, "array<struct<learner: string, held_out: int>>")[F.col("place")]
+        named = scored.withColumns({"learner": role["learner"], "held_out": role["held_out"] == F.col("fold")})
+        return named.drop("scores", "place")
+
+    def _judge(self, networks: Mapping[str, Network], epoch: int) -> list[dict]:
+        scores = materialize(self._scores(networks).select("learner", "held_out", "target", "score").dropna())
+        figures = pauc_and_log_loss(scores, "target", "score", ["learner", "held_out"]).collect()
+        loss = {(row.learner, row.held_out): row.log_loss for row in figures}
+        pauc = {(row.learner, row.held_out): row.pauc for row in figures}
+        return [
+            {
+                "learner": learner.name,
+                "fold": learner.held_out,
+                "epoch": epoch,
+                "train_loss": loss.get((learner.name, False)),
+                "valid_loss": loss.get((learner.name, True)),
+                "train_pauc": pauc.get((learner.name, False)),
+                "valid_pauc": pauc.get((learner.name, True)),
+                "lr": self.training.rate(epoch),
+            }
+            for learner in self.learners
+        ]
+
+    def best_record(self, learner: Learner) -> dict:
+        """The history of the epoch with the highest held-out partial AUC; the later one wins a tie."""
+        records = [record for done in self.epochs for record in done.history if record["learner"] == learner.name]
+        return max(records, key=lambda record: (record["valid_pauc"] or 0.0, record["epoch"]))
+
+    def _best_network(self, learner: Learner) -> Network:
+        return self.epochs[self.best_record(learner)["epoch"] - 1].networks[learner.name]
+
+    def save_best(self, learner: Learner, folder: str, with_fold: bool = False) -> str:
+        """Store the learner's best network so far in a subfolder of the outputs, and return the file's name."""
+        record = self.best_record(learner)
+        fold = learner.held_out if with_fold else None
+        name = checkpoint_name(record["valid_pauc"], record["valid_loss"], record["epoch"], fold)
+        alone = Checkpoint({learner.name: self._best_network(learner)}, self.backbone, self.vocabulary, [record])
+        files.write_once(self.outputs.spark, f"{self.outputs.folder}/{folder}/{name}", alone.to_bytes())
+        return name
+
+    def latest_scores(self) -> DataFrame:
+        return self._scores(self.epochs[-1].networks)
+
+    def best_scores(self) -> DataFrame:
+        return self._scores({learner.name: self._best_network(learner) for learner in self.learners})

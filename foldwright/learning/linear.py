@@ -1,0 +1,79 @@
+"""Scoring with the logistic models in ``model_files``, whose weights name pooled colours and metadata features."""
+
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.pixels import POOL_CELLS, pool_grid
+from foldwright.functions.values import literal, sigmoid
+from foldwright.operators.encoding import SCALED_FEATURES, indicator_names, scaled_features, with_patient_counts
+from foldwright.operators.images import as_lists, map_images, unreadable_images
+
+POOL_FEATURES = tuple(f"pool_{number}" for number in range(3 * POOL_CELLS**2))
+
+
+def _or_zero(value: float | None) -> float:
+    return 0.0 if value is None or math.isnan(value) else value
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A bias and weights by feature name. A weight whose feature is unknown or missing adds nothing."""
+
+    bias: float
+    weights: Mapping[str, float]
+
+    def metadata_logit(self) -> Column:
+        """The metadata's share of the logit, for rows that hold the scaled features in the array ``scaled``."""
+        terms = (f"coalesce(scaled[{n}] * {self.weights.get(name, 0.0)!r}D, 0)" for n, name in enumerate(SCALED_FEATURES))
+        by_name = literal(dict(self.weights), "map<string, double>")
+        categories = (F.coalesce(F.try_element_at(by_name, name), F.lit(0.0)) for name in indicator_names())
+        return sum(categories, F.expr(" + ".join(terms)))
+
+
+def load_models(model_files: DataFrame, model_dir: str, names: Sequence[str]) -> list[LinearModel]:
+    """The models in the named files of a folder. A file that is absent, or has neither bias nor weights, gives none."""
+    chosen = model_files.where((F.col("model_dir") == model_dir) & F.col("file_name").isin(list(names)))
+    models = []
+    for row in sorted(chosen.dropna(how="all", subset=["bias", "weights"]).collect(), key=lambda row: row.file_name):
+        weights = Counter()
+        for term in filter(None, row.weights or ()):
+            weights[term.feature or ""] += _or_zero(term.weight)
+        models.append(LinearModel(_or_zero(row.bias), dict(weights)))
+    return models
+
+
+def image_logits(images: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Per image either ``logits``, each model's bias plus its weighted colours, or the ``reason`` there are none.
+
+    The images shrink to these few numbers where they are read, so no join ever moves their content.
+    """
+    biases = np.array([model.bias for model in models])
+    weights = np.array([[model.weights.get(name, 0.0) for model in models] for name in POOL_FEATURES])
+
+    def weigh(stack: np.ndarray, _):
+        return as_lists(pool_grid(stack).reshape(len(stack), -1) @ weights + biases)
+
+    weighed = map_images(images, weigh, "logits array<double>").drop("height", "width")
+    return weighed.unionByName(unreadable_images(images), allowMissingColumns=True)
+
+
+def score_lesions(lesions: DataFrame, images: DataFrame, models: Sequence[LinearModel], fusion: bool) -> DataFrame:
+    """Per lesion the models' mean probability as ``target``, or the ``reason`` it has none.
+
+    With ``fusion`` the metadata counts as well as the image.
+    """
+    offsets = [F.lit(0.0) for _ in models]
+    if fusion:
+        lesions = with_patient_counts(lesions).withColumn("scaled", F.array(*scaled_features().values()))
+        offsets = [model.metadata_logit() for model in models]
+    offsets = lesions.select("image_id", F.array(*offsets).cast("array<double>").alias("offsets"))
+    joined = offsets.join(image_logits(images, models), "image_id", "left")
+    total = sum((sigmoid(F.col("logits")[n] + F.col("offsets")[n]) for n in range(len(models))), F.lit(0.0))
+    reason = F.coalesce("reason", F.when(F.isnull("logits"), "no_image"), F.lit(None if models else "no_model"))
+    return joined.select("image_id", F.try_divide(total, F.lit(len(models))).alias("target"), reason.alias("reason"))

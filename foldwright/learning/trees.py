@@ -1,0 +1,174 @@
+"""Cross-validated gradient-boosted trees, fitted by Spark ML."""
+
+import math
+import random
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions.dice import DEFAULT_SEED
+from foldwright.operators.folds import split_fold
+from foldwright.operators.metrics import MIN_TPR, partial_auc
+from foldwright.sources.outputs import Outputs
+from foldwright.workspace import collect_bounded, materialize, run_concurrently
+
+# Spark's trees take no nulls. A value below all others lets a single split set the missing ones apart.
+MISSING = -1e30
+
+# The score where one is needed but no model could be fitted, because the training folds lack a class.
+UNDECIDED = 0.5
+
+MAX_FOLDS = 1_000
+MAX_ROWS_PER_TASK = 200_000
+MIN_ROWS_PER_TASK = 15_000
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How trees are boosted. A depth of 7 allows up to 128 leaves."""
+
+    trees: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 7
+    min_leaf_rows: int = 89
+    feature_share: float = 0.84
+    row_share: float = 0.94
+    seed: int = DEFAULT_SEED
+
+    def estimator(self) -> GBTClassifier:
+        return GBTClassifier(
+            labelCol="target",
+            predictionCol="",
+            maxIter=self.trees,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            subsamplingRate=self.row_share,
+            seed=self.seed,
+        ).setRawPredictionCol("")
+
+    def varied(self, trial: int) -> "TreeSettings":
+        """The settings for one trial of a random search (Bergstra and Bengio, 2012); the trees and their rate stay."""
+        chance = random.Random(f"{self.seed}:{trial}")
+        return replace(
+            self,
+            max_depth=chance.randint(1, 8),
+            min_leaf_rows=chance.randint(5, 100),
+            feature_share=round(chance.uniform(0.4, 1), 4),
+            row_share=round(chance.uniform(0.4, 1), 4),
+        )
+
+
+# Few shallow trees that learn fast, for experiments that fit dozens of models only to compare them.
+EXPLORATORY = TreeSettings(trees=20, learning_rate=0.3, max_depth=4, min_leaf_rows=50)
+
+
+def feature_vector(features: Sequence[str]) -> Column:
+    filled = ", ".join(f"coalesce(nanvl(double({name}), NULL), {MISSING}D)" for name in features)
+    return array_to_vector(F.expr(f"array({filled})")).alias("features")
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored rows of ``image_id``, ``target``, ``fold`` and ``features``, and how many each fold and class has."""
+
+    rows: DataFrame
+    features: Sequence[str]
+    sizes: dict[tuple[int, int], int]
+
+    @classmethod
+    def of(cls, table: DataFrame, features: Sequence[str]) -> "TrainingSet":
+        """Every level of every tree is a Spark job over all partitions, so their number is fitted to the rows.
+
+        Placing and ordering the rows by id makes the row sampling, and with it the model, repeatable.
+        """
+        counts = collect_bounded(table.groupBy("fold", "target").count(), 2 * MAX_FOLDS, "folds and classes")
+        sizes = {(fold, target): rows for fold, target, rows in counts}
+        total, cores = sum(sizes.values()), table.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(total / MAX_ROWS_PER_TASK), min(total // MIN_ROWS_PER_TASK + 1, cores))
+        rows = table.select("image_id", "target", "fold", feature_vector(features))
+        return cls(materialize(rows.repartition(tasks, "image_id").sortWithinPartitions("image_id")), features, sizes)
+
+    def folds(self) -> list[int]:
+        return sorted({fold for fold, _ in self.sizes})
+
+    def classes_outside(self, held_out: int) -> int:
+        return len({target for fold, target in self.sizes if fold != held_out})
+
+
+def _add_score(df: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
+    """Append the model's probability, or null without a model, to the array ``scores``."""
+    if model is None:
+        return df.withColumn("scores", F.array_append("scores", F.lit(None).cast("double")))
+    score = vector_to_array("probability")[1]
+    return model.transform(df).withColumn("scores", F.array_append("scores", score)).drop("probability")
+
+
+def score_with(df: DataFrame, models: Sequence[GBTClassificationModel | None]) -> DataFrame:
+    """Replace ``features`` by ``scores``, which lists each model's probability."""
+    return reduce(_add_score, models, df.withColumn("scores", F.array().cast("array<double>"))).drop("features")
+
+
+FoldModels = dict[int, GBTClassificationModel | None]
+
+
+def load_fold_models(outputs: Outputs, folds: Sequence[int]) -> FoldModels:
+    def load(fold: int) -> GBTClassificationModel | None:
+        path = outputs.newest(f"models/fold{fold}")
+        return GBTClassificationModel.load(path) if path else None
+
+    return dict(zip(folds, run_concurrently(outputs.spark, [partial(load, fold) for fold in folds])))
+
+
+def fit_fold_models(
+    data: TrainingSet, folds: Sequence[int], settings: TreeSettings, outputs: Outputs | None = None
+) -> FoldModels:
+    """Per fold, a model fitted on the other folds; None where these lack a class. The folds are fitted side by side.
+
+    With ``outputs``, each model is stored as soon as it is done, and one that is stored already is not fitted again.
+    """
+    stored = load_fold_models(outputs, folds) if outputs else {}
+
+    def fit(fold: int) -> GBTClassificationModel | None:
+        if stored.get(fold) or data.classes_outside(fold) < 2:
+            return stored.get(fold)
+        model = settings.estimator().fit(split_fold(data.rows, fold)[0])
+        if outputs:
+            outputs.add_version(f"models/fold{fold}", model.save)
+        return model
+
+    return dict(zip(folds, run_concurrently(data.rows.sparkSession, [partial(fit, fold) for fold in folds])))
+
+
+def held_out_scores(data: TrainingSet, *ensembles: FoldModels) -> DataFrame:
+    """Each row with ``scores``: per ensemble, the probability from the model that did not see the row's fold."""
+    parts = [
+        score_with(split_fold(data.rows, fold)[1], [models[fold] for models in ensembles]) for fold in data.folds()
+    ]
+    return reduce(DataFrame.union, parts) if parts else score_with(data.rows, [None] * len(ensembles))
+
+
+def feature_importances(features: Sequence[str], models: FoldModels) -> list[tuple[str, list[float], float, int]]:
+    """Per feature, weakest first: its name, its share of each model's gain, the mean share, and its place from 1."""
+    shares = [model.featureImportances.toArray().tolist() if model else [0.0] * len(features) for model in models.values()]
+    ranked = sorted((sum(own) / len(own), name, list(own)) for name, own in zip(features, zip(*shares)))
+    return [(name, own, mean, place) for place, (mean, name, own) in enumerate(ranked, start=1)]
+
+
+class PartialAucEvaluator(Evaluator):
+    """The partial AUC for Spark ML's ``CrossValidator``. A fold that lacks a class scores 0."""
+
+    def __init__(self, label: str = "target", probability: str = "probability", min_tpr: float = MIN_TPR):
+        super().__init__()
+        self.label, self.probability, self.min_tpr = label, probability, min_tpr
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        scored = materialize(dataset.select(self.label, vector_to_array(self.probability)[1].alias("score")))
+        return partial_auc(scored, self.label, min_tpr=self.min_tpr).first().pauc or 0.0

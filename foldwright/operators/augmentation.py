@@ -1,0 +1,171 @@
+"""Random changes to training images.
+
+A recipe is a list of changes. Spark draws every parameter as a column, from a hash of the row's identity, so a
+result can be reproduced and tells what was done to it; the image tasks only carry the changes out.
+"""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwright.functions import distortions
+from foldwright.functions.bitmap import dimensions
+from foldwright.functions.dice import Dice
+from foldwright.functions.pixels import resize
+from foldwright.operators.images import as_matrix, as_pixel_bytes, map_images
+
+CUTOUT_SHARE = 0.375
+
+
+@dataclass(frozen=True)
+class Change:
+    """Apply ``kernel(stack, *draws)`` to the images for which ``applies`` holds; the column ``name`` records which."""
+
+    name: str
+    applies: Column
+    kernel: Callable[..., np.ndarray]
+    draws: Mapping[str, Column] = field(default_factory=dict)
+    reshapes: bool = False
+
+
+Recipe = Sequence[Change]
+
+
+def _several(dice: Dice, name: str, count: int, low: float, high: float) -> Column:
+    return F.array(*(dice.uniform(f"{name} {number}", low, high) for number in range(count)))
+
+
+def _one_of(dice: Dice, name: str, probability: float, options: int) -> list[Column]:
+    """Equally likely conditions of which, with the given probability, exactly one holds."""
+    return [dice.chance(name, probability) & (dice.below(f"which {name}", options) == n) for n in range(options)]
+
+
+def flips(dice: Dice) -> Recipe:
+    return [
+        Change("transposed", dice.chance("transpose", 0.5), lambda stack: stack.swapaxes(2, 3), reshapes=True),
+        Change("flipped_vertically", dice.chance("vertical", 0.5), partial(np.flip, axis=2)),
+        Change("flipped_horizontally", dice.chance("horizontal", 0.5), partial(np.flip, axis=3)),
+    ]
+
+
+def brightness_contrast(dice: Dice) -> Recipe:
+    draws = {"contrast": dice.uniform("contrast", 0.8, 1.2), "brightness": dice.uniform("brightness", -0.2, 0.2)}
+    return [Change("relit", dice.chance("relight", 0.75), distortions.relight, draws)]
+
+
+def blur_or_noise(dice: Dice) -> Recipe:
+    motion, median, gaussian, noise = _one_of(dice, "blur", 0.7, 4)
+    length = dice.uniform("blur length", 0.8, 1.1)
+    smear = {
+        "blur_length": length,
+        "blur_breadth": F.when(motion, 0.3).otherwise(length),
+        "blur_angle": dice.uniform("blur angle", 0, math.pi),
+    }
+    grain = {"noise_seed": dice.below("noise", 2**53), "noise_variance": dice.uniform("variance", 5, 30)}
+    return [
+        Change("smeared", motion | gaussian, distortions.smear, smear),
+        Change("median_blurred", median, distortions.median_blur),
+        Change("noisy", noise, distortions.add_noise, grain),
+    ]
+
+
+def sensor_noise(dice: Dice) -> Recipe:
+    """The noise of ``blur_or_noise`` alone, at the rate it has there."""
+    return [change for change in blur_or_noise(dice) if change.name == "noisy"]
+
+
+def warps(dice: Dice) -> Recipe:
+    lens, grid, elastic = _one_of(dice, "warp", 0.7, 3)
+    steps = {f"{axis}_steps": _several(dice, f"{axis} step", 5, 0, 2) for axis in ("row", "column")}
+    return [
+        Change("lens_warped", lens, distortions.lens_warp, {"bulge": dice.uniform("bulge", -1, 1)}),
+        Change("grid_warped", grid, distortions.grid_warp, steps),
+        Change("pulled", elastic, distortions.elastic_warp, {"pulls": _several(dice, "pull", 18, -0.05, 0.05)}),
+    ]
+
+
+def colour_shifts(dice: Dice) -> Recipe:
+    limit = {"clip_limit": dice.uniform("clip", 1, 4)}
+    shifts = {name: dice.uniform(name, -most, most) for name, most in (("hue", 20), ("saturation", 20), ("value", 10))}
+    return [
+        Change("equalised", dice.chance("equalise", 0.7), distortions.equalise_locally, limit),
+        Change("recoloured", dice.chance("recolour", 0.5), distortions.recolour, shifts),
+    ]
+
+
+def reframing(dice: Dice) -> Recipe:
+    draws = {
+        "angle": dice.uniform("angle", -15, 15),
+        "zoom": dice.uniform("zoom", 0.9, 1.1),
+        "shift": _several(dice, "shift", 2, -0.1, 0.1),
+    }
+    return [Change("reframed", dice.chance("reframe", 0.85), distortions.reframe, draws)]
+
+
+def resize_and_cutout(dice: Dice, side: int) -> Recipe:
+    centre = {f"center_{axis}": dice.below(f"cutout {axis}", side).cast("int") for axis in ("row", "col")}
+    cut = partial(distortions.cut_square, half_side=int(side * CUTOUT_SHARE) // 2)
+    return [
+        Change("resized", F.lit(True), partial(resize, side=side), reshapes=True),
+        Change("cut", dice.chance("cutout", 0.7), cut, centre),
+    ]
+
+
+def field_mask(dice: Dice) -> Recipe:
+    """Black outside a circle that about touches the top and the bottom, as seen through a round lens."""
+    middle = F.floor(dimensions()["height"] / 2)
+    smallest = F.greatest(middle - 3, F.lit(0))
+    radius = (smallest + dice.below("radius", middle + 15 - smallest + 1)).cast("int")
+    return [Change("masked", dice.chance("mask", 0.5), distortions.keep_circle, {"radius": radius})]
+
+
+def light_recipe(dice: Dice, side: int) -> Recipe:
+    """Changes that leave a lesion's hue and outline alone."""
+    return [*flips(dice), *brightness_contrast(dice), *sensor_noise(dice)]
+
+
+def full_recipe(dice: Dice, side: int) -> Recipe:
+    parts = (flips, brightness_contrast, blur_or_noise, warps, colour_shifts, reframing)
+    return [*(change for part in parts for change in part(dice)), *resize_and_cutout(dice, side)]
+
+
+RECIPES = {"light": light_recipe, "full": full_recipe}
+
+
+def augment(
+    images: DataFrame,
+    recipe: Recipe,
+    finish: Callable[[np.ndarray], pa.Array] = as_pixel_bytes,
+    returns: str = "pixels binary",
+    side: int = 0,
+) -> DataFrame:
+    """Change each readable image by the recipe and keep ``finish`` of the result, along with every flag and draw.
+
+    ``height`` and ``width`` are the source's. A draw has a value even where its change was not applied.
+    """
+    columns = {name: value for change in recipe for name, value in {change.name: change.applies, **change.draws}.items()}
+    steps = [(change.name, change.kernel, list(change.draws)) for change in recipe]
+
+    def per_image(draw: pa.Array) -> np.ndarray:
+        return (as_matrix(draw) if pa.types.is_list(draw.type) else draw.to_numpy()).reshape(len(draw), -1, 1, 1)
+
+    def compute(stack: np.ndarray, rows: pa.RecordBatch) -> pa.Array:
+        stack = stack.astype(np.float32, order="C")
+        for name, kernel, draws in steps:
+            chosen = rows[name].to_numpy(zero_copy_only=False)
+            if chosen.any():
+                changed = kernel(stack[chosen], *(per_image(rows[draw])[chosen] for draw in draws)).clip(0, 255)
+                if chosen.all():
+                    stack = changed.astype(np.float32)
+                else:
+                    stack[chosen] = changed
+        return finish(np.rint(stack).astype(np.uint8))
+
+    reshaping = [change.name for change in recipe if change.reshapes]
+    return map_images(images.withColumns(columns), compute, returns, reshaping, side)

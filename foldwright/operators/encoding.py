@@ -24,7 +24,18 @@ INDICATOR_PREFIXES = {
 }
 NULL_NAME = "nan"
 MAX_INDICATORS = 100_000
-AGE_SCALE = 90
+
+# The numeric part of a network's metadata vector, in order. log1p is null from -1 down, so failure codes drop out.
+SCALED_FEATURES = {
+    "age_approx": "coalesce(nanvl(age_approx, NULL) / 90, 0)",
+    "sex": "double(CASE sex WHEN 'male' THEN 1 WHEN 'female' THEN 0 ELSE -1 END)",
+    "n_images": "log1p(patient_images)",
+    **{
+        name: f"log1p(nanvl({name}, NULL))" if name in SKEWED_MEASURES else f"nanvl({name}, NULL)"
+        for name in MEASURES
+        if name != "age_approx"
+    },
+}
 
 # The categories that trees take as numbers, with the name of each one's code.
 CODE_COLUMNS = {
@@ -110,15 +121,8 @@ def with_patient_counts(lesions: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def scaled_features() -> dict[str, Column]:
-    """The numeric part of a network's metadata vector, in order. ``n_images`` needs ``with_patient_counts``."""
-    measures = {name: f"nanvl({name}, NULL)" for name in MEASURES}
-    formulas = {
-        "age_approx": f"coalesce({measures.pop('age_approx')} / {AGE_SCALE}, 0)",
-        "sex": "double(CASE sex WHEN 'male' THEN 1 WHEN 'female' THEN 0 ELSE -1 END)",
-        "n_images": "log1p(patient_images)",
-        **{name: f"log1p({value})" if name in SKEWED_MEASURES else value for name, value in measures.items()},
-    }
-    return {name: F.expr(formula) for name, formula in formulas.items()}
+    """``SCALED_FEATURES`` as columns. ``n_images`` needs ``with_patient_counts``."""
+    return {name: F.expr(formula) for name, formula in SCALED_FEATURES.items()}
 
 
 def find_missing_features(lesions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,7 +130,9 @@ def find_missing_features(lesions: DataFrame, keys: Sequence[str]) -> DataFrame:
     gaps = {name: value.isNull() for name, value in scaled_features().items()}
     gaps["n_images"] = F.isnull("patient_id")
     names = F.concat_ws(",", *(F.when(gaps[name], name) for name in sorted(gaps)))
-    faulty = lesions.where(F.greatest(*gaps.values())).select(*keys, names.alias("features"))
+    # Not a filter: one that spans dozens of computed columns makes Spark's constraint inference run out of memory.
+    if_any = F.explode(F.when(F.col("names") != "", F.array("names")))
+    faulty = lesions.select(*keys, names.alias("names")).select(*keys, if_any.alias("features"))
     return faulty.select(*keys, F.size(F.split("features", ",")).alias("n_faulty"), "features")
 
 
@@ -161,7 +167,7 @@ class Vocabulary:
         return F.concat(*blocks)
 
     def vector_names(self) -> list[str]:
-        return [*scaled_features(), *self.names()]
+        return [*SCALED_FEATURES, *self.names()]
 
     def vector(self, missing: float | None = None) -> Column:
         """A network's metadata vector, laid out as ``vector_names``, with ``missing`` in its gaps."""

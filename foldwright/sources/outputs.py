@@ -8,13 +8,14 @@ it, and a job that stops midway leaves the earlier version readable.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldwright.sources import files
-from foldwright.workspace import scratch_folder
+from foldwright.workspace import run_concurrently, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +62,11 @@ class Outputs:
 
         return self.read_versions([self.add_version(name, write, number)], df.schema)
 
+    def write_tables(self, tables: Mapping[str, DataFrame], number: int | None = None) -> dict[str, DataFrame]:
+        """``write_table`` for several tables side by side."""
+        writes = [partial(self.write_table, name, df, number=number) for name, df in tables.items()]
+        return dict(zip(tables, run_concurrently(self.spark, writes)))
+
     def read_table(self, name: str) -> DataFrame:
         path = self.newest(name)
         if path is None:

@@ -1,0 +1,78 @@
+"""Running a stream into stored tables, exactly once.
+
+Micro-batch n writes version n of each table. A batch that is repeated after a stop yields the same rows under the
+same number, and readers take one finished copy of each number, so nothing is lost or counted twice.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from foldwright.operators.records import latest_rows
+from foldwright.sources.outputs import Outputs
+
+BATCHES_PER_SNAPSHOT = 100
+
+
+@dataclass(frozen=True)
+class Pace:
+    """By default a job works off the files that are there and ends. With ``every``, such as '1 minute', it stays."""
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+
+def run_stream(
+    outputs: Outputs, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], pace: Pace
+) -> None:
+    """Hand each micro-batch to ``handle``. Progress and state are kept in the output folder, for the next start."""
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{outputs.folder}/stream_checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def appended_rows(outputs: Outputs, name: str, schema: StructType) -> DataFrame:
+    """The rows that all batches so far have added to a table."""
+    return outputs.read_versions(list(outputs.versions(name).values()), schema)
+
+
+class KeyedTable:
+    """A stored table in which a batch's rows replace earlier ones with the same key.
+
+    A batch writes only what it changed, so its cost does not grow with the table. Every ``BATCHES_PER_SNAPSHOT``-th
+    batch writes the whole table instead, and reading starts there.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, keys: Sequence[str], schema: StructType):
+        self._outputs, self._name, self._keys, self._schema = outputs, name, keys, schema
+
+    def _log(self) -> tuple[DataFrame, int]:
+        versions = self._outputs.versions(self._name)
+        snapshot = max((number for number in versions if number % BATCHES_PER_SNAPSHOT == 0), default=0)
+        paths = [path for number, path in versions.items() if number >= snapshot]
+        stamped = StructType([*self._schema, StructField("batch_no", LongType())])
+        return self._outputs.read_versions(paths, stamped), len(paths)
+
+    def upsert(self, changes: DataFrame, batch_no: int) -> None:
+        rows = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        if batch_no and batch_no % BATCHES_PER_SNAPSHOT == 0:
+            rows = latest_rows(rows.unionByName(self._log()[0]), self._keys, "batch_no")
+        self._outputs.write_table(self._name, rows, number=batch_no)
+
+    def read(self) -> DataFrame:
+        log, versions = self._log()
+        return (latest_rows(log, self._keys, "batch_no") if versions > 1 else log).select(*self._schema.names)
+
+
+def maintain(outputs: Outputs, name: str, updates: DataFrame, keys: Sequence[str], pace: Pace) -> DataFrame:
+    """Keep a ``KeyedTable`` equal to a streaming aggregate, and return its rows when the stream ends."""
+    table = KeyedTable(outputs, name, keys, updates.schema)
+    run_stream(outputs, updates, "update", table.upsert, pace)
+    return table.read()
