@@ -40,10 +40,13 @@ def areas(scored: str, by: str) -> str:
     )"""
 
 
+# The range alone is not enough: DuckDB may settle it from a file's minimum and maximum, which leave out NaN.
+USABLE = "isfinite(score) AND score BETWEEN 0 AND 1"
+
 LATEST_OOF = latest("oof_scores", "model, image_id", "written_at")
-USABLE_OOF = f"(SELECT *, oof_preds AS score FROM {LATEST_OOF} WHERE oof_preds BETWEEN 0 AND 1)"
+USABLE_OOF = f"(SELECT *, oof_preds AS score FROM {LATEST_OOF} WHERE {USABLE})"
 LATEST_TEST = latest("test_scores", "model, fold, image_id", "written_at")
-USABLE_TEST = f"(SELECT * FROM {LATEST_TEST} WHERE score BETWEEN 0 AND 1)"
+USABLE_TEST = f"(SELECT * FROM {LATEST_TEST} WHERE {USABLE})"
 LATEST_EPOCHS = f"""(
     SELECT * REPLACE ({present("valid_pauc")} AS valid_pauc)
     FROM {latest("epoch_history", "run_id, fold, epoch", "logged_at")}

@@ -4,6 +4,7 @@ from foldwright.plans.common_sql import (
     LATEST_EPOCHS,
     LATEST_OOF,
     SNAKE_FOLDS,
+    USABLE,
     USABLE_OOF,
     areas,
     present,
@@ -72,7 +73,7 @@ WITH matched AS (
     SELECT model, oof_preds AS score, truth.target FROM {LATEST_OOF} LEFT JOIN train_metadata truth USING (image_id)
 ), checks AS (
     SELECT model, count(*) AS n_rows, (SELECT count(*) FROM train_metadata) - count(target) AS missing_ids,
-        count(*) - count(target) AS unknown_ids, count(*) - count(*) FILTER (score BETWEEN 0 AND 1) AS bad_scores
+        count(*) - count(target) AS unknown_ids, count(*) - count(*) FILTER ({USABLE}) AS bad_scores
     FROM matched GROUP BY model
 )
 SELECT checks.*, missing_ids + unknown_ids + bad_scores = 0 AS valid, CASE WHEN valid THEN scored.pauc END AS pauc

@@ -1,6 +1,6 @@
 """What the streaming jobs' tables hold once all rows have arrived, in plain SQL."""
 
-from foldwright.plans.common_sql import LATEST_EPOCHS, LATEST_OOF, LATEST_TEST, present
+from foldwright.plans.common_sql import LATEST_EPOCHS, LATEST_OOF, LATEST_TEST, USABLE, present
 from foldwright.plans.evaluation_sql import LOSS
 
 CURRENT_OOF_SCORES = f"""
@@ -9,8 +9,8 @@ SELECT model, image_id, fold, target, {present("oof_preds")} AS oof_preds, model
 
 HOURLY_LOG_LOSS = f"""
 SELECT model, to_timestamp(floor(epoch(written_at) / 3600) * 3600) AS hour_start, count(*) AS n,
-    count(*) - count(*) FILTER (score BETWEEN 0 AND 1) AS bad_scores,
-    avg({LOSS}) FILTER (score BETWEEN 0 AND 1) AS log_loss
+    count(*) - count(*) FILTER ({USABLE}) AS bad_scores,
+    avg({LOSS}) FILTER ({USABLE}) AS log_loss
 FROM (SELECT DISTINCT model, image_id, written_at, target, oof_preds AS score FROM oof_scores)
 GROUP BY ALL
 """
@@ -18,7 +18,7 @@ GROUP BY ALL
 FOLD_ENSEMBLE = f"""
 SELECT model, image_id, count(usable)::INT AS n_folds, avg(usable) AS mean_score,
     count(usable) FILTER (fold BETWEEN 0 AND 4) = 5 AS complete
-FROM (SELECT *, CASE WHEN score BETWEEN 0 AND 1 THEN score END AS usable FROM {LATEST_TEST})
+FROM (SELECT *, CASE WHEN {USABLE} THEN score END AS usable FROM {LATEST_TEST})
 GROUP BY model, image_id
 """
 
