@@ -4,35 +4,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HEADER_BYTES = 54
-WIDTH_AT, HEIGHT_AT, DEPTH_AT = 18, 22, 28
 
 
-def _little_endian(content: str, offset: int, size: int = 4) -> Column:
-    reversed_bytes = ", ".join(f"substring({content}, {offset + place}, 1)" for place in range(size, 0, -1))
-    return F.expr(f"cast(conv(hex(concat({reversed_bytes})), 16, 10) AS bigint)")
+def _little_endian(offset: int, size: int) -> str:
+    reversed_bytes = ", ".join(f"substring(content, {offset + place}, 1)" for place in range(size, 0, -1))
+    return f"bigint(conv(hex(concat({reversed_bytes})), 16, 10))"
 
 
-def image_fault(content: str = "content") -> Column:
-    """Why the file cannot be read: 'no_content', 'not_a_bitmap' or 'cut_short'. Null if it can."""
-    width, height = _little_endian(content, WIDTH_AT), _little_endian(content, HEIGHT_AT)
-    size = F.octet_length(content)
-    row_bytes = F.ceil(width * 0.75) * 4.0
-    return (
-        F.when(size.isNull() | (size == 0), "no_content")
-        .when(F.substring(content, 1, 2) != F.lit(b"BM"), "not_a_bitmap")
-        .when(size < HEADER_BYTES, "cut_short")
-        .when((_little_endian(content, DEPTH_AT, 2) != 24) | (width == 0) | (height == 0), "not_a_bitmap")
-        .when(size < HEADER_BYTES + height * row_bytes, "cut_short")
-    )
+_WIDTH, _HEIGHT, _BITS_PER_PIXEL = _little_endian(18, 4), _little_endian(22, 4), _little_endian(28, 2)
 
 
-def is_readable(content: str = "content") -> Column:
-    return image_fault(content).isNull()
+def image_fault() -> Column:
+    """Why ``content`` cannot be read: 'no_content', 'not_a_bitmap' or 'cut_short'. Null if it can."""
+    return F.expr(f"""
+        CASE
+            WHEN content IS NULL OR octet_length(content) = 0 THEN 'no_content'
+            WHEN substring(content, 1, 2) != binary('BM') THEN 'not_a_bitmap'
+            WHEN octet_length(content) < {HEADER_BYTES} THEN 'cut_short'
+            WHEN {_BITS_PER_PIXEL} != 24 OR {_WIDTH} = 0 OR {_HEIGHT} = 0 THEN 'not_a_bitmap'
+            WHEN octet_length(content) < {HEADER_BYTES} + 4D * ceil({_WIDTH} * 3 / 4) * {_HEIGHT} THEN 'cut_short'
+        END
+    """)
 
 
-def dimensions(content: str = "content") -> dict[str, Column]:
+def is_readable() -> Column:
+    return F.isnull(image_fault())
+
+
+def dimensions() -> dict[str, Column]:
     """``height`` and ``width`` in pixels as the header states them; meaningful for readable files only."""
-    return {
-        "height": _little_endian(content, HEIGHT_AT).try_cast("int"),
-        "width": _little_endian(content, WIDTH_AT).try_cast("int"),
-    }
+    return {"height": F.expr(f"try_cast({_HEIGHT} AS int)"), "width": F.expr(f"try_cast({_WIDTH} AS int)")}

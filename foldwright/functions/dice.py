@@ -7,26 +7,29 @@ DEFAULT_SEED = 42
 
 
 class Dice:
-    """Draws for the row that ``keys`` identify.
+    """Draws for the row that ``keys`` identify; a key is a column name or any SQL expression.
 
     Unlike ``rand()``, a draw does not depend on partitioning or row order, so a retried task or a rerun on another
     cluster repeats it. Draws with different names are independent.
     """
 
-    def __init__(self, seed: int, *keys: Column | str):
+    def __init__(self, seed: int, *keys: str):
         self._seed = seed
-        self._keys = keys
+        self._keys = ", ".join(keys)
+
+    def _top_bits(self, name: str, count: int) -> str:
+        return f"shiftrightunsigned(xxhash64('{self._seed}:{name}', {self._keys}), {64 - count})"
 
     def bits(self, name: str) -> Column:
         """A uniform non-negative bigint."""
-        return F.shiftrightunsigned(F.xxhash64(F.lit(f"{self._seed}:{name}"), *self._keys), 1)
+        return F.expr(self._top_bits(name, 63))
 
     def uniform(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
-        return F.shiftright(self.bits(name), 10) * ((high - low) / 2**53) + low
+        return F.expr(f"{self._top_bits(name, 53)} * {(high - low) / 2**53}D + {low}D")
 
     def chance(self, name: str, probability: float) -> Column:
-        return self.uniform(name) < probability
+        return F.expr(f"{self._top_bits(name, 53)} < {round(probability * 2**53)}")
 
     def below(self, name: str, bound: Column | int) -> Column:
         """A uniform bigint from 0 to ``bound - 1``."""
-        return self.bits(name) % bound
+        return F.pmod(self.bits(name), bound)

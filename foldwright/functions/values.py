@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MISSING_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
 # Lower bound of each logarithm in the cross-entropy; it keeps the loss of a score of 0 or 1 finite.
-LOG_FLOOR = -100.0
+LOG_FLOOR = -100
 
 
 def as_column(value: Column | str) -> Column:
@@ -21,6 +21,15 @@ def literal(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def compiled_apart(value: Column | str) -> Column:
+    """The value itself, in a form that keeps the projection around it out of whole-stage code generation.
+
+    For projections with dozens of formulas. Fused with the scan they make one method too long for the JVM to compile,
+    which then runs several times slower than the many small methods of a projection compiled on its own.
+    """
+    return F.get(F.transform(F.array(value), lambda same: same), 0)
+
+
 def nan_to_null(value: Column | str) -> Column:
     """Spark orders NaN above every number and counts it as a value; null is what its aggregates skip."""
     return F.nanvl(value, F.lit(None))
@@ -43,10 +52,8 @@ def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def cross_entropy(label: Column | str, score: Column | str) -> Column:
+def cross_entropy(label: str, score: str) -> Column:
     """Binary cross-entropy of one row. The label may be soft; a score that is no probability gives null."""
-    label, score = as_column(label), as_column(score)
-    floor = F.lit(LOG_FLOOR)
     # ln(0) is null, which greatest() skips.
-    loss = -(label * F.greatest(F.ln(score), floor) + (1 - label) * F.greatest(F.ln(1 - score), floor))
-    return F.when(is_probability(score), loss)
+    hit, miss = (f"greatest(ln({chance}), {LOG_FLOOR})" for chance in (score, f"1 - {score}"))
+    return F.expr(f"if({score} >= 0 AND {score} <= 1, 0 - {label} * {hit} - (1 - {label}) * {miss}, NULL)")

@@ -11,6 +11,7 @@ import json
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,16 @@ from foldwright.operators.images import as_lists, as_matrix
 from foldwright.operators.metrics import pauc_and_log_loss
 from foldwright.sources import files
 from foldwright.sources.outputs import Outputs
-from foldwright.workspace import local_frame, materialize
+from foldwright.workspace import local_frame, materialize, run_concurrently
 
 IMAGE_WIDTH = 32
 META_WIDTHS = (256, 32)
 MAX_SHARD_ROWS = 8_192
 MIN_SHARDS = 4
 
+# Per learner, its number of examples and their mean label.
+Sizes = Mapping[str, tuple[int, float]]
+
 HISTORY = (
     "learner string, fold int, epoch int, "
     "train_loss double, valid_loss double, train_pauc double, valid_pauc double, lr double"
@@ -130,6 +134,11 @@ def score_inputs(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     return rows.mapInArrow(predict, rows.drop("inputs").selectExpr("*", "array(double(NULL)) AS scores").schema)
 
 
+def _example_sizes(examples: DataFrame) -> Sizes:
+    per_learner = examples.select(F.explode("learners").alias("learner"), "label").groupBy("learner")
+    return {name: (rows, prior) for name, rows, prior in per_learner.agg(F.count("*"), F.avg("label")).collect()}
+
+
 class NetworkRun:
     """Trains learners on ``samples``: lesions with a readable ``content``, a ``target`` and a ``fold``.
 
@@ -150,6 +159,7 @@ class NetworkRun:
             Checkpoint.from_bytes(files.read_bytes(outputs.spark, path))
             for path in files.matching(outputs.spark, outputs.folder, "epochs/*.bin")
         ]
+        self._latest = self.epochs[-1].networks if self.epochs else None
         if self.epochs:
             self.backbone = self.epochs[0].backbone
         else:
@@ -166,25 +176,32 @@ class NetworkRun:
         ``examples`` are samples with a ``copy_no``, a ``label`` and the names of the ``learners`` that train on them.
         ``refresh`` may supply new ones for each epoch after the first.
         """
-        sizes = None
-        for epoch in range(len(self.epochs) + 1, self.training.epochs + 1):
-            if refresh and epoch > 1:
-                examples, sizes = refresh(epoch), None
-            if sizes is None:
-                per_learner = examples.select(F.explode("learners").alias("learner"), "label").groupBy("learner")
-                sizes = {row[0]: row[1:] for row in per_learner.agg(F.count("*"), F.avg("label")).collect()}
-            networks = self.epochs[-1].networks if self.epochs else self._initial(sizes)
-            networks = self._descend(networks, examples, {name: size[0] for name, size in sizes.items()}, epoch)
-            finished = Checkpoint(networks, self.backbone, self.vocabulary, self._judge(networks, epoch))
-            self.epochs.append(finished)
-            for learner in self.learners:
-                if self.best_record(learner)["epoch"] == epoch:
-                    self.save_best(learner, f"improvements/{learner.name}")
-            files.write_once(self.outputs.spark, f"{self.outputs.folder}/epochs/{epoch:06d}.bin", finished.to_bytes())
+        remaining = range(len(self.epochs) + 1, self.training.epochs + 1)
+        sizes = _example_sizes(examples) if remaining else {}
+        self._latest = self._latest or self._initial(sizes)
+
+        def advance(epoch: int) -> None:
+            own = refresh(epoch) if refresh and epoch > 1 else examples
+            self._latest = self._descend(self._latest, own, sizes if own is examples else _example_sizes(own), epoch)
+
+        # Each epoch is judged and stored while the next one trains.
+        unfinished = []
+        for epoch in remaining:
+            run_concurrently(self.outputs.spark, [*unfinished, partial(advance, epoch)])
+            unfinished = [partial(self._finish, self._latest, epoch)]
+        run_concurrently(self.outputs.spark, unfinished)
         records = [tuple(record.values()) for finished in self.epochs for record in finished.history]
         self.outputs.write_table("history", local_frame(self.outputs.spark, records, HISTORY).coalesce(1))
 
-    def _initial(self, sizes: Mapping[str, tuple[int, float]]) -> dict[str, Network]:
+    def _finish(self, networks: Mapping[str, Network], epoch: int) -> None:
+        finished = Checkpoint(networks, self.backbone, self.vocabulary, self._judge(networks, epoch))
+        self.epochs.append(finished)
+        for learner in self.learners:
+            if self.best_record(learner)["epoch"] == epoch:
+                self.save_best(learner, f"improvements/{learner.name}")
+        files.write_once(self.outputs.spark, f"{self.outputs.folder}/epochs/{epoch:06d}.bin", finished.to_bytes())
+
+    def _initial(self, sizes: Sizes) -> dict[str, Network]:
         """Fresh networks, each standardising its input by the folds it trains on."""
         held_out = F.explode(F.lit(sorted({learner.held_out for learner in self.learners})))
         moments = Summarizer.metrics("mean", "std").summary(array_to_vector("inputs"))
@@ -203,9 +220,9 @@ class NetworkRun:
         return {learner.name: fresh(learner) for learner in self.learners}
 
     def _descend(
-        self, networks: Mapping[str, Network], examples: DataFrame, sizes: Mapping[str, int], epoch: int
+        self, networks: Mapping[str, Network], examples: DataFrame, sizes: Sizes, epoch: int
     ) -> dict[str, Network]:
-        training, dice = self.training, Dice(self.training.seed, F.lit(epoch), "image_id", "copy_no", "label")
+        training, dice = self.training, Dice(self.training.seed, str(epoch), "image_id", "copy_no", "label")
         rate, batch_rows, decay, seed = training.rate(epoch), training.batch_rows, training.weight_decay, training.seed
 
         def train_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -215,7 +232,7 @@ class NetworkRun:
             weights = networks[name].descend(inputs, labels, rate, batch_rows, decay, [seed, epoch, number])
             return pa.table({"learner": [name], "rows": [float(len(labels))], "weights": as_lists(weights[None])})
 
-        shards = {name: max(math.ceil(rows / MAX_SHARD_ROWS), MIN_SHARDS) for name, rows in sizes.items()}
+        shards = {name: max(math.ceil(rows / MAX_SHARD_ROWS), MIN_SHARDS) for name, (rows, _) in sizes.items()}
         embedded = self.backbone.embed(examples, RECIPES[training.recipe](dice, self.backbone.side))
         dealt = embedded.select(
             F.explode("learners").alias("learner"), dice.bits("turn").alias("turn"), "label", network_inputs(embedded)
@@ -275,7 +292,7 @@ class NetworkRun:
         return name
 
     def latest_scores(self) -> DataFrame:
-        return self._scores(self.epochs[-1].networks)
+        return self._scores(self._latest)
 
     def best_scores(self) -> DataFrame:
         return self._scores({learner.name: self._best_network(learner) for learner in self.learners})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.lesion_features import DERIVED, combined_site, derive
-from foldwright.functions.values import literal, nan_to_null
+from foldwright.functions.values import compiled_apart, literal, nan_to_null
 from foldwright.operators.joins import attach, fits_broadcast, salted_join
 from foldwright.operators.ordering import numbered
 from foldwright.operators.profiling import exact_quantiles
@@ -110,7 +110,8 @@ class TreeEncoder:
 
     def transform(self, lesions: DataFrame) -> DataFrame:
         coded = apply_codes(with_combined_site(lesions), self.codes, CODE_COLUMNS)
-        return fill_missing(coded, self.medians).withColumns(derive(DERIVED))
+        filled = fill_missing(coded, self.medians).withColumn("image_id", compiled_apart("image_id"))
+        return filled.withColumns({**derive(DERIVED), "image_id": compiled_apart("image_id")})
 
 
 def with_patient_counts(lesions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -127,9 +128,9 @@ def scaled_features() -> dict[str, Column]:
 
 def find_missing_features(lesions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The lesions whose metadata vector has gaps: ``keys``, ``n_faulty`` and the ``features`` at fault."""
-    gaps = {name: value.isNull() for name, value in scaled_features().items()}
-    gaps["n_images"] = F.isnull("patient_id")
-    names = F.concat_ws(",", *(F.when(gaps[name], name) for name in sorted(gaps)))
+    sound = {name: f"nanvl({name}, NULL) IS NOT NULL" for name in MEASURES if name != "age_approx"}
+    sound.update({name: f"nanvl({name}, NULL) > -1" for name in SKEWED_MEASURES}, n_images="patient_id IS NOT NULL")
+    names = F.concat_ws(",", *(F.expr(f"if({sound[name]}, NULL, '{name}')") for name in sorted(sound)))
     # Not a filter: one that spans dozens of computed columns makes Spark's constraint inference run out of memory.
     if_any = F.explode(F.when(F.col("names") != "", F.array("names")))
     faulty = lesions.select(*keys, names.alias("names")).select(*keys, if_any.alias("features"))
@@ -171,5 +172,6 @@ class Vocabulary:
 
     def vector(self, missing: float | None = None) -> Column:
         """A network's metadata vector, laid out as ``vector_names``, with ``missing`` in its gaps."""
-        numbers = F.array(*(F.coalesce(value, F.lit(missing)) for value in scaled_features().values()))
-        return F.concat(numbers.cast("array<float>"), self.indicators("float"))
+        filler = F.lit(missing)
+        numbers = F.array(*(F.nvl(value, filler) for value in scaled_features().values()))
+        return F.concat(numbers.cast("array<float>"), compiled_apart(self.indicators("float")))

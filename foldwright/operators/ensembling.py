@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.values import literal
 from foldwright.operators.metrics import partial_auc
 from foldwright.operators.ordering import with_ranks
-from foldwright.workspace import collect_bounded, local_frame, materialize, spread
+from foldwright.workspace import collect_bounded, local_frame, materialize
 
 MAX_MODELS = 10_000
 
@@ -103,7 +103,7 @@ class BlendSearch:
         columns = {model: f"score_{number}" for number, model in enumerate(models)}
         complete = side_by_side(oof_scores, "oof_preds", columns, carry=["target"]).dropna()
         self._scores = list(columns.values())
-        self._panel = spread(materialize(complete), "image_id")
+        self._panel = materialize(complete, spread_by="image_id")
         self.images = 0
         self.paucs: dict[Weights, float | None] = {}
 

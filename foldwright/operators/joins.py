@@ -25,7 +25,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join as ``groupBy`` compares: null is a key like any other."""
     renamed = {name: f"_right_{name}" for name in on}
-    same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_group = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

@@ -40,11 +40,11 @@ def require_numeric(df: DataFrame, column: str) -> None:
 
 
 def _labelled(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    def present(column: str) -> Column:
+    def present(column: str) -> str:
         require_numeric(scored, column)
-        return F.coalesce(nan_to_null(F.col(column).cast("double")), F.raise_error(f"{column} has a missing value"))
+        return f"coalesce(nanvl(double(`{column}`), NULL), raise_error('{column} has a missing value'))"
 
-    return scored.select(*by, (present(label) >= 1).alias("positive"), present(score).alias("score"))
+    return scored.selectExpr(*by, f"{present(label)} >= 1 AS positive", f"{present(score)} AS score")
 
 
 def _roc_steps(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -55,56 +55,54 @@ def _roc_steps(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _placed_by_sorting(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
-    below = F.col("positives_before")
-    places = {"below": below, "through": below + F.col("positives"), "listed": F.col("positives_total")}
-    return _roc_steps(labelled, by).withColumns(places)
+    return _roc_steps(labelled, by).selectExpr(
+        "*", "positives_before AS below", "positives_before + positives AS through", "positives_total AS listed"
+    )
 
 
 def _placed_by_search(labelled: DataFrame, by: Sequence[str], ladder: Column, longest: int) -> DataFrame:
     """Place each negative on its group's ``ladder``, an aggregate that lists positive scores in rising order."""
     ladders = labelled.where("positive").groupBy(*by, "positive").agg(ladder.alias("ladder"))
-    for_negatives = ladders.withColumn("positive", ~F.col("positive"))
+    for_negatives = ladders.withColumn("positive", F.expr("NOT positive"))
     placed = join_groups(labelled, F.broadcast(for_negatives), [*by, "positive"], "left")
-    placed = placed.withColumns({"below": F.lit(0), "through": F.lit(0)})
-    for level in reversed(range(longest.bit_length())):
-        step = 2**level
+    placed = placed.selectExpr("*", "0 AS below", "0 AS through")
+    # Two unrolled binary searches. They set bits rather than add, which would cost an overflow check at every step.
+    for step in (2**level for level in reversed(range(longest.bit_length()))):
         placed = placed.withColumns(
             {
-                place: F.expr(f"if(get(ladder, {place} + {step - 1}) {lies} score, {place} + {step}, {place})")
+                place: F.expr(f"if(get(ladder, {place} | {step - 1}) {lies} score, {place} | {step}, {place})")
                 for place, lies in (("below", "<"), ("through", "<="))
             }
         )
-    positives = F.col("positive").cast("bigint")
-    return placed.withColumns({"listed": F.array_size("ladder"), "positives": positives, "negatives": 1 - positives})
+    return placed.selectExpr(
+        "*", "array_size(ladder) AS listed", "int(positive) AS positives", "int(NOT positive) AS negatives"
+    )
 
 
-def _area(limit: float) -> Column:
-    """Aggregate placed negatives into the integral of specificity over miss rates from 0 to ``limit``.
+def _area(limit: float) -> str:
+    """An aggregate of placed negatives: the integral of specificity over the miss rates from 0 to ``limit``.
 
-    Only whole and half numbers are summed, so the result does not depend on the order of the rows.
+    Of the ``listed`` positives, ``below`` score less than a negative and ``through`` at most as much. It adds a
+    trapezoid if that whole tie lies within the limit, and a triangle if the limit cuts through the tie. Only whole
+    numbers are summed, so the result does not depend on the order of the rows.
     """
-    below, through, cut = F.col("below"), F.col("through"), F.col("listed") * limit
-    inside = through <= cut
-    straddling = (below < cut) & (through > cut)
-
-    def over_negatives(where: Column, term: Column | float = 1.0) -> Column:
-        return F.sum(F.when(where, F.col("negatives") * term).otherwise(0.0))
-
-    triangle = F.max(F.when(straddling, (cut - below) * (cut - below) / (through - below) / 2).otherwise(0.0))
-    area = (
-        F.max(cut) * over_negatives(inside)
-        - over_negatives(inside, (below + through) / 2)
-        + triangle * over_negatives(straddling)
-    )
-    return F.round(F.try_divide(area, F.max("listed").cast("double") * F.sum("negatives")), 15)
+    cut = f"listed * {limit}D"
+    inside, straddling = f"through <= {cut}", f"below < {cut} AND through > {cut}"
+    trapezoids = f"""
+        max({cut}) * sum(if({inside}, negatives, 0D)) - sum(if({inside}, negatives * (double(below) + through), 0)) / 2
+    """
+    triangles = f"""
+        sum(if({straddling}, negatives, 0D)) * max(if({straddling}, pow({cut} - below, 2) / (through - below) / 2, 0))
+    """
+    return f"round(try_divide({trapezoids} + {triangles}, double(max(listed)) * sum(negatives)), 15)"
 
 
 def _areas(placed: DataFrame, by: Sequence[str], limit: float) -> DataFrame:
     return placed.groupBy(*by).agg(
-        F.coalesce(F.sum(F.col("positives") + F.col("negatives")), F.lit(0)).alias("n"),
-        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
-        _area(limit).alias("pauc"),
-        _area(1.0).alias("auc"),
+        F.expr("coalesce(sum(positives) + sum(negatives), 0) AS n"),
+        F.expr("coalesce(sum(positives), 0) AS positives"),
+        F.expr(f"{_area(limit)} AS pauc"),
+        F.expr(f"{_area(1.0)} AS auc"),
     )
 
 

@@ -6,7 +6,7 @@ are then sorted slot by slot, in parallel. The cut points are constants of the p
 in the same slot, and a poor sample could only cost balance, never exactness.
 
 Keys sort ascending; negate a number to reverse it. The input is read several times, mostly its keys alone, so it
-should be a table scan or materialized.
+should be a table scan or materialized. If it has its slots already, they are used.
 """
 
 import json
@@ -53,13 +53,22 @@ def with_slots(df: DataFrame, order: Order, rows: int | None = None, bits: int |
     key_type = slotted.schema["_key"].dataType.simpleString()
     cuts = _cut_points(slotted.select("_key"), rows, 2**bits) if bits else []
     # A binary search, unrolled so that it stays in generated code: each level decides one more bit of the slot.
+    # Bit operations, because the overflow checks on this many additions make the code several times slower.
+    key, slot = F.col("_key"), F.col(SLOT)
+    lower = F.shiftleft(slot, 1)
+    upper = lower.bitwiseOR(1)
     for level in reversed(range(bits)):
-        midpoints = literal(cuts[2**level - 1 :: 2 ** (level + 1)], f"array<{key_type}>")
-        upper_half = F.when(F.col("_key") >= F.get(midpoints, F.col(SLOT)), 1).otherwise(0)
-        slotted = slotted.withColumn(SLOT, F.col(SLOT) * 2 + upper_half)
+        midpoint = F.get(literal(cuts[2**level - 1 :: 2 ** (level + 1)], f"array<{key_type}>"), slot)
+        slotted = slotted.withColumn(SLOT, F.when(key >= midpoint, upper).otherwise(lower))
     return slotted.drop("_key")
 
 
+def with_even_slots(df: DataFrame, draw: Column) -> DataFrame:
+    """Add ``SLOT`` for an order that begins with ``Dice.bits``. Its top bits serve, so nothing has to be sampled."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(SLOT, F.shiftright(draw, 63 - min(partitions.bit_length() + 4, MAX_SLOT_BITS)).cast("int"))
+
+
 def _slot_offsets(slotted: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     """Per group and slot, each amount's sum inside the slot, before it and over the whole group."""
     sums = slotted.groupBy(*by, SLOT).agg(*(F.sum(amount).alias(f"{name}_inside") for name, amount in amounts.items()))
@@ -87,7 +96,7 @@ def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, Column], b
 
     ``order`` must tell the rows of a group apart; tally equal keys first.
     """
-    slotted = with_slots(df, order)
+    slotted = df if SLOT in df.columns else with_slots(df, order)
     rows = slotted.withColumns({f"{name}_before": amount.cast("bigint") for name, amount in amounts.items()})
     # Each slot is led by one extra row that carries in the sums of the slots before it. That needs no join.
     leads = _slot_offsets(slotted, amounts, by).drop(*(f"{name}_inside" for name in amounts))
@@ -131,7 +140,7 @@ def keys_at_ranks(
     the slots that hold a wanted rank are shuffled, with equal keys tallied first.
     Columns: ``by``, ``rows_total``, ``rank`` and ``order``.
     """
-    slotted = with_slots(df.select(*by, *order), order, rows)
+    slotted = df if SLOT in df.columns else with_slots(df.select(*by, *order), order, rows)
     first, inside = F.col("rows_before"), F.col("rows_inside")
     in_slot = F.filter(F.array_distinct(ranks(F.col("rows_total"))), lambda r: r.between(first, first + inside - 1))
     offsets = _slot_offsets(slotted, {"rows": F.lit(1)}, by)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.dice import DEFAULT_SEED, Dice
 from foldwright.functions.values import literal
 from foldwright.operators.joins import attach
-from foldwright.operators.ordering import keys_at_ranks, numbered
+from foldwright.operators.ordering import keys_at_ranks, numbered, with_even_slots
 from foldwright.workspace import collect_bounded
 
 NEGATIVES_PER_POSITIVE = 20
@@ -65,7 +65,7 @@ def mark_exact_sample(
     def last_rank(rows: Column) -> Column:
         return F.array(F.bround(rows * share).cast("bigint") - 1)
 
-    last_taken = keys_at_ranks(drawn.where(share.isNotNull()), ticket, last_rank, keys)
+    last_taken = keys_at_ranks(with_even_slots(drawn.where(share.isNotNull()), F.col("_draw")), ticket, last_rank, keys)
     marked = attach(drawn, last_taken.select(*keys, F.struct(*ticket).alias("_last")), keys)
     sampled = F.coalesce(F.struct(*ticket) <= F.col("_last"), share.isNull())
     return marked.withColumn("sampled", sampled).drop("_draw", "_last")
@@ -78,7 +78,8 @@ def sample_negatives(lesions: DataFrame, share: float, seed: int = DEFAULT_SEED)
 
 def with_random_positions(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``position``, which numbers the rows from 0 in a uniformly random order."""
-    return numbered(df, [Dice(seed, "image_id").bits("position"), "image_id"])
+    draw = Dice(seed, "image_id").bits("position")
+    return numbered(with_even_slots(df, draw), [draw, "image_id"])
 
 
 @dataclass(frozen=True)
@@ -189,5 +190,5 @@ def even_pool_draws(pools: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             "position": F.col("draw_no") % F.when(heads, positives).otherwise(negatives),
         }
     )
-    reachable = numbered(pools, ["origin", "image_id"], ["pool"]).where(F.col("position") < 2 * positives)
+    reachable = numbered(pools, [F.concat("origin", "image_id")], ["pool"]).where(F.col("position") < 2 * positives)
     return attach(draws, reachable, ["pool", "position"], ["draw_no"]).drop("position")

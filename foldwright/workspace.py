@@ -36,18 +36,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, for results that are read several times."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small stored input before costly work. Large inputs are not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
+def materialize(df: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Compute ``df`` once into the shared folder, for results that are read several times; see also ``spread``."""
+    shared_folder(df.sparkSession)
+    stored = df.checkpoint()
+    wider = spread(stored, spread_by) if spread_by else stored
+    return stored if wider is stored else wider.checkpoint()
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a result that is small by nature. Raises rather than return only some of them."""
     rows = df.take(limit + 1)

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("tests", "local[*]", settings)
+    # Two attempts per task, so that tests can lose one.
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
