@@ -84,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 several = typing.get_origin(kind) is Sequence
                 parsing = {"type": (*typing.get_args(kind), kind)[0], "nargs": "+" if several else None}
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, help=f"default: {default}", **parsing)
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
     return parser
 
 

@@ -31,5 +31,8 @@ def choose_checkpoints(listing: DataFrame, folds: int) -> DataFrame:
     offered = parsed.withColumn("fold", F.explode(F.lit(list(range(folds)))))
     preference = F.struct(-F.col("pauc"), -F.col("epoch"), "file_name", "pauc", "loss", "epoch")
     candidate = F.when(F.col("named_fold") == F.col("fold"), preference)
-    chosen = offered.groupBy("model_dir", "fold").agg(F.count(candidate).alias("candidates"), F.min(candidate).alias("best"))
-    return chosen.select("model_dir", "fold", "candidates", "best.file_name", "best.pauc", "best.loss", "best.epoch")
+    return (
+        offered.groupBy("model_dir", "fold")
+        .agg(F.count(candidate).alias("candidates"), F.min(candidate).alias("best"))
+        .select("model_dir", "fold", "candidates", "best.file_name", "best.pauc", "best.loss", "best.epoch")
+    )

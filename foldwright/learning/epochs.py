@@ -243,8 +243,9 @@ class NetworkRun:
             .groupBy("learner", "shard")
             .applyInArrow(train_shard, "learner string, rows double, weights array<float>")
         )
-        averaged = copies.groupBy("learner").agg(Summarizer.mean(array_to_vector("weights"), F.col("rows"))).collect()
-        return {**networks, **{name: replace(networks[name], weights=np.float32(mean.toArray())) for name, mean in averaged}}
+        means = copies.groupBy("learner").agg(Summarizer.mean(array_to_vector("weights"), F.col("rows"))).collect()
+        trained = {name: replace(networks[name], weights=np.float32(mean.toArray())) for name, mean in means}
+        return {**networks, **trained}
 
     def _scores(self, networks: Mapping[str, Network]) -> DataFrame:
         """One row per sample and ``learner``, with its ``score`` and whether the learner holds the sample out."""

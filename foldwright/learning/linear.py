@@ -30,7 +30,8 @@ class LinearModel:
 
     def metadata_logit(self) -> Column:
         """The metadata's share of the logit, for rows that hold the scaled features in the array ``scaled``."""
-        terms = (f"coalesce(scaled[{n}] * {self.weights.get(name, 0.0)!r}D, 0)" for n, name in enumerate(SCALED_FEATURES))
+        weights = (self.weights.get(name, 0.0) for name in SCALED_FEATURES)
+        terms = (f"coalesce(scaled[{place}] * {weight}D, 0)" for place, weight in enumerate(weights))
         by_name = literal(dict(self.weights), "map<string, double>")
         categories = (F.coalesce(F.try_element_at(by_name, name), F.lit(0.0)) for name in indicator_names())
         return sum(categories, F.expr(" + ".join(terms)))

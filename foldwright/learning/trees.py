@@ -67,7 +67,7 @@ class TreeSettings:
 
 
 # Few shallow trees that learn fast, for experiments that fit dozens of models only to compare them.
-EXPLORATORY = TreeSettings(trees=20, learning_rate=0.3, max_depth=4, min_leaf_rows=50)
+EXPLORATORY = TreeSettings(trees=15, learning_rate=0.6, max_depth=3)
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -157,7 +157,8 @@ def held_out_scores(data: TrainingSet, *ensembles: FoldModels) -> DataFrame:
 
 def feature_importances(features: Sequence[str], models: FoldModels) -> list[tuple[str, list[float], float, int]]:
     """Per feature, weakest first: its name, its share of each model's gain, the mean share, and its place from 1."""
-    shares = [model.featureImportances.toArray().tolist() if model else [0.0] * len(features) for model in models.values()]
+    nothing = [0.0] * len(features)
+    shares = [model.featureImportances.toArray().tolist() if model else nothing for model in models.values()]
     ranked = sorted((sum(own) / len(own), name, list(own)) for name, own in zip(features, zip(*shares)))
     return [(name, own, mean, place) for place, (mean, name, own) in enumerate(ranked, start=1)]
 

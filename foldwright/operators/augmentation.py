@@ -149,7 +149,8 @@ def augment(
 
     ``height`` and ``width`` are the source's. A draw has a value even where its change was not applied.
     """
-    columns = {name: value for change in recipe for name, value in {change.name: change.applies, **change.draws}.items()}
+    columns = {change.name: change.applies for change in recipe}
+    columns.update(draw for change in recipe for draw in change.draws.items())
     steps = [(change.name, change.kernel, list(change.draws)) for change in recipe]
 
     def per_image(draw: pa.Array) -> np.ndarray:

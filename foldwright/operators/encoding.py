@@ -154,7 +154,9 @@ class Vocabulary:
         return cls({name: sorted(value for column, value in found if column == name) for name in INDICATOR_PREFIXES})
 
     def names(self) -> list[str]:
-        return [prefix + value for name, prefix in INDICATOR_PREFIXES.items() for value in (*self.values[name], NULL_NAME)]
+        return [
+            prefix + value for name, prefix in INDICATOR_PREFIXES.items() for value in (*self.values[name], NULL_NAME)
+        ]
 
     def indicators(self, element_type: str = "int") -> Column:
         """An array with one 1 per category, or none for a value that was not seen when fitting."""

@@ -8,7 +8,10 @@ from foldwright.workspace import materialize
 
 
 def mark_improvements(epochs: DataFrame) -> DataFrame:
-    """Add ``best_before``, ``improved`` (a tie improves) and ``is_best`` (the last improvement, whose model is kept)."""
+    """Add ``best_before``, ``improved`` (a tie improves) and ``is_best`` (the last improvement, whose model is kept).
+
+    A window spans the distinct epochs of one training, however often these were logged.
+    """
     training = Window.partitionBy("run_id", "fold").orderBy("epoch")
     pauc = F.col("valid_pauc")
     best_before = F.max(pauc).over(training.rowsBetween(Window.unboundedPreceding, -1))

@@ -69,9 +69,16 @@ def map_images(
     return readable.mapInArrow(run, schema)
 
 
+def decoded_pixels(images: DataFrame) -> DataFrame:
+    """Add ``pixels``; see ``as_pixel_bytes``."""
+    return map_images(images, lambda stack, _: as_pixel_bytes(stack), "pixels binary")
+
+
 def evaluation_tensors(images: DataFrame, side: int = SIDE) -> DataFrame:
     """Add ``tensor``: the image resized to a square, normalised and listed by channel, row and column."""
-    return map_images(images, lambda stack, _: as_lists(normalise(resize(stack, side))), "tensor array<float>", (), side)
+    return map_images(
+        images, lambda stack, _: as_lists(normalise(resize(stack, side))), "tensor array<float>", side=side
+    )
 
 
 def pooled_features(images: DataFrame) -> DataFrame:
@@ -101,8 +108,8 @@ def audit_store(lesions: DataFrame, images: DataFrame) -> DataFrame:
     return listed.join(stored, "image_id", "full").select("image_id", F.explode(problems).alias("problem")).dropna()
 
 
-def with_images(lesions: DataFrame, images: DataFrame) -> DataFrame:
-    """Add each lesion's image ``content`` and, where it has no readable one, the ``reason``."""
-    stored = images.select("image_id", "content", F.lit(True).alias("stored"))
-    reason = F.when(F.col("stored"), image_fault()).otherwise("no_image")
+def with_images(lesions: DataFrame, images: DataFrame, *taken: Column | str) -> DataFrame:
+    """Add the ``taken`` columns of each lesion's image and, where it has no readable one, the ``reason``."""
+    stored = images.select("image_id", *taken, image_fault().alias("reason"), F.lit(True).alias("stored"))
+    reason = F.when(F.col("stored"), F.col("reason")).otherwise("no_image")
     return lesions.join(stored, "image_id", "left").withColumn("reason", reason).drop("stored")

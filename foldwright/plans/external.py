@@ -66,11 +66,11 @@ def external_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         flags = [F.bool_or(F.col("split") == split).alias(f"{what}_in_{split}") for split in SPLITS]
         return lesions.groupBy(f"{what}_id").agg(*flags)
 
-    archive = read_table(spark, data_dir, "archive_metadata").selectExpr("'archive' AS source", "image_id", "patient_id")
+    archive = read_table(spark, data_dir, "archive_metadata").select(F.lit("archive"), "image_id", "patient_id")
     cohorts = read_table(spark, data_dir, "prior_cohorts").select(cohort_source(), "image_name", "patient_id")
     image_flags, patient_flags = ([f"{what}_in_{split}" for split in SPLITS] for what in ("image", "patient"))
     return (
-        attach(archive.union(cohorts), presence("patient"), ["patient_id"])
+        attach(archive.union(cohorts).toDF("source", "image_id", "patient_id"), presence("patient"), ["patient_id"])
         .groupBy("source", "image_id")
         .agg(*(F.bool_or(flag).alias(flag) for flag in patient_flags))
         .join(presence("image"), "image_id", "left")

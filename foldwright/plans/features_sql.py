@@ -76,7 +76,8 @@ FROM ({_derived(_POSITION_AGE)}) derived JOIN train_metadata USING (image_id)
 
 PATIENT_IMAGE_COUNTS = f"""
 SELECT *, ln(1 + patient_images) AS n_images FROM (
-    SELECT split, image_id, patient_id, nullif(count(patient_id) OVER (PARTITION BY split, patient_id), 0) patient_images
+    SELECT split, image_id, patient_id,
+        nullif(count(patient_id) OVER (PARTITION BY split, patient_id), 0) AS patient_images
     FROM {LESIONS}
 )
 """

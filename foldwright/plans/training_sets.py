@@ -106,8 +106,11 @@ def balanced_fold_sets(
     if leak:
         raise RuntimeError(f"{leak.group_key} is in the training and the validation set of fold {leak.fold}")
 
-    sizes = plan.select("held_out", "stratum", F.lit(1), "copies")
-    sizes = sizes.union(validation.select("fold", F.lit("validation"), F.lit(1), F.lit(1)))
+    sizes = (
+        plan.selectExpr("held_out", "stratum", "1", "0")
+        .union(training.selectExpr("held_out", "stratum", "0", "1"))
+        .union(validation.selectExpr("fold", "'validation'", "1", "1"))
+    )
     empty = [(fold, stratum, 0, 0) for fold in range(folds) for stratum in (*STRATA, "validation")]
     report = local_frame(spark, empty, "fold int, stratum string, source_rows bigint, set_rows bigint").union(sizes)
     return report.groupBy("fold", "stratum").agg(*(F.sum(name).alias(name) for name in ("source_rows", "set_rows")))

@@ -30,7 +30,7 @@ SIDE_BY_SIDE = 2
 
 
 def _encoded(outputs: Outputs, train: DataFrame, lesions: DataFrame) -> DataFrame:
-    """The lesions' tree features. A resumed run takes the stored encoder, which its finished models were fitted with."""
+    """The lesions' tree features. A resumed run takes the stored encoder, as its finished models did."""
     if outputs.newest("category_codes"):
         return TreeEncoder.load(outputs).transform(lesions)
     encoder = TreeEncoder.fit(train)
@@ -54,7 +54,7 @@ def _pooled_pauc(oof: DataFrame) -> float | None:
 def _fit_and_store(
     outputs: Outputs, data_dir: str, folds: int, settings: TreeSettings, debug_share: float | None
 ) -> tuple[TrainingSet, FoldModels]:
-    outputs.pin_settings(job="boosted trees", data_dir=data_dir, folds=folds, debug_share=debug_share, **asdict(settings))
+    outputs.pin_settings(job="trees", data_dir=data_dir, folds=folds, debug_share=debug_share, **asdict(settings))
     train = read_table(outputs.spark, data_dir, "train_metadata")
     taken = train if debug_share is None else sample_negatives(train, debug_share, settings.seed)
     data = TrainingSet.of(_encoded(outputs, train, shuffled_folds(taken, folds, settings.seed)), TREE_FEATURES)
@@ -136,17 +136,20 @@ def drop_weakest_features(
     outputs = Outputs(spark, output_dir)
     table = _folded_features(spark, data_dir, folds, settings.seed)
     table = materialize(table.selectExpr("image_id", "target", "fold", *TREE_FEATURES))
-    features, dropped, steps, importances = list(TREE_FEATURES), None, [], []
+    features, dropped = list(TREE_FEATURES), None
+    steps, importances, candidates = [], [], []
     for step in range(drops + 1):
         features = [name for name in features if name != dropped]
         data = TrainingSet.of(table, features)
         models = fit_fold_models(data, range(folds), settings)
+        pauc = _pooled_pauc(materialize(_out_of_fold(data, models)))
+        steps.append((step, len(features), dropped, pauc))
+        candidates.append((pauc or 0.0, -step, features))
         ranked = trees.feature_importances(features, models)
-        steps.append((step, len(features), dropped, _pooled_pauc(materialize(_out_of_fold(data, models))), features))
         importances += [(step, *entry) for entry in ranked]
         dropped = ranked[0][0]
     outputs.write_table("importances", local_frame(spark, importances, f"round_no int, {_IMPORTANCES}").coalesce(1))
-    outputs.write_document("best_features", max(steps, key=lambda entry: entry[3] or 0.0)[4])
+    outputs.write_document("best_features", max(candidates)[-1])
     return local_frame(spark, steps, "round_no int, n_features int, dropped_feature string, pauc double")
 
 
@@ -238,7 +241,7 @@ def train_stacked_trees(
     data_dir: str,
     output_dir: str | None = None,
     models: Sequence[str] = BASE_MODELS,
-    settings: TreeSettings = replace(EXPLORATORY, trees=40),
+    settings: TreeSettings = replace(EXPLORATORY, trees=30, learning_rate=0.4),
 ) -> DataFrame:
     """Train second-level trees on the tabular features plus the base models' out-of-fold scores, on the same folds.
 
@@ -248,8 +251,8 @@ def train_stacked_trees(
     outputs = Outputs(spark, output_dir)
     outputs.pin_settings(job="stacked trees", data_dir=data_dir, models=models, **asdict(settings))
     scores = materialize(_base_scores(spark, data_dir, models))
-    by_lesion = scores.groupBy("image_id").agg(F.map_from_entries(F.collect_list(F.struct("model", "fold"))).alias("folds"))
-    outputs.write_table("fold_disagreements", by_lesion.where(F.size(F.array_distinct(F.map_values("folds"))) > 1))
+    spans = scores.groupBy("image_id").agg(F.min("fold").alias("lowest_fold"), F.max("fold").alias("highest_fold"))
+    outputs.write_table("fold_disagreements", spans.where("lowest_fold < highest_fold"))
 
     train = read_table(spark, data_dir, "train_metadata")
     table = _encoded(outputs, train, _with_base_scores(train, scores, models))

@@ -9,8 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Training runs many short queries. These three cut the time it takes to build, describe and compile each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

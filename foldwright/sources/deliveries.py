@@ -34,7 +34,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     lines = numbered(materialize(lines), ["block", "read_order"], ["file_name"])
     lines = materialize(lines.withColumn("line_no", F.col("position") + 1).select(*TABLES["metadata_lines"].names))
-    header = F.lower(F.translate("line", '"﻿', ""))
+    header = F.lower(F.translate("line", '"\ufeff', ""))
     stranger = lines.where((F.col("line_no") == 1) & (header != ",".join(RECORD.names))).first()
     if stranger:
         raise SchemaMismatch(f"{stranger.file_name}: the header does not name the {len(RECORD)} declared columns")

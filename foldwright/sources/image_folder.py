@@ -1,6 +1,7 @@
 """Moving images between a store (``image_id``, ``content``) and a folder with one file per image."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -20,13 +21,18 @@ BYTES_PER_BATCH = 32 * 2**20
 _STEM = r"([^/]+)[.][^./]+$"
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Tasks reach the files through Arrow's file systems, which call Hadoop's ``s3a`` scheme ``s3``."""
+    return re.sub("^s3a:", "s3:", full_uri(spark, folder))
+
+
 def write_image_folder(images: DataFrame, folder: str, extension: str = "bmp") -> int:
     """Write ``<image_id>.<extension>`` for each image that has any content, and return how many.
 
     The executors write the files themselves, into subfolders of about ``FILES_PER_FOLDER`` chosen by a hash of the
     id. A retried task writes the same bytes to the same names.
     """
-    uri = full_uri(images.sparkSession, folder)
+    uri = _arrow_uri(images.sparkSession, folder)
     subfolders = images.count() // FILES_PER_FOLDER + 1
     safe_id = F.when(F.col("image_id").rlike(r"\A[\w-]+\z"), F.col("image_id"))
     name = F.coalesce(safe_id, F.raise_error(F.concat(F.lit("not usable as a file name: "), "image_id")))
@@ -59,8 +65,9 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
         system, _ = FileSystem.from_uri(uri)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
             children = system.get_file_info(FileSelector(folder))
-            paths, are_folders = [child.path for child in children], [c.type == FileType.Directory for c in children]
-            yield pa.record_batch({"path": pa.array(paths, pa.string()), "is_folder": pa.array(are_folders, pa.bool_())})
+            paths = pa.array([child.path for child in children], pa.string())
+            are_folders = pa.array([child.type == FileType.Directory for child in children], pa.bool_())
+            yield pa.record_batch({"path": paths, "is_folder": are_folders})
 
     folders = local_frame(spark, [(FileSystem.from_uri(uri)[1],)], "path string")
     files, waiting = local_frame(spark, [], "path string"), 1
@@ -79,7 +86,7 @@ def read_image_folder(spark: SparkSession, folder: str, extension: str = "bmp")
     Spark's ``binaryFile`` source would hold the whole listing in one process and silently skip names that begin with
     an underscore, so here the tasks do the listing too.
     """
-    uri = full_uri(spark, folder)
+    uri = _arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = FileSystem.from_uri(uri)

@@ -41,8 +41,8 @@ def stream_oof_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``current_scores``, each model's latest out-of-fold score per lesion, up to date as scores are written."""
-    scores = stream_table(spark, data_dir, "oof_scores", pace.files_per_batch).drop("patient_id")
-    return maintain(Outputs(spark, output_dir), "current_scores", latest_oof_scores(scores), ["model", "image_id"], pace)
+    latest = latest_oof_scores(stream_table(spark, data_dir, "oof_scores", pace.files_per_batch).drop("patient_id"))
+    return maintain(Outputs(spark, output_dir), "current_scores", latest, ["model", "image_id"], pace)
 
 
 def stream_hourly_log_loss(
@@ -63,7 +63,7 @@ def stream_hourly_log_loss(
 def stream_fold_ensemble(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``fold_means``: each model's mean test score per lesion, and whether every fold has reported a usable one."""
+    """Keep ``fold_means``: each model's mean test score per lesion, and whether all folds have a usable one."""
     keys = ["model", "image_id"]
     scores = stream_table(spark, data_dir, "test_scores", pace.files_per_batch)
     latest = _latest_parts(scores, keys, "fold", "written_at", ["score"])

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,9 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="foldwright-")
-    if not in_use:
+    folder = folder.rstrip("/")
+    if not in_use or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,7 +63,7 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as an inline relation, which unlike a parallelized list starts no Python workers."""
     fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields)
 
 

@@ -23,7 +23,9 @@ def at(minutes: float) -> datetime:
 def lesion(chance: random.Random, image_id: str) -> dict:
     """A third of the lesions belong to one patient."""
     odd = [None, NAN, 0.0, -0.0, -1.0, -99.0, 2.5]
-    measures = {name: chance.choice(odd) if chance.random() < 0.1 else round(chance.uniform(0, 9), 2) for name in MEASURES}
+    measures = {
+        name: chance.choice(odd) if chance.random() < 0.1 else round(chance.uniform(0, 9), 2) for name in MEASURES
+    }
     return {
         "image_id": image_id,
         "patient_id": "P_hot" if chance.random() < 1 / 3 else chance.choice([None, *(f"P_{n}" for n in range(20))]),

@@ -104,7 +104,7 @@ def bitmap(image: np.ndarray) -> bytes:
     """A BMP file of an array (height, width, red-green-blue), with padding bytes that must never be read."""
     height, width, _ = image.shape
     body = b"".join(bytes(row[:, ::-1].astype(np.uint8).ravel()) + b"\xee" * (-3 * width % 4) for row in image[::-1])
-    return b"BM" + struct.pack("<IIIIiiHHIIiiII", 54 + len(body), 0, 54, 40, width, height, 1, 24, 0, 0, 0, 0, 0, 0) + body
+    return b"BM" + struct.pack("<IIIIiiHH", 54 + len(body), 0, 54, 40, width, height, 1, 24) + bytes(24) + body
 
 
 def slow_decode(content: bytes | None) -> np.ndarray | None:
@@ -129,8 +129,8 @@ def slow_resize(image: np.ndarray, side: int) -> np.ndarray:
     def along_rows(values: np.ndarray) -> np.ndarray:
         size, rows = len(values), []
         for index in range(side):
-            position = min(max(Fraction(2 * index + 1, 2) * size / side - Fraction(1, 2), Fraction(0)), Fraction(size - 1))
-            rows.append(values[math.floor(position)] * (1 - position % 1) + values[math.ceil(position)] * (position % 1))
+            place = min(max(Fraction(2 * index + 1, 2) * size / side - Fraction(1, 2), 0), size - 1)
+            rows.append(values[math.floor(place)] * (1 - place % 1) + values[math.ceil(place)] * (place % 1))
         return np.array(rows)
 
     resized = along_rows(along_rows(image.astype(object)).swapaxes(0, 1)).swapaxes(0, 1)

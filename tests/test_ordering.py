@@ -66,11 +66,12 @@ def test_keys_are_found_at_ranks_inside_and_around_a_hot_value(spark):
 
 def test_exact_quantiles_match_numpy(spark):
     draws = np.random.default_rng(3)
-    columns = {"smooth": draws.lognormal(size=30_001), "lumpy": draws.choice([0.0, 1.0, 7.5], 30_001, p=[0.5, 0.4, 0.1])}
+    columns = {"smooth": draws.lognormal(size=30_001), "lumpy": draws.choice([0, 1, 7.5], 30_001, p=[0.5, 0.4, 0.1])}
     df = local_frame(spark, list(zip(*(values.tolist() for values in columns.values()))), "smooth double, lumpy double")
     shares = {"least": 0.0, "odd": 0.12345, "median": 0.5, "most": 1.0}
     for row in exact_quantiles(df.repartition(7), list(columns), shares).collect():
-        assert [row[name] for name in shares] == pytest.approx(np.quantile(columns[row.column_name], [*shares.values()]))
+        expected = np.quantile(columns[row.column_name], list(shares.values()))
+        assert [row[name] for name in shares] == pytest.approx(expected)
 
 
 def test_columns_with_one_value_or_none_are_still_described(spark):

@@ -75,7 +75,8 @@ def test_a_sample_is_uniform_and_depends_on_the_seed_alone(spark):
 def test_fold_sets_keep_patients_and_copies_out_of_validation(spark, awkward, out):
     report = training_sets.balanced_fold_sets(spark, awkward, out).collect()
     training, validation = (Outputs(spark, out).read_table(name).collect() for name in ("training", "validation"))
-    written = Counter((row.held_out, row.stratum) for row in training) + Counter((r.fold, "validation") for r in validation)
+    written = Counter((row.held_out, row.stratum) for row in training)
+    written.update((row.fold, "validation") for row in validation)
     assert written == Counter({(row.fold, row.stratum): row.set_rows for row in report})
     assert all(row.target == LABELS[row.stratum] for row in training)
     assert {row.target for row in validation} == {0, 1}

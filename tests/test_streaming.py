@@ -22,7 +22,8 @@ SOURCES = {
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
 def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, monkeypatch, job):
     table, rows = SOURCES[job], table_rows(awkward, SOURCES[job])
-    arriving = write_tables(tmp_path / "in", **{name: table_rows(awkward, name) for name in ("test_metadata", "model_files")})
+    standing = {name: table_rows(awkward, name) for name in ("test_metadata", "model_files")}
+    arriving = write_tables(tmp_path / "in", **standing)
     inbox = tmp_path / "in" / f"{table}.parquet"
     inbox.mkdir()
 

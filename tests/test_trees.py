@@ -73,7 +73,9 @@ def test_a_fold_has_no_model_if_the_others_lack_a_class(spark):
 def test_the_evaluator_plugs_into_sparks_cross_validator_and_missing_values_can_be_split_off(spark):
     estimator = STUMPS.estimator()
     grid = [{estimator.maxDepth: depth} for depth in (0, 1)]
-    tuner = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=PartialAucEvaluator(), foldCol="fold")
+    tuner = CrossValidator(
+        estimator=estimator, estimatorParamMaps=grid, evaluator=PartialAucEvaluator(), foldCol="fold"
+    )
     assert tuner.fit(separable(spark, fold="id % 3").rows).avgMetrics == pytest.approx([0.02, 0.2])
 
 
