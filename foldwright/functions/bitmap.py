@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 HEADER_BYTES = 54
 
+# Where the header's little-endian fields begin, counted from 1 as in SQL.
+_WIDTH_AT, _HEIGHT_AT, _BITS_PER_PIXEL_AT = 19, 23, 29
 
-def _little_endian(offset: int, size: int) -> str:
-    reversed_bytes = ", ".join(f"substring(content, {offset + place}, 1)" for place in range(size, 0, -1))
+
+def _int32(start: int) -> str:
+    reversed_bytes = ", ".join(f"substring(content, {start + place}, 1)" for place in (3, 2, 1, 0))
     return f"bigint(conv(hex(concat({reversed_bytes})), 16, 10))"
 
 
-_WIDTH, _HEIGHT, _BITS_PER_PIXEL = _little_endian(18, 4), _little_endian(22, 4), _little_endian(28, 2)
+_WIDTH, _HEIGHT = _int32(_WIDTH_AT), _int32(_HEIGHT_AT)
 
 
 def image_fault() -> Column:
@@ -21,7 +24,9 @@ def image_fault() -> Column:
             WHEN content IS NULL OR octet_length(content) = 0 THEN 'no_content'
             WHEN substring(content, 1, 2) != binary('BM') THEN 'not_a_bitmap'
             WHEN octet_length(content) < {HEADER_BYTES} THEN 'cut_short'
-            WHEN {_BITS_PER_PIXEL} != 24 OR {_WIDTH} = 0 OR {_HEIGHT} = 0 THEN 'not_a_bitmap'
+            WHEN substring(content, {_BITS_PER_PIXEL_AT}, 2) != X'1800'
+                OR substring(content, {_WIDTH_AT}, 4) = X'00000000'
+                OR substring(content, {_HEIGHT_AT}, 4) = X'00000000' THEN 'not_a_bitmap'
             WHEN octet_length(content) < {HEADER_BYTES} + 4D * ceil({_WIDTH} * 3 / 4) * {_HEIGHT} THEN 'cut_short'
         END
     """)

@@ -44,8 +44,13 @@ def is_probability(score: Column | str) -> Column:
     return as_column(score).between(0.0, 1.0).eqNullSafe(True)
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array's elements, of which nulls count as 0."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
+
+
 def array_mean(values: Column | str) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.array_size(values))
+    return F.try_divide(array_sum(values), F.array_size(values))
 
 
 def sigmoid(logit: Column) -> Column:

@@ -49,7 +49,7 @@ HISTORY = (
 
 @dataclass(frozen=True)
 class Training:
-    """How networks are trained. ``recipe`` is 'light' or 'full'; for ``backbone``, see ``Backbone``.
+    """How networks are trained. ``recipe`` is 'light', 'full' or 'masked'; for ``backbone``, see ``Backbone``.
 
     The learning rate falls along a cosine, over all epochs or anew every ``restart_every`` of them.
     """

@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.pixels import POOL_CELLS, pool_grid
-from foldwright.functions.values import literal, sigmoid
-from foldwright.operators.encoding import SCALED_FEATURES, indicator_names, scaled_features, with_patient_counts
+from foldwright.functions.values import array_sum, literal, sigmoid
+from foldwright.operators.encoding import (
+    INDICATOR_PREFIXES,
+    SCALED_FEATURES,
+    indicator_names,
+    scaled_features,
+    with_patient_counts,
+)
 from foldwright.operators.images import as_lists, map_images, unreadable_images
 
 POOL_FEATURES = tuple(f"pool_{number}" for number in range(3 * POOL_CELLS**2))
@@ -30,11 +36,11 @@ class LinearModel:
 
     def metadata_logit(self) -> Column:
         """The metadata's share of the logit, for rows that hold the scaled features in the array ``scaled``."""
-        weights = (self.weights.get(name, 0.0) for name in SCALED_FEATURES)
-        terms = (f"coalesce(scaled[{place}] * {weight}D, 0)" for place, weight in enumerate(weights))
-        by_name = literal(dict(self.weights), "map<string, double>")
-        categories = (F.coalesce(F.try_element_at(by_name, name), F.lit(0.0)) for name in indicator_names())
-        return sum(categories, F.expr(" + ".join(terms)))
+        weights = literal([self.weights.get(name, 0.0) for name in SCALED_FEATURES], "array<double>")
+        prefixes = tuple(INDICATOR_PREFIXES.values())
+        by_name = {name: weight for name, weight in self.weights.items() if name.startswith(prefixes)}
+        categories = F.array(*(literal(by_name, "map<string, double>")[name] for name in indicator_names()))
+        return array_sum(F.concat(F.zip_with("scaled", weights, lambda value, weight: value * weight), categories))
 
 
 def load_models(model_files: DataFrame, model_dir: str, names: Sequence[str]) -> list[LinearModel]:

@@ -1,0 +1,67 @@
+"""Searching tree settings in waves: the first explores at random, each later one looks closer around the best yet."""
+
+import random
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from statistics import fmean
+
+from foldwright.learning.trees import SIDE_BY_SIDE, TreeSettings
+from foldwright.sources.outputs import Outputs
+from foldwright.workspace import run_concurrently
+
+RANGES = {"max_depth": (1, 8), "min_leaf_rows": (5, 100), "feature_share": (0.4, 1.0), "row_share": (0.4, 1.0)}
+TRIALS_PER_WAVE = 7
+
+# The share of each range that the second wave may stray from the best trial. It halves with every further wave.
+FIRST_REACH = 0.25
+
+
+@dataclass(frozen=True)
+class Trial:
+    number: int
+    settings: TreeSettings
+    fold_paucs: Sequence[float | None]
+
+    @property
+    def mean_pauc(self) -> float | None:
+        measured = [pauc for pauc in self.fold_paucs if pauc is not None]
+        return fmean(measured) if measured else None
+
+
+def best_trial(trials: Sequence[Trial]) -> Trial | None:
+    """The trial with the highest mean; the earliest wins a tie."""
+    return max((trial for trial in trials if trial.mean_pauc is not None), key=lambda t: t.mean_pauc, default=None)
+
+
+def _propose(base: TreeSettings, number: int, leader: Trial | None) -> TreeSettings:
+    chance, drawn = random.Random(f"{base.seed}:{number}"), {}
+    for name, (low, high) in RANGES.items():
+        whole = isinstance(low, int)
+        if leader:
+            centre = getattr(leader.settings, name)
+            reach = (high - low) * FIRST_REACH / 2 ** (number // TRIALS_PER_WAVE - 1)
+            low, high = max(low, centre - reach), min(high, centre + reach)
+        drawn[name] = chance.randint(round(low), round(high)) if whole else chance.uniform(low, high)
+    return replace(base, **drawn)
+
+
+def search_settings(
+    outputs: Outputs, base: TreeSettings, count: int, cross_validate: Callable[[TreeSettings], Sequence[float | None]]
+) -> list[Trial]:
+    """Run ``count`` trials that vary ``base``. Each is stored when done, and stored ones are not run again."""
+
+    def run(number: int, leader: Trial | None) -> Trial:
+        stored = outputs.read_document(f"trials/{number}")
+        if stored:
+            return Trial(number, TreeSettings(**stored["settings"]), stored["fold_paucs"])
+        settings = _propose(base, number, leader)
+        trial = Trial(number, settings, cross_validate(settings))
+        outputs.write_document(f"trials/{number}", asdict(trial))
+        return trial
+
+    trials = []
+    while len(trials) < count:
+        wave = range(len(trials), min(len(trials) + TRIALS_PER_WAVE, count))
+        trials += run_concurrently(outputs.spark, [partial(run, n, best_trial(trials)) for n in wave], SIDE_BY_SIDE)
+    return trials

@@ -1,9 +1,8 @@
 """Cross-validated gradient-boosted trees, fitted by Spark ML."""
 
 import math
-import random
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -24,6 +23,9 @@ MISSING = -1e30
 # The score where one is needed but no model could be fitted, because the training folds lack a class.
 UNDECIDED = 0.5
 
+# How many cross-validations of one experiment run side by side, each with its folds side by side in turn.
+SIDE_BY_SIDE = 2
+
 MAX_FOLDS = 1_000
 MAX_ROWS_PER_TASK = 200_000
 MIN_ROWS_PER_TASK = 15_000
@@ -31,7 +33,7 @@ MIN_ROWS_PER_TASK = 15_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are boosted. A depth of 7 allows up to 128 leaves."""
+    """How trees are boosted."""
 
     trees: int = 200
     learning_rate: float = 0.05
@@ -41,6 +43,10 @@ class TreeSettings:
     row_share: float = 0.94
     seed: int = DEFAULT_SEED
 
+    @property
+    def max_leaves(self) -> int:
+        return 2**self.max_depth
+
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
             labelCol="target",
@@ -54,17 +60,6 @@ class TreeSettings:
             seed=self.seed,
         ).setRawPredictionCol("")
 
-    def varied(self, trial: int) -> "TreeSettings":
-        """The settings for one trial of a random search (Bergstra and Bengio, 2012); the trees and their rate stay."""
-        chance = random.Random(f"{self.seed}:{trial}")
-        return replace(
-            self,
-            max_depth=chance.randint(1, 8),
-            min_leaf_rows=chance.randint(5, 100),
-            feature_share=round(chance.uniform(0.4, 1), 4),
-            row_share=round(chance.uniform(0.4, 1), 4),
-        )
-
 
 # Few shallow trees that learn fast, for experiments that fit dozens of models only to compare them.
 EXPLORATORY = TreeSettings(trees=15, learning_rate=0.6, max_depth=3)

@@ -117,9 +117,9 @@ def resize_and_cutout(dice: Dice, side: int) -> Recipe:
     ]
 
 
-def field_mask(dice: Dice) -> Recipe:
-    """Black outside a circle that about touches the top and the bottom, as seen through a round lens."""
-    middle = F.floor(dimensions()["height"] / 2)
+def field_mask(dice: Dice, side: int | None = None) -> Recipe:
+    """Black outside a circle, as seen through a round lens. ``side`` is the image's, if it has been resized."""
+    middle = F.floor((F.lit(side) if side else dimensions()["height"]) / 2)
     smallest = F.greatest(middle - 3, F.lit(0))
     radius = (smallest + dice.below("radius", middle + 15 - smallest + 1)).cast("int")
     return [Change("masked", dice.chance("mask", 0.5), distortions.keep_circle, {"radius": radius})]
@@ -135,7 +135,11 @@ def full_recipe(dice: Dice, side: int) -> Recipe:
     return [*(change for part in parts for change in part(dice)), *resize_and_cutout(dice, side)]
 
 
-RECIPES = {"light": light_recipe, "full": full_recipe}
+def masked_recipe(dice: Dice, side: int) -> Recipe:
+    return [*full_recipe(dice, side), *field_mask(dice, side)]
+
+
+RECIPES = {"light": light_recipe, "full": full_recipe, "masked": masked_recipe}
 
 
 def augment(

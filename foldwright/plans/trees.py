@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
-from statistics import fmean
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.values import array_mean, literal
 from foldwright.learning import trees
-from foldwright.learning.trees import EXPLORATORY, FoldModels, TrainingSet, TreeSettings, fit_fold_models
+from foldwright.learning.search import best_trial, search_settings
+from foldwright.learning.trees import EXPLORATORY, SIDE_BY_SIDE, FoldModels, TrainingSet, TreeSettings, fit_fold_models
 from foldwright.operators.encoding import TREE_FEATURES, TreeEncoder
 from foldwright.operators.ensembling import side_by_side
 from foldwright.operators.folds import FOLDS, shuffled_folds
@@ -25,9 +26,6 @@ from foldwright.workspace import local_frame, materialize, run_concurrently
 
 _IMPORTANCES = "feature string, fold_importances array<double>, importance double, position int"
 
-# How many cross-validations of one experiment run side by side, each with its folds side by side in turn.
-SIDE_BY_SIDE = 2
-
 
 def _encoded(outputs: Outputs, train: DataFrame, lesions: DataFrame) -> DataFrame:
     """The lesions' tree features. A resumed run takes the stored encoder, as its finished models did."""
@@ -186,7 +184,7 @@ def tune_boosted_trees(
     folds: int = FOLDS,
     settings: TreeSettings = replace(EXPLORATORY, trees=10),
 ) -> DataFrame:
-    """Search depth, leaf size and sampling shares at random for the highest mean partial AUC over the folds.
+    """Search depth, leaf size and sampling shares for the highest mean partial AUC over the folds.
 
     Spark's trees have no L1 or L2 penalty and resample for every tree, so those three columns are null. Stores
     ``best_settings`` and each finished trial; started again with the same ``output_dir``, it runs only the others.
@@ -196,30 +194,19 @@ def tune_boosted_trees(
     train = read_table(spark, data_dir, "train_metadata")
     data = TrainingSet.of(_encoded(outputs, train, shuffled_folds(train, folds, settings.seed)), TREE_FEATURES)
 
-    def fold_paucs(trial: int) -> list[float | None]:
-        finished = outputs.read_document(f"trials/{trial}")
-        if finished is None:
-            oof = materialize(_out_of_fold(data, fit_fold_models(data, data.folds(), settings.varied(trial))))
-            paucs = {row.fold: row.pauc for row in partial_auc(oof.dropna(subset="score"), by=["fold"]).collect()}
-            finished = {**asdict(settings.varied(trial)), "fold_paucs": [paucs.get(fold) for fold in range(folds)]}
-            outputs.write_document(f"trials/{trial}", finished)
-        return finished["fold_paucs"]
-
-    results = run_concurrently(spark, [partial(fold_paucs, trial) for trial in range(trials)], SIDE_BY_SIDE)
-    measured = {trial: [pauc for pauc in paucs if pauc is not None] for trial, paucs in enumerate(results)}
-    means = {trial: fmean(paucs) for trial, paucs in measured.items() if paucs}
-    best = max(means, key=means.get, default=None)
-    if best is not None:
-        outputs.write_document("best_settings", asdict(settings.varied(best)))
-
-    def row(trial: int) -> tuple:
-        own = settings.varied(trial)
-        tried = (2**own.max_depth, own.feature_share, own.row_share, own.min_leaf_rows, None, None, None)
-        return trial, *tried, results[trial], means.get(trial), trial == best
+    def cross_validate(candidate: TreeSettings) -> list[float | None]:
+        oof = materialize(_out_of_fold(data, fit_fold_models(data, data.folds(), candidate)))
+        paucs = {row.fold: row.pauc for row in partial_auc(oof.dropna(subset="score"), by=["fold"]).collect()}
+        return [paucs.get(fold) for fold in range(folds)]
 
+    finished = search_settings(outputs, settings, trials, cross_validate)
+    best = best_trial(finished)
+    if best:
+        outputs.write_document("best_settings", asdict(best.settings))
+    searched = attrgetter("max_leaves", "feature_share", "row_share", "min_leaf_rows")
     return local_frame(
         spark,
-        [row(trial) for trial in range(trials)],
+        [(t.number, *searched(t.settings), None, None, None, t.fold_paucs, t.mean_pauc, t is best) for t in finished],
         "trial int, max_leaves int, feature_share double, row_share double, min_leaf_rows int, resample_every int, "
         "l1 double, l2 double, fold_paucs array<double>, mean_pauc double, is_best boolean",
     )

@@ -19,6 +19,7 @@ FIXED_ROWS = {
     "blend_weight_grid": 66,
     "blend_weight_refinement": 1,
     "class_balance": 1,
+    "compare_augmentation_recipes": 3,
     "compare_image_backbones": 3,
     "drop_weakest_features": 2,
     "feature_pauc_by_fold": 175,

@@ -1,9 +1,10 @@
-from dataclasses import asdict, replace
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
 from pyspark.ml.tuning import CrossValidator
 
+from foldwright.learning.search import RANGES, search_settings
 from foldwright.learning.trees import PartialAucEvaluator, TrainingSet, TreeSettings, fit_fold_models, held_out_scores
 from foldwright.operators.encoding import TREE_FEATURES
 from foldwright.plans import trees
@@ -114,7 +115,18 @@ def test_tuning_goes_on_with_further_trials_and_stores_the_best(spark, awkward,
     assert all(row.mean_pauc == pytest.approx(fmean(row.fold_paucs)) for row in rows)
     (best,) = (row for row in rows if row.is_best)
     assert best == max(rows, key=lambda row: row.mean_pauc)
-    assert Outputs(spark, out).read_document("best_settings") == asdict(STUMPS.varied(best.trial))
+    stored = TreeSettings(**Outputs(spark, out).read_document("best_settings"))
+    assert (stored.max_leaves, stored.feature_share, stored.row_share, stored.min_leaf_rows) == best[1:5]
+
+
+def test_the_search_closes_in_on_a_peak_and_stays_within_its_ranges(spark, out):
+    def closeness(settings: TreeSettings) -> list[float | None]:
+        return [None, -abs(settings.max_depth - 8) / 7 - abs(settings.row_share - 0.4) / 0.6]
+
+    trials = search_settings(Outputs(spark, out), FEW, 21, closeness)
+    first, second, third = (fmean(trial.mean_pauc for trial in trials[start : start + 7]) for start in (0, 7, 14))
+    assert first < second < third
+    assert all(low <= getattr(t.settings, name) <= high for t in trials for name, (low, high) in RANGES.items())
 
 
 def test_stacked_trees_keep_the_first_models_folds(spark, awkward, out):
