@@ -37,6 +37,8 @@ IMAGE_WIDTH = 32
 META_WIDTHS = (256, 32)
 MAX_SHARD_ROWS = 8_192
 MIN_SHARDS = 4
+SHARDS_PER_TASK = 32
+MAX_FAN_IN = 64
 
 # Per learner, its number of examples and their mean label.
 Sizes = Mapping[str, tuple[int, float]]
@@ -139,6 +141,16 @@ def _example_sizes(examples: DataFrame) -> Sizes:
     return {name: (rows, prior) for name, rows, prior in per_learner.agg(F.count("*"), F.avg("label")).collect()}
 
 
+def _average(copies: DataFrame, tasks: int) -> dict[str, np.ndarray]:
+    """Each learner's weights, averaged over its shards by their rows. Those of many tasks are merged in two levels."""
+    vectors = copies.withColumn("weights", array_to_vector("weights"))
+    mean = Summarizer.mean(F.col("weights"), F.col("rows")).alias("weights")
+    if tasks > MAX_FAN_IN:
+        branches = vectors.withColumn("branch", F.spark_partition_id() % math.isqrt(tasks))
+        vectors = branches.groupBy("learner", "branch").agg(mean, F.sum("rows").alias("rows"))
+    return {name: np.float32(weights.toArray()) for name, weights in vectors.groupBy("learner").agg(mean).collect()}
+
+
 class NetworkRun:
     """Trains learners on ``samples``: lesions with a readable ``content``, a ``target`` and a ``fold``.
 
@@ -237,14 +249,13 @@ class NetworkRun:
         dealt = embedded.select(
             F.explode("learners").alias("learner"), dice.bits("turn").alias("turn"), "label", network_inputs(embedded)
         ).withColumn("shard", F.col("turn") % literal(shards, "map<string, int>")[F.col("learner")])
-        cores = self.outputs.spark.sparkContext.defaultParallelism
+        tasks = max(self.outputs.spark.sparkContext.defaultParallelism, sum(shards.values()) // SHARDS_PER_TASK)
         copies = (
-            dealt.repartition(max(cores, sum(shards.values()) // 8), "learner", "shard")
+            dealt.repartition(tasks, "learner", "shard")
             .groupBy("learner", "shard")
             .applyInArrow(train_shard, "learner string, rows double, weights array<float>")
         )
-        means = copies.groupBy("learner").agg(Summarizer.mean(array_to_vector("weights"), F.col("rows"))).collect()
-        trained = {name: replace(networks[name], weights=np.float32(mean.toArray())) for name, mean in means}
+        trained = {name: replace(networks[name], weights=mean) for name, mean in _average(copies, tasks).items()}
         return {**networks, **trained}
 
     def _scores(self, networks: Mapping[str, Network]) -> DataFrame:

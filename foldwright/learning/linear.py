@@ -18,7 +18,7 @@ from foldwright.operators.encoding import (
     scaled_features,
     with_patient_counts,
 )
-from foldwright.operators.images import as_lists, map_images, unreadable_images
+from foldwright.operators.images import as_lists, try_map_images
 
 POOL_FEATURES = tuple(f"pool_{number}" for number in range(3 * POOL_CELLS**2))
 
@@ -66,8 +66,7 @@ def image_logits(images: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     def weigh(stack: np.ndarray, _):
         return as_lists(pool_grid(stack).reshape(len(stack), -1) @ weights + biases)
 
-    weighed = map_images(images, weigh, "logits array<double>").drop("height", "width")
-    return weighed.unionByName(unreadable_images(images), allowMissingColumns=True)
+    return try_map_images(images, weigh, "logits array<double>").drop("height", "width")
 
 
 def score_lesions(lesions: DataFrame, images: DataFrame, models: Sequence[LinearModel], fusion: bool) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from foldwright.functions.bitmap import dimensions, image_fault, is_readable
@@ -14,6 +15,8 @@ from foldwright.functions.pixels import decode_bitmaps, normalise, pool_grid, re
 SIDE = 32
 PIXELS_PER_STACK = 2**19
 
+Compute = Callable[[np.ndarray, pa.RecordBatch], pa.Array]
+
 
 def as_lists(values: np.ndarray) -> pa.Array:
     """One flat Arrow list per leading index."""
@@ -42,31 +45,37 @@ def _stacks(batch: pa.RecordBatch, alike: Sequence[str], side: int) -> Iterator[
         yield from (ordered.slice(first, min(step, end - first)) for first in range(start, end, step))
 
 
-def map_images(
-    images: DataFrame,
-    compute: Callable[[np.ndarray, pa.RecordBatch], pa.Array],
-    returns: str,
-    stack_by: Sequence[str] = (),
-    side: int = 0,
+def try_map_images(
+    images: DataFrame, compute: Compute, returns: str, stack_by: Sequence[str] = (), side: int = 0
 ) -> DataFrame:
-    """Replace the ``content`` of readable images by ``height``, ``width`` and the one column that ``returns`` declares.
+    """Replace ``content`` by ``height``, ``width`` and the one column that ``returns`` declares, or else a ``reason``.
 
     Images of one size are decoded into a stack, so that ``compute(stack, rows)`` handles many per numpy call.
     ``stack_by`` names more columns on which a stack must agree, and ``side`` the size it will be resized to, so that
     stacks stay small. Rows may change order within a batch.
     """
-    readable = images.where(is_readable()).withColumns(dimensions())
-    schema = StructType([*readable.drop("content").schema, *StructType.fromDDL(returns)])
-    alike, result = ["height", "width", *stack_by], schema.names[-1]
+    checked = images.withColumns({"reason": image_fault(), **dimensions()})
+    (result,) = StructType.fromDDL(returns)
+    alike, result_type = ["height", "width", *stack_by], to_arrow_type(result.dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _stacks(batch, alike, side):
+            unreadable = batch.drop_columns(["content"]).filter(batch["reason"].is_valid())
+            if len(unreadable):
+                yield unreadable.append_column(result.name, pa.nulls(len(unreadable), result_type))
+            for rows in _stacks(batch.filter(batch["reason"].is_null()), alike, side):
                 files = rows["content"].to_numpy(zero_copy_only=False)
                 stack = decode_bitmaps(files, rows["height"][0].as_py(), rows["width"][0].as_py())
-                yield rows.drop_columns(["content"]).append_column(result, compute(stack, rows))
+                yield rows.drop_columns(["content"]).append_column(result.name, compute(stack, rows))
+
+    return checked.mapInArrow(run, StructType([*checked.drop("content").schema, result]))
 
-    return readable.mapInArrow(run, schema)
+
+def map_images(
+    images: DataFrame, compute: Compute, returns: str, stack_by: Sequence[str] = (), side: int = 0
+) -> DataFrame:
+    """``try_map_images`` for the readable images alone."""
+    return try_map_images(images, compute, returns, stack_by, side).where("reason IS NULL").drop("reason")
 
 
 def decoded_pixels(images: DataFrame) -> DataFrame:

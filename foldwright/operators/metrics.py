@@ -44,7 +44,7 @@ def _labelled(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> D
         require_numeric(scored, column)
         return f"coalesce(nanvl(double(`{column}`), NULL), raise_error('{column} has a missing value'))"
 
-    return scored.selectExpr(*by, f"{present(label)} >= 1 AS positive", f"{present(score)} AS score")
+    return scored.select(*by, F.expr(f"{present(label)} >= 1 AS positive"), F.expr(f"{present(score)} AS score"))
 
 
 def _roc_steps(labelled: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -132,7 +132,7 @@ class Balance:
 
 
 def repeat_rows(df: DataFrame, copies: Column | int) -> DataFrame:
-    """Each row ``copies`` times, told apart by ``copy_no``."""
+    """Each row ``copies`` times, told apart by ``copy_no``; not at all if that is 0 or null."""
     return df.select("*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias("copy_no", "_one")).drop("_one")
 
 

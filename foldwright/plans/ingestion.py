@@ -12,14 +12,12 @@ from foldwright.sources.tables import read_table
 from foldwright.workspace import materialize
 
 
-def _parse_and_quarantine(outputs: Outputs, data_dir: str, csv_dir: str | None) -> DataFrame:
+def _parsed_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     if csv_dir:
-        lines = deliveries.read_delivery_folder(outputs.spark, csv_dir)
+        lines = deliveries.read_delivery_folder(spark, csv_dir)
     else:
-        lines = read_table(outputs.spark, data_dir, "metadata_lines")
-    parsed = materialize(deliveries.parse_lines(deliveries.record_lines(lines)))
-    outputs.write_table("quarantine", deliveries.rejected_lines(parsed))
-    return parsed
+        lines = read_table(spark, data_dir, "metadata_lines")
+    return materialize(deliveries.parse_lines(deliveries.record_lines(lines)))
 
 
 def ingest_metadata_csv(
@@ -30,9 +28,9 @@ def ingest_metadata_csv(
     The lines come from the CSV files in ``csv_dir`` if it is given, else from ``metadata_lines``. Stores ``accepted``
     and ``quarantine``. Returns each line's status and, for accepted lines, a few fields and the number of nulls.
     """
-    outputs = Outputs(spark, output_dir)
-    parsed = _parse_and_quarantine(outputs, data_dir, csv_dir)
-    outputs.write_table("accepted", deliveries.accepted_records(parsed))
+    parsed = _parsed_lines(spark, data_dir, csv_dir)
+    tables = {"accepted": deliveries.accepted_records(parsed), "quarantine": deliveries.rejected_lines(parsed)}
+    Outputs(spark, output_dir).write_tables(tables)
     shown = ("image_id", "patient_id", "target", "age_approx", "tbp_lv_stdl", "attribution")
     nulls = " + ".join(f"int(record.{name} IS NULL)" for name in deliveries.RECORD.names)
     return parsed.selectExpr(
@@ -52,7 +50,9 @@ def merge_metadata_deliveries(
     Stores ``metadata`` and ``quarantine``. Run it again with the same ``output_dir`` to add further deliveries.
     """
     outputs = Outputs(spark, output_dir)
-    records = deliveries.accepted_records(_parse_and_quarantine(outputs, data_dir, csv_dir))
+    parsed = _parsed_lines(spark, data_dir, csv_dir)
+    outputs.write_table("quarantine", deliveries.rejected_lines(parsed))
+    records = deliveries.accepted_records(parsed)
     merged = upsert_metadata(outputs, read_table(spark, data_dir, "train_metadata"), records)
     return merged.select("image_id", "action", "patient_id", "target", "clin_size_long_diam_mm", "file_name")
 

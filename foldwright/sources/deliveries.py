@@ -1,9 +1,9 @@
 """Delivered CSV files of labelled lesions, which are checked line by line because nobody vouches for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.values import MISSING_SPELLINGS
+from foldwright.functions.values import text_or_null
 from foldwright.operators.ordering import numbered
 from foldwright.schemas import REAL, TABLES, SchemaMismatch
 from foldwright.workspace import materialize
@@ -13,9 +13,8 @@ RECORD = TABLES["train_metadata"]
 # Where a record came from. In this order the columns also tell which of two records is the later one.
 PROVENANCE = ("delivered_at", "file_name", "line_no")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD) - 1}}}\z"
+# A comma and the field after it. Possessive quantifiers keep matching linear and off the stack, however long a field.
+_NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",]*+)'
 _DECIMAL = r"\A[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -46,36 +45,41 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1).dropDuplicates(["file_name", "line_no"])
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line a ``status``: 'ok', or the first of 'bad_shape', 'bad_id', 'bad_target' and 'bad_number'.
 
     A line that is ok gets its typed ``record``; any other keeps its ``line``. Store the result before filtering it,
     or Spark parses each line again for every field that the filter looks at.
     """
-    as_text = ", ".join(f"{name} string" for name in RECORD.names)
-    fields = F.when(F.col("line").rlike(_WELL_FORMED), F.from_csv("line", as_text, {"escape": '"'}))
-    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
-    texts = lines.withColumn("fields", fields).selectExpr(
-        *PROVENANCE,
-        "line",
-        "fields IS NULL AS misshapen",
-        *(f"if(fields.{name} IN ({missing}), NULL, fields.{name}) AS {name}" for name in RECORD.names),
-    )
-    numbers = F.array(*(field.name for field in RECORD if field.dataType == REAL))
+    place = RECORD.names.index
+    fields, texts = F.col("fields"), F.col("texts")
+    image_id, target = texts[place("image_id")], texts[place("target")]
+    numbers = F.array(*(F.get(texts, place(field.name)) for field in RECORD if field.dataType == REAL))
     bad_number = F.exists(numbers, lambda text: ~text.rlike(_DECIMAL) | (F.abs(text.try_cast(REAL)) == float("inf")))
     status = (
-        F.when(F.col("misshapen"), "bad_shape")
-        .when(F.isnull("image_id"), "bad_id")
-        .when(F.isnull("target") | ~F.col("target").isin("0", "1"), "bad_target")
+        F.when((F.size(fields) != len(RECORD)) | (F.array_join(fields, ",") != F.col("line")), "bad_shape")
+        .when(image_id.isNull(), "bad_id")
+        .when(target.isNull() | ~target.isin("0", "1"), "bad_target")
         .when(bad_number, "bad_number")
         .otherwise("ok")
     )
-    typed = ", ".join(f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in RECORD)
-    return texts.withColumn("status", status).selectExpr(
-        *PROVENANCE,
-        "status",
-        "if(status = 'ok', NULL, line) AS line",
-        f"if(status = 'ok', struct({typed}), NULL) AS record",
+    typed = ", ".join(f"try_cast(texts[{n}] AS {f.dataType.simpleString()}) AS {f.name}" for n, f in enumerate(RECORD))
+    # Not from_csv: it overlooks a wrong field count or an open quote, and cuts a line short at some characters.
+    return (
+        lines.withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD)))
+        .withColumn("texts", F.transform(F.transform(fields, _unquote), text_or_null))
+        .withColumn("status", status)
+        .selectExpr(
+            *PROVENANCE,
+            "status",
+            "if(status = 'ok', NULL, line) AS line",
+            f"if(status = 'ok', struct({typed}), NULL) AS record",
+        )
     )
 
 
