@@ -3,13 +3,13 @@
 import argparse
 import dataclasses
 import inspect
-import logging
 import typing
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.plans import (
+    augmentation,
     ensembles,
     evaluation,
     external,
@@ -22,8 +22,7 @@ from foldwright.plans import (
     training_sets,
     trees,
 )
-from foldwright.session import build_session
-from foldwright.sources.outputs import Outputs
+from foldwright.sources.storage import new_run_folder
 from foldwright.streaming import jobs as streaming_jobs
 
 JOB_MODULES = (
@@ -33,6 +32,7 @@ JOB_MODULES = (
     features,
     training_sets,
     images,
+    augmentation,
     networks,
     trees,
     inference,
@@ -41,6 +41,20 @@ JOB_MODULES = (
     streaming_jobs,
 )
 
+# The settings that the jobs work best under. None of them is needed for right results.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark drops a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Dozens of features fused into one method would be too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Training runs many short queries. These three cut the time it takes to build, describe and compile each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 Job = Callable[..., DataFrame]
 
 
@@ -90,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run the chosen job. With an output folder, its result is stored there as ``result``."""
+    """Run the chosen job. With an output folder, its result is stored there too, as ``result`` in a run of its own."""
     job, given = jobs()[arguments.job], vars(arguments)
     keywords = {"output_dir": arguments.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     for parameter in _own_parameters(job):
@@ -100,12 +114,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         else:
             keywords[parameter.name] = given[parameter.name]
     result = job(spark, arguments.data_dir, **keywords)
-    return Outputs(spark, arguments.output_dir).write_table("result", result) if arguments.output_dir else result
+    if arguments.output_dir is None:
+        return result
+    path = f"{new_run_folder(spark, arguments.output_dir)}/result"
+    result.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("foldwright").setLevel(logging.INFO)
-    with build_session(f"foldwright {arguments.job}") as spark:
+    with SparkSession.builder.appName(f"foldwright {arguments.job}").config(map=SETTINGS).getOrCreate() as spark:
         run(spark, arguments).show()

@@ -1 +1 @@
-"""Column expressions, and the small numpy helpers that image tasks call."""
+"""Image header expressions, and the numpy arithmetic that runs inside tasks."""

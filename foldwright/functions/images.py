@@ -1,15 +1,20 @@
-"""Whole-stack pixel arithmetic for image tasks.
+"""Image files and their pixels. Images are stored as uncompressed 24-bit BMP in a column named ``content``.
 
-A stack holds images of one size as an array of shape (images, 3, height, width), with the channels red, green and
-blue and the rows from the top.
+Headers are read by column expressions, without decoding. Pixels are handled as stacks: images of one size as an
+array of shape (images, 3, height, width), with the channels red, green and blue and the rows from the top.
 """
 
 import struct
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from foldwright.functions.bitmap import HEADER_BYTES
+HEADER_BYTES = 54
+
+# Where the header's little-endian fields begin, counted from 1 as substring() does.
+WIDTH_AT, HEIGHT_AT, BITS_PER_PIXEL_AT = 19, 23, 29
 
 # The ImageNet channel statistics that pretrained networks expect their input to be normalised with.
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
@@ -18,6 +23,30 @@ CHANNEL_STDS = (0.229, 0.224, 0.225)
 POOL_CELLS = 4
 
 
+def stated_size() -> dict[str, Column]:
+    """``height`` and ``width`` in pixels as the header states them; meaningful for readable files only."""
+    size = {}
+    for name, start in (("height", HEIGHT_AT), ("width", WIDTH_AT)):
+        high_byte_first = F.concat(*(F.substring("content", start + place, 1) for place in (3, 2, 1, 0)))
+        size[name] = F.conv(F.hex(high_byte_first), 16, 10).try_cast("int")
+    return size
+
+
+def image_status() -> Column:
+    """'ok' if ``content`` is a complete BMP file, else 'no_content', 'not_a_bitmap' or 'cut_short'."""
+    length, size = F.octet_length("content"), stated_size()
+    pixel_bytes = 4.0 * F.ceil(size["width"] * 0.75) * size["height"]
+    is_true_colour = F.substring("content", BITS_PER_PIXEL_AT, 2) == bytes([24, 0])
+    return (
+        F.when(length.isNull() | (length == 0), "no_content")
+        .when(F.substring("content", 1, 2) != b"BM", "not_a_bitmap")
+        .when(length < HEADER_BYTES, "cut_short")
+        .when(~is_true_colour | (F.coalesce(pixel_bytes, F.lit(0)) == 0), "not_a_bitmap")
+        .when(length < HEADER_BYTES + pixel_bytes, "cut_short")
+        .otherwise("ok")
+    )
+
+
 def _row_bytes(width: int) -> int:
     return (3 * width + 3) // 4 * 4
 

@@ -1 +1 @@
-"""Reusable steps from DataFrame to DataFrame."""
+"""The distributed algorithms that several jobs need: running totals, skewed joins, the partial AUC, image batches."""

@@ -1,22 +1,19 @@
-"""Working on image stores. Headers are checked in the JVM; only readable files reach Python, as Arrow batches."""
+"""Decoding images inside tasks, many per numpy call, from and to Arrow batches."""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from foldwright.functions.bitmap import dimensions, image_fault, is_readable
-from foldwright.functions.pixels import decode_bitmaps, normalise, pool_grid, resize
+from foldwright.functions.images import decode_bitmaps, stated_size
 
 SIDE = 32
 PIXELS_PER_STACK = 2**19
 
-Compute = Callable[[np.ndarray, pa.RecordBatch], pa.Array]
-
 
 def as_lists(values: np.ndarray) -> pa.Array:
     """One flat Arrow list per leading index."""
@@ -45,80 +42,32 @@ def _stacks(batch: pa.RecordBatch, alike: Sequence[str], side: int) -> Iterator[
         yield from (ordered.slice(first, min(step, end - first)) for first in range(start, end, step))
 
 
-def try_map_images(
-    images: DataFrame, compute: Compute, returns: str, stack_by: Sequence[str] = (), side: int = 0
+def map_images(
+    images: DataFrame,
+    compute: Callable[[np.ndarray, pa.RecordBatch], pa.Array],
+    returns: str,
+    stack_by: Sequence[str] = (),
+    side: int = 0,
 ) -> DataFrame:
-    """Replace ``content`` by ``height``, ``width`` and the one column that ``returns`` declares, or else a ``reason``.
+    """Replace ``content`` by ``height``, ``width`` and the one column that ``returns`` declares.
 
+    ``images`` must have the column ``status`` from ``image_status``; where that is not 'ok', all three are null.
     Images of one size are decoded into a stack, so that ``compute(stack, rows)`` handles many per numpy call.
     ``stack_by`` names more columns on which a stack must agree, and ``side`` the size it will be resized to, so that
     stacks stay small. Rows may change order within a batch.
     """
-    checked = images.withColumns({"reason": image_fault(), **dimensions()})
+    sized = images.withColumns({name: F.when(F.col("status") == "ok", size) for name, size in stated_size().items()})
     (result,) = StructType.fromDDL(returns)
     alike, result_type = ["height", "width", *stack_by], to_arrow_type(result.dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unreadable = batch.drop_columns(["content"]).filter(batch["reason"].is_valid())
+            unreadable = batch.drop_columns(["content"]).filter(batch["height"].is_null())
             if len(unreadable):
                 yield unreadable.append_column(result.name, pa.nulls(len(unreadable), result_type))
-            for rows in _stacks(batch.filter(batch["reason"].is_null()), alike, side):
+            for rows in _stacks(batch.filter(batch["height"].is_valid()), alike, side):
                 files = rows["content"].to_numpy(zero_copy_only=False)
                 stack = decode_bitmaps(files, rows["height"][0].as_py(), rows["width"][0].as_py())
                 yield rows.drop_columns(["content"]).append_column(result.name, compute(stack, rows))
 
-    return checked.mapInArrow(run, StructType([*checked.drop("content").schema, result]))
-
-
-def map_images(
-    images: DataFrame, compute: Compute, returns: str, stack_by: Sequence[str] = (), side: int = 0
-) -> DataFrame:
-    """``try_map_images`` for the readable images alone."""
-    return try_map_images(images, compute, returns, stack_by, side).where("reason IS NULL").drop("reason")
-
-
-def decoded_pixels(images: DataFrame) -> DataFrame:
-    """Add ``pixels``; see ``as_pixel_bytes``."""
-    return map_images(images, lambda stack, _: as_pixel_bytes(stack), "pixels binary")
-
-
-def evaluation_tensors(images: DataFrame, side: int = SIDE) -> DataFrame:
-    """Add ``tensor``: the image resized to a square, normalised and listed by channel, row and column."""
-    return map_images(
-        images, lambda stack, _: as_lists(normalise(resize(stack, side))), "tensor array<float>", side=side
-    )
-
-
-def pooled_features(images: DataFrame) -> DataFrame:
-    """Add ``features``: 48 mean colours, listed by channel, grid row and grid column."""
-    return map_images(images, lambda stack, _: as_lists(pool_grid(stack)), "features array<double>")
-
-
-def unreadable_images(images: DataFrame) -> DataFrame:
-    """The rows that ``map_images`` leaves out, with the ``reason`` in place of their content."""
-    return images.withColumn("reason", image_fault()).where(F.col("reason").isNotNull()).drop("content")
-
-
-def fingerprint() -> list[Column]:
-    """``n_bytes`` and ``sha256`` of the content."""
-    return [F.octet_length("content").cast("bigint").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
-
-
-def audit_store(lesions: DataFrame, images: DataFrame) -> DataFrame:
-    """One row per ``image_id`` and ``problem``: 'no_image', 'no_metadata' or 'unreadable'. Only ids are shuffled."""
-    listed = lesions.select("image_id", F.lit(True).alias("listed"))
-    stored = images.select("image_id", is_readable().alias("readable"))
-    problems = F.array(
-        F.when(F.isnull("readable"), "no_image"),
-        F.when(F.isnull("listed"), "no_metadata"),
-        F.when(~F.col("readable"), "unreadable"),
-    )
-    return listed.join(stored, "image_id", "full").select("image_id", F.explode(problems).alias("problem")).dropna()
-
-
-def with_images(lesions: DataFrame, images: DataFrame, *taken: Column | str) -> DataFrame:
-    """Add the ``taken`` columns of each lesion's image and, where it has no readable one, the ``reason``."""
-    stored = images.select("image_id", *taken, image_fault().alias("reason"), F.lit(True).alias("stored"))
-    reason = F.when(F.col("stored"), F.col("reason")).otherwise("no_image")
-    return lesions.join(stored, "image_id", "left").withColumn("reason", reason).drop("stored")
+    return sized.mapInArrow(run, StructType([*sized.drop("content").schema, result]))

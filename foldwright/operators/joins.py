@@ -1,13 +1,9 @@
-"""Lookups that stay balanced when one key holds a large share of the rows."""
-
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
+"""A lookup that stays balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.workspace import materialize
+from foldwright.sources.storage import ensure_checkpoint_dir
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2_000
@@ -15,59 +11,43 @@ HOT_KEY_SAMPLE = 0.01
 ROWS_PER_SALT = 50_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor."""
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
-    row_bytes = reduce(add, lengths, F.lit(8 * (len(df.columns) + 1)).cast("bigint"))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join as ``groupBy`` compares: null is a key like any other."""
-    renamed = {name: f"_right_{name}" for name in on}
-    same_group = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
-
-def salted_join(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """Left-join ``facts`` with a shuffle in which frequent keys, null included, are split over many tasks.
-
-    A sample finds the ``HOT_KEYS`` most frequent keys; it shapes the shuffle and never the result. Their rows are
-    dealt out by a hash of ``spread_by``, and their facts are repeated to match. ``like`` may name a table with the
-    same keys as ``rows`` that is cheaper to sample.
-    """
-    sampled = (rows if like is None else like).select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    salts = F.ceil(F.col("count") / (HOT_KEY_SAMPLE * ROWS_PER_SALT)).alias("_salts")
-    hot = F.broadcast(materialize(sampled.orderBy(F.desc("count")).limit(HOT_KEYS).select(*on, salts)))
-    ways = F.coalesce("_salts", F.lit(1))
-    dealt = join_groups(rows, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
-    repeated = join_groups(facts, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*on, "_salt"], "left").drop("_salt")
-
-
-def attach(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ("image_id",)
-) -> DataFrame:
-    """Add to each row the facts about its key, of which there is at most one row: broadcast if small, else salted."""
-    facts = materialize(facts)
-    if fits_broadcast(facts):
-        joined = rows.join(F.broadcast(facts), list(on), "left")
-    else:
-        joined = salted_join(rows, facts, on, spread_by)
-    return joined.select(*rows.columns, *(name for name in facts.columns if name not in on))
-
-
-def lookup_with_fallback(rows: DataFrame, stores: Mapping[str, DataFrame], on: str) -> DataFrame:
-    """Add ``store``, the first store that has the row's key, and that store's columns.
+def skew_safe_join(rows: DataFrame, facts: DataFrame, on: list[str], spread_by: list[str]) -> DataFrame:
+    """Left-join ``facts``, which has flat columns and at most one row per key, without piling a key up in one task.
 
-    Presence of the key decides, not its values: a null in an earlier store hides a value in a later one.
+    The facts are measured, and broadcast if they are small. Otherwise a sample finds the most frequent keys, null
+    included; it shapes the shuffle and never the result. Their rows are dealt over many tasks by a hash of
+    ``spread_by``, and their facts are repeated to match.
     """
-    columns = [name for name in next(iter(stores.values())).columns if name != on]
-    found = rows
-    for name, store in stores.items():
-        entry = F.struct(F.lit(name).alias("store"), *columns).alias(f"_in_{name}")
-        found = found.join(store.select(on, entry), on, "left")
-    first_entry = F.coalesce(*(f"_in_{name}" for name in stores))
-    return found.withColumn("_entry", first_entry).select(*rows.columns, "_entry.*")
+    ensure_checkpoint_dir(rows.sparkSession)
+    facts = facts.checkpoint()
+    columns = [*rows.columns, *(name for name in facts.columns if name not in on)]
+
+    row_bytes = F.lit(8 * (len(facts.columns) + 1)).cast("bigint")
+    for name, kind in facts.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    if (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(facts), on, "left").select(*columns)
+
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    hot_keys = (
+        rows.select(key_hash.alias("_key"))
+        .sample(HOT_KEY_SAMPLE, seed=0)
+        .groupBy("_key")
+        .agg(F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT)).alias("_salts"))
+        .orderBy(F.desc("_salts"))
+        .limit(HOT_KEYS)
+        .checkpoint()
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = (
+        rows.withColumn("_key", key_hash)
+        .join(F.broadcast(hot_keys), "_key", "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    )
+    repeated = (
+        facts.withColumn("_key", key_hash)
+        .join(F.broadcast(hot_keys), "_key", "left")
+        .select(*facts.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    )
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], "left").select(*columns)

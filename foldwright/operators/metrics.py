@@ -1,8 +1,8 @@
-"""ROC curves, the partial AUC above a sensitivity floor, and log loss.
+"""The partial AUC above a sensitivity floor, and log loss.
 
 A row is positive if its label is 1; soft labels below 1 count as negative. Tied scores form one straight segment of
-the curve. A missing label or score fails the job, so filter such rows first. The input is read more than once and
-should be a table scan or materialized.
+the ROC curve. A missing label or score fails the job, so filter such rows first. The input is read more than once
+and should be a table scan or a checkpoint.
 
 The area is summed over negatives: all that matters about one is how many positives score below it and how many tie
 with it. Positives are rare, so while they fit in a broadcast each negative finds its place by binary search and the
@@ -16,15 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from foldwright.functions.values import cross_entropy, is_probability
-from foldwright.operators.joins import join_groups
 from foldwright.operators.ordering import running_totals
-from foldwright.workspace import materialize
 
 MIN_TPR = 0.8
 BROADCAST_POSITIVES = 4_000_000
 BROADCAST_GROUPS = 100_000
 
+# Lower bound of each logarithm in the cross-entropy; it keeps the loss of a score of 0 or 1 finite.
+LOG_FLOOR = -100.0
+
+
+def cross_entropy(label: Column, score: Column) -> Column:
+    """Binary cross-entropy of one row. The label may be soft; a score that is no probability gives null."""
+    # The logarithm of 0 is null, which greatest() skips.
+    hit = F.greatest(F.log(score), F.lit(LOG_FLOOR))
+    miss = F.greatest(F.log(1 - score), F.lit(LOG_FLOOR))
+    return F.when(score.between(0, 1), 0 - label * hit - (1 - label) * miss)
+
 
 def miss_limit(min_tpr: float) -> float:
     """The share of positives that may be missed, which is also the best possible partial AUC."""
@@ -33,197 +41,105 @@ def miss_limit(min_tpr: float) -> float:
     return float(1 - Fraction(str(min_tpr)))
 
 
-def require_numeric(df: DataFrame, column: str) -> None:
-    data_type = df.schema[column].dataType
-    if not isinstance(data_type, NumericType):
-        raise TypeError(f"{column} must be numeric, not {data_type.simpleString()}")
-
-
-def _labelled(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    def present(column: str) -> str:
-        require_numeric(scored, column)
-        return f"coalesce(nanvl(double(`{column}`), NULL), raise_error('{column} has a missing value'))"
-
-    return scored.select(*by, F.expr(f"{present(label)} >= 1 AS positive"), F.expr(f"{present(score)} AS score"))
-
-
-def _roc_steps(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per distinct score, each class's rows at it, below it and in total."""
-    counts = {"positives": F.col("positive"), "negatives": ~F.col("positive")}
-    tallies = labelled.groupBy(*by, "score").agg(*(F.count_if(rows).alias(name) for name, rows in counts.items()))
-    return running_totals(materialize(tallies), ["score"], {name: F.col(name) for name in counts}, by)
-
-
-def _placed_by_sorting(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _roc_steps(labelled, by).selectExpr(
-        "*", "positives_before AS below", "positives_before + positives AS through", "positives_total AS listed"
+def _place_by_sorting(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Tally the classes per distinct score and count the positives below each tally."""
+    tallies = labelled.groupBy(*by, "score").agg(
+        F.count_if("positive").alias("positives"), F.count_if(~F.col("positive")).alias("negatives")
+    )
+    return running_totals(tallies, ["score"], {"positives": F.col("positives")}, by).withColumns(
+        {
+            "below": F.col("positives_before"),
+            "through": F.col("positives_before") + F.col("positives"),
+            "listed": F.col("positives_total"),
+        }
     )
 
 
-def _placed_by_search(labelled: DataFrame, by: Sequence[str], ladder: Column, longest: int) -> DataFrame:
+def _place_by_search(labelled: DataFrame, by: Sequence[str], ladder: Column, longest: int) -> DataFrame:
     """Place each negative on its group's ``ladder``, an aggregate that lists positive scores in rising order."""
-    ladders = labelled.where("positive").groupBy(*by, "positive").agg(ladder.alias("ladder"))
-    for_negatives = ladders.withColumn("positive", F.expr("NOT positive"))
-    placed = join_groups(labelled, F.broadcast(for_negatives), [*by, "positive"], "left")
-    placed = placed.selectExpr("*", "0 AS below", "0 AS through")
-    # Two unrolled binary searches. They set bits rather than add, which would cost an overflow check at every step.
-    for step in (2**level for level in reversed(range(longest.bit_length()))):
+    positive, score, below, through = (F.col(name) for name in ("positive", "score", "below", "through"))
+    ladders = (
+        labelled.where(positive)
+        .groupBy(*(F.col(name).alias(f"ladder_{name}") for name in by), (~positive).alias("ladder_positive"))
+        .agg(ladder.alias("ladder"))
+    )
+    same_group = [F.col(name).eqNullSafe(F.col(f"ladder_{name}")) for name in (*by, "positive")]
+    placed = labelled.join(F.broadcast(ladders), same_group, "left")
+
+    # Two binary searches, unrolled so that they stay in generated code. Each level decides one bit of a count.
+    placed = placed.withColumns({"below": F.lit(0), "through": F.lit(0)})
+    for level in reversed(range(longest.bit_length())):
+        step = 2**level
+        is_below = F.get("ladder", below.bitwiseOR(step - 1)) < score
+        is_through = F.get("ladder", through.bitwiseOR(step - 1)) <= score
         placed = placed.withColumns(
             {
-                place: F.expr(f"if(get(ladder, {place} | {step - 1}) {lies} score, {place} | {step}, {place})")
-                for place, lies in (("below", "<"), ("through", "<="))
+                "below": F.when(is_below, below.bitwiseOR(step)).otherwise(below),
+                "through": F.when(is_through, through.bitwiseOR(step)).otherwise(through),
             }
         )
-    return placed.selectExpr(
-        "*", "array_size(ladder) AS listed", "int(positive) AS positives", "int(NOT positive) AS negatives"
+    return placed.withColumns(
+        {"listed": F.array_size("ladder"), "positives": positive.cast("int"), "negatives": (~positive).cast("int")}
     )
 
 
-def _area(limit: float) -> str:
+def _area(limit: float) -> Column:
     """An aggregate of placed negatives: the integral of specificity over the miss rates from 0 to ``limit``.
 
     Of the ``listed`` positives, ``below`` score less than a negative and ``through`` at most as much. It adds a
     trapezoid if that whole tie lies within the limit, and a triangle if the limit cuts through the tie. Only whole
     numbers are summed, so the result does not depend on the order of the rows.
     """
-    cut = f"listed * {limit}D"
-    inside, straddling = f"through <= {cut}", f"below < {cut} AND through > {cut}"
-    trapezoids = f"""
-        max({cut}) * sum(if({inside}, negatives, 0D)) - sum(if({inside}, negatives * (double(below) + through), 0)) / 2
-    """
-    triangles = f"""
-        sum(if({straddling}, negatives, 0D)) * max(if({straddling}, pow({cut} - below, 2) / (through - below) / 2, 0))
-    """
-    return f"round(try_divide({trapezoids} + {triangles}, double(max(listed)) * sum(negatives)), 15)"
-
-
-def _areas(placed: DataFrame, by: Sequence[str], limit: float) -> DataFrame:
-    return placed.groupBy(*by).agg(
-        F.expr("coalesce(sum(positives) + sum(negatives), 0) AS n"),
-        F.expr("coalesce(sum(positives), 0) AS positives"),
-        F.expr(f"{_area(limit)} AS pauc"),
-        F.expr(f"{_area(1.0)} AS auc"),
-    )
+    below, through, negatives = (F.col(name).cast("double") for name in ("below", "through", "negatives"))
+    cut = F.col("listed") * limit
+    inside = F.when(through <= cut, negatives).otherwise(0.0)
+    trapezoids = F.max(cut) * F.sum(inside) - F.sum(inside * (below + through)) / 2
+    straddles = (below < cut) & (through > cut)
+    triangle = F.when(straddles, (cut - below) ** 2 / (through - below) / 2).otherwise(0.0)
+    triangles = F.sum(F.when(straddles, negatives).otherwise(0.0)) * F.max(triangle)
+    return F.round(F.try_divide(trapezoids + triangles, F.max("listed") * F.sum(negatives)), 15)
 
 
 def partial_auc(
-    scored: DataFrame, label: str = "target", score: str = "score", by: Sequence[str] = (), min_tpr: float = MIN_TPR
-) -> DataFrame:
-    """Per group: ``n``, ``positives``, the exact ``pauc`` above ``min_tpr`` and the full ``auc``.
-
-    Both areas are null unless the group has both classes.
-    """
-    limit = miss_limit(min_tpr)
-    labelled = _labelled(scored, label, score, by)
-    sizes = labelled.where("positive").groupBy(*by).count()
-    groups, positives, longest = (n or 0 for n in sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first())
-    # Without generated code, Spark would copy a group's ladder into each of its rows.
-    generated = scored.sparkSession.conf.get("spark.sql.codegen.wholeStage").lower() == "true"
-    if generated and positives <= BROADCAST_POSITIVES and groups <= BROADCAST_GROUPS:
-        return _areas(_placed_by_search(labelled, by, F.sort_array(F.collect_list("score")), longest), by, limit)
-    return _areas(_placed_by_sorting(labelled, by), by, limit)
-
-
-def estimate_partial_auc(
     scored: DataFrame,
     label: str = "target",
     score: str = "score",
     by: Sequence[str] = (),
     min_tpr: float = MIN_TPR,
-    error: float = 0.001,
+    error: float = 0.0,
 ) -> DataFrame:
-    """Like ``partial_auc``, within ``error``, and without a shuffle of the rows however many positives there are.
+    """Per group: ``n``, ``positives``, the ``pauc`` above ``min_tpr`` and the full ``auc``.
 
-    Evenly spaced quantiles from a sketch stand in for the positives. Their ranks are off by less than ``error``, and
-    the area can be off by no more than that, however the scores crowd or tie.
+    Both areas are null unless the group has both classes. They are exact unless an ``error`` is allowed. Then evenly
+    spaced quantiles from a sketch stand in for the positives, however many these are; their ranks are off by less
+    than ``error``, and so is the area, however the scores crowd or tie.
     """
     limit = miss_limit(min_tpr)
-    rungs = int(2 / error)
-    labelled = _labelled(scored, label, score, by)
-    if labelled.where("positive").groupBy(*by).count().count() * rungs > BROADCAST_POSITIVES:
-        return partial_auc(scored, label, score, by, min_tpr)
-    shares = ", ".join(f"{(rung + 0.5) / rungs}D" for rung in range(rungs))
-    sketch = F.expr(f"percentile_approx(score, array({shares}), {4 * rungs})")
-    return _areas(_placed_by_search(labelled, by, sketch, rungs), by, limit)
-
-
-def rescale_pauc(pauc: Column, min_tpr: float = MIN_TPR) -> Column:
-    """Put a partial AUC on the scale of the full one, where chance is 0.5 and a perfect ranking 1 (McClish, 1989)."""
-    limit = miss_limit(min_tpr)
-    chance = limit * limit / 2
-    return 0.5 + 0.5 * (pauc - chance) / (limit - chance)
-
-
-def fold_and_pooled_pauc(
-    scored: DataFrame, label: str = "target", score: str = "score", by: Sequence[str] = (), min_tpr: float = MIN_TPR
-) -> DataFrame:
-    """``partial_auc`` per ``fold`` and, in rows with a null fold, over all folds together, from one pass."""
-    scopes = scored.withColumn("fold", F.explode(F.array("fold", F.lit(None))))
-    return partial_auc(scopes, label, score, [*by, "fold"], min_tpr)
-
-
-def roc_curve(scored: DataFrame, label: str = "target", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
-    """One point per distinct score: the shares of positives (``miss_rate``) and of negatives at or below it."""
-
-    def share(rows: str) -> Column:
-        return F.try_divide(F.col(f"{rows}_before") + F.col(rows), F.col(f"{rows}_total"))
-
-    return _roc_steps(_labelled(scored, label, score, by), by).select(
-        *by,
-        "score",
-        "positives",
-        "negatives",
-        share("positives").alias("miss_rate"),
-        share("negatives").alias("specificity"),
-    )
-
+    checked = {}
+    for name in (label, score):
+        if not isinstance(scored.schema[name].dataType, NumericType):
+            raise TypeError(f"{name} must be numeric, not {scored.schema[name].dataType.simpleString()}")
+        number = F.nanvl(F.col(name).cast("double"), F.lit(None))
+        checked[name] = F.coalesce(number, F.raise_error(f"{name} has a missing value"))
+    labelled = scored.select(*by, (checked[label] >= 1).alias("positive"), checked[score].alias("score"))
+
+    sizes = labelled.where(F.col("positive")).groupBy(*by).count()
+    groups, listed, longest = (n or 0 for n in sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first())
+    ladder = F.sort_array(F.collect_list("score"))
+    if error and longest > 2 / error:
+        longest = int(2 / error)
+        listed = groups * longest
+        ladder = F.percentile_approx("score", [(rung + 0.5) / longest for rung in range(longest)], 4 * longest)
 
-def sensitivity_at(
-    scored: DataFrame, max_fpr: float, label: str = "target", score: str = "score", by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group, ``tpr``: the height of the ROC curve at a false positive rate, the greatest where it is vertical."""
-    if not 0 <= max_fpr <= 1:
-        raise ValueError(f"the false positive rate must lie in [0, 1], not {max_fpr}")
-    rate = Fraction(max_fpr).limit_denominator(10**6)
-    positives, negatives = F.col("positives"), F.col("negatives")
-    found = F.col("positives_total") - F.col("positives_before") - positives
-    flagged = F.col("negatives_total") - F.col("negatives_before") - negatives
-    # Whole numbers decide whether a point lies exactly on the rate.
-    allowance = F.col("negatives_total") * rate.numerator - flagged * rate.denominator
-    reach = F.least(F.try_divide(allowance, negatives * rate.denominator), F.lit(1.0))
-    height = F.try_divide(found + positives * reach, F.col("positives_total"))
-    return (
-        _roc_steps(_labelled(scored, label, score, by), by)
-        .groupBy(*by)
-        .agg(
-            F.sum(positives).alias("positives"),
-            F.sum(negatives).alias("negatives"),
-            F.max(F.when((allowance >= 0) & (F.col("negatives_total") > 0), height)).alias("tpr"),
-        )
-    )
-
-
-def pauc_and_log_loss(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    """``partial_auc`` with each group's mean cross-entropy as ``log_loss``."""
-    losses = scored.groupBy(*by).agg(F.avg(cross_entropy(label, score)).alias("log_loss"))
-    return join_groups(partial_auc(scored, label, score, by), losses, by)
-
-
-def grade_submissions(submitted: DataFrame, truth: DataFrame, prediction: str, by: str) -> DataFrame:
-    """Check each submission's ids and scores against ``truth`` (image_id, target), and score the flawless ones.
-
-    ``by`` names the submission, which holds each id at most once.
-    """
-    require_numeric(submitted, prediction)
-    entries = submitted.select(by, "image_id", F.col(prediction).alias("score"))
-    matched = materialize(entries.join(truth.select("image_id", "target"), "image_id", "left").drop("image_id"))
-    checks = matched.groupBy(by).agg(
-        F.count("*").alias("n_rows"),
-        (truth.count() - F.count("target")).alias("missing_ids"),
-        F.count_if(F.col("target").isNull()).alias("unknown_ids"),
-        F.count_if(~is_probability("score")).alias("bad_scores"),
+    # Without generated code, Spark would copy a group's ladder into each of its rows.
+    generated = scored.sparkSession.conf.get("spark.sql.codegen.wholeStage").lower() == "true"
+    if generated and listed <= BROADCAST_POSITIVES and groups <= BROADCAST_GROUPS:
+        placed = _place_by_search(labelled, by, ladder, longest)
+    else:
+        placed = _place_by_sorting(labelled, by)
+    return placed.groupBy(*by).agg(
+        F.coalesce(F.sum("positives") + F.sum("negatives"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
+        _area(limit).alias("pauc"),
+        _area(1.0).alias("auc"),
     )
-    checks = materialize(checks.withColumn("valid", F.expr("missing_ids = 0 AND unknown_ids = 0 AND bad_scores = 0")))
-    scorable = matched.where(F.col("target").isNotNull() & is_probability("score"))
-    passed = scorable.join(checks.where("valid"), by, "left_semi")
-    return checks.join(partial_auc(passed, by=[by]).select(by, "pauc"), by, "left")

@@ -1,160 +1,97 @@
-"""Positions, ranks and running totals over groups that are too large for one task.
+"""Positions, running totals and exact quantiles over groups that are too large to sort in one task."""
 
-A window sorts each group in a single task. Here the sort key is first cut into *slots* of about equal size, at cut
-points taken from a sample. Totals per slot form a small table that tells what lies before each slot, and the rows
-are then sorted slot by slot, in parallel. The cut points are constants of the plan, so a retried task puts every row
-in the same slot, and a poor sample could only cost balance, never exactness.
-
-Keys sort ascending; negate a number to reverse it. The input is read several times, mostly its keys alone, so it
-should be a table scan or materialized. If it has its slots already, they are used.
-"""
-
-import json
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwright.functions.values import as_column, literal
-from foldwright.operators.joins import attach, fits_broadcast, join_groups
-from foldwright.workspace import local_frame, materialize
-
-SLOT = "_slot"
-MAX_SLOT_BITS = 15
-SAMPLED_KEYS_PER_SLOT = 16
-
-Order = Sequence[Column | str]
+from foldwright.sources.storage import ensure_checkpoint_dir
 
+SKETCH_ACCURACY = 1_000
 
-def _sort_key(order: Order) -> Column:
-    if len(order) == 1:
-        return as_column(order[0])
-    return F.struct(*(as_column(part).alias(f"part_{place}") for place, part in enumerate(order)))
-
-
-def _cut_points(keys: DataFrame, rows: int, slots: int) -> list:
-    """The sampled keys at which slots 1 and up begin. At most ``2**MAX_SLOT_BITS`` values leave the cluster."""
-    sample = keys.sample(min(1.0, SAMPLED_KEYS_PER_SLOT * slots / rows), seed=0)
-    ordered = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-    cuts = f"transform(sequence(1L, {slots - 1}L), slot -> get(keys, int(slot * size(keys) div {slots})))"
-    return json.loads(ordered.selectExpr(f"to_json({cuts})").first()[0])
 
+def running_totals(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add, for each named amount, ``<name>_before`` (its sum over the group's earlier rows) and ``<name>_total``.
 
-def with_slots(df: DataFrame, order: Order, rows: int | None = None, bits: int | None = None) -> DataFrame:
-    """Add ``SLOT``, a number below ``2**bits`` that never falls as the key rises. Equal keys share a slot.
+    Without ``amounts`` the rows are counted, so ``rows_before`` is each row's position from 0. ``order`` must tell
+    the rows of a group apart; tally equal keys first.
 
-    ``rows`` is the rough size of ``df``, if known. By default the number of slots grows with its square root.
+    A plain window would sort a whole group in one task. Here the rows are cut into ranges of about equal size, the
+    sums per range tell what lies before each one, and windows run within the ranges only. The checkpoint fixes each
+    row's range, so that a retried task cannot count it elsewhere.
     """
-    rows = max(df.count() if rows is None else rows, 1)
-    if bits is None:
-        bits = min(max(rows.bit_length() // 2 - 2, 3), MAX_SLOT_BITS)
-    slotted = df.withColumns({"_key": _sort_key(order), SLOT: F.lit(0)})
-    key_type = slotted.schema["_key"].dataType.simpleString()
-    cuts = _cut_points(slotted.select("_key"), rows, 2**bits) if bits else []
-    # A binary search, unrolled so that it stays in generated code: each level decides one more bit of the slot.
-    # Bit operations, because the overflow checks on this many additions make the code several times slower.
-    key, slot = F.col("_key"), F.col(SLOT)
-    lower = F.shiftleft(slot, 1)
-    upper = lower.bitwiseOR(1)
-    for level in reversed(range(bits)):
-        midpoint = F.get(literal(cuts[2**level - 1 :: 2 ** (level + 1)], f"array<{key_type}>"), slot)
-        slotted = slotted.withColumn(SLOT, F.when(key >= midpoint, upper).otherwise(lower))
-    return slotted.drop("_key")
-
-
-def with_even_slots(df: DataFrame, draw: Column) -> DataFrame:
-    """Add ``SLOT`` for an order that begins with ``Dice.bits``. Its top bits serve, so nothing has to be sampled."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn(SLOT, F.shiftright(draw, 63 - min(partitions.bit_length() + 4, MAX_SLOT_BITS)).cast("int"))
-
-
-def _slot_offsets(slotted: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    """Per group and slot, each amount's sum inside the slot, before it and over the whole group."""
-    sums = slotted.groupBy(*by, SLOT).agg(*(F.sum(amount).alias(f"{name}_inside") for name, amount in amounts.items()))
-    if by:
-        group = Window.partitionBy(*by).orderBy(SLOT)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        inside = {name: F.col(f"{name}_inside") for name in amounts}
-        before = {f"{name}_before": F.sum(amount).over(group) - amount for name, amount in inside.items()}
-        totals = {f"{name}_total": F.sum(amount).over(whole) for name, amount in inside.items()}
-        return sums.withColumns({**before, **totals})
+    ensure_checkpoint_dir(df.sparkSession)
+    amounts = amounts or {"rows": F.lit(1)}
+    # A struct compares null as a value, as groupBy does, so null groups survive the join below.
+    ranged = (
+        df.repartitionByRange(*by, *order)
+        .withColumns({"_group": F.struct(*by), "_range": F.spark_partition_id()})
+        .checkpoint()
+    )
 
-    # A single group has at most 2**MAX_SLOT_BITS of these rows.
-    slots = sorted(sums.collect())
-    columns, schema = [[row[SLOT] for row in slots]], [f"{SLOT} int"]
+    offsets = ranged.groupBy("_group", "_range").agg(
+        *(F.sum(amount).alias(f"_{name}_inside") for name, amount in amounts.items())
+    )
+    ranges_of_group = Window.partitionBy("_group")
     for name in amounts:
-        inside = [row[f"{name}_inside"] for row in slots]
-        *before, total = accumulate(inside, initial=0)
-        columns += [inside, before, [total] * len(slots)]
-        schema += [f"{name}_{part} bigint" for part in ("inside", "before", "total")]
-    return local_frame(slotted.sparkSession, list(zip(*columns)), ", ".join(schema))
-
-
-def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """Add, for each named whole-number amount, ``<name>_before`` (its sum over earlier rows) and ``<name>_total``.
-
-    ``order`` must tell the rows of a group apart; tally equal keys first.
-    """
-    slotted = df if SLOT in df.columns else with_slots(df, order)
-    rows = slotted.withColumns({f"{name}_before": amount.cast("bigint") for name, amount in amounts.items()})
-    # Each slot is led by one extra row that carries in the sums of the slots before it. That needs no join.
-    leads = _slot_offsets(slotted, amounts, by).drop(*(f"{name}_inside" for name in amounts))
-    together = rows.unionByName(leads.withColumn("_lead", F.lit(True)), allowMissingColumns=True)
-    earlier = (
-        Window.partitionBy(*by, SLOT)
-        .orderBy(F.col("_lead").asc_nulls_last(), *order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        inside = F.col(f"_{name}_inside")
+        offsets = offsets.withColumns(
+            {
+                f"{name}_before": F.sum(inside).over(ranges_of_group.orderBy("_range")) - inside,
+                f"{name}_total": F.sum(inside).over(ranges_of_group),
+            }
+        ).drop(f"_{name}_inside")
+
+    so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = {
+        f"{name}_before": F.col(f"{name}_before") + F.sum(amount).over(so_far) - amount
+        for name, amount in amounts.items()
+    }
+    # Both sides go to the task of their range. Hashing would give some tasks several ranges and leave others idle.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ranged.repartitionById(ranges, "_range")
+        .join(offsets.repartitionById(ranges, "_range"), ["_group", "_range"], "left")
+        .withColumns(before)
+        .drop("_group", "_range")
     )
-    summed = [f"{name}_{part}" for name in amounts for part in ("before", "total")]
-    totalled = together.withColumns({name: F.sum(name).over(earlier) for name in summed})
-    return totalled.where(F.col("_lead").isNull()).drop("_lead", SLOT)
 
 
-def numbered(df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Number each group's rows from 0 without gaps. ``order`` must tell the rows of a group apart."""
-    counted = running_totals(df, order, {"_rows": F.lit(1)}, by)
-    return counted.withColumnRenamed("_rows_before", name).drop("_rows_total")
+def exact_quantiles(cells: DataFrame, shares: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """The named quantiles of ``value``, interpolated linearly, for each table column that ``by`` identifies.
 
+    Null and NaN are ignored, and a column without any value gets no row.
 
-def with_ranks(df: DataFrame, value: str, by: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Add how many rows of the group lie below the row's value, tie with it (itself included) and have a value.
-
-    The columns are ``rows_before``, ``rows_tied`` and ``rows_total``; all are null where the value is.
+    Spark's ``percentile`` gathers every distinct value of a column in one task. Here a sketch first finds a narrow
+    band that is sure to hold each quantile. Values outside the bands are moved onto a band's edge, which changes no
+    rank inside it, so about one value in a hundred is left to tally and sort.
     """
-    tallies = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("rows_tied"))
-    ranks = running_totals(materialize(tallies), [value], {"rows": F.col("rows_tied")}, by)
-    return attach(df, ranks, [*by, value], spread_by)
-
-
-def keys_at_ranks(
-    df: DataFrame,
-    order: Sequence[str],
-    ranks: Callable[[Column], Column],
-    by: Sequence[str] = (),
-    rows: int | None = None,
-) -> DataFrame:
-    """The keys that would stand at some zero-based ranks of each group, found without sorting the group.
-
-    ``ranks`` turns a group's row count into an array of wanted ranks; those outside the group yield nothing. Only
-    the slots that hold a wanted rank are shuffled, with equal keys tallied first.
-    Columns: ``by``, ``rows_total``, ``rank`` and ``order``.
-    """
-    slotted = df if SLOT in df.columns else with_slots(df.select(*by, *order), order, rows)
-    first, inside = F.col("rows_before"), F.col("rows_inside")
-    in_slot = F.filter(F.array_distinct(ranks(F.col("rows_total"))), lambda r: r.between(first, first + inside - 1))
-    offsets = _slot_offsets(slotted, {"rows": F.lit(1)}, by)
-    wanted = materialize(offsets.withColumn("ranks", in_slot).where(F.size("ranks") > 0))
-    if fits_broadcast(wanted):
-        wanted = F.broadcast(wanted)
-
-    slot = [*by, SLOT]
-    tallies = join_groups(slotted, wanted.select(*slot), slot).groupBy(*slot, *order).count()
-    counted = tallies.withColumn("_through", F.sum("count").over(Window.partitionBy(*slot).orderBy(*order)))
-    end = first + F.col("_through")
-    return (
-        join_groups(counted, wanted, slot)
-        .withColumn("rank", F.explode("ranks"))
-        .where(F.col("rank").between(end - F.col("count"), end - 1))
-        .select(*by, "rows_total", "rank", *order)
+    value, edges = F.col("value"), F.col("edges")
+    cells = cells.where(value.isNotNull() & ~F.isnan(value))
+    margin = 3 / SKETCH_ACCURACY
+    limits = [min(max(share + side * margin, 0.0), 1.0) for share in sorted(shares.values()) for side in (-1, 1)]
+    bands = cells.groupBy(*by).agg(
+        F.count("*").alias("n"), F.percentile_approx(value, limits, SKETCH_ACCURACY).alias("edges")
+    )
+    moved = F.greatest(
+        edges[0], *(F.when(value >= edges[low], F.least(value, edges[low + 1])) for low in range(0, len(limits), 2))
     )
+    # With few values a band may be narrower than the gap between a quantile's two neighbours.
+    kept = F.when(F.col("n") < 2 * SKETCH_ACCURACY, value).otherwise(moved)
+    # The bands are one row per column of a table, whatever its length.
+    tallies = cells.join(F.broadcast(bands), list(by)).groupBy(*by, kept.alias("value")).count()
+    ranked = running_totals(tallies, ["value"], {"rows": F.col("count")}, by)
+
+    quantiles = []
+    for name, share in shares.items():
+        place = (F.col("rows_total") - 1) * share
+        low = F.max(F.when(F.col("rows_before") <= F.floor(place), value))
+        high = F.max(F.when(F.col("rows_before") <= F.ceil(place), value))
+        weight = place - F.floor(place)
+        quantiles.append(F.when(low == high, low).otherwise(low * (1 - weight) + high * weight).alias(name))
+    return ranked.groupBy(*by, "rows_total").agg(*quantiles).drop("rows_total")

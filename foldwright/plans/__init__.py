@@ -1,6 +1,6 @@
 """The batch jobs.
 
 Each takes a session and the folder of the input tables and returns its result as a DataFrame. Jobs that store
-something also take ``output_dir``; without it they write to a new folder below ``spark.checkpoint.dir``.
+something also take ``output_dir`` and write to a new run folder there, or else below ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results in plain single-machine SQL (DuckDB), for the tests to compare.
 """

@@ -1,122 +1,293 @@
-"""Judging models by their out-of-fold scores, and training runs by their logs."""
+"""Judging models by their out-of-fold scores, and training runs by their logs.
 
+Scores and epochs may be written again, and the latest write counts even if it is unusable. It is picked with
+``max_by`` rather than a window, because an aggregate shrinks a much-rewritten key before the shuffle. A usable score
+lies in [0, 1]; Spark orders NaN above every number, so that range leaves it out.
+"""
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from foldwright.functions.lesion_features import SHAPE, derive
-from foldwright.functions.values import cross_entropy, is_probability
-from foldwright.operators import metrics
-from foldwright.operators.folds import FOLDS, snake_folds
-from foldwright.operators.history import mark_improvements, rank_runs
-from foldwright.operators.metrics import MIN_TPR
-from foldwright.operators.records import latest_epochs, latest_oof_scores, usable_oof_scores
-from foldwright.operators.sampling import Balance
-from foldwright.schemas import MEASURES
-from foldwright.sources.tables import read_table
-from foldwright.workspace import local_frame, materialize
-
-
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = usable_oof_scores(read_table(spark, data_dir, "oof_scores"))
-    return materialize(usable.select("model", "fold", "target", F.col("oof_preds").alias("score")))
+from foldwright.operators.joins import skew_safe_join
+from foldwright.operators.metrics import MIN_TPR, cross_entropy, miss_limit, partial_auc
+from foldwright.operators.ordering import running_totals
+from foldwright.plans.training_sets import FOLDS, Balance, snake_folds
+from foldwright.sources.schemas import MEASURES
+from foldwright.sources.storage import ensure_checkpoint_dir
 
 
 def pauc_by_model(spark: SparkSession, data_dir: str, min_tpr: float = MIN_TPR) -> DataFrame:
     """The main metric: each model's partial AUC above a sensitivity floor, next to its full AUC.
 
-    ``dropped`` counts lesions whose latest score is no probability.
+    ``dropped`` counts lesions whose latest score is no probability. ``scaled_pauc`` is on the scale of the full AUC,
+    where chance is 0.5 and a perfect ranking 1 (McClish, 1989).
     """
-    scaled = metrics.rescale_pauc(F.col("pauc"), min_tpr).alias("scaled_pauc")
-    latest = latest_oof_scores(read_table(spark, data_dir, "oof_scores"))
-    scores = materialize(latest.select("model", "target", F.col("oof_preds").alias("score")))
-    dropped = scores.groupBy("model").agg(F.count_if(~is_probability("score")).alias("dropped"))
-    areas = metrics.partial_auc(scores.where(is_probability("score")), by=["model"], min_tpr=min_tpr)
-    report = dropped.join(areas, "model", "left").fillna(0, ["n", "positives"])
-    return report.select("model", "n", "positives", "dropped", "pauc", "auc", scaled)
+    perfect = miss_limit(min_tpr)
+    chance = perfect * perfect / 2
+    ensure_checkpoint_dir(spark)
+    scores = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(F.max_by("target", "written_at").alias("target"), F.max_by("oof_preds", "written_at").alias("score"))
+        .drop("image_id")
+        .checkpoint()
+    )
+    areas = partial_auc(scores.where(F.col("score").between(0, 1)), by=["model"], min_tpr=min_tpr)
+    return (
+        scores.groupBy("model")
+        .agg(F.count("*").alias("lesions"))
+        .join(areas, "model", "left")
+        .fillna({"n": 0, "positives": 0})
+        .withColumn("dropped", F.col("lesions") - F.col("n"))
+        .withColumn("scaled_pauc", 0.5 + 0.5 * (F.col("pauc") - chance) / (perfect - chance))
+        .select("model", "n", "positives", "dropped", "pauc", "auc", "scaled_pauc")
+    )
 
 
 def pauc_by_fold(spark: SparkSession, data_dir: str, min_tpr: float = MIN_TPR) -> DataFrame:
     """Show how stable each model is: its partial AUC per fold, their mean, and the value over all folds pooled."""
-    areas = metrics.fold_and_pooled_pauc(_scores(spark, data_dir), by=["model"], min_tpr=min_tpr)
-    model, pooled = Window.partitionBy("model"), F.col("fold").isNull()
-    across_folds = {
-        "mean_fold_pauc": F.avg(F.when(~pooled, F.col("pauc"))).over(model),
-        "pooled_pauc": F.max(F.when(pooled, F.col("pauc"))).over(model),
-    }
-    return areas.drop("auc").withColumns(across_folds).where(~pooled)
+    ensure_checkpoint_dir(spark)
+    scores = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(*(F.max_by(name, "written_at").alias(name) for name in ("fold", "target", "oof_preds")))
+        .where(F.col("oof_preds").between(0, 1))
+        .drop("image_id")
+        .checkpoint()
+    )
+    # Every score counts for its own fold and for the pool of all folds, which a null fold stands for.
+    scopes = scores.withColumn("fold", F.explode(F.array("fold", F.lit(None))))
+    own_model, pooled = Window.partitionBy("model"), F.col("fold").isNull()
+    return (
+        partial_auc(scopes, score="oof_preds", by=["model", "fold"], min_tpr=min_tpr)
+        .withColumn("mean_fold_pauc", F.avg(F.when(~pooled, F.col("pauc"))).over(own_model))
+        .withColumn("pooled_pauc", F.max(F.when(pooled, F.col("pauc"))).over(own_model))
+        .where(~pooled)
+        .drop("auc")
+    )
 
 
 def approx_pauc(spark: SparkSession, data_dir: str, min_tpr: float = MIN_TPR, error: float = 0.001) -> DataFrame:
     """Estimate each model's partial AUC to within ``error``, without ranking the scores."""
-    areas = metrics.estimate_partial_auc(_scores(spark, data_dir), by=["model"], min_tpr=min_tpr, error=error)
+    ensure_checkpoint_dir(spark)
+    scores = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(F.max_by("target", "written_at").alias("target"), F.max_by("oof_preds", "written_at").alias("score"))
+        .where(F.col("score").between(0, 1))
+        .drop("image_id")
+        .checkpoint()
+    )
+    areas = partial_auc(scores, by=["model"], min_tpr=min_tpr, error=error)
     return areas.select("model", "n", "positives", F.col("pauc").alias("pauc_estimate"))
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each model's whole ROC curve as specificity over miss rate, the form the partial AUC is measured on."""
-    usable = usable_oof_scores(read_table(spark, data_dir, "oof_scores"))
-    return metrics.roc_curve(usable, score="oof_preds", by=["model"])
+    """List each model's whole ROC curve as specificity over miss rate, the form the partial AUC is measured on.
+
+    There is one point per distinct score, with the shares of positives and of negatives that score at most as much.
+    """
+    tallies = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(F.max_by("target", "written_at").alias("target"), F.max_by("oof_preds", "written_at").alias("score"))
+        .where(F.col("score").between(0, 1))
+        .groupBy("model", "score")
+        .agg(F.count_if(F.col("target") == 1).alias("positives"), F.count_if(F.col("target") == 0).alias("negatives"))
+    )
+    positives, negatives = F.col("positives"), F.col("negatives")
+    steps = running_totals(tallies, ["score"], {"positives": positives, "negatives": negatives}, by=["model"])
+    return steps.select(
+        "model",
+        "score",
+        positives,
+        negatives,
+        F.try_divide(F.col("positives_before") + positives, "positives_total").alias("miss_rate"),
+        F.try_divide(F.col("negatives_before") + negatives, "negatives_total").alias("specificity"),
+    )
 
 
 def tpr_at_fpr(spark: SparkSession, data_dir: str, max_fpr: float = 0.2) -> DataFrame:
-    """Report the share of malignant lesions each model finds when it may flag ``max_fpr`` of the benign ones."""
-    usable = usable_oof_scores(read_table(spark, data_dir, "oof_scores"))
-    return metrics.sensitivity_at(usable, max_fpr, score="oof_preds", by=["model"])
+    """Report the share of malignant lesions each model finds when it may flag ``max_fpr`` of the benign ones.
+
+    That is the height of the ROC curve there, and the greatest one where the curve is vertical.
+    """
+    if not 0 <= max_fpr <= 1:
+        raise ValueError(f"the false positive rate must lie in [0, 1], not {max_fpr}")
+    tallies = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(F.max_by("target", "written_at").alias("target"), F.max_by("oof_preds", "written_at").alias("score"))
+        .where(F.col("score").between(0, 1))
+        .groupBy("model", "score")
+        .agg(F.count_if(F.col("target") == 1).alias("positives"), F.count_if(F.col("target") == 0).alias("negatives"))
+    )
+    positives, negatives = F.col("positives"), F.col("negatives")
+    steps = running_totals(tallies, [F.desc("score")], {"positives": positives, "negatives": negatives}, by=["model"])
+
+    # In decimals, so that a point which lies exactly on the rate counts as reached.
+    allowance = F.col("negatives_total") * F.lit(max_fpr).cast("decimal(13, 12)") - F.col("negatives_before")
+    reached_share = F.least(F.try_divide(allowance.cast("double"), negatives), F.lit(1.0))
+    height = F.try_divide(F.col("positives_before") + positives * reached_share, "positives_total")
+    return steps.groupBy("model").agg(
+        F.sum(positives).alias("positives"),
+        F.sum(negatives).alias("negatives"),
+        F.max(F.when((allowance >= 0) & (F.col("negatives_total") > 0), height)).alias("tpr"),
+    )
 
 
 def log_loss_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's mean binary cross-entropy per fold and over all its lesions."""
-    usable = usable_oof_scores(read_table(spark, data_dir, "oof_scores"))
-    folds = usable.groupBy("model", "fold").agg(
-        F.count("*").alias("n"), F.avg(cross_entropy("target", "oof_preds")).alias("log_loss")
+    folds = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(*(F.max_by(name, "written_at").alias(name) for name in ("fold", "target", "oof_preds")))
+        .where(F.col("oof_preds").between(0, 1))
+        .groupBy("model", "fold")
+        .agg(F.count("*").alias("n"), F.avg(cross_entropy(F.col("target"), F.col("oof_preds"))).alias("log_loss"))
     )
-    model = Window.partitionBy("model")
-    overall = F.sum(F.col("log_loss") * F.col("n")).over(model) / F.sum("n").over(model)
+    own_model = Window.partitionBy("model")
+    overall = F.sum(F.col("log_loss") * F.col("n")).over(own_model) / F.sum("n").over(own_model)
     return folds.withColumn("model_log_loss", overall)
 
 
 def soft_label_metrics(spark: SparkSession, data_dir: str, balance: Balance = Balance()) -> DataFrame:
     """Score each model against the soft training labels, by which suspicious benign lesions are slightly positive."""
-    labels = read_table(spark, data_dir, "train_metadata").select("image_id", balance.soft_label().alias("label"))
-    usable = usable_oof_scores(read_table(spark, data_dir, "oof_scores"))
-    scores = materialize(usable.join(labels, "image_id").select("model", "label", "oof_preds"))
-    report = metrics.pauc_and_log_loss(scores, "label", "oof_preds", ["model"])
-    return report.select("model", "n", F.col("log_loss").alias("soft_log_loss"), "pauc")
+    ensure_checkpoint_dir(spark)
+    biopsy = F.col("iddx_2").isNotNull()
+    soft_label = (
+        F.when(F.col("target") == 1, 1.0)
+        .when(biopsy & (F.col("iddx_1") == "Indeterminate"), balance.indeterminate_label)
+        .when(biopsy, balance.biopsied_label)
+        .when(F.col("lesion_id").isNotNull(), balance.tagged_label)
+        .otherwise(0.0)
+    )
+    labels = spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", soft_label.alias("label"))
+    scores = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(F.max_by("oof_preds", "written_at").alias("score"))
+        .where(F.col("score").between(0, 1))
+        .join(labels, "image_id")
+        .drop("image_id")
+        .checkpoint()
+    )
+    losses = scores.groupBy("model").agg(F.avg(cross_entropy(F.col("label"), F.col("score"))).alias("soft_log_loss"))
+    areas = partial_auc(scores, label="label", by=["model"])
+    return areas.join(losses, "model").select("model", "n", "soft_log_loss", "pauc")
 
 
 def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each model's scores as a submission: it must cover exactly the labelled lesions with probabilities."""
-    submitted = latest_oof_scores(read_table(spark, data_dir, "oof_scores"))
-    return metrics.grade_submissions(submitted, read_table(spark, data_dir, "train_metadata"), "oof_preds", "model")
+    """Grade each model's scores as a submission: it must cover exactly the labelled lesions with probabilities.
+
+    Only a flawless submission gets its partial AUC.
+    """
+    ensure_checkpoint_dir(spark)
+    truth = spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", "target")
+    submitted = spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+    prediction_type = submitted.schema["oof_preds"].dataType
+    if not isinstance(prediction_type, NumericType):
+        raise TypeError(f"oof_preds must be numeric, not {prediction_type.simpleString()}")
+
+    matched = (
+        submitted.groupBy("model", "image_id")
+        .agg(F.max_by("oof_preds", "written_at").alias("score"))
+        .join(truth, "image_id", "left")
+        .drop("image_id")
+        .checkpoint()
+    )
+    known, usable = F.col("target").isNotNull(), F.col("score").between(0, 1)
+    checks = matched.groupBy("model").agg(
+        F.count("*").alias("n_rows"),
+        (truth.count() - F.count_if(known)).alias("missing_ids"),
+        F.count_if(~known).alias("unknown_ids"),
+        (F.count("*") - F.count_if(usable)).alias("bad_scores"),
+    )
+    areas = partial_auc(matched.where(known & usable), by=["model"]).select("model", "pauc")
+    return (
+        checks.withColumn("valid", F.greatest("missing_ids", "unknown_ids", "bad_scores") == 0)
+        .join(areas, "model", "left")
+        .withColumn("pauc", F.when(F.col("valid"), F.col("pauc")))
+    )
 
 
 def feature_pauc_by_fold(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Screen single features as classifiers: the partial AUC of each measure, and of shape complexity, per fold."""
+    lesions = snake_folds(spark.read.parquet(f"{data_dir}/train_metadata.parquet"), folds)
+
     features = [*MEASURES, "shape_complexity_index"]
-    lesions = snake_folds(read_table(spark, data_dir, "train_metadata"), folds).withColumns(derive(SHAPE))
-    values = lesions.select("fold", "target", F.posexplode(F.array(*features)).alias("feature_no", "score"))
-    areas = metrics.partial_auc(values.where(F.col("score").isNotNull()), by=["feature_no", "fold"])
-    pairs = [(number, name, fold) for number, name in enumerate(features) for fold in range(folds)]
-    report = local_frame(spark, pairs, "feature_no int, feature string, fold int")
-    report = report.join(areas, ["feature_no", "fold"], "left").fillna(0, ["n", "positives"])
-    return report.select("feature", "fold", "n", "positives", "pauc")
+    compactness = F.try_divide("tbp_lv_areamm2", F.col("tbp_lv_perimetermm") ** 2)
+    values = (
+        lesions.withColumn(features[-1], F.col("tbp_lv_norm_border") + F.col("tbp_lv_symm_2axis") + compactness)
+        .select("fold", "target", F.posexplode(F.array(*features)).alias("feature_no", "score"))
+        .dropna(subset="score")
+    )
+    return (
+        spark.createDataFrame(pa.table({"feature_no": range(len(features)), "feature": features}))
+        .withColumn("fold", F.explode(F.lit(list(range(folds)))))
+        .join(partial_auc(values, by=["feature_no", "fold"]), ["feature_no", "fold"], "left")
+        .fillna({"n": 0, "positives": 0})
+        .select("feature", "fold", "n", "positives", "pauc")
+    )
 
 
 def epoch_improvement_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark in the training logs each epoch that improved validation, and the epoch whose model was kept."""
-    epochs = latest_epochs(read_table(spark, data_dir, "epoch_history"))
-    return mark_improvements(epochs.select("run_id", "fold", "epoch", "valid_pauc"))
+    """Mark in the training logs each epoch that improved validation, and the epoch whose model was kept.
+
+    A tie counts as an improvement, and the last improvement is the one kept.
+    """
+    epochs = (
+        spark.read.parquet(f"{data_dir}/epoch_history.parquet")
+        .groupBy("run_id", "fold", "epoch")
+        .agg(F.max_by(F.nanvl("valid_pauc", F.lit(None)), "logged_at").alias("valid_pauc"))
+    )
+    # A window spans the distinct epochs of one training, however often these were logged.
+    training = Window.partitionBy("run_id", "fold")
+    earlier_epochs = training.orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    pauc = F.col("valid_pauc")
+    last_improved = F.max(F.when(F.col("improved"), F.col("epoch"))).over(training)
+    return (
+        epochs.withColumn("best_before", F.max(pauc).over(earlier_epochs))
+        .withColumn("improved", pauc.isNotNull() & (F.col("best_before").isNull() | (pauc >= F.col("best_before"))))
+        .withColumn("is_best", F.col("epoch").eqNullSafe(last_improved))
+    )
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the training runs by the mean over folds of their best validation partial AUC."""
-    return rank_runs(latest_epochs(read_table(spark, data_dir, "epoch_history")))
+    """Rank the training runs by the mean over folds of their best validation partial AUC. Tied runs share a place."""
+    ensure_checkpoint_dir(spark)
+    runs = (
+        spark.read.parquet(f"{data_dir}/epoch_history.parquet")
+        .groupBy("run_id", "fold", "epoch")
+        .agg(F.max_by(F.nanvl("valid_pauc", F.lit(None)), "logged_at").alias("valid_pauc"))
+        .groupBy("run_id", "fold")
+        .agg(F.count("*").alias("epochs"), F.max("valid_pauc").alias("best"))
+        .groupBy("run_id")
+        .agg(
+            F.sum("epochs").alias("epochs_logged"),
+            F.count("best").cast("int").alias("folds_scored"),
+            F.round(F.avg("best"), 9).alias("cv_pauc"),
+            F.min("best").alias("worst_fold_pauc"),
+        )
+        .checkpoint()
+    )
+    ties = runs.where(F.col("cv_pauc").isNotNull()).groupBy("cv_pauc").count()
+    places = running_totals(ties, [F.desc("cv_pauc")], {"runs": F.col("count")}).select(
+        "cv_pauc", (F.col("runs_before") + 1).alias("place")
+    )
+    return skew_safe_join(runs, places, ["cv_pauc"], spread_by=["run_id"])
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate each model's mean loss, partial AUC and learning rate by epoch, to see where it starts to overfit."""
-    epochs = latest_epochs(read_table(spark, data_dir, "epoch_history"))
-    figures = ("train_loss", "valid_loss", "train_pauc", "valid_pauc", "lr")
-    return epochs.groupBy("model", "epoch").agg(
-        F.count("*").alias("trainings"), *(F.avg(name).alias(name) for name in figures)
+    figures = ["train_loss", "valid_loss", "train_pauc", "valid_pauc", "lr"]
+    return (
+        spark.read.parquet(f"{data_dir}/epoch_history.parquet")
+        .replace(float("nan"), None, subset=figures)
+        .groupBy("run_id", "fold", "epoch")
+        .agg(*(F.max_by(name, "logged_at").alias(name) for name in ("model", *figures)))
+        .groupBy("model", "epoch")
+        .agg(F.count("*").alias("trainings"), *(F.avg(name).alias(name) for name in figures))
     )

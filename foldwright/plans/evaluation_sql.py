@@ -11,7 +11,7 @@ from foldwright.plans.common_sql import (
     roc_steps,
     union_all,
 )
-from foldwright.schemas import MEASURES
+from foldwright.sources.schemas import MEASURES
 
 LOSS = """-(
     target * CASE WHEN score > 0 THEN greatest(ln(score), -100) ELSE -100 END

@@ -1,80 +1,103 @@
 """Outside data: the earlier yearly cohorts and the public archive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.operators.encoding import apply_codes, fit_codes
-from foldwright.operators.joins import attach
-from foldwright.operators.records import merge_duplicates
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import SPLITS, read_lesions, read_table
+from foldwright.operators.joins import skew_safe_join
+from foldwright.operators.ordering import running_totals
+from foldwright.sources.storage import new_run_folder
 
+# The storage shard under which a cohort files its known duplicates.
 DUPLICATE_SHARD = -1
 
 
-def cohort_source() -> Column:
-    return F.concat(F.lit("cohort_"), "cohort").alias("source")
-
-
 def external_training_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the current lesions together with the earlier cohorts' images, except those marked as duplicates.
 
     Stores ``training_list``.
     """
-    person = ("patient_id", "sex", "age_approx", "anatom_site_general")
-    current = read_table(spark, data_dir, "train_metadata").selectExpr(
-        "'current' AS source", "image_id", *person, "iddx_full AS diagnosis", "target"
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    cohorts = spark.read.parquet(f"{data_dir}/prior_cohorts.parquet")
+
+    person = ["patient_id", "sex", "age_approx", "anatom_site_general"]
+    current = train.select(
+        F.lit("current").alias("source"), "image_id", *person, F.col("iddx_full").alias("diagnosis"), "target"
     )
-    cohorts = read_table(spark, data_dir, "prior_cohorts").where(~F.col("tfrecord").eqNullSafe(DUPLICATE_SHARD))
-    earlier = cohorts.select(
-        cohort_source(),
+    earlier = cohorts.where(~F.col("tfrecord").eqNullSafe(DUPLICATE_SHARD)).select(
+        F.concat(F.lit("cohort_"), "cohort").alias("source"),
         F.col("image_name").alias("image_id"),
         *person,
         "diagnosis",
         "target",
-        F.expr("concat(cohort, '/', image_name, '.jpg') AS filepath"),
+        F.concat("cohort", F.lit("/"), "image_name", F.lit(".jpg")).alias("filepath"),
     )
-    combined = current.unionByName(earlier, allowMissingColumns=True)
-    return Outputs(spark, output_dir).write_table("training_list", combined)
+    combined = current.unionByName(earlier, allowMissingColumns=True).replace(float("nan"), None, subset=["age_approx"])
+    combined.write.parquet(f"{run}/training_list")
+    return spark.read.parquet(f"{run}/training_list")
 
 
 def archive_deduplication(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the archive's exact copies and its records of one lesion under several ids, counting them.
 
-    Stores ``archive``.
+    A group of duplicates keeps its lowest id. Stores ``archive``.
     """
-    cleaned = merge_duplicates(read_table(spark, data_dir, "archive_metadata"), key="image_id", identity="lesion_id")
-    return Outputs(spark, output_dir).write_table("archive", cleaned)
+    run = new_run_folder(spark, output_dir)
+    archive = spark.read.parquet(f"{data_dir}/archive_metadata.parquet")
+
+    record = [name for name in archive.columns if name != "image_id"]
+    # Without a lesion id, nothing shows that equal records under different image ids are the same lesion.
+    distinguishing_id = F.when(F.col("lesion_id").isNull(), F.col("image_id"))
+    cleaned = (
+        archive.replace(float("nan"), None, subset=["age_approx"])
+        .groupBy(*record, distinguishing_id)
+        .agg(F.min("image_id").alias("image_id"), F.count("*").alias("copies"))
+        .select("image_id", *record, "copies")
+    )
+    cleaned.write.parquet(f"{run}/archive")
+    return spark.read.parquet(f"{run}/archive")
 
 
 def archive_label_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number the archive's verdicts for multi-class training; a missing verdict is the class 'unknown'.
+    """Number the archive's verdicts in sorted order for multi-class training; a missing one is the class 'unknown'.
 
     Stores ``label_codes``.
     """
-    label = F.coalesce("benign_malignant", F.lit("unknown")).alias("label")
-    labelled = read_table(spark, data_dir, "archive_metadata").select("image_id", label)
-    codes = Outputs(spark, output_dir).write_table("label_codes", fit_codes(labelled, ["label"]))
-    return apply_codes(labelled, codes, {"label": "class_code"})
+    run = new_run_folder(spark, output_dir)
+    labelled = spark.read.parquet(f"{data_dir}/archive_metadata.parquet").select(
+        "image_id", F.coalesce("benign_malignant", F.lit("unknown")).alias("label")
+    )
+    codes = running_totals(labelled.select("label").distinct(), ["label"]).select(
+        "label", F.col("rows_before").cast("int").alias("class_code")
+    )
+    codes.write.parquet(f"{run}/label_codes")
+    return skew_safe_join(labelled, spark.read.parquet(f"{run}/label_codes"), ["label"], spread_by=["image_id"])
 
 
 def external_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outside images that would leak into validation, because the current data has their id or patient."""
-    lesions = read_lesions(spark, data_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("in_train", F.lit(True))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("in_train", F.lit(False))
+    archive = spark.read.parquet(f"{data_dir}/archive_metadata.parquet").select(
+        F.lit("archive").alias("source"), "image_id", "patient_id"
+    )
+    cohorts = spark.read.parquet(f"{data_dir}/prior_cohorts.parquet").select(
+        F.concat(F.lit("cohort_"), "cohort").alias("source"), F.col("image_name").alias("image_id"), "patient_id"
+    )
 
-    def presence(what: str) -> DataFrame:
-        flags = [F.bool_or(F.col("split") == split).alias(f"{what}_in_{split}") for split in SPLITS]
-        return lesions.groupBy(f"{what}_id").agg(*flags)
+    current = train.unionByName(test, allowMissingColumns=True)
+    in_train, in_test = F.bool_or("in_train"), F.bool_or(~F.col("in_train"))
+    images = current.groupBy("image_id").agg(in_train.alias("image_in_train"), in_test.alias("image_in_test"))
+    patients = current.groupBy("patient_id").agg(in_train.alias("patient_in_train"), in_test.alias("patient_in_test"))
 
-    archive = read_table(spark, data_dir, "archive_metadata").select(F.lit("archive"), "image_id", "patient_id")
-    cohorts = read_table(spark, data_dir, "prior_cohorts").select(cohort_source(), "image_name", "patient_id")
-    image_flags, patient_flags = ([f"{what}_in_{split}" for split in SPLITS] for what in ("image", "patient"))
+    flags = ["image_in_train", "image_in_test", "patient_in_train", "patient_in_test"]
+    outside = archive.unionByName(cohorts).distinct()
     return (
-        attach(archive.union(cohorts).toDF("source", "image_id", "patient_id"), presence("patient"), ["patient_id"])
+        skew_safe_join(outside, patients, ["patient_id"], spread_by=["image_id"])
         .groupBy("source", "image_id")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in patient_flags))
-        .join(presence("image"), "image_id", "left")
-        .fillna(False)
-        .where(F.greatest(*image_flags, *patient_flags))
-        .select("source", "image_id", *image_flags, *patient_flags)
+        .agg(*(F.bool_or(flag).alias(flag) for flag in ("patient_in_train", "patient_in_test")))
+        .join(images, "image_id", "left")
+        .fillna(False, subset=flags)
+        .where(F.greatest(*flags))
+        .select("source", "image_id", *flags)
     )

@@ -1,60 +1,206 @@
-"""Deriving and encoding the features that trees and networks are trained on."""
+"""Deriving and encoding the features that trees and networks are trained on.
 
-from collections.abc import Mapping
+Whatever is fitted here (medians, category codes, the vocabulary) is stored, so that new lesions can be encoded alike.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions import lesion_features
-from foldwright.operators import encoding
-from foldwright.operators.encoding import CODE_COLUMNS, TREE_FEATURES, TreeEncoder, Vocabulary
-from foldwright.schemas import MEASURES
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_lesions, read_table
+from foldwright.operators.joins import skew_safe_join
+from foldwright.operators.ordering import exact_quantiles, running_totals
+from foldwright.sources.schemas import MEASURES, SKEWED_MEASURES
+from foldwright.sources.storage import new_run_folder
+
+# The categories that trees take as numbers, with the name of each one's code.
+CODE_COLUMNS = {
+    "sex": "sex_code",
+    "tbp_tile_type": "tile_type_code",
+    "tbp_lv_location": "location_code",
+    "tbp_lv_location_simple": "location_simple_code",
+    "combined_anatomical_site": "combined_site_code",
+}
+MISSING_CODE, UNSEEN_CODE = -1, -2
+
+# The categories that networks take as indicators, with the prefix of each one's indicator names.
+INDICATOR_PREFIXES = {
+    "anatom_site_general": "site_",
+    "tbp_tile_type": "tile_type_",
+    "tbp_lv_location": "lv_location_",
+    "tbp_lv_location_simple": "lv_location_simple_",
+}
+NULL_NAME = "nan"
+MAX_INDICATORS = 100_000
+
+# The numeric part of a network's metadata vector, in order. The indicators follow it.
+IMAGE_MEASURES = [name for name in MEASURES if name != "age_approx"]
+SCALED_FEATURES = ["age_approx", "sex", "n_images", *IMAGE_MEASURES]
+
+# Per category, the values that have an indicator, in code point order. Null always has one more, the last.
+Vocabulary = dict[str, list[str]]
+
+
+def _finite(formulas: dict[str, Column]) -> list[Column]:
+    """The formulas as named columns that are null, never NaN or infinite, where an input is missing or out of range."""
+    return [F.when(F.abs(value) < float("inf"), value).alias(name) for name, value in formulas.items()]
 
 
-def _derived(lesions: DataFrame, formulas: Mapping[str, str], *others: str) -> DataFrame:
-    return lesions.withColumns(lesion_features.derive(formulas)).select("image_id", *formulas, *others)
+def _shape_columns() -> list[Column]:
+    area, perimeter = F.col("tbp_lv_areamm2"), F.col("tbp_lv_perimetermm")
+    border, symmetry = F.col("tbp_lv_norm_border"), F.col("tbp_lv_symm_2axis")
+    compactness = F.try_divide(area, perimeter * perimeter)
+    return _finite(
+        {
+            "lesion_size_ratio": F.try_divide("tbp_lv_minoraxismm", "clin_size_long_diam_mm"),
+            "lesion_shape_index": compactness,
+            "border_complexity": border + symmetry,
+            "perimeter_to_area_ratio": F.try_divide(perimeter, area),
+            "area_to_perimeter_ratio": F.try_divide(area, perimeter),
+            "symmetry_border_consistency": symmetry * border,
+            "consistency_symmetry_border": F.try_divide(symmetry * border, border + symmetry),
+            "shape_complexity_index": border + symmetry + compactness,
+            "log_lesion_area": F.log(area + 1),
+            "symmetry_perimeter_interaction": symmetry * perimeter,
+            "border_length_ratio": F.try_divide(perimeter, 2 * F.pi() * F.sqrt(area / F.pi())),
+        }
+    )
 
 
 def shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each training lesion's size, outline and symmetry features from its raw measures."""
-    return _derived(read_table(spark, data_dir, "train_metadata"), lesion_features.SHAPE)
+    return spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", *_shape_columns())
+
+
+def _color_columns() -> list[Column]:
+    hue, skin_hue, skin_lightness = F.col("tbp_lv_h"), F.col("tbp_lv_hext"), F.col("tbp_lv_lext")
+    color_spread, lightness_spread = F.col("tbp_lv_color_std_mean"), F.col("tbp_lv_stdl")
+    delta_a, delta_b, delta_l = F.col("tbp_lv_deltaa"), F.col("tbp_lv_deltab"), F.col("tbp_lv_deltal")
+    contrast = delta_a + delta_b + delta_l
+    squared_contrast = delta_a * delta_a + delta_b * delta_b + delta_l * delta_l
+    gap_to_skin = {axis: F.abs(F.col(f"tbp_lv_{axis}") - F.col(f"tbp_lv_{axis}ext")) for axis in "hlab"}
+    return _finite(
+        {
+            "hue_contrast": gap_to_skin["h"],
+            "luminance_contrast": gap_to_skin["l"],
+            "lesion_color_difference": F.sqrt(squared_contrast),
+            "color_uniformity": F.try_divide(color_spread, "tbp_lv_radial_color_std_max"),
+            "lesion_visibility_score": F.col("tbp_lv_deltalbnorm") + F.col("tbp_lv_norm_color"),
+            "color_consistency": F.try_divide(lightness_spread, skin_lightness),
+            "consistency_color": F.try_divide(lightness_spread * skin_lightness, lightness_spread + skin_lightness),
+            "hue_color_std_interaction": hue * color_spread,
+            "color_contrast_index": contrast + F.col("tbp_lv_deltalbnorm"),
+            "mean_hue_difference": (hue + skin_hue) / 2,
+            "std_dev_contrast": F.sqrt(squared_contrast / 3),
+            "overall_color_difference": contrast / 3,
+            "color_variance_ratio": F.try_divide(color_spread, "tbp_lv_stdlext"),
+            "color_range": gap_to_skin["l"] + gap_to_skin["a"] + gap_to_skin["b"],
+        }
+    )
 
 
 def color_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each training lesion's colour features and its contrast to the surrounding skin."""
-    return _derived(read_table(spark, data_dir, "train_metadata"), lesion_features.COLOR)
+    return spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", *_color_columns())
+
+
+def _composite_columns() -> list[Column]:
+    border, symmetry = F.col("tbp_lv_norm_border"), F.col("tbp_lv_symm_2axis")
+    color, color_spread = F.col("tbp_lv_norm_color"), F.col("tbp_lv_color_std_mean")
+    eccentricity, jaggedness = F.col("tbp_lv_eccentricity"), F.col("tbp_lv_area_perim_ratio")
+    return _finite(
+        {
+            "lesion_severity_index": (border + color + eccentricity) / 3,
+            "color_shape_composite_index": (color_spread + jaggedness + symmetry) / 3,
+            "comprehensive_lesion_index": (jaggedness + eccentricity + color + symmetry) / 4,
+            "border_color_interaction": border * color,
+            "size_color_contrast_ratio": F.try_divide("clin_size_long_diam_mm", "tbp_lv_deltalbnorm"),
+            "color_asymmetry_index": F.col("tbp_lv_radial_color_std_max") * symmetry,
+            "shape_color_consistency": eccentricity * color_spread,
+        }
+    )
 
 
 def composite_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the indices that combine a training lesion's colour with its shape and size."""
-    return _derived(read_table(spark, data_dir, "train_metadata"), lesion_features.COMPOSITE)
+    return spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", *_composite_columns())
 
 
-def position_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each training lesion's features of body position and age, and its combined anatomical site."""
-    lesions = encoding.with_combined_site(read_table(spark, data_dir, "train_metadata"))
-    return _derived(lesions, lesion_features.POSITION_AGE, "combined_anatomical_site")
+def _position_age_columns() -> list[Column]:
+    x, y, z = F.col("tbp_lv_x"), F.col("tbp_lv_y"), F.col("tbp_lv_z")
+    age, diameter = F.col("age_approx"), F.col("clin_size_long_diam_mm")
+    area, symmetry = F.col("tbp_lv_areamm2"), F.col("tbp_lv_symm_2axis")
+    distance = F.sqrt(x * x + y * y + z * z)
+    return _finite(
+        {
+            "position_distance_3d": distance,
+            "lesion_orientation_3d": F.atan2(y, x),
+            "volume_approximation_3d": area * distance,
+            "size_age_interaction": diameter * age,
+            "normalized_lesion_size": F.try_divide(diameter, age),
+            "age_normalized_nevi_confidence": F.try_divide("tbp_lv_nevi_confidence", age),
+            "age_size_symmetry_index": age * diameter * symmetry,
+            "index_age_size_symmetry": age * area * symmetry,
+        }
+    )
 
 
-def patient_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each lesion how many images its patient has in the same split, as a count and on a log scale."""
-    counted = encoding.with_patient_counts(read_lesions(spark, data_dir), ["split"])
-    n_images = encoding.scaled_features()["n_images"].alias("n_images")
-    return counted.select("split", "image_id", "patient_id", "patient_images", n_images)
+def position_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive each training lesion's features of body position and age, and its combined anatomical site."""
+    return spark.read.parquet(f"{data_dir}/train_metadata.parquet").select(
+        "image_id",
+        *_position_age_columns(),
+        F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location").alias("combined_anatomical_site"),
+    )
 
 
-def rows_with_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the lesions whose metadata would feed a missing value into a network, and the features at fault."""
-    return encoding.find_missing_features(read_lesions(spark, data_dir), ["split", "image_id"])
+def fit_medians(train: DataFrame) -> DataFrame:
+    """One row per ``measure`` that has any value, with its exact ``median``."""
+    cells = train.select(F.posexplode(F.array(*MEASURES)).alias("measure_no", "value"))
+    medians = exact_quantiles(cells, {"median": 0.5}, by=["measure_no"])
+    return medians.select(F.get(F.lit(list(MEASURES)), "measure_no").alias("measure"), "median").checkpoint()
 
 
 def median_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the missing measures of training and test lesions with the exact training medians. Stores ``medians``."""
-    medians = encoding.fit_medians(read_table(spark, data_dir, "train_metadata"))
-    Outputs(spark, output_dir).write_document("medians", medians)
-    return encoding.fill_missing(read_lesions(spark, data_dir), medians).selectExpr("split", "image_id", *MEASURES)
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+
+    medians = fit_medians(train)
+    medians.write.parquet(f"{run}/medians")
+    return (
+        train.unionByName(test, allowMissingColumns=True)
+        .select("split", "image_id", *MEASURES)
+        .replace(float("nan"), None)
+        .fillna(dict(medians.collect()))
+    )
+
+
+def fit_category_codes(train: DataFrame) -> DataFrame:
+    """Number each category's distinct values from 0 in code point order: ``column_name``, ``value``, ``code``."""
+    values = (
+        train.withColumn("combined_anatomical_site", F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location"))
+        .unpivot([], list(CODE_COLUMNS), "column_name", "value")
+        .dropna()
+        .distinct()
+    )
+    numbered = running_totals(values, ["value"], by=["column_name"])
+    return numbered.select("column_name", "value", F.col("rows_before").cast("int").alias("code")).checkpoint()
+
+
+def encode_categories(lesions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace each category by its code: -1 for null, -2 for a value that ``codes`` lacks."""
+    coded = lesions.withColumn(
+        "combined_anatomical_site", F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location")
+    )
+    for category, code in CODE_COLUMNS.items():
+        known = codes.where(F.col("column_name") == category).select("value", "code").toDF(category, code)
+        fallback = F.when(F.col(category).isNull(), MISSING_CODE).otherwise(UNSEEN_CODE)
+        coded = skew_safe_join(coded, known, [category], spread_by=["image_id"])
+        coded = coded.withColumn(code, F.coalesce(code, fallback)).drop(category)
+    return coded
 
 
 def ordinal_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,10 +208,25 @@ def ordinal_encoding(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Stores ``category_codes``.
     """
-    lesions = encoding.with_combined_site(read_lesions(spark, data_dir)).select("split", "image_id", *CODE_COLUMNS)
-    codes = encoding.fit_codes(lesions.where(F.col("split") == "train"), CODE_COLUMNS)
-    codes = Outputs(spark, output_dir).write_table("category_codes", codes)
-    return encoding.apply_codes(lesions, codes, CODE_COLUMNS).drop(*CODE_COLUMNS)
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+
+    codes = fit_category_codes(train)
+    codes.write.parquet(f"{run}/category_codes")
+    lesions = train.unionByName(test, allowMissingColumns=True).select("split", "image_id", "sex", *INDICATOR_PREFIXES)
+    return encode_categories(lesions, codes).select("split", "image_id", *CODE_COLUMNS.values())
+
+
+def encode_tree_features(lesions: DataFrame, keys: Sequence[str], medians: DataFrame, codes: DataFrame) -> DataFrame:
+    """``keys`` and the trees' inputs: measures filled with ``medians``, features derived from them, category codes."""
+    filled = (
+        encode_categories(lesions, codes)
+        .replace(float("nan"), None, subset=list(MEASURES))
+        .fillna(dict(medians.collect()))
+    )
+    derived = [*_shape_columns(), *_color_columns(), *_composite_columns(), *_position_age_columns()]
+    return filled.select(*keys, *MEASURES, *derived, *CODE_COLUMNS.values())
 
 
 def tree_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,21 +234,92 @@ def tree_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Stores ``tree_features``, ``medians`` and ``category_codes``. Only training rows shape the last two.
     """
-    outputs = Outputs(spark, output_dir)
-    encoder = TreeEncoder.fit(read_table(spark, data_dir, "train_metadata"))
-    encoder.save(outputs)
-    table = encoder.transform(read_lesions(spark, data_dir))
-    return outputs.write_table("tree_features", table.selectExpr("split", "image_id", "target", *TREE_FEATURES))
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+
+    medians, codes = fit_medians(train), fit_category_codes(train)
+    medians.write.parquet(f"{run}/medians")
+    codes.write.parquet(f"{run}/category_codes")
+    lesions = train.unionByName(test, allowMissingColumns=True)
+    encode_tree_features(lesions, ["split", "image_id", "target"], medians, codes).write.parquet(f"{run}/tree_features")
+    return spark.read.parquet(f"{run}/tree_features")
+
+
+def patient_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach to each lesion how many images its patient has in the same split, as a count and on a log scale."""
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+
+    lesions = train.unionByName(test, allowMissingColumns=True).select("split", "image_id", "patient_id")
+    counts = lesions.groupBy("split", "patient_id").agg(F.count("*").alias("patient_images"))
+    counted = skew_safe_join(lesions, counts, ["split", "patient_id"], spread_by=["image_id"])
+    return counted.withColumn("n_images", F.log1p("patient_images"))
+
+
+def fit_vocabulary(lesions: DataFrame) -> Vocabulary:
+    """The distinct values of the indicator categories. More than a dense vector can hold fail the job."""
+    values = lesions.unpivot([], list(INDICATOR_PREFIXES), "category", "value").dropna().distinct()
+    found = values.take(MAX_INDICATORS + 1)
+    if len(found) > MAX_INDICATORS:
+        raise ValueError(f"the categories have more than {MAX_INDICATORS} values, too many for indicators")
+    return {name: sorted(row.value for row in found if row.category == name) for name in INDICATOR_PREFIXES}
+
+
+def indicator_names(vocabulary: Vocabulary) -> list[str]:
+    """The name of every indicator, in the order of the vector."""
+    return [prefix + value for name, prefix in INDICATOR_PREFIXES.items() for value in (*vocabulary[name], NULL_NAME)]
+
+
+def _indicators(vocabulary: Vocabulary) -> Column:
+    """An array of flags with one true per category, or none for a value that the vocabulary lacks."""
+    blocks = []
+    for name in INDICATOR_PREFIXES:
+        entries = F.lit([*vocabulary[name], None]).cast("array<string>")
+        blocks.append(F.transform(entries, F.col(name).eqNullSafe))
+    return F.concat(*blocks)
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand four categories into indicators over one vocabulary for training and test data. Stores ``vocabulary``."""
-    lesions = read_lesions(spark, data_dir)
-    vocabulary = Vocabulary.fit(lesions)
-    entries = [{"position": position, "name": name} for position, name in enumerate(vocabulary.names())]
-    Outputs(spark, output_dir).write_document("vocabulary", entries)
-    active = F.array(*encoding.indicator_names())
-    return lesions.select("split", "image_id", vocabulary.indicators().alias("indicators"), active.alias("active"))
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+    lesions = train.unionByName(test, allowMissingColumns=True)
+
+    vocabulary = fit_vocabulary(lesions)
+    names = indicator_names(vocabulary)
+    spark.createDataFrame(pa.table({"position": range(len(names)), "name": names})).write.parquet(f"{run}/vocabulary")
+    active = [
+        F.concat(F.lit(prefix), F.coalesce(name, F.lit(NULL_NAME))) for name, prefix in INDICATOR_PREFIXES.items()
+    ]
+    return lesions.select(
+        "split",
+        "image_id",
+        _indicators(vocabulary).cast("array<int>").alias("indicators"),
+        F.array(*active).alias("active"),
+    )
+
+
+def encode_metadata(
+    lesions: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, missing: float | None = 0.0
+) -> DataFrame:
+    """``keys`` and ``meta``: ``SCALED_FEATURES``, with ``missing`` in their gaps, and then the indicators.
+
+    A patient's images are counted per ``split`` if that is one of the keys.
+    """
+    patient = ["split", "patient_id"] if "split" in keys else ["patient_id"]
+    counts = lesions.groupBy(*patient).agg(F.count("*").alias("patient_images"))
+    numbers = F.array(
+        F.coalesce(F.nanvl("age_approx", F.lit(None)) / 90, F.lit(0.0)),
+        F.when(F.col("sex") == "male", 1.0).when(F.col("sex") == "female", 0.0).otherwise(-1.0),
+        F.log1p("patient_images"),
+        # log1p is null from -1 down, so failure codes drop out.
+        *(F.log1p(name) if name in SKEWED_MEASURES else name for name in IMAGE_MEASURES),
+    )
+    filled = F.transform(numbers, lambda number: F.coalesce(F.nanvl(number, F.lit(None)), F.lit(missing)))
+    meta = F.concat(filled, _indicators(vocabulary).cast("array<double>"))
+    return skew_safe_join(lesions, counts, patient, spread_by=["image_id"]).select(*keys, meta.alias("meta"))
 
 
 def meta_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,9 +327,39 @@ def meta_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Stores ``vectors`` and their ``feature_names``.
     """
-    outputs = Outputs(spark, output_dir)
-    lesions = read_lesions(spark, data_dir)
-    vocabulary = Vocabulary.fit(lesions)
-    outputs.write_document("feature_names", vocabulary.vector_names())
-    counted = encoding.with_patient_counts(lesions, ["split"])
-    return outputs.write_table("vectors", counted.select("split", "image_id", vocabulary.vector().alias("features")))
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+    lesions = train.unionByName(test, allowMissingColumns=True)
+
+    vocabulary = fit_vocabulary(lesions)
+    names = [*SCALED_FEATURES, *indicator_names(vocabulary)]
+    feature_names = spark.createDataFrame(pa.table({"position": range(len(names)), "name": names}))
+    feature_names.write.parquet(f"{run}/feature_names")
+
+    encoded = encode_metadata(lesions, ["split", "image_id"], vocabulary, missing=None)
+    vectors = encoded.select("split", "image_id", F.col("meta").cast("array<float>").alias("features"))
+    vectors.write.parquet(f"{run}/vectors")
+    return spark.read.parquet(f"{run}/vectors")
+
+
+def find_missing_features(lesions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lesions whose metadata vector has gaps: ``keys``, ``n_faulty`` and the ``features`` at fault."""
+    sound = {"n_images": F.col("patient_id").isNotNull()}
+    for name in IMAGE_MEASURES:
+        value = F.nanvl(name, F.lit(None))
+        sound[name] = value > -1 if name in SKEWED_MEASURES else value.isNotNull()
+    faults = F.concat_ws(",", *(F.when(sound[name], None).otherwise(name) for name in sorted(sound)))
+    return (
+        lesions.select(*keys, faults.alias("faults"))
+        # Not a filter: one that spans dozens of computed columns makes Spark's constraint inference run out of memory.
+        .select(*keys, F.explode(F.when(F.col("faults") != "", F.array("faults"))).alias("features"))
+        .select(*keys, F.size(F.split("features", ",")).alias("n_faulty"), "features")
+    )
+
+
+def rows_with_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the lesions whose metadata would feed a missing value into a network, and the features at fault."""
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+    return find_missing_features(train.unionByName(test, allowMissingColumns=True), ["split", "image_id"])

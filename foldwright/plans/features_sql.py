@@ -1,7 +1,7 @@
 """The results of the feature jobs in plain SQL."""
 
 from foldwright.plans.common_sql import LESIONS, present
-from foldwright.schemas import MEASURES, SKEWED_MEASURES
+from foldwright.sources.schemas import MEASURES, SKEWED_MEASURES
 
 _SHORT_NAMES = ", ".join(f"{name} AS {name.removeprefix('tbp_lv_')}" for name in MEASURES if name.startswith("tbp_lv_"))
 _SITE = "anatom_site_general || '_' || tbp_lv_location"

@@ -1,67 +1,191 @@
-"""Scoring the test lesions with stored models and filling the submission template."""
+"""Scoring the test lesions with stored models and filling the submission template.
 
+The models in ``model_files`` are logistic: a bias, and weights that name pooled colours and metadata features. Images
+shrink to one logit per model where they are read, so no join ever moves their content. Scores attach by id.
+"""
+
+import math
+from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.learning.checkpoints import choose_checkpoints
-from foldwright.learning.linear import load_models, score_lesions
-from foldwright.operators.encoding import find_missing_features
-from foldwright.operators.folds import FOLDS
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_table
-from foldwright.workspace import materialize, run_concurrently
+from foldwright.functions.images import POOL_CELLS, image_status, pool_grid
+from foldwright.operators.images import as_lists, map_images
+from foldwright.plans.features import (
+    INDICATOR_PREFIXES,
+    SCALED_FEATURES,
+    encode_metadata,
+    find_missing_features,
+    indicator_names,
+)
+from foldwright.plans.training_sets import FOLDS
+from foldwright.sources.schemas import check_schemas
+from foldwright.sources.storage import new_run_folder
 
+POOL_FEATURES = [f"pool_{number}" for number in range(3 * POOL_CELLS**2)]
 
-def submit(outputs: Outputs, template: DataFrame, scores: DataFrame) -> DataFrame:
-    """Fill the template by id from ``scores``, whose rows have a ``target`` or else a ``reason``.
+# Such as fold2_pAUC0.1311_Loss0.4020_epoch6.bin. Anything may follow the extension, so backup copies count.
+FOLD_CHECKPOINT = r"\Afold(\d{1,9})_pAUC(\d+(?:\.\d+)?)_Loss(\d+(?:\.\d+)?)_epoch(\d{1,9})\.bin"
 
-    Stores ``submission``, and in ``unscored`` the template ids without a score and why.
+
+class LinearModel(NamedTuple):
+    """A bias and weights by feature name. A feature that the model does not name weighs 0."""
+
+    bias: float
+    weights: Counter
+
+
+def choose_checkpoints(listing: DataFrame, folds: int) -> DataFrame:
+    """Per ``model_dir`` and fold, the number of ``candidates`` and the chosen one's name and figures, null if none.
+
+    The highest partial AUC wins, then the latest epoch, then the lowest ``file_name``.
     """
-    filled = template.select("image_id").join(scores, "image_id", "left")
-    reason = F.when(F.isnull("target"), F.coalesce("reason", F.lit("no_metadata")))
-    filled = materialize(filled.withColumn("reason", reason))
-    unscored = filled.select("image_id", "reason").dropna()
-    writes = (lambda: outputs.write_submission(filled), lambda: outputs.write_table("unscored", unscored))
-    run_concurrently(outputs.spark, writes)
-    return filled.drop("reason")
-
-
-def _infer(outputs: Outputs, data_dir: str, model_dir: str, checkpoints: Sequence[str], fusion: bool) -> DataFrame:
-    template, lesions, images, model_files = (
-        read_table(outputs.spark, data_dir, name)
-        for name in ("submission_template", "test_metadata", "test_images", "model_files")
+    parsed = listing.select(
+        "model_dir",
+        "file_name",
+        F.regexp_extract("file_name", FOLD_CHECKPOINT, 1).try_cast("int").alias("named_fold"),
+        F.regexp_extract("file_name", FOLD_CHECKPOINT, 2).try_cast("double").alias("pauc"),
+        F.regexp_extract("file_name", FOLD_CHECKPOINT, 3).try_cast("double").alias("loss"),
+        F.regexp_extract("file_name", FOLD_CHECKPOINT, 4).try_cast("int").alias("epoch"),
+    )
+    preference = F.struct(-F.col("pauc"), -F.col("epoch"), "file_name", "pauc", "loss", "epoch")
+    candidate = F.when(F.col("named_fold") == F.col("fold"), preference)
+    # Every file is offered to every fold, so that a folder without any checkpoint still shows its empty folds.
+    return (
+        parsed.withColumn("fold", F.explode(F.lit(list(range(folds)))))
+        .groupBy("model_dir", "fold")
+        .agg(F.count(candidate).alias("candidates"), F.min(candidate).alias("best"))
+        .select("model_dir", "fold", "candidates", "best.file_name", "best.pauc", "best.loss", "best.epoch")
     )
-    models = load_models(model_files, model_dir, checkpoints)
-    if fusion:
-        outputs.write_table("missing_features", find_missing_features(lesions, ["image_id"]))
-    filled = submit(outputs, template, score_lesions(lesions, images, models, fusion))
-    return filled.withColumn("n_models", F.when(F.isnull("target"), 0).otherwise(len(models)))
 
 
 def checkpoint_catalogue(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Choose one checkpoint per fold in every model folder, by its name, and show the folds that have none."""
-    return choose_checkpoints(read_table(spark, data_dir, "model_files"), folds)
+    listing = spark.read.parquet(f"{data_dir}/model_files.parquet")
+    return choose_checkpoints(listing, folds)
+
+
+def load_models(model_files: DataFrame, model_dir: str, names: list[str]) -> list[LinearModel]:
+    """The models in the named files of a folder. A file that is absent, or has neither bias nor weights, gives none.
+
+    A bias or weight that is null or NaN counts 0, and weights that name the same feature add up.
+    """
+    chosen = (
+        model_files.where((F.col("model_dir") == model_dir) & F.col("file_name").isin(names))
+        .dropna(how="all", subset=["bias", "weights"])
+        .fillna({"bias": 0.0})
+    )
+    models = []
+    for row in sorted(chosen.collect(), key=lambda row: row.file_name):
+        weights = Counter()
+        for feature, weight in filter(None, row.weights or ()):
+            if feature is not None and weight is not None and not math.isnan(weight):
+                weights[feature] += weight
+        models.append(LinearModel(row.bias, weights))
+    return models
+
+
+def weigh_images(images: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Per image its ``status`` and, if it is readable, ``logits``: each model's bias plus its weighted colours."""
+    biases = np.array([model.bias for model in models], float)
+    weights = np.array([[model.weights[name] for model in models] for name in POOL_FEATURES], float)
+
+    def weigh(stack: np.ndarray, _: pa.RecordBatch) -> pa.Array:
+        return as_lists(pool_grid(stack).reshape(len(stack), -1) @ weights + biases)
+
+    weighed = map_images(images.withColumn("status", image_status()), weigh, "logits array<double>")
+    return weighed.select("image_id", "status", "logits")
+
+
+def score_template(
+    template: DataFrame, lesions: DataFrame, images: DataFrame, models: Sequence[LinearModel], fusion: bool
+) -> DataFrame:
+    """Per template id the models' mean probability as ``target``, or the ``reason`` it has none.
+
+    With ``fusion`` the metadata counts as well as the image.
+    """
+    logits = [F.col("logits")[place] for place in range(len(models))]
+    if fusion:
+        # Only the categories that some model has a weight for need an indicator.
+        named = sorted({name for model in models for name in model.weights})
+        vocabulary = {
+            category: [name.removeprefix(prefix) for name in named if name.startswith(prefix)]
+            for category, prefix in INDICATOR_PREFIXES.items()
+        }
+        features = [*SCALED_FEATURES, *indicator_names(vocabulary)]
+        lesions = encode_metadata(lesions, ["image_id"], vocabulary)
+        for place, model in enumerate(models):
+            weights = F.lit(np.array([model.weights[name] for name in features], float))
+            terms = F.zip_with("meta", weights, lambda value, weight: value * weight)
+            logits[place] += F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    total = sum((1 / (1 + F.exp(-logit)) for logit in logits), F.lit(0.0))
+    reason = (
+        F.when(F.col("listed").isNull(), "no_metadata")
+        .when(F.col("status").isNull(), "no_image")
+        .when(F.col("status") != "ok", F.col("status"))
+        .otherwise(None if models else "no_model")
+    )
+    scored = lesions.withColumn("listed", F.lit(True)).join(weigh_images(images, models), "image_id", "left")
+    return (
+        template.select("image_id")
+        .join(scored, "image_id", "left")
+        .select("image_id", F.try_divide(total, F.lit(len(models))).alias("target"), reason.alias("reason"))
+    )
 
 
 def infer_image_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, checkpoint: str = "image_only/best.bin"
 ) -> DataFrame:
-    """Score every test lesion's image with one stored model. Stores ``submission`` and ``unscored``."""
-    model_dir, _, name = checkpoint.rpartition("/")
-    return _infer(Outputs(spark, output_dir), data_dir, model_dir, [name], fusion=False).drop("n_models")
+    """Score every test lesion's image with one stored model.
+
+    Stores ``submission``, and in ``unscored`` the template ids without a score and why.
+    """
+    run = new_run_folder(spark, output_dir)
+    template = spark.read.parquet(f"{data_dir}/submission_template.parquet")
+    lesions = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
+    images = spark.read.parquet(f"{data_dir}/test_images.parquet")
+    model_files = spark.read.parquet(f"{data_dir}/model_files.parquet")
+    check_schemas(submission_template=template, test_metadata=lesions, test_images=images, model_files=model_files)
+
+    model_dir, _, file_name = checkpoint.rpartition("/")
+    models = load_models(model_files, model_dir, [file_name])
+    filled = score_template(template, lesions, images, models, fusion=False).checkpoint()
+
+    filled.where(F.col("reason").isNotNull()).drop("target").write.parquet(f"{run}/unscored")
+    submission = filled.select("image_id", "target")
+    submission.write.csv(f"{run}/submission", header=True)
+    return submission
 
 
 def infer_fusion_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, checkpoint: str = "fusion/best.bin"
 ) -> DataFrame:
-    """Score every test lesion's image and metadata with one stored model.
+    """Score every test lesion's image and metadata with one stored model. A missing feature counts 0.
 
     Stores ``submission``, ``unscored`` and ``missing_features``.
     """
-    model_dir, _, name = checkpoint.rpartition("/")
-    return _infer(Outputs(spark, output_dir), data_dir, model_dir, [name], fusion=True).drop("n_models")
+    run = new_run_folder(spark, output_dir)
+    template = spark.read.parquet(f"{data_dir}/submission_template.parquet")
+    lesions = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
+    images = spark.read.parquet(f"{data_dir}/test_images.parquet")
+    model_files = spark.read.parquet(f"{data_dir}/model_files.parquet")
+    check_schemas(submission_template=template, test_metadata=lesions, test_images=images, model_files=model_files)
+
+    model_dir, _, file_name = checkpoint.rpartition("/")
+    models = load_models(model_files, model_dir, [file_name])
+    filled = score_template(template, lesions, images, models, fusion=True).checkpoint()
+
+    find_missing_features(lesions, ["image_id"]).write.parquet(f"{run}/missing_features")
+    filled.where(F.col("reason").isNotNull()).drop("target").write.parquet(f"{run}/unscored")
+    submission = filled.select("image_id", "target")
+    submission.write.csv(f"{run}/submission", header=True)
+    return submission
 
 
 def infer_fold_ensemble_submission(
@@ -69,12 +193,27 @@ def infer_fold_ensemble_submission(
 ) -> DataFrame:
     """Score every test lesion with the best checkpoint of each fold in a model folder, and submit the mean.
 
-    Stores ``submission``, ``unscored``, ``missing_features`` and, in ``checkpoints``, the files used and the folds
-    without one.
+    Stores ``submission``, ``unscored``, ``missing_features`` and, in ``checkpoints``, each fold's chosen file, which
+    is null for a fold without one.
     """
-    outputs = Outputs(spark, output_dir)
-    listing = read_table(spark, data_dir, "model_files").where(F.col("model_dir") == model_dir)
-    chosen = {row.fold: row.file_name for row in sorted(choose_checkpoints(listing, folds).collect()) if row.candidates}
-    lacking = [fold for fold in range(folds) if fold not in chosen]
-    outputs.write_document("checkpoints", {"chosen": chosen, "folds_without": lacking})
-    return _infer(outputs, data_dir, model_dir, list(chosen.values()), fusion=True)
+    run = new_run_folder(spark, output_dir)
+    template = spark.read.parquet(f"{data_dir}/submission_template.parquet")
+    lesions = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
+    images = spark.read.parquet(f"{data_dir}/test_images.parquet")
+    model_files = spark.read.parquet(f"{data_dir}/model_files.parquet")
+    check_schemas(submission_template=template, test_metadata=lesions, test_images=images, model_files=model_files)
+
+    catalogue = choose_checkpoints(model_files.where(F.col("model_dir") == model_dir), folds)
+    chosen = dict(catalogue.select("fold", "file_name").collect())
+    file_names = [chosen.get(fold) for fold in range(folds)]
+    report = pa.table({"fold": range(folds), "file_name": pa.array(file_names, pa.string())})
+    spark.createDataFrame(report).write.parquet(f"{run}/checkpoints")
+
+    models = load_models(model_files, model_dir, [name for name in file_names if name])
+    filled = score_template(template, lesions, images, models, fusion=True).checkpoint()
+
+    find_missing_features(lesions, ["image_id"]).write.parquet(f"{run}/missing_features")
+    filled.where(F.col("reason").isNotNull()).drop("target").write.parquet(f"{run}/unscored")
+    submission = filled.select("image_id", "target")
+    submission.write.csv(f"{run}/submission", header=True)
+    return submission.withColumn("n_models", F.when(F.col("target").isNull(), 0).otherwise(len(models)))

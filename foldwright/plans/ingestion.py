@@ -1,23 +1,116 @@
-"""Taking in delivered metadata and written scores."""
+"""Taking in CSV tables, delivered metadata and written scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.operators.ensembling import for_each_model, model_names
-from foldwright.operators.joins import attach
-from foldwright.operators.upserts import upsert_metadata, upsert_scores
-from foldwright.sources import deliveries
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_table
-from foldwright.workspace import materialize
+from foldwright.operators.joins import skew_safe_join
+from foldwright.operators.ordering import running_totals
+from foldwright.plans.ensembles import model_names
+from foldwright.sources.schemas import REAL, TABLES, SchemaMismatch, check_schemas
+from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
 
+RECORD = TABLES["train_metadata"]
+RECORD_NUMBERS = [field.name for field in RECORD if field.dataType == REAL]
 
-def _parsed_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    if csv_dir:
-        lines = deliveries.read_delivery_folder(spark, csv_dir)
-    else:
-        lines = read_table(spark, data_dir, "metadata_lines")
-    return materialize(deliveries.parse_lines(deliveries.record_lines(lines)))
+# How a missing value may be spelled in a CSV field.
+MISSING_SPELLINGS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
+
+# Where a record came from. In this order the columns also tell which of two records is the later one.
+PROVENANCE = ["delivered_at", "file_name", "line_no"]
+
+# A comma and the field after it. Possessive quantifiers keep matching linear and off the stack, however long a field.
+NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",]*+)'
+DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
+
+def load_csv_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "train_metadata",
+    id_header: str = "image_id",
+) -> DataFrame:
+    """Convert the trusted file or folder ``<table>.csv`` to the Parquet table that the other jobs read.
+
+    Columns are matched by header, in any order and case; ``id_header`` is the header of the image id. A value that
+    does not fit its declared type fails the job. Stores ``<table>.parquet``.
+    """
+    run = new_run_folder(spark, output_dir)
+    text = spark.read.csv(f"{data_dir}/{table}.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    text = text.toDF(*(name.lower() for name in text.columns)).withColumnRenamed(id_header.lower(), "image_id")
+    absent = [name for name in TABLES[table].names if name not in text.columns]
+    if absent:
+        raise SchemaMismatch(f"{table}.csv: the header lacks {', '.join(absent)}")
+
+    typed = text.replace(MISSING_SPELLINGS, None).select(
+        *(F.col(field.name).cast(field.dataType) for field in TABLES[table])
+    )
+    typed.write.parquet(f"{run}/{table}.parquet")
+    return spark.read.parquet(f"{run}/{table}.parquet")
+
+
+def number_delivered_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """A folder of CSV files as numbered lines, in the layout of ``metadata_lines``.
+
+    A file counts as delivered when it was last modified. Large files are read in parallel blocks. A header that does
+    not name the declared columns in order raises ``SchemaMismatch``.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = spark.read.text(csv_dir).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    numbered = (
+        running_totals(lines.checkpoint(), ["block", "read_order"], by=["file_name"])
+        .select("file_name", (F.col("rows_before") + 1).alias("line_no"), "line", "delivered_at")
+        .checkpoint()
+    )
+    header = F.lower(F.translate("line", '"\ufeff', ""))
+    stranger = numbered.where((F.col("line_no") == 1) & (header != ",".join(RECORD.names))).first()
+    if stranger:
+        raise SchemaMismatch(f"{stranger.file_name}: the header does not name the {len(RECORD)} declared columns")
+    return numbered
+
+
+def parse_delivered_lines(lines: DataFrame) -> DataFrame:
+    """Check each line after the header once, however often it was sent. Works on streams too.
+
+    Adds ``status``, which is 'ok' or the first of 'bad_shape', 'bad_id', 'bad_target' and 'bad_number', and for a
+    line that is ok its typed ``record``. The fields are split by pattern because ``from_csv`` overlooks a wrong
+    field count or an open quote, and cuts a line short at some characters.
+    """
+
+    def field_text(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.startswith('"'), inside).otherwise(field)
+        return F.when(~text.isin(MISSING_SPELLINGS), text)
+
+    texts = F.col("texts")
+    text_of = {name: F.get(texts, place) for place, name in enumerate(RECORD.names)}
+    bad_number = F.exists(
+        F.array(*(text_of[name] for name in RECORD_NUMBERS)),
+        lambda text: ~text.rlike(DECIMAL_NUMBER) | (F.abs(text.try_cast("double")) == float("inf")),
+    )
+    status = (
+        F.when((F.size("fields") != len(RECORD)) | (F.array_join("fields", ",") != F.col("line")), "bad_shape")
+        .when(text_of["image_id"].isNull(), "bad_id")
+        .when(text_of["target"].isNull() | ~text_of["target"].isin("0", "1"), "bad_target")
+        .when(bad_number, "bad_number")
+        .otherwise("ok")
+    )
+    record = F.when(F.col("status") == "ok", F.struct(*text_of.values()).cast(RECORD))
+    return (
+        lines.where(F.col("line_no") != 1)
+        .dropDuplicates(["file_name", "line_no"])
+        .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(NEXT_FIELD)))
+        .withColumn("texts", F.transform("fields", field_text))
+        # Spark pushes no filter below an explode. Pushed down, one on the status would split the line once per field.
+        .withColumn("status", F.explode(F.array(status)))
+        .select(*PROVENANCE, "line", "status", record.alias("record"))
+    )
 
 
 def ingest_metadata_csv(
@@ -28,17 +121,30 @@ def ingest_metadata_csv(
     The lines come from the CSV files in ``csv_dir`` if it is given, else from ``metadata_lines``. Stores ``accepted``
     and ``quarantine``. Returns each line's status and, for accepted lines, a few fields and the number of nulls.
     """
-    parsed = _parsed_lines(spark, data_dir, csv_dir)
-    tables = {"accepted": deliveries.accepted_records(parsed), "quarantine": deliveries.rejected_lines(parsed)}
-    Outputs(spark, output_dir).write_tables(tables)
-    shown = ("image_id", "patient_id", "target", "age_approx", "tbp_lv_stdl", "attribution")
-    nulls = " + ".join(f"int(record.{name} IS NULL)" for name in deliveries.RECORD.names)
-    return parsed.selectExpr(
+    run = new_run_folder(spark, output_dir)
+    if csv_dir:
+        lines = number_delivered_lines(spark, csv_dir)
+    else:
+        lines = spark.read.parquet(f"{data_dir}/metadata_lines.parquet")
+    parsed = parse_delivered_lines(lines).checkpoint()
+
+    ok = F.col("status") == "ok"
+    parsed.where(ok).select("record.*", *PROVENANCE).write.parquet(f"{run}/accepted")
+    rejected = parsed.where(~ok).select("file_name", "line_no", "line", F.col("status").alias("reason"))
+    rejected.write.parquet(f"{run}/quarantine")
+
+    null_flags = F.array(*(F.isnull(f"record.{name}") for name in RECORD.names))
+    return parsed.select(
         "file_name",
         "line_no",
         "status",
-        *(f"record.{name}" for name in shown),
-        f"if(status = 'ok', {nulls}, NULL) AS null_fields",
+        "record.image_id",
+        "record.patient_id",
+        "record.target",
+        "record.age_approx",
+        "record.tbp_lv_stdl",
+        "record.attribution",
+        F.when(ok, F.size(F.array_remove(null_flags, False))).alias("null_fields"),
     )
 
 
@@ -47,28 +153,90 @@ def merge_metadata_deliveries(
 ) -> DataFrame:
     """Upsert delivered lesions into a stored copy of the training metadata; each image's latest valid record stands.
 
-    Stores ``metadata`` and ``quarantine``. Run it again with the same ``output_dir`` to add further deliveries.
+    Stores ``metadata`` and ``quarantine``. Run it again with the same ``output_dir`` to add further deliveries. Each
+    stored row remembers the delivery it came from and yields only to a later one, so deliveries may be repeated and
+    come in any order. ``action`` tells how a row relates to the original table: 'kept', 'updated' or 'inserted'.
     """
-    outputs = Outputs(spark, output_dir)
-    parsed = _parsed_lines(spark, data_dir, csv_dir)
-    outputs.write_table("quarantine", deliveries.rejected_lines(parsed))
-    records = deliveries.accepted_records(parsed)
-    merged = upsert_metadata(outputs, read_table(spark, data_dir, "train_metadata"), records)
-    return merged.select("image_id", "action", "patient_id", "target", "clin_size_long_diam_mm", "file_name")
+    run = new_run_folder(spark, output_dir)
+    if csv_dir:
+        lines = number_delivered_lines(spark, csv_dir)
+    else:
+        lines = spark.read.parquet(f"{data_dir}/metadata_lines.parquet")
+    parsed = parse_delivered_lines(lines).checkpoint()
+    ok = F.col("status") == "ok"
+    rejected = parsed.where(~ok).select("file_name", "line_no", "line", F.col("status").alias("reason"))
+    rejected.write.parquet(f"{run}/quarantine")
+
+    earlier_merges = finished_tables(spark, output_dir, "metadata")
+    if earlier_merges:
+        stored = spark.read.parquet(earlier_merges[-1])
+    else:
+        original = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+        check_schemas(train_metadata=original)
+        stored = (
+            original.select(*RECORD.names)
+            .replace(float("nan"), None, subset=RECORD_NUMBERS)
+            .withColumns({name: F.lit(None).cast(lines.schema[name].dataType) for name in PROVENANCE})
+            .withColumn("action", F.lit("kept"))
+        )
+
+    delivery = F.struct(*PROVENANCE)
+    changes = (
+        parsed.where(ok)
+        .groupBy("record.image_id")
+        .agg(F.max_by("record", delivery).alias("record"), F.max(delivery).alias("delivery"))
+        .join(stored.select("image_id", delivery.alias("stored_delivery"), "action"), "image_id", "left")
+        .where(F.col("action").isNull() | (F.col("delivery") > F.col("stored_delivery")))
+        .withColumn("action", F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted"))
+        .select("record.*", "delivery.*", "action")
+    )
+    # Once written, the changes have a known size, and Spark spares the stored table a shuffle if they are few.
+    changes.write.parquet(f"{run}/changes")
+    changes = spark.read.parquet(f"{run}/changes")
+    if not earlier_merges or not changes.isEmpty():
+        stored.join(changes, "image_id", "left_anti").unionByName(changes).write.parquet(f"{run}/metadata")
+        stored = spark.read.parquet(f"{run}/metadata")
+    return stored.select("image_id", "action", "patient_id", "target", "clin_size_long_diam_mm", "file_name")
 
 
 def oof_write_back(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the folds' scores into one out-of-fold table, and list it for every training lesion and model.
 
     Stores ``oof``, partitioned by fold, and in ``quarantine`` the scores of lesions that the metadata does not know.
+    Run it again with the same ``output_dir`` to merge further folds. Each merge logs the writes it took in as
+    ``oof_writes``, so that a write which comes again is not counted again.
     """
-    outputs = Outputs(spark, output_dir)
-    scores = read_table(spark, data_dir, "oof_scores")
-    lesions = read_table(spark, data_dir, "train_metadata").select("image_id", "target")
-    known = lesions.select("image_id", F.lit(True).alias("known"))
-    checked = materialize(attach(scores.distinct(), known, ["image_id"], spread_by=["model", "written_at"]))
-    outputs.write_table("quarantine", checked.where(F.isnull("known")).drop("known"))
-    stored = upsert_scores(outputs, checked.where("known"))
-    listed = for_each_model(lesions, model_names(scores.select("model").union(stored.select("model"))))
-    table = listed.join(stored, ["model", "image_id"], "left").fillna(0, ["writes"])
-    return table.select("model", "image_id", "target", "fold", "oof_preds", "model_filename", "writes")
+    run = new_run_folder(spark, output_dir)
+    scores = spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+    lesions = spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", "target")
+
+    values = ["fold", "oof_preds", "model_filename", "written_at"]
+    writes = scores.select("model", "image_id", *values).replace(float("nan"), None, subset=["oof_preds"]).distinct()
+    known_ids = lesions.select("image_id", F.lit(True).alias("known"))
+    checked = skew_safe_join(writes, known_ids, ["image_id"], spread_by=["model", "written_at"]).checkpoint()
+    checked.where(F.col("known").isNull()).drop("known").write.parquet(f"{run}/quarantine")
+
+    unseen = checked.where(F.col("known")).drop("known").withColumn("writes", F.lit(1).cast("bigint"))
+    stored = unseen.limit(0)
+    earlier_merges = finished_tables(spark, output_dir, "oof")
+    if earlier_merges:
+        stored = spark.read.schema(unseen.schema).parquet(earlier_merges[-1])
+        seen = spark.read.parquet(*(f"{path}_writes" for path in earlier_merges))
+        unseen = unseen.join(seen, ["model", "image_id", "written_at"], "left_anti").checkpoint()
+    if not earlier_merges or not unseen.isEmpty():
+        unseen.select("model", "image_id", "written_at").write.parquet(f"{run}/oof_writes")
+        merged = (
+            unseen.unionByName(stored)
+            .groupBy("model", "image_id")
+            .agg(*(F.max_by(name, "written_at").alias(name) for name in values), F.sum("writes").alias("writes"))
+        )
+        merged.write.partitionBy("fold").parquet(f"{run}/oof")
+        stored = spark.read.schema(merged.schema).parquet(f"{run}/oof")
+
+    models = model_names(scores.select("model").union(stored.select("model")))
+    return (
+        lesions.withColumn("model", F.explode(F.lit(models).cast("array<string>")))
+        .join(stored, ["model", "image_id"], "left")
+        .fillna({"writes": 0})
+        .select("model", "image_id", "target", "fold", "oof_preds", "model_filename", "writes")
+    )

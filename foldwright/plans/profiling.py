@@ -1,25 +1,19 @@
 """The first look at the data: distributions, class balance, missing values and diagnoses."""
 
-from functools import partial
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.operators import profiling
-from foldwright.operators.folds import FOLDS
-from foldwright.plans.external import cohort_source
-from foldwright.schemas import MEASURES
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import SPLITS, read_table, tagged_union
-from foldwright.workspace import run_concurrently
+from foldwright.operators.ordering import exact_quantiles, running_totals
+from foldwright.sources.schemas import MEASURES
+from foldwright.sources.storage import new_run_folder
 
 METADATA_TABLES = ("train_metadata", "test_metadata", "prior_cohorts", "archive_metadata")
 
-DIAGNOSIS_COLUMNS = {
-    "train_metadata": ["iddx_full"],
-    "prior_cohorts": ["diagnosis"],
-    "archive_metadata": ["diagnosis", "benign_malignant"],
-}
+# 2**14 HyperLogLog registers give a standard error of about 0.8%.
+HLL_BITS = 14
 
 
 def profile_metadata(
@@ -29,15 +23,35 @@ def profile_metadata(
 
     Stores ``profile``, and each table's first rows by id as ``train_preview`` and ``test_preview``.
     """
-    outputs = Outputs(spark, output_dir)
-
-    def profile(split: str) -> DataFrame:
-        table = read_table(spark, data_dir, f"{split}_metadata")
-        outputs.write_table(f"{split}_preview", table.orderBy("image_id").limit(preview_rows))
-        return profiling.describe(table, [name for name, kind in table.dtypes if kind in ("double", "int")])
-
-    profiles = run_concurrently(spark, [partial(profile, split) for split in SPLITS])
-    return outputs.write_table("profile", tagged_union(dict(zip(SPLITS, profiles)), "split"))
+    run = new_run_folder(spark, output_dir)
+    listed, stacked = [], []
+    for split in ("train", "test"):
+        table = spark.read.parquet(f"{data_dir}/{split}_metadata.parquet")
+        table.orderBy("image_id").limit(preview_rows).write.parquet(f"{run}/{split}_preview")
+        numeric = [name for name, kind in table.dtypes if kind in ("double", "int")]
+        listed += [{"split": split, "column_no": place, "column_name": name} for place, name in enumerate(numeric)]
+        each_cell = F.posexplode(F.array(*numeric)).alias("column_no", "value")
+        stacked.append(table.select(F.lit(split).alias("split"), each_cell))
+    cells = reduce(DataFrame.unionByName, stacked).where(~F.isnan("value"))
+
+    column = ["split", "column_no"]
+    moments = cells.groupBy(*column).agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    quartiles = exact_quantiles(cells, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, column)
+    profile = (
+        spark.createDataFrame(pa.Table.from_pylist(listed))
+        .join(moments, column, "left")
+        .join(quartiles, column, "left")
+        .fillna({"n": 0})
+        .select("split", "column_name", "n", "mean", "std", "min_value", "p25", "p50", "p75", "max_value")
+    )
+    profile.write.parquet(f"{run}/profile")
+    return spark.read.parquet(f"{run}/profile")
 
 
 def profile_external_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,74 +59,157 @@ def profile_external_sources(spark: SparkSession, data_dir: str, output_dir: str
 
     Stores ``sources``.
     """
-    # The first two tables have a key, so only the archive's rows need comparing.
-    single = ["patient_id", "target", F.lit(1).alias("copies")]
-    current = read_table(spark, data_dir, "train_metadata").select(F.lit("current").alias("source"), *single)
-    cohorts = read_table(spark, data_dir, "prior_cohorts").select(cohort_source(), *single)
-    archive = read_table(spark, data_dir, "archive_metadata", keep_nan=True)
-    verdict = F.expr("CASE benign_malignant WHEN 'malignant' THEN 1 WHEN 'benign' THEN 0 END")
-    archive = archive.groupBy(*archive.columns).count().select(F.lit("archive"), "patient_id", verdict, "count")
-    report = profiling.summarize_sources(current.union(cohorts).union(archive))
-    return Outputs(spark, output_dir).write_table("sources", report)
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    cohorts = spark.read.parquet(f"{data_dir}/prior_cohorts.parquet")
+    archive = spark.read.parquet(f"{data_dir}/archive_metadata.parquet")
+
+    # One row per distinct record. The first two tables have a key, so only the archive's rows need comparing.
+    once = F.lit(1).alias("copies")
+    current = train.select(F.lit("current").alias("source"), "patient_id", "target", once)
+    earlier = cohorts.select(F.concat(F.lit("cohort_"), "cohort").alias("source"), "patient_id", "target", once)
+    verdict = F.col("benign_malignant")
+    archived = (
+        archive.groupBy(*archive.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("target", F.when(verdict == "malignant", 1).when(verdict == "benign", 0))
+        .select(F.lit("archive").alias("source"), "patient_id", "target", "copies")
+    )
+
+    copies = F.col("copies")
+    positives = F.sum(F.when(F.col("target") == 1, copies).otherwise(0))
+    negatives = F.sum(F.when(F.col("target") == 0, copies).otherwise(0))
+    report = (
+        current.unionByName(earlier)
+        .unionByName(archived)
+        .groupBy("source")
+        .agg(
+            F.sum(copies).alias("n_rows"),
+            positives.alias("positives"),
+            negatives.alias("negatives"),
+            (positives / F.sum(copies)).alias("positive_share"),
+            (negatives / F.sum(copies)).alias("negative_share"),
+            F.count_distinct("patient_id").alias("patients"),
+            F.sum(F.when(F.col("patient_id").isNull(), copies).otherwise(0)).alias("null_patient_rows"),
+            F.sum(copies - 1).alias("duplicate_rows"),
+        )
+    )
+    report.write.parquet(f"{run}/sources")
+    return spark.read.parquet(f"{run}/sources")
 
 
 def class_balance(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, epochs: int = 8, batch_rows: int = 32
+    spark: SparkSession, data_dir: str, folds: int = 5, epochs: int = 8, batch_rows: int = 32
 ) -> DataFrame:
     """Size up the training set: class shares, patients, inverse-frequency weights and one fold's training steps."""
-    counts = read_table(spark, data_dir, "train_metadata").agg(
+    counts = spark.read.parquet(f"{data_dir}/train_metadata.parquet").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("target") == 1).alias("positives"),
         F.count_if(F.col("target") == 0).alias("negatives"),
         F.count_distinct("patient_id").alias("patients"),
     )
-    return counts.selectExpr(
+    return counts.select(
         "n_rows",
         "positives",
         "negatives",
-        "try_divide(positives, n_rows) AS positive_share",
-        "try_divide(negatives, n_rows) AS negative_share",
+        F.try_divide("positives", "n_rows").alias("positive_share"),
+        F.try_divide("negatives", "n_rows").alias("negative_share"),
         "patients",
-        "try_divide(1, positives) AS positive_weight",
-        "try_divide(1, negatives) AS negative_weight",
-        f"n_rows * {(folds - 1) * epochs} div {batch_rows * folds} AS training_steps",
+        F.try_divide(F.lit(1), "positives").alias("positive_weight"),
+        F.try_divide(F.lit(1), "negatives").alias("negative_weight"),
+        F.floor(F.col("n_rows") * (folds - 1) * epochs / (batch_rows * folds)).alias("training_steps"),
     )
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and NaN values in every column of every metadata table."""
-    reports = {name: profiling.count_missing(read_table(spark, data_dir, name)) for name in METADATA_TABLES}
-    return tagged_union(reports, "table_name")
+    """Count the null and NaN values in every column of every metadata table, in one pass over each."""
+    reports = []
+    for table_name in METADATA_TABLES:
+        table = spark.read.parquet(f"{data_dir}/{table_name}.parquet")
+        doubles = [name for name, kind in table.dtypes if kind == "double"]
+        reports.append(
+            table.replace(float("nan"), None, subset=doubles)
+            .agg(F.count("*").alias("n_rows"), *(F.count(name).alias(name) for name in table.columns))
+            .unpivot("n_rows", None, "column_name", "present")
+            .withColumn("table_name", F.lit(table_name))
+        )
+    return (
+        reduce(DataFrame.unionByName, reports)
+        .select("table_name", "column_name", "n_rows", (F.col("n_rows") - F.col("present")).alias("missing"))
+        .withColumn("missing_share", F.try_divide("missing", "n_rows"))
+    )
 
 
 def diagnosis_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List and rank the diagnoses and verdicts that occur in the training data, the cohorts and the archive."""
-    values = {
-        name: read_table(spark, data_dir, name).unpivot([], columns, "column_name", "value")
-        for name, columns in DIAGNOSIS_COLUMNS.items()
+    """List and rank the diagnoses and verdicts that occur in the training data, the cohorts and the archive.
+
+    Positions count from 1, most frequent first and ties by value. Null is listed too, without a position.
+    """
+    counted_columns = {
+        "train_metadata": ["iddx_full"],
+        "prior_cohorts": ["diagnosis"],
+        "archive_metadata": ["diagnosis", "benign_malignant"],
     }
-    return profiling.rank_frequencies(tagged_union(values, "table_name"), "value", ["table_name", "column_name"])
+    values = [
+        spark.read.parquet(f"{data_dir}/{table_name}.parquet")
+        .unpivot([], columns, "column_name", "value")
+        .withColumn("table_name", F.lit(table_name))
+        for table_name, columns in counted_columns.items()
+    ]
+    column = ["table_name", "column_name"]
+    tallies = reduce(DataFrame.unionByName, values).groupBy(*column, "value").agg(F.count("*").alias("n_rows"))
+    ranked = running_totals(tallies, [F.col("value").isNull(), F.desc("n_rows"), "value"], by=column)
+    return ranked.select(
+        *column,
+        "value",
+        "n_rows",
+        F.when(F.col("value").isNotNull(), F.col("rows_before") + 1).alias("position"),
+        F.col("rows_total").alias("distinct_values"),
+    )
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the quartiles of every measure in a single pass, for tables too large to profile exactly each time."""
-    train = read_table(spark, data_dir, "train_metadata")
-    estimates = profiling.estimate_quantiles(train, MEASURES, [25, 50, 75], rank_error)
-    return estimates.withColumnRenamed("column_name", "measure")
+    sketches = (
+        spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+        .select(F.posexplode(F.array(*MEASURES)).alias("measure_no", "value"))
+        .where(~F.isnan("value"))
+        .groupBy("measure_no")
+        .agg(
+            F.count("value").alias("n"),
+            F.percentile_approx("value", [0.25, 0.5, 0.75], int(2 / rank_error)).alias("estimates"),
+        )
+    )
+    return (
+        spark.createDataFrame(pa.table({"measure_no": range(len(MEASURES)), "measure": MEASURES}))
+        .join(sketches, "measure_no", "left")
+        .fillna({"n": 0})
+        .select("*", F.posexplode(F.lit([25, 50, 75])).alias("place", "percent"))
+        .select("measure", "percent", "n", F.get("estimates", "place").alias("estimate"))
+    )
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct patients and images in each metadata table and, by merging the sketches, in all of them."""
-
-    def sketches(name: str) -> DataFrame:
-        table = read_table(spark, data_dir, name).withColumnRenamed("image_name", "image_id")
-        return table.agg(
+    # Ids are hashed first because the sketch would skip an empty string.
+    patient = F.when(F.col("patient_id").isNotNull(), F.xxhash64("patient_id"))
+    sketches = [
+        spark.read.parquet(f"{data_dir}/{table_name}.parquet")
+        .withColumnRenamed("image_name", "image_id")
+        .agg(
             F.count("*").alias("n_rows"),
-            profiling.distinct_sketch("patient_id").alias("patients"),
-            profiling.distinct_sketch("image_id").alias("images"),
+            F.hll_sketch_agg(patient, HLL_BITS).alias("patients"),
+            F.hll_sketch_agg(F.xxhash64("image_id"), HLL_BITS).alias("images"),
         )
-
-    tables = tagged_union({name: sketches(name) for name in METADATA_TABLES}, "source")
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("patients", "images")]
-    scopes = tables.withColumn("source", F.explode(F.array("source", F.lit("all"))))
-    return scopes.groupBy("source").agg(F.sum("n_rows").alias("n_rows"), *estimates)
+        .withColumn("source", F.explode(F.lit([table_name, "all"])))
+        for table_name in METADATA_TABLES
+    ]
+    return (
+        reduce(DataFrame.unionByName, sketches)
+        .groupBy("source")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients"),
+            F.hll_sketch_estimate(F.hll_union_agg("images")).alias("images"),
+        )
+    )

@@ -1,7 +1,7 @@
 """The results of the exact profiling jobs in plain SQL."""
 
 from foldwright.plans.common_sql import present, union_all
-from foldwright.schemas import INT, REAL, TABLES
+from foldwright.sources.schemas import INT, REAL, TABLES
 
 PROFILE_METADATA = "SELECT * FROM " + union_all(
     f"""

@@ -1,84 +1,351 @@
-"""Choosing what to train on: patient folds, rebalanced sets and pseudo labels."""
-
-from pyspark.sql import DataFrame, SparkSession
+"""Choosing what to train on: patient folds, rebalanced sets and pseudo labels.
+
+Folds keep each patient's lesions together; a lesion without a patient forms a group of its own. Every random choice
+is a hash of the seed and the row's identity. Unlike ``rand()``, that does not depend on partitioning or row order,
+so a retried task or a rerun on another cluster makes the same choice.
+"""
+
+import math
+import random
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+from functools import partial
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwright.functions.dice import DEFAULT_SEED
-from foldwright.operators import sampling
-from foldwright.operators.folds import FOLDS, audit_folds, greedy_folds, shuffled_folds, snake_folds
-from foldwright.operators.records import latest_oof_scores, usable_test_scores
-from foldwright.operators.sampling import NEGATIVES_PER_POSITIVE, PSEUDO_THRESHOLD, STRATA, Balance
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_table
-from foldwright.workspace import local_frame, materialize
+from foldwright.operators.joins import skew_safe_join
+from foldwright.operators.ordering import running_totals
+from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
+SEED = 42
+FOLDS = 5
+NEGATIVES_PER_POSITIVE = 20
+PSEUDO_THRESHOLD = 0.85
+STRATA = ("positive", "untagged", "tagged", "indeterminate", "biopsied")
 
-def patient_folds_greedy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS
-) -> DataFrame:
-    """Assign whole patients to folds one by one, each time keeping both classes most even. Stores ``folds``."""
-    assigned = greedy_folds(read_table(spark, data_dir, "train_metadata"), folds)
-    return Outputs(spark, output_dir).write_table("folds", assigned.select("image_id", "group_key", "fold"))
+COST_TOLERANCE = 1e-12
+GROUPS_PER_SLICE = 250_000
+BUNDLES = 4_096
+DRAW_BUCKET_BITS = 16
+
+
+def snake_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add ``group_key`` and ``fold`` by dealing the groups back and forth, most positives and then most rows first."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
+    keyed = lesions.withColumn("group_key", F.coalesce("patient_id", "image_id"))
+    groups = keyed.groupBy("group_key").agg(F.sum("target").alias("positives"), F.count("*").alias("lesions"))
+    ranked = running_totals(groups, [F.desc("positives"), F.desc("lesions"), "group_key"])
+    turn = F.col("rows_before") % (2 * folds)
+    assignment = ranked.select("group_key", F.least(turn, 2 * folds - 1 - turn).cast("int").alias("fold"))
+    return skew_safe_join(keyed, assignment, ["group_key"], spread_by=["image_id"])
 
 
 def patient_folds_snake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS
 ) -> DataFrame:
     """Deal whole patients back and forth into folds, largest first. Stores ``lesions``, partitioned by fold."""
-    assigned = snake_folds(read_table(spark, data_dir, "train_metadata"), folds)
-    stored = Outputs(spark, output_dir).write_table("lesions", assigned, partition_by=["fold"])
-    return stored.select("image_id", "group_key", "fold")
+    run = new_run_folder(spark, output_dir)
+    assigned = snake_folds(spark.read.parquet(f"{data_dir}/train_metadata.parquet"), folds)
+    assigned.write.partitionBy("fold").parquet(f"{run}/lesions")
+    return spark.read.schema(assigned.schema).parquet(f"{run}/lesions").select("image_id", "group_key", "fold")
+
+
+def _place_group(loads: list[list[int]], group: Sequence[int], class_totals: Sequence[int]) -> int:
+    """Add a group's rows per class to ``loads[class][fold]`` in the fold where the class shares stay closest together.
+
+    On a tie the smallest fold takes the group. Returns the fold.
+    """
+    folds = len(loads[0])
+    classes = [(held, rows, total) for held, rows, total in zip(loads, group, class_totals) if total]
+    costs = [0.0] * folds
+    for held, rows, total in classes:
+        # The variance times folds squared, in whole numbers so that equal costs come out equal.
+        spread = folds * (sum(load * load for load in held) + rows * rows) - (sum(held) + rows) ** 2
+        for fold, load in enumerate(held):
+            costs[fold] += math.sqrt(spread + 2 * folds * rows * load) / (folds * total * len(classes))
+    acceptable = min(costs) + COST_TOLERANCE
+    _, chosen = min((sum(held), fold) for fold, held in enumerate(zip(*loads)) if costs[fold] <= acceptable)
+    for held, rows in zip(loads, group):
+        held[chosen] += rows
+    return chosen
+
+
+def greedy_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add ``group_key`` and ``fold`` by placing the groups one by one, the most lopsided first.
+
+    Every choice depends on all earlier ones. So the groups, not the lesions, are cut into slices of bounded size,
+    which executors place in turn; only the folds' class counts pass from one slice to the next. Time grows with the
+    number of groups: for hundreds of millions, prefer ``snake_folds`` or ``shuffled_folds``.
+    """
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
+    spark = lesions.sparkSession
+    scratch = new_run_folder(spark, None)
+    keyed = lesions.withColumn("group_key", F.coalesce("patient_id", "image_id"))
+    groups = (
+        keyed.groupBy("group_key")
+        .agg(F.sum("target").alias("positives"), F.sum(1 - F.col("target")).alias("negatives"))
+        .checkpoint()
+    )
+    n_groups, *class_totals = groups.agg(F.count("*"), F.sum("positives"), F.sum("negatives")).first()
+
+    queue = running_totals(groups, [F.abs(F.col("positives") - F.col("negatives")).desc(), "group_key"])
+    queue = queue.withColumn("slice", F.floor(F.col("rows_before") / GROUPS_PER_SLICE))
+    queue.write.partitionBy("slice").parquet(f"{scratch}/queue")
+    queue = spark.read.schema(queue.schema).parquet(f"{scratch}/queue")
+
+    def place(loads_before: list[list[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_loads = [list(held) for held in loads_before]
+        for batch in batches:
+            sizes = zip(batch["positives"].to_pylist(), batch["negatives"].to_pylist())
+            chosen = [_place_group(own_loads, group, class_totals) for group in sizes]
+            yield batch.append_column("fold", pa.array(chosen, pa.int32()))
+
+    loads = [[0] * folds, [0] * folds]
+    for number in range(n_groups // GROUPS_PER_SLICE + 1):
+        path = f"{scratch}/placed/slice={number}"
+        (
+            queue.where(F.col("slice") == number)
+            .coalesce(1)
+            .sortWithinPartitions("rows_before")
+            .select("group_key", "positives", "negatives")
+            .mapInArrow(partial(place, loads), "group_key string, positives bigint, negatives bigint, fold int")
+            .write.parquet(path)
+        )
+        added = spark.read.parquet(path).groupBy("fold").sum("positives", "negatives")
+        for fold, positives, negatives in added.collect():
+            loads[0][fold] += positives
+            loads[1][fold] += negatives
+    assignment = spark.read.parquet(f"{scratch}/placed").select("group_key", "fold")
+    return skew_safe_join(keyed, assignment, ["group_key"], spread_by=["image_id"])
+
+
+def patient_folds_greedy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS
+) -> DataFrame:
+    """Assign whole patients to folds one by one, each time keeping both classes most even. Stores ``folds``."""
+    run = new_run_folder(spark, output_dir)
+    assigned = greedy_folds(spark.read.parquet(f"{data_dir}/train_metadata.parquet"), folds)
+    assigned.select("image_id", "group_key", "fold").write.parquet(f"{run}/folds")
+    return spark.read.parquet(f"{run}/folds")
+
+
+def shuffled_folds(lesions: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add ``group_key`` and ``fold`` by a random stratified split, without sorting or shuffling the lesions.
+
+    A seeded hash packs the groups into at most ``BUNDLES`` bundles, whatever their number. The bundles are placed
+    greedily, roughly the largest first, and each lesion looks up the fold of its bundle.
+    """
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
+    keyed = lesions.withColumn("group_key", F.coalesce("patient_id", "image_id"))
+    for attempt in count():
+        draw = F.xxhash64(F.lit(f"{seed}:bundle {attempt}"), "group_key")
+        bundled = keyed.withColumn("bundle", F.shiftrightunsigned(draw, 1) % BUNDLES)
+        sizes = bundled.groupBy("bundle").agg(
+            F.sum("target").alias("positives"),
+            F.sum(1 - F.col("target")).alias("negatives"),
+            (F.min(draw) != F.max(draw)).alias("shared"),
+        )
+        bundles = sorted(sizes.collect())
+        # With a handful of groups, two in one bundle could leave a fold empty: hash again.
+        if len(bundles) >= min(folds, BUNDLES) or not any(bundle.shared for bundle in bundles):
+            break
+
+    class_totals = [sum(bundle.positives for bundle in bundles), sum(bundle.negatives for bundle in bundles)]
+    chance = random.Random(seed)
+
+    def urgency(bundle: Row) -> float:
+        share = max(bundle.positives / max(class_totals[0], 1), bundle.negatives / max(class_totals[1], 1))
+        return share * chance.uniform(0.5, 1.0)
+
+    fold_numbers = chance.sample(range(folds), folds)
+    loads, fold_of = [[0] * folds, [0] * folds], [0] * BUNDLES
+    for bundle, positives, negatives, _ in sorted(bundles, key=urgency, reverse=True):
+        fold_of[bundle] = fold_numbers[_place_group(loads, (positives, negatives), class_totals)]
+    assignment = lesions.sparkSession.createDataFrame(
+        pa.table({"bundle": range(BUNDLES), "fold": pa.array(fold_of, pa.int32())})
+    )
+    return bundled.join(F.broadcast(assignment), "bundle").drop("bundle")
 
 
 def patient_folds_shuffled(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Make random folds of whole patients with even classes; vary the seed to repeat a cross-validation.
 
     Stores ``folds``.
     """
-    assigned = shuffled_folds(read_table(spark, data_dir, "train_metadata"), folds, seed)
-    return Outputs(spark, output_dir).write_table("folds", assigned.select("image_id", "target", "group_key", "fold"))
+    run = new_run_folder(spark, output_dir)
+    assigned = shuffled_folds(spark.read.parquet(f"{data_dir}/train_metadata.parquet"), folds, seed)
+    assigned.select("image_id", "target", "group_key", "fold").write.parquet(f"{run}/folds")
+    return spark.read.parquet(f"{run}/folds")
 
 
 def fold_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the folds behind each model's out-of-fold scores: their sizes, and patients that lie in several."""
-    return audit_folds(latest_oof_scores(read_table(spark, data_dir, "oof_scores")), by=["model"])
+    per_patient = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(*(F.max_by(name, "written_at").alias(name) for name in ("fold", "patient_id", "target")))
+        .groupBy("model", "fold", "patient_id")
+        .agg(F.count("*").alias("lesions"), F.count_if(F.col("target") == 1).alias("positives"))
+    )
+    # The window sees one row per fold, however many lesions the patient has. It counts none for a null patient.
+    leaked = F.count("patient_id").over(Window.partitionBy("model", "patient_id")) > 1
+    return (
+        per_patient.withColumn("leaked", leaked)
+        .groupBy("model", "fold")
+        .agg(
+            F.sum("lesions").alias("lesions"),
+            F.sum("positives").alias("positives"),
+            F.count("patient_id").alias("patients"),
+            F.count_if("leaked").alias("leaked_patients"),
+            F.sum(F.when(F.col("leaked"), F.col("lesions")).otherwise(0)).alias("leaked_lesions"),
+        )
+    )
+
+
+def thin_negatives(lesions: DataFrame, ratio: int = NEGATIVES_PER_POSITIVE) -> DataFrame:
+    """All P positives and the first ``ratio * P`` negatives by ``image_id``.
+
+    Only the ids are ranked, to find the last one to keep. The result is a plain filter that reaches the scan.
+    """
+    if ratio < 0:
+        raise ValueError(f"the ratio must not be negative, but is {ratio}")
+    positive = F.col("target") == 1
+    wanted = ratio * lesions.where(positive).count()
+    ranked = running_totals(lesions.where(~positive).select("image_id"), ["image_id"])
+    (last_id,) = ranked.where(F.col("rows_before") < wanted).agg(F.max("image_id")).first()
+    return lesions.where(positive | (F.col("image_id") <= last_id))
 
 
 def downsample_negatives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ratio: int = NEGATIVES_PER_POSITIVE
 ) -> DataFrame:
     """Keep every positive and, for each, ``ratio`` negatives in the order of their ids. Stores ``thinned``."""
-    thinned = sampling.thin_negatives(read_table(spark, data_dir, "train_metadata"), ratio)
-    return Outputs(spark, output_dir).write_table("thinned", thinned).select("image_id", "patient_id", "target")
+    run = new_run_folder(spark, output_dir)
+    thinned = thin_negatives(spark.read.parquet(f"{data_dir}/train_metadata.parquet"), ratio)
+    thinned.write.parquet(f"{run}/thinned")
+    return spark.read.parquet(f"{run}/thinned").select("image_id", "patient_id", "target")
+
+
+def mark_exact_sample(
+    df: DataFrame, stratum: str, shares: Mapping, seed: int = SEED, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``sampled``, true for exactly each stratum's share of rows, rounded half to even.
+
+    Strata that ``shares`` does not list are taken whole. With ``by``, each group is sampled on its own.
+
+    The rows with the lowest draws are taken. Draws are uniform, so their top bits cut a stratum into even buckets.
+    Counting these shows which bucket holds the last draw to take, and only that one is sorted.
+    """
+    if not all(0 <= share <= 1 for share in shares.values()):
+        raise ValueError(f"shares must lie in [0, 1]: {dict(shares)}")
+    # Decimals keep a product such as 30 * 0.15 exactly on the half.
+    share = F.coalesce(*(F.when(F.col(stratum) == name, Decimal(f"{value:.15f}")) for name, value in shares.items()))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:sample"), "image_id"), 1)
+    ticket = F.struct(draw.alias("draw"), "image_id")
+    keys = [*by, stratum]
+    entrants = df.where(share.isNotNull()).select(
+        *keys, F.shiftright(draw, 63 - DRAW_BUCKET_BITS).alias("bucket"), ticket.alias("ticket")
+    )
+
+    own_stratum = Window.partitionBy(*keys)
+    wanted = F.bround(F.sum("count").over(own_stratum) * share).cast("bigint")
+    in_lower_buckets = F.sum("count").over(own_stratum.orderBy("bucket")) - F.col("count")
+    last_buckets = (
+        entrants.groupBy(*keys, "bucket")
+        .count()
+        .withColumn("places_left", wanted - in_lower_buckets)
+        .where(F.col("places_left").between(1, F.col("count")))
+    )
+    last_tickets = (
+        skew_safe_join(entrants, last_buckets, [*keys, "bucket"], spread_by=["ticket"])
+        .where(F.col("places_left").isNotNull())
+        .withColumn("place", F.row_number().over(own_stratum.orderBy("ticket")))
+        .where(F.col("place") == F.col("places_left"))
+        .select(*keys, F.col("ticket").alias("last_ticket"))
+    )
+    marked = skew_safe_join(df, last_tickets, keys, spread_by=["image_id"])
+    return marked.withColumn("sampled", F.coalesce(ticket <= F.col("last_ticket"), share.isNull())).drop("last_ticket")
 
 
 def debug_subsample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.1, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.1, seed: int = SEED
 ) -> DataFrame:
     """Make a small shuffled set for trial runs: all positives and exactly ``share`` of the negatives.
 
     Stores ``subsample``.
     """
-    taken = sampling.sample_negatives(read_table(spark, data_dir, "train_metadata"), share, seed)
-    stored = Outputs(spark, output_dir).write_table("subsample", sampling.with_random_positions(taken, seed))
-    return stored.select("position", "image_id", "target")
+    run = new_run_folder(spark, output_dir)
+    lesions = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    taken = mark_exact_sample(lesions, "target", {0: share}, seed).where(F.col("sampled"))
+    shuffled = running_totals(taken, [F.xxhash64(F.lit(f"{seed}:position"), "image_id"), "image_id"])
+    shuffled.select(F.col("rows_before").alias("position"), *lesions.columns).write.parquet(f"{run}/subsample")
+    return spark.read.parquet(f"{run}/subsample").select("position", "image_id", "target")
+
+
+@dataclass(frozen=True)
+class Balance:
+    """How to rebalance: thin out plain negatives, give suspicious ones a soft label, and repeat the positives.
+
+    A negative is *untagged* if no doctor tagged it, *tagged* if one did but took no biopsy, and after a biopsy either
+    *indeterminate* or *biopsied*. An untagged lesion with a biopsy belongs to two strata, unless ``exclusive``.
+    """
+
+    untagged_share: float = 0.15
+    tagged_share: float = 0.3
+    tagged_label: float = 0.02
+    indeterminate_label: float = 0.1
+    biopsied_label: float = 0.2
+    positive_copies: int = 20
+    exclusive: bool = False
+
+
+def plan_balance(lesions: DataFrame, balance: Balance, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
+    """One row per lesion and ``stratum`` it belongs to, with its ``soft_target`` and its number of ``copies``."""
+    negative, tagged, biopsy = F.col("target") == 0, F.col("lesion_id").isNotNull(), F.col("iddx_2").isNotNull()
+    unclear = F.col("iddx_1").eqNullSafe("Indeterminate")
+    strata = [
+        ("positive", ~negative, 1),
+        ("biopsied", negative & biopsy & ~unclear, balance.biopsied_label),
+        ("indeterminate", negative & biopsy & unclear, balance.indeterminate_label),
+        ("tagged", negative & tagged & ~biopsy, balance.tagged_label),
+        ("untagged", negative & ~tagged & ~(biopsy & balance.exclusive), 0),
+    ]
+    memberships = [
+        F.when(belongs, F.struct(F.lit(name).alias("stratum"), F.lit(float(label)).alias("soft_target")))
+        for name, belongs, label in strata
+    ]
+    members = lesions.select("*", F.inline(F.array(*memberships))).where(F.col("stratum").isNotNull())
+    shares = {"untagged": balance.untagged_share, "tagged": balance.tagged_share}
+    copies = F.when(F.col("stratum") == "positive", balance.positive_copies).otherwise(F.col("sampled").cast("int"))
+    return mark_exact_sample(members, "stratum", shares, seed, by).withColumn("copies", copies).drop("sampled")
 
 
 def balance_with_soft_labels(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    balance: Balance = Balance(),
-    seed: int = DEFAULT_SEED,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, balance: Balance = Balance(), seed: int = SEED
 ) -> DataFrame:
     """Sample the plain negatives, give suspicious negatives soft labels and repeat the positives.
 
-    Stores ``balanced``, one row per copy. Returns how many copies each lesion has in each of its strata.
+    Stores ``balanced``, one row per copy with the soft label as its target. Returns how many copies each lesion has
+    in each of its strata.
     """
-    plan = balance.plan(read_table(spark, data_dir, "train_metadata"), seed)
-    Outputs(spark, output_dir).write_table("balanced", sampling.balanced_rows(plan))
+    run = new_run_folder(spark, output_dir)
+    plan = plan_balance(spark.read.parquet(f"{data_dir}/train_metadata.parquet"), balance, seed)
+    (
+        plan.where(F.col("copies") > 0)
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .withColumn("target", F.col("soft_target"))
+        .drop("soft_target", "copies")
+        .write.parquet(f"{run}/balanced")
+    )
     return plan.select("image_id", "stratum", "soft_target", "copies")
 
 
@@ -88,44 +355,75 @@ def balanced_fold_sets(
     output_dir: str | None = None,
     folds: int = FOLDS,
     balance: Balance = Balance(),
-    seed: int = DEFAULT_SEED,
+    seed: int = SEED,
 ) -> DataFrame:
     """Write a rebalanced training set and an untouched validation set for each fold, and count their strata.
 
-    Stores ``training``, partitioned by ``held_out``, and ``validation``, partitioned by ``fold``. Fails if a patient
-    is on both sides of a fold.
+    Each training set is made from the other folds alone, so no copy reaches validation. Stores ``training``,
+    partitioned by ``held_out``, and ``validation``, partitioned by ``fold``. Fails if a patient is on both sides.
     """
-    outputs = Outputs(spark, output_dir)
-    assigned = snake_folds(read_table(spark, data_dir, "train_metadata"), folds)
-    validation = outputs.write_table("validation", assigned, partition_by=["fold"])
-    plan = balance.plan_per_fold(validation, folds, seed)
-    training = outputs.write_table("training", sampling.balanced_rows(plan), partition_by=["held_out"])
+    run = new_run_folder(spark, output_dir)
+    validation = snake_folds(spark.read.parquet(f"{data_dir}/train_metadata.parquet"), folds)
+    validation.write.partitionBy("fold").parquet(f"{run}/validation")
+    validation = spark.read.schema(validation.schema).parquet(f"{run}/validation")
+
+    paired = validation.withColumn("held_out", F.explode(F.lit(list(range(folds)))))
+    plan = plan_balance(paired.where(F.col("fold") != F.col("held_out")), balance, seed, by=["held_out"])
+    training = (
+        plan.where(F.col("copies") > 0)
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .withColumn("target", F.col("soft_target"))
+        .drop("soft_target", "copies")
+    )
+    training.write.partitionBy("held_out").parquet(f"{run}/training")
+    training = spark.read.schema(training.schema).parquet(f"{run}/training")
 
-    trained_on = training.select(F.col("held_out").alias("fold"), "group_key").distinct()
+    held_out = F.col("held_out").alias("fold")
+    trained_on = training.select(held_out, "group_key").distinct()
     leak = trained_on.join(validation.select("fold", "group_key").distinct(), ["fold", "group_key"]).first()
     if leak:
         raise RuntimeError(f"{leak.group_key} is in the training and the validation set of fold {leak.fold}")
 
-    sizes = (
-        plan.selectExpr("held_out", "stratum", "1", "0")
-        .union(training.selectExpr("held_out", "stratum", "0", "1"))
-        .union(validation.selectExpr("fold", "'validation'", "1", "1"))
+    validated = validation.select("fold", F.lit("validation").alias("stratum"))
+    sources = plan.select(held_out, "stratum").unionByName(validated).groupBy("fold", "stratum")
+    written = training.select(held_out, "stratum").unionByName(validated).groupBy("fold", "stratum")
+    return (
+        spark.range(folds)
+        .select(F.col("id").cast("int").alias("fold"), F.explode(F.lit([*STRATA, "validation"])).alias("stratum"))
+        .join(sources.agg(F.count("*").alias("source_rows")), ["fold", "stratum"], "left")
+        .join(written.agg(F.count("*").alias("set_rows")), ["fold", "stratum"], "left")
+        .fillna(0)
     )
-    empty = [(fold, stratum, 0, 0) for fold in range(folds) for stratum in (*STRATA, "validation")]
-    report = local_frame(spark, empty, "fold int, stratum string, source_rows bigint, set_rows bigint").union(sizes)
-    return report.groupBy("fold", "stratum").agg(*(F.sum(name).alias(name) for name in ("source_rows", "set_rows")))
 
 
-def class_weighted_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw one epoch of lesions with replacement, weighted so that both classes come up equally often."""
-    return sampling.class_weighted_draws(read_table(spark, data_dir, "train_metadata"), seed)
+def class_weighted_draws(lesions: DataFrame, seed: int = SEED) -> DataFrame:
+    """As many draws as there are lesions, with replacement, each lesion weighted by 1 over the size of its class.
 
+    That is the same as picking a class evenly and then one of its lesions evenly, which needs no cumulative weights.
+    """
+    positives, negatives = lesions.agg(F.count_if(F.col("target") == 1), F.count_if(F.col("target") == 0)).first()
+    members = running_totals(lesions.select("image_id", "target"), ["image_id"], by=["target"]).select(
+        "image_id", "target", F.col("rows_before").alias("position")
+    )
+
+    coin = F.xxhash64(F.lit(f"{seed}:class"), "draw_no") >= 0
+    takes_positive = coin if positives and negatives else F.lit(positives > 0)
+    class_size = F.when(takes_positive, positives).otherwise(negatives)
+    draws = (
+        lesions.sparkSession.range(positives + negatives)
+        .toDF("draw_no")
+        .withColumn("target", takes_positive.cast("int"))
+        .withColumn("position", F.pmod(F.xxhash64(F.lit(f"{seed}:member"), "draw_no"), class_size))
+        .withColumn("weight", F.try_divide(F.lit(1), class_size))
+    )
+    drawn = skew_safe_join(draws, members, ["target", "position"], spread_by=["draw_no"])
+    return drawn.select("draw_no", "image_id", "target", "weight")
 
-def _pools(spark: SparkSession, data_dir: str, model: str, fold: int, threshold: float) -> DataFrame:
-    scores = usable_test_scores(read_table(spark, data_dir, "test_scores"))
-    scores = scores.where((F.col("model") == model) & (F.col("fold") == fold)).select("image_id", "score")
-    scored = read_table(spark, data_dir, "test_metadata").join(scores, "image_id")
-    return sampling.pseudo_label_pools(read_table(spark, data_dir, "train_metadata"), scored, threshold)
+
+def class_weighted_draw(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Draw one epoch of lesions with replacement, weighted so that both classes come up equally often."""
+    lesions = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    return class_weighted_draws(lesions, seed)
 
 
 def pseudo_label_pool(
@@ -136,9 +434,53 @@ def pseudo_label_pool(
     fold: int = 0,
     threshold: float = PSEUDO_THRESHOLD,
 ) -> DataFrame:
-    """Label the test lesions with one checkpoint's scores and pool them with the labelled ones. Stores ``pools``."""
-    pools = Outputs(spark, output_dir).write_table("pools", _pools(spark, data_dir, model, fold, threshold))
-    return pools.select("origin", "image_id", "patient_id", "label", "pool")
+    """Label the test lesions with one checkpoint's scores and pool them with the labelled ones. Stores ``pools``.
+
+    A score stays the soft label of its lesion; the threshold only decides the pool.
+    """
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
+    guesses = (
+        spark.read.parquet(f"{data_dir}/test_scores.parquet")
+        .where((F.col("model") == model) & (F.col("fold") == fold))
+        .groupBy("image_id")
+        .agg(F.max_by("score", "written_at").alias("label"))
+        .where(F.col("label").between(0, 1))
+    )
+
+    labelled = train.withColumns({"origin": F.lit("labelled"), "label": F.col("target").cast("double")})
+    pseudo = test.join(guesses, "image_id").withColumn("origin", F.lit("pseudo"))
+    positive = F.coalesce(F.col("target") == 1, F.col("label") >= threshold)
+    pools = labelled.unionByName(pseudo, allowMissingColumns=True)
+    pools.withColumn("pool", F.when(positive, "positive").otherwise("negative")).write.parquet(f"{run}/pools")
+    return spark.read.parquet(f"{run}/pools").select("origin", "image_id", "patient_id", "label", "pool")
+
+
+def even_pool_draws(members: DataFrame, threshold: float = PSEUDO_THRESHOLD, seed: int = SEED) -> DataFrame:
+    """Split ``members`` (origin, image_id, label) into two pools and draw twice as often as the positive one has rows.
+
+    A fair coin picks each draw's pool, and ``draw_no`` modulo the pool's size picks the member, labelled ones first.
+    There are no draws if a pool is empty.
+    """
+    ensure_checkpoint_dir(members.sparkSession)
+    positive = F.col("label") >= F.when(F.col("origin") == "labelled", 1.0).otherwise(threshold)
+    pools = members.withColumn("pool", F.when(positive, "positive").otherwise("negative")).checkpoint()
+    positives, negatives = pools.agg(F.count_if(positive), F.count_if(~positive)).first()
+    reachable = (
+        running_totals(pools, ["origin", "image_id"], by=["pool"])
+        .select("pool", F.col("rows_before").alias("position"), "origin", "image_id", "label")
+        .where(F.col("position") < 2 * positives)
+    )
+
+    heads = F.xxhash64(F.lit(f"{seed}:pool"), "draw_no") >= 0
+    draws = (
+        members.sparkSession.range(2 * positives if negatives else 0)
+        .toDF("draw_no")
+        .withColumn("pool", F.when(heads, "positive").otherwise("negative"))
+        .withColumn("position", F.col("draw_no") % F.when(heads, positives).otherwise(negatives))
+    )
+    return skew_safe_join(draws, reachable, ["pool", "position"], spread_by=["draw_no"]).drop("position")
 
 
 def balanced_pseudo_epoch(
@@ -147,8 +489,19 @@ def balanced_pseudo_epoch(
     model: str = "net_a",
     fold: int = 0,
     threshold: float = PSEUDO_THRESHOLD,
-    seed: int = DEFAULT_SEED,
+    seed: int = SEED,
 ) -> DataFrame:
     """Lay out one self-training epoch, which draws evenly from the positive and the negative pool."""
-    pools = _pools(spark, data_dir, model, fold, threshold).select("pool", "origin", "image_id", "label")
-    return sampling.even_pool_draws(materialize(pools), seed)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
+    pseudo = (
+        spark.read.parquet(f"{data_dir}/test_scores.parquet")
+        .where((F.col("model") == model) & (F.col("fold") == fold))
+        .groupBy("image_id")
+        .agg(F.max_by("score", "written_at").alias("label"))
+        .where(F.col("label").between(0, 1))
+        .join(test, "image_id", "left_semi")
+        .withColumn("origin", F.lit("pseudo"))
+    )
+    labelled = train.select("image_id", F.col("target").alias("label"), F.lit("labelled").alias("origin"))
+    return even_pool_draws(labelled.unionByName(pseudo), threshold, seed)

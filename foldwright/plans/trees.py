@@ -1,62 +1,179 @@
-"""Boosted trees on the tabular features: cross-validation, submission, stacking and experiments."""
+"""Gradient-boosted trees on the tabular features: cross-validation, submission, stacking and experiments.
 
-from collections.abc import Sequence
-from dataclasses import asdict, replace
-from functools import partial
-from operator import attrgetter
+The trees are Spark ML's. Every level of every tree is a short Spark job, so independent fits are submitted side by
+side from threads, and one's idle cores serve the others.
+"""
 
+import math
+import random
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from statistics import fmean
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.values import array_mean, literal
-from foldwright.learning import trees
-from foldwright.learning.search import best_trial, search_settings
-from foldwright.learning.trees import EXPLORATORY, SIDE_BY_SIDE, FoldModels, TrainingSet, TreeSettings, fit_fold_models
-from foldwright.operators.encoding import TREE_FEATURES, TreeEncoder
-from foldwright.operators.ensembling import side_by_side
-from foldwright.operators.folds import FOLDS, shuffled_folds
-from foldwright.operators.metrics import fold_and_pooled_pauc, partial_auc
-from foldwright.operators.records import usable_oof_scores
-from foldwright.operators.sampling import sample_negatives
-from foldwright.plans.ensembles import BASE_MODELS, lettered
-from foldwright.plans.inference import submit
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_table
-from foldwright.workspace import local_frame, materialize, run_concurrently
+from foldwright.operators.metrics import MIN_TPR, partial_auc
+from foldwright.plans.ensembles import BASE_MODELS, SCORE_COLUMNS, oof_scores_side_by_side
+from foldwright.plans.features import encode_tree_features, fit_category_codes, fit_medians
+from foldwright.plans.training_sets import FOLDS, SEED, mark_exact_sample, shuffled_folds
+from foldwright.sources.schemas import check_schemas
+from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
+
+# The columns of a training table that are not features.
+KEYS = ["image_id", "target", "fold"]
+
+# Spark's trees take no nulls. A value below all others lets a single split set the missing ones apart.
+MISSING = -1e30
 
-_IMPORTANCES = "feature string, fold_importances array<double>, importance double, position int"
+# The score where one is needed but no model could be fitted, because the training folds lack a class.
+UNDECIDED = 0.5
 
+FOLDS_AT_ONCE = 8
+VARIANTS_AT_ONCE = 2
+MAX_FOLDS = 1_000
+MAX_ROWS_PER_TASK = 200_000
+MIN_ROWS_PER_TASK = 15_000
 
-def _encoded(outputs: Outputs, train: DataFrame, lesions: DataFrame) -> DataFrame:
-    """The lesions' tree features. A resumed run takes the stored encoder, as its finished models did."""
-    if outputs.newest("category_codes"):
-        return TreeEncoder.load(outputs).transform(lesions)
-    encoder = TreeEncoder.fit(train)
-    encoder.save(outputs)
-    return encoder.transform(lesions)
+SEARCH_RANGES = {"max_depth": (1, 8), "min_leaf_rows": (5, 100), "feature_share": (0.4, 1.0), "row_share": (0.4, 1.0)}
+TRIALS_PER_WAVE = 7
 
+# The share of each range that the second wave of trials may stray from the best. It halves with every further wave.
+FIRST_REACH = 0.25
 
-def _folded_features(spark: SparkSession, data_dir: str, folds: int, seed: int) -> DataFrame:
-    train = read_table(spark, data_dir, "train_metadata")
-    return TreeEncoder.fit(train).transform(shuffled_folds(train, folds, seed))
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """How trees are boosted."""
 
-def _out_of_fold(data: TrainingSet, models: FoldModels) -> DataFrame:
-    return trees.held_out_scores(data, models).withColumn("score", F.col("scores")[0]).drop("scores")
+    trees: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 7
+    min_leaf_rows: int = 89
+    feature_share: float = 0.84
+    row_share: float = 0.94
+    seed: int = SEED
 
 
-def _pooled_pauc(oof: DataFrame) -> float | None:
-    return partial_auc(oof.dropna(subset="score")).first().pauc
+# Few shallow trees that learn fast, for experiments that fit dozens of models only to compare them.
+EXPLORATORY = TreeSettings(trees=15, learning_rate=0.6, max_depth=3)
 
+# Per held-out fold, the model fitted on the other folds; None where these lack a class.
+FoldModels = dict[int, GBTClassificationModel | None]
 
-def _fit_and_store(
-    outputs: Outputs, data_dir: str, folds: int, settings: TreeSettings, debug_share: float | None
-) -> tuple[TrainingSet, FoldModels]:
-    outputs.pin_settings(job="trees", data_dir=data_dir, folds=folds, debug_share=debug_share, **asdict(settings))
-    train = read_table(outputs.spark, data_dir, "train_metadata")
-    taken = train if debug_share is None else sample_negatives(train, debug_share, settings.seed)
-    data = TrainingSet.of(_encoded(outputs, train, shuffled_folds(taken, folds, settings.seed)), TREE_FEATURES)
-    return data, fit_fold_models(data, range(folds), settings, outputs)
+
+class TrainingSet(NamedTuple):
+    """Checkpointed rows of ``KEYS`` and ``features``, the names of the features, and the rows per fold and class."""
+
+    rows: DataFrame
+    features: list[str]
+    folds: list[int]
+    sizes: dict[tuple[int, int], int]
+
+
+def assemble_training_set(table: DataFrame) -> TrainingSet:
+    """Turn every column but ``KEYS`` into one feature vector, once for all the models that are fitted on the table.
+
+    The number of partitions is fitted to the rows, since each of thousands of jobs visits them all. Placing and
+    ordering the rows by id makes the row sampling, and with it the model, repeatable.
+    """
+    spark = table.sparkSession
+    ensure_checkpoint_dir(spark)
+    counts = table.groupBy("fold", "target").count().take(2 * MAX_FOLDS + 1)
+    if len(counts) > 2 * MAX_FOLDS:
+        raise ValueError(f"expected at most {MAX_FOLDS} folds")
+    sizes = {(fold, target): rows for fold, target, rows in counts}
+    total, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / MAX_ROWS_PER_TASK), min(total // MIN_ROWS_PER_TASK + 1, cores))
+
+    features = [name for name in table.columns if name not in KEYS]
+    doubles = [name for name, kind in table.dtypes if kind == "double"]
+    placed = table.repartition(tasks, "image_id").sortWithinPartitions("image_id").fillna(MISSING, doubles)
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(placed).select(*KEYS, "features")
+    return TrainingSet(rows.checkpoint(), features, sorted({fold for fold, _ in sizes}), sizes)
+
+
+def fit_fold_models(
+    data: TrainingSet,
+    folds: Sequence[int],
+    settings: TreeSettings,
+    save_in: str | None = None,
+    resume_from: str | None = None,
+) -> FoldModels:
+    """Fit one model per held-out fold.
+
+    Each is saved in the run folder ``save_in`` as soon as it is done. One that a run in the output folder
+    ``resume_from`` has saved already is loaded instead.
+    """
+    spark = data.rows.sparkSession
+
+    def fit(held_out: int) -> GBTClassificationModel | None:
+        # Spark writes a model's subfolder "data" last.
+        saved = finished_tables(spark, resume_from, f"models/fold{held_out}/data")
+        if saved:
+            return GBTClassificationModel.load(saved[-1].removesuffix("/data"))
+        if len({target for fold, target in data.sizes if fold != held_out}) < 2:
+            return None
+        booster = GBTClassifier(
+            labelCol="target",
+            predictionCol="",
+            maxIter=settings.trees,
+            stepSize=settings.learning_rate,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            subsamplingRate=settings.row_share,
+            seed=settings.seed,
+        ).setRawPredictionCol("")
+        model = booster.fit(data.rows.where(F.col("fold") != held_out))
+        if save_in:
+            model.save(f"{save_in}/models/fold{held_out}")
+        return model
+
+    with ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
+        fits = {fold: pool.submit(inheritable_thread_target(spark)(fit), fold) for fold in folds}
+    return {fold: fitted.result() for fold, fitted in fits.items()}
+
+
+def _score(rows: DataFrame, models: Sequence[GBTClassificationModel | None], undecided: float | None) -> DataFrame:
+    """Replace ``features`` by ``scores``, which lists each model's probability, and by their mean as ``score``."""
+    rows = rows.withColumn("scores", F.array().cast("array<double>"))
+    for model in models:
+        score = F.lit(undecided).cast("double")
+        if model is not None:
+            rows, score = model.transform(rows), vector_to_array("probability")[1]
+        rows = rows.withColumn("scores", F.array_append("scores", score)).drop("probability")
+    total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
+    return rows.withColumn("score", total / len(models)).drop("features")
+
+
+def out_of_fold_scores(data: TrainingSet, *ensembles: FoldModels, undecided: float | None = None) -> DataFrame:
+    """Score each row with every ensemble's model that did not see the row's fold, or else give it ``undecided``."""
+    parts = [
+        _score(data.rows.where(F.col("fold") == fold), [models[fold] for models in ensembles], undecided)
+        for fold in data.folds
+    ]
+    return reduce(DataFrame.union, parts) if parts else _score(data.rows, [None] * len(ensembles), undecided)
+
+
+def rank_features(features: Sequence[str], models: FoldModels) -> list[dict]:
+    """Per feature, weakest first: its share of each model's gain, the mean share, and its position from 1."""
+    nothing = [0.0] * len(features)
+    shares = [model.featureImportances.toArray().tolist() if model else nothing for model in models.values()]
+    ranked = sorted((sum(own) / len(own), name, list(own)) for name, own in zip(features, zip(*shares)))
+    return [
+        {"feature": name, "fold_importances": own, "importance": mean, "position": position}
+        for position, (mean, name, own) in enumerate(ranked, start=1)
+    ]
 
 
 def train_boosted_trees_cv(
@@ -70,17 +187,33 @@ def train_boosted_trees_cv(
     """Cross-validate boosted trees on patient folds, and return each lesion's out-of-fold score.
 
     ``debug_share`` keeps only that share of the negatives, for trial runs. Stores ``medians``, ``category_codes``,
-    ``models``, ``oof``, ``pauc`` and ``importances``. Started again with the same ``output_dir``, it fits only the
-    folds that are missing.
+    ``models``, ``settings``, ``oof``, ``pauc`` and ``importances``. Started again with the same ``output_dir``, it
+    fits only the folds that are missing.
     """
-    outputs = Outputs(spark, output_dir)
-    data, models = _fit_and_store(outputs, data_dir, folds, settings, debug_share)
-    importances = local_frame(spark, trees.feature_importances(data.features, models), _IMPORTANCES)
-    outputs.write_table("importances", importances.coalesce(1))
-    oof = outputs.write_table("oof", _out_of_fold(data, models).fillna(trees.UNDECIDED, "score"))
-    paucs = {row.fold: row.pauc for row in outputs.write_table("pauc", fold_and_pooled_pauc(oof)).collect()}
-    fold_pauc = literal([paucs.get(fold) for fold in range(folds)], "array<double>")[F.col("fold")]
-    return oof.withColumns({"fold_pauc": fold_pauc, "pooled_pauc": F.lit(paucs.get(None)).cast("double")})
+    run = new_run_folder(spark, output_dir, settings=("trees", data_dir, folds, settings, debug_share))
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    check_schemas(train_metadata=train)
+
+    medians, codes = fit_medians(train), fit_category_codes(train)
+    medians.write.parquet(f"{run}/medians")
+    codes.write.parquet(f"{run}/category_codes")
+    if debug_share is not None:
+        train = mark_exact_sample(train, "target", {0: debug_share}, settings.seed).where(F.col("sampled"))
+    lesions = shuffled_folds(train, folds, settings.seed)
+    data = assemble_training_set(encode_tree_features(lesions, KEYS, medians, codes))
+
+    models = fit_fold_models(data, range(folds), settings, save_in=run, resume_from=output_dir)
+    spark.createDataFrame(pa.Table.from_pylist([{"folds": folds, **asdict(settings)}])).write.parquet(f"{run}/settings")
+    importances = spark.createDataFrame(pa.Table.from_pylist(rank_features(data.features, models)))
+    importances.write.parquet(f"{run}/importances")
+
+    out_of_fold_scores(data, models, undecided=UNDECIDED).drop("scores").write.parquet(f"{run}/oof")
+    oof = spark.read.parquet(f"{run}/oof")
+    pooled = F.lit(partial_auc(oof).first().pauc).cast("double")
+    paucs = partial_auc(oof, by=["fold"]).select("fold", F.col("pauc").alias("fold_pauc"), pooled.alias("pooled_pauc"))
+    paucs.write.parquet(f"{run}/pauc")
+    one_row_per_fold = F.broadcast(spark.read.parquet(f"{run}/pauc"))
+    return oof.join(one_row_per_fold, "fold").select(*KEYS, "score", "fold_pauc", "pooled_pauc")
 
 
 def boosted_trees_submission(
@@ -93,30 +226,56 @@ def boosted_trees_submission(
 ) -> DataFrame:
     """Score the test lesions with the stored fold models and submit their mean. Stores ``submission`` and ``unscored``.
 
-    ``model_dir`` is the output folder of ``train_boosted_trees_cv``. Without it, the models are fitted first, with
-    ``folds`` and ``settings``, and stored here.
+    ``model_dir`` is the output folder of ``train_boosted_trees_cv``. Without it, that job runs first, with ``folds``
+    and ``settings``, into the subfolder ``training``.
     """
-    outputs = Outputs(spark, output_dir)
-    trained = Outputs(spark, model_dir) if model_dir else outputs
+    run = new_run_folder(spark, output_dir)
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
+    template = spark.read.parquet(f"{data_dir}/submission_template.parquet")
+    check_schemas(test_metadata=test, submission_template=template)
     if model_dir is None:
-        _fit_and_store(trained, data_dir, folds, settings, debug_share=None)
-    lesions = TreeEncoder.load(trained).transform(read_table(spark, data_dir, "test_metadata"))
-    models = trees.load_fold_models(trained, range(trained.read_document("settings")["folds"]))
-    scored = trees.score_with(lesions.select("image_id", trees.feature_vector(TREE_FEATURES)), list(models.values()))
-    fold_scores = F.transform("scores", lambda score: F.coalesce(score, F.lit(trees.UNDECIDED)))
-    scores = scored.select("image_id", fold_scores.alias("fold_scores"), F.lit(None).alias("reason"))
-    template = read_table(spark, data_dir, "submission_template")
-    filled = submit(outputs, template, scores.withColumn("target", array_mean("fold_scores")))
-    return filled.select("image_id", F.col("target").isNotNull().alias("scored"), "fold_scores", "target")
+        model_dir = f"{output_dir or run}/training"
+        train_boosted_trees_cv(spark, data_dir, model_dir, folds, settings)
+
+    # A training run writes its settings once every fold has its model.
+    trained_runs = [path.removesuffix("/settings") for path in finished_tables(spark, model_dir, "settings")]
+    if not trained_runs:
+        raise FileNotFoundError(f"{model_dir} holds no finished training run")
+    medians = spark.read.parquet(f"{trained_runs[-1]}/medians")
+    codes = spark.read.parquet(f"{trained_runs[-1]}/category_codes")
+    models = []
+    for fold in range(spark.read.parquet(f"{trained_runs[-1]}/settings").first().folds):
+        saved = finished_tables(spark, model_dir, f"models/fold{fold}/data")
+        models.append(GBTClassificationModel.load(saved[-1].removesuffix("/data")) if saved else None)
+
+    table = encode_tree_features(test, ["image_id"], medians, codes)
+    table = table.fillna(MISSING, [name for name, kind in table.dtypes if kind == "double"])
+    rows = VectorAssembler(inputCols=table.columns[1:], outputCol="features").transform(table)
+    filled = (
+        template.join(_score(rows.select("image_id", "features"), models, UNDECIDED), "image_id", "left")
+        .select(
+            "image_id",
+            F.col("score").isNotNull().alias("scored"),
+            F.col("scores").alias("fold_scores"),
+            F.col("score").alias("target"),
+        )
+        .checkpoint()
+    )
+    filled.where(~F.col("scored")).select("image_id").write.parquet(f"{run}/unscored")
+    filled.select("image_id", "target").write.csv(f"{run}/submission", header=True)
+    return filled
 
 
 def tree_feature_importance(
     spark: SparkSession, data_dir: str, folds: int = FOLDS, settings: TreeSettings = EXPLORATORY
 ) -> DataFrame:
     """Rank the tabular features, weakest first, by their mean share of the gain in the fold models."""
-    data = TrainingSet.of(_folded_features(spark, data_dir, folds, settings.seed), TREE_FEATURES)
-    models = fit_fold_models(data, range(folds), settings)
-    return local_frame(spark, trees.feature_importances(data.features, models), _IMPORTANCES)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    lesions = shuffled_folds(train, folds, settings.seed)
+    data = assemble_training_set(encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)))
+
+    ranked = rank_features(data.features, fit_fold_models(data, range(folds), settings))
+    return spark.createDataFrame(pa.Table.from_pylist(ranked)).withColumn("position", F.col("position").cast("int"))
 
 
 def drop_weakest_features(
@@ -131,24 +290,28 @@ def drop_weakest_features(
 
     Stores the ``importances`` of every fit, and the list that scored highest as ``best_features``.
     """
-    outputs = Outputs(spark, output_dir)
-    table = _folded_features(spark, data_dir, folds, settings.seed)
-    table = materialize(table.selectExpr("image_id", "target", "fold", *TREE_FEATURES))
-    features, dropped = list(TREE_FEATURES), None
-    steps, importances, candidates = [], [], []
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    lesions = shuffled_folds(train, folds, settings.seed)
+    table = encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)).checkpoint()
+
+    steps, importances, candidates, dropped = [], [], [], None
     for step in range(drops + 1):
-        features = [name for name in features if name != dropped]
-        data = TrainingSet.of(table, features)
+        data = assemble_training_set(table)
         models = fit_fold_models(data, range(folds), settings)
-        pauc = _pooled_pauc(materialize(_out_of_fold(data, models)))
-        steps.append((step, len(features), dropped, pauc))
-        candidates.append((pauc or 0.0, -step, features))
-        ranked = trees.feature_importances(features, models)
-        importances += [(step, *entry) for entry in ranked]
-        dropped = ranked[0][0]
-    outputs.write_table("importances", local_frame(spark, importances, f"round_no int, {_IMPORTANCES}").coalesce(1))
-    outputs.write_document("best_features", max(candidates)[-1])
-    return local_frame(spark, steps, "round_no int, n_features int, dropped_feature string, pauc double")
+        pauc = partial_auc(out_of_fold_scores(data, models).checkpoint().dropna(subset="score")).first().pauc
+        steps.append((step, len(data.features), dropped, pauc))
+        candidates.append((pauc or 0.0, data.features))
+
+        ranked = rank_features(data.features, models)
+        importances += [{"round_no": step, **entry} for entry in ranked]
+        dropped = ranked[0]["feature"]
+        table = table.drop(dropped)
+
+    _, best_features = max(candidates, key=lambda candidate: candidate[0])
+    spark.createDataFrame(pa.table({"feature": best_features})).write.parquet(f"{run}/best_features")
+    spark.createDataFrame(pa.Table.from_pylist(importances)).write.parquet(f"{run}/importances")
+    return spark.createDataFrame(steps, "round_no int, n_features int, dropped_feature string, pauc double")
 
 
 def seed_vote_trees(
@@ -163,19 +326,38 @@ def seed_vote_trees(
 
     Stores ``oof``, and in ``pauc`` how the vote and each member did.
     """
-    outputs = Outputs(spark, output_dir)
-    data = TrainingSet.of(_folded_features(spark, data_dir, folds, settings.seed), TREE_FEATURES)
-    fits = [partial(fit_fold_models, data, data.folds(), replace(settings, seed=seed)) for seed in range(members)]
-    scored = trees.held_out_scores(data, *run_concurrently(spark, fits, SIDE_BY_SIDE))
-    member_scores = F.transform("scores", lambda score: F.coalesce(score, F.lit(trees.UNDECIDED)))
-    votes = scored.withColumn("member_scores", member_scores).withColumn("score", array_mean("member_scores"))
-    oof = outputs.write_table("oof", votes.drop("scores"))
-    voters = {"vote": F.col("score"), **{f"seed_{seed}": F.col("member_scores")[seed] for seed in range(members)}}
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    lesions = shuffled_folds(train, folds, settings.seed)
+    data = assemble_training_set(encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)))
+
+    with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(spark)(fit_fold_models), data, data.folds, replace(settings, seed=n))
+            for n in range(members)
+        ]
+    votes = out_of_fold_scores(data, *(fit.result() for fit in fits), undecided=UNDECIDED)
+    votes.withColumnRenamed("scores", "member_scores").write.parquet(f"{run}/oof")
+    oof = spark.read.parquet(f"{run}/oof")
+
+    voters = {"vote": F.col("score"), **{f"seed_{n}": F.col("member_scores")[n] for n in range(members)}}
     ballots = oof.withColumns(voters).unpivot("target", list(voters), "voter", "ballot")
-    outputs.write_table("pauc", partial_auc(ballots, score="ballot", by=["voter"]))
+    partial_auc(ballots, score="ballot", by=["voter"]).write.parquet(f"{run}/pauc")
     return oof
 
 
+def propose_settings(base: TreeSettings, trial: int, leader: TreeSettings | None) -> TreeSettings:
+    """Random settings for a trial: from the whole of ``SEARCH_RANGES``, or ever closer to the ``leader`` so far."""
+    chance, drawn = random.Random(f"{base.seed}:{trial}"), {}
+    for name, (low, high) in SEARCH_RANGES.items():
+        whole = isinstance(low, int)
+        if leader:
+            reach = (high - low) * FIRST_REACH / 2 ** (trial // TRIALS_PER_WAVE - 1)
+            low, high = max(low, getattr(leader, name) - reach), min(high, getattr(leader, name) + reach)
+        drawn[name] = chance.randint(round(low), round(high)) if whole else chance.uniform(low, high)
+    return replace(base, **drawn)
+
+
 def tune_boosted_trees(
     spark: SparkSession,
     data_dir: str,
@@ -186,43 +368,57 @@ def tune_boosted_trees(
 ) -> DataFrame:
     """Search depth, leaf size and sampling shares for the highest mean partial AUC over the folds.
 
+    Trials come in waves: the first explores at random, and each later one looks closer around the best so far.
     Spark's trees have no L1 or L2 penalty and resample for every tree, so those three columns are null. Stores
     ``best_settings`` and each finished trial; started again with the same ``output_dir``, it runs only the others.
     """
-    outputs = Outputs(spark, output_dir)
-    outputs.pin_settings(job="tuning", data_dir=data_dir, folds=folds, **asdict(settings))
-    train = read_table(spark, data_dir, "train_metadata")
-    data = TrainingSet.of(_encoded(outputs, train, shuffled_folds(train, folds, settings.seed)), TREE_FEATURES)
-
-    def cross_validate(candidate: TreeSettings) -> list[float | None]:
-        oof = materialize(_out_of_fold(data, fit_fold_models(data, data.folds(), candidate)))
-        paucs = {row.fold: row.pauc for row in partial_auc(oof.dropna(subset="score"), by=["fold"]).collect()}
+    run = new_run_folder(spark, output_dir, settings=("tuning", data_dir, folds, settings))
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    lesions = shuffled_folds(train, folds, settings.seed)
+    data = assemble_training_set(encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)))
+
+    def cross_validate(trial: int, candidate: TreeSettings) -> list[float | None]:
+        stored = finished_tables(spark, output_dir, f"trials/{trial}")
+        if not stored:
+            oof = out_of_fold_scores(data, fit_fold_models(data, data.folds, candidate)).checkpoint()
+            partial_auc(oof.dropna(subset="score"), by=["fold"]).write.parquet(f"{run}/trials/{trial}")
+            stored = [f"{run}/trials/{trial}"]
+        paucs = dict(spark.read.parquet(stored[-1]).select("fold", "pauc").collect())
         return [paucs.get(fold) for fold in range(folds)]
 
-    finished = search_settings(outputs, settings, trials, cross_validate)
-    best = best_trial(finished)
-    if best:
-        outputs.write_document("best_settings", asdict(best.settings))
-    searched = attrgetter("max_leaves", "feature_share", "row_share", "min_leaf_rows")
-    return local_frame(
-        spark,
-        [(t.number, *searched(t.settings), None, None, None, t.fold_paucs, t.mean_pauc, t is best) for t in finished],
+    # Proposals follow from the seed and the earlier results, so a resumed search proposes the same ones again.
+    candidates, fold_paucs, means, best = {}, {}, {}, None
+    for first in range(0, trials, TRIALS_PER_WAVE):
+        wave = range(first, min(first + TRIALS_PER_WAVE, trials))
+        candidates.update({trial: propose_settings(settings, trial, candidates.get(best)) for trial in wave})
+        with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
+            results = {n: pool.submit(inheritable_thread_target(spark)(cross_validate), n, candidates[n]) for n in wave}
+        for trial in wave:
+            fold_paucs[trial] = results[trial].result()
+            if measured := [pauc for pauc in fold_paucs[trial] if pauc is not None]:
+                means[trial] = fmean(measured)
+        best = max(means, key=means.get, default=None)
+
+    if best is not None:
+        spark.createDataFrame(pa.Table.from_pylist([asdict(candidates[best])])).write.parquet(f"{run}/best_settings")
+    rows = [
+        {
+            "trial": trial,
+            "max_leaves": 2**tried.max_depth,
+            **asdict(tried),
+            "fold_paucs": fold_paucs[trial],
+            "mean_pauc": means.get(trial),
+            "is_best": trial == best,
+        }
+        for trial, tried in candidates.items()
+    ]
+    return spark.createDataFrame(
+        rows,
         "trial int, max_leaves int, feature_share double, row_share double, min_leaf_rows int, resample_every int, "
         "l1 double, l2 double, fold_paucs array<double>, mean_pauc double, is_best boolean",
     )
 
 
-def _base_scores(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
-    scores = read_table(spark, data_dir, "oof_scores").where(F.col("model").isin(list(models)))
-    return usable_oof_scores(scores).select("model", "image_id", "fold", "oof_preds")
-
-
-def _with_base_scores(train: DataFrame, scores: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The lesions that the first model scored, in its folds, so that no base score has seen its own lesion's label."""
-    stacked = side_by_side(scores, "oof_preds", lettered("score", models), carry=["fold"])
-    return train.join(materialize(stacked.dropna(subset="fold")), "image_id")
-
-
 def train_stacked_trees(
     spark: SparkSession,
     data_dir: str,
@@ -232,20 +428,33 @@ def train_stacked_trees(
 ) -> DataFrame:
     """Train second-level trees on the tabular features plus the base models' out-of-fold scores, on the same folds.
 
-    Stores ``models``, ``oof``, ``pauc``, and in ``fold_disagreements`` the lesions that the base models put in
-    different folds. Started again with the same ``output_dir``, it fits only the folds that are missing.
+    The lesions and folds are the first model's, so that its score has never seen the lesion's own label. Stores
+    ``medians``, ``category_codes``, ``models``, ``oof``, ``pauc``, and in ``fold_disagreements`` the lesions that the
+    base models put in different folds. Started again with the same ``output_dir``, it fits only the missing folds.
     """
-    outputs = Outputs(spark, output_dir)
-    outputs.pin_settings(job="stacked trees", data_dir=data_dir, models=models, **asdict(settings))
-    scores = materialize(_base_scores(spark, data_dir, models))
-    spans = scores.groupBy("image_id").agg(F.min("fold").alias("lowest_fold"), F.max("fold").alias("highest_fold"))
-    outputs.write_table("fold_disagreements", spans.where("lowest_fold < highest_fold"))
-
-    train = read_table(spark, data_dir, "train_metadata")
-    table = _encoded(outputs, train, _with_base_scores(train, scores, models))
-    data = TrainingSet.of(table, [*TREE_FEATURES, *lettered("score", models).values()])
-    oof = outputs.write_table("oof", _out_of_fold(data, fit_fold_models(data, data.folds(), settings, outputs)))
-    outputs.write_table("pauc", fold_and_pooled_pauc(oof.dropna(subset="score")))
+    run = new_run_folder(spark, output_dir, settings=("stacked trees", data_dir, *models, settings))
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    oof_scores = spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+    check_schemas(train_metadata=train, oof_scores=oof_scores)
+
+    base = oof_scores_side_by_side(oof_scores, models).drop("target").checkpoint()
+    disagreements = base.where(F.col("lowest_fold") < F.col("highest_fold"))
+    disagreements.select("image_id", "lowest_fold", "highest_fold").write.parquet(f"{run}/fold_disagreements")
+
+    medians, codes = fit_medians(train), fit_category_codes(train)
+    medians.write.parquet(f"{run}/medians")
+    codes.write.parquet(f"{run}/category_codes")
+    base_scores = base.where(F.col("fold").isNotNull()).select("image_id", "fold", *SCORE_COLUMNS[: len(models)])
+    table = encode_tree_features(train, ["image_id", "target"], medians, codes).join(base_scores, "image_id")
+    data = assemble_training_set(table)
+
+    fitted = fit_fold_models(data, data.folds, settings, save_in=run, resume_from=output_dir)
+    out_of_fold_scores(data, fitted).drop("scores").write.parquet(f"{run}/oof")
+    oof = spark.read.parquet(f"{run}/oof")
+
+    # Every score counts for its own fold and for the pool of all folds, which a null fold stands for.
+    scopes = oof.dropna(subset="score").withColumn("fold", F.explode(F.array("fold", F.lit(None))))
+    partial_auc(scopes, by=["fold"]).write.parquet(f"{run}/pauc")
     return oof
 
 
@@ -257,16 +466,38 @@ def stacking_ablation(
     settings: TreeSettings = EXPLORATORY,
 ) -> DataFrame:
     """Measure what each further base model's scores add to the trees. Stores ``oof_with_<n>_models`` per variant."""
-    outputs = Outputs(spark, output_dir)
-    train, columns = read_table(spark, data_dir, "train_metadata"), list(lettered("score", models).values())
-    table = TreeEncoder.fit(train).transform(_with_base_scores(train, _base_scores(spark, data_dir, models), models))
-    table = materialize(table.selectExpr("image_id", "target", "fold", *TREE_FEATURES, *columns))
-
-    def variant(count: int) -> tuple:
-        data = TrainingSet.of(table, [*TREE_FEATURES, *columns[:count]])
-        oof = _out_of_fold(data, fit_fold_models(data, data.folds(), settings))
-        pauc = _pooled_pauc(outputs.write_table(f"oof_with_{count}_models", oof))
-        return count, len(data.features), sum(data.sizes.values()), pauc
-
-    rows = run_concurrently(spark, [partial(variant, count) for count in range(len(models) + 1)], SIDE_BY_SIDE)
-    return local_frame(spark, rows, "base_models int, n_features int, n bigint, pauc double")
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    score_columns = SCORE_COLUMNS[: len(models)]
+    base_scores = (
+        oof_scores_side_by_side(spark.read.parquet(f"{data_dir}/oof_scores.parquet"), models)
+        .where(F.col("fold").isNotNull())
+        .select("image_id", "fold", *score_columns)
+    )
+    features = encode_tree_features(train, ["image_id", "target"], fit_medians(train), fit_category_codes(train))
+    table = features.join(base_scores, "image_id").checkpoint()
+
+    def cross_validate(base_models: int) -> tuple:
+        path = f"{run}/oof_with_{base_models}_models"
+        data = assemble_training_set(table.drop(*score_columns[base_models:]))
+        out_of_fold_scores(data, fit_fold_models(data, data.folds, settings)).drop("scores").write.parquet(path)
+        pauc = partial_auc(spark.read.parquet(path).dropna(subset="score")).first().pauc
+        return base_models, len(data.features), sum(data.sizes.values()), pauc
+
+    with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
+        variants = [pool.submit(inheritable_thread_target(spark)(cross_validate), n) for n in range(len(models) + 1)]
+    rows = [variant.result() for variant in variants]
+    return spark.createDataFrame(rows, "base_models int, n_features int, n bigint, pauc double")
+
+
+class PartialAucEvaluator(Evaluator):
+    """The partial AUC for Spark ML's ``CrossValidator``. A fold that lacks a class scores 0."""
+
+    def __init__(self, label: str = "target", probability: str = "probability", min_tpr: float = MIN_TPR):
+        super().__init__()
+        self.label, self.probability, self.min_tpr = label, probability, min_tpr
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        ensure_checkpoint_dir(dataset.sparkSession)
+        scored = dataset.select(self.label, vector_to_array(self.probability)[1].alias("score")).checkpoint()
+        return partial_auc(scored, self.label, min_tpr=self.min_tpr).first().pauc or 0.0

@@ -1 +1 @@
-"""Reading the input tables and storing what the jobs produce."""
+"""The layout of the input tables, the folders that jobs write to, and folders of image files."""

@@ -11,9 +11,8 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.pixels import encode_bitmap
-from foldwright.sources.files import full_uri
-from foldwright.workspace import local_frame, materialize
+from foldwright.functions.images import encode_bitmap
+from foldwright.sources.storage import ensure_checkpoint_dir
 
 FILES_PER_FOLDER = 10_000
 BYTES_PER_BATCH = 32 * 2**20
@@ -23,7 +22,9 @@ _STEM = r"([^/]+)[.][^./]+$"
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """Tasks reach the files through Arrow's file systems, which call Hadoop's ``s3a`` scheme ``s3``."""
-    return re.sub("^s3a:", "s3:", full_uri(spark, folder))
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    return re.sub("^s3a:", "s3:", qualified.toUri().toASCIIString())
 
 
 def write_image_folder(images: DataFrame, folder: str, extension: str = "bmp") -> int:
@@ -69,13 +70,14 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
             are_folders = pa.array([child.type == FileType.Directory for child in children], pa.bool_())
             yield pa.record_batch({"path": paths, "is_folder": are_folders})
 
-    folders = local_frame(spark, [(FileSystem.from_uri(uri)[1],)], "path string")
-    files, waiting = local_frame(spark, [], "path string"), 1
+    ensure_checkpoint_dir(spark)
+    folders = spark.createDataFrame(pa.table({"path": [FileSystem.from_uri(uri)[1]]}))
+    files, waiting = folders.limit(0), 1
     while waiting:
         dealt = folders.repartition(min(waiting, spark.sparkContext.defaultParallelism), "path")
-        level = materialize(dealt.mapInArrow(list_children, "path string, is_folder boolean"))
-        files = files.union(level.where("NOT is_folder").select("path"))
-        folders = level.where("is_folder").select("path")
+        level = dealt.mapInArrow(list_children, "path string, is_folder boolean").checkpoint()
+        files = files.union(level.where(~F.col("is_folder")).select("path"))
+        folders = level.where(F.col("is_folder")).select("path")
         waiting = folders.count()
     return files
 

@@ -1,5 +1,6 @@
 """The declared layout of the input tables."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # The numeric measurements of a lesion, in table order.
@@ -138,13 +139,14 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
-def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None:
+def check_schemas(**tables: DataFrame) -> None:
     """Raise ``SchemaMismatch`` naming every declared column that is absent or mistyped. Extra columns are fine."""
-    types = {field.name.lower(): field.dataType.simpleString() for field in found}
-    faults = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'absent')}"
-        for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
+    for name, table in tables.items():
+        types = {column.lower(): kind for column, kind in table.dtypes}
+        faults = [
+            f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'absent')}"
+            for field in TABLES[name]
+            if types.get(field.name) != field.dataType.simpleString()
+        ]
+        if faults:
+            raise SchemaMismatch(f"{name}: {'; '.join(faults)}")

@@ -1,125 +1,275 @@
 """The streaming jobs.
 
-Each reads a table's Parquet files as they arrive and can be stopped and started again with the same ``output_dir``.
+Each reads a table's Parquet files as they arrive, and can be stopped and started again with the same ``output_dir``,
+which holds its tables and its progress. By default it works off the files that are there and ends; with ``every``,
+such as '1 minute', it stays. Source paths are written as globs, so that a table may be one file or a folder.
+
 Corrections may come days late and must never be dropped, so there are no watermarks: state holds one small row per
 key for good. For large tables, configure Spark's RocksDB state store.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from foldwright.functions.values import array_mean, cross_entropy, is_probability, sigmoid
-from foldwright.learning.linear import image_logits, load_models
-from foldwright.operators.folds import FOLDS
-from foldwright.operators.records import latest_oof_scores
-from foldwright.sources import deliveries
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_table, stream_table
-from foldwright.streaming.runner import Pace, appended_rows, maintain, run_stream
-from foldwright.workspace import materialize
+from pyspark.sql.types import LongType, StructField, StructType
+
+from foldwright.operators.metrics import cross_entropy
+from foldwright.plans.inference import load_models, weigh_images
+from foldwright.plans.ingestion import PROVENANCE, parse_delivered_lines
+from foldwright.plans.training_sets import FOLDS
+from foldwright.sources.schemas import TABLES
+from foldwright.sources.storage import matching_paths, new_run_folder
 
+BATCHES_PER_SNAPSHOT = 100
 PARTS_PER_BLOCK = 10
+FILES_PER_BATCH = 10_000
 
 
-def _latest_parts(stream: DataFrame, keys: Sequence[str], part: str, at: str, values: Sequence[str]) -> DataFrame:
-    """Per key and ``block`` of ten consecutive part numbers (folds, epochs), the latest row of each as ``parts``.
+class KeyedTable:
+    """A stored table in which a micro-batch's rows replace earlier ones with the same key, exactly once.
 
-    A stream in update mode allows one aggregation, so "the latest per part, then a summary of the parts" has to be a
-    single one. A cell per part keeps the state of a key small however often it is rewritten, and the blocks let any
-    part number in. Nearly always a key has one block.
+    A batch writes only what it changed, to a folder of its own, so its cost does not grow with the table. Every
+    ``BATCHES_PER_SNAPSHOT``-th batch writes the whole table instead, and reading starts there. A batch that is
+    repeated after a stop yields the same rows under the same number, and one finished copy of each number is read.
     """
-    row = F.struct(part, *values)
-    cells = [F.max_by(row, F.when(F.pmod(part, PARTS_PER_BLOCK) == n, F.col(at))) for n in range(PARTS_PER_BLOCK)]
-    block = F.floor(F.col(part) / PARTS_PER_BLOCK).alias("block")
-    return stream.groupBy(*keys, block).agg(F.array_compact(F.array(*cells)).alias("parts"))
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType):
+        self.spark, self.folder, self.keys, self.schema = spark, folder, list(keys), schema
+
+    def read(self) -> DataFrame:
+        markers = matching_paths(self.spark, self.folder, "batch-*/_SUCCESS")
+        batches = {int(re.findall(r"/batch-(\d+)-", path)[-1]): path.removesuffix("/_SUCCESS") for path in markers}
+        snapshot = max((number for number in batches if number % BATCHES_PER_SNAPSHOT == 0), default=0)
+        paths = [path for number, path in batches.items() if number >= snapshot]
+        log = self.spark.read.schema(StructType([*self.schema, StructField("batch_no", LongType())])).parquet(*paths)
+        if len(paths) > 1:
+            values = [name for name in self.schema.names if name not in self.keys]
+            log = log.groupBy(*self.keys).agg(*(F.max_by(name, "batch_no").alias(name) for name in values))
+        return log.select(*self.schema.names)
+
+    def upsert(self, changes: DataFrame, batch_no: int) -> None:
+        attempt = f"{batch_no:09d}-{uuid.uuid4().hex[:8]}"
+        if batch_no and batch_no % BATCHES_PER_SNAPSHOT == 0:
+            # The changes are needed twice, but a stateful micro-batch may be computed only once.
+            changes.write.parquet(f"{self.folder}/changes-{attempt}")
+            changes = self.spark.read.parquet(f"{self.folder}/changes-{attempt}")
+            changes = self.read().join(changes, self.keys, "left_anti").unionByName(changes)
+        changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.parquet(f"{self.folder}/batch-{attempt}")
 
 
 def stream_oof_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``current_scores``, each model's latest out-of-fold score per lesion, up to date as scores are written."""
-    latest = latest_oof_scores(stream_table(spark, data_dir, "oof_scores", pace.files_per_batch).drop("patient_id"))
-    return maintain(Outputs(spark, output_dir), "current_scores", latest, ["model", "image_id"], pace)
+    output_dir = output_dir or new_run_folder(spark, None)
+    values = ["fold", "target", "oof_preds", "model_filename", "written_at"]
+    latest = (
+        spark.readStream.schema(TABLES["oof_scores"])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{oof_scores.parquet}}")
+        .replace(float("nan"), None, subset=["oof_preds"])
+        .groupBy("model", "image_id")
+        .agg(*(F.max_by(name, "written_at").alias(name) for name in values))
+    )
+
+    table = KeyedTable(spark, f"{output_dir}/current_scores", ["model", "image_id"], latest.schema)
+    (
+        latest.writeStream.outputMode("update")
+        .foreachBatch(table.upsert)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{output_dir}/progress/current_scores")
+        .awaitTermination()
+    )
+    return table.read()
 
 
 def stream_hourly_log_loss(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``hourly``: per model and UTC hour, the scores written, the unusable ones and the others' mean log loss."""
-    scores = stream_table(spark, data_dir, "oof_scores", pace.files_per_batch)
-    losses = scores.select("model", "image_id", "written_at", cross_entropy("target", "oof_preds").alias("loss"))
+    output_dir = output_dir or new_run_folder(spark, None)
     hourly = (
-        losses.dropDuplicates(["model", "image_id", "written_at"])
+        spark.readStream.schema(TABLES["oof_scores"])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{oof_scores.parquet}}")
+        .select("model", "image_id", "written_at", cross_entropy(F.col("target"), F.col("oof_preds")).alias("loss"))
+        .dropDuplicates(["model", "image_id", "written_at"])
         .groupBy("model", F.window("written_at", "1 hour"))
         .agg(F.count("*").alias("n"), F.count_if(F.isnull("loss")).alias("bad_scores"), F.avg("loss").alias("log_loss"))
         .select("model", F.col("window.start").alias("hour_start"), "n", "bad_scores", "log_loss")
     )
-    return maintain(Outputs(spark, output_dir), "hourly", hourly, ["model", "hour_start"], pace)
+
+    table = KeyedTable(spark, f"{output_dir}/hourly", ["model", "hour_start"], hourly.schema)
+    (
+        hourly.writeStream.outputMode("update")
+        .foreachBatch(table.upsert)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{output_dir}/progress/hourly")
+        .awaitTermination()
+    )
+    return table.read()
+
+
+def _latest_parts(stream: DataFrame, keys: Sequence[str], part: str, at: str, values: Sequence[str]) -> DataFrame:
+    """Per key and ``block`` of ten consecutive part numbers (folds, epochs), the latest row of each as ``parts``.
+
+    A stream in update mode allows one aggregation, so "the latest per part, then a summary of the parts" has to be a
+    single one. A cell per part keeps the state of a key small however often it is rewritten, and the blocks let any
+    part number in. Nearly always a key has one block.
+    """
+    row = F.struct(part, *values)
+    cells = [F.max_by(row, F.when(F.pmod(part, PARTS_PER_BLOCK) == n, F.col(at))) for n in range(PARTS_PER_BLOCK)]
+    block = F.floor(F.col(part) / PARTS_PER_BLOCK).alias("block")
+    return stream.groupBy(*keys, block).agg(F.array_compact(F.array(*cells)).alias("parts"))
 
 
 def stream_fold_ensemble(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = FOLDS,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``fold_means``: each model's mean test score per lesion, and whether all folds have a usable one."""
-    keys = ["model", "image_id"]
-    scores = stream_table(spark, data_dir, "test_scores", pace.files_per_batch)
-    latest = _latest_parts(scores, keys, "fold", "written_at", ["score"])
-    means = latest.withColumn("usable", F.filter("parts", lambda part: is_probability(part.score))).select(
-        *keys,
-        "block",
-        F.size("usable").alias("n_folds"),
-        array_mean("usable.score").alias("mean_score"),
-        F.size(F.filter("usable.fold", lambda fold: fold.between(0, folds - 1))).alias("expected_folds"),
+    output_dir = output_dir or new_run_folder(spark, None)
+    scores = (
+        spark.readStream.schema(TABLES["test_scores"])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{test_scores.parquet}}")
     )
-    stored = maintain(Outputs(spark, output_dir), "fold_means", means, [*keys, "block"], pace)
-    return stored.groupBy(*keys).agg(
-        F.sum("n_folds").cast("int").alias("n_folds"),
-        F.try_divide(F.sum(F.col("mean_score") * F.col("n_folds")), F.sum("n_folds")).alias("mean_score"),
-        (F.sum("expected_folds") == folds).alias("complete"),
+    total = F.aggregate("usable.score", F.lit(0.0), lambda so_far, score: so_far + score)
+    means = (
+        _latest_parts(scores, ["model", "image_id"], "fold", "written_at", ["score"])
+        .withColumn("usable", F.filter("parts", lambda part: part.score.between(0, 1)))
+        .select(
+            "model",
+            "image_id",
+            "block",
+            F.size("usable").alias("n_folds"),
+            F.try_divide(total, F.size("usable")).alias("mean_score"),
+            F.size(F.filter("usable.fold", lambda fold: fold.between(0, folds - 1))).alias("expected_folds"),
+        )
+    )
+
+    table = KeyedTable(spark, f"{output_dir}/fold_means", ["model", "image_id", "block"], means.schema)
+    (
+        means.writeStream.outputMode("update")
+        .foreachBatch(table.upsert)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{output_dir}/progress/fold_means")
+        .awaitTermination()
+    )
+    return (
+        table.read()
+        .groupBy("model", "image_id")
+        .agg(
+            F.sum("n_folds").cast("int").alias("n_folds"),
+            F.try_divide(F.sum(F.col("mean_score") * F.col("n_folds")), F.sum("n_folds")).alias("mean_score"),
+            (F.sum("expected_folds") == folds).alias("complete"),
+        )
     )
 
 
 def stream_best_epoch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``best_epochs``: the best epoch of every run and fold. An epoch that is logged again can lose that place."""
-    keys = ["run_id", "fold"]
-    history = stream_table(spark, data_dir, "epoch_history", pace.files_per_batch)
-    bests = _latest_parts(history, keys, "epoch", "logged_at", ["valid_pauc", "valid_loss"]).selectExpr(
-        *keys,
-        "block",
-        "size(parts) AS epochs",
-        """array_max(transform(parts, part -> CASE WHEN part.valid_pauc IS NOT NULL THEN named_struct(
-            'best_pauc', part.valid_pauc, 'best_epoch', part.epoch, 'best_loss', part.valid_loss
-        ) END)) AS best""",
+    output_dir = output_dir or new_run_folder(spark, None)
+    history = (
+        spark.readStream.schema(TABLES["epoch_history"])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{epoch_history.parquet}}")
+        .replace(float("nan"), None, subset=["valid_pauc", "valid_loss"])
+    )
+    measured = F.filter("parts", lambda part: part.valid_pauc.isNotNull())
+    # Structs compare field by field, so the greatest has the highest partial AUC and, on a tie, the latest epoch.
+    merits = F.transform(
+        measured,
+        lambda part: F.struct(
+            part.valid_pauc.alias("best_pauc"), part.epoch.alias("best_epoch"), part.valid_loss.alias("best_loss")
+        ),
+    )
+    bests = _latest_parts(history, ["run_id", "fold"], "epoch", "logged_at", ["valid_pauc", "valid_loss"]).select(
+        "run_id", "fold", "block", F.size("parts").alias("epochs"), F.array_max(merits).alias("best")
+    )
+
+    table = KeyedTable(spark, f"{output_dir}/best_epochs", ["run_id", "fold", "block"], bests.schema)
+    (
+        bests.writeStream.outputMode("update")
+        .foreachBatch(table.upsert)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(checkpointLocation=f"{output_dir}/progress/best_epochs")
+        .awaitTermination()
+    )
+    return (
+        table.read()
+        .groupBy("run_id", "fold")
+        .agg(F.sum("epochs").cast("int").alias("epochs"), F.max("best").alias("best"))
+        .select("run_id", "fold", "epochs", "best.best_epoch", "best.best_pauc", "best.best_loss")
     )
-    stored = maintain(Outputs(spark, output_dir), "best_epochs", bests, [*keys, "block"], pace)
-    merged = stored.groupBy(*keys).agg(F.sum("epochs").cast("int").alias("epochs"), F.max("best").alias("best"))
-    return merged.select(*keys, "epochs", "best.best_epoch", "best.best_pauc", "best.best_loss")
 
 
 def stream_metadata_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Check each delivered line once, append it to ``accepted`` or ``quarantine``, and keep ``tallies`` per file."""
-    outputs = Outputs(spark, output_dir)
-    ok = F.col("status") == "ok"
-    counted = {"n_lines": F.lit(True), "accepted": ok, "rejected": ~ok, "positives": F.col("record.target") == 1}
+    """Check each delivered line once, append it to ``lines``, and tally the lines of each file.
 
-    def take_in(lines: DataFrame, batch_no: int) -> None:
-        parsed = materialize(deliveries.parse_lines(lines))
-        tallies = parsed.groupBy("file_name").agg(*(F.count_if(rows).alias(name) for name, rows in counted.items()))
-        tables = {"accepted": deliveries.accepted_records(parsed), "quarantine": deliveries.rejected_lines(parsed)}
-        outputs.write_tables({**tables, "tallies": tallies}, number=batch_no)
+    The partition ``verdict=accepted`` holds the typed records, and ``verdict=quarantine`` the rejected lines with
+    their ``reason``. Being one table, the two advance together in every batch.
+    """
+    output_dir = output_dir or new_run_folder(spark, None)
+    lines = (
+        spark.readStream.schema(TABLES["metadata_lines"])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{metadata_lines.parquet}}")
+    )
+    ok = F.col("status") == "ok"
+    checked = parse_delivered_lines(lines).select(
+        *PROVENANCE,
+        "record.*",
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, F.col("status")).alias("reason"),
+        F.when(ok, "accepted").otherwise("quarantine").alias("verdict"),
+    )
 
-    lines = deliveries.record_lines(stream_table(spark, data_dir, "metadata_lines", pace.files_per_batch))
-    run_stream(outputs, lines, "append", take_in, pace)
-    schema = StructType.fromDDL(", ".join(["file_name string", *(f"{name} bigint" for name in counted)]))
-    tallies = appended_rows(outputs, "tallies", schema)
-    return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counted))
+    (
+        checked.writeStream.partitionBy("verdict")
+        .format("parquet")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(f"{output_dir}/lines", checkpointLocation=f"{output_dir}/progress/lines")
+        .awaitTermination()
+    )
+    return (
+        spark.read.schema(checked.schema)
+        .parquet(f"{output_dir}/lines")
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(F.col("verdict") == "accepted").alias("accepted"),
+            F.count_if(F.col("verdict") == "quarantine").alias("rejected"),
+            F.count_if(F.col("target") == 1).alias("positives"),
+        )
+    )
 
 
 def stream_image_scoring(
@@ -127,24 +277,36 @@ def stream_image_scoring(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint: str = "image_only/best.bin",
-    pace: Pace = Pace(),
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score arriving test images with a stored model and append them, with their patient, to ``scores``.
 
-    An unreadable image gets a null score and is also appended to ``quarantine``.
+    Readable images go to the partition ``verdict=accepted``. The others go to ``verdict=quarantine``, with a null
+    score and a ``status`` that tells why.
     """
-    outputs = Outputs(spark, output_dir)
-    model_dir, _, name = checkpoint.rpartition("/")
-    models = load_models(read_table(spark, data_dir, "model_files"), model_dir, [name])
-    patients = read_table(spark, data_dir, "test_metadata").select("image_id", "patient_id")
-
-    def score(images: DataFrame, batch_no: int) -> None:
-        weighed = materialize(image_logits(images, models))
-        # Narrowing the metadata to the batch first lets Spark broadcast the batch instead of shuffling the metadata.
-        known = weighed.join(patients.join(weighed, "image_id", "left_semi"), "image_id", "left")
-        scores = known.select("image_id", "patient_id", sigmoid(F.get("logits", 0)).alias("score"))
-        quarantine = weighed.select("image_id", "reason").dropna()
-        outputs.write_tables({"scores": scores, "quarantine": quarantine}, number=batch_no)
-
-    run_stream(outputs, stream_table(spark, data_dir, "test_images", pace.files_per_batch), "append", score, pace)
-    return appended_rows(outputs, "scores", StructType.fromDDL("image_id string, patient_id string, score double"))
+    output_dir = output_dir or new_run_folder(spark, None)
+    model_dir, _, file_name = checkpoint.rpartition("/")
+    models = load_models(spark.read.parquet(f"{data_dir}/model_files.parquet"), model_dir, [file_name])
+    patients = spark.read.parquet(f"{data_dir}/test_metadata.parquet").select("image_id", "patient_id")
+    images = (
+        spark.readStream.schema(TABLES["test_images"])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{test_images.parquet}}")
+    )
+    scores = (
+        weigh_images(images, models)
+        .join(patients, "image_id", "left")
+        .withColumn("score", 1 / (1 + F.exp(-F.get("logits", 0))))
+        .withColumn("verdict", F.when(F.col("status") == "ok", "accepted").otherwise("quarantine"))
+        .drop("logits")
+    )
+
+    (
+        scores.writeStream.partitionBy("verdict")
+        .format("parquet")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(f"{output_dir}/scores", checkpointLocation=f"{output_dir}/progress/scores")
+        .awaitTermination()
+    )
+    return spark.read.schema(scores.schema).parquet(f"{output_dir}/scores").select("image_id", "patient_id", "score")

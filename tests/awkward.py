@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 
-from foldwright.schemas import MEASURES, TABLES
+from foldwright.sources.schemas import MEASURES, TABLES
 from tests.support import bitmap
 
 NAN = float("nan")

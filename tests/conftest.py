@@ -1,8 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from foldwright.session import build_session
+from foldwright.cli import SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -10,13 +11,14 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # Two attempts per task, so that tests can lose one.
-    session = build_session("tests", "local[*,2]", settings)
+    session = SparkSession.builder.master("local[*,2]").appName("tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from foldwright.schemas import TABLES
+from foldwright.sources.schemas import TABLES
+from foldwright.sources.storage import finished_tables
 
 
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
@@ -29,6 +31,18 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def local_frame(spark, rows, schema: str):
+    """Rows as an inline relation, which unlike a parallelized list starts no Python workers."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
+def stored(spark, output_dir: str, table: str):
+    """A table as the latest run that finished it left it."""
+    return spark.read.parquet(finished_tables(spark, output_dir, table)[-1])
+
+
 def by_id(rows) -> dict:
     found = {row["image_id"]: row for row in rows}
     assert len(found) == len(rows)

@@ -6,10 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwright.operators import joins
-from foldwright.operators.ordering import SLOT, keys_at_ranks, numbered, running_totals, with_ranks, with_slots
-from foldwright.operators.profiling import describe, exact_quantiles
-from foldwright.workspace import local_frame
-from tests.support import plan_of
+from foldwright.operators.ordering import exact_quantiles, running_totals
+from tests.support import local_frame, plan_of
 
 
 def test_rows_are_numbered_per_group_in_key_order(spark):
@@ -17,8 +15,8 @@ def test_rows_are_numbered_per_group_in_key_order(spark):
     rows = [(chance.choice(["a", "b", None]), chance.randrange(9), f"{chance.choice('zZé')}{n}") for n in range(3000)]
     df = local_frame(spark, rows, "kind string, size int, name string")
     found = defaultdict(list)
-    for row in numbered(df, [-F.col("size"), "name"], ["kind"]).orderBy("position").collect():
-        assert row.position == len(found[row.kind])
+    for row in running_totals(df, [F.desc("size"), "name"], by=["kind"]).orderBy("rows_before").collect():
+        assert row.rows_before == len(found[row.kind])
         found[row.kind].append(row.name)
     ordered = sorted(rows, key=lambda row: (-row[1], row[2]))
     assert found == {kind: [name for own, _, name in ordered if own == kind] for kind in ("a", "b", None)}
@@ -26,15 +24,15 @@ def test_rows_are_numbered_per_group_in_key_order(spark):
 
 @pytest.mark.parametrize("rows", [0, 1, 2, 5000])
 def test_one_group_is_numbered_without_a_single_partition(spark, rows):
-    positions = numbered(spark.range(rows), [-F.col("id")])
-    assert sorted(positions.collect()) == [(n, rows - 1 - n) for n in range(rows)]
+    positions = running_totals(spark.range(rows), [F.desc("id")])
+    assert sorted(positions.collect()) == [(n, rows - 1 - n, rows) for n in range(rows)]
     assert rows < 100 or "SinglePartition" not in plan_of(positions)
 
 
 def test_null_and_nan_keys_sort_as_spark_sorts_them(spark):
     keys = [None, float("-inf"), -1.0, 0.0, *range(1, 200), float("inf"), float("nan")]
     df = local_frame(spark, list(enumerate(keys)), "expected bigint, key double").repartition(3)
-    assert all(row.position == row.expected for row in numbered(df, ["key"]).collect())
+    assert all(row.rows_before == row.expected for row in running_totals(df, ["key"]).collect())
 
 
 def test_running_totals_cover_earlier_rows_and_the_whole_group(spark):
@@ -42,55 +40,50 @@ def test_running_totals_cover_earlier_rows_and_the_whole_group(spark):
     assert all(row.sum_before == row.id * (row.id - 1) // 2 and row.sum_total == 499_500 for row in totals)
 
 
-def test_slots_stay_even_when_keys_crowd_in_a_narrow_band(spark):
-    crowded = spark.range(200_000).select((0.5 + F.col("id") * F.col("id") * 1e-20).alias("key"))
-    sizes = [row["count"] for row in with_slots(crowded, ["key"]).groupBy(SLOT).count().collect()]
-    assert len(sizes) >= 100
-    assert max(sizes) < 3 * 200_000 / len(sizes)
-
-
-def test_ranks_count_ties_and_skip_nulls(spark):
-    values = [1.0, 2.0, 2.0, 2.0, None, 3.0, -0.0, 0.0]
-    ranked = with_ranks(local_frame(spark, list(enumerate(values)), "id int, value double"), "value", [], ["id"])
-    found = [(row.rows_before, row.rows_tied, row.rows_total) for row in sorted(ranked.collect())]
-    assert found == [(2, 1, 7), *[(3, 3, 7)] * 3, (None, None, None), (6, 1, 7), (0, 2, 7), (0, 2, 7)]
+def test_the_work_stays_even_when_keys_crowd_in_a_narrow_band(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowded = session.range(200_000).select((0.5 + F.col("id") * F.col("id") * 1e-15).alias("key"))
+    sizes = Counter(row[0] for row in running_totals(crowded, ["key"]).select(F.spark_partition_id()).collect())
+    assert len(sizes) == 8
+    assert max(sizes.values()) < 2 * 200_000 / len(sizes)
 
 
-def test_keys_are_found_at_ranks_inside_and_around_a_hot_value(spark):
-    values = sorted([*range(2000), *[700] * 1000])
-    df = local_frame(spark, [(value,) for value in values], "value int").repartition(5)
-    ranks = [-1, 0, 699, 700, 1200, 1700, 1701, 2999, 3000]
-    found = {row["rank"]: row.value for row in keys_at_ranks(df, ["value"], lambda _: F.lit(ranks)).collect()}
-    assert found == {rank: values[rank] for rank in ranks if 0 <= rank < len(values)}
+def test_quantiles_are_found_inside_and_around_a_hot_value(spark):
+    values = sorted([*range(2001), *[700] * 1000])
+    cells = local_frame(spark, [("only", value) for value in values], "name string, value double").repartition(5)
+    ranks = [0, 699, 700, 1200, 1700, 1701, 3000]
+    found = exact_quantiles(cells, {f"at_{rank}": rank / 3000 for rank in ranks}, by=["name"]).first()
+    assert [found[f"at_{rank}"] for rank in ranks] == pytest.approx([values[rank] for rank in ranks])
 
 
 def test_exact_quantiles_match_numpy(spark):
     draws = np.random.default_rng(3)
-    columns = {"smooth": draws.lognormal(size=30_001), "lumpy": draws.choice([0, 1, 7.5], 30_001, p=[0.5, 0.4, 0.1])}
-    df = local_frame(spark, list(zip(*(values.tolist() for values in columns.values()))), "smooth double, lumpy double")
+    columns = {
+        "smooth": draws.lognormal(size=30_001),
+        "lumpy": draws.choice([0, 1, 7.5], 30_001, p=[0.5, 0.4, 0.1]),
+        "halves": np.repeat([1.0, 9.0], 2000),
+        **{f"short_{size}": draws.normal(size=size) for size in (1, 2, 1999, 2000, 2001)},
+    }
+    rows = [(name, value) for name, values in columns.items() for value in [*values.tolist(), None, float("nan")]]
+    cells = local_frame(spark, [*rows, ("none", None)], "name string, value double").repartition(7)
     shares = {"least": 0.0, "odd": 0.12345, "median": 0.5, "most": 1.0}
-    for row in exact_quantiles(df.repartition(7), list(columns), shares).collect():
-        expected = np.quantile(columns[row.column_name], list(shares.values()))
-        assert [row[name] for name in shares] == pytest.approx(expected)
-
-
-def test_columns_with_one_value_or_none_are_still_described(spark):
-    df = local_frame(spark, [(4.0, None), (float("nan"), None)], "one double, none double")
-    assert sorted(map(tuple, describe(df, ["one", "none"]).collect())) == [
-        ("none", 0, *[None] * 7),
-        ("one", 1, 4.0, None, 4.0, 4.0, 4.0, 4.0, 4.0),
-    ]
+    found = exact_quantiles(cells, shares, by=["name"]).collect()
+    assert {row.name for row in found} == set(columns)
+    for row in found:
+        assert [row[name] for name in shares] == pytest.approx(np.quantile(columns[row.name], list(shares.values())))
 
 
-@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+@pytest.mark.parametrize("hot_key", ["hot", None])
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, monkeypatch, hot_key):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, string(id % 999)) AS key")
-    facts = rows.select("key").distinct().dropna().selectExpr("key", "concat(key, '!') AS fact")
-    joined = joins.attach(rows, facts, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise((F.col("id") % 999).cast("string"))
+    rows = session.range(60_000).withColumn("key", key)
+    facts = rows.select("key").distinct().dropna().withColumn("fact", F.concat("key", F.lit("!")))
+    joined = joins.skew_safe_join(rows, facts, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in joined) == list(range(60_000))
     assert all(row.fact == (row.key and f"{row.key}!") for row in joined)
     assert max(Counter(row.task for row in joined).values()) < 0.2 * len(joined)
@@ -98,5 +91,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, monkeypatch, h
 
 def test_a_broadcast_is_judged_by_bytes_not_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
-    assert joins.fits_broadcast(spark.range(100).selectExpr("string(id)"))
-    assert not joins.fits_broadcast(spark.range(2).selectExpr("repeat('x', 9000) AS text"))
+    many_short = spark.range(100).withColumn("text", F.lit("x"))
+    few_long = spark.range(2).withColumn("text", F.lit("x" * 9000))
+    assert "SortMergeJoin" not in plan_of(joins.skew_safe_join(spark.range(9), many_short, ["id"], ["id"]))
+    assert "SortMergeJoin" in plan_of(joins.skew_safe_join(spark.range(9), few_long, ["id"], ["id"]))

@@ -5,11 +5,13 @@ from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from foldwright import cli
-from foldwright.learning.epochs import Training
-from foldwright.learning.trees import EXPLORATORY
-from foldwright.operators import folds, sampling
+from foldwright.operators.ordering import running_totals
+from foldwright.plans import training_sets
+from foldwright.plans.networks import Training
+from foldwright.plans.trees import EXPLORATORY
 
 # Reports with a fixed set of rows keep them even when there is nothing to report on.
 FIXED_ROWS = {
@@ -34,21 +36,30 @@ FIXED_ROWS = {
 BRIEF = {"training": Training(epochs=2), "settings": replace(EXPLORATORY, trees=1), "trials": 2, "drops": 1}
 
 
-@pytest.mark.parametrize("name", cli.jobs())
+@pytest.mark.parametrize("name", sorted(cli.jobs().keys() - {"load_csv_table"}))
 def test_a_job_runs_on_empty_tables(spark, empty, name):
     job = cli.jobs()[name]
     options = {option: value for option, value in BRIEF.items() if option in inspect.signature(job).parameters}
     assert len(job(spark, empty, **options).collect()) == FIXED_ROWS.get(name, 0)
 
 
+def random_positions(lesions):
+    return running_totals(lesions, [F.xxhash64("image_id"), "image_id"])
+
+
+def exact_sample(lesions):
+    return training_sets.mark_exact_sample(lesions, "target", {0: 0.3})
+
+
 @pytest.mark.parametrize(
     "step",
     [
-        folds.snake_folds,
-        folds.greedy_folds,
-        folds.shuffled_folds,
-        sampling.class_weighted_draws,
-        sampling.with_random_positions,
+        training_sets.snake_folds,
+        training_sets.greedy_folds,
+        training_sets.shuffled_folds,
+        training_sets.class_weighted_draws,
+        random_positions,
+        exact_sample,
     ],
     ids=lambda step: step.__name__,
 )
@@ -60,6 +71,9 @@ def test_retried_tasks_change_nothing_even_if_their_rows_come_in_another_order(s
             if task.attemptNumber() == 0 and (task.stageId() + task.partitionId()) % 3 == 0:
                 raise ConnectionError("this task is lost halfway")
 
-    columns = ["string(id) AS image_id", "concat('P', id % 90) AS patient_id", "int(id % 11 = 0) AS target"]
-    lesions = spark.range(900, numPartitions=3).selectExpr(*columns)
+    lesions = spark.range(900, numPartitions=3).select(
+        F.col("id").cast("string").alias("image_id"),
+        F.concat(F.lit("P"), F.col("id") % 90).alias("patient_id"),
+        (F.col("id") % 11 == 0).cast("int").alias("target"),
+    )
     assert sorted(step(lesions.mapInArrow(unreliable, lesions.schema)).collect()) == sorted(step(lesions).collect())

@@ -5,14 +5,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright.operators import joins, sampling
-from foldwright.operators.sampling import Balance
+from foldwright.operators import joins
 from foldwright.plans import training_sets
+from foldwright.plans.training_sets import Balance
 from foldwright.plans.training_sets_sql import PSEUDO_LABEL_POOL
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_table
-from foldwright.workspace import local_frame
-from tests.support import by_id, run_sql, table_rows
+from foldwright.sources.schemas import TABLES
+from tests.support import by_id, local_frame, run_sql, stored, table_rows
 
 LABELS = {"positive": 1.0, "untagged": 0.0, "tagged": 0.02, "indeterminate": 0.1, "biopsied": 0.2}
 
@@ -27,7 +25,7 @@ def strata_of(lesion: dict) -> list[str]:
 
 
 def numbered_lesions(spark, rows: int, positives: int):
-    return spark.range(rows).selectExpr("lpad(id, 6, '0') AS image_id", f"int(id < {positives}) AS target")
+    return local_frame(spark, [(f"{n:06d}", int(n < positives)) for n in range(rows)], "image_id string, target int")
 
 
 def test_balancing_takes_exact_shares_and_writes_every_copy(spark, data_dir, out):
@@ -40,15 +38,16 @@ def test_balancing_takes_exact_shares_and_writes_every_copy(spark, data_dir, out
     factors = {"positive": 20, "untagged": Fraction(15, 100), "tagged": Fraction(30, 100)}
     for stratum, size in sizes.items():
         assert sum(row.copies for row in plan if row.stratum == stratum) == round(size * factors.get(stratum, 1))
-    written = Outputs(spark, out).read_table("balanced")
-    assert set(read_table(spark, data_dir, "train_metadata").columns) < set(written.columns)
+    written = stored(spark, out, "balanced")
+    assert set(TABLES["train_metadata"].names) < set(written.columns)
     copies = Counter(map(tuple, written.select("image_id", "stratum", "target").collect()))
     assert copies == {(row.image_id, row.stratum, row.soft_target): row.copies for row in plan if row.copies}
 
 
 def test_exclusive_strata_hold_each_lesion_once(spark, awkward):
-    lesions = read_table(spark, awkward, "train_metadata")
-    plan = Balance(untagged_share=1, tagged_share=0, positive_copies=3, exclusive=True).plan(lesions).collect()
+    lesions = spark.read.parquet(f"{awkward}/train_metadata.parquet")
+    balance = Balance(untagged_share=1, tagged_share=0, positive_copies=3, exclusive=True)
+    plan = training_sets.plan_balance(lesions, balance).collect()
     assert len(by_id(plan)) == lesions.count()
     assert {(row.stratum, row.copies) for row in plan if row.stratum in ("untagged", "tagged", "positive")} == {
         ("untagged", 1),
@@ -60,21 +59,27 @@ def test_exclusive_strata_hold_each_lesion_once(spark, awkward):
 def test_sample_sizes_are_rounded_half_to_even(spark):
     rows = [(f"{size}_{n}", size, "kind") for size in (3, 10, 30, 50, 70) for n in range(size)]
     df = local_frame(spark, rows, "image_id string, size int, stratum string")
-    marked = sampling.mark_exact_sample(df, "stratum", {"kind": 0.15}, by=["size"])
-    assert Counter(row.size for row in marked.where("sampled").collect()) == {10: 2, 30: 4, 50: 8, 70: 10}
+    marked = training_sets.mark_exact_sample(df, "stratum", {"kind": 0.15}, by=["size"])
+    assert Counter(row.size for row in marked.where(F.col("sampled")).collect()) == {10: 2, 30: 4, 50: 8, 70: 10}
 
 
-def test_a_sample_is_uniform_and_depends_on_the_seed_alone(spark):
+def test_a_sample_is_uniform_and_depends_on_the_seed_alone(spark, monkeypatch):
+    def sample(lesions, seed: int = 42) -> set[str]:
+        marked = training_sets.mark_exact_sample(lesions, "target", {0: 0.25}, seed)
+        return {row.image_id for row in marked.collect() if row.sampled}
+
     lesions = numbered_lesions(spark, 20_000, 0)
-    taken = sorted(row.image_id for row in sampling.sample_negatives(lesions, 0.25).collect())
+    taken = sample(lesions)
+    assert len(taken) == 5000
     assert all(400 < count < 600 for count in Counter(int(image_id) // 2000 for image_id in taken).values())
-    assert sorted(row.image_id for row in sampling.sample_negatives(lesions.repartition(5), 0.25).collect()) == taken
-    assert len(set(taken) & {row.image_id for row in sampling.sample_negatives(lesions, 0.25, seed=1).collect()}) < 1500
+    assert len(taken & sample(lesions, seed=1)) < 1500
+    monkeypatch.setattr(training_sets, "DRAW_BUCKET_BITS", 3)
+    assert sample(lesions.repartition(5)) == taken
 
 
 def test_fold_sets_keep_patients_and_copies_out_of_validation(spark, awkward, out):
     report = training_sets.balanced_fold_sets(spark, awkward, out).collect()
-    training, validation = (Outputs(spark, out).read_table(name).collect() for name in ("training", "validation"))
+    training, validation = (stored(spark, out, name).collect() for name in ("training", "validation"))
     written = Counter((row.held_out, row.stratum) for row in training)
     written.update((row.fold, "validation") for row in validation)
     assert written == Counter({(row.fold, row.stratum): row.set_rows for row in report})
@@ -85,7 +90,7 @@ def test_fold_sets_keep_patients_and_copies_out_of_validation(spark, awkward, ou
 
 @pytest.mark.parametrize("positives, ratio, kept", [(0, 20, 0), (3, 2, 9), (3, 0, 3), (30, 20, 100), (100, 20, 100)])
 def test_thinning_keeps_the_first_negatives(spark, positives, ratio, kept):
-    thinned = sampling.thin_negatives(numbered_lesions(spark, 100, positives), ratio)
+    thinned = training_sets.thin_negatives(numbered_lesions(spark, 100, positives), ratio)
     assert sorted(int(row.image_id) for row in thinned.collect()) == list(range(kept))
 
 
@@ -96,7 +101,7 @@ def test_the_trial_set_is_exact_and_shuffled(spark, data_dir, out):
     assert Counter(row.target for row in by_id(rows).values()) == {1: classes[1], 0: round(Fraction(classes[0], 10))}
     assert [row.position for row in rows] == list(range(len(rows)))
     assert 0.3 < sum(a.image_id < b.image_id for a, b in zip(rows, rows[1:])) / len(rows) < 0.7
-    assert len(Outputs(spark, out).read_table("subsample").columns) == 56
+    assert len(stored(spark, out, "subsample").columns) == 56
 
 
 def test_weighted_draws_even_out_the_classes(spark, data_dir):
@@ -112,10 +117,10 @@ def test_weighted_draws_even_out_the_classes(spark, data_dir):
 
 def test_weighted_draws_do_not_depend_on_partitioning_or_the_join(spark, monkeypatch):
     lesions = numbered_lesions(spark, 3000, 1)
-    broadcast = sorted(sampling.class_weighted_draws(lesions).collect())
+    broadcast = sorted(training_sets.class_weighted_draws(lesions).collect())
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
-    assert sorted(sampling.class_weighted_draws(lesions.repartition(7)).collect()) == broadcast
+    assert sorted(training_sets.class_weighted_draws(lesions.repartition(7)).collect()) == broadcast
 
 
 def test_a_self_training_epoch_cycles_through_both_pools(spark, data_dir):
@@ -132,5 +137,5 @@ def test_a_self_training_epoch_cycles_through_both_pools(spark, data_dir):
 @pytest.mark.parametrize("positives", [0, 5])
 def test_there_are_no_draws_if_a_pool_is_empty(spark, positives):
     lesions = numbered_lesions(spark, 5, positives)
-    pools = sampling.pseudo_label_pools(lesions, lesions.limit(0).select("image_id", F.lit(0.5).alias("score")))
-    assert sampling.even_pool_draws(pools).collect() == []
+    members = lesions.select(F.lit("labelled").alias("origin"), "image_id", F.col("target").alias("label"))
+    assert training_sets.even_pool_draws(members).collect() == []

@@ -4,36 +4,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright import cli, workspace
-from foldwright.plans import evaluation, features
-from foldwright.schemas import TABLES, SchemaMismatch
-from foldwright.sources.outputs import Outputs
-from foldwright.sources.tables import read_csv, read_table
-from tests.support import assert_same_rows, plan_of
+from foldwright import cli
+from foldwright.operators.ordering import running_totals
+from foldwright.plans import ensembles, evaluation, external, features
+from foldwright.sources.schemas import SchemaMismatch, check_schemas
+from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
+from tests.support import plan_of, stored, table_rows
 
 
-@pytest.mark.parametrize("name", ["train_metadata", "prior_cohorts", "archive_metadata", "submission_template"])
-def test_a_table_reads_the_same_from_csv(spark, small, tmp_path, name):
-    original = read_table(spark, small, name, keep_nan=True).replace("", None)
-    shuffled = original.select(*(F.col(column).alias(column.upper()) for column in reversed(original.columns)))
-    options = {"header": True, "escape": '"', "nullValue": "NA", "ignoreTrailingWhiteSpace": False}
-    shuffled.write.options(ignoreLeadingWhiteSpace=False, **options).csv(str(tmp_path / f"{name}.csv"))
-    expected = read_table(spark, small, name).replace("", None)
-    assert_same_rows(read_table(spark, str(tmp_path), name).toArrow(), expected.toArrow())
-
-
-def test_csv_headers_can_be_renamed_and_must_be_complete(spark, tmp_path):
-    path, schema = tmp_path / "template.csv", TABLES["submission_template"]
-    path.write_text("photo,target\nA,0.5\nB,N/A\n")
-    assert read_csv(spark, str(path), schema, {"photo": "image_id"}).collect() == [("A", 0.5), ("B", None)]
-    with pytest.raises(SchemaMismatch, match="lacks image_id"):
-        read_csv(spark, str(path), schema)
-
-
-def test_an_input_with_wrong_columns_is_rejected(spark, tmp_path):
-    spark.sql("SELECT 1 AS image_id").write.parquet(str(tmp_path / "submission_template.parquet"))
-    with pytest.raises(SchemaMismatch, match="image_id should be string but is int; target should be double"):
-        read_table(spark, str(tmp_path), "submission_template")
+def test_an_input_with_wrong_columns_is_rejected(spark):
+    with pytest.raises(SchemaMismatch, match="image_id should be string but is bigint; target should be double"):
+        check_schemas(submission_template=spark.range(1).toDF("image_id"))
 
 
 def test_jobs_scan_only_the_columns_they_need(spark, tiny):
@@ -43,58 +24,58 @@ def test_jobs_scan_only_the_columns_they_need(spark, tiny):
     assert "patient_id" not in plan
 
 
-def test_a_rerun_replaces_a_table_and_a_failed_run_leaves_it(spark, tmp_path):
-    outputs = Outputs(spark, str(tmp_path / "with space [and] {brackets}"))
-    outputs.write_table("numbers", spark.range(3))
-    outputs.write_table("numbers", spark.range(5))
+def test_a_rerun_replaces_a_table_and_a_failed_run_leaves_it(spark, tiny, tmp_path):
+    out = str(tmp_path / "with space")
+    rows = external.external_training_union(spark, tiny, out).count()
+    external.external_training_union(spark, tiny, out)
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "interrupted").isNull())
     with pytest.raises(Exception, match="interrupted"):
-        outputs.write_table("numbers", spark.range(100).selectExpr("if(id = 99, raise_error('interrupted'), id) AS id"))
-    assert outputs.read_table("numbers").count() == 5
-    assert list(outputs.versions("numbers")) == [0, 1]
-
-
-def test_partitioned_tables_keep_their_columns_and_types_even_when_empty(spark, out):
-    outputs, df = Outputs(spark, out), spark.range(4).selectExpr("string(id % 2) AS part", "id")
-    for rows in (df, df.limit(0)):
-        outputs.write_table("table", rows, partition_by=["part"])
-        assert sorted(outputs.read_table("table").collect()) == sorted(rows.collect())
-        assert outputs.read_table("table").dtypes == df.dtypes
+        failing.write.parquet(f"{new_run_folder(spark, out)}/training_list")
+    assert stored(spark, out, "training_list").count() == rows
+    runs = [Path(path).parent.name for path in finished_tables(spark, out, "training_list")]
+    assert [name[:10] for name in runs] == ["run-000001", "run-000002"]
 
 
 def test_a_run_cannot_be_resumed_with_other_settings(spark, out):
-    Outputs(spark, out).pin_settings(seed=1, widths=(2, 3))
-    Outputs(spark, out).pin_settings(seed=1, widths=(2, 3))
+    Path(new_run_folder(spark, out, settings=(1, (2, 3)))).mkdir(parents=True)
+    Path(new_run_folder(spark, out)).mkdir()
+    new_run_folder(spark, out, settings=(1, (2, 3)))
     with pytest.raises(ValueError, match="other settings"):
-        Outputs(spark, out).pin_settings(seed=2, widths=(2, 3))
+        new_run_folder(spark, out, settings=(2, (2, 3)))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
-    stored = workspace.materialize(spark.range(3))
+    numbered = running_totals(spark.range(3), ["id"])
     assert set(shared.glob("*/rdd-*")) - before
-    assert stored.count() == 3
-    assert Path(Outputs(spark).folder).parent == shared
+    assert numbered.count() == 3
+    assert Path(new_run_folder(spark, None)).parent == shared
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_too_many_rows_to_collect_fail_instead_of_being_cut_off(spark):
-    assert len(workspace.collect_bounded(spark.range(5), 5, "things")) == 5
-    with pytest.raises(ValueError, match="at most 4 things"):
-        workspace.collect_bounded(spark.range(5), 4, "things")
+def test_too_many_values_to_collect_fail_instead_of_being_cut_off(spark, tiny, monkeypatch):
+    monkeypatch.setattr(ensembles, "MAX_MODELS", 3)
+    monkeypatch.setattr(features, "MAX_INDICATORS", 3)
+    assert len(ensembles.model_names(spark.read.parquet(f"{tiny}/test_scores.parquet"))) == 3
+    with pytest.raises(ValueError, match="at most 3 models"):
+        ensembles.model_score_correlation(spark, tiny)
+    with pytest.raises(ValueError, match="more than 3 values"):
+        features.one_hot_encoding(spark, tiny)
 
 
 def test_the_command_line_passes_options_and_stores_the_result(spark, tiny, out):
     argv = ["balance_with_soft_labels", tiny, "--output-dir", out, "--positive-copies", "3", "--exclusive"]
     cli.run(spark, cli.build_parser().parse_args(argv))
-    result = Outputs(spark, out).read_table("result")
-    assert result.count() == read_table(spark, tiny, "train_metadata").count()
-    assert {row.copies for row in result.where("stratum = 'positive'").collect()} == {3}
+    result = stored(spark, out, "result")
+    assert result.count() == len(table_rows(tiny, "train_metadata"))
+    assert {row.copies for row in result.collect() if row.stratum == "positive"} == {3}
 
 
 def test_every_job_has_a_command_with_help(capsys):

@@ -1,13 +1,13 @@
 """However rows are cut into batches, and wherever a job stops, the stored result is that of a single batch."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from foldwright.sources.outputs import Outputs
-from foldwright.streaming import jobs, runner
-from foldwright.streaming.runner import KeyedTable, Pace
-from foldwright.workspace import local_frame
-from tests.support import as_arrow, assert_same_rows, table_rows, write_tables
+from foldwright.streaming import jobs
+from foldwright.streaming.jobs import KeyedTable
+from tests.support import as_arrow, assert_same_rows, local_frame, table_rows, write_tables
 
 SOURCES = {
     jobs.stream_oof_upsert: "oof_scores",
@@ -20,7 +20,7 @@ SOURCES = {
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, monkeypatch, job):
+def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, job):
     table, rows = SOURCES[job], table_rows(awkward, SOURCES[job])
     standing = {name: table_rows(awkward, name) for name in ("test_metadata", "model_files")}
     arriving = write_tables(tmp_path / "in", **standing)
@@ -31,28 +31,24 @@ def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, monke
         for part in parts:
             pq.write_table(as_arrow(table, rows[part::3]), inbox / f"part-{part}.parquet")
 
-    def crash_after_writing(outputs, name, write, number=None, add=Outputs.add_version):
-        path = add(outputs, name, write, number)
-        if number == 1:
-            raise InterruptedError("stopped before the batch was committed")
-        return path
-
     arrive(0, 1)
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the batch"):
-        patch.setattr(Outputs, "add_version", crash_after_writing)
-        job(spark, arriving, out, pace=Pace(files_per_batch=1))
+    job(spark, arriving, out, files_per_batch=1)
+    # Without its commit, batch 1 looks as if the job had stopped right after writing it, and is run again.
+    (commit,) = Path(out).glob("progress/*/commits/1")
+    commit.unlink()
+    commit.with_name(".1.crc").unlink(missing_ok=True)
     arrive(2)
-    resumed = job(spark, arriving, out, pace=Pace(files_per_batch=1))
+    resumed = job(spark, arriving, out, files_per_batch=1)
     assert_same_rows(resumed.toArrow(), job(spark, awkward).toArrow())
 
 
 def test_a_keyed_table_writes_changes_and_now_and_then_a_snapshot(spark, out, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 3)
-    outputs, schema = Outputs(spark, out), "key string, value int"
-    table = KeyedTable(outputs, "table", ["key"], local_frame(spark, [], schema).schema)
+    monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 3)
+    schema = "key string, value int"
+    table = KeyedTable(spark, out, ["key"], local_frame(spark, [], schema).schema)
     assert table.read().collect() == []
     for batch_no, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("c", None)], [("b", 5)]]):
         table.upsert(local_frame(spark, rows, schema), batch_no)
     assert dict(table.read().collect()) == {"a": 2, "b": 5, "c": None}
-    assert [spark.read.parquet(path).count() for path in outputs.versions("table").values()] == [2, 1, 1, 3, 1]
-    assert all("/v000003-" in path or "/v000004-" in path for path in table.read().inputFiles())
+    assert [pq.read_table(path).num_rows for path in sorted(Path(out).glob("batch-*"))] == [2, 1, 1, 3, 1]
+    assert {Path(path).parent.name[:15] for path in table.read().inputFiles()} == {"batch-000000003", "batch-000000004"}

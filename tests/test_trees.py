@@ -2,15 +2,25 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.tuning import CrossValidator
 
-from foldwright.learning.search import RANGES, search_settings
-from foldwright.learning.trees import PartialAucEvaluator, TrainingSet, TreeSettings, fit_fold_models, held_out_scores
-from foldwright.operators.encoding import TREE_FEATURES
 from foldwright.plans import trees
 from foldwright.plans.common_sql import USABLE_OOF
-from foldwright.sources.outputs import Outputs
-from tests.support import assert_patients_whole, auc_of, by_id, pauc_of, run_sql, table_rows, write_tables
+from foldwright.plans.features_sql import TREE_FEATURE_TABLE
+from foldwright.plans.trees import PartialAucEvaluator, TrainingSet, TreeSettings
+from foldwright.sources.storage import finished_tables
+from tests.support import (
+    assert_patients_whole,
+    auc_of,
+    by_id,
+    local_frame,
+    pauc_of,
+    run_sql,
+    stored,
+    table_rows,
+    write_tables,
+)
 
 FEW = TreeSettings(trees=6, learning_rate=0.5, max_depth=3, min_leaf_rows=40)
 STUMPS = replace(FEW, trees=2, max_depth=1, min_leaf_rows=5)
@@ -27,7 +37,7 @@ def test_cross_validation_scores_every_lesion_out_of_fold(spark, small, tmp_path
         own = [row for row in rows if row.fold == fold]
         (figures,) = {(row.fold_pauc, row.pooled_pauc) for row in own}
         assert figures == pytest.approx((pauc_of(own), pauc_of(rows)))
-    assert Outputs(spark, out).read_table("importances").count() == 79
+    assert stored(spark, out, "importances").count() == 79
 
     # Some of the same lesions as test data: the stored models, medians and codes must give the same scores.
     template = [*lesions[:300], {"image_id": "unknown", "target": 0}]
@@ -41,16 +51,16 @@ def test_cross_validation_scores_every_lesion_out_of_fold(spark, small, tmp_path
 
 
 def test_a_resumed_run_fits_only_the_missing_fold_and_scores_odd_rows(spark, awkward, out, monkeypatch):
-    def lose_one_model(outputs, name, *arguments, add=Outputs.add_version):
-        if name == "models/fold2":
+    def lose_one_model(model, path, save=GBTClassificationModel.save):
+        if path.endswith("models/fold2"):
             raise InterruptedError
-        return add(outputs, name, *arguments)
+        save(model, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Outputs, "add_version", lose_one_model)
+        patch.setattr(GBTClassificationModel, "save", lose_one_model)
         trees.boosted_trees_submission(spark, awkward, out, folds=3, settings=STUMPS)
     rows = trees.boosted_trees_submission(spark, awkward, out, folds=3, settings=STUMPS).collect()
-    assert [len(Outputs(spark, out).versions(f"models/fold{fold}")) for fold in range(3)] == [1, 1, 1]
+    assert [len(finished_tables(spark, f"{out}/training", f"models/fold{fold}/data")) for fold in range(3)] == [1] * 3
     assert [row.image_id for row in rows if not row.scored] == ["extra"]
 
 
@@ -60,29 +70,30 @@ def test_a_trial_run_takes_a_share_of_the_negatives(spark, tiny):
     assert len(rows) == targets.count(1) + round(0.2 * targets.count(0))
 
 
-def separable(spark, fold: str) -> TrainingSet:
-    columns = ["string(id) AS image_id", "int(id % 7 = 0) AS target", f"int({fold}) AS fold"]
-    return TrainingSet.of(spark.range(420).selectExpr(*columns, "nullif(id % 7, 0) AS gap"), ["gap"])
+def separable(spark, fold_of) -> TrainingSet:
+    """Lesions that are positive exactly if their only feature is missing."""
+    rows = [(str(n), int(n % 7 == 0), fold_of(n), n % 7 or None) for n in range(420)]
+    return trees.assemble_training_set(local_frame(spark, rows, "image_id string, target int, fold int, gap double"))
 
 
 def test_a_fold_has_no_model_if_the_others_lack_a_class(spark):
-    data = separable(spark, fold="if(id % 7 = 0, 0, id % 2)")
-    rows = held_out_scores(data, fit_fold_models(data, data.folds(), STUMPS)).collect()
+    data = separable(spark, lambda n: n % 2 if n % 7 else 0)
+    rows = trees.out_of_fold_scores(data, trees.fit_fold_models(data, data.folds, STUMPS)).collect()
     assert {(row.fold, row.scores[0] is None) for row in rows} == {(0, True), (1, False)}
 
 
 def test_the_evaluator_plugs_into_sparks_cross_validator_and_missing_values_can_be_split_off(spark):
-    estimator = STUMPS.estimator()
+    estimator = GBTClassifier(labelCol="target", maxIter=2, stepSize=0.5)
     grid = [{estimator.maxDepth: depth} for depth in (0, 1)]
     tuner = CrossValidator(
         estimator=estimator, estimatorParamMaps=grid, evaluator=PartialAucEvaluator(), foldCol="fold"
     )
-    assert tuner.fit(separable(spark, fold="id % 3").rows).avgMetrics == pytest.approx([0.02, 0.2])
+    assert tuner.fit(separable(spark, lambda n: n % 3).rows).avgMetrics == pytest.approx([0.02, 0.2])
 
 
 def test_importances_are_shares_and_a_constant_feature_has_none(spark, awkward):
     rows = trees.tree_feature_importance(spark, awkward, folds=3, settings=STUMPS).collect()
-    assert sorted(row.feature for row in rows) == sorted(TREE_FEATURES)
+    assert sorted(row.feature for row in rows) == sorted(run_sql(awkward, TREE_FEATURE_TABLE).column_names[3:])
     assert [row.position for row in sorted(rows, key=lambda row: (row.importance, row.feature))] == list(range(1, 80))
     assert [sum(shares) for shares in zip(*(row.fold_importances for row in rows))] == pytest.approx([1, 1, 1])
     assert {row.importance for row in rows if row.feature in ("tile_type_code", "tbp_lv_c")} == {0}
@@ -90,10 +101,9 @@ def test_importances_are_shares_and_a_constant_feature_has_none(spark, awkward):
 
 def test_each_step_drops_the_weakest_feature_of_the_step_before(spark, awkward, out):
     rows = trees.drop_weakest_features(spark, awkward, out, drops=2, folds=2, settings=STUMPS).collect()
-    outputs = Outputs(spark, out)
-    weakest = dict(outputs.read_table("importances").where("position = 1").select("round_no", "feature").collect())
+    weakest = {row.round_no: row.feature for row in stored(spark, out, "importances").collect() if row.position == 1}
     assert [row[:3] for row in rows] == [(0, 79, None), (1, 78, weakest[0]), (2, 77, weakest[1])]
-    assert len(outputs.read_document("best_features")) == max(rows, key=lambda row: row.pauc).n_features
+    assert stored(spark, out, "best_features").count() == max(rows, key=lambda row: row.pauc).n_features
 
 
 def test_the_vote_is_the_mean_of_members_that_differ(spark, small, out):
@@ -101,7 +111,7 @@ def test_the_vote_is_the_mean_of_members_that_differ(spark, small, out):
     assert all(row.score == pytest.approx(fmean(row.member_scores)) for row in rows)
     assert len(set(zip(*(row.member_scores for row in rows)))) == 3
     assert auc_of(rows) >= 0.7
-    reported = dict(Outputs(spark, out).read_table("pauc").select("voter", "pauc").collect())
+    reported = dict(stored(spark, out, "pauc").select("voter", "pauc").collect())
     assert sorted(reported) == ["seed_0", "seed_1", "seed_2", "vote"]
     assert reported["vote"] == pytest.approx(pauc_of(rows))
 
@@ -110,23 +120,27 @@ def test_tuning_goes_on_with_further_trials_and_stores_the_best(spark, awkward,
     first = trees.tune_boosted_trees(spark, awkward, out, trials=2, folds=2, settings=STUMPS).collect()
     rows = trees.tune_boosted_trees(spark, awkward, out, trials=3, folds=2, settings=STUMPS).collect()
     assert [row[:-1] for row in rows[:2]] == [row[:-1] for row in first]
-    assert len(Outputs(spark, out).versions("trials/0")) == 1
+    assert len(finished_tables(spark, out, "trials/0")) == 1
     assert len({row[1:5] for row in rows}) == 3
     assert all(row.mean_pauc == pytest.approx(fmean(row.fold_paucs)) for row in rows)
     (best,) = (row for row in rows if row.is_best)
     assert best == max(rows, key=lambda row: row.mean_pauc)
-    stored = TreeSettings(**Outputs(spark, out).read_document("best_settings"))
-    assert (stored.max_leaves, stored.feature_share, stored.row_share, stored.min_leaf_rows) == best[1:5]
+    kept = TreeSettings(**stored(spark, out, "best_settings").first().asDict())
+    assert (2**kept.max_depth, kept.feature_share, kept.row_share, kept.min_leaf_rows) == best[1:5]
 
 
-def test_the_search_closes_in_on_a_peak_and_stays_within_its_ranges(spark, out):
-    def closeness(settings: TreeSettings) -> list[float | None]:
-        return [None, -abs(settings.max_depth - 8) / 7 - abs(settings.row_share - 0.4) / 0.6]
+def test_the_search_closes_in_on_a_peak_and_stays_within_its_ranges():
+    def closeness(settings: TreeSettings) -> float:
+        return -abs(settings.max_depth - 8) / 7 - abs(settings.row_share - 0.4) / 0.6
 
-    trials = search_settings(Outputs(spark, out), FEW, 21, closeness)
-    first, second, third = (fmean(trial.mean_pauc for trial in trials[start : start + 7]) for start in (0, 7, 14))
+    tried = []
+    for start in (0, 7, 14):
+        leader = max(tried, key=closeness, default=None)
+        tried += [trees.propose_settings(FEW, trial, leader) for trial in range(start, start + 7)]
+    first, second, third = (fmean(map(closeness, tried[start : start + 7])) for start in (0, 7, 14))
     assert first < second < third
-    assert all(low <= getattr(t.settings, name) <= high for t in trials for name, (low, high) in RANGES.items())
+    for name, (low, high) in trees.SEARCH_RANGES.items():
+        assert all(low <= getattr(settings, name) <= high for settings in tried)
 
 
 def test_stacked_trees_keep_the_first_models_folds(spark, awkward, out):
@@ -136,12 +150,12 @@ def test_stacked_trees_keep_the_first_models_folds(spark, awkward, out):
     assert {row.image_id: row.fold for row in rows} == first.to_dict()
     assert all(0 <= row.score <= 1 for row in rows)
     folds = scores.groupby("image_id").fold.nunique()
-    assert by_id(Outputs(spark, out).read_table("fold_disagreements").collect()).keys() == set(folds[folds > 1].index)
+    assert by_id(stored(spark, out, "fold_disagreements").collect()).keys() == set(folds[folds > 1].index)
 
 
 def test_base_models_add_to_the_trees(spark, small, out):
     rows = trees.stacking_ablation(spark, small, out, models=("net_a",), settings=FEW).collect()
     assert [row[:3] for row in rows] == [(0, 79, 2400), (1, 80, 2400)]
-    alone, stacked = (Outputs(spark, out).read_table(f"oof_with_{count}_models").collect() for count in (0, 1))
+    alone, stacked = (stored(spark, out, f"oof_with_{count}_models").collect() for count in (0, 1))
     assert [row.pauc for row in rows] == pytest.approx([pauc_of(alone), pauc_of(stacked)])
     assert auc_of(stacked) > auc_of(alone)
