@@ -51,11 +51,15 @@ def map_images(
 ) -> DataFrame:
     """Replace ``content`` by ``height``, ``width`` and the one column that ``returns`` declares.
 
-    ``images`` must have the column ``status`` from ``image_status``; where that is not 'ok', all three are null.
-    Images of one size are decoded into a stack, so that ``compute(stack, rows)`` handles many per numpy call.
-    ``stack_by`` names more columns on which a stack must agree, and ``side`` the size it will be resized to, so that
-    stacks stay small. Rows may change order within a batch.
+    ``images`` is a scan, checkpoint or stream with ``image_id`` and the ``status`` from ``image_status``; where that
+    is not 'ok', all three are null. Images of one size are decoded into a stack, so that ``compute(stack, rows)``
+    handles many per numpy call. ``stack_by`` names more columns on which a stack must agree, and ``side`` the size
+    it will be resized to, so that stacks stay small. Rows may change order.
     """
+    # Resizing is much work for few bytes, so a store too small to occupy every core is spread out for it.
+    cores = images.sparkSession.sparkContext.defaultParallelism
+    if side and not images.isStreaming and images.rdd.getNumPartitions() < cores:
+        images = images.repartition(cores, "image_id")
     sized = images.withColumns({name: F.when(F.col("status") == "ok", size) for name, size in stated_size().items()})
     (result,) = StructType.fromDDL(returns)
     alike, result_type = ["height", "width", *stack_by], to_arrow_type(result.dataType)

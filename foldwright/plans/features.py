@@ -170,12 +170,9 @@ def median_imputation(spark: SparkSession, data_dir: str, output_dir: str | None
 
     medians = fit_medians(train)
     medians.write.parquet(f"{run}/medians")
-    return (
-        train.unionByName(test, allowMissingColumns=True)
-        .select("split", "image_id", *MEASURES)
-        .replace(float("nan"), None)
-        .fillna(dict(medians.collect()))
-    )
+    median_of = dict(medians.collect())
+    filled = [F.coalesce(F.nanvl(name, F.lit(None)), F.lit(median_of.get(name))).alias(name) for name in MEASURES]
+    return train.unionByName(test, allowMissingColumns=True).select("split", "image_id", *filled)
 
 
 def fit_category_codes(train: DataFrame) -> DataFrame:
@@ -220,10 +217,9 @@ def ordinal_encoding(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def encode_tree_features(lesions: DataFrame, keys: Sequence[str], medians: DataFrame, codes: DataFrame) -> DataFrame:
     """``keys`` and the trees' inputs: measures filled with ``medians``, features derived from them, category codes."""
-    filled = (
-        encode_categories(lesions, codes)
-        .replace(float("nan"), None, subset=list(MEASURES))
-        .fillna(dict(medians.collect()))
+    median_of = dict(medians.collect())
+    filled = encode_categories(lesions, codes).withColumns(
+        {name: F.coalesce(F.nanvl(name, F.lit(None)), F.lit(median_of.get(name))) for name in MEASURES}
     )
     derived = [*_shape_columns(), *_color_columns(), *_composite_columns(), *_position_age_columns()]
     return filled.select(*keys, *MEASURES, *derived, *CODE_COLUMNS.values())

@@ -29,14 +29,18 @@ def load_csv_table(
     output_dir: str | None = None,
     table: str = "train_metadata",
     id_header: str = "image_id",
+    multiline: bool = False,
 ) -> DataFrame:
     """Convert the trusted file or folder ``<table>.csv`` to the Parquet table that the other jobs read.
 
     Columns are matched by header, in any order and case; ``id_header`` is the header of the image id. A value that
-    does not fit its declared type fails the job. Stores ``<table>.parquet``.
+    does not fit its declared type fails the job. With ``multiline``, quoted fields may hold line breaks, at the price
+    that each file is read by a single task. Stores ``<table>.parquet``.
     """
     run = new_run_folder(spark, output_dir)
-    text = spark.read.csv(f"{data_dir}/{table}.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    text = spark.read.csv(
+        f"{data_dir}/{table}.csv", header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST"
+    )
     text = text.toDF(*(name.lower() for name in text.columns)).withColumnRenamed(id_header.lower(), "image_id")
     absent = [name for name in TABLES[table].names if name not in text.columns]
     if absent:

@@ -30,7 +30,7 @@ STRATA = ("positive", "untagged", "tagged", "indeterminate", "biopsied")
 COST_TOLERANCE = 1e-12
 GROUPS_PER_SLICE = 250_000
 BUNDLES = 4_096
-DRAW_BUCKET_BITS = 16
+BUCKETS_PER_PARTITION = 16
 
 
 def snake_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -242,19 +242,19 @@ def mark_exact_sample(
 
     Strata that ``shares`` does not list are taken whole. With ``by``, each group is sampled on its own.
 
-    The rows with the lowest draws are taken. Draws are uniform, so their top bits cut a stratum into even buckets.
-    Counting these shows which bucket holds the last draw to take, and only that one is sorted.
+    The rows with the lowest draws are taken. Draws are uniform, so their top bits cut a stratum into even buckets,
+    each far smaller than a shuffle partition. Counting these shows which one holds the last draw to take, and only
+    that one is sorted.
     """
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"shares must lie in [0, 1]: {dict(shares)}")
     # Decimals keep a product such as 30 * 0.15 exactly on the half.
     share = F.coalesce(*(F.when(F.col(stratum) == name, Decimal(f"{value:.15f}")) for name, value in shares.items()))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:sample"), "image_id"), 1)
-    ticket = F.struct(draw.alias("draw"), "image_id")
     keys = [*by, stratum]
-    entrants = df.where(share.isNotNull()).select(
-        *keys, F.shiftright(draw, 63 - DRAW_BUCKET_BITS).alias("bucket"), ticket.alias("ticket")
-    )
+    buckets = BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.shiftright(draw, 63 - buckets.bit_length())
+    entrants = df.where(share.isNotNull()).select(*keys, bucket.alias("bucket"), draw.alias("draw"), "image_id")
 
     own_stratum = Window.partitionBy(*keys)
     wanted = F.bround(F.sum("count").over(own_stratum) * share).cast("bigint")
@@ -265,15 +265,19 @@ def mark_exact_sample(
         .withColumn("places_left", wanted - in_lower_buckets)
         .where(F.col("places_left").between(1, F.col("count")))
     )
-    last_tickets = (
-        skew_safe_join(entrants, last_buckets, [*keys, "bucket"], spread_by=["ticket"])
+    last_taken = (
+        skew_safe_join(entrants, last_buckets, [*keys, "bucket"], spread_by=["image_id"])
         .where(F.col("places_left").isNotNull())
-        .withColumn("place", F.row_number().over(own_stratum.orderBy("ticket")))
+        .withColumn("place", F.row_number().over(own_stratum.orderBy("draw", "image_id")))
         .where(F.col("place") == F.col("places_left"))
-        .select(*keys, F.col("ticket").alias("last_ticket"))
+        .select(*keys, F.col("draw").alias("last_draw"), F.col("image_id").alias("last_id"))
+    )
+    taken = (draw < F.col("last_draw")) | ((draw == F.col("last_draw")) & (F.col("image_id") <= F.col("last_id")))
+    return (
+        skew_safe_join(df, last_taken, keys, spread_by=["image_id"])
+        .withColumn("sampled", F.coalesce(taken, share.isNull()))
+        .drop("last_draw", "last_id")
     )
-    marked = skew_safe_join(df, last_tickets, keys, spread_by=["image_id"])
-    return marked.withColumn("sampled", F.coalesce(ticket <= F.col("last_ticket"), share.isNull())).drop("last_ticket")
 
 
 def debug_subsample(

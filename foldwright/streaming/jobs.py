@@ -10,8 +10,9 @@ key for good. For large tables, configure Spark's RocksDB state store.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -90,6 +91,16 @@ def stream_oof_upsert(
     return table.read()
 
 
+def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each Arrow batch, for ``mapInArrow``.
+
+    On a stream, ``dropDuplicates`` shuffles every row as it is, so all copies of a much-repeated row would meet in
+    one task. After this step at most one per batch does.
+    """
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def stream_hourly_log_loss(
     spark: SparkSession,
     data_dir: str,
@@ -99,11 +110,14 @@ def stream_hourly_log_loss(
 ) -> DataFrame:
     """Keep ``hourly``: per model and UTC hour, the scores written, the unusable ones and the others' mean log loss."""
     output_dir = output_dir or new_run_folder(spark, None)
-    hourly = (
+    losses = (
         spark.readStream.schema(TABLES["oof_scores"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{oof_scores.parquet}}")
         .select("model", "image_id", "written_at", cross_entropy(F.col("target"), F.col("oof_preds")).alias("loss"))
+    )
+    hourly = (
+        losses.mapInArrow(distinct_per_batch, losses.schema)
         .dropDuplicates(["model", "image_id", "written_at"])
         .groupBy("model", F.window("written_at", "1 hour"))
         .agg(F.count("*").alias("n"), F.count_if(F.isnull("loss")).alias("bad_scores"), F.avg("loss").alias("log_loss"))
@@ -242,6 +256,7 @@ def stream_metadata_ingest(
         spark.readStream.schema(TABLES["metadata_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{metadata_lines.parquet}}")
+        .mapInArrow(distinct_per_batch, TABLES["metadata_lines"])
     )
     ok = F.col("status") == "ok"
     checked = parse_delivered_lines(lines).select(

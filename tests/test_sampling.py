@@ -73,7 +73,7 @@ def test_a_sample_is_uniform_and_depends_on_the_seed_alone(spark, monkeypatch):
     assert len(taken) == 5000
     assert all(400 < count < 600 for count in Counter(int(image_id) // 2000 for image_id in taken).values())
     assert len(taken & sample(lesions, seed=1)) < 1500
-    monkeypatch.setattr(training_sets, "DRAW_BUCKET_BITS", 3)
+    monkeypatch.setattr(training_sets, "BUCKETS_PER_PARTITION", 1)
     assert sample(lesions.repartition(5)) == taken
 
 

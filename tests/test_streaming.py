@@ -42,6 +42,14 @@ def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, job):
     assert_same_rows(resumed.toArrow(), job(spark, awkward).toArrow())
 
 
+def test_copies_of_a_row_are_thinned_before_the_shuffle(spark):
+    distinct = [("hot", None), ("hot", 0.5), ("", 0.5), *((f"I{n}", n / 7) for n in range(200))]
+    rows = local_frame(spark, distinct + distinct[:1] * 25_000, "image_id string, loss double").coalesce(1)
+    thinned = rows.mapInArrow(jobs.distinct_per_batch, rows.schema).collect()
+    assert set(thinned) == set(distinct)
+    assert len(thinned) <= len(distinct) + 2
+
+
 def test_a_keyed_table_writes_changes_and_now_and_then_a_snapshot(spark, out, monkeypatch):
     monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 3)
     schema = "key string, value int"
