@@ -47,6 +47,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints and the statistics of boosted trees pass through the serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The streams keep state for every key they have seen, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Dozens of features fused into one method would be too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Training runs many short queries. These three cut the time it takes to build, describe and compile each.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.images import encode_bitmap
-from foldwright.sources.storage import ensure_checkpoint_dir
+from foldwright.sources.storage import ensure_checkpoint_dir, matching_paths
 
 FILES_PER_FOLDER = 10_000
 BYTES_PER_BATCH = 32 * 2**20
@@ -31,8 +31,10 @@ def write_image_folder(images: DataFrame, folder: str, extension: str = "bmp") -
     """Write ``<image_id>.<extension>`` for each image that has any content, and return how many.
 
     The executors write the files themselves, into subfolders of about ``FILES_PER_FOLDER`` chosen by a hash of the
-    id. A retried task writes the same bytes to the same names.
+    id. A retried task writes the same bytes to the same names. The folder must be new or empty.
     """
+    if matching_paths(images.sparkSession, folder, "*"):
+        raise FileExistsError(f"{folder} is not empty")
     uri = _arrow_uri(images.sparkSession, folder)
     subfolders = images.count() // FILES_PER_FOLDER + 1
     safe_id = F.when(F.col("image_id").rlike(r"\A[\w-]+\z"), F.col("image_id"))

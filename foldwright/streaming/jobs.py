@@ -5,7 +5,7 @@ which holds its tables and its progress. By default it works off the files that
 such as '1 minute', it stays. Source paths are written as globs, so that a table may be one file or a folder.
 
 Corrections may come days late and must never be dropped, so there are no watermarks: state holds one small row per
-key for good. For large tables, configure Spark's RocksDB state store.
+key for good. That is why ``foldwright.cli.SETTINGS`` keeps it in RocksDB rather than on the heap.
 """
 
 import re

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from foldwright.operators import joins
 from foldwright.operators.ordering import exact_quantiles, running_totals
-from tests.support import local_frame, plan_of
+from foldwright.plans.ensembles import rank_blend
+from foldwright.plans.profiling import profile_metadata
+from tests.awkward import at
+from tests.support import local_frame, plan_of, stored, write_tables
 
 
 def test_rows_are_numbered_per_group_in_key_order(spark):
@@ -49,6 +52,27 @@ def test_the_work_stays_even_when_keys_crowd_in_a_narrow_band(spark):
     assert max(sizes.values()) < 2 * 200_000 / len(sizes)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_tied_scores_share_their_mean_rank_and_missing_ones_have_none(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    scores = {"a": 0.1, "b": 0.2, "c": 0.2, "d": 0.2, "e": None, "f": 0.3, "g": -0.0, "h": 0.0}
+    rows = [{"image_id": name, "model": "m", "fold": 0, "score": scores[name], "written_at": at(0)} for name in scores]
+    blended = rank_blend(spark, write_tables(tmp_path, test_scores=rows)).collect()
+    ranks = {"a": 2, "b": 4, "c": 4, "d": 4, "f": 6, "g": 0.5, "h": 0.5}
+    assert {row.image_id: 6 * row.blend for row in blended} == pytest.approx(ranks)
+
+
+def test_columns_with_one_value_or_none_are_still_described(spark, tmp_path, out):
+    lesions = [{"image_id": "b", "tbp_lv_a": 4.0}, {"image_id": "a", "tbp_lv_a": float("nan")}]
+    data_dir = write_tables(tmp_path / "in", train_metadata=lesions, test_metadata=[])
+    profile = {row[:2]: row[2:] for row in profile_metadata(spark, data_dir, out, preview_rows=1).collect()}
+    assert profile["train", "tbp_lv_a"] == (1, 4.0, None, 4.0, 4.0, 4.0, 4.0, 4.0)
+    assert profile["train", "tbp_lv_b"] == (0, *[None] * 7)
+    assert [row.image_id for row in stored(spark, out, "train_preview").collect()] == ["a"]
+
+
 def test_quantiles_are_found_inside_and_around_a_hot_value(spark):
     values = sorted([*range(2001), *[700] * 1000])
     cells = local_frame(spark, [("only", value) for value in values], "name string, value double").repartition(5)

@@ -20,7 +20,8 @@ SOURCES = {
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, job):
+def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, monkeypatch, job):
+    monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 2)
     table, rows = SOURCES[job], table_rows(awkward, SOURCES[job])
     standing = {name: table_rows(awkward, name) for name in ("test_metadata", "model_files")}
     arriving = write_tables(tmp_path / "in", **standing)
@@ -29,7 +30,7 @@ def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, job):
 
     def arrive(*parts: int) -> None:
         for part in parts:
-            pq.write_table(as_arrow(table, rows[part::3]), inbox / f"part-{part}.parquet")
+            pq.write_table(as_arrow(table, rows[part::4]), inbox / f"part-{part}.parquet")
 
     arrive(0, 1)
     job(spark, arriving, out, files_per_batch=1)
@@ -37,7 +38,7 @@ def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, job):
     (commit,) = Path(out).glob("progress/*/commits/1")
     commit.unlink()
     commit.with_name(".1.crc").unlink(missing_ok=True)
-    arrive(2)
+    arrive(2, 3)
     resumed = job(spark, arriving, out, files_per_batch=1)
     assert_same_rows(resumed.toArrow(), job(spark, awkward).toArrow())
 
