@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         **SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of short queries never repay the JVM's slower, optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
