@@ -11,6 +11,15 @@ HOT_KEY_SAMPLE = 0.01
 ROWS_PER_SALT = 50_000
 
 
+def fits_broadcast(facts: DataFrame) -> bool:
+    """Measure a table of flat columns, which should be stored or checkpointed since it is computed for this."""
+    row_bytes = F.lit(8 * (len(facts.columns) + 1)).cast("bigint")
+    for name, kind in facts.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    return (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def skew_safe_join(rows: DataFrame, facts: DataFrame, on: list[str], spread_by: list[str]) -> DataFrame:
     """Left-join ``facts``, which has flat columns and at most one row per key, without piling a key up in one task.
 
@@ -21,12 +30,7 @@ def skew_safe_join(rows: DataFrame, facts: DataFrame, on: list[str], spread_by:
     ensure_checkpoint_dir(rows.sparkSession)
     facts = facts.checkpoint()
     columns = [*rows.columns, *(name for name in facts.columns if name not in on)]
-
-    row_bytes = F.lit(8 * (len(facts.columns) + 1)).cast("bigint")
-    for name, kind in facts.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    if (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), on, "left").select(*columns)
 
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from foldwright.operators.joins import skew_safe_join
 from foldwright.operators.ordering import running_totals
 from foldwright.plans.ensembles import model_names
-from foldwright.sources.schemas import REAL, TABLES, SchemaMismatch, check_schemas
-from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
+from foldwright.sources.schemas import LONG, REAL, TABLES, TEXT, SchemaMismatch, check_schemas
+from foldwright.sources.storage import Buckets, ensure_checkpoint_dir, new_run_folder
 
 RECORD = TABLES["train_metadata"]
 RECORD_NUMBERS = [field.name for field in RECORD if field.dataType == REAL]
@@ -18,6 +19,14 @@ MISSING_SPELLINGS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
 # Where a record came from. In this order the columns also tell which of two records is the later one.
 PROVENANCE = ["delivered_at", "file_name", "line_no"]
 
+# The tables that the merging jobs keep.
+MERGED_METADATA = StructType(
+    [*RECORD, *(TABLES["metadata_lines"][name] for name in PROVENANCE), StructField("action", TEXT)]
+)
+OOF_VALUES = ["oof_preds", "model_filename", "written_at", "fold"]
+OOF_WRITES = StructType([TABLES["oof_scores"][name] for name in ("model", "image_id", *OOF_VALUES)])
+MERGED_OOF = StructType([StructField("writes", LONG), *OOF_WRITES])
+
 # A comma and the field after it. Possessive quantifiers keep matching linear and off the stack, however long a field.
 NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",]*+)'
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -157,9 +166,10 @@ def merge_metadata_deliveries(
 ) -> DataFrame:
     """Upsert delivered lesions into a stored copy of the training metadata; each image's latest valid record stands.
 
-    Stores ``metadata`` and ``quarantine``. Run it again with the same ``output_dir`` to add further deliveries. Each
-    stored row remembers the delivery it came from and yields only to a later one, so deliveries may be repeated and
-    come in any order. ``action`` tells how a row relates to the original table: 'kept', 'updated' or 'inserted'.
+    Stores ``quarantine``, and ``metadata`` in ``Buckets``. Run it again with the same ``output_dir`` to add further
+    deliveries; it then reads and rewrites only the buckets that they touch. Each stored row remembers the delivery it
+    came from and yields only to a later one, so deliveries may be repeated and come in any order. ``action`` tells
+    how a row relates to the original table: 'kept', 'updated' or 'inserted'.
     """
     run = new_run_folder(spark, output_dir)
     if csv_dir:
@@ -171,25 +181,29 @@ def merge_metadata_deliveries(
     rejected = parsed.where(~ok).select("file_name", "line_no", "line", F.col("status").alias("reason"))
     rejected.write.parquet(f"{run}/quarantine")
 
-    earlier_merges = finished_tables(spark, output_dir, "metadata")
-    if earlier_merges:
-        stored = spark.read.parquet(earlier_merges[-1])
+    delivery = F.struct(*PROVENANCE)
+    latest = (
+        parsed.where(ok)
+        .groupBy("record.image_id")
+        .agg(F.max_by("record", delivery).alias("record"), F.max(delivery).alias("delivery"))
+    )
+    buckets = Buckets(spark, output_dir)
+    merged_before = any(buckets.homes)
+    if merged_before:
+        stored = buckets.read("metadata", MERGED_METADATA, only=buckets.touched_by(latest))
     else:
         original = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
         check_schemas(train_metadata=original)
+        buckets = Buckets(spark, None, rows=original.count())
         stored = (
             original.select(*RECORD.names)
             .replace(float("nan"), None, subset=RECORD_NUMBERS)
-            .withColumns({name: F.lit(None).cast(lines.schema[name].dataType) for name in PROVENANCE})
+            .withColumns({name: F.lit(None).cast(MERGED_METADATA[name].dataType) for name in PROVENANCE})
             .withColumn("action", F.lit("kept"))
         )
 
-    delivery = F.struct(*PROVENANCE)
     changes = (
-        parsed.where(ok)
-        .groupBy("record.image_id")
-        .agg(F.max_by("record", delivery).alias("record"), F.max(delivery).alias("delivery"))
-        .join(stored.select("image_id", delivery.alias("stored_delivery"), "action"), "image_id", "left")
+        latest.join(stored.select("image_id", delivery.alias("stored_delivery"), "action"), "image_id", "left")
         .where(F.col("action").isNull() | (F.col("delivery") > F.col("stored_delivery")))
         .withColumn("action", F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted"))
         .select("record.*", "delivery.*", "action")
@@ -197,46 +211,53 @@ def merge_metadata_deliveries(
     # Once written, the changes have a known size, and Spark spares the stored table a shuffle if they are few.
     changes.write.parquet(f"{run}/changes")
     changes = spark.read.parquet(f"{run}/changes")
-    if not earlier_merges or not changes.isEmpty():
-        stored.join(changes, "image_id", "left_anti").unionByName(changes).write.parquet(f"{run}/metadata")
-        stored = spark.read.parquet(f"{run}/metadata")
-    return stored.select("image_id", "action", "patient_id", "target", "clin_size_long_diam_mm", "file_name")
+    if changed := buckets.touched_by(changes if merged_before else changes.unionByName(stored)):
+        if merged_before:
+            stored = buckets.read("metadata", MERGED_METADATA, only=changed)
+        merged = stored.join(changes, "image_id", "left_anti").unionByName(changes).withColumn("bucket", buckets.bucket)
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{run}/metadata")
+        buckets.commit(run, changed)
+    return buckets.read("metadata", MERGED_METADATA).select(
+        "image_id", "action", "patient_id", "target", "clin_size_long_diam_mm", "file_name"
+    )
 
 
 def oof_write_back(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the folds' scores into one out-of-fold table, and list it for every training lesion and model.
 
-    Stores ``oof``, partitioned by fold, and in ``quarantine`` the scores of lesions that the metadata does not know.
-    Run it again with the same ``output_dir`` to merge further folds. Each merge logs the writes it took in as
-    ``oof_writes``, so that a write which comes again is not counted again.
+    Stores ``oof`` in ``Buckets``, each partitioned by fold, and in ``quarantine`` the scores of lesions that the
+    metadata does not know. Run it again with the same ``output_dir`` to merge further folds; it then reads and
+    rewrites only the buckets that they touch. A bucket also keeps the writes it took in, as ``oof_writes``, so that a
+    write which comes again is not counted again.
     """
     run = new_run_folder(spark, output_dir)
     scores = spark.read.parquet(f"{data_dir}/oof_scores.parquet")
     lesions = spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", "target")
 
-    values = ["fold", "oof_preds", "model_filename", "written_at"]
-    writes = scores.select("model", "image_id", *values).replace(float("nan"), None, subset=["oof_preds"]).distinct()
-    known_ids = lesions.select("image_id", F.lit(True).alias("known"))
-    checked = skew_safe_join(writes, known_ids, ["image_id"], spread_by=["model", "written_at"]).checkpoint()
-    checked.where(F.col("known").isNull()).drop("known").write.parquet(f"{run}/quarantine")
-
-    unseen = checked.where(F.col("known")).drop("known").withColumn("writes", F.lit(1).cast("bigint"))
-    stored = unseen.limit(0)
-    earlier_merges = finished_tables(spark, output_dir, "oof")
-    if earlier_merges:
-        stored = spark.read.schema(unseen.schema).parquet(earlier_merges[-1])
-        seen = spark.read.parquet(*(f"{path}_writes" for path in earlier_merges))
-        unseen = unseen.join(seen, ["model", "image_id", "written_at"], "left_anti").checkpoint()
-    if not earlier_merges or not unseen.isEmpty():
-        unseen.select("model", "image_id", "written_at").write.parquet(f"{run}/oof_writes")
-        merged = (
-            unseen.unionByName(stored)
-            .groupBy("model", "image_id")
-            .agg(*(F.max_by(name, "written_at").alias(name) for name in values), F.sum("writes").alias("writes"))
+    writes = scores.select(*OOF_WRITES.names).replace(float("nan"), None, subset=["oof_preds"]).distinct()
+    scored_ids = scores.select("image_id").distinct()
+    strangers = scored_ids.join(lesions, "image_id", "left_anti").withColumn("unknown", F.lit(True))
+    checked = skew_safe_join(writes, strangers, ["image_id"], spread_by=["model", "written_at"]).checkpoint()
+    checked.where(F.col("unknown")).drop("unknown").write.parquet(f"{run}/quarantine")
+    arrived = checked.where(F.col("unknown").isNull()).drop("unknown")
+
+    buckets = Buckets(spark, output_dir, rows=lesions.count())
+    seen = buckets.read("oof_writes", OOF_WRITES, only=buckets.touched_by(arrived))
+    unseen = arrived.join(seen, ["model", "image_id", "written_at"], "left_anti")
+    if changed := buckets.touched_by(unseen):
+        log = buckets.read("oof_writes", OOF_WRITES, changed).unionByName(unseen).withColumn("bucket", buckets.bucket)
+        log.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{run}/oof_writes")
+        (
+            spark.read.parquet(f"{run}/oof_writes")
+            .groupBy("bucket", "model", "image_id")
+            .agg(*(F.max_by(name, "written_at").alias(name) for name in OOF_VALUES), F.count("*").alias("writes"))
+            .repartition("bucket")
+            .write.partitionBy("bucket", "fold")
+            .parquet(f"{run}/oof")
         )
-        merged.write.partitionBy("fold").parquet(f"{run}/oof")
-        stored = spark.read.schema(merged.schema).parquet(f"{run}/oof")
+        buckets.commit(run, changed)
 
+    stored = buckets.read("oof", MERGED_OOF)
     models = model_names(scores.select("model").union(stored.select("model")))
     return (
         lesions.withColumn("model", F.explode(F.lit(models).cast("array<string>")))

@@ -1,6 +1,6 @@
 """Where jobs keep what must outlive an executor or a run.
 
-Every run of a job writes to a folder of its own, such as ``<output_dir>/run-000002-1f0c9a3e``, and nothing is ever
+Every run of a job writes to a folder of its own, such as ``<output_dir>/run-000002-1f0c9a3e``, and no table is ever
 overwritten or deleted. A table counts once Spark has marked it with ``_SUCCESS``. So a rerun cannot double rows, a
 run that stops midway leaves the earlier tables readable, and the next run can pick up whatever was finished.
 """
@@ -9,9 +9,16 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+MIN_BUCKETS, ROWS_PER_BUCKET = 8, 1_000_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -37,11 +44,20 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
-def new_run_folder(spark: SparkSession, output_dir: str | None, settings: tuple | None = None) -> str:
+def file_fingerprint(table: DataFrame) -> str:
+    """A digest of the names, sizes and modification times of the files that a table's rows are read from."""
+    files = table.select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "0"
+
+
+def new_run_folder(
+    spark: SparkSession, output_dir: str | None, settings: tuple | None = None, inputs: Sequence[DataFrame] = ()
+) -> str:
     """An unused path that sorts after the earlier runs in ``output_dir``; without one, below the shared folder.
 
-    A job that resumes from earlier runs passes the ``settings`` that its results depend on. Their digest becomes
-    part of the name, and an ``output_dir`` that holds a run with other settings is refused.
+    A job that resumes from earlier runs passes the ``settings`` and the ``inputs``, as read, that its results depend
+    on. Their digest becomes part of the name, and an ``output_dir`` that holds a run with other settings or other
+    input files is refused: a model kept from that run might have been trained on what is now held out.
     """
     shared = ensure_checkpoint_dir(spark)
     if output_dir is None:
@@ -49,9 +65,10 @@ def new_run_folder(spark: SparkSession, output_dir: str | None, settings: tuple
 
     names = "\n".join(matching_paths(spark, output_dir, "run-*"))
     earlier = re.findall(r"/run-(\d+)-\w+(-\w+)?$", names, re.MULTILINE)
-    digest = "" if settings is None else f"-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}"
+    identity = repr((settings, *map(file_fingerprint, inputs)))
+    digest = "" if settings is None else f"-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
     if digest and any(other not in ("", digest) for _, other in earlier):
-        raise ValueError(f"{output_dir} holds a run with other settings; choose a new output folder")
+        raise ValueError(f"{output_dir} holds a run with other settings or input files; choose a new output folder")
     number = max((int(number) for number, _ in earlier), default=0) + 1
     return f"{output_dir.rstrip('/')}/run-{number:06d}-{uuid.uuid4().hex[:8]}{digest}"
 
@@ -62,3 +79,55 @@ def finished_tables(spark: SparkSession, output_dir: str | None, table: str) ->
         return []
     markers = matching_paths(spark, output_dir, f"run-*/{table}/_SUCCESS")
     return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+
+def latest_run(spark: SparkSession, output_dir: str, table: str) -> str:
+    """The folder of the last run in another job's ``output_dir`` that finished ``table``; there must be one."""
+    finished = finished_tables(spark, output_dir, table)
+    if not finished:
+        raise FileNotFoundError(f"no run in {output_dir} has finished writing {table}")
+    return finished[-1].removesuffix(f"/{table}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, randomly named folder that all executors share. It is made here, and removed when the block ends."""
+    folder = f"{ensure_checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
+class Buckets:
+    """The tables that a merging job keeps in ``output_dir``, cut into buckets by a hash of ``image_id``.
+
+    A run writes only the buckets that it changes, as ``<table>/bucket=<n>``, and then a manifest that names the run
+    in which each bucket now lives. Until the manifest is finished, readers see the earlier state. The first run sets
+    the number of buckets from the ``rows`` that it expects.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str | None, rows: int = 0):
+        self.spark, self.homes = spark, [None] * max(MIN_BUCKETS, rows // ROWS_PER_BUCKET)
+        if manifests := finished_tables(spark, output_dir, "manifest"):
+            runs = spark.read.parquet(manifests[-1]).first().runs
+            self.homes = [name and f"{output_dir.rstrip('/')}/{name}" for name in runs]
+        self.bucket = F.pmod(F.xxhash64("image_id"), F.lit(len(self.homes)))
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        return sorted(number for (number,) in rows.select(self.bucket).distinct().collect())
+
+    def read(self, table: str, schema: StructType, only: Collection[int] | None = None) -> DataFrame:
+        numbers = range(len(self.homes)) if only is None else only
+        paths = [f"{self.homes[number]}/{table}/bucket={number}" for number in numbers if self.homes[number]]
+        # The option lets Spark find partitions, such as folds, below paths that have no common root.
+        return self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+
+    def commit(self, run: str, rewritten: Collection[int]) -> None:
+        for number in rewritten:
+            self.homes[number] = run
+        runs = pa.array([[home and home.rpartition("/")[2] for home in self.homes]], pa.list_(pa.string()))
+        self.spark.createDataFrame(pa.table({"runs": runs})).write.parquet(f"{run}/manifest")

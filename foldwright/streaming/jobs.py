@@ -5,7 +5,7 @@ which holds its tables and its progress. By default it works off the files that
 such as '1 minute', it stays. Source paths are written as globs, so that a table may be one file or a folder.
 
 Corrections may come days late and must never be dropped, so there are no watermarks: state holds one small row per
-key for good. That is why ``foldwright.cli.SETTINGS`` keeps it in RocksDB rather than on the heap.
+key for good. That is why the jobs keep it in RocksDB rather than on the heap.
 """
 
 import re
@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from foldwright.operators.joins import fits_broadcast
 from foldwright.operators.metrics import cross_entropy
 from foldwright.plans.inference import load_models, weigh_images
 from foldwright.plans.ingestion import PROVENANCE, parse_delivered_lines
 from foldwright.plans.training_sets import FOLDS
 from foldwright.sources.schemas import TABLES
-from foldwright.sources.storage import matching_paths, new_run_folder
+from foldwright.sources.storage import Buckets, ensure_checkpoint_dir, file_fingerprint, matching_paths, new_run_folder
 
 BATCHES_PER_SNAPSHOT = 100
 PARTS_PER_BLOCK = 10
 FILES_PER_BATCH = 10_000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class KeyedTable:
@@ -70,6 +72,7 @@ def stream_oof_upsert(
 ) -> DataFrame:
     """Keep ``current_scores``, each model's latest out-of-fold score per lesion, up to date as scores are written."""
     output_dir = output_dir or new_run_folder(spark, None)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     values = ["fold", "target", "oof_preds", "model_filename", "written_at"]
     latest = (
         spark.readStream.schema(TABLES["oof_scores"])
@@ -110,6 +113,7 @@ def stream_hourly_log_loss(
 ) -> DataFrame:
     """Keep ``hourly``: per model and UTC hour, the scores written, the unusable ones and the others' mean log loss."""
     output_dir = output_dir or new_run_folder(spark, None)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     losses = (
         spark.readStream.schema(TABLES["oof_scores"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -158,6 +162,7 @@ def stream_fold_ensemble(
 ) -> DataFrame:
     """Keep ``fold_means``: each model's mean test score per lesion, and whether all folds have a usable one."""
     output_dir = output_dir or new_run_folder(spark, None)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     scores = (
         spark.readStream.schema(TABLES["test_scores"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -205,6 +210,7 @@ def stream_best_epoch(
 ) -> DataFrame:
     """Keep ``best_epochs``: the best epoch of every run and fold. An epoch that is logged again can lose that place."""
     output_dir = output_dir or new_run_folder(spark, None)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     history = (
         spark.readStream.schema(TABLES["epoch_history"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -252,6 +258,7 @@ def stream_metadata_ingest(
     their ``reason``. Being one table, the two advance together in every batch.
     """
     output_dir = output_dir or new_run_folder(spark, None)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     lines = (
         spark.readStream.schema(TABLES["metadata_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -297,31 +304,48 @@ def stream_image_scoring(
 ) -> DataFrame:
     """Score arriving test images with a stored model and append them, with their patient, to ``scores``.
 
-    Readable images go to the partition ``verdict=accepted``. The others go to ``verdict=quarantine``, with a null
-    score and a ``status`` that tells why.
+    An unreadable image gets a null score, and is listed in ``quarantine`` with a ``status`` that tells why. The
+    patients are laid out in ``Buckets`` once per version of the metadata. A batch reads only the buckets of its ids
+    and, if the ids fit a broadcast, picks their rows out without shuffling the others.
     """
     output_dir = output_dir or new_run_folder(spark, None)
+    ensure_checkpoint_dir(spark)
     model_dir, _, file_name = checkpoint.rpartition("/")
     models = load_models(spark.read.parquet(f"{data_dir}/model_files.parquet"), model_dir, [file_name])
-    patients = spark.read.parquet(f"{data_dir}/test_metadata.parquet").select("image_id", "patient_id")
+    lesions = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
     images = (
         spark.readStream.schema(TABLES["test_images"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{test_images.parquet}}")
     )
-    scores = (
-        weigh_images(images, models)
-        .join(patients, "image_id", "left")
-        .withColumn("score", 1 / (1 + F.exp(-F.get("logits", 0))))
-        .withColumn("verdict", F.when(F.col("status") == "ok", "accepted").otherwise("quarantine"))
-        .drop("logits")
-    )
+    scores = weigh_images(images, models).withColumn("score", 1 / (1 + F.exp(-F.get("logits", 0)))).drop("logits")
+
+    patients = lesions.select("image_id", "patient_id")
+    lookup_dir = f"{output_dir}/patients-{file_fingerprint(lesions)}"
+    lookup = Buckets(spark, lookup_dir, rows=patients.count())
+    if not any(lookup.homes):
+        run = new_run_folder(spark, lookup_dir)
+        by_bucket = patients.withColumn("bucket", lookup.bucket).repartition("bucket")
+        by_bucket.write.partitionBy("bucket").parquet(f"{run}/patients")
+        lookup.commit(run, lookup.touched_by(patients))
+
+    scored_schema = StructType([*patients.schema, scores.schema["score"]])
+    table = KeyedTable(spark, f"{output_dir}/scores", ["image_id"], scored_schema)
+    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["image_id"], scores.drop("score").schema)
+
+    def store_batch(batch: DataFrame, batch_no: int) -> None:
+        batch = batch.checkpoint()
+        ids = batch.select("image_id")
+        nearby = lookup.read("patients", patients.schema, only=lookup.touched_by(ids))
+        if fits_broadcast(ids):
+            nearby = nearby.join(F.broadcast(ids), "image_id", "left_semi")
+        quarantine.upsert(batch.where(F.col("status") != "ok").drop("score"), batch_no)
+        table.upsert(batch.join(nearby, "image_id", "left").select(*scored_schema.names), batch_no)
 
     (
-        scores.writeStream.partitionBy("verdict")
-        .format("parquet")
+        scores.writeStream.foreachBatch(store_batch)
         .trigger(processingTime=every, availableNow=None if every else True)
-        .start(f"{output_dir}/scores", checkpointLocation=f"{output_dir}/progress/scores")
+        .start(checkpointLocation=f"{output_dir}/progress/scores")
         .awaitTermination()
     )
-    return spark.read.schema(scores.schema).parquet(f"{output_dir}/scores").select("image_id", "patient_id", "score")
+    return table.read()

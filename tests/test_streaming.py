@@ -7,7 +7,7 @@ import pytest
 
 from foldwright.streaming import jobs
 from foldwright.streaming.jobs import KeyedTable
-from tests.support import as_arrow, assert_same_rows, local_frame, table_rows, write_tables
+from tests.support import as_arrow, assert_same_rows, local_frame, plan_of, table_rows, write_tables
 
 SOURCES = {
     jobs.stream_oof_upsert: "oof_scores",
@@ -43,6 +43,26 @@ def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, monke
     assert_same_rows(resumed.toArrow(), job(spark, awkward).toArrow())
 
 
+def test_a_stream_keeps_its_state_in_rocksdb_in_any_session(spark, awkward, out):
+    jobs.stream_best_epoch(spark.newSession(), awkward, out)
+    assert jobs.ROCKSDB in Path(out, "progress/best_epochs/offsets/0").read_text()
+
+
+def test_a_batch_of_images_reads_only_its_buckets_of_patients(spark, awkward, tmp_path, out, monkeypatch):
+    plans = []
+
+    def upsert(table, changes, batch_no, original=KeyedTable.upsert):
+        plans.append((plan_of(changes), changes.inputFiles()))
+        original(table, changes, batch_no)
+
+    monkeypatch.setattr(KeyedTable, "upsert", upsert)
+    standing = {name: table_rows(awkward, name) for name in ("test_metadata", "model_files")}
+    arriving = write_tables(tmp_path / "in", test_images=[{"image_id": "T12", "content": b""}], **standing)
+    assert jobs.stream_image_scoring(spark, arriving, out).collect() == [("T12", "P_test_only", None)]
+    assert "LeftSemi, BuildRight" in plans[-1][0] and len(plans[-1][1]) == 1
+    assert spark.read.parquet(f"{out}/quarantine/batch-*").drop("batch_no").collect() == [("T12", "no_content")]
+
+
 def test_copies_of_a_row_are_thinned_before_the_shuffle(spark):
     distinct = [("hot", None), ("hot", 0.5), ("", 0.5), *((f"I{n}", n / 7) for n in range(200))]
     rows = local_frame(spark, distinct + distinct[:1] * 25_000, "image_id string, loss double").coalesce(1)
