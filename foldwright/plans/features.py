@@ -3,13 +3,14 @@
 Whatever is fitted here (medians, category codes, the vocabulary) is stored, so that new lesions can be encoded alike.
 """
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.operators.joins import skew_safe_join
+from foldwright.operators.joins import fits_broadcast, skew_safe_join
 from foldwright.operators.ordering import exact_quantiles, running_totals
 from foldwright.sources.schemas import MEASURES, SKEWED_MEASURES
 from foldwright.sources.storage import new_run_folder
@@ -192,10 +193,14 @@ def encode_categories(lesions: DataFrame, codes: DataFrame) -> DataFrame:
     coded = lesions.withColumn(
         "combined_anatomical_site", F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location")
     )
+    small = fits_broadcast(codes)
     for category, code in CODE_COLUMNS.items():
         known = codes.where(F.col("column_name") == category).select("value", "code").toDF(category, code)
         fallback = F.when(F.col(category).isNull(), MISSING_CODE).otherwise(UNSEEN_CODE)
-        coded = skew_safe_join(coded, known, [category], spread_by=["image_id"])
+        if small:
+            coded = coded.join(F.broadcast(known), category, "left")
+        else:
+            coded = skew_safe_join(coded, known, [category], spread_by=["image_id"])
         coded = coded.withColumn(code, F.coalesce(code, fallback)).drop(category)
     return coded
 
@@ -228,7 +233,8 @@ def encode_tree_features(lesions: DataFrame, keys: Sequence[str], medians: DataF
 def tree_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the 79 inputs of the boosted trees: 34 filled measures, 40 features derived from them and 5 codes.
 
-    Stores ``tree_features``, ``medians`` and ``category_codes``. Only training rows shape the last two.
+    Stores ``tree_features``, with the patients, ``medians`` and ``category_codes``. Only training rows shape the last
+    two. The tree jobs take this job's output folder as ``features_dir``, and then skip all of this work.
     """
     run = new_run_folder(spark, output_dir)
     train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
@@ -238,8 +244,9 @@ def tree_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     medians.write.parquet(f"{run}/medians")
     codes.write.parquet(f"{run}/category_codes")
     lesions = train.unionByName(test, allowMissingColumns=True)
-    encode_tree_features(lesions, ["split", "image_id", "target"], medians, codes).write.parquet(f"{run}/tree_features")
-    return spark.read.parquet(f"{run}/tree_features")
+    table = encode_tree_features(lesions, ["split", "image_id", "patient_id", "target"], medians, codes)
+    table.write.parquet(f"{run}/tree_features")
+    return spark.read.parquet(f"{run}/tree_features").drop("patient_id")
 
 
 def patient_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,8 +278,12 @@ def _indicators(vocabulary: Vocabulary) -> Column:
     """An array of flags with one true per category, or none for a value that the vocabulary lacks."""
     blocks = []
     for name in INDICATOR_PREFIXES:
-        entries = F.lit([*vocabulary[name], None]).cast("array<string>")
-        blocks.append(F.transform(entries, F.col(name).eqNullSafe))
+        # As JSON the values are one constant in the plan, however many there are.
+        values, size = F.from_json(F.lit(json.dumps(vocabulary[name])), "array<string>"), len(vocabulary[name]) + 1
+        position = F.coalesce(F.array_position(values, F.col(name)).cast("int"), F.lit(size))
+        # A window onto one true amid falses puts it at the position, and misses it for position 0.
+        ruler = F.array_insert(F.array_repeat(F.lit(False), 2 * size), size, True)
+        blocks.append(F.slice(ruler, size + 1 - position, size))
     return F.concat(*blocks)
 
 

@@ -9,7 +9,8 @@ from foldwright.operators.ordering import running_totals
 from foldwright.plans import ensembles, evaluation, external, features
 from foldwright.sources.schemas import SchemaMismatch, check_schemas
 from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
-from tests.support import plan_of, stored, table_rows
+from tests.awkward import at
+from tests.support import plan_of, stored, table_rows, write_tables
 
 
 def test_an_input_with_wrong_columns_is_rejected(spark):
@@ -24,6 +25,16 @@ def test_jobs_scan_only_the_columns_they_need(spark, tiny):
     assert "patient_id" not in plan
 
 
+def test_the_correlation_plan_does_not_grow_with_the_models(spark, tmp_path):
+    lengths = []
+    for models in (4, 50):
+        rows = [{"model": str(n), "image_id": "A", "oof_preds": 0.5, "written_at": at(0)} for n in range(models)]
+        pairs = ensembles.model_score_correlation(spark, write_tables(tmp_path / str(models), oof_scores=rows))
+        lengths.append(len(plan_of(pairs)))
+        assert pairs.count() == models * (models - 1) // 2
+    assert lengths[1] == pytest.approx(lengths[0], rel=0.05)
+
+
 def test_a_rerun_replaces_a_table_and_a_failed_run_leaves_it(spark, tiny, tmp_path):
     out = str(tmp_path / "with space")
     rows = external.external_training_union(spark, tiny, out).count()
