@@ -87,6 +87,19 @@ def resize(stack: np.ndarray, side: int) -> np.ndarray:
     return ((weighted + unit // 2) / unit).astype(np.uint8)
 
 
+def rescale(stack: np.ndarray, side: int) -> np.ndarray:
+    """As ``resize``, but by area means along an axis that shrinks, so that every pixel counts."""
+
+    def weights(size: int) -> np.ndarray:
+        covered = np.clip(np.arange(side + 1)[:, None] * size - np.arange(size) * side, 0, side)
+        return np.diff(covered, axis=0) if size > side else blend_weights(size, side)
+
+    if max(stack.shape[2:]) <= side:
+        return resize(stack, side)
+    rows, columns = map(weights, stack.shape[2:])
+    return (_mix(stack, rows, columns, np.float64) / (rows[0].sum() * columns[0].sum()) + 0.5).astype(np.uint8)
+
+
 def normalise(stack: np.ndarray) -> np.ndarray:
     levels = [(np.arange(256) / 255 - mean) / std for mean, std in zip(CHANNEL_MEANS, CHANNEL_STDS)]
     return np.stack([np.float32(level).take(stack[:, channel]) for channel, level in enumerate(levels)], axis=1)

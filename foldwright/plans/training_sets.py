@@ -461,30 +461,32 @@ def pseudo_label_pool(
     return spark.read.parquet(f"{run}/pools").select("origin", "image_id", "patient_id", "label", "pool")
 
 
-def even_pool_draws(members: DataFrame, threshold: float = PSEUDO_THRESHOLD, seed: int = SEED) -> DataFrame:
+def even_pool_draws(
+    members: DataFrame, threshold: float = PSEUDO_THRESHOLD, seed: int = SEED, in_turn: bool = False
+) -> DataFrame:
     """Split ``members`` (origin, image_id, label) into two pools and draw twice as often as the positive one has rows.
 
-    A fair coin picks each draw's pool, and ``draw_no`` modulo the pool's size picks the member, labelled ones first.
-    There are no draws if a pool is empty.
+    A fair coin picks each draw's pool, and a second hash any of its members. ``in_turn`` picks the member by
+    ``draw_no`` modulo the pool's size instead, labelled ones first, and so never gets far into a large pool. There
+    are no draws if a pool is empty.
     """
     ensure_checkpoint_dir(members.sparkSession)
     positive = F.col("label") >= F.when(F.col("origin") == "labelled", 1.0).otherwise(threshold)
     pools = members.withColumn("pool", F.when(positive, "positive").otherwise("negative")).checkpoint()
     positives, negatives = pools.agg(F.count_if(positive), F.count_if(~positive)).first()
-    reachable = (
-        running_totals(pools, ["origin", "image_id"], by=["pool"])
-        .select("pool", F.col("rows_before").alias("position"), "origin", "image_id", "label")
-        .where(F.col("position") < 2 * positives)
+    numbered = running_totals(pools, ["origin", "image_id"], by=["pool"]).select(
+        "pool", F.col("rows_before").alias("position"), "origin", "image_id", "label"
     )
 
     heads = F.xxhash64(F.lit(f"{seed}:pool"), "draw_no") >= 0
+    pick = F.col("draw_no") if in_turn else F.xxhash64(F.lit(f"{seed}:member"), "draw_no")
     draws = (
         members.sparkSession.range(2 * positives if negatives else 0)
         .toDF("draw_no")
         .withColumn("pool", F.when(heads, "positive").otherwise("negative"))
-        .withColumn("position", F.col("draw_no") % F.when(heads, positives).otherwise(negatives))
+        .withColumn("position", F.pmod(pick, F.when(heads, positives).otherwise(negatives)))
     )
-    return skew_safe_join(draws, reachable, ["pool", "position"], spread_by=["draw_no"]).drop("position")
+    return skew_safe_join(draws, numbered, ["pool", "position"], spread_by=["draw_no"]).drop("position")
 
 
 def balanced_pseudo_epoch(
@@ -508,4 +510,4 @@ def balanced_pseudo_epoch(
         .withColumn("origin", F.lit("pseudo"))
     )
     labelled = train.select("image_id", F.col("target").alias("label"), F.lit("labelled").alias("origin"))
-    return even_pool_draws(labelled.unionByName(pseudo), threshold, seed)
+    return even_pool_draws(labelled.unionByName(pseudo), threshold, seed, in_turn=True)

@@ -3,7 +3,8 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.images import encode_bitmap
-from foldwright.sources.storage import ensure_checkpoint_dir, matching_paths
+from foldwright.sources.storage import ensure_checkpoint_dir, matching_paths, scratch_folder
 
 FILES_PER_FOLDER = 10_000
 BYTES_PER_BATCH = 32 * 2**20
+PHOTOS_PER_LISTING = 1_000_000
 
 _STEM = r"([^/]+)[.][^./]+$"
 
@@ -84,8 +86,8 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     return files
 
 
-def read_image_folder(spark: SparkSession, folder: str, extension: str = "bmp") -> DataFrame:
-    """The files with that extension, at any depth, as a store. ``image_id`` is the name without the extension.
+def read_image_folder(spark: SparkSession, folder: str, extensions: Sequence[str] = ("bmp",)) -> DataFrame:
+    """The files with these extensions, at any depth, as a store. ``image_id`` is the name without the extension.
 
     Spark's ``binaryFile`` source would hold the whole listing in one process and silently skip names that begin with
     an underscore, so here the tasks do the listing too.
@@ -105,17 +107,19 @@ def read_image_folder(spark: SparkSession, folder: str, extension: str = "bmp")
                     yield pa.record_batch({"image_id": ids, "content": pa.array(contents, pa.binary())})
                     contents, held = [], 0
 
-    paths = _list_files(spark, uri).where(F.lower("path").endswith(f".{extension.lower()}"))
+    paths = _list_files(spark, uri).where(F.lower(F.substring_index("path", ".", -1)).isin(*extensions))
     tasks = max(spark.sparkContext.defaultParallelism, paths.count() // FILES_PER_FOLDER)
     named = paths.repartition(tasks, "path").withColumn("image_id", F.regexp_extract("path", _STEM, 1))
     return named.mapInArrow(read, "image_id string, content binary")
 
 
-def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """JPEG, PNG or GIF files as a store of bitmaps, decoded by Spark's ``image`` source.
+def decode_photos(photos: DataFrame) -> DataFrame:
+    """Add ``bitmap`` to a stored table of JPEG, PNG or GIF files: each as a BMP file, or null if it cannot be decoded.
 
-    A file that cannot be decoded keeps its row, with null content.
+    Spark's ``image`` source does the decoding. It reads only files, skips those whose names begin with an underscore
+    or a dot, and lists them in one process. So it is given copies under plain names, a bounded number at a time.
     """
+    spark = photos.sparkSession
 
     def as_bitmap(photo: dict) -> bytes | None:
         if photo["height"] < 1:
@@ -128,7 +132,15 @@ def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
             bitmaps = pa.array(map(as_bitmap, batch.to_pylist()), pa.binary())
             yield pa.record_batch({"image_id": batch["image_id"], "content": bitmaps})
 
-    photos = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
-    image_id = F.regexp_extract("image.origin", _STEM, 1).alias("image_id")
-    decoded = photos.select(image_id, "image.height", "image.width", "image.data")
-    return decoded.mapInArrow(convert, "image_id string, content binary")
+    named = photos.withColumn("copy", F.sha2(F.concat("image_id", F.lit("/"), F.sha2("content", 256)), 256))
+    folders_per_listing = PHOTOS_PER_LISTING // FILES_PER_FOLDER
+    decoded = [photos.select("image_id", "content").limit(0)]
+    with scratch_folder(spark) as scratch:
+        write_image_folder(named.select(F.col("copy").alias("image_id"), "content"), scratch, "photo")
+        subfolders = matching_paths(spark, scratch, "*")
+        for first in range(0, len(subfolders), folders_per_listing):
+            copies = spark.read.format("image").load(subfolders[first : first + folders_per_listing])
+            name = F.regexp_extract("image.origin", _STEM, 1).alias("image_id")
+            pixels = copies.select(name, "image.height", "image.width", "image.data")
+            decoded.append(pixels.mapInArrow(convert, "image_id string, content binary").checkpoint())
+    return named.join(reduce(DataFrame.union, decoded).toDF("copy", "bitmap"), "copy", "left").drop("copy")

@@ -137,11 +137,17 @@ def readable_images(data_dir: str, name: str) -> dict[str, np.ndarray]:
     return {image_id: image for image_id, image in decoded.items() if image is not None}
 
 
-def slow_resize(image: np.ndarray, side: int) -> np.ndarray:
+def slow_rescale(image: np.ndarray, side: int) -> np.ndarray:
+    return slow_resize(image, side, shrink_by_area=True)
+
+
+def slow_resize(image: np.ndarray, side: int, shrink_by_area: bool = False) -> np.ndarray:
     """Bilinear resampling in exact fractions."""
 
     def along_rows(values: np.ndarray) -> np.ndarray:
         size, rows = len(values), []
+        if shrink_by_area and size > side:
+            return values.repeat(side, axis=0).reshape(side, size, *values.shape[1:]).sum(1) * Fraction(1, size)
         for index in range(side):
             place = min(max(Fraction(2 * index + 1, 2) * size / side - Fraction(1, 2), 0), size - 1)
             rows.append(values[math.floor(place)] * (1 - place % 1) + values[math.ceil(place)] * (place % 1))
