@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import typing
 from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from foldwright.plans import (
     ingestion,
     networks,
     profiling,
+    stacking,
     training_sets,
     trees,
 )
@@ -35,6 +37,7 @@ JOB_MODULES = (
     augmentation,
     networks,
     trees,
+    stacking,
     inference,
     evaluation,
     ensembles,
@@ -49,10 +52,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Checkpoints and the statistics of boosted trees pass through the serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # The streams keep state for every key they have seen, which soon outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # A micro-batch then stores only what it changed in the streams' state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Dozens of features fused into one method would be too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -65,11 +65,11 @@ SETTINGS = {
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -81,22 +81,29 @@ def _own_parameters(job: Job) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.name not in ("spark", "data_dir", "output_dir")]
 
 
+def _field_option(job: Job, parameter: inspect.Parameter, field: str) -> str:
+    """The option for a field of a dataclass parameter. It names the parameter too if another one has such a field."""
+    owners = [own for own in _own_parameters(job) if field in getattr(own.default, "__dataclass_fields__", ())]
+    return f"{parameter.name}_{field}" if len(owners) > 1 else field
+
+
 def _options(job: Job) -> Iterator[tuple[str, type, object]]:
     """Name, type and default of each option. A parameter that is a dataclass gives one per field."""
     for parameter in _own_parameters(job):
         if dataclasses.is_dataclass(parameter.default):
             for field in dataclasses.fields(parameter.default):
-                yield field.name, field.type, getattr(parameter.default, field.name)
+                yield _field_option(job, parameter, field.name), field.type, getattr(parameter.default, field.name)
         else:
             yield parameter.name, parameter.annotation, parameter.default
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldwright", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output-dir", help="folder for the job's outputs and its result table")
         for option, kind, default in _options(job):
@@ -112,11 +119,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. With an output folder, its result is stored there too, as ``result`` in a run of its own."""
-    job, given = jobs()[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
     keywords = {"output_dir": arguments.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     for parameter in _own_parameters(job):
         if dataclasses.is_dataclass(parameter.default):
-            fields = {field.name: given[field.name] for field in dataclasses.fields(parameter.default)}
+            fields = {name: given[_field_option(job, parameter, name)] for name in vars(parameter.default)}
             keywords[parameter.name] = dataclasses.replace(parameter.default, **fields)
         else:
             keywords[parameter.name] = given[parameter.name]
@@ -128,7 +135,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     with SparkSession.builder.appName(f"foldwright {arguments.job}").config(map=SETTINGS).getOrCreate() as spark:
         run(spark, arguments).show()

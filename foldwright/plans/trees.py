@@ -1,12 +1,15 @@
-"""Gradient-boosted trees on the tabular features: cross-validation, submission, stacking and experiments.
+"""Gradient-boosted trees on the tabular features: cross-validation, submission, tuning and experiments.
 
 The trees are Spark ML's. Every level of every tree is a short Spark job, so independent fits are submitted side by
 side from threads, and one's idle cores serve the others.
+
+Every job may be given the output folder of ``tree_feature_table`` as ``features_dir``. It then reads the features
+from there instead of deriving them again.
 """
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -17,20 +20,21 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.operators.metrics import MIN_TPR, partial_auc
-from foldwright.plans.ensembles import BASE_MODELS, SCORE_COLUMNS, oof_scores_side_by_side
 from foldwright.plans.features import encode_tree_features, fit_category_codes, fit_medians
+from foldwright.plans.images import backbone_image_embeddings
 from foldwright.plans.training_sets import FOLDS, SEED, mark_exact_sample, shuffled_folds
 from foldwright.sources.schemas import check_schemas
-from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
+from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, latest_run, new_run_folder
 
 # The columns of a training table that are not features.
 KEYS = ["image_id", "target", "fold"]
+GROUPING = ["patient_id", "group_key"]
 
 # Spark's trees take no nulls. A value below all others lets a single split set the missing ones apart.
 MISSING = -1e30
@@ -39,12 +43,13 @@ MISSING = -1e30
 UNDECIDED = 0.5
 
 FOLDS_AT_ONCE = 8
-VARIANTS_AT_ONCE = 2
+VARIANTS_AT_ONCE = 4
 MAX_FOLDS = 1_000
 MAX_ROWS_PER_TASK = 200_000
 MIN_ROWS_PER_TASK = 15_000
 
 SEARCH_RANGES = {"max_depth": (1, 8), "min_leaf_rows": (5, 100), "feature_share": (0.4, 1.0), "row_share": (0.4, 1.0)}
+WIDER_RANGES = {**SEARCH_RANGES, "learning_rate": (0.02, 0.5), "positive_weight": (1.0, 4.0)}
 TRIALS_PER_WAVE = 7
 
 # The share of each range that the second wave of trials may stray from the best. It halves with every further wave.
@@ -53,7 +58,7 @@ FIRST_REACH = 0.25
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are boosted."""
+    """How trees are boosted. A positive lesion weighs ``positive_weight`` in training, and a negative one 1."""
 
     trees: int = 200
     learning_rate: float = 0.05
@@ -61,11 +66,12 @@ class TreeSettings:
     min_leaf_rows: int = 89
     feature_share: float = 0.84
     row_share: float = 0.94
+    positive_weight: float = 1.0
     seed: int = SEED
 
 
-# Few shallow trees that learn fast, for experiments that fit dozens of models only to compare them.
-EXPLORATORY = TreeSettings(trees=15, learning_rate=0.6, max_depth=3)
+# For experiments that fit dozens of models: the same trees, but a fifth as many, with steps five times as long.
+EXPLORATORY = TreeSettings(trees=40, learning_rate=0.25)
 
 # Per held-out fold, the model fitted on the other folds; None where these lack a class.
 FoldModels = dict[int, GBTClassificationModel | None]
@@ -80,8 +86,36 @@ class TrainingSet(NamedTuple):
     sizes: dict[tuple[int, int], int]
 
 
+class Elimination(NamedTuple):
+    """One step of dropping features: those dropped so far, in order, and how the models did on the rest."""
+
+    dropped: list[str]
+    data: TrainingSet
+    models: FoldModels
+    pauc: float | None
+
+
+def training_features(train: DataFrame, features_run: str | None, save_in: str | None = None) -> DataFrame:
+    """Each training lesion's id, patient, target and 79 features: as stored in ``features_run``, or derived anew.
+
+    The ``medians`` and ``category_codes`` behind them are stored in the run folder ``save_in``.
+    """
+    spark = train.sparkSession
+    if features_run:
+        medians = spark.read.parquet(f"{features_run}/medians")
+        codes = spark.read.parquet(f"{features_run}/category_codes")
+        table = spark.read.parquet(f"{features_run}/tree_features").where(F.col("split") == "train").drop("split")
+    else:
+        medians, codes = fit_medians(train), fit_category_codes(train)
+        table = encode_tree_features(train, ["image_id", "patient_id", "target"], medians, codes)
+    if save_in:
+        medians.write.parquet(f"{save_in}/medians")
+        codes.write.parquet(f"{save_in}/category_codes")
+    return table
+
+
 def assemble_training_set(table: DataFrame) -> TrainingSet:
-    """Turn every column but ``KEYS`` into one feature vector, once for all the models that are fitted on the table.
+    """Turn all but ``KEYS`` and ``GROUPING`` into one vector, once for all the models that are fitted on the table.
 
     The number of partitions is fitted to the rows, since each of thousands of jobs visits them all. Placing and
     ordering the rows by id makes the row sampling, and with it the model, repeatable.
@@ -95,13 +129,21 @@ def assemble_training_set(table: DataFrame) -> TrainingSet:
     total, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
     tasks = max(math.ceil(total / MAX_ROWS_PER_TASK), min(total // MIN_ROWS_PER_TASK + 1, cores))
 
-    features = [name for name in table.columns if name not in KEYS]
+    features = [name for name in table.columns if name not in KEYS + GROUPING]
     doubles = [name for name, kind in table.dtypes if kind == "double"]
     placed = table.repartition(tasks, "image_id").sortWithinPartitions("image_id").fillna(MISSING, doubles)
     rows = VectorAssembler(inputCols=features, outputCol="features").transform(placed).select(*KEYS, "features")
     return TrainingSet(rows.checkpoint(), features, sorted({fold for fold, _ in sizes}), sizes)
 
 
+def without_features(data: TrainingSet, dropped: Sequence[str]) -> TrainingSet:
+    """The same checkpointed rows, with some features sliced out of their vectors."""
+    kept = [place for place, name in enumerate(data.features) if name not in dropped]
+    sliced = VectorSlicer(inputCol="features", outputCol="kept", indices=kept).transform(data.rows)
+    rows = sliced.select(*KEYS, F.col("kept").alias("features"))
+    return data._replace(rows=rows, features=[data.features[place] for place in kept])
+
+
 def fit_fold_models(
     data: TrainingSet,
     folds: Sequence[int],
@@ -125,6 +167,7 @@ def fit_fold_models(
             return None
         booster = GBTClassifier(
             labelCol="target",
+            weightCol="weight",
             predictionCol="",
             maxIter=settings.trees,
             stepSize=settings.learning_rate,
@@ -134,7 +177,8 @@ def fit_fold_models(
             subsamplingRate=settings.row_share,
             seed=settings.seed,
         ).setRawPredictionCol("")
-        model = booster.fit(data.rows.where(F.col("fold") != held_out))
+        weight = F.when(F.col("target") == 1, settings.positive_weight).otherwise(1.0)
+        model = booster.fit(data.rows.where(F.col("fold") != held_out).withColumn("weight", weight))
         if save_in:
             model.save(f"{save_in}/models/fold{held_out}")
         return model
@@ -153,7 +197,7 @@ def _score(rows: DataFrame, models: Sequence[GBTClassificationModel | None], und
             rows, score = model.transform(rows), vector_to_array("probability")[1]
         rows = rows.withColumn("scores", F.array_append("scores", score)).drop("probability")
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
-    return rows.withColumn("score", total / len(models)).drop("features")
+    return rows.withColumn("score", F.try_divide(total, F.lit(len(models)))).drop("features")
 
 
 def out_of_fold_scores(data: TrainingSet, *ensembles: FoldModels, undecided: float | None = None) -> DataFrame:
@@ -165,6 +209,49 @@ def out_of_fold_scores(data: TrainingSet, *ensembles: FoldModels, undecided: flo
     return reduce(DataFrame.union, parts) if parts else _score(data.rows, [None] * len(ensembles), undecided)
 
 
+def store_out_of_fold(scores: DataFrame, run: str) -> DataFrame:
+    """Store ``out_of_fold_scores`` as ``oof`` and return them. ``pauc`` judges each fold and, under fold null, all."""
+    scores.drop("scores").write.parquet(f"{run}/oof")
+    oof = scores.sparkSession.read.parquet(f"{run}/oof")
+    scopes = oof.dropna(subset="score").withColumn("fold", F.explode(F.array("fold", F.lit(None))))
+    partial_auc(scopes, by=["fold"]).write.parquet(f"{run}/pauc")
+    return oof
+
+
+def score_with_stored_trees(
+    lesions: DataFrame, model_dir: str, more_features: Sequence[str] = (), undecided: float | None = None
+) -> DataFrame:
+    """Encode new lesions as a finished training job did, and give them its fold models' ``scores`` and mean ``score``.
+
+    ``more_features`` are the columns that followed the tabular ones in training; they are kept. A fold without a
+    model scores ``undecided``, or is left out if that is None.
+    """
+    spark = lesions.sparkSession
+    # A training run writes its settings once every fold has its model.
+    trained = latest_run(spark, model_dir, "settings")
+    medians, codes = spark.read.parquet(f"{trained}/medians"), spark.read.parquet(f"{trained}/category_codes")
+    folds, features = spark.read.parquet(f"{trained}/settings").select("folds", "features").first()
+    models = []
+    for fold in folds:
+        if saved := finished_tables(spark, model_dir, f"models/fold{fold}/data"):
+            models.append(GBTClassificationModel.load(saved[-1].removesuffix("/data")))
+        elif undecided is not None:
+            models.append(None)
+
+    table = encode_tree_features(lesions, ["image_id", *more_features], medians, codes)
+    table = table.withColumn("given", F.struct("image_id", *more_features))
+    table = table.fillna(MISSING, [name for name, kind in table.dtypes if kind == "double"])
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(table)
+    return _score(rows.select("given.*", "features"), models, undecided)
+
+
+def store_settings(data: TrainingSet, folds: Sequence[int], settings: TreeSettings, run: str) -> None:
+    """Mark a training run as finished, with what ``score_with_stored_trees`` must know about its models."""
+    described = pa.Table.from_pylist([{"features": data.features, **asdict(settings)}])
+    described = described.append_column("folds", pa.array([list(folds)], pa.list_(pa.int32())))
+    data.rows.sparkSession.createDataFrame(described).write.parquet(f"{run}/settings")
+
+
 def rank_features(features: Sequence[str], models: FoldModels) -> list[dict]:
     """Per feature, weakest first: its share of each model's gain, the mean share, and its position from 1."""
     nothing = [0.0] * len(features)
@@ -183,37 +270,33 @@ def train_boosted_trees_cv(
     folds: int = FOLDS,
     settings: TreeSettings = TreeSettings(),
     debug_share: float | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Cross-validate boosted trees on patient folds, and return each lesion's out-of-fold score.
 
     ``debug_share`` keeps only that share of the negatives, for trial runs. Stores ``medians``, ``category_codes``,
-    ``models``, ``settings``, ``oof``, ``pauc`` and ``importances``. Started again with the same ``output_dir``, it
-    fits only the folds that are missing.
+    ``models``, ``settings``, ``oof``, ``pauc`` and ``importances``. Started again with the same ``output_dir`` and
+    input files, it fits only the folds that are missing.
     """
-    run = new_run_folder(spark, output_dir, settings=("trees", data_dir, folds, settings, debug_share))
     train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
     check_schemas(train_metadata=train)
+    features_run = features_dir and latest_run(spark, features_dir, "tree_features")
+    run = new_run_folder(spark, output_dir, ("trees", folds, settings, debug_share, features_run), inputs=[train])
 
-    medians, codes = fit_medians(train), fit_category_codes(train)
-    medians.write.parquet(f"{run}/medians")
-    codes.write.parquet(f"{run}/category_codes")
+    table = training_features(train, features_run, save_in=run)
     if debug_share is not None:
-        train = mark_exact_sample(train, "target", {0: debug_share}, settings.seed).where(F.col("sampled"))
-    lesions = shuffled_folds(train, folds, settings.seed)
-    data = assemble_training_set(encode_tree_features(lesions, KEYS, medians, codes))
+        table = mark_exact_sample(table, "target", {0: debug_share}, settings.seed).where(F.col("sampled"))
+    data = assemble_training_set(shuffled_folds(table.drop("sampled"), folds, settings.seed))
 
     models = fit_fold_models(data, range(folds), settings, save_in=run, resume_from=output_dir)
-    spark.createDataFrame(pa.Table.from_pylist([{"folds": folds, **asdict(settings)}])).write.parquet(f"{run}/settings")
+    store_settings(data, range(folds), settings, run)
     importances = spark.createDataFrame(pa.Table.from_pylist(rank_features(data.features, models)))
     importances.write.parquet(f"{run}/importances")
 
-    out_of_fold_scores(data, models, undecided=UNDECIDED).drop("scores").write.parquet(f"{run}/oof")
-    oof = spark.read.parquet(f"{run}/oof")
-    pooled = F.lit(partial_auc(oof).first().pauc).cast("double")
-    paucs = partial_auc(oof, by=["fold"]).select("fold", F.col("pauc").alias("fold_pauc"), pooled.alias("pooled_pauc"))
-    paucs.write.parquet(f"{run}/pauc")
-    one_row_per_fold = F.broadcast(spark.read.parquet(f"{run}/pauc"))
-    return oof.join(one_row_per_fold, "fold").select(*KEYS, "score", "fold_pauc", "pooled_pauc")
+    oof = store_out_of_fold(out_of_fold_scores(data, models, undecided=UNDECIDED), run)
+    pauc_of = dict(spark.read.parquet(f"{run}/pauc").select("fold", "pauc").collect())
+    fold_pauc = F.lit([pauc_of.get(fold) for fold in range(folds)]).cast("array<double>")[F.col("fold")]
+    return oof.withColumns({"fold_pauc": fold_pauc, "pooled_pauc": F.lit(pauc_of.get(None)).cast("double")})
 
 
 def boosted_trees_submission(
@@ -226,8 +309,8 @@ def boosted_trees_submission(
 ) -> DataFrame:
     """Score the test lesions with the stored fold models and submit their mean. Stores ``submission`` and ``unscored``.
 
-    ``model_dir`` is the output folder of ``train_boosted_trees_cv``. Without it, that job runs first, with ``folds``
-    and ``settings``, into the subfolder ``training``.
+    ``model_dir`` is the output folder of ``train_tuned_trees`` or ``train_boosted_trees_cv``. Without it, the latter
+    runs first, with ``folds`` and ``settings``, into the subfolder ``training``.
     """
     run = new_run_folder(spark, output_dir)
     test = spark.read.parquet(f"{data_dir}/test_metadata.parquet")
@@ -237,22 +320,8 @@ def boosted_trees_submission(
         model_dir = f"{output_dir or run}/training"
         train_boosted_trees_cv(spark, data_dir, model_dir, folds, settings)
 
-    # A training run writes its settings once every fold has its model.
-    trained_runs = [path.removesuffix("/settings") for path in finished_tables(spark, model_dir, "settings")]
-    if not trained_runs:
-        raise FileNotFoundError(f"{model_dir} holds no finished training run")
-    medians = spark.read.parquet(f"{trained_runs[-1]}/medians")
-    codes = spark.read.parquet(f"{trained_runs[-1]}/category_codes")
-    models = []
-    for fold in range(spark.read.parquet(f"{trained_runs[-1]}/settings").first().folds):
-        saved = finished_tables(spark, model_dir, f"models/fold{fold}/data")
-        models.append(GBTClassificationModel.load(saved[-1].removesuffix("/data")) if saved else None)
-
-    table = encode_tree_features(test, ["image_id"], medians, codes)
-    table = table.fillna(MISSING, [name for name, kind in table.dtypes if kind == "double"])
-    rows = VectorAssembler(inputCols=table.columns[1:], outputCol="features").transform(table)
     filled = (
-        template.join(_score(rows.select("image_id", "features"), models, UNDECIDED), "image_id", "left")
+        template.join(score_with_stored_trees(test, model_dir, undecided=UNDECIDED), "image_id", "left")
         .select(
             "image_id",
             F.col("score").isNotNull().alias("scored"),
@@ -266,18 +335,92 @@ def boosted_trees_submission(
     return filled
 
 
+def train_embedding_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    embeddings_dir: str | None = None,
+    folds: int = FOLDS,
+    settings: TreeSettings = EXPLORATORY,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Cross-validate boosted trees on the tabular features and each lesion's stored image vector together.
+
+    ``embeddings_dir`` is the output folder of ``backbone_image_embeddings``. Without it, that job runs first, into
+    the subfolder ``vectors``. A lesion without a vector is trained on and scored too, and listed in
+    ``without_vector``. Stores ``models``, ``oof`` and ``pauc``, and resumes as ``train_boosted_trees_cv`` does.
+    """
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    check_schemas(train_metadata=train)
+    features_run = features_dir and latest_run(spark, features_dir, "tree_features")
+    vectors_run = embeddings_dir and latest_run(spark, embeddings_dir, "embeddings")
+    inputs = [train] if vectors_run else [train, spark.read.parquet(f"{data_dir}/train_images.parquet")]
+    run = new_run_folder(spark, output_dir, ("embedding trees", folds, settings, features_run, vectors_run), inputs)
+    if not vectors_run:
+        embeddings_dir = f"{output_dir or run}/vectors"
+        if not finished_tables(spark, embeddings_dir, "embeddings"):
+            backbone_image_embeddings(spark, data_dir, embeddings_dir, stores=["train"])
+        vectors_run = latest_run(spark, embeddings_dir, "embeddings")
+
+    vectors = spark.read.parquet(f"{vectors_run}/embeddings").where(F.col("store") == "train")
+    train.select("image_id").join(vectors, "image_id", "left_anti").write.parquet(f"{run}/without_vector")
+    width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
+    elements = [F.get("embedding", place).cast("double").alias(f"embedding_{place}") for place in range(width)]
+    lesions = shuffled_folds(training_features(train, features_run, save_in=run), folds, settings.seed)
+    data = assemble_training_set(lesions.join(vectors, "image_id", "left").select(*lesions.columns, *elements))
+
+    models = fit_fold_models(data, range(folds), settings, save_in=run, resume_from=output_dir)
+    store_settings(data, range(folds), settings, run)
+    return (
+        store_out_of_fold(out_of_fold_scores(data, models), run)
+        .join(vectors.select("image_id", F.lit(True).alias("has_vector")), "image_id", "left")
+        .fillna({"has_vector": False})
+        .select(*KEYS, "has_vector", F.lit(len(data.features)).alias("n_features"), "score")
+    )
+
+
 def tree_feature_importance(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, settings: TreeSettings = EXPLORATORY
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = FOLDS,
+    settings: TreeSettings = EXPLORATORY,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Rank the tabular features, weakest first, by their mean share of the gain in the fold models."""
     train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
-    lesions = shuffled_folds(train, folds, settings.seed)
-    data = assemble_training_set(encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)))
+    table = training_features(train, features_dir and latest_run(spark, features_dir, "tree_features"))
+    data = assemble_training_set(shuffled_folds(table, folds, settings.seed))
 
     ranked = rank_features(data.features, fit_fold_models(data, range(folds), settings))
     return spark.createDataFrame(pa.Table.from_pylist(ranked)).withColumn("position", F.col("position").cast("int"))
 
 
+def eliminate_features(data: TrainingSet, folds: int, settings: TreeSettings, drops: int, run: str) -> Elimination:
+    """Drop the least important feature and refit, ``drops`` times, and return the best step; the earlier wins ties.
+
+    Stores each step's figures as ``steps`` and its ``importances``, and the best one's list as ``best_features``.
+    """
+    spark = data.rows.sparkSession
+    steps, importances, dropped = [], [], []
+    for number in range(drops + 1):
+        left = without_features(data, dropped)
+        models = fit_fold_models(left, range(folds), settings)
+        pauc = partial_auc(out_of_fold_scores(left, models).checkpoint().dropna(subset="score")).first().pauc
+        steps.append(Elimination(dropped, left, models, pauc))
+
+        ranked = rank_features(left.features, models)
+        importances += [{"round_no": number, **entry} for entry in ranked]
+        dropped = [*dropped, ranked[0]["feature"]]
+
+    best = max(steps, key=lambda step: round(step.pauc or 0.0, 12))
+    figures = [(n, len(step.data.features), step.dropped[-1] if n else None, step.pauc) for n, step in enumerate(steps)]
+    report = spark.createDataFrame(figures, "round_no int, n_features int, dropped_feature string, pauc double")
+    report.coalesce(1).write.parquet(f"{run}/steps")
+    spark.createDataFrame(pa.Table.from_pylist(importances)).write.parquet(f"{run}/importances")
+    spark.createDataFrame(pa.table({"feature": best.data.features})).write.parquet(f"{run}/best_features")
+    return best
+
+
 def drop_weakest_features(
     spark: SparkSession,
     data_dir: str,
@@ -285,6 +428,7 @@ def drop_weakest_features(
     drops: int = 3,
     folds: int = FOLDS,
     settings: TreeSettings = EXPLORATORY,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Drop the least important feature and refit, ``drops`` times, to see whether cross-validation improves.
 
@@ -292,26 +436,11 @@ def drop_weakest_features(
     """
     run = new_run_folder(spark, output_dir)
     train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
-    lesions = shuffled_folds(train, folds, settings.seed)
-    table = encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)).checkpoint()
-
-    steps, importances, candidates, dropped = [], [], [], None
-    for step in range(drops + 1):
-        data = assemble_training_set(table)
-        models = fit_fold_models(data, range(folds), settings)
-        pauc = partial_auc(out_of_fold_scores(data, models).checkpoint().dropna(subset="score")).first().pauc
-        steps.append((step, len(data.features), dropped, pauc))
-        candidates.append((pauc or 0.0, data.features))
-
-        ranked = rank_features(data.features, models)
-        importances += [{"round_no": step, **entry} for entry in ranked]
-        dropped = ranked[0]["feature"]
-        table = table.drop(dropped)
-
-    _, best_features = max(candidates, key=lambda candidate: candidate[0])
-    spark.createDataFrame(pa.table({"feature": best_features})).write.parquet(f"{run}/best_features")
-    spark.createDataFrame(pa.Table.from_pylist(importances)).write.parquet(f"{run}/importances")
-    return spark.createDataFrame(steps, "round_no int, n_features int, dropped_feature string, pauc double")
+    table = training_features(train, features_dir and latest_run(spark, features_dir, "tree_features"))
+    data = assemble_training_set(shuffled_folds(table, folds, settings.seed))
+
+    eliminate_features(data, folds, settings, drops, run)
+    return spark.read.parquet(f"{run}/steps")
 
 
 def seed_vote_trees(
@@ -321,6 +450,7 @@ def seed_vote_trees(
     members: int = 7,
     folds: int = FOLDS,
     settings: TreeSettings = EXPLORATORY,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Steady the trees by averaging, in each fold, models that differ only in the seed that picks rows and features.
 
@@ -328,8 +458,8 @@ def seed_vote_trees(
     """
     run = new_run_folder(spark, output_dir)
     train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
-    lesions = shuffled_folds(train, folds, settings.seed)
-    data = assemble_training_set(encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)))
+    table = training_features(train, features_dir and latest_run(spark, features_dir, "tree_features"))
+    data = assemble_training_set(shuffled_folds(table, folds, settings.seed))
 
     with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
         fits = [
@@ -346,10 +476,12 @@ def seed_vote_trees(
     return oof
 
 
-def propose_settings(base: TreeSettings, trial: int, leader: TreeSettings | None) -> TreeSettings:
-    """Random settings for a trial: from the whole of ``SEARCH_RANGES``, or ever closer to the ``leader`` so far."""
+def propose_settings(
+    base: TreeSettings, trial: int, leader: TreeSettings | None, ranges: Mapping[str, tuple] = SEARCH_RANGES
+) -> TreeSettings:
+    """Random settings for a trial: from the whole of the ``ranges``, or ever closer to the ``leader`` so far."""
     chance, drawn = random.Random(f"{base.seed}:{trial}"), {}
-    for name, (low, high) in SEARCH_RANGES.items():
+    for name, (low, high) in ranges.items():
         whole = isinstance(low, int)
         if leader:
             reach = (high - low) * FIRST_REACH / 2 ** (trial // TRIALS_PER_WAVE - 1)
@@ -358,27 +490,25 @@ def propose_settings(base: TreeSettings, trial: int, leader: TreeSettings | None
     return replace(base, **drawn)
 
 
-def tune_boosted_trees(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    trials: int = 21,
-    folds: int = FOLDS,
-    settings: TreeSettings = replace(EXPLORATORY, trees=10),
-) -> DataFrame:
-    """Search depth, leaf size and sampling shares for the highest mean partial AUC over the folds.
+def search_settings(
+    data: TrainingSet,
+    folds: int,
+    base: TreeSettings,
+    ranges: Mapping[str, tuple],
+    trials: int,
+    run: str,
+    resume_from: str | None,
+) -> TreeSettings:
+    """The settings with the highest mean partial AUC over the folds; the first tried if none can be measured.
 
     Trials come in waves: the first explores at random, and each later one looks closer around the best so far.
-    Spark's trees have no L1 or L2 penalty and resample for every tree, so those three columns are null. Stores
-    ``best_settings`` and each finished trial; started again with the same ``output_dir``, it runs only the others.
+    Stores each finished trial under ``trials``, all of them as ``search``, and ``best_settings``. A trial that a run
+    in the output folder ``resume_from`` has finished is not run again.
     """
-    run = new_run_folder(spark, output_dir, settings=("tuning", data_dir, folds, settings))
-    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
-    lesions = shuffled_folds(train, folds, settings.seed)
-    data = assemble_training_set(encode_tree_features(lesions, KEYS, fit_medians(train), fit_category_codes(train)))
+    spark = data.rows.sparkSession
 
     def cross_validate(trial: int, candidate: TreeSettings) -> list[float | None]:
-        stored = finished_tables(spark, output_dir, f"trials/{trial}")
+        stored = finished_tables(spark, resume_from, f"trials/{trial}")
         if not stored:
             oof = out_of_fold_scores(data, fit_fold_models(data, data.folds, candidate)).checkpoint()
             partial_auc(oof.dropna(subset="score"), by=["fold"]).write.parquet(f"{run}/trials/{trial}")
@@ -390,7 +520,7 @@ def tune_boosted_trees(
     candidates, fold_paucs, means, best = {}, {}, {}, None
     for first in range(0, trials, TRIALS_PER_WAVE):
         wave = range(first, min(first + TRIALS_PER_WAVE, trials))
-        candidates.update({trial: propose_settings(settings, trial, candidates.get(best)) for trial in wave})
+        candidates.update({trial: propose_settings(base, trial, candidates.get(best), ranges) for trial in wave})
         with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
             results = {n: pool.submit(inheritable_thread_target(spark)(cross_validate), n, candidates[n]) for n in wave}
         for trial in wave:
@@ -399,8 +529,6 @@ def tune_boosted_trees(
                 means[trial] = fmean(measured)
         best = max(means, key=means.get, default=None)
 
-    if best is not None:
-        spark.createDataFrame(pa.Table.from_pylist([asdict(candidates[best])])).write.parquet(f"{run}/best_settings")
     rows = [
         {
             "trial": trial,
@@ -412,82 +540,101 @@ def tune_boosted_trees(
         }
         for trial, tried in candidates.items()
     ]
-    return spark.createDataFrame(
+    spark.createDataFrame(
         rows,
         "trial int, max_leaves int, feature_share double, row_share double, min_leaf_rows int, resample_every int, "
-        "l1 double, l2 double, fold_paucs array<double>, mean_pauc double, is_best boolean",
-    )
+        "l1 double, l2 double, fold_paucs array<double>, mean_pauc double, is_best boolean, "
+        "learning_rate double, positive_weight double",
+    ).coalesce(1).write.parquet(f"{run}/search")
+    chosen = candidates.get(best or 0, base)
+    spark.createDataFrame(pa.Table.from_pylist([asdict(chosen)])).write.parquet(f"{run}/best_settings")
+    return chosen
 
 
-def train_stacked_trees(
+def tune_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    models: Sequence[str] = BASE_MODELS,
-    settings: TreeSettings = replace(EXPLORATORY, trees=30, learning_rate=0.4),
+    trials: int = 21,
+    folds: int = FOLDS,
+    settings: TreeSettings = EXPLORATORY,
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """Train second-level trees on the tabular features plus the base models' out-of-fold scores, on the same folds.
+    """Search depth, leaf size and sampling shares for the highest mean partial AUC over the folds.
 
-    The lesions and folds are the first model's, so that its score has never seen the lesion's own label. Stores
-    ``medians``, ``category_codes``, ``models``, ``oof``, ``pauc``, and in ``fold_disagreements`` the lesions that the
-    base models put in different folds. Started again with the same ``output_dir``, it fits only the missing folds.
+    Spark's trees have no L1 or L2 penalty and resample for every tree, so those three columns are null. Stores
+    ``best_settings`` and each finished trial; started again with the same ``output_dir``, it runs only the others.
     """
-    run = new_run_folder(spark, output_dir, settings=("stacked trees", data_dir, *models, settings))
     train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
-    oof_scores = spark.read.parquet(f"{data_dir}/oof_scores.parquet")
-    check_schemas(train_metadata=train, oof_scores=oof_scores)
-
-    base = oof_scores_side_by_side(oof_scores, models).drop("target").checkpoint()
-    disagreements = base.where(F.col("lowest_fold") < F.col("highest_fold"))
-    disagreements.select("image_id", "lowest_fold", "highest_fold").write.parquet(f"{run}/fold_disagreements")
-
-    medians, codes = fit_medians(train), fit_category_codes(train)
-    medians.write.parquet(f"{run}/medians")
-    codes.write.parquet(f"{run}/category_codes")
-    base_scores = base.where(F.col("fold").isNotNull()).select("image_id", "fold", *SCORE_COLUMNS[: len(models)])
-    table = encode_tree_features(train, ["image_id", "target"], medians, codes).join(base_scores, "image_id")
-    data = assemble_training_set(table)
-
-    fitted = fit_fold_models(data, data.folds, settings, save_in=run, resume_from=output_dir)
-    out_of_fold_scores(data, fitted).drop("scores").write.parquet(f"{run}/oof")
-    oof = spark.read.parquet(f"{run}/oof")
+    features_run = features_dir and latest_run(spark, features_dir, "tree_features")
+    run = new_run_folder(spark, output_dir, ("tuning", folds, settings, features_run), inputs=[train])
+    data = assemble_training_set(shuffled_folds(training_features(train, features_run), folds, settings.seed))
 
-    # Every score counts for its own fold and for the pool of all folds, which a null fold stands for.
-    scopes = oof.dropna(subset="score").withColumn("fold", F.explode(F.array("fold", F.lit(None))))
-    partial_auc(scopes, by=["fold"]).write.parquet(f"{run}/pauc")
-    return oof
+    search_settings(data, folds, settings, SEARCH_RANGES, trials, run, resume_from=output_dir)
+    return spark.read.parquet(f"{run}/search").drop("learning_rate", "positive_weight")
 
 
-def stacking_ablation(
+def train_tuned_trees(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    models: Sequence[str] = BASE_MODELS,
+    settings_dir: str | None = None,
+    feature_list_dir: str | None = None,
+    trials: int = 21,
+    drops: int = 3,
+    folds: int = FOLDS,
     settings: TreeSettings = EXPLORATORY,
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """Measure what each further base model's scores add to the trees. Stores ``oof_with_<n>_models`` per variant."""
-    run = new_run_folder(spark, output_dir)
+    """Search the tree settings, learning rate and positive weight included, drop weak features and keep the best.
+
+    ``settings_dir`` is an earlier output folder with ``best_settings``, and replaces the search; ``feature_list_dir``
+    is one with ``best_features``, and replaces the dropping, so that ``all_features_pauc`` is known only if the list
+    is complete. Stores what those two steps store, ``medians``, ``category_codes``, ``models``, ``oof`` and ``pauc``.
+    """
     train = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
-    score_columns = SCORE_COLUMNS[: len(models)]
-    base_scores = (
-        oof_scores_side_by_side(spark.read.parquet(f"{data_dir}/oof_scores.parquet"), models)
-        .where(F.col("fold").isNotNull())
-        .select("image_id", "fold", *score_columns)
+    check_schemas(train_metadata=train)
+    features_run = features_dir and latest_run(spark, features_dir, "tree_features")
+    settings_run = settings_dir and latest_run(spark, settings_dir, "best_settings")
+    list_run = feature_list_dir and latest_run(spark, feature_list_dir, "best_features")
+    choices = ("tuned trees", trials, drops, folds, settings, features_run, settings_run, list_run)
+    run = new_run_folder(spark, output_dir, choices, inputs=[train])
+    if settings_run:
+        settings = TreeSettings(**spark.read.parquet(f"{settings_run}/best_settings").first().asDict())
+    table = training_features(train, features_run, save_in=run)
+    data = assemble_training_set(shuffled_folds(table, folds, settings.seed))
+
+    if not settings_run:
+        settings = search_settings(data, folds, settings, WIDER_RANGES, trials, run, resume_from=output_dir)
+    if list_run:
+        listed = [row.feature for row in spark.read.parquet(f"{list_run}/best_features").collect()]
+        steps = sorted(spark.read.parquet(f"{list_run}/steps").collect())
+        dropped = [step.dropped_feature for step in steps[1:] if step.dropped_feature not in listed]
+        data, all_features_pauc = without_features(data, dropped), None
+        models = fit_fold_models(data, range(folds), settings, save_in=run, resume_from=output_dir)
+    else:
+        dropped, data, models, _ = eliminate_features(data, folds, settings, drops, run)
+        all_features_pauc = min(spark.read.parquet(f"{run}/steps").collect()).pauc
+        for fold, model in models.items():
+            if model is not None:
+                model.save(f"{run}/models/fold{fold}")
+    store_settings(data, range(folds), settings, run)
+
+    oof = store_out_of_fold(out_of_fold_scores(data, models), run)
+    pooled_pauc = dict(spark.read.parquet(f"{run}/pauc").select("fold", "pauc").collect()).get(None)
+    return oof.withColumns(
+        {
+            "learning_rate": F.lit(settings.learning_rate),
+            "positive_weight": F.lit(settings.positive_weight),
+            "max_leaves": F.lit(2**settings.max_depth),
+            "feature_share": F.lit(settings.feature_share),
+            "row_share": F.lit(settings.row_share),
+            "min_leaf_rows": F.lit(settings.min_leaf_rows),
+            "dropped_features": F.lit(dropped).cast("array<string>"),
+            "all_features_pauc": F.lit(all_features_pauc if dropped else pooled_pauc).cast("double"),
+            "pooled_pauc": F.lit(pooled_pauc).cast("double"),
+        }
     )
-    features = encode_tree_features(train, ["image_id", "target"], fit_medians(train), fit_category_codes(train))
-    table = features.join(base_scores, "image_id").checkpoint()
-
-    def cross_validate(base_models: int) -> tuple:
-        path = f"{run}/oof_with_{base_models}_models"
-        data = assemble_training_set(table.drop(*score_columns[base_models:]))
-        out_of_fold_scores(data, fit_fold_models(data, data.folds, settings)).drop("scores").write.parquet(path)
-        pauc = partial_auc(spark.read.parquet(path).dropna(subset="score")).first().pauc
-        return base_models, len(data.features), sum(data.sizes.values()), pauc
-
-    with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
-        variants = [pool.submit(inheritable_thread_target(spark)(cross_validate), n) for n in range(len(models) + 1)]
-    rows = [variant.result() for variant in variants]
-    return spark.createDataFrame(rows, "base_models int, n_features int, n bigint, pauc double")
 
 
 class PartialAucEvaluator(Evaluator):

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from foldwright import cli
 from foldwright.operators.ordering import running_totals
-from foldwright.plans import training_sets
+from foldwright.plans import networks, training_sets, trees
 from foldwright.plans.networks import Training
 from foldwright.plans.trees import EXPLORATORY
+from tests.support import table_rows, write_tables
 
 # Reports with a fixed set of rows keep them even when there is nothing to report on.
 FIXED_ROWS = {
@@ -43,6 +44,19 @@ def test_a_job_runs_on_empty_tables(spark, empty, name):
     assert len(job(spark, empty, **options).collect()) == FIXED_ROWS.get(name, 0)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [trees.train_boosted_trees_cv, trees.tune_boosted_trees, networks.train_image_classifier],
+    ids=lambda job: job.__name__,
+)
+def test_training_is_not_resumed_on_changed_input(spark, awkward, tmp_path, out, job):
+    options = {option: value for option, value in BRIEF.items() if option in inspect.signature(job).parameters}
+    lesions, images = table_rows(awkward, "train_metadata"), table_rows(awkward, "train_images")
+    job(spark, write_tables(tmp_path / "in", train_metadata=lesions[:-9], train_images=images), out, folds=2, **options)
+    with pytest.raises(ValueError, match="other settings or input files"):
+        job(spark, write_tables(tmp_path / "in", train_metadata=lesions), out, folds=2, **options)
+
+
 def random_positions(lesions):
     return running_totals(lesions, [F.xxhash64("image_id"), "image_id"])
 

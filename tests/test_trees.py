@@ -5,10 +5,12 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.tuning import CrossValidator
 
-from foldwright.plans import trees
+from foldwright.plans import features, images, stacking, trees
 from foldwright.plans.common_sql import USABLE_OOF
 from foldwright.plans.features_sql import TREE_FEATURE_TABLE
+from foldwright.plans.networks import Training
 from foldwright.plans.trees import PartialAucEvaluator, TrainingSet, TreeSettings
+from foldwright.sources.schemas import TABLES
 from foldwright.sources.storage import finished_tables
 from tests.support import (
     assert_patients_whole,
@@ -16,6 +18,7 @@ from tests.support import (
     by_id,
     local_frame,
     pauc_of,
+    readable_images,
     run_sql,
     stored,
     table_rows,
@@ -145,7 +148,7 @@ def test_the_search_closes_in_on_a_peak_and_stays_within_its_ranges():
 
 def test_stacked_trees_keep_the_first_models_folds(spark, awkward, out):
     scores = run_sql(awkward, f"SELECT * FROM {USABLE_OOF} WHERE model LIKE 'net%'").to_pandas()
-    rows = trees.train_stacked_trees(spark, awkward, out, settings=replace(FEW, min_leaf_rows=5)).collect()
+    rows = stacking.train_stacked_trees(spark, awkward, out, settings=replace(FEW, min_leaf_rows=5)).collect()
     first = scores[scores.model == "net_a"].set_index("image_id").fold.drop("unknown", errors="ignore")
     assert {row.image_id: row.fold for row in rows} == first.to_dict()
     assert all(0 <= row.score <= 1 for row in rows)
@@ -154,8 +157,88 @@ def test_stacked_trees_keep_the_first_models_folds(spark, awkward, out):
 
 
 def test_base_models_add_to_the_trees(spark, small, out):
-    rows = trees.stacking_ablation(spark, small, out, models=("net_a",), settings=FEW).collect()
+    rows = stacking.stacking_ablation(spark, small, out, models=("net_a",), settings=FEW).collect()
     assert [row[:3] for row in rows] == [(0, 79, 2400), (1, 80, 2400)]
     alone, stacked = (stored(spark, out, f"oof_with_{count}_models").collect() for count in (0, 1))
     assert [row.pauc for row in rows] == pytest.approx([pauc_of(alone), pauc_of(stacked)])
     assert auc_of(stacked) > auc_of(alone)
+
+
+def test_a_heavier_positive_class_raises_the_scores(spark):
+    data = separable(spark, lambda n: n % 2)
+    light, heavy = (
+        trees.out_of_fold_scores(data, trees.fit_fold_models(data, data.folds, settings)).first().score
+        for settings in (replace(STUMPS, max_depth=0, row_share=1.0, positive_weight=weight) for weight in (1.0, 6.0))
+    )
+    assert light < 0.2 and heavy == pytest.approx(0.5)
+
+
+def test_tuned_trees_keep_the_best_step_and_can_be_refitted_from_what_they_stored(spark, awkward, tmp_path, out):
+    rows = trees.train_tuned_trees(spark, awkward, out, trials=2, drops=2, folds=2, settings=STUMPS).collect()
+    assert by_id(rows).keys() == by_id(table_rows(awkward, "train_metadata")).keys()
+    (best,) = (trial for trial in stored(spark, out, "search").collect() if trial.is_best)
+    assert all(rows[0][name] == best[name] for name in rows[0].__fields__[4:10])
+    steps = sorted(stored(spark, out, "steps").collect())
+    kept = max(steps, key=lambda step: round(step.pauc, 12))
+    assert rows[0].dropped_features == [step.dropped_feature for step in steps[1 : kept.round_no + 1]]
+    assert (rows[0].all_features_pauc, rows[0].pooled_pauc) == pytest.approx((steps[0].pauc, kept.pauc))
+    assert rows[0].pooled_pauc == pytest.approx(pauc_of(rows))
+
+    prepared, again = str(tmp_path / "features"), str(tmp_path / "again")
+    features.tree_feature_table(spark, awkward, prepared)
+    refitted = trees.train_tuned_trees(spark, awkward, again, out, out, folds=2, features_dir=prepared).collect()
+    assert sorted(row[:11] for row in refitted) == sorted(row[:11] for row in rows)
+    assert finished_tables(spark, again, "search") == finished_tables(spark, again, "steps") == []
+    assert sum(row.scored for row in trees.boosted_trees_submission(spark, awkward, model_dir=out).collect()) == 30
+
+
+def test_stored_image_vectors_join_the_features(spark, small, tmp_path, out):
+    vectors = str(tmp_path / "vectors")
+    images.backbone_image_embeddings(spark, small, vectors)
+    rows = trees.train_embedding_trees(spark, small, out, embeddings_dir=vectors, folds=3, settings=FEW).collect()
+    lesions, readable = by_id(table_rows(small, "train_metadata")), readable_images(small, "train_images")
+    assert {row.image_id: row[3:5] for row in rows} == {name: (name in readable, 79 + 96) for name in lesions}
+    assert all(0 <= row.score <= 1 for row in rows) and auc_of(rows) >= 0.7
+    assert by_id(stored(spark, out, "without_vector").collect()).keys() == lesions.keys() - readable.keys()
+
+
+def test_the_stacked_submission_scores_lesions_as_training_did(spark, awkward, tmp_path, out):
+    # The training lesions stand in as test data, each with its out-of-fold score as its only fold score.
+    lesions, oof_scores = table_rows(awkward, "train_metadata"), table_rows(awkward, "oof_scores")
+    tables = {
+        "test_scores": [{**row, "score": row["oof_preds"]} for row in oof_scores],
+        "submission_template": [*lesions, {"image_id": "unknown", "target": 0}],
+    }
+    data = write_tables(tmp_path / "in", train_metadata=lesions, test_metadata=lesions, oof_scores=oof_scores, **tables)
+    submitted = by_id(stacking.stacked_trees_submission(spark, data, out, settings=STUMPS).collect())
+    assert submitted.pop("unknown") == ("unknown", None, None, None, 0, None, None)
+    assert stored(spark, out, "unscored").collect() == [("unknown", "no_metadata")]
+    assert submitted[lesions[0]["image_id"]][1:5] == (None, None, None, 5)
+    for row in stored(spark, f"{out}/training", "oof").collect():
+        entry = submitted[row.image_id]
+        assert (entry.fold_scores[row.fold], entry.target) == pytest.approx((row.score, fmean(entry.fold_scores)))
+
+
+def test_own_networks_are_stacked_from_training_to_the_submission_file(spark, awkward, out):
+    options = {"folds": 2, "training": Training(epochs=1), "settings": STUMPS}
+    rows = stacking.stack_trained_networks(spark, awkward, out, **options).collect()
+    train, test = (by_id([row for row in rows if row.split == split]) for split in ("train", "test"))
+    assert train.keys() == by_id(table_rows(awkward, "train_metadata")).keys()
+    assert test.keys() == by_id(table_rows(awkward, "submission_template")).keys()
+    assert_patients_whole(train.values(), awkward)
+    assert set(test["extra"][2:]) == {None}
+    readable = {split: readable_images(awkward, f"{split}_images") for split in ("train", "test")}
+    for row in (row for row in rows if row.image_id != "extra"):
+        assert 0 <= row.stacked <= 1
+        if row.image_id in readable[row.split]:
+            assert len(set(row[4:7])) == 3 and row.blend == pytest.approx(fmean(row[4:7]))
+        else:
+            assert set(row[4:8]) == {None}
+
+    for name in ("oof_scores", "test_scores"):
+        assert stored(spark, out, f"{name}.parquet").schema == TABLES[name]
+    reported = dict(stored(spark, out, "pauc").select("name", "pauc").collect())
+    assert reported == pytest.approx({name: pauc_of(train.values(), name) for name in rows[0].__fields__[4:]})
+    (path,) = finished_tables(spark, out, "submission")
+    written = spark.read.csv(path, "image_id string, target double", header=True, enforceSchema=False)
+    assert dict(written.collect()) == {image_id: row.stacked for image_id, row in test.items()}
