@@ -24,13 +24,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large(samples):
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")
