@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from foldwright.llm import TEXT_BATCH_BYTES
 from foldwright.operators.joins import skew_safe_join
-from foldwright.sources.storage import ensure_checkpoint_dir
+from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 BITS = 64
 SHINGLE_SEED = 42
@@ -314,14 +314,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def group_near_duplicates(
-    spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Give every document its SimHash fingerprint, in hex, and the smallest id and the size of its group of copies."""
+    """Give every document its SimHash fingerprint, in hex, and the smallest id and the size of its group of copies.
+
+    With an output folder, they are stored there as ``groups``.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return near_duplicate_groups(documents, shingle_words, max_distance).select(
+    groups = near_duplicate_groups(documents, shingle_words, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group_size"
     )
+    if output_dir:
+        path = f"{new_run_folder(spark, output_dir)}/groups"
+        groups.write.parquet(path)
+        return spark.read.parquet(path)
+    return groups
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -394,9 +402,17 @@ def signature_likeness(first: Column, second: Column) -> Column:
 
 
 def fingerprint_documents(
-    spark: SparkSession, data_dir: str, k: int = 8, tuple_size: int = 2, hashes: int = 64
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 8, tuple_size: int = 2, hashes: int = 64
 ) -> DataFrame:
-    """Give every document its Order MinHash signature, for comparing versions of a text by edit distance."""
+    """Give every document its Order MinHash signature, for comparing versions of a text by edit distance.
+
+    With an output folder, they are stored there as ``signatures``.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return documents.select("doc_id", order_minhash(F.col("text"), k, tuple_size, hashes).alias("fingerprint"))
+    signatures = documents.select("doc_id", order_minhash(F.col("text"), k, tuple_size, hashes).alias("fingerprint"))
+    if output_dir:
+        path = f"{new_run_folder(spark, output_dir)}/signatures"
+        signatures.write.parquet(path)
+        return spark.read.parquet(path)
+    return signatures

@@ -302,16 +302,16 @@ def assign_shards(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 40) -> DataFrame:
     """Deal all documents into shards of nearly equal bytes, and list each one's shard and ``slot``, its place there.
 
-    With an output folder, the slot map of its last run is rebalanced, and the documents are stored as ``shards``, in
-    one file per shard and in the order of their places. A null text has no checksum.
+    With an output folder, the slot map of its last run is rebalanced, and the documents are stored as ``shards``: a
+    folder per shard, whose files hold them in the order of their places. A null text has no bytes, and so checksum 0.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     sharded = assign_shards(documents, rebalance(documents, output_dir, shards))
     if output_dir:
-        in_order = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "virtual_slot", "doc_id")
+        in_order = sharded.orderBy("shard", "virtual_slot", "doc_id")
         in_order.write.partitionBy("shard").parquet(f"{new_run_folder(spark, output_dir)}/shards")
 
-    checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     listed = sharded.select("doc_id", _record_size().alias("size"), checksum, "shard", "virtual_slot")
     # The row number tells repeated rows apart. The checkpoint keeps it the same on a retry.
     listed = listed.withColumn("row", F.monotonically_increasing_id()).checkpoint()

@@ -311,12 +311,20 @@ def count_word_pieces(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     return docs.withColumns({"n_words": counts[0], "n_tokens": counts[1], "n_unknown": counts[2]})
 
 
-def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+def count_document_tokens(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, vocabulary_path: str | None = None
+) -> DataFrame:
     """Count the words, greedy word pieces and unknown words of every document.
 
-    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. With an output
+    folder, the counts are stored there as ``token_counts``.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
     pieces = read_word_pieces(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return count_word_pieces(documents, pieces).select("doc_id", "n_words", "n_tokens", "n_unknown")
+    counts = count_word_pieces(documents, pieces).select("doc_id", "n_words", "n_tokens", "n_unknown")
+    if output_dir:
+        path = f"{new_run_folder(spark, output_dir)}/token_counts"
+        counts.write.parquet(path)
+        return spark.read.parquet(path)
+    return counts

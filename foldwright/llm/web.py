@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwright.llm import TEXT_BATCH_BYTES
-from foldwright.sources.storage import ensure_checkpoint_dir
+from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 BLANK_LINE = "\r\n\r\n"
 URL_PARTS = r"^\s*<?([A-Za-z][\w+.-]*)://(?:[^/?#]*@)?([^/?#\s>]+)([^?#>]*?)(?:\?([^#>]*?))?(?:#.*?)?>?\s*$"
@@ -71,7 +71,7 @@ FURNITURE, UNMARKED, CONTENT, ARTICLE = range(4)
 # Lengths are in code points; densities are shares of a block's words (stop words) or code points (links).
 SHORT_BLOCK, LONG_BLOCK = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.08, 0.16
-MANY_LINKS = 0.4
+MANY_LINKS, MOSTLY_LINKS = 0.4, 0.8
 
 BLOCKS = pa.list_(
     pa.struct([("text", pa.string()), ("link_chars", pa.int32()), ("tag", pa.string()), ("zone", pa.int32())])
@@ -294,9 +294,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def resolve_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the not-modified revisits in ``warc_records``, a table with one binary WARC ``record`` per row."""
-    return resolve_revisits(parse_records(spark.read.parquet(f"{data_dir}/warc_records.parquet")))
+def resolve_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolve the not-modified revisits in ``warc_records``, a table with one binary WARC ``record`` per row.
+
+    With an output folder, they are stored there as ``revisits``.
+    """
+    revisits = resolve_revisits(parse_records(spark.read.parquet(f"{data_dir}/warc_records.parquet")))
+    if output_dir:
+        path = f"{new_run_folder(spark, output_dir)}/revisits"
+        revisits.write.parquet(path)
+        return spark.read.parquet(path)
+    return revisits
 
 
 class _Element(NamedTuple):
@@ -403,9 +411,11 @@ def _first_pass(block: Column, stop_words: Collection[str]) -> Column:
     # The label by few, some and many stop words. Inside marked content, code, tables and names need not have any.
     by_density = F.when(marked, "NNG").when(length > LONG_BLOCK, "BNG").otherwise("BNN")
     grade = F.width_bucket(stop_density, F.lit(FEW_STOP_WORDS), F.lit(MANY_STOP_WORDS), 1).cast("int")
+    # An article's own paragraphs and headings may link freely. One that is little else stays if the article goes on.
+    link_density, running_text = block.getField("link_chars") / length, marked & tag.rlike(r"^(p|h\d)$")
     return (
-        F.when(zone == FURNITURE, "B")
-        .when(block.getField("link_chars") > MANY_LINKS * length, F.when(marked & (tag == "p"), "S").otherwise("B"))
+        F.when((zone == FURNITURE) | ((link_density > MANY_LINKS) & ~running_text), "B")
+        .when(link_density > MOSTLY_LINKS, "H")
         .when(~marked & text.contains("©"), "B")
         .when(length >= SHORT_BLOCK, by_density.substr(grade + 1, F.lit(1)))
         .when(marked | tag.isin("p", "pre", "blockquote"), "N")
@@ -477,8 +487,16 @@ def extract_main_text(pages: DataFrame, stop_words: Collection[str] = STOP_WORDS
     )
 
 
-def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the main text of every page, without menus, footers, adverts, comments and markup."""
+def extract_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract the main text of every page, without menus, footers, adverts, comments and markup.
+
+    With an output folder, the texts are stored there as ``articles``.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
-    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+    articles = extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+    if output_dir:
+        path = f"{new_run_folder(spark, output_dir)}/articles"
+        articles.write.parquet(path)
+        return spark.read.parquet(path)
+    return articles

@@ -99,17 +99,16 @@ def test_shards_are_even_and_gapless_and_split_only_groups_that_cannot_fit(spark
     documents = [*enumerate(texts), (5, texts[5]), (None, "no id")]
     rows = layout.shard_documents(spark, corpus(documents), out).collect()
     assert Counter((row.doc_id, row.size, row.text_crc32) for row in rows) == Counter(
-        (doc_id, len((text or "").encode()) + 16, text if text is None else zlib.crc32(text.encode()))
-        for doc_id, text in documents
+        (doc_id, len((text or "").encode()) + 16, zlib.crc32((text or "").encode())) for doc_id, text in documents
     )
 
-    shards, homes = defaultdict(list), defaultdict(set)
+    shards, homes, text_of = defaultdict(list), defaultdict(set), dict(documents)
     for row in sorted(rows, key=lambda row: row.slot):
         shards[row.shard].append(row)
-        homes[row.text_crc32].add(row.shard)
+        homes[text_of[row.doc_id]].add(row.shard)
     loads = [sum(row.size for row in shards[shard]) for shard in range(40)]
     assert len(shards) == 40 and max(loads) <= 1.02 * min(loads)
-    assert [checksum for checksum, held in homes.items() if len(held) > 1] == [zlib.crc32(b"copy " * 300)]
+    assert [text for text, held in homes.items() if len(held) > 1] == ["copy " * 300]
     (folder,) = finished_tables(spark, out, "shards")
     for shard, members in shards.items():
         assert [row.slot for row in members] == list(range(len(members)))
