@@ -17,9 +17,10 @@ from foldwright.sources.storage import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the span tagger on the labelled documents and drop every row that it rejects. Empty texts stay."""
+    """Train the span tagger on the folder's labelled documents and drop every row that it rejects. Empty texts stay."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
-    tagger = toxicity.train_tagger(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    tagger = toxicity.train_tagger(documents, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     tagged = toxicity.tag_toxicity(docs.select(F.struct("*").alias("row"), "text"), tagger)
     return tagged.where(F.col("toxicity.score") < toxicity.REJECT_AT).select("row.*")
 
