@@ -62,10 +62,13 @@ def running_totals(
     )
 
 
-def exact_quantiles(cells: DataFrame, shares: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def exact_quantiles(
+    cells: DataFrame, shares: Mapping[str, float], by: Sequence[str], also: Sequence[Column] = ()
+) -> DataFrame:
     """The named quantiles of ``value``, interpolated linearly, for each table column that ``by`` identifies.
 
-    Null and NaN are ignored, and a column without any value gets no row.
+    Null and NaN are ignored, and a column without any value gets no row. The aggregates in ``also`` are returned too,
+    and cost no pass of their own.
 
     Spark's ``percentile`` gathers every distinct value of a column in one task. Here a sketch first finds a narrow
     band that is sure to hold each quantile. Values outside the bands are moved onto a band's edge, which changes no
@@ -76,13 +79,16 @@ def exact_quantiles(cells: DataFrame, shares: Mapping[str, float], by: Sequence[
     margin = 3 / SKETCH_ACCURACY
     limits = [min(max(share + side * margin, 0.0), 1.0) for share in sorted(shares.values()) for side in (-1, 1)]
     bands = cells.groupBy(*by).agg(
-        F.count("*").alias("n"), F.percentile_approx(value, limits, SKETCH_ACCURACY).alias("edges")
+        F.count("*").alias("values"), F.percentile_approx(value, limits, SKETCH_ACCURACY).alias("edges"), *also
     )
+    if also:
+        ensure_checkpoint_dir(cells.sparkSession)
+        bands = bands.checkpoint()
     moved = F.greatest(
         edges[0], *(F.when(value >= edges[low], F.least(value, edges[low + 1])) for low in range(0, len(limits), 2))
     )
     # With few values a band may be narrower than the gap between a quantile's two neighbours.
-    kept = F.when(F.col("n") < 2 * SKETCH_ACCURACY, value).otherwise(moved)
+    kept = F.when(F.col("values") < 2 * SKETCH_ACCURACY, value).otherwise(moved)
     # The bands are one row per column of a table, whatever its length.
     tallies = cells.join(F.broadcast(bands), list(by)).groupBy(*by, kept.alias("value")).count()
     ranked = running_totals(tallies, ["value"], {"rows": F.col("count")}, by)
@@ -94,4 +100,5 @@ def exact_quantiles(cells: DataFrame, shares: Mapping[str, float], by: Sequence[
         high = F.max(F.when(F.col("rows_before") <= F.ceil(place), value))
         weight = place - F.floor(place)
         quantiles.append(F.when(low == high, low).otherwise(low * (1 - weight) + high * weight).alias(name))
-    return ranked.groupBy(*by, "rows_total").agg(*quantiles).drop("rows_total")
+    found = ranked.groupBy(*by, "rows_total").agg(*quantiles).drop("rows_total")
+    return found.join(F.broadcast(bands.drop("values", "edges")), list(by)) if also else found

@@ -126,37 +126,47 @@ def parse_delivered_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def judge_delivered_lines(lines: DataFrame) -> DataFrame:
+    """The lines as they are stored: a typed record if the ``verdict`` is 'accepted', else the line and a ``reason``."""
+    ok = F.col("status") == "ok"
+    return parse_delivered_lines(lines).select(
+        "record.*",
+        *PROVENANCE,
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, F.col("status")).alias("reason"),
+        F.when(ok, "accepted").otherwise("quarantine").alias("verdict"),
+    )
+
+
 def ingest_metadata_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load delivered CSV lines into a typed table and set the bad ones aside.
 
-    The lines come from the CSV files in ``csv_dir`` if it is given, else from ``metadata_lines``. Stores ``accepted``
-    and ``quarantine``. Returns each line's status and, for accepted lines, a few fields and the number of nulls.
+    The lines come from the CSV files in ``csv_dir`` if it is given, else from ``metadata_lines``. Stores ``lines``,
+    with the partitions ``verdict=accepted`` and ``verdict=quarantine``. Returns each line's status and, for accepted
+    lines, a few fields and the number of nulls.
     """
     run = new_run_folder(spark, output_dir)
     if csv_dir:
         lines = number_delivered_lines(spark, csv_dir)
     else:
         lines = spark.read.parquet(f"{data_dir}/metadata_lines.parquet")
-    parsed = parse_delivered_lines(lines).checkpoint()
-
-    ok = F.col("status") == "ok"
-    parsed.where(ok).select("record.*", *PROVENANCE).write.parquet(f"{run}/accepted")
-    rejected = parsed.where(~ok).select("file_name", "line_no", "line", F.col("status").alias("reason"))
-    rejected.write.parquet(f"{run}/quarantine")
+    judged = judge_delivered_lines(lines)
+    judged.write.partitionBy("verdict").parquet(f"{run}/lines")
 
-    null_flags = F.array(*(F.isnull(f"record.{name}") for name in RECORD.names))
-    return parsed.select(
+    stored, ok = spark.read.schema(judged.schema).parquet(f"{run}/lines"), F.col("verdict") == "accepted"
+    null_flags = F.array(*map(F.isnull, RECORD.names))
+    return stored.select(
         "file_name",
         "line_no",
-        "status",
-        "record.image_id",
-        "record.patient_id",
-        "record.target",
-        "record.age_approx",
-        "record.tbp_lv_stdl",
-        "record.attribution",
+        F.coalesce("reason", F.lit("ok")).alias("status"),
+        "image_id",
+        "patient_id",
+        "target",
+        "age_approx",
+        "tbp_lv_stdl",
+        "attribution",
         F.when(ok, F.size(F.array_remove(null_flags, False))).alias("null_fields"),
     )
 

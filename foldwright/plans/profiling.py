@@ -32,21 +32,20 @@ def profile_metadata(
         listed += [{"split": split, "column_no": place, "column_name": name} for place, name in enumerate(numeric)]
         each_cell = F.posexplode(F.array(*numeric)).alias("column_no", "value")
         stacked.append(table.select(F.lit(split).alias("split"), each_cell))
-    cells = reduce(DataFrame.unionByName, stacked).where(~F.isnan("value"))
+    cells = reduce(DataFrame.unionByName, stacked)
 
     column = ["split", "column_no"]
-    moments = cells.groupBy(*column).agg(
+    moments = [
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-    )
-    quartiles = exact_quantiles(cells, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, column)
+    ]
+    figures = exact_quantiles(cells, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, column, also=moments)
     profile = (
         spark.createDataFrame(pa.Table.from_pylist(listed))
-        .join(moments, column, "left")
-        .join(quartiles, column, "left")
+        .join(figures, column, "left")
         .fillna({"n": 0})
         .select("split", "column_name", "n", "mean", "std", "min_value", "p25", "p50", "p75", "max_value")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foldwright.operators.joins import skew_safe_join
 from foldwright.operators.ordering import running_totals
-from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
+from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder, scratch_folder
 
 SEED = 42
 FOLDS = 5
@@ -85,7 +85,6 @@ def greedy_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     spark = lesions.sparkSession
-    scratch = new_run_folder(spark, None)
     keyed = lesions.withColumn("group_key", F.coalesce("patient_id", "image_id"))
     groups = (
         keyed.groupBy("group_key")
@@ -96,8 +95,6 @@ def greedy_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     queue = running_totals(groups, [F.abs(F.col("positives") - F.col("negatives")).desc(), "group_key"])
     queue = queue.withColumn("slice", F.floor(F.col("rows_before") / GROUPS_PER_SLICE))
-    queue.write.partitionBy("slice").parquet(f"{scratch}/queue")
-    queue = spark.read.schema(queue.schema).parquet(f"{scratch}/queue")
 
     def place(loads_before: list[list[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_loads = [list(held) for held in loads_before]
@@ -107,22 +104,26 @@ def greedy_folds(lesions: DataFrame, folds: int = FOLDS) -> DataFrame:
             yield batch.append_column("fold", pa.array(chosen, pa.int32()))
 
     loads = [[0] * folds, [0] * folds]
-    for number in range(n_groups // GROUPS_PER_SLICE + 1):
-        path = f"{scratch}/placed/slice={number}"
-        (
-            queue.where(F.col("slice") == number)
-            .coalesce(1)
-            .sortWithinPartitions("rows_before")
-            .select("group_key", "positives", "negatives")
-            .mapInArrow(partial(place, loads), "group_key string, positives bigint, negatives bigint, fold int")
-            .write.parquet(path)
-        )
-        added = spark.read.parquet(path).groupBy("fold").sum("positives", "negatives")
-        for fold, positives, negatives in added.collect():
-            loads[0][fold] += positives
-            loads[1][fold] += negatives
-    assignment = spark.read.parquet(f"{scratch}/placed").select("group_key", "fold")
-    return skew_safe_join(keyed, assignment, ["group_key"], spread_by=["image_id"])
+    with scratch_folder(spark) as scratch:
+        queue.write.partitionBy("slice").parquet(f"{scratch}/queue")
+        queue = spark.read.schema(queue.schema).parquet(f"{scratch}/queue")
+        for number in range(n_groups // GROUPS_PER_SLICE + 1):
+            path = f"{scratch}/placed/slice={number}"
+            (
+                queue.where(F.col("slice") == number)
+                .coalesce(1)
+                .sortWithinPartitions("rows_before")
+                .select("group_key", "positives", "negatives")
+                .mapInArrow(partial(place, loads), "group_key string, positives bigint, negatives bigint, fold int")
+                .write.parquet(path)
+            )
+            added = spark.read.parquet(path).groupBy("fold").sum("positives", "negatives")
+            for fold, positives, negatives in added.collect():
+                loads[0][fold] += positives
+                loads[1][fold] += negatives
+        assignment = spark.read.parquet(f"{scratch}/placed").select("group_key", "fold")
+        # The join checkpoints the assignment, so the result outlives the scratch folder.
+        return skew_safe_join(keyed, assignment, ["group_key"], spread_by=["image_id"])
 
 
 def patient_folds_greedy(

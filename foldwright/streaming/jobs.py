@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from foldwright.operators.joins import fits_broadcast
 from foldwright.operators.metrics import cross_entropy
 from foldwright.plans.inference import load_models, weigh_images
-from foldwright.plans.ingestion import PROVENANCE, parse_delivered_lines
+from foldwright.plans.ingestion import judge_delivered_lines
 from foldwright.plans.training_sets import FOLDS
 from foldwright.sources.schemas import TABLES
 from foldwright.sources.storage import Buckets, ensure_checkpoint_dir, file_fingerprint, matching_paths, new_run_folder
@@ -35,18 +35,21 @@ class KeyedTable:
     """A stored table in which a micro-batch's rows replace earlier ones with the same key, exactly once.
 
     A batch writes only what it changed, to a folder of its own, so its cost does not grow with the table. Every
-    ``BATCHES_PER_SNAPSHOT``-th batch writes the whole table instead, and reading starts there. A batch that is
-    repeated after a stop yields the same rows under the same number, and one finished copy of each number is read.
+    ``BATCHES_PER_SNAPSHOT``-th batch writes the whole table instead and begins a new series of folders; reading lists
+    only the last series. A batch that is repeated after a stop yields the same rows under the same number, and one
+    finished copy of each number is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType):
         self.spark, self.folder, self.keys, self.schema = spark, folder, list(keys), schema
 
     def read(self) -> DataFrame:
-        markers = matching_paths(self.spark, self.folder, "batch-*/_SUCCESS")
+        # The newest series has no finished batch while its snapshot is being written.
+        newest = matching_paths(self.spark, self.folder, "series-*")[:-3:-1]
+        listings = (matching_paths(self.spark, series, "batch-*/_SUCCESS") for series in newest)
+        markers = next(filter(None, listings), [])
         batches = {int(re.findall(r"/batch-(\d+)-", path)[-1]): path.removesuffix("/_SUCCESS") for path in markers}
-        snapshot = max((number for number in batches if number % BATCHES_PER_SNAPSHOT == 0), default=0)
-        paths = [path for number, path in batches.items() if number >= snapshot]
+        paths = list(batches.values())
         log = self.spark.read.schema(StructType([*self.schema, StructField("batch_no", LongType())])).parquet(*paths)
         if len(paths) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
@@ -54,13 +57,14 @@ class KeyedTable:
         return log.select(*self.schema.names)
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
+        series = f"{self.folder}/series-{batch_no // BATCHES_PER_SNAPSHOT:07d}"
         attempt = f"{batch_no:09d}-{uuid.uuid4().hex[:8]}"
         if batch_no and batch_no % BATCHES_PER_SNAPSHOT == 0:
             # The changes are needed twice, but a stateful micro-batch may be computed only once.
-            changes.write.parquet(f"{self.folder}/changes-{attempt}")
-            changes = self.spark.read.parquet(f"{self.folder}/changes-{attempt}")
+            changes.write.parquet(f"{series}/changes-{attempt}")
+            changes = self.spark.read.parquet(f"{series}/changes-{attempt}")
             changes = self.read().join(changes, self.keys, "left_anti").unionByName(changes)
-        changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.parquet(f"{self.folder}/batch-{attempt}")
+        changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.parquet(f"{series}/batch-{attempt}")
 
 
 def stream_oof_upsert(
@@ -265,14 +269,7 @@ def stream_metadata_ingest(
         .parquet(f"{data_dir}/{{metadata_lines.parquet}}")
         .mapInArrow(distinct_per_batch, TABLES["metadata_lines"])
     )
-    ok = F.col("status") == "ok"
-    checked = parse_delivered_lines(lines).select(
-        *PROVENANCE,
-        "record.*",
-        F.when(~ok, F.col("line")).alias("line"),
-        F.when(~ok, F.col("status")).alias("reason"),
-        F.when(ok, "accepted").otherwise("quarantine").alias("verdict"),
-    )
+    checked = judge_delivered_lines(lines)
 
     (
         checked.writeStream.partitionBy("verdict")

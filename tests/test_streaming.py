@@ -60,7 +60,7 @@ def test_a_batch_of_images_reads_only_its_buckets_of_patients(spark, awkward, tm
     arriving = write_tables(tmp_path / "in", test_images=[{"image_id": "T12", "content": b""}], **standing)
     assert jobs.stream_image_scoring(spark, arriving, out).collect() == [("T12", "P_test_only", None)]
     assert "LeftSemi, BuildRight" in plans[-1][0] and len(plans[-1][1]) == 1
-    assert spark.read.parquet(f"{out}/quarantine/batch-*").drop("batch_no").collect() == [("T12", "no_content")]
+    assert spark.read.parquet(f"{out}/quarantine/*/batch-*").drop("batch_no").collect() == [("T12", "no_content")]
 
 
 def test_copies_of_a_row_are_thinned_before_the_shuffle(spark):
@@ -79,5 +79,5 @@ def test_a_keyed_table_writes_changes_and_now_and_then_a_snapshot(spark, out, mo
     for batch_no, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("c", None)], [("b", 5)]]):
         table.upsert(local_frame(spark, rows, schema), batch_no)
     assert dict(table.read().collect()) == {"a": 2, "b": 5, "c": None}
-    assert [pq.read_table(path).num_rows for path in sorted(Path(out).glob("batch-*"))] == [2, 1, 1, 3, 1]
+    assert [pq.read_table(path).num_rows for path in sorted(Path(out).glob("*/batch-*"))] == [2, 1, 1, 3, 1]
     assert {Path(path).parent.name[:15] for path in table.read().inputFiles()} == {"batch-000000003", "batch-000000004"}
