@@ -178,8 +178,9 @@ def fit_chain(
 ) -> Tagger:
     """Fit the chain on rows of ``tokens`` and boolean ``tags``, by Adagrad on the conditional log-likelihood.
 
-    The rows are cut into windows of ``WINDOW_TOKENS``. At most ``max_windows`` different ones with a toxic token and
-    as many without are drawn by hash, and only those leave the executors. Null tokens are empty and null tags clean.
+    The rows are cut into windows of ``WINDOW_TOKENS``. About ``max_windows`` different ones with a toxic token and as
+    many without are drawn by hash and shuffled. Only those leave the executors, and never more than twice
+    ``max_windows``. Null tokens are empty and null tags clean.
     """
     first = F.col("window") * WINDOW_TOKENS + 1
     windows = (
@@ -196,7 +197,7 @@ def fit_chain(
     drawn = (
         windows.where(bucket <= F.when(toxic, last_bucket[True]).otherwise(last_bucket[False]))
         .dropDuplicates(["draw"])
-        .orderBy("draw")
+        .orderBy(F.xxhash64("draw"))
         .limit(2 * max_windows)
         .dropna()
         .toArrow()
