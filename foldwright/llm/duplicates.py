@@ -167,6 +167,8 @@ def similar_fingerprints(fingerprints: DataFrame, max_distance: int = 2, max_buc
     masks = [_mask(bits) for bits in partitions]
     flips = [np.array(_flips(bits, min(max_distance, 2))) for bits in partitions]
     even_costs = _even_costs([len(bits) for bits in partitions], count, max_distance)
+    even_thresholds, even_cost = allocate_thresholds(even_costs[None])
+    near, far = max_distance // 2, (max_distance + 1) // 2
 
     keys = F.array(*(own.bitwiseAND(mask) for mask in masks))
     index = fingerprints.select(own.alias("other"), F.posexplode(keys).alias("part", "key"))
@@ -189,7 +191,10 @@ def similar_fingerprints(fingerprints: DataFrame, max_distance: int = 2, max_buc
                 found = np.searchsorted(known[:-1], home ^ flip)
                 hits = np.flatnonzero(known[found] == home ^ flip)
                 costs[hits, part, distance + 1 :] += sizes[found[hits], None]
-        return pa.array(allocate_thresholds(costs)[0].tolist(), pa.list_(pa.int32()))
+        thresholds, cost = allocate_thresholds(costs)
+        # Where no thresholds avoid the crowd, more probes buy nothing: going halfway costs less than meeting it.
+        thresholds[cost > even_cost + PROBE_COST * _ball_size(BITS, far)] = even_thresholds
+        return pa.array(thresholds.tolist(), pa.list_(pa.int32()))
 
     within_thresholds = [
         F.slice(F.lit(flips[part]), 1, F.lit([_ball_size(len(bits), t) for t in range(-1, 3)])[F.col("t")[part] + 1])
@@ -218,7 +223,6 @@ def similar_fingerprints(fingerprints: DataFrame, max_distance: int = 2, max_buc
 
     # Two fingerprints that the join missed each probed a full bucket holding the other, so they differ only in bits
     # that are open for both. One reaches a point between them in `near` steps and the other in at most `far`.
-    near, far = max_distance // 2, (max_distance + 1) // 2
     open_bits = own.bitwiseXOR(F.col("in_all")).bitwiseOR(own.bitwiseXOR(F.col("in_any")))
     steps = F.filter(F.lit(np.array(_flips(range(BITS), far))), lambda step: step.bitwiseAND(F.col("open")) == step)
     met_halfway = (
