@@ -370,7 +370,8 @@ class _BlockSplitter(HTMLParser):
         elif is_block and zone == UNMARKED and names & CONTENT_NAMES:
             zone = CONTENT
         linked = "href" in named if tag == "a" else parent.linked
-        self.open.append(_Element(tag, tag if is_block else parent.block_tag, zone, linked, unseen))
+        block_tag = tag if is_block or tag in UNSEEN_TAGS else parent.block_tag
+        self.open.append(_Element(tag, block_tag, zone, linked, unseen))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -391,6 +392,7 @@ def _split_blocks(html: Column) -> Column:
             splitter = _BlockSplitter()
             # Browsers read "<![" as the start of a comment, where Python's parser would raise an error.
             splitter.feed((page.as_py() or "").replace("<![", "<! ["))
+            # Closing would pass on a tag or comment that the page breaks off in as if it were text.
             if not splitter.rawdata.startswith("<"):
                 splitter.close()
             splitter.end_block()

@@ -153,6 +153,7 @@ def test_rules_and_markup_separate_the_article_from_the_rest(spark):
         ),
         f"<div><p>{PROSE * 4}</p></div>{links}<article>Teaser</article>": (PROSE * 4).strip(),
         "</div></p><![bad[ x ]]><nav>Menu</nav><main><p>1 < 2 &amp; tiny<a href='cut": "1 < 2 & tiny",
+        "<article><p>Left open<noscript><p>Turn on scripts</p></noscript><p>R&D": "Left open\nR&D",
         "<div>" * 30_000 + "<article>" + "<p>line" * 30_000: "\n".join(["line"] * 30_000),
     }
     rows = [(number, page, "old", "old", "old") for number, page in enumerate(pages)]
