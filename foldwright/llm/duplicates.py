@@ -312,7 +312,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         .groupBy("group_key")
         .agg(F.struct(F.min(doc_id).alias("doc_id"), F.min("text_hash").alias("text_hash")).alias("key"))
     )
-    key = F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
+    # Keys of the very same type, nullability included, let the join reuse the one shuffle of the texts.
+    key = F.struct(doc_id, F.xxhash64("text")).cast(kept.schema["key"].dataType)
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["key"]).join(kept, "key").select("row.*")
 

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from foldwright.llm import duplicates
+from tests.support import plan_of
 
 
 def plain_simhash(text):
@@ -116,6 +117,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(map(tuple, duplicates.drop_near_duplicates(docs).collect())) == Counter([rows[0], *rows[4:7]])
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, tiny):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(duplicates.drop_near_duplicates(session.read.parquet(f"{tiny}/documents.parquet")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups_or_signatures(spark, corpus):
     assert duplicates.group_near_duplicates(spark, corpus([])).collect() == []
     assert duplicates.fingerprint_documents(spark, corpus([])).collect() == []
