@@ -1,5 +1,5 @@
 """Jobs that prepare a text corpus for training a language model. Nothing else in the package depends on them."""
 
-# Jobs that hand texts to Python workers ask for Arrow batches of this size. Spark's own limit is eight times as much,
-# and a worker holds several times its batch.
-TEXT_BATCH_BYTES = 8 * 2**20
+# Jobs that hand texts to Python workers ask for Arrow batches of this size. Spark's own limit is 64 MB, and a
+# worker holds several times its batch.
+TEXT_BATCH_BYTES = 2 * 2**20
