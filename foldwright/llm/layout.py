@@ -12,13 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldwright.operators.joins import fits_broadcast, skew_safe_join
 from foldwright.operators.ordering import running_totals
 from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The table of sources is ordered in one task and broadcast, so a larger one is refused.
-MAX_SOURCE_TABLE_BYTES = 32 * 2**20
+# Weights are counted in millionths. Whole numbers add up to the same however the sources are partitioned.
+WEIGHT_SCALE = 10**6
 
 VIRTUAL_SLOTS = 4_096
 MAX_VIRTUAL_SLOTS = 2**18
@@ -30,31 +31,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], volume: float, ma
 
     Sources are numbered by code point, null last, and take the ``weights`` in turn. They share ``volume`` times all
     words by weight, but none gives more than ``max_repeats`` times its size; the others share what it cannot give.
+    There may be any number of sources, such as one per host.
     """
-    if not weights or min(weights) <= 0 or volume < 0 or max_repeats < 1:
+    whole_weights = [round(value * WEIGHT_SCALE) for value in weights]
+    if min(whole_weights, default=0) <= 0 or volume < 0 or max_repeats < 1:
         raise ValueError("weights and max_repeats must be positive, and volume must not be negative")
-    ensure_checkpoint_dir(sizes.sparkSession)
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
-    row_bytes = F.coalesce(F.octet_length("source"), F.lit(0)) + 64
-    if (sources.agg(F.sum(row_bytes)).first()[0] or 0) > MAX_SOURCE_TABLE_BYTES:
-        raise ValueError("too many sources to weigh one by one; group them first")
-
-    weight, cap = F.col("weight"), F.col("source_size") * max_repeats
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_fill = Window.orderBy(cap / weight, "source_no")
+    weight, cap, source_no = F.col("weight"), F.col("source_size") * max_repeats, F.col("rows_before")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    weighted = running_totals(sources, [F.asc_nulls_last("source")]).select(
+        "source",
+        "source_size",
+        source_no.alias("source_no"),
+        F.lit(whole_weights).cast("array<bigint>")[source_no % len(weights)].alias("weight"),
+    )
+
     # Sources reach their caps in this order. If those before a source are capped, the rest get this many words per
     # unit of weight. A wrong guess about who is capped always gives too few, so the greatest level is the true one.
-    capped = F.sum(cap).over(by_fill.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    weight_capped = F.sum(weight).over(by_fill.rowsBetween(Window.unboundedPreceding, 0)) - weight
-    level = (F.sum("source_size").over(everything) * volume - capped) / (F.sum(weight).over(everything) - weight_capped)
-    return (
-        sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-        .withColumn("weight", F.lit([float(value) for value in weights])[F.col("source_no") % len(weights)])
-        .withColumn("level", level)
-        .withColumn("target", F.least(cap.cast("double"), weight * F.max("level").over(everything)))
-        .select("source", "source_no", "source_size", "target")
-        .checkpoint()
-    )
+    by_fill = running_totals(weighted, [cap / weight, "source_no"], {"cap": cap, "weight": weight}).checkpoint()
+    words_left = F.col("cap_total") / max_repeats * volume - F.col("cap_before")
+    (level,) = by_fill.agg(F.max(words_left / (F.col("weight_total") - F.col("weight_before")))).first()
+    target = F.least(cap.cast("double"), weight * (level or 0.0))
+    return by_fill.select("source", "source_no", "source_size", target.alias("target"))
 
 
 def source_schedule(shares: DataFrame) -> DataFrame:
@@ -78,19 +75,21 @@ def source_schedule(shares: DataFrame) -> DataFrame:
         )
         return reduce(operator.add, batches)
 
-    # A grid of about one cell per source turns the search for a point's stretch into an equi-join.
+    # A grid of about one cell per source turns the search for a point's stretch into an equi-join. All cells hold
+    # equally many points, so the join is also even when there are too many to broadcast.
     stretches = (
-        shares.where(F.col("blocks") > 0)
-        .withColumn("high", F.sum("blocks").over(Window.orderBy("source_no")))
-        .select("source_no", (high - F.col("blocks")).alias("low"), high)
+        running_totals(shares.where(F.col("blocks") > 0), ["source_no"], {"blocks": F.col("blocks")})
+        .withColumnRenamed("blocks_before", "low")
+        .select("source_no", low, (low + F.col("blocks")).alias("high"))
         .withColumn("cell", F.explode(F.sequence(F.floor(low / cell_width), F.floor(high / cell_width))))
+        .checkpoint()
     )
     reversed_bits = (F.getbit("id", F.lit(bit)).cast("bigint") * 2 ** (digits - 1 - bit) for bit in range(digits))
     return (
         shares.sparkSession.range(2**digits)
         .select(reduce(operator.add, reversed_bits).alias("point"))
         .withColumn("cell", F.floor(point / cell_width))
-        .join(F.broadcast(stretches), "cell")
+        .join(F.broadcast(stretches) if fits_broadcast(stretches) else stretches, "cell")
         .where((point >= low) & (point < high))
         .select(
             earlier_points_below(F.lit(total)).alias("slot"),
@@ -128,8 +127,11 @@ def mix_sources(
     schedule = source_schedule(targets.select("source_no", F.ceil(quota / block_words).alias("blocks")))
 
     epochs = F.greatest(F.ceil(F.try_divide(quota, "source_size")), F.lit(1)).cast("int")
+    # The null source gets the empty name, since a null key would match nothing.
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    named_targets = targets.withColumn("name", name).drop("source")
     copies = (
-        sizes.join(F.broadcast(targets.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
+        skew_safe_join(sizes.withColumn("name", name), named_targets, on=["name"], spread_by=["doc_id", "text_hash"])
         .drop("name")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwright.llm import layout
+from foldwright.operators import joins
 from foldwright.sources.storage import finished_tables
 
 
@@ -33,7 +34,11 @@ def documents(tiny, odd_texts):
     return rows + [(-1 - number, text, None, next(sources)) for number, text in enumerate(odd_texts[:-2])]
 
 
-def test_each_source_gives_its_target_and_no_document_more_than_twice(spark, corpus, documents):
+@pytest.mark.parametrize("hosts", [0, 500])
+def test_each_source_gives_its_target_and_no_document_more_than_twice(spark, corpus, documents, monkeypatch, hosts):
+    # With a source per host, the tables of sources outgrow this limit and are joined by a shuffle.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    documents += [(2_000 + number, "word " * (number * number % 997), None, f"{number}.org") for number in range(hosts)]
     documents += [(1_000 + number, "word " * 300, None, "hot") for number in range(150)]
     sizes = {doc_id: len((text or "").encode().split()) for doc_id, text, _, _ in documents}
     source_sizes = Counter()
