@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from html.parser import HTMLParser
+from itertools import filterfalse
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,18 +53,19 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role by which authors mark page furniture and the main content.
-FURNITURE_NAMES = frozenset(
+# Words in a class, id or role by which authors mark adverts, other page furniture and the main content.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side
-    sidebar signup social sponsor sponsored subscribe topbar widget
+    alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe topbar widget
     """.split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-# Names such as "has-sidebar" describe a layout or a topic, not the element itself.
-DESCRIBING_NAME = re.compile(r"(?<!\S)(has|no|with|tag|category)[-_]\S*")
+# Names such as "has-sidebar" and "comments-open" describe a layout, a topic or a state, not the element itself.
+DESCRIBING_NAME = re.compile(r"(has|no|with|layout|tag|category)[-_].*|content-sidebar.*|.*[-_](open|closed|enabled)")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Where markup puts a block, from surely not the article to surely in it.
 FURNITURE, UNMARKED, CONTENT, ARTICLE = range(4)
@@ -315,6 +317,7 @@ class _Element(NamedTuple):
     zone: int = UNMARKED
     linked: bool = False
     unseen: bool = False
+    may_hold_article: bool = True
 
 
 class _BlockSplitter(HTMLParser):
@@ -353,25 +356,30 @@ class _BlockSplitter(HTMLParser):
 
         # The attributes of the page as a whole say nothing about any one block.
         parent, named = self.open[-1], {} if tag in ("html", "body") else dict(attrs)
-        label = " ".join(named.get(name) or "" for name in ("class", "id", "role"))
-        names = {name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", DESCRIBING_NAME.sub("", label))}
-        unseen = parent.unseen or tag in UNSEEN_TAGS or "hidden" in named
-        unseen = unseen or "display:none" in (named.get("style") or "").replace(" ", "")
-        zone = parent.zone
+        labels = " ".join(named.get(name) or "" for name in ("class", "id", "role")).split()
+        label = " ".join(filterfalse(DESCRIBING_NAME.fullmatch, labels))
+        names = {name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+        hidden = "hidden" in named or HIDING_STYLE.search(named.get("style") or "") is not None
+        # Inside a line only a whole class counts: ids such as "x4ad9" and code with class "comment" are running text.
+        inline_advert = not is_block and not ADVERT_NAMES.isdisjoint((named.get("class") or "").split())
+        unseen = parent.unseen or tag in UNSEEN_TAGS or hidden or inline_advert
+        zone, may_hold_article = parent.zone, parent.may_hold_article
         if tag == "main" or (is_block and named.get("role") == "main"):
-            zone = max(zone, CONTENT)
+            zone, may_hold_article = max(zone, CONTENT), True
         elif zone == ARTICLE and (tag == "header" or names & FURNITURE_NAMES == {"header"}):
             zone = ARTICLE
         elif is_block and (tag in FURNITURE_TAGS or names & FURNITURE_NAMES):
             # An advert between two paragraphs is cut out, so that they remain each other's neighbours.
             zone, unseen = FURNITURE, unseen or zone == ARTICLE
-        elif is_block and zone != FURNITURE and (tag == "article" or named.get("itemprop") == "articleBody"):
+            # Some sites put the whole page into one form. In other furniture, an article is a comment or a teaser.
+            may_hold_article = may_hold_article and tag == "form" and not names & FURNITURE_NAMES
+        elif is_block and may_hold_article and (tag == "article" or named.get("itemprop") == "articleBody"):
             zone = ARTICLE
         elif is_block and zone == UNMARKED and names & CONTENT_NAMES:
             zone = CONTENT
         linked = "href" in named if tag == "a" else parent.linked
         block_tag = tag if is_block or tag in UNSEEN_TAGS else parent.block_tag
-        self.open.append(_Element(tag, block_tag, zone, linked, unseen))
+        self.open.append(_Element(tag, block_tag, zone, linked, unseen, may_hold_article))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

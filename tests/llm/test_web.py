@@ -161,3 +161,17 @@ def test_rules_and_markup_separate_the_article_from_the_rest(spark):
     expected = [(number, "old", "old", text) for number, text in enumerate(pages.values())]
     assert list(map(tuple, web.extract_main_text(frame).collect())) == expected + expected[:4]
     assert web.extract_main_text(frame.limit(0)).collect() == []
+
+
+def test_wrappers_of_the_whole_page_do_not_hide_its_article(spark):
+    prose, comment = PROSE.strip(), f'<div class="comments"><article>Comment: {PROSE}</article></div>'
+    pages = {
+        f'<form id="page"><p>Terms: {PROSE}</p><article>{PROSE}</article>{comment}</form>': prose,
+        f'<div class="content-sidebar-wrap"><div>{PROSE}</div><div class="sidebar">Also: {PROSE}</div></div>': prose,
+        f'<article class="post comments-open layout-sidebar">{PROSE}{comment}</article>': prose,
+        f'<form class="reply"><article>{PROSE}</article></form><aside><form><article>{PROSE}': "",
+        f'<article><p>{PROSE}<span class="ad">Buy now</span><i style="Visibility: Hidden">unseen</i>'
+        '<span class="comment" id="x4ad9"># code</span></article>': f"{PROSE}# code",
+    }
+    frame = spark.createDataFrame([(page, page) for page in pages], "page string, html string")
+    assert dict(web.extract_main_text(frame).collect()) == pages
