@@ -28,7 +28,6 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 CUE_PRECISION = 0.95
 CUE_EVIDENCE = math.log(2_000)
 CUE_STEMS = (4, 5, 6)
-MAX_CUES = 5_000
 
 # A token's features are hashes of its word, these prefixes, its last three letters and its two neighbours.
 FEATURE_PREFIXES = (3, 4, 5, 6)
@@ -47,6 +46,18 @@ TAGGED = pa.struct(
 )
 
 
+@dataclass(frozen=True)
+class FitBounds:
+    """How much of the labelled data the fit may use. These bound the model; every document is scored in full."""
+
+    max_documents: int = 20_000
+    """Labelled documents, drawn by a hash of their id."""
+    max_cues: int = 5_000
+    """Offensive words and stems, those with the most evidence first."""
+    max_windows: int = 20_000
+    """Windows of tokens with a toxic one, and as many without."""
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A fitted chain, and the logistic weights that turn a document's highest marginals into its score."""
@@ -125,13 +136,13 @@ def forward_backward(toxic_weight: np.ndarray, opens_text: np.ndarray, transitio
     return marginals / marginals.sum(axis=(0, 1))
 
 
-def label_tokens(labelled: DataFrame) -> DataFrame:
+def label_tokens(labelled: DataFrame, max_cues: int = FitBounds.max_cues) -> DataFrame:
     """Turn documents with ``text`` and a boolean ``toxic`` into ``tokens`` with boolean ``tags``.
 
     A token is tagged if its document is toxic and its word, or the word's stem, is offensive. The evidence for a cue
     is the number of different neighbours it has in toxic documents, on the side with fewer, so that a thousand near
-    copies of one document do not convict its harmless words. Every use in a clean document counts against it. Rows
-    with a null text or label are left out.
+    copies of one document do not convict its harmless words. Every use in a clean document counts against it. The
+    ``max_cues`` strongest cues are used. Rows with a null text or label are left out.
     """
 
     def cues_of(word: Column) -> list[Column]:
@@ -165,7 +176,7 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
         .agg(F.sum("evidence").alias("evidence"))
         .where(F.col("evidence") > CUE_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")
-        .limit(MAX_CUES)
+        .limit(max_cues)
     )
     cues = [row.cue for row in offensive.collect()]
     blamed = F.transform(tokens, lambda word: F.greatest(F.lit(False), *(cue.isin(cues) for cue in cues_of(word))))
@@ -174,7 +185,11 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
 
 
 def fit_chain(
-    tagged: DataFrame, max_windows: int = 20_000, steps: int = 400, rate: float = 0.3, decay: float = 0.02
+    tagged: DataFrame,
+    max_windows: int = FitBounds.max_windows,
+    steps: int = 400,
+    rate: float = 0.3,
+    decay: float = 0.02,
 ) -> Tagger:
     """Fit the chain on rows of ``tokens`` and boolean ``tags``, by Adagrad on the conditional log-likelihood.
 
@@ -271,12 +286,12 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("toxicity", tag(F.coalesce(F.make_valid_utf8("text"), F.lit(""))))
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Tagger:
+def train_tagger(docs: DataFrame, labels: DataFrame, bounds: FitBounds = FitBounds()) -> Tagger:
     """Fit a tagger on the documents that ``labels`` marks with ``toxic`` 1 or 0.
 
-    At most ``max_documents`` labelled documents are used, drawn by a hash of their id; nothing but their text reaches
-    the model. Labels that are null or have no document are ignored, equal texts count once, and where labels disagree
-    toxic wins. Without any toxic document the tagger finds nothing toxic.
+    A sample within ``bounds`` is used, and nothing but its text reaches the model. Labels that are null or have no
+    document are ignored, equal texts count once, and where labels disagree toxic wins. Without any toxic document the
+    tagger finds nothing toxic.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     drawn = (
@@ -285,7 +300,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
         .agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
+        .limit(bounds.max_documents)
     )
     labelled = (
         docs.select("doc_id", "text")
@@ -294,7 +309,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
         .agg(F.bool_or("toxic").alias("toxic"))
         .checkpoint()
     )
-    tagger = fit_chain(label_tokens(labelled))
+    tagger = fit_chain(label_tokens(labelled, bounds.max_cues), bounds.max_windows)
 
     # Ridge logistic regression of the label on the peaks, by Newton's method: a few numbers per drawn document.
     rows = sorted(tag_toxicity(labelled, tagger).select("toxicity.peaks", "toxic").collect())
@@ -308,18 +323,18 @@ def train_tagger(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
 
 
 def score_toxicity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_documents: int = 20_000
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bounds: FitBounds = FitBounds()
 ) -> DataFrame:
     """Train on two thirds of the labels, then score every document for toxicity and list its offending spans.
 
-    ``held_out`` marks the third of the ids whose labels are not used. With an output folder, the scores are stored
-    there as ``toxicity``.
+    ``held_out`` marks the third of the ids whose labels are not used, and is null for a row without an id. With an
+    output folder, the scores are stored there as ``toxicity``.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    tagger = train_tagger(documents, labels.where(~held_out), max_documents)
+    tagger = train_tagger(documents, labels.where(~held_out), bounds)
 
     scores = tag_toxicity(documents, tagger).select(
         "doc_id",
