@@ -133,6 +133,39 @@ def _encode_word(arcs: dict[bytes, tuple], word: str) -> bytes:
     return array("i", [arc[0] for arc in path]).tobytes()
 
 
+def _encode_texts(
+    arcs: dict[bytes, tuple], specials: dict[str, int], batches: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
+    """The ids of each batch of texts, which are cut at the special tokens and then into words."""
+    any_special = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
+    words, around_specials = regex.compile(BPE_WORD).findall, regex.compile(f"({any_special})").split
+    encode_word = lru_cache(2**18)(partial(_encode_word, arcs))
+    for texts in batches:
+        encoded = []
+        for text in texts:
+            packed = (
+                array("i", [specials[part]]) if number % 2 else b"".join(map(encode_word, words(part)))
+                for number, part in enumerate(around_specials(text.as_py() or ""))
+            )
+            encoded.append(np.frombuffer(b"".join(packed), np.int32))
+        yield pa.array(encoded, pa.list_(pa.int32()))
+
+
+def _arc_labels(ids: dict[bytes, int], specials: dict[str, int]) -> pa.Array:
+    """The bytes of each id, in order, and then an empty label that stands for all unknown ids."""
+    label_of = {number: token for token, number in ids.items()} | {n: name.encode() for name, n in specials.items()}
+    return pa.array([label_of.get(number, b"") for number in range(max(label_of) + 2)])
+
+
+def _emit_labels(labels: pa.Array, paths: pa.Array) -> pa.Array:
+    """The joined labels along each path of ids."""
+    unknown = len(labels) - 1
+    arcs = paths.values.fill_null(unknown).to_numpy()
+    emitted = labels.take(np.where((arcs < 0) | (arcs > unknown), unknown, arcs))
+    joined = pc.binary_join(pa.ListArray.from_arrays(paths.offsets, emitted), b"")
+    return pc.if_else(paths.is_valid(), joined, None)
+
+
 def bpe_encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add, or replace, ``token_ids``: the BPE ids of the whole ``text``. Rows and other columns stay as they are.
 
@@ -141,21 +174,10 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     ids, merges, specials = read_bpe(tokenizer_path)
     arcs = docs.sparkSession.sparkContext.broadcast(_arcs_by_prefix(compile_merges(merges), ids))
-    any_special = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_word = lru_cache(2**18)(partial(_encode_word, arcs.value))
-        words, around_specials = regex.compile(BPE_WORD).findall, regex.compile(f"({any_special})").split
-        for texts in batches:
-            encoded = []
-            for text in texts:
-                packed = (
-                    array("i", [specials[part]]) if number % 2 else b"".join(map(encode_word, words(part)))
-                    for number, part in enumerate(around_specials(text.as_py() or ""))
-                )
-                encoded.append(np.frombuffer(b"".join(packed), np.int32))
-            yield pa.array(encoded, pa.list_(pa.int32()))
+        return _encode_texts(arcs.value, specials, batches)
 
     return docs.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
@@ -166,33 +188,37 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     A null list gives null. Null and unknown ids emit nothing, and a character that is cut short becomes U+FFFD.
     """
     ids, _, specials = read_bpe(tokenizer_path)
-    label_of = {number: token for token, number in ids.items()} | {n: name.encode() for name, n in specials.items()}
-    unknown = max(label_of) + 1
-    labels = encoded.sparkSession.sparkContext.broadcast(pa.array([label_of.get(n, b"") for n in range(unknown + 1)]))
+    labels = encoded.sparkSession.sparkContext.broadcast(_arc_labels(ids, specials))
 
     @F.arrow_udf("binary")
-    def emit_labels(paths: pa.Array) -> pa.Array:
-        arcs = paths.values.fill_null(unknown).to_numpy()
-        emitted = labels.value.take(np.where((arcs < 0) | (arcs > unknown), unknown, arcs))
-        joined = pc.binary_join(pa.ListArray.from_arrays(paths.offsets, emitted), b"")
-        return pc.if_else(paths.is_valid(), joined, None)
+    def decode(paths: pa.Array) -> pa.Array:
+        return _emit_labels(labels.value, paths)
 
-    return encoded.withColumn("decoded", F.make_valid_utf8(emit_labels("token_ids").cast("string")))
+    return encoded.withColumn("decoded", F.make_valid_utf8(decode("token_ids").cast("string")))
 
 
 def bpe_round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Encode each row's text and decode it again: ``doc_id``, ``n_tokens``, digests of both, and ``token_ids``.
 
+    The result is that of ``bpe_encode`` and then ``bpe_decode``, but a task needs one Python worker instead of two.
     The digests are the SHA-256 of the ids joined by commas and of the decoded text. The tokenizer defaults to
     ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return bpe_decode(bpe_encode(docs.select("doc_id", "text"), tokenizer_path), tokenizer_path).select(
+    ids, merges, specials = read_bpe(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    arcs = docs.sparkSession.sparkContext.broadcast(_arcs_by_prefix(compile_merges(merges), ids))
+    labels = docs.sparkSession.sparkContext.broadcast(_arc_labels(ids, specials))
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in _encode_texts(arcs.value, specials, batches):
+            yield pa.StructArray.from_arrays([paths, _emit_labels(labels.value, paths)], ["token_ids", "decoded"])
+
+    return docs.select("doc_id", encode_and_decode(F.make_valid_utf8("text")).alias("trip")).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("trip.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("trip.token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.make_valid_utf8(F.col("trip.decoded").cast("string")), 256).alias("decoded_sha256"),
+        "trip.token_ids",
     )
 
 
