@@ -241,7 +241,8 @@ def mark_exact_sample(
 ) -> DataFrame:
     """Add ``sampled``, true for exactly each stratum's share of rows, rounded half to even.
 
-    Strata that ``shares`` does not list are taken whole. With ``by``, each group is sampled on its own.
+    Strata that ``shares`` does not list are taken whole. ``by`` names the variants of a job, such as its held-out
+    folds, and each is sampled on its own. What is broadcast has one row per variant and listed stratum.
 
     The rows with the lowest draws are taken. Draws are uniform, so their top bits cut a stratum into even buckets,
     each far smaller than a shuffle partition. Counting these shows which one holds the last draw to take, and only
@@ -249,6 +250,7 @@ def mark_exact_sample(
     """
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"shares must lie in [0, 1]: {dict(shares)}")
+    ensure_checkpoint_dir(df.sparkSession)
     # Decimals keep a product such as 30 * 0.15 exactly on the half.
     share = F.coalesce(*(F.when(F.col(stratum) == name, Decimal(f"{value:.15f}")) for name, value in shares.items()))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:sample"), "image_id"), 1)
@@ -267,18 +269,15 @@ def mark_exact_sample(
         .where(F.col("places_left").between(1, F.col("count")))
     )
     last_taken = (
-        skew_safe_join(entrants, last_buckets, [*keys, "bucket"], spread_by=["image_id"])
-        .where(F.col("places_left").isNotNull())
+        entrants.join(F.broadcast(last_buckets), [*keys, "bucket"])
         .withColumn("place", F.row_number().over(own_stratum.orderBy("draw", "image_id")))
         .where(F.col("place") == F.col("places_left"))
         .select(*keys, F.col("draw").alias("last_draw"), F.col("image_id").alias("last_id"))
+        .checkpoint()
     )
     taken = (draw < F.col("last_draw")) | ((draw == F.col("last_draw")) & (F.col("image_id") <= F.col("last_id")))
-    return (
-        skew_safe_join(df, last_taken, keys, spread_by=["image_id"])
-        .withColumn("sampled", F.coalesce(taken, share.isNull()))
-        .drop("last_draw", "last_id")
-    )
+    sampled = F.coalesce(taken, share.isNull()).alias("sampled")
+    return df.join(F.broadcast(last_taken), keys, "left").select(*df.drop("sampled").columns, sampled)
 
 
 def debug_subsample(
