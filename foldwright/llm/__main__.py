@@ -1,9 +1,9 @@
 """The corpus jobs on the command line: ``python -m foldwright.llm <job> <data folder> [options]``."""
 
 from foldwright.cli import main
-from foldwright.llm import duplicates, layout, search, tokenization, toxicity, web
+from foldwright.llm import duplicates, layout, manifest, passages, search, spelling, tokenization, toxicity, web
 
-JOB_MODULES = (web, toxicity, duplicates, layout, tokenization, search)
+JOB_MODULES = (web, toxicity, duplicates, passages, spelling, layout, manifest, tokenization, search)
 
 if __name__ == "__main__":
     main(modules=JOB_MODULES)
