@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from foldwright.llm import TEXT_BATCH_BYTES
+from foldwright.operators.components import connect_to_smallest
 from foldwright.operators.joins import skew_safe_join
 from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
@@ -243,33 +244,6 @@ def similar_fingerprints(fingerprints: DataFrame, max_distance: int = 2, max_buc
     )
 
 
-def connect_to_smallest(links: DataFrame) -> DataFrame:
-    """Rewrite links ``(high, low)`` until every node links only to the smallest node that it can reach.
-
-    Large-star and small-star steps alternate (Kiveris et al., 2014), which flattens even a long chain in few passes.
-    A node's smallest neighbour is an aggregate, so no task ever holds all the neighbours of a hub.
-    """
-    ensure_checkpoint_dir(links.sparkSession)
-    high, low, smallest = F.col("high"), F.col("low"), F.col("smallest")
-    links = links.checkpoint()
-    while True:
-        below_low = links.groupBy(high.alias("low")).agg(F.min(low).alias("smallest"))
-        lowered = skew_safe_join(links, below_low, on=["low"], spread_by=["high"]).select(
-            high, F.coalesce(smallest, low).alias("low"), smallest.isNotNull().alias("moved")
-        )
-        below_high = (
-            lowered.groupBy(high)
-            .agg(F.min(low).alias("smallest"), (F.bool_or("moved") | (F.min(low) != F.max(low))).alias("unsettled"))
-            .checkpoint()
-        )
-        stars = below_high.select(high, smallest.alias("low"))
-        if below_high.where(F.col("unsettled")).isEmpty():
-            return stars
-        siblings = skew_safe_join(lowered, below_high.where(F.col("unsettled")), on=["high"], spread_by=["low"])
-        moved = siblings.where(low != smallest).select(low.alias("high"), smallest.alias("low"))
-        links = stars.unionByName(moved).distinct().checkpoint()
-
-
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
