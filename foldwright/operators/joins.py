@@ -12,16 +12,18 @@ ROWS_PER_SALT = 50_000
 
 
 def fits_broadcast(facts: DataFrame) -> bool:
-    """Measure a table of flat columns, which should be stored or checkpointed since it is computed for this."""
+    """Measure a table of flat columns and lists of numbers. It is computed for this, so it should be stored."""
     row_bytes = F.lit(8 * (len(facts.columns) + 1)).cast("bigint")
     for name, kind in facts.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array<"):
+            row_bytes += 16 + 8 * F.coalesce(F.array_size(name), F.lit(0))
     return (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def skew_safe_join(rows: DataFrame, facts: DataFrame, on: list[str], spread_by: list[str]) -> DataFrame:
-    """Left-join ``facts``, which has flat columns and at most one row per key, without piling a key up in one task.
+    """Left-join ``facts``, which has flat columns and one or a few rows per key, without piling a key up in one task.
 
     The facts are measured, and broadcast if they are small. Otherwise a sample finds the most frequent keys, null
     included; it shapes the shuffle and never the result. Their rows are dealt over many tasks by a hash of

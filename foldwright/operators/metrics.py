@@ -9,22 +9,32 @@ with it. Positives are rare, so while they fit in a broadcast each negative find
 rows are never shuffled. Beyond that, the places come from running totals over the distinct scores.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from foldwright.operators.joins import skew_safe_join
 from foldwright.operators.ordering import running_totals
+from foldwright.sources.storage import ensure_checkpoint_dir
 
 MIN_TPR = 0.8
 BROADCAST_POSITIVES = 4_000_000
 BROADCAST_GROUPS = 100_000
+DRAWS_PER_TASK = 200_000_000
 
 # Lower bound of each logarithm in the cross-entropy; it keeps the loss of a score of 0 or 1 finite.
 LOG_FLOOR = -100.0
 
+# The chances that a Poisson variable with mean 1 is at most 0, 1, 2 and so on.
+POISSON_LADDER = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
+
 
 def cross_entropy(label: Column, score: Column) -> Column:
     """Binary cross-entropy of one row. The label may be soft; a score that is no probability gives null."""
@@ -46,6 +56,10 @@ def _place_by_sorting(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     tallies = labelled.groupBy(*by, "score").agg(
         F.count_if("positive").alias("positives"), F.count_if(~F.col("positive")).alias("negatives")
     )
+    return _place_tallies(tallies, by)
+
+
+def _place_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_totals(tallies, ["score"], {"positives": F.col("positives")}, by).withColumns(
         {
             "below": F.col("positives_before"),
@@ -143,3 +157,68 @@ def partial_auc(
         _area(limit).alias("pauc"),
         _area(1.0).alias("auc"),
     )
+
+
+def times_drawn(group: Column, resample: Column) -> Column:
+    """How often a resample draws a group: a Poisson variable with mean 1, from a hash of the two."""
+    chance, times = F.shiftrightunsigned(F.xxhash64(group, resample), 11) / 2**53, F.lit(len(POISSON_LADDER))
+    for count, bound in reversed(list(enumerate(POISSON_LADDER))):
+        times = F.when(chance < bound, count).otherwise(times)
+    return times
+
+
+def resampled_partial_auc(
+    scored: DataFrame, by: Sequence[str], resamples: int, seed: int, min_tpr: float = MIN_TPR
+) -> DataFrame:
+    """Per value of ``by`` and ``resample``, the exact ``pauc`` when whole groups are drawn with replacement.
+
+    ``scored`` is checkpointed and has a ``target``, a ``score`` and a ``group``. Each group is drawn ``times_drawn``
+    times, which needs no coordination between tasks (the Poisson bootstrap). Negatives that lie between the same two
+    positives are interchangeable. So the rows are sorted once into such steps, and each task sums all resamples per
+    step before anything is shuffled: that traffic follows the rare positives, not the rows.
+    """
+    limit, positive = miss_limit(min_tpr), F.col("positive")
+    group = F.xxhash64(F.lit(f"{seed}:resample"), "group").alias("group")
+    rows = scored.groupBy(*by, "score", group, (F.col("target") >= 1).alias("positive")).count().checkpoint()
+    steps = _place_by_sorting(rows, by).select(*by, "score", (F.col("below") + F.col("through")).alias("step"))
+
+    spark, drawn = scored.sparkSession, F.col("drawn")
+    tasks = max(spark.sparkContext.defaultParallelism, rows.count() * resamples // DRAWS_PER_TASK)
+    tallies = (
+        skew_safe_join(rows, steps, [*by, "score"], spread_by=["group"])
+        .repartitionByRange(tasks, *by, "step", "group")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("drawn", F.col("count") * times_drawn(F.col("group"), F.col("resample")))
+        .groupBy(*by, "resample", F.col("step").alias("score"))
+        .agg(
+            F.sum(F.when(positive, drawn).otherwise(0)).alias("positives"),
+            F.sum(F.when(positive, 0).otherwise(drawn)).alias("negatives"),
+        )
+        .where(F.col("positives") + F.col("negatives") > 0)
+    )
+    return _place_tallies(tallies, [*by, "resample"]).groupBy(*by, "resample").agg(_area(limit).alias("pauc"))
+
+
+class PartialAucEvaluator(Evaluator):
+    """The partial AUC for Spark ML's tuners. ``score`` holds numbers or class probabilities; null ones are left out.
+
+    A tuner reports only means, and takes 0 for a fold that lacks a class. So the evaluator also keeps each result, or
+    None, in ``measured``, under the values that the columns ``by`` have throughout the evaluated rows.
+    """
+
+    def __init__(
+        self, label: str = "target", score: str = "probability", min_tpr: float = MIN_TPR, by: Sequence[str] = ()
+    ):
+        super().__init__()
+        self.label, self.score, self.min_tpr, self.by = label, score, min_tpr, by
+        self.measured: dict[tuple, float | None] = {}
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        ensure_checkpoint_dir(dataset.sparkSession)
+        score = F.col(self.score)
+        if not isinstance(dataset.schema[self.score].dataType, NumericType):
+            score = vector_to_array(score)[1]
+        scored = dataset.select(*self.by, self.label, score.alias("score")).checkpoint()
+        pauc = partial_auc(scored.dropna(subset="score"), self.label, min_tpr=self.min_tpr).first().pauc
+        self.measured[tuple(scored.select(*self.by).first() or ())] = pauc
+        return pauc or 0.0

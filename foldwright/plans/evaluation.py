@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from foldwright.operators.joins import skew_safe_join
-from foldwright.operators.metrics import MIN_TPR, cross_entropy, miss_limit, partial_auc
+from foldwright.operators.metrics import MIN_TPR, cross_entropy, miss_limit, partial_auc, resampled_partial_auc
 from foldwright.operators.ordering import running_totals
-from foldwright.plans.training_sets import FOLDS, Balance, snake_folds
+from foldwright.plans.training_sets import FOLDS, SEED, Balance, snake_folds, soft_label
 from foldwright.sources.schemas import MEASURES
 from foldwright.sources.storage import ensure_checkpoint_dir
 
@@ -69,6 +69,49 @@ def pauc_by_fold(spark: SparkSession, data_dir: str, min_tpr: float = MIN_TPR) -
     )
 
 
+def pauc_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = 1_000,
+    confidence: float = 0.95,
+    seed: int = SEED,
+    min_tpr: float = MIN_TPR,
+) -> DataFrame:
+    """Show how far each model's partial AUC can be trusted: its standard error and interval over resampled patients.
+
+    A patient's lesions are alike, so they are drawn together; a lesion without a patient stands alone. Resamples
+    that lack a class are left out.
+    """
+    if resamples < 2 or not 0 < confidence < 1:
+        raise ValueError("need at least two resamples and a confidence between 0 and 1")
+    ensure_checkpoint_dir(spark)
+    scores = (
+        spark.read.parquet(f"{data_dir}/oof_scores.parquet")
+        .groupBy("model", "image_id")
+        .agg(*(F.max_by(name, "written_at").alias(name) for name in ("patient_id", "target", "oof_preds")))
+        .select("model", F.coalesce("patient_id", "image_id").alias("group"), "target", "oof_preds")
+        .withColumnRenamed("oof_preds", "score")
+        .checkpoint()
+    )
+    usable, tail = F.col("score").between(0, 1), (1 - confidence) / 2
+    spread = (
+        resampled_partial_auc(scores.where(usable), ["model"], resamples, seed, min_tpr)
+        .dropna(subset="pauc")
+        .groupBy("model")
+        .agg(
+            F.round(F.coalesce(F.stddev("pauc"), F.lit(0.0)), 12).alias("std_error"),
+            F.percentile("pauc", tail).alias("pauc_low"),
+            F.least(F.percentile("pauc", 1 - tail), F.max("pauc")).alias("pauc_high"),
+        )
+    )
+    return (
+        scores.groupBy("model")
+        .agg(F.count_distinct(F.when(usable, F.col("group"))).alias("n_groups"))
+        .join(partial_auc(scores.where(usable), by=["model"], min_tpr=min_tpr).select("model", "pauc"), "model", "left")
+        .join(spread, "model", "left")
+    )
+
+
 def approx_pauc(spark: SparkSession, data_dir: str, min_tpr: float = MIN_TPR, error: float = 0.001) -> DataFrame:
     """Estimate each model's partial AUC to within ``error``, without ranking the scores."""
     ensure_checkpoint_dir(spark)
@@ -156,15 +199,8 @@ def log_loss_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def soft_label_metrics(spark: SparkSession, data_dir: str, balance: Balance = Balance()) -> DataFrame:
     """Score each model against the soft training labels, by which suspicious benign lesions are slightly positive."""
     ensure_checkpoint_dir(spark)
-    biopsy = F.col("iddx_2").isNotNull()
-    soft_label = (
-        F.when(F.col("target") == 1, 1.0)
-        .when(biopsy & (F.col("iddx_1") == "Indeterminate"), balance.indeterminate_label)
-        .when(biopsy, balance.biopsied_label)
-        .when(F.col("lesion_id").isNotNull(), balance.tagged_label)
-        .otherwise(0.0)
-    )
-    labels = spark.read.parquet(f"{data_dir}/train_metadata.parquet").select("image_id", soft_label.alias("label"))
+    lesions = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
+    labels = lesions.select("image_id", soft_label(balance).alias("label"))
     scores = (
         spark.read.parquet(f"{data_dir}/oof_scores.parquet")
         .groupBy("model", "image_id")

@@ -14,7 +14,7 @@ from functools import partial
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwright.operators.joins import skew_safe_join
@@ -312,6 +312,18 @@ class Balance:
     exclusive: bool = False
 
 
+def soft_label(balance: Balance) -> Column:
+    """A lesion's one soft label: that of the most suspicious stratum it belongs to."""
+    biopsy = F.col("iddx_2").isNotNull()
+    return (
+        F.when(F.col("target") == 1, 1.0)
+        .when(biopsy & (F.col("iddx_1") == "Indeterminate"), balance.indeterminate_label)
+        .when(biopsy, balance.biopsied_label)
+        .when(F.col("lesion_id").isNotNull(), balance.tagged_label)
+        .otherwise(0.0)
+    )
+
+
 def plan_balance(lesions: DataFrame, balance: Balance, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
     """One row per lesion and ``stratum`` it belongs to, with its ``soft_target`` and its number of ``copies``."""
     negative, tagged, biopsy = F.col("target") == 0, F.col("lesion_id").isNotNull(), F.col("iddx_2").isNotNull()
