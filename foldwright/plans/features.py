@@ -4,11 +4,13 @@ Whatever is fitted here (medians, category codes, the vocabulary) is stored, so
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwright.operators.joins import fits_broadcast, skew_safe_join
 from foldwright.operators.ordering import exact_quantiles, running_totals
@@ -147,13 +149,20 @@ def _position_age_columns() -> list[Column]:
     )
 
 
+def with_combined_site(lesions: DataFrame) -> DataFrame:
+    combined = F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location")
+    return lesions.withColumn("combined_anatomical_site", combined)
+
+
 def position_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each training lesion's features of body position and age, and its combined anatomical site."""
-    return spark.read.parquet(f"{data_dir}/train_metadata.parquet").select(
-        "image_id",
-        *_position_age_columns(),
-        F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location").alias("combined_anatomical_site"),
-    )
+    lesions = with_combined_site(spark.read.parquet(f"{data_dir}/train_metadata.parquet"))
+    return lesions.select("image_id", *_position_age_columns(), "combined_anatomical_site")
+
+
+def derived_features() -> list[Column]:
+    """The 40 numeric features that trees take besides the measures, in order."""
+    return [*_shape_columns(), *_color_columns(), *_composite_columns(), *_position_age_columns()]
 
 
 def fit_medians(train: DataFrame) -> DataFrame:
@@ -163,6 +172,11 @@ def fit_medians(train: DataFrame) -> DataFrame:
     return medians.select(F.get(F.lit(list(MEASURES)), "measure_no").alias("measure"), "median").checkpoint()
 
 
+def fill_measures(lesions: DataFrame, median_of: Mapping[str, float]) -> DataFrame:
+    filled = {name: F.coalesce(F.nanvl(name, F.lit(None)), F.lit(median_of.get(name))) for name in MEASURES}
+    return lesions.withColumns(filled)
+
+
 def median_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the missing measures of training and test lesions with the exact training medians. Stores ``medians``."""
     run = new_run_folder(spark, output_dir)
@@ -171,28 +185,20 @@ def median_imputation(spark: SparkSession, data_dir: str, output_dir: str | None
 
     medians = fit_medians(train)
     medians.write.parquet(f"{run}/medians")
-    median_of = dict(medians.collect())
-    filled = [F.coalesce(F.nanvl(name, F.lit(None)), F.lit(median_of.get(name))).alias(name) for name in MEASURES]
-    return train.unionByName(test, allowMissingColumns=True).select("split", "image_id", *filled)
+    lesions = train.unionByName(test, allowMissingColumns=True)
+    return fill_measures(lesions, dict(medians.collect())).select("split", "image_id", *MEASURES)
 
 
 def fit_category_codes(train: DataFrame) -> DataFrame:
     """Number each category's distinct values from 0 in code point order: ``column_name``, ``value``, ``code``."""
-    values = (
-        train.withColumn("combined_anatomical_site", F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location"))
-        .unpivot([], list(CODE_COLUMNS), "column_name", "value")
-        .dropna()
-        .distinct()
-    )
+    values = with_combined_site(train).unpivot([], list(CODE_COLUMNS), "column_name", "value").dropna().distinct()
     numbered = running_totals(values, ["value"], by=["column_name"])
     return numbered.select("column_name", "value", F.col("rows_before").cast("int").alias("code")).checkpoint()
 
 
 def encode_categories(lesions: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace each category by its code: -1 for null, -2 for a value that ``codes`` lacks."""
-    coded = lesions.withColumn(
-        "combined_anatomical_site", F.concat("anatom_site_general", F.lit("_"), "tbp_lv_location")
-    )
+    coded = with_combined_site(lesions)
     small = fits_broadcast(codes)
     for category, code in CODE_COLUMNS.items():
         known = codes.where(F.col("column_name") == category).select("value", "code").toDF(category, code)
@@ -222,12 +228,8 @@ def ordinal_encoding(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def encode_tree_features(lesions: DataFrame, keys: Sequence[str], medians: DataFrame, codes: DataFrame) -> DataFrame:
     """``keys`` and the trees' inputs: measures filled with ``medians``, features derived from them, category codes."""
-    median_of = dict(medians.collect())
-    filled = encode_categories(lesions, codes).withColumns(
-        {name: F.coalesce(F.nanvl(name, F.lit(None)), F.lit(median_of.get(name))) for name in MEASURES}
-    )
-    derived = [*_shape_columns(), *_color_columns(), *_composite_columns(), *_position_age_columns()]
-    return filled.select(*keys, *MEASURES, *derived, *CODE_COLUMNS.values())
+    filled = fill_measures(encode_categories(lesions, codes), dict(medians.collect()))
+    return filled.select(*keys, *MEASURES, *derived_features(), *CODE_COLUMNS.values())
 
 
 def tree_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -265,7 +267,7 @@ def fit_vocabulary(lesions: DataFrame) -> Vocabulary:
     values = lesions.unpivot([], list(INDICATOR_PREFIXES), "category", "value").dropna().distinct()
     found = values.take(MAX_INDICATORS + 1)
     if len(found) > MAX_INDICATORS:
-        raise ValueError(f"the categories have more than {MAX_INDICATORS} values, too many for indicators")
+        raise ValueError(f"the categories have more than {MAX_INDICATORS} values, too many for dense indicators")
     return {name: sorted(row.value for row in found if row.category == name) for name in INDICATOR_PREFIXES}
 
 
@@ -308,14 +310,68 @@ def one_hot_encoding(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def encode_metadata(
-    lesions: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, missing: float | None = 0.0
-) -> DataFrame:
-    """``keys`` and ``meta``: ``SCALED_FEATURES``, with ``missing`` in their gaps, and then the indicators.
+def fit_indicator_positions(lesions: DataFrame) -> DataFrame:
+    """The vocabulary of ``one_hot_encoding`` as a table of any length: ``category``, ``value``, ``name``, ``position``."""
+    block, categories = F.col("block"), list(INDICATOR_PREFIXES)
+    nulls = lesions.sparkSession.range(len(categories), numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
+    values = lesions.select(F.posexplode(F.array(*categories)).alias("block", "value")).union(nulls).distinct()
+    return running_totals(values, [block, F.asc_nulls_last("value")]).select(
+        F.lit(categories)[block].alias("category"),
+        "value",
+        F.concat(F.lit(list(INDICATOR_PREFIXES.values()))[block], F.coalesce("value", F.lit(NULL_NAME))).alias("name"),
+        F.col("rows_before").cast("int").alias("position"),
+    )
 
-    A patient's images are counted per ``split`` if that is one of the keys.
+
+def with_indicator_positions(lesions: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add ``positions``: those of the indicators that are 1, ascending. A value that the stored table lacks has none."""
+    null_at = dict(positions.where(F.isnull("value")).select("category", "position").collect())
+    columns, active = lesions.columns, []
+    for category in INDICATOR_PREFIXES:
+        known = positions.where(F.col("category") == category).select("value", "position")
+        lesions = skew_safe_join(lesions, known.toDF(category, f"{category}_at"), [category], spread_by=["image_id"])
+        active.append(F.when(F.isnull(category), null_at[category]).otherwise(F.col(f"{category}_at")))
+    return lesions.select(*columns, F.array_compact(F.array(*active)).alias("positions"))
+
+
+def sparse_vector(size: int, positions: Column, numbers: Column | None = None) -> Column:
+    """A sparse Spark ML vector of ``size``: some dense ``numbers``, and after them a 1 at each of the ``positions``.
+
+    Spark's own encoders attach a name for every position to the plan, which does not go on to millions, and there is
+    no function that makes a sparse vector. But the JSON reader builds one from its fields, inside the JVM.
+    """
+    numbers = F.array().cast("array<double>") if numbers is None else numbers
+    shifted = F.transform(positions, lambda position: position + F.size(numbers))
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.concat(F.transform(numbers, lambda _, place: place), shifted).alias("indices"),
+        F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(positions))).alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def sparse_indicator_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encode the four categories of ``one_hot_encoding`` for any number of values, by the positions of their ones.
+
+    Stores the vocabulary as ``indicator_positions``, and ``vectors`` with a sparse Spark ML vector per lesion.
     """
-    patient = ["split", "patient_id"] if "split" in keys else ["patient_id"]
+    run = new_run_folder(spark, output_dir)
+    train = spark.read.parquet(f"{data_dir}/train_metadata.parquet").withColumn("split", F.lit("train"))
+    test = spark.read.parquet(f"{data_dir}/test_metadata.parquet").withColumn("split", F.lit("test"))
+    lesions = train.unionByName(test, allowMissingColumns=True).select("split", "image_id", *INDICATOR_PREFIXES)
+
+    fit_indicator_positions(lesions).write.parquet(f"{run}/indicator_positions")
+    positions = spark.read.parquet(f"{run}/indicator_positions")
+    size = positions.count()
+    encoded = with_indicator_positions(lesions, positions).select("split", "image_id", "positions")
+    encoded.withColumn("indicators", sparse_vector(size, F.col("positions"))).write.parquet(f"{run}/vectors")
+    return spark.read.parquet(f"{run}/vectors").select("split", "image_id", F.lit(size).alias("size"), "positions")
+
+
+def with_scaled_numbers(lesions: DataFrame, missing: float | None = 0.0, by_split: bool = False) -> DataFrame:
+    """Add ``numbers``, the ``SCALED_FEATURES`` with ``missing`` in their gaps. Patients may be counted per split."""
+    patient = ["split", "patient_id"] if by_split else ["patient_id"]
     counts = lesions.groupBy(*patient).agg(F.count("*").alias("patient_images"))
     numbers = F.array(
         F.coalesce(F.nanvl("age_approx", F.lit(None)) / 90, F.lit(0.0)),
@@ -325,8 +381,19 @@ def encode_metadata(
         *(F.log1p(name) if name in SKEWED_MEASURES else name for name in IMAGE_MEASURES),
     )
     filled = F.transform(numbers, lambda number: F.coalesce(F.nanvl(number, F.lit(None)), F.lit(missing)))
-    meta = F.concat(filled, _indicators(vocabulary).cast("array<double>"))
-    return skew_safe_join(lesions, counts, patient, spread_by=["image_id"]).select(*keys, meta.alias("meta"))
+    counted = skew_safe_join(lesions, counts, patient, spread_by=["image_id"])
+    return counted.select(*lesions.columns, filled.alias("numbers"))
+
+
+def encode_metadata(
+    lesions: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, missing: float | None = 0.0
+) -> DataFrame:
+    """``keys`` and ``meta``: ``SCALED_FEATURES``, with ``missing`` in their gaps, and then the indicators.
+
+    A patient's images are counted per ``split`` if that is one of the keys.
+    """
+    meta = F.concat("numbers", _indicators(vocabulary).cast("array<double>"))
+    return with_scaled_numbers(lesions, missing, by_split="split" in keys).select(*keys, meta.alias("meta"))
 
 
 def meta_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -163,3 +163,9 @@ SELECT split, image_id, ([
 ] || {_INDICATORS})::FLOAT[] AS features
 FROM {_WITH_VOCABULARY} JOIN ({PATIENT_IMAGE_COUNTS}) USING (split, image_id)
 """
+
+INDICATOR_POSITIONS = f"""
+SELECT split, image_id, len(indicators)::INT AS size,
+    [place::INT FOR place IN range(len(indicators)) IF indicators[place + 1] = 1] AS positions
+FROM ({ONE_HOT_ENCODING})
+"""
