@@ -34,3 +34,12 @@ IMAGE_STORE_AUDIT = "SELECT * FROM " + union_all(
         ("unreadable", f"{split}_images WHERE NOT {_READABLE}"),
     )
 )
+
+LESIONS_WITH_IMAGES = f"""
+SELECT image_id, patient_id, target, coalesce(status, 'absent') AS status,
+    CASE WHEN status = 'ok' THEN ({_header_int(22)})::INT END AS height,
+    CASE WHEN status = 'ok' THEN ({_header_int(18)})::INT END AS width,
+    content
+FROM train_metadata
+LEFT JOIN (SELECT *, CASE WHEN {_READABLE} THEN 'ok' ELSE 'unreadable' END AS status FROM train_images) USING (image_id)
+"""

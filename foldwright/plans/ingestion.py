@@ -7,8 +7,9 @@ from pyspark.sql.types import StructField, StructType
 from foldwright.operators.joins import skew_safe_join
 from foldwright.operators.ordering import running_totals
 from foldwright.plans.ensembles import model_names
+from foldwright.sources.keyed import MergedTable, commit, narrowed
 from foldwright.sources.schemas import LONG, REAL, TABLES, TEXT, SchemaMismatch, check_schemas
-from foldwright.sources.storage import Buckets, ensure_checkpoint_dir, new_run_folder
+from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 RECORD = TABLES["train_metadata"]
 RECORD_NUMBERS = [field.name for field in RECORD if field.dataType == REAL]
@@ -171,17 +172,8 @@ def ingest_metadata_csv(
     )
 
 
-def merge_metadata_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
-) -> DataFrame:
-    """Upsert delivered lesions into a stored copy of the training metadata; each image's latest valid record stands.
-
-    Stores ``quarantine``, and ``metadata`` in ``Buckets``. Run it again with the same ``output_dir`` to add further
-    deliveries; it then reads and rewrites only the buckets that they touch. Each stored row remembers the delivery it
-    came from and yields only to a later one, so deliveries may be repeated and come in any order. ``action`` tells
-    how a row relates to the original table: 'kept', 'updated' or 'inserted'.
-    """
-    run = new_run_folder(spark, output_dir)
+def delivered_records(spark: SparkSession, data_dir: str, csv_dir: str | None, run: str) -> DataFrame:
+    """The valid lines in ``csv_dir``, or else in ``metadata_lines``, each with its ``record``. Stores ``quarantine``."""
     if csv_dir:
         lines = number_delivered_lines(spark, csv_dir)
     else:
@@ -190,55 +182,67 @@ def merge_metadata_deliveries(
     ok = F.col("status") == "ok"
     rejected = parsed.where(~ok).select("file_name", "line_no", "line", F.col("status").alias("reason"))
     rejected.write.parquet(f"{run}/quarantine")
+    return parsed.where(ok).select(*PROVENANCE, "record")
 
+
+def merged_metadata(spark: SparkSession, output_dir: str | None) -> MergedTable:
+    """The table that ``merge_metadata_deliveries`` keeps in ``output_dir``."""
+    return MergedTable(spark, output_dir, "metadata", MERGED_METADATA, ["image_id"])
+
+
+def merged_scores(spark: SparkSession, output_dir: str | None) -> MergedTable:
+    """The table that ``oof_write_back`` keeps in ``output_dir``: in folders by fold, and there sorted by model."""
+    return MergedTable(spark, output_dir, "oof", MERGED_OOF, ["model", "image_id"], by=["fold"])
+
+
+def merge_metadata_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Upsert delivered lesions into a stored copy of the training metadata; each image's latest valid record stands.
+
+    Stores ``quarantine`` and the table ``merged_metadata``. Run it again with the same ``output_dir`` to add further
+    deliveries; it then writes only the rows that they change. Each stored row remembers the delivery it came from
+    and yields only to a later one, so deliveries may be repeated and come in any order. ``action`` tells how a row
+    relates to the original table: 'kept', 'updated' or 'inserted'.
+    """
+    run = new_run_folder(spark, output_dir)
     delivery = F.struct(*PROVENANCE)
     latest = (
-        parsed.where(ok)
+        delivered_records(spark, data_dir, csv_dir, run)
         .groupBy("record.image_id")
         .agg(F.max_by("record", delivery).alias("record"), F.max(delivery).alias("delivery"))
     )
-    buckets = Buckets(spark, output_dir)
-    merged_before = any(buckets.homes)
-    if merged_before:
-        stored = buckets.read("metadata", MERGED_METADATA, only=buckets.touched_by(latest))
-    else:
+
+    table = merged_metadata(spark, output_dir)
+    if not table.layers:
         original = spark.read.parquet(f"{data_dir}/train_metadata.parquet")
         check_schemas(train_metadata=original)
-        buckets = Buckets(spark, None, rows=original.count())
-        stored = (
+        kept = (
             original.select(*RECORD.names)
             .replace(float("nan"), None, subset=RECORD_NUMBERS)
             .withColumns({name: F.lit(None).cast(MERGED_METADATA[name].dataType) for name in PROVENANCE})
             .withColumn("action", F.lit("kept"))
         )
+        table.load(kept, original.count(), f"{run}/original")
 
+    stored = narrowed(table.read(), latest, ["image_id"])
     changes = (
         latest.join(stored.select("image_id", delivery.alias("stored_delivery"), "action"), "image_id", "left")
         .where(F.col("action").isNull() | (F.col("delivery") > F.col("stored_delivery")))
         .withColumn("action", F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted"))
         .select("record.*", "delivery.*", "action")
     )
-    # Once written, the changes have a known size, and Spark spares the stored table a shuffle if they are few.
-    changes.write.parquet(f"{run}/changes")
-    changes = spark.read.parquet(f"{run}/changes")
-    if changed := buckets.touched_by(changes if merged_before else changes.unionByName(stored)):
-        if merged_before:
-            stored = buckets.read("metadata", MERGED_METADATA, only=changed)
-        merged = stored.join(changes, "image_id", "left_anti").unionByName(changes).withColumn("bucket", buckets.bucket)
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{run}/metadata")
-        buckets.commit(run, changed)
-    return buckets.read("metadata", MERGED_METADATA).select(
-        "image_id", "action", "patient_id", "target", "clin_size_long_diam_mm", "file_name"
-    )
+    table.upsert(changes, run)
+    commit(run, table)
+    return table.read().select("image_id", "action", "patient_id", "target", "clin_size_long_diam_mm", "file_name")
 
 
 def oof_write_back(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the folds' scores into one out-of-fold table, and list it for every training lesion and model.
 
-    Stores ``oof`` in ``Buckets``, each partitioned by fold, and in ``quarantine`` the scores of lesions that the
-    metadata does not know. Run it again with the same ``output_dir`` to merge further folds; it then reads and
-    rewrites only the buckets that they touch. A bucket also keeps the writes it took in, as ``oof_writes``, so that a
-    write which comes again is not counted again.
+    Stores the table ``merged_scores``, and in ``quarantine`` the scores of lesions that the metadata does not know.
+    Run it again with the same ``output_dir`` to merge further folds; it then writes only the rows that they change.
+    The writes that were taken in are kept as ``oof_writes``, so that one which comes again is not counted again.
     """
     run = new_run_folder(spark, output_dir)
     scores = spark.read.parquet(f"{data_dir}/oof_scores.parquet")
@@ -251,23 +255,20 @@ def oof_write_back(spark: SparkSession, data_dir: str, output_dir: str | None =
     checked.where(F.col("unknown")).drop("unknown").write.parquet(f"{run}/quarantine")
     arrived = checked.where(F.col("unknown").isNull()).drop("unknown")
 
-    buckets = Buckets(spark, output_dir, rows=lesions.count())
-    seen = buckets.read("oof_writes", OOF_WRITES, only=buckets.touched_by(arrived))
-    unseen = arrived.join(seen, ["model", "image_id", "written_at"], "left_anti")
-    if changed := buckets.touched_by(unseen):
-        log = buckets.read("oof_writes", OOF_WRITES, changed).unionByName(unseen).withColumn("bucket", buckets.bucket)
-        log.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{run}/oof_writes")
-        (
-            spark.read.parquet(f"{run}/oof_writes")
-            .groupBy("bucket", "model", "image_id")
-            .agg(*(F.max_by(name, "written_at").alias(name) for name in OOF_VALUES), F.count("*").alias("writes"))
-            .repartition("bucket")
-            .write.partitionBy("bucket", "fold")
-            .parquet(f"{run}/oof")
-        )
-        buckets.commit(run, changed)
+    table = merged_scores(spark, output_dir)
+    log = MergedTable(spark, output_dir, "oof_writes", OOF_WRITES, [*table.keys, "written_at"])
+    unseen = arrived.join(narrowed(log.read(), arrived, ["model"]), log.keys, "left_anti").checkpoint()
+    earlier = narrowed(table.read(), unseen, ["model"]).join(unseen.select(*table.keys).distinct(), table.keys)
+    changes = (
+        earlier.unionByName(unseen.withColumn("writes", F.lit(1)))
+        .groupBy(*table.keys)
+        .agg(*(F.max_by(name, "written_at").alias(name) for name in OOF_VALUES), F.sum("writes").alias("writes"))
+    )
+    log.upsert(unseen, run)
+    table.upsert(changes, run)
+    commit(run, log, table)
 
-    stored = buckets.read("oof", MERGED_OOF)
+    stored = table.read()
     models = model_names(scores.select("model").union(stored.select("model")))
     return (
         lesions.withColumn("model", F.explode(F.lit(models).cast("array<string>")))

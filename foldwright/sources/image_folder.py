@@ -4,7 +4,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.images import encode_bitmap
-from foldwright.sources.storage import ensure_checkpoint_dir, matching_paths, scratch_folder
+from foldwright.session import overridden
+from foldwright.sources.storage import (
+    ensure_checkpoint_dir,
+    literal_glob,
+    matching_paths,
+    qualified_path,
+    scratch_folder,
+)
 
 FILES_PER_FOLDER = 10_000
 BYTES_PER_BATCH = 32 * 2**20
-PHOTOS_PER_LISTING = 1_000_000
+PHOTOS_PER_LISTING = 200_000
 
 _STEM = r"([^/]+)[.][^./]+$"
+# A path that Spark's readers neither skip as hidden nor take for a pattern.
+_PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w.-]*+/?)++\z"
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """Tasks reach the files through Arrow's file systems, which call Hadoop's ``s3a`` scheme ``s3``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    return re.sub("^s3a:", "s3:", qualified.toUri().toASCIIString())
+    return re.sub("^s3a:", "s3:", qualified_path(spark, folder).toUri().toASCIIString())
 
 
 def write_image_folder(images: DataFrame, folder: str, extension: str = "bmp") -> int:
@@ -87,7 +93,9 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def read_image_folder(spark: SparkSession, folder: str, extensions: Sequence[str] = ("bmp",)) -> DataFrame:
-    """The files with these extensions, at any depth, as a store. ``image_id`` is the name without the extension.
+    """The files with these extensions, at any depth: each ``file`` as named from ``folder``, and its ``content``.
+
+    ``image_id`` is the name without folders and extension.
 
     Spark's ``binaryFile`` source would hold the whole listing in one process and silently skip names that begin with
     an underscore, so here the tasks do the listing too.
@@ -103,23 +111,20 @@ def read_image_folder(spark: SparkSession, folder: str, extensions: Sequence[str
                     contents.append(file.read())
                 held += len(contents[-1])
                 if held >= BYTES_PER_BATCH or done == len(batch):
-                    ids = batch["image_id"][done - len(contents) : done]
-                    yield pa.record_batch({"image_id": ids, "content": pa.array(contents, pa.binary())})
+                    names = batch.select(["file", "image_id"])[done - len(contents) : done]
+                    yield names.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
     paths = _list_files(spark, uri).where(F.lower(F.substring_index("path", ".", -1)).isin(*extensions))
     tasks = max(spark.sparkContext.defaultParallelism, paths.count() // FILES_PER_FOLDER)
-    named = paths.repartition(tasks, "path").withColumn("image_id", F.regexp_extract("path", _STEM, 1))
-    return named.mapInArrow(read, "image_id string, content binary")
-
+    below_root = F.substr("path", F.lit(len(FileSystem.from_uri(uri)[1].rstrip("/")) + 2))
+    names = {"file": below_root, "image_id": F.regexp_extract("path", _STEM, 1)}
+    named = paths.repartition(tasks, "path").withColumns(names)
+    return named.mapInArrow(read, "file string, image_id string, content binary")
 
-def decode_photos(photos: DataFrame) -> DataFrame:
-    """Add ``bitmap`` to a stored table of JPEG, PNG or GIF files: each as a BMP file, or null if it cannot be decoded.
 
-    Spark's ``image`` source does the decoding. It reads only files, skips those whose names begin with an underscore
-    or a dot, and lists them in one process. So it is given copies under plain names, a bounded number at a time.
-    """
-    spark = photos.sparkSession
+def _decode_files(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
+    """These files, or folders of files, below ``folder`` as a store of bitmaps; null where decoding fails."""
 
     def as_bitmap(photo: dict) -> bytes | None:
         if photo["height"] < 1:
@@ -132,15 +137,45 @@ def decode_photos(photos: DataFrame) -> DataFrame:
             bitmaps = pa.array(map(as_bitmap, batch.to_pylist()), pa.binary())
             yield pa.record_batch({"image_id": batch["image_id"], "content": bitmaps})
 
-    named = photos.withColumn("copy", F.sha2(F.concat("image_id", F.lit("/"), F.sha2("content", 256)), 256))
+    # Spark would look up each of the paths in a task of its own.
+    few_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with overridden(spark, few_tasks):
+        photos = spark.read.format("image").load([f"{literal_glob(folder)}/{file}" for file in files])
+    name = F.regexp_extract("image.origin", _STEM, 1).alias("image_id")
+    pixels = photos.select(name, "image.height", "image.width", "image.data")
+    return pixels.mapInArrow(convert, "image_id string, content binary")
+
+
+def write_decoded_photos(photos: DataFrame, folder: str, path: str, keep_failed: bool = False) -> None:
+    """Decode JPEG, PNG or GIF files, given as stored rows of ``read_image_folder``, into an image store at ``path``.
+
+    Spark's ``image`` source decodes them where they lie in ``folder``, and their pixels go straight to the store. It
+    holds its list of files in one process, so it gets a bounded number at a time. Only the few whose names it would
+    skip or misread, such as those with a leading underscore, are first copied. A photo that cannot be decoded is left
+    out, or with ``keep_failed`` stored without content.
+    """
+    spark, plain = photos.sparkSession, F.col("file").rlike(_PLAIN_PATH)
+    names = photos.where(plain).select("file").checkpoint()
+    listings = -(-names.count() // PHOTOS_PER_LISTING)
+
+    def store(decoded: DataFrame) -> None:
+        writer = (decoded if keep_failed else decoded.dropna()).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+
+    for listing in range(listings):
+        files = names.where(F.pmod(F.xxhash64("file"), F.lit(listings)) == listing).toArrow()["file"].to_pylist()
+        if files:
+            store(_decode_files(spark, folder, files))
+
+    odd = photos.where(~plain).withColumn("copy", F.sha2("file", 256))
     folders_per_listing = PHOTOS_PER_LISTING // FILES_PER_FOLDER
-    decoded = [photos.select("image_id", "content").limit(0)]
     with scratch_folder(spark) as scratch:
-        write_image_folder(named.select(F.col("copy").alias("image_id"), "content"), scratch, "photo")
-        subfolders = matching_paths(spark, scratch, "*")
+        write_image_folder(odd.select(F.col("copy").alias("image_id"), "content"), scratch, "photo")
+        subfolders = [posixpath.basename(subfolder) for subfolder in matching_paths(spark, scratch, "*")]
         for first in range(0, len(subfolders), folders_per_listing):
-            copies = spark.read.format("image").load(subfolders[first : first + folders_per_listing])
-            name = F.regexp_extract("image.origin", _STEM, 1).alias("image_id")
-            pixels = copies.select(name, "image.height", "image.width", "image.data")
-            decoded.append(pixels.mapInArrow(convert, "image_id string, content binary").checkpoint())
-    return named.join(reduce(DataFrame.union, decoded).toDF("copy", "bitmap"), "copy", "left").drop("copy")
+            copies = _decode_files(spark, scratch, subfolders[first : first + folders_per_listing])
+            store(odd.select("copy", "image_id").join(copies.toDF("copy", "content"), "copy").drop("copy"))
+
+    # Spark's readers pass over empty files. This last write also marks the store as finished.
+    hollow = photos.where(F.lit(keep_failed) & (F.octet_length("content") == 0))
+    hollow.select("image_id", F.lit(None).cast("binary").alias("content")).write.parquet(path, mode="append")

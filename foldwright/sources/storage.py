@@ -9,16 +9,12 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-MIN_BUCKETS, ROWS_PER_BUCKET = 8, 1_000_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -36,10 +32,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def qualified_path(spark: SparkSession, path: str):
+    """The Hadoop path, with scheme and from the root, that Spark's readers take ``path`` to mean."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given)
+
+
+def literal_glob(path: str) -> str:
+    """The glob that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob, on any file system that Spark itself can read."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_glob(folder)}/{pattern}")
     found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
     return sorted(status.getPath().toString() for status in found or ())
 
@@ -100,34 +106,3 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         system.delete(path, True)
-
-
-class Buckets:
-    """The tables that a merging job keeps in ``output_dir``, cut into buckets by a hash of ``image_id``.
-
-    A run writes only the buckets that it changes, as ``<table>/bucket=<n>``, and then a manifest that names the run
-    in which each bucket now lives. Until the manifest is finished, readers see the earlier state. The first run sets
-    the number of buckets from the ``rows`` that it expects.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str | None, rows: int = 0):
-        self.spark, self.homes = spark, [None] * max(MIN_BUCKETS, rows // ROWS_PER_BUCKET)
-        if manifests := finished_tables(spark, output_dir, "manifest"):
-            runs = spark.read.parquet(manifests[-1]).first().runs
-            self.homes = [name and f"{output_dir.rstrip('/')}/{name}" for name in runs]
-        self.bucket = F.pmod(F.xxhash64("image_id"), F.lit(len(self.homes)))
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        return sorted(number for (number,) in rows.select(self.bucket).distinct().collect())
-
-    def read(self, table: str, schema: StructType, only: Collection[int] | None = None) -> DataFrame:
-        numbers = range(len(self.homes)) if only is None else only
-        paths = [f"{self.homes[number]}/{table}/bucket={number}" for number in numbers if self.homes[number]]
-        # The option lets Spark find partitions, such as folds, below paths that have no common root.
-        return self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
-
-    def commit(self, run: str, rewritten: Collection[int]) -> None:
-        for number in rewritten:
-            self.homes[number] = run
-        runs = pa.array([[home and home.rpartition("/")[2] for home in self.homes]], pa.list_(pa.string()))
-        self.spark.createDataFrame(pa.table({"runs": runs})).write.parquet(f"{run}/manifest")

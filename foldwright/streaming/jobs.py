@@ -15,15 +15,17 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from foldwright.operators.joins import fits_broadcast
 from foldwright.operators.metrics import cross_entropy
 from foldwright.plans.inference import load_models, weigh_images
 from foldwright.plans.ingestion import judge_delivered_lines
 from foldwright.plans.training_sets import FOLDS
+from foldwright.session import overridden
+from foldwright.sources.keyed import MergedTable, commit, narrowed
 from foldwright.sources.schemas import TABLES
-from foldwright.sources.storage import Buckets, ensure_checkpoint_dir, file_fingerprint, matching_paths, new_run_folder
+from foldwright.sources.storage import ensure_checkpoint_dir, file_fingerprint, matching_paths, new_run_folder
 
 BATCHES_PER_SNAPSHOT = 100
 PARTS_PER_BLOCK = 10
@@ -67,6 +69,14 @@ class KeyedTable:
         changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.parquet(f"{series}/batch-{attempt}")
 
 
+def _run_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> None:
+    """Run a stream with its state in RocksDB. It copies the session's settings as it starts, so they are put back."""
+    with overridden(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        triggered = writer.trigger(processingTime=every, availableNow=None if every else True)
+        query = triggered.start(checkpointLocation=progress)
+    query.awaitTermination()
+
+
 def stream_oof_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +86,6 @@ def stream_oof_upsert(
 ) -> DataFrame:
     """Keep ``current_scores``, each model's latest out-of-fold score per lesion, up to date as scores are written."""
     output_dir = output_dir or new_run_folder(spark, None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     values = ["fold", "target", "oof_preds", "model_filename", "written_at"]
     latest = (
         spark.readStream.schema(TABLES["oof_scores"])
@@ -88,13 +97,8 @@ def stream_oof_upsert(
     )
 
     table = KeyedTable(spark, f"{output_dir}/current_scores", ["model", "image_id"], latest.schema)
-    (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(table.upsert)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start(checkpointLocation=f"{output_dir}/progress/current_scores")
-        .awaitTermination()
-    )
+    writer = latest.writeStream.outputMode("update").foreachBatch(table.upsert)
+    _run_stream(spark, writer, f"{output_dir}/progress/current_scores", every)
     return table.read()
 
 
@@ -117,7 +121,6 @@ def stream_hourly_log_loss(
 ) -> DataFrame:
     """Keep ``hourly``: per model and UTC hour, the scores written, the unusable ones and the others' mean log loss."""
     output_dir = output_dir or new_run_folder(spark, None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     losses = (
         spark.readStream.schema(TABLES["oof_scores"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -133,13 +136,8 @@ def stream_hourly_log_loss(
     )
 
     table = KeyedTable(spark, f"{output_dir}/hourly", ["model", "hour_start"], hourly.schema)
-    (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(table.upsert)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start(checkpointLocation=f"{output_dir}/progress/hourly")
-        .awaitTermination()
-    )
+    writer = hourly.writeStream.outputMode("update").foreachBatch(table.upsert)
+    _run_stream(spark, writer, f"{output_dir}/progress/hourly", every)
     return table.read()
 
 
@@ -166,7 +164,6 @@ def stream_fold_ensemble(
 ) -> DataFrame:
     """Keep ``fold_means``: each model's mean test score per lesion, and whether all folds have a usable one."""
     output_dir = output_dir or new_run_folder(spark, None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     scores = (
         spark.readStream.schema(TABLES["test_scores"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -187,13 +184,8 @@ def stream_fold_ensemble(
     )
 
     table = KeyedTable(spark, f"{output_dir}/fold_means", ["model", "image_id", "block"], means.schema)
-    (
-        means.writeStream.outputMode("update")
-        .foreachBatch(table.upsert)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start(checkpointLocation=f"{output_dir}/progress/fold_means")
-        .awaitTermination()
-    )
+    writer = means.writeStream.outputMode("update").foreachBatch(table.upsert)
+    _run_stream(spark, writer, f"{output_dir}/progress/fold_means", every)
     return (
         table.read()
         .groupBy("model", "image_id")
@@ -214,7 +206,6 @@ def stream_best_epoch(
 ) -> DataFrame:
     """Keep ``best_epochs``: the best epoch of every run and fold. An epoch that is logged again can lose that place."""
     output_dir = output_dir or new_run_folder(spark, None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     history = (
         spark.readStream.schema(TABLES["epoch_history"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -234,13 +225,8 @@ def stream_best_epoch(
     )
 
     table = KeyedTable(spark, f"{output_dir}/best_epochs", ["run_id", "fold", "block"], bests.schema)
-    (
-        bests.writeStream.outputMode("update")
-        .foreachBatch(table.upsert)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start(checkpointLocation=f"{output_dir}/progress/best_epochs")
-        .awaitTermination()
-    )
+    writer = bests.writeStream.outputMode("update").foreachBatch(table.upsert)
+    _run_stream(spark, writer, f"{output_dir}/progress/best_epochs", every)
     return (
         table.read()
         .groupBy("run_id", "fold")
@@ -262,7 +248,6 @@ def stream_metadata_ingest(
     their ``reason``. Being one table, the two advance together in every batch.
     """
     output_dir = output_dir or new_run_folder(spark, None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     lines = (
         spark.readStream.schema(TABLES["metadata_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -271,13 +256,8 @@ def stream_metadata_ingest(
     )
     checked = judge_delivered_lines(lines)
 
-    (
-        checked.writeStream.partitionBy("verdict")
-        .format("parquet")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start(f"{output_dir}/lines", checkpointLocation=f"{output_dir}/progress/lines")
-        .awaitTermination()
-    )
+    writer = checked.writeStream.partitionBy("verdict").format("parquet").option("path", f"{output_dir}/lines")
+    _run_stream(spark, writer, f"{output_dir}/progress/lines", every)
     return (
         spark.read.schema(checked.schema)
         .parquet(f"{output_dir}/lines")
@@ -302,8 +282,8 @@ def stream_image_scoring(
     """Score arriving test images with a stored model and append them, with their patient, to ``scores``.
 
     An unreadable image gets a null score, and is listed in ``quarantine`` with a ``status`` that tells why. The
-    patients are laid out in ``Buckets`` once per version of the metadata. A batch reads only the buckets of its ids
-    and, if the ids fit a broadcast, picks their rows out without shuffling the others.
+    patients are laid out by key once per version of the metadata. A batch travels to their buckets, and a small one
+    reads only the row groups that hold its ids.
     """
     output_dir = output_dir or new_run_folder(spark, None)
     ensure_checkpoint_dir(spark)
@@ -319,12 +299,12 @@ def stream_image_scoring(
 
     patients = lesions.select("image_id", "patient_id")
     lookup_dir = f"{output_dir}/patients-{file_fingerprint(lesions)}"
-    lookup = Buckets(spark, lookup_dir, rows=patients.count())
-    if not any(lookup.homes):
+    lookup = MergedTable(spark, lookup_dir, "patients", patients.schema, ["image_id"])
+    if not lookup.layers:
         run = new_run_folder(spark, lookup_dir)
-        by_bucket = patients.withColumn("bucket", lookup.bucket).repartition("bucket")
-        by_bucket.write.partitionBy("bucket").parquet(f"{run}/patients")
-        lookup.commit(run, lookup.touched_by(patients))
+        lookup.load(patients, patients.count(), f"{run}/patients")
+        commit(run, lookup)
+    patients = lookup.read()
 
     scored_schema = StructType([*patients.schema, scores.schema["score"]])
     table = KeyedTable(spark, f"{output_dir}/scores", ["image_id"], scored_schema)
@@ -332,17 +312,9 @@ def stream_image_scoring(
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         batch = batch.checkpoint()
-        ids = batch.select("image_id")
-        nearby = lookup.read("patients", patients.schema, only=lookup.touched_by(ids))
-        if fits_broadcast(ids):
-            nearby = nearby.join(F.broadcast(ids), "image_id", "left_semi")
+        nearby = narrowed(patients, batch, ["image_id"])
         quarantine.upsert(batch.where(F.col("status") != "ok").drop("score"), batch_no)
         table.upsert(batch.join(nearby, "image_id", "left").select(*scored_schema.names), batch_no)
 
-    (
-        scores.writeStream.foreachBatch(store_batch)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start(checkpointLocation=f"{output_dir}/progress/scores")
-        .awaitTermination()
-    )
+    _run_stream(spark, scores.writeStream.foreachBatch(store_batch), f"{output_dir}/progress/scores", every)
     return table.read()

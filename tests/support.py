@@ -85,6 +85,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def opened_files(df) -> int:
+    """How many files the scans of a plan hand to their tasks."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    tasks = (task for scan in scans if "parquet" in scan.nodeName() for task in scan.inputRDD().partitions())
+    return sum(len(task.files()) for task in tasks)
+
+
 def slow_pauc(labels, scores, min_tpr: float = 0.8) -> float | None:
     """Walk the ROC curve from the lowest score up and add trapezoids until too many positives are missed."""
     labels, scores = np.asarray(labels) >= 1, np.asarray(scores)

@@ -7,7 +7,7 @@ import pytest
 
 from foldwright.streaming import jobs
 from foldwright.streaming.jobs import KeyedTable
-from tests.support import as_arrow, assert_same_rows, local_frame, plan_of, table_rows, write_tables
+from tests.support import as_arrow, assert_same_rows, local_frame, opened_files, plan_of, table_rows, write_tables
 
 SOURCES = {
     jobs.stream_oof_upsert: "oof_scores",
@@ -43,8 +43,11 @@ def test_batches_and_a_crash_leave_no_trace(spark, awkward, tmp_path, out, monke
     assert_same_rows(resumed.toArrow(), job(spark, awkward).toArrow())
 
 
-def test_a_stream_keeps_its_state_in_rocksdb_in_any_session(spark, awkward, out):
-    jobs.stream_best_epoch(spark.newSession(), awkward, out)
+def test_a_stream_keeps_its_state_in_rocksdb_and_leaves_the_session_as_it_was(spark, awkward, out):
+    session = spark.newSession()
+    before = session.conf.getAll
+    jobs.stream_best_epoch(session, awkward, out)
+    assert session.conf.getAll == before
     assert jobs.ROCKSDB in Path(out, "progress/best_epochs/offsets/0").read_text()
 
 
@@ -52,14 +55,14 @@ def test_a_batch_of_images_reads_only_its_buckets_of_patients(spark, awkward, tm
     plans = []
 
     def upsert(table, changes, batch_no, original=KeyedTable.upsert):
-        plans.append((plan_of(changes), changes.inputFiles()))
+        plans.append((plan_of(changes), opened_files(changes)))
         original(table, changes, batch_no)
 
     monkeypatch.setattr(KeyedTable, "upsert", upsert)
     standing = {name: table_rows(awkward, name) for name in ("test_metadata", "model_files")}
     arriving = write_tables(tmp_path / "in", test_images=[{"image_id": "T12", "content": b""}], **standing)
     assert jobs.stream_image_scoring(spark, arriving, out).collect() == [("T12", "P_test_only", None)]
-    assert "LeftSemi, BuildRight" in plans[-1][0] and len(plans[-1][1]) == 1
+    assert "EqualTo(image_id,T12)" in plans[-1][0] and plans[-1][1] == 1
     assert spark.read.parquet(f"{out}/quarantine/*/batch-*").drop("batch_no").collect() == [("T12", "no_content")]
 
 
