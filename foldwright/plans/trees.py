@@ -10,25 +10,24 @@ from there instead of deriving them again.
 import math
 import random
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.operators.metrics import MIN_TPR, partial_auc
+from foldwright.operators.metrics import partial_auc
 from foldwright.plans.features import encode_tree_features, fit_category_codes, fit_medians
 from foldwright.plans.images import backbone_image_embeddings
 from foldwright.plans.training_sets import FOLDS, SEED, mark_exact_sample, shuffled_folds
+from foldwright.session import side_by_side
 from foldwright.sources.schemas import check_schemas
 from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, latest_run, new_run_folder
 
@@ -42,11 +41,10 @@ MISSING = -1e30
 # The score where one is needed but no model could be fitted, because the training folds lack a class.
 UNDECIDED = 0.5
 
-FOLDS_AT_ONCE = 8
-VARIANTS_AT_ONCE = 4
 MAX_FOLDS = 1_000
-MAX_ROWS_PER_TASK = 200_000
-MIN_ROWS_PER_TASK = 15_000
+
+# A small table is spread over a few tasks of at least so many rows; beyond that, tasks grow up to the upper bound.
+FEW_TASKS, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8, 15_000, 200_000
 
 SEARCH_RANGES = {"max_depth": (1, 8), "min_leaf_rows": (5, 100), "feature_share": (0.4, 1.0), "row_share": (0.4, 1.0)}
 WIDER_RANGES = {**SEARCH_RANGES, "learning_rate": (0.02, 0.5), "positive_weight": (1.0, 4.0)}
@@ -73,6 +71,9 @@ class TreeSettings:
 # For experiments that fit dozens of models: the same trees, but a fifth as many, with steps five times as long.
 EXPLORATORY = TreeSettings(trees=40, learning_rate=0.25)
 
+# For searches, which fit over a hundred models. The first ten such trees reach nearly the partial AUC of forty.
+SEARCHING = replace(EXPLORATORY, trees=10)
+
 # Per held-out fold, the model fitted on the other folds; None where these lack a class.
 FoldModels = dict[int, GBTClassificationModel | None]
 
@@ -114,26 +115,35 @@ def training_features(train: DataFrame, features_run: str | None, save_in: str |
     return table
 
 
+def fitting_tasks(rows: int) -> int:
+    """The partitions to fit on. Each of thousands of jobs visits them all, and they steer the row sampling.
+
+    So their number follows the rows alone, and a seed gives the same model on any cluster.
+    """
+    return max(math.ceil(rows / MAX_ROWS_PER_TASK), min(rows // MIN_ROWS_PER_TASK + 1, FEW_TASKS))
+
+
+def with_feature_vector(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector ``features``, with ``MISSING`` in its gaps."""
+    filled = table.fillna(MISSING, [name for name, kind in table.dtypes if kind == "double"])
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(filled)
+
+
 def assemble_training_set(table: DataFrame) -> TrainingSet:
     """Turn all but ``KEYS`` and ``GROUPING`` into one vector, once for all the models that are fitted on the table.
 
-    The number of partitions is fitted to the rows, since each of thousands of jobs visits them all. Placing and
-    ordering the rows by id makes the row sampling, and with it the model, repeatable.
+    Placing and ordering the rows by id makes the row sampling, and with it the model, repeatable.
     """
-    spark = table.sparkSession
-    ensure_checkpoint_dir(spark)
-    counts = table.groupBy("fold", "target").count().take(2 * MAX_FOLDS + 1)
+    ensure_checkpoint_dir(table.sparkSession)
+    features = [name for name in table.columns if name not in KEYS + GROUPING]
+    rows = with_feature_vector(table, features).select(*KEYS, "features").checkpoint()
+    counts = rows.groupBy("fold", "target").count().take(2 * MAX_FOLDS + 1)
     if len(counts) > 2 * MAX_FOLDS:
         raise ValueError(f"expected at most {MAX_FOLDS} folds")
-    sizes = {(fold, target): rows for fold, target, rows in counts}
-    total, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
-    tasks = max(math.ceil(total / MAX_ROWS_PER_TASK), min(total // MIN_ROWS_PER_TASK + 1, cores))
+    sizes = {(fold, target): count for fold, target, count in counts}
 
-    features = [name for name in table.columns if name not in KEYS + GROUPING]
-    doubles = [name for name, kind in table.dtypes if kind == "double"]
-    placed = table.repartition(tasks, "image_id").sortWithinPartitions("image_id").fillna(MISSING, doubles)
-    rows = VectorAssembler(inputCols=features, outputCol="features").transform(placed).select(*KEYS, "features")
-    return TrainingSet(rows.checkpoint(), features, sorted({fold for fold, _ in sizes}), sizes)
+    placed = rows.repartition(fitting_tasks(sum(sizes.values())), "image_id").sortWithinPartitions("image_id")
+    return TrainingSet(placed.checkpoint(), features, sorted({fold for fold, _ in sizes}), sizes)
 
 
 def without_features(data: TrainingSet, dropped: Sequence[str]) -> TrainingSet:
@@ -144,6 +154,29 @@ def without_features(data: TrainingSet, dropped: Sequence[str]) -> TrainingSet:
     return data._replace(rows=rows, features=[data.features[place] for place in kept])
 
 
+def booster(settings: TreeSettings) -> GBTClassifier:
+    return GBTClassifier(
+        labelCol="target",
+        weightCol="weight",
+        predictionCol="",
+        maxIter=settings.trees,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        subsamplingRate=settings.row_share,
+        seed=settings.seed,
+    ).setRawPredictionCol("")
+
+
+def training_rows(data: TrainingSet, held_out: int, positive_weight: float) -> DataFrame | None:
+    """The rows of the other folds with their ``weight``, or None if they lack a class."""
+    if len({target for fold, target in data.sizes if fold != held_out}) < 2:
+        return None
+    weight = F.when(F.col("target") == 1, positive_weight).otherwise(1.0)
+    return data.rows.where(F.col("fold") != held_out).withColumn("weight", weight)
+
+
 def fit_fold_models(
     data: TrainingSet,
     folds: Sequence[int],
@@ -163,39 +196,25 @@ def fit_fold_models(
         saved = finished_tables(spark, resume_from, f"models/fold{held_out}/data")
         if saved:
             return GBTClassificationModel.load(saved[-1].removesuffix("/data"))
-        if len({target for fold, target in data.sizes if fold != held_out}) < 2:
+        if (rows := training_rows(data, held_out, settings.positive_weight)) is None:
             return None
-        booster = GBTClassifier(
-            labelCol="target",
-            weightCol="weight",
-            predictionCol="",
-            maxIter=settings.trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            subsamplingRate=settings.row_share,
-            seed=settings.seed,
-        ).setRawPredictionCol("")
-        weight = F.when(F.col("target") == 1, settings.positive_weight).otherwise(1.0)
-        model = booster.fit(data.rows.where(F.col("fold") != held_out).withColumn("weight", weight))
+        model = booster(settings).fit(rows)
         if save_in:
             model.save(f"{save_in}/models/fold{held_out}")
         return model
 
-    with ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
-        fits = {fold: pool.submit(inheritable_thread_target(spark)(fit), fold) for fold in folds}
-    return {fold: fitted.result() for fold, fitted in fits.items()}
+    return side_by_side(spark, fit, folds)
 
 
-def _score(rows: DataFrame, models: Sequence[GBTClassificationModel | None], undecided: float | None) -> DataFrame:
+def score_rows(rows: DataFrame, models: Sequence[Transformer | None], undecided: float | None = None) -> DataFrame:
     """Replace ``features`` by ``scores``, which lists each model's probability, and by their mean as ``score``."""
     rows = rows.withColumn("scores", F.array().cast("array<double>"))
+    columns = rows.columns
     for model in models:
         score = F.lit(undecided).cast("double")
         if model is not None:
             rows, score = model.transform(rows), vector_to_array("probability")[1]
-        rows = rows.withColumn("scores", F.array_append("scores", score)).drop("probability")
+        rows = rows.withColumn("scores", F.array_append("scores", score)).select(*columns)
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
     return rows.withColumn("score", F.try_divide(total, F.lit(len(models)))).drop("features")
 
@@ -203,10 +222,10 @@ def _score(rows: DataFrame, models: Sequence[GBTClassificationModel | None], und
 def out_of_fold_scores(data: TrainingSet, *ensembles: FoldModels, undecided: float | None = None) -> DataFrame:
     """Score each row with every ensemble's model that did not see the row's fold, or else give it ``undecided``."""
     parts = [
-        _score(data.rows.where(F.col("fold") == fold), [models[fold] for models in ensembles], undecided)
+        score_rows(data.rows.where(F.col("fold") == fold), [models[fold] for models in ensembles], undecided)
         for fold in data.folds
     ]
-    return reduce(DataFrame.union, parts) if parts else _score(data.rows, [None] * len(ensembles), undecided)
+    return reduce(DataFrame.union, parts) if parts else score_rows(data.rows, [None] * len(ensembles), undecided)
 
 
 def store_out_of_fold(scores: DataFrame, run: str) -> DataFrame:
@@ -240,9 +259,8 @@ def score_with_stored_trees(
 
     table = encode_tree_features(lesions, ["image_id", *more_features], medians, codes)
     table = table.withColumn("given", F.struct("image_id", *more_features))
-    table = table.fillna(MISSING, [name for name, kind in table.dtypes if kind == "double"])
-    rows = VectorAssembler(inputCols=features, outputCol="features").transform(table)
-    return _score(rows.select("given.*", "features"), models, undecided)
+    rows = with_feature_vector(table, features)
+    return score_rows(rows.select("given.*", "features"), models, undecided)
 
 
 def store_settings(data: TrainingSet, folds: Sequence[int], settings: TreeSettings, run: str) -> None:
@@ -461,12 +479,8 @@ def seed_vote_trees(
     table = training_features(train, features_dir and latest_run(spark, features_dir, "tree_features"))
     data = assemble_training_set(shuffled_folds(table, folds, settings.seed))
 
-    with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(spark)(fit_fold_models), data, data.folds, replace(settings, seed=n))
-            for n in range(members)
-        ]
-    votes = out_of_fold_scores(data, *(fit.result() for fit in fits), undecided=UNDECIDED)
+    fitted = side_by_side(spark, lambda n: fit_fold_models(data, data.folds, replace(settings, seed=n)), range(members))
+    votes = out_of_fold_scores(data, *fitted.values(), undecided=UNDECIDED)
     votes.withColumnRenamed("scores", "member_scores").write.parquet(f"{run}/oof")
     oof = spark.read.parquet(f"{run}/oof")
 
@@ -501,30 +515,36 @@ def search_settings(
 ) -> TreeSettings:
     """The settings with the highest mean partial AUC over the folds; the first tried if none can be measured.
 
-    Trials come in waves: the first explores at random, and each later one looks closer around the best so far.
-    Stores each finished trial under ``trials``, all of them as ``search``, and ``best_settings``. A trial that a run
-    in the output folder ``resume_from`` has finished is not run again.
+    Trials come in waves: the first explores at random, and each later one looks closer around the best so far. All
+    fits of a wave run at once and are judged in one pass. Stores each wave's results under ``trials``, all of them as
+    ``search``, and ``best_settings``. A trial that a run in the output folder ``resume_from`` has judged is not run
+    again.
     """
-    spark = data.rows.sparkSession
+    spark, pauc_of = data.rows.sparkSession, {}
 
-    def cross_validate(trial: int, candidate: TreeSettings) -> list[float | None]:
-        stored = finished_tables(spark, resume_from, f"trials/{trial}")
-        if not stored:
-            oof = out_of_fold_scores(data, fit_fold_models(data, data.folds, candidate)).checkpoint()
-            partial_auc(oof.dropna(subset="score"), by=["fold"]).write.parquet(f"{run}/trials/{trial}")
-            stored = [f"{run}/trials/{trial}"]
-        paucs = dict(spark.read.parquet(stored[-1]).select("fold", "pauc").collect())
-        return [paucs.get(fold) for fold in range(folds)]
+    def take_in(path: str) -> None:
+        for trial, fold, pauc in spark.read.parquet(path).select("trial", "fold", "pauc").collect():
+            pauc_of.setdefault(trial, {})[fold] = pauc
+
+    def cross_validate(tried: Mapping[int, TreeSettings]) -> None:
+        fitted = side_by_side(spark, lambda trial: fit_fold_models(data, data.folds, tried[trial]), tried)
+        by_trial = F.explode(F.map_from_arrays(F.lit(list(tried)), "scores")).alias("trial", "score")
+        oof = out_of_fold_scores(data, *fitted.values()).checkpoint().select("fold", "target", by_trial)
+        partial_auc(oof.dropna(subset="score"), by=["trial", "fold"]).write.parquet(f"{run}/trials/{min(tried)}")
+        take_in(f"{run}/trials/{min(tried)}")
+
+    for path in finished_tables(spark, resume_from, "trials/*"):
+        take_in(path)
 
     # Proposals follow from the seed and the earlier results, so a resumed search proposes the same ones again.
     candidates, fold_paucs, means, best = {}, {}, {}, None
     for first in range(0, trials, TRIALS_PER_WAVE):
         wave = range(first, min(first + TRIALS_PER_WAVE, trials))
         candidates.update({trial: propose_settings(base, trial, candidates.get(best), ranges) for trial in wave})
-        with ThreadPoolExecutor(VARIANTS_AT_ONCE) as pool:
-            results = {n: pool.submit(inheritable_thread_target(spark)(cross_validate), n, candidates[n]) for n in wave}
+        if pending := {trial: candidates[trial] for trial in wave if trial not in pauc_of}:
+            cross_validate(pending)
         for trial in wave:
-            fold_paucs[trial] = results[trial].result()
+            fold_paucs[trial] = [pauc_of.get(trial, {}).get(fold) for fold in range(folds)]
             if measured := [pauc for pauc in fold_paucs[trial] if pauc is not None]:
                 means[trial] = fmean(measured)
         best = max(means, key=means.get, default=None)
@@ -557,7 +577,7 @@ def tune_boosted_trees(
     output_dir: str | None = None,
     trials: int = 21,
     folds: int = FOLDS,
-    settings: TreeSettings = EXPLORATORY,
+    settings: TreeSettings = SEARCHING,
     features_dir: str | None = None,
 ) -> DataFrame:
     """Search depth, leaf size and sampling shares for the highest mean partial AUC over the folds.
@@ -583,7 +603,7 @@ def train_tuned_trees(
     trials: int = 21,
     drops: int = 3,
     folds: int = FOLDS,
-    settings: TreeSettings = EXPLORATORY,
+    settings: TreeSettings = SEARCHING,
     features_dir: str | None = None,
 ) -> DataFrame:
     """Search the tree settings, learning rate and positive weight included, drop weak features and keep the best.
@@ -635,16 +655,3 @@ def train_tuned_trees(
             "pooled_pauc": F.lit(pooled_pauc).cast("double"),
         }
     )
-
-
-class PartialAucEvaluator(Evaluator):
-    """The partial AUC for Spark ML's ``CrossValidator``. A fold that lacks a class scores 0."""
-
-    def __init__(self, label: str = "target", probability: str = "probability", min_tpr: float = MIN_TPR):
-        super().__init__()
-        self.label, self.probability, self.min_tpr = label, probability, min_tpr
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        ensure_checkpoint_dir(dataset.sparkSession)
-        scored = dataset.select(self.label, vector_to_array(self.probability)[1].alias("score")).checkpoint()
-        return partial_auc(scored, self.label, min_tpr=self.min_tpr).first().pauc or 0.0

@@ -2,14 +2,16 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.tuning import CrossValidator
 
+from foldwright.operators.metrics import PartialAucEvaluator
 from foldwright.plans import features, images, stacking, trees
 from foldwright.plans.common_sql import USABLE_OOF
 from foldwright.plans.features_sql import TREE_FEATURE_TABLE
 from foldwright.plans.networks import Training
-from foldwright.plans.trees import PartialAucEvaluator, TrainingSet, TreeSettings
+from foldwright.plans.trees import TrainingSet, TreeSettings
 from foldwright.sources.schemas import TABLES
 from foldwright.sources.storage import finished_tables
 from tests.support import (
@@ -85,6 +87,20 @@ def test_a_fold_has_no_model_if_the_others_lack_a_class(spark):
     assert {(row.fold, row.scores[0] is None) for row in rows} == {(0, True), (1, False)}
 
 
+def test_a_seed_gives_the_same_trees_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_ROWS_PER_TASK", 100)
+    rows = [(str(n), int(n * n % 11 < 3), n % 2, float(n % 11), float(n % 17)) for n in range(600)]
+    table = local_frame(spark, rows, "image_id string, target int, fold int, first double, second double")
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = trees.assemble_training_set(table.repartition(cores))
+        models = trees.fit_fold_models(data, data.folds, replace(STUMPS, row_share=0.5))
+        scores.append(dict(trees.out_of_fold_scores(data, models).select("image_id", "score").collect()))
+        assert data.rows.rdd.getNumPartitions() == 7
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_the_evaluator_plugs_into_sparks_cross_validator_and_missing_values_can_be_split_off(spark):
     estimator = GBTClassifier(labelCol="target", maxIter=2, stepSize=0.5)
     grid = [{estimator.maxDepth: depth} for depth in (0, 1)]
