@@ -18,10 +18,13 @@ from foldwright.plans import (
     images,
     inference,
     ingestion,
+    linear_fusion,
     networks,
     profiling,
+    scoring,
     stacking,
     training_sets,
+    tree_families,
     trees,
 )
 from foldwright.sources.storage import new_run_folder
@@ -36,8 +39,11 @@ JOB_MODULES = (
     images,
     augmentation,
     networks,
+    linear_fusion,
     trees,
+    tree_families,
     stacking,
+    scoring,
     inference,
     evaluation,
     ensembles,
@@ -113,7 +119,10 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
                 several = typing.get_origin(kind) is Sequence
                 parsing = {"type": (*typing.get_args(kind), kind)[0], "nargs": "+" if several else None}
             flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
+            if default is inspect.Parameter.empty:
+                command.add_argument(flag, required=True, **parsing)
+            else:
+                command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
     return parser
 
 
