@@ -2,8 +2,8 @@
 
 import pytest
 
-from foldwright.plans import networks, stacking, trees
-from tests.support import auc_of, stored
+from foldwright.plans import linear_fusion, networks, scoring, stacking, tree_families, trees
+from tests.support import auc_of, by_id, stored, table_rows
 
 pytestmark = pytest.mark.slow
 
@@ -11,6 +11,8 @@ LEAST_ROC_AREAS = {
     networks.train_image_classifier: {"score": 0.75},
     networks.train_pseudo_label_classifier: {"score": 0.7},
     networks.train_fusion_classifier: {"score": 0.8},
+    linear_fusion.train_linear_fusion: {"score": 0.8},
+    tree_families.blend_tree_families: dict.fromkeys(["boosted_score", "ordered_score", "third_score", "blend"], 0.8),
     trees.train_boosted_trees_cv: {"score": 0.8},
     trees.train_embedding_trees: {"score": 0.8},
     trees.train_tuned_trees: {"score": 0.8},
@@ -49,6 +51,19 @@ def test_the_best_trial_learns(spark, large, record_property):
     assert max(paucs) > 0.07
 
 
+def test_the_best_penalties_learn(spark, large, record_property):
+    rows = linear_fusion.tune_fusion_penalties(spark, large).collect()
+    record_property("paucs", paucs := [row.mean_pauc for row in rows])
+    assert max(paucs) > 0.12
+
+
+def test_the_stored_scorer_ranks_new_lesions_well(spark, large, record_property):
+    known = by_id(table_rows(large, "train_metadata"))
+    rows = [row for row in scoring.score_delivered_lesions(spark, large).collect() if row.image_id not in known]
+    record_property("score", area := auc_of(rows))
+    assert area >= 0.7
+
+
 def test_features_are_dropped_by_importance_and_not_by_name(spark, large, out, record_property):
     record_property("paucs", paucs := [row.pauc for row in trees.drop_weakest_features(spark, large, out).collect()])
     assert min(paucs) > 0.06

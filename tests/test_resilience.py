@@ -33,11 +33,12 @@ FIXED_ROWS = {
     "stacking_ablation": 4,
     "tree_feature_importance": 79,
     "tune_boosted_trees": 2,
+    "tune_fusion_penalties": 2,
 }
 BRIEF = {"training": Training(epochs=2), "settings": replace(EXPLORATORY, trees=1), "trials": 2, "drops": 1}
 
 
-@pytest.mark.parametrize("name", sorted(cli.jobs().keys() - {"load_csv_table"}))
+@pytest.mark.parametrize("name", sorted(cli.jobs().keys() - {"load_csv_table", "score_raw_metadata"}))
 def test_a_job_runs_on_empty_tables(spark, empty, name):
     job = cli.jobs()[name]
     options = {option: value for option, value in BRIEF.items() if option in inspect.signature(job).parameters}
