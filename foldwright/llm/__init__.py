@@ -1,5 +1,15 @@
 """Jobs that prepare a text corpus for training a language model. Nothing else in the package depends on them."""
 
-# Jobs that hand texts to Python workers ask for Arrow batches of this size. Spark's own limit is 64 MB, and a
-# worker holds several times its batch.
-TEXT_BATCH_BYTES = 2 * 2**20
+from pyspark.sql import SparkSession
+
+BATCH_SETTING, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 2 MB, unless the session has its own limit. Spark's default is 64 MB.
+
+    A worker holds several times its batch. This is the only setting that a job leaves behind, since it must still
+    hold when the caller computes the result. It changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, TEXT_BATCH_BYTES)

@@ -8,8 +8,9 @@ import json
 import os
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.llm import TEXT_BATCH_BYTES
+from foldwright.llm import prefer_small_batches
 from foldwright.sources.storage import new_run_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -39,6 +40,24 @@ PIECE_WORD = rf"[{_PUNCTUATION}]|[^\s{_PUNCTUATION}]+"
 CONTINUATION = "##"
 WORD_START, WORD_INSIDE, NO_NODE = 0, 1, -1
 
+CACHED_WORDS, LONGEST_CACHED_WORD = 2**18, 32
+
+
+class _WordCache(dict):
+    """The results of ``compute`` for short words, so that memory stays bounded. It starts anew when it is full."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, word: str):
+        result = self.compute(word)
+        if len(word) <= LONGEST_CACHED_WORD:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = result
+        return result
+
 
 def read_bpe(tokenizer_path: str) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]], dict[str, int]]:
     """The token ids, the merges in order and the special tokens of a byte-level BPE ``tokenizer.json``.
@@ -136,18 +155,22 @@ def _encode_word(arcs: dict[bytes, tuple], word: str) -> bytes:
 def _encode_texts(
     arcs: dict[bytes, tuple], specials: dict[str, int], batches: Iterator[pa.Array]
 ) -> Iterator[pa.Array]:
-    """The ids of each batch of texts, which are cut at the special tokens and then into words."""
+    """The ids of each batch of texts, which are cut at the special tokens and then into words.
+
+    A text that repeats the one before it, as the copies in a mix do, is not encoded again.
+    """
     any_special = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
     words, around_specials = regex.compile(BPE_WORD).findall, regex.compile(f"({any_special})").split
-    encode_word = lru_cache(2**18)(partial(_encode_word, arcs))
+    encode_word = _WordCache(partial(_encode_word, arcs)).__getitem__
     for texts in batches:
         encoded = []
-        for text in texts:
+        for text, copies in groupby(text.as_py() or "" for text in texts):
             packed = (
                 array("i", [specials[part]]) if number % 2 else b"".join(map(encode_word, words(part)))
-                for number, part in enumerate(around_specials(text.as_py() or ""))
+                for number, part in enumerate(around_specials(text))
             )
-            encoded.append(np.frombuffer(b"".join(packed), np.int32))
+            ids = np.frombuffer(b"".join(packed), np.int32)
+            encoded += [ids for _ in copies]
         yield pa.array(encoded, pa.list_(pa.int32()))
 
 
@@ -170,7 +193,7 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add, or replace, ``token_ids``: the BPE ids of the whole ``text``. Rows and other columns stay as they are.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. A special token that is spelled
-    out in a text gets its id; none is added.
+    out in a text gets its id; none is added. An empty table stays empty.
     """
     ids, merges, specials = read_bpe(tokenizer_path)
     arcs = docs.sparkSession.sparkContext.broadcast(_arcs_by_prefix(compile_merges(merges), ids))
@@ -197,12 +220,12 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", F.make_valid_utf8(decode("token_ids").cast("string")))
 
 
-def bpe_round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def bpe_round_trip(docs: DataFrame, tokenizer_path: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Encode each row's text and decode it again: ``doc_id``, ``n_tokens``, digests of both, and ``token_ids``.
 
     The result is that of ``bpe_encode`` and then ``bpe_decode``, but a task needs one Python worker instead of two.
     The digests are the SHA-256 of the ids joined by commas and of the decoded text. The tokenizer defaults to
-    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. The columns in ``carry`` follow unchanged.
     """
     ids, merges, specials = read_bpe(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     arcs = docs.sparkSession.sparkContext.broadcast(_arcs_by_prefix(compile_merges(merges), ids))
@@ -213,12 +236,13 @@ def bpe_round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
         for paths in _encode_texts(arcs.value, specials, batches):
             yield pa.StructArray.from_arrays([paths, _emit_labels(labels.value, paths)], ["token_ids", "decoded"])
 
-    return docs.select("doc_id", encode_and_decode(F.make_valid_utf8("text")).alias("trip")).select(
+    return docs.select("doc_id", *carry, encode_and_decode(F.make_valid_utf8("text")).alias("trip")).select(
         "doc_id",
         F.size("trip.token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("trip.token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.make_valid_utf8(F.col("trip.decoded").cast("string")), 256).alias("decoded_sha256"),
         "trip.token_ids",
+        *carry,
     )
 
 
@@ -229,7 +253,7 @@ def encode_documents(
 
     With an output folder, the ids are stored there as ``tokens``.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     tokens = bpe_round_trip(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_path)
     if output_dir:
         path = f"{new_run_folder(spark, output_dir)}/tokens"
@@ -318,12 +342,13 @@ def count_word_pieces(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
 
     Words end at white space and punctuation, keep their case and may be of any length. A word that greedy matching
     cannot finish is one unknown token. A null or empty text counts 0, and bytes that are not UTF-8 count as U+FFFD.
+    An empty table stays empty.
     """
     automaton = docs.sparkSession.sparkContext.broadcast(compile_word_pieces(pieces))
 
     @F.arrow_udf("array<bigint>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count_word = lru_cache(2**18)(partial(_count_pieces, *automaton.value))
+        count_word = _WordCache(partial(_count_pieces, *automaton.value)).__getitem__
         words = regex.compile(PIECE_WORD).findall
         for texts in batches:
             totals = []
@@ -345,7 +370,7 @@ def count_document_tokens(
     The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. With an output
     folder, the counts are stored there as ``token_counts``.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     pieces = read_word_pieces(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     counts = count_word_pieces(documents, pieces).select("doc_id", "n_words", "n_tokens", "n_unknown")
