@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.llm import TEXT_BATCH_BYTES
+from foldwright.llm import prefer_small_batches
+from foldwright.operators.joins import skew_safe_join
 from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 REJECT_AT = 0.7
@@ -34,6 +35,7 @@ FEATURE_PREFIXES = (3, 4, 5, 6)
 FEATURE_BITS = 20
 WINDOW_TOKENS = 32
 WINDOWS_PER_STEP = 256
+EPOCHS, MIN_STEPS = 3, 400
 # Texts are tagged in slices of about this many bytes. A text is never cut.
 SLICE_BYTES = 2**18
 
@@ -52,8 +54,6 @@ class FitBounds:
 
     max_documents: int = 20_000
     """Labelled documents, drawn by a hash of their id."""
-    max_cues: int = 5_000
-    """Offensive words and stems, those with the most evidence first."""
     max_windows: int = 20_000
     """Windows of tokens with a toxic one, and as many without."""
 
@@ -136,13 +136,13 @@ def forward_backward(toxic_weight: np.ndarray, opens_text: np.ndarray, transitio
     return marginals / marginals.sum(axis=(0, 1))
 
 
-def label_tokens(labelled: DataFrame, max_cues: int = FitBounds.max_cues) -> DataFrame:
+def label_tokens(labelled: DataFrame) -> DataFrame:
     """Turn documents with ``text`` and a boolean ``toxic`` into ``tokens`` with boolean ``tags``.
 
     A token is tagged if its document is toxic and its word, or the word's stem, is offensive. The evidence for a cue
     is the number of different neighbours it has in toxic documents, on the side with fewer, so that a thousand near
     copies of one document do not convict its harmless words. Every use in a clean document counts against it. The
-    ``max_cues`` strongest cues are used. Rows with a null text or label are left out.
+    cues stay a table, so there may be any number of them. Rows with a null text or label are left out.
     """
 
     def cues_of(word: Column) -> list[Column]:
@@ -150,7 +150,7 @@ def label_tokens(labelled: DataFrame, max_cues: int = FitBounds.max_cues) -> Dat
 
     toxic, tokens = F.col("toxic"), F.col("tokens")
     tokenized = labelled.where(toxic.isNotNull() & F.col("text").isNotNull()).select(
-        toxic, F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("tokens")
+        toxic, F.xxhash64("text").alias("key"), F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("tokens")
     )
     toxic_bytes = F.sum(F.octet_length("text") * toxic.cast("int"))
     chance = labelled.agg(F.try_divide(toxic_bytes, F.sum(F.octet_length("text")))).first()[0] or 0
@@ -169,25 +169,32 @@ def label_tokens(labelled: DataFrame, max_cues: int = FitBounds.max_cues) -> Dat
         .groupBy("word")
         .agg((F.count("*") * math.log((1 - CUE_PRECISION) / (1 - chance))).alias("evidence"))
     )
-    offensive = (
+    by_cue = (
         for_words.unionByName(against_words)
         .withColumn("cue", F.explode(F.array_compact(F.array(*cues_of(F.col("word"))))))
-        .groupBy("cue")
-        .agg(F.sum("evidence").alias("evidence"))
-        .where(F.col("evidence") > CUE_EVIDENCE)
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
+        .checkpoint()
+    )
+    offensive = by_cue.groupBy("cue").agg(F.sum("evidence").alias("total")).where(F.col("total") > CUE_EVIDENCE)
+    offensive_words = skew_safe_join(by_cue.where(F.col("evidence") > 0), offensive, ["cue"], spread_by=["word"])
+    offensive_words = offensive_words.dropna(subset="total").select("word", F.lit(True).alias("offensive")).distinct()
+
+    uses = tokenized.where(toxic).select("key", F.explode_outer(F.array_distinct(tokens)).alias("word"))
+    culprits = (
+        skew_safe_join(uses, offensive_words, ["word"], spread_by=["key"])
+        .where(F.col("offensive"))
+        .groupBy("key")
+        .agg(F.collect_set("word").alias("culprits"))
     )
-    cues = [row.cue for row in offensive.collect()]
-    blamed = F.transform(tokens, lambda word: F.greatest(F.lit(False), *(cue.isin(cues) for cue in cues_of(word))))
-    tags = F.when(toxic, blamed).otherwise(F.array_repeat(F.lit(False), F.size(tokens)))
-    return tokenized.select(tokens, tags.alias("tags"))
+    blamed = F.transform(tokens, lambda word: F.array_contains("culprits", word).eqNullSafe(True))
+    tagged = tokenized.where(toxic).join(culprits, "key", "left").select(tokens, blamed.alias("tags")).checkpoint()
+    return tagged.union(tokenized.where(~toxic).select(tokens, F.array_repeat(F.lit(False), F.size(tokens))))
 
 
 def fit_chain(
     tagged: DataFrame,
     max_windows: int = FitBounds.max_windows,
-    steps: int = 400,
+    epochs: int = EPOCHS,
+    min_steps: int = MIN_STEPS,
     rate: float = 0.3,
     decay: float = 0.02,
 ) -> Tagger:
@@ -195,7 +202,8 @@ def fit_chain(
 
     The rows are cut into windows of ``WINDOW_TOKENS``. About ``max_windows`` different ones with a toxic token and as
     many without are drawn by hash and shuffled. Only those leave the executors, and never more than twice
-    ``max_windows``. Null tokens are empty and null tags clean.
+    ``max_windows``. Every epoch passes over all of them, and further whole epochs follow until ``min_steps`` steps
+    are taken. Null tokens are empty and null tags clean.
     """
     first = F.col("window") * WINDOW_TOKENS + 1
     windows = (
@@ -233,8 +241,7 @@ def fit_chain(
 
     emission, transition = np.zeros(2**FEATURE_BITS), np.array([[0.0, -6.0]] * 3)
     emission_squares, transition_squares = np.full_like(emission, 1e-2), np.full_like(transition, 1e-2)
-    for step in range(steps if batches else 0):
-        used, features, opens_text, tags = batches[step % len(batches)]
+    for used, features, opens_text, tags in batches * max(epochs, math.ceil(min_steps / max(len(batches), 1))):
         marginals = forward_backward(emission[used][features].sum(axis=0), opens_text, transition)
 
         errors = np.tile(marginals[:, 1].sum(axis=0) - tags, len(features))
@@ -255,7 +262,8 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     ``spans`` are the runs of words that are likelier toxic than not, as offsets in code points from 0 with the end
     excluded. ``peaks`` are the highest marginals, and ``score`` is their logistic blend; a sum over all words would
     grow with the length of a harmless text. A null text, or one without words, has no span and the score of peaks
-    of 0. Bytes that are not UTF-8 count as U+FFFD.
+    of 0, which a trained tagger keeps at 0.5 or below. Bytes that are not UTF-8 count as U+FFFD. An empty table stays
+    empty.
     """
     emission = docs.sparkSession.sparkContext.broadcast(tagger.emission)
     transition, peak_weights, bias = tagger.transition, np.array(tagger.peak_weights), tagger.bias
@@ -286,7 +294,7 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("toxicity", tag(F.coalesce(F.make_valid_utf8("text"), F.lit(""))))
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame, bounds: FitBounds = FitBounds()) -> Tagger:
+def train_tagger(docs: DataFrame, labels: DataFrame, bounds: FitBounds = FitBounds(), epochs: int = EPOCHS) -> Tagger:
     """Fit a tagger on the documents that ``labels`` marks with ``toxic`` 1 or 0.
 
     A sample within ``bounds`` is used, and nothing but its text reaches the model. Labels that are null or have no
@@ -309,7 +317,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, bounds: FitBounds = FitBoun
         .agg(F.bool_or("toxic").alias("toxic"))
         .checkpoint()
     )
-    tagger = fit_chain(label_tokens(labelled, bounds.max_cues), bounds.max_windows)
+    tagger = fit_chain(label_tokens(labelled), bounds.max_windows, epochs)
 
     # Ridge logistic regression of the label on the peaks, by Newton's method: a few numbers per drawn document.
     rows = sorted(tag_toxicity(labelled, tagger).select("toxicity.peaks", "toxic").collect())
@@ -319,22 +327,27 @@ def train_tagger(docs: DataFrame, labels: DataFrame, bounds: FitBounds = FitBoun
         chance = 1 / (1 + np.exp(-inputs @ weights))
         curvature = (inputs.T * chance * (1 - chance)) @ inputs + 0.1 * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, inputs.T @ (chance - truth) + 0.1 * weights)
-    return replace(tagger, peak_weights=tuple(weights[:-1]), bias=weights[-1])
+    # However many of the labels are toxic, a text without any offending word is not.
+    return replace(tagger, peak_weights=tuple(weights[:-1]), bias=min(weights[-1], 0.0))
 
 
 def score_toxicity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, bounds: FitBounds = FitBounds()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bounds: FitBounds = FitBounds(),
+    epochs: int = EPOCHS,
 ) -> DataFrame:
     """Train on two thirds of the labels, then score every document for toxicity and list its offending spans.
 
     ``held_out`` marks the third of the ids whose labels are not used, and is null for a row without an id. With an
     output folder, the scores are stored there as ``toxicity``.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    tagger = train_tagger(documents, labels.where(~held_out), bounds)
+    tagger = train_tagger(documents, labels.where(~held_out), bounds, epochs)
 
     scores = tag_toxicity(documents, tagger).select(
         "doc_id",
