@@ -2,16 +2,19 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
 from html.parser import HTMLParser
-from itertools import filterfalse
+from itertools import chain, count
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
-from foldwright.llm import TEXT_BATCH_BYTES
+from foldwright.llm import prefer_small_batches
 from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 BLANK_LINE = "\r\n\r\n"
@@ -31,6 +34,9 @@ KEPT_FIELDS = (
 REVISITS_PER_COPY = 32
 HOT_RESPONSES = 100_000
 
+# The Bloom filter of the responses that are needed has at most this many words of 64 bits, whatever the archive.
+FILTER_WORDS = 2**21
+
 # Function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
@@ -53,31 +59,45 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role by which authors mark adverts, other page furniture and the main content.
+# Words in a class, id or role by which authors mark adverts, comments, other page furniture and the main content.
 ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
-FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+COMMENT_NAMES = frozenset("comment comments disqus replies reply".split())
+FURNITURE_NAMES = ADVERT_NAMES.union(
+    COMMENT_NAMES,
     """
-    alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
-    dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe topbar widget
-    """.split()
+    alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot footer
+    gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related share
+    sharing side sidebar signup social sponsor sponsored subscribe topbar widget
+    """.split(),
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-# Names such as "has-sidebar" and "comments-open" describe a layout, a topic or a state, not the element itself.
-DESCRIBING_NAME = re.compile(r"(has|no|with|layout|tag|category)[-_].*|content-sidebar.*|.*[-_](open|closed|enabled)")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Where markup puts a block, from surely not the article to surely in it.
-FURNITURE, UNMARKED, CONTENT, ARTICLE = range(4)
+# How plainly markup claims a block for the article, and the odds that each claim gives its prose.
+UNMARKED, CONTENT, ARTICLE = range(3)
+ZONE_ODDS = (1.0, 3.0, 10.0)
+
+# How plainly markup calls an element furniture, and the odds that this leaves its prose of being the article.
+UNSUSPECTED, HINTED, NAMED, DECLARED = range(4)
+FURNITURE_ODDS = (1.0, 0.3, 0.02, 0.02)
+# Declared furniture is taken for the article only if its prose, times its odds, has more code points than this.
+OVERRULING_PROSE = 100
 
 # Lengths are in code points; densities are shares of a block's words (stop words) or code points (links).
 SHORT_BLOCK, LONG_BLOCK = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.08, 0.16
-MANY_LINKS, MOSTLY_LINKS = 0.4, 0.8
+MANY_LINKS, ONLY_LINKS = 0.4, 0.97
 
-BLOCKS = pa.list_(
-    pa.struct([("text", pa.string()), ("link_chars", pa.int32()), ("tag", pa.string()), ("zone", pa.int32())])
+# Scripts without spaces count each sign as a word.
+WORD = re.compile(r"[\u0e00-\u0eff\u3040-\u9fff]|[^\s,.;:!?'’\u0e00-\u0eff\u3040-\u9fff]+")
+# Where no stop list fits a page, its most frequent words stand in for one, and so do all very short words.
+OWN_STOP_WORDS, SHORT_WORD = 10, 3
+
+BLOCK = (
+    "struct<text: string, tag: string, link_chars: int, stop_density: double, "
+    "region: int, zone: int, odds: double, declared: boolean, doubted: boolean, furniture: array<int>>"
 )
+PAGE_END = 2**31 - 1
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -177,6 +197,23 @@ def _latest_earlier_response(captures: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_named(rows: DataFrame, key: Column, names: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``names``, and a few others, without moving any row.
+
+    The names set three bits each in one word of a Bloom filter, which is broadcast as a table of its words. Up to ten
+    million names, about one other row in a hundred passes; far beyond, the filter only saves less.
+    """
+
+    def hashed(value: Column) -> tuple[Column, Column]:
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(value, F.lit(n))) for n in range(3))
+        return F.pmod(F.xxhash64(value), F.lit(FILTER_WORDS)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+    word, mask = hashed(F.col(names.columns[0]))
+    words = names.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).checkpoint()
+    word, mask = hashed(key)
+    return rows.join(F.broadcast(words), (word == words.word) & (mask.bitwiseAND(words.bits) == mask), "left_semi")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Rebuild the full response behind each server-not-modified revisit among the ``parse_records``.
 
@@ -191,7 +228,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     * ``no_earlier_response``;
     * ``unreadable``: the revisit has no date or no absolute URL. Responses like that are ignored.
 
-    There is one row per revisit. Records with the same id, URL and date count once. Other columns are ignored.
+    There is one row per revisit. Records with the same id, URL and date count once. Other columns are ignored. A
+    payload is passed on whole, however long, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(records.sparkSession)
     url, date, response, salts = F.col("url"), F.col("warc_date"), F.col("response"), F.col("salts")
@@ -201,7 +239,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     response_key = F.struct(date, "record_id", F.xxhash64("target_uri").alias("uri_hash"))
 
-    # Payloads stay out of the as-of join, and are shuffled once afterwards.
+    # Payloads stay out of the as-of join, and those that a revisit names are shuffled once afterwards.
     captures = (
         records.select(
             canonical_url(F.col("target_uri")).alias("url"),
@@ -229,12 +267,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .checkpoint()
     )
     is_hot = F.xxhash64(response) == F.col("hot_key")
+    matched = revisits.where(response.isNotNull())
+    full = records.where(is_full).select(response_key.alias("response"), "headers", "payload")
     stored = (
-        records.where(is_full)
-        .groupBy(response_key.alias("response"))
+        _possibly_named(full, response, matched.select(response))
+        .groupBy(response)
         .agg(F.max(F.struct("headers", "payload")).alias("stored"))
     )
-    matched = revisits.where(response.isNotNull())
     usual = matched.join(F.broadcast(hot), is_hot, "left_anti").join(stored, "response", "left")
     salted = (
         matched.join(F.broadcast(hot), is_hot)
@@ -309,30 +348,75 @@ def resolve_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     return revisits
 
 
+class _Region(NamedTuple):
+    """What the markup around a block says about it.
+
+    ``furniture`` is the range of blocks in the innermost element that looks like furniture, or else the whole page.
+    A ``doubted`` block has an ambiguous name around it, and must stand on its own features.
+    """
+
+    number: int = 0
+    zone: int = UNMARKED
+    odds: float = 1.0
+    declared: bool = False
+    doubted: bool = False
+    furniture: Sequence[int] = (0, PAGE_END)
+
+
 class _Element(NamedTuple):
     """An open element, with what it hands down to its content."""
 
     tag: str
     block_tag: str = ""
-    zone: int = UNMARKED
+    region: _Region = _Region()
     linked: bool = False
     unseen: bool = False
-    may_hold_article: bool = True
+
+
+def _suspicion(tag: str, names: Sequence[set[str]]) -> int:
+    """How plainly an element is furniture, given the words of each of its classes, its id and its role."""
+    words = set().union(*names)
+    if (tag in FURNITURE_TAGS and tag != "form") or (words and words <= FURNITURE_NAMES):
+        return DECLARED
+    if tag != "article" and (words & (ADVERT_NAMES | COMMENT_NAMES) or any(name <= FURNITURE_NAMES for name in names)):
+        return NAMED
+    return HINTED if tag == "form" or words & FURNITURE_NAMES else UNSUSPECTED
 
 
 class _BlockSplitter(HTMLParser):
-    """Cuts a page into its blocks of visible text, each with its link characters, its block's tag and its zone."""
+    """Cuts a page into its blocks of visible text, each with its block's tag, its link characters and its region."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.open, self.open_tags = [_Element("")], Counter()
+        self.open, self.open_tags, self.regions = [_Element("")], Counter(), count(1)
         self.blocks, self.pieces, self.link_chars, self.after_break = [], [], 0, False
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.blocks.append((text, self.link_chars, self.open[-1].block_tag, self.open[-1].zone))
+            self.blocks.append((text, self.open[-1].block_tag, self.link_chars, self.open[-1].region))
         self.pieces, self.link_chars = [], 0
 
+    def region_of(self, tag: str, named: dict[str, str | None], outer: _Region) -> _Region:
+        """The region inside a block element that opens in ``outer``."""
+        if tag == "main" or named.get("role") == "main":
+            return _Region(next(self.regions), max(outer.zone, CONTENT))
+        labels = " ".join(named.get(name) or "" for name in ("class", "id", "role")).split()
+        names = [{word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)} for label in labels]
+        in_article, is_article = outer.zone == ARTICLE, tag == "article" or named.get("itemprop") == "articleBody"
+        # An article's own header holds its title, and an article within an article is most often a comment.
+        if in_article:
+            tag, names = tag.replace("header", "div"), [name - {"header"} for name in names]
+        suspicion = max(_suspicion(tag, list(filter(None, names))), NAMED * (in_article and tag == "article"))
+        zone = max(outer.zone, ARTICLE * is_article, CONTENT * any(name & CONTENT_NAMES for name in names))
+
+        # The names of sections and headings, and any in an article, tend to tell their topic: "related-work".
+        if suspicion == HINTED and tag != "form" and (in_article or re.fullmatch(r"section|h\d", tag)):
+            return outer._replace(doubted=True)
+        if suspicion:
+            odds, declared = outer.odds * FURNITURE_ODDS[suspicion], outer.declared or suspicion == DECLARED
+            return _Region(next(self.regions), zone, odds, declared, outer.doubted, [len(self.blocks), PAGE_END])
+        return outer if zone == outer.zone else outer._replace(number=next(self.regions), zone=zone, doubted=False)
+
     def handle_data(self, data: str) -> None:
         if not self.open[-1].unseen:
             self.pieces.append(data)
@@ -356,30 +440,15 @@ class _BlockSplitter(HTMLParser):
 
         # The attributes of the page as a whole say nothing about any one block.
         parent, named = self.open[-1], {} if tag in ("html", "body") else dict(attrs)
-        labels = " ".join(named.get(name) or "" for name in ("class", "id", "role")).split()
-        label = " ".join(filterfalse(DESCRIBING_NAME.fullmatch, labels))
-        names = {name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
         hidden = "hidden" in named or HIDING_STYLE.search(named.get("style") or "") is not None
         # Inside a line only a whole class counts: ids such as "x4ad9" and code with class "comment" are running text.
         inline_advert = not is_block and not ADVERT_NAMES.isdisjoint((named.get("class") or "").split())
         unseen = parent.unseen or tag in UNSEEN_TAGS or hidden or inline_advert
-        zone, may_hold_article = parent.zone, parent.may_hold_article
-        if tag == "main" or (is_block and named.get("role") == "main"):
-            zone, may_hold_article = max(zone, CONTENT), True
-        elif zone == ARTICLE and (tag == "header" or names & FURNITURE_NAMES == {"header"}):
-            zone = ARTICLE
-        elif is_block and (tag in FURNITURE_TAGS or names & FURNITURE_NAMES):
-            # An advert between two paragraphs is cut out, so that they remain each other's neighbours.
-            zone, unseen = FURNITURE, unseen or zone == ARTICLE
-            # Some sites put the whole page into one form. In other furniture, an article is a comment or a teaser.
-            may_hold_article = may_hold_article and tag == "form" and not names & FURNITURE_NAMES
-        elif is_block and may_hold_article and (tag == "article" or named.get("itemprop") == "articleBody"):
-            zone = ARTICLE
-        elif is_block and zone == UNMARKED and names & CONTENT_NAMES:
-            zone = CONTENT
+        marks = is_block and (named or tag in FURNITURE_TAGS or tag in ("article", "main"))
+        region = self.region_of(tag, named, parent.region) if marks else parent.region
         linked = "href" in named if tag == "a" else parent.linked
         block_tag = tag if is_block or tag in UNSEEN_TAGS else parent.block_tag
-        self.open.append(_Element(tag, block_tag, zone, linked, unseen, may_hold_article))
+        self.open.append(_Element(tag, block_tag, region, linked, unseen))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -389,11 +458,27 @@ class _BlockSplitter(HTMLParser):
         while still_open and self.open_tags[tag] == still_open:
             if self.open[-1].tag in BLOCK_TAGS and self.pieces:
                 self.end_block()
-            self.open_tags[self.open.pop().tag] -= 1
+            closed = self.open.pop()
+            self.open_tags[closed.tag] -= 1
+            if closed.region.furniture is not self.open[-1].region.furniture:
+                closed.region.furniture[1] = len(self.blocks)
 
 
-def _split_blocks(html: Column) -> Column:
-    @F.arrow_udf("array<struct<text: string, link_chars: int, tag: string, zone: int>>")
+def _stop_densities(texts: Sequence[str], stop_words: Collection[str]) -> list[float]:
+    """The share of stop words in each block of a page; by the page's own words if ``stop_words`` do not fit it."""
+    blocks = [WORD.findall(text.lower()) for text in texts]
+    hits = [sum(map(stop_words.__contains__, words)) for words in blocks]
+    if sum(hits) < FEW_STOP_WORDS * sum(map(len, blocks)):
+        frequent = {word for word, n in Counter(chain.from_iterable(blocks)).most_common(OWN_STOP_WORDS) if n > 1}
+        hits = [sum(len(word) <= SHORT_WORD or word in frequent for word in words) for words in blocks]
+    return [found / max(len(words), 1) for found, words in zip(hits, blocks)]
+
+
+def _split_blocks(html: Column, stop_words: Collection[str]) -> Column:
+    returns = ArrayType(DataType.fromDDL(BLOCK))
+    blocks_type, stop_words = to_arrow_type(returns), frozenset(stop_words)
+
+    @F.arrow_udf(returns)
     def split(pages: pa.Array) -> pa.Array:
         blocks = []
         for page in pages:
@@ -404,36 +489,58 @@ def _split_blocks(html: Column) -> Column:
             if not splitter.rawdata.startswith("<"):
                 splitter.close()
             splitter.end_block()
-            blocks.append(splitter.blocks)
-        return pa.array(blocks, BLOCKS)
+            densities = _stop_densities([text for text, *_ in splitter.blocks], stop_words)
+            blocks.append([(*block[:3], density, *block[3]) for block, density in zip(splitter.blocks, densities)])
+        return pa.array(blocks, blocks_type)
 
     return split(F.make_valid_utf8(html))
 
 
-def _first_pass(block: Column, stop_words: Collection[str]) -> Column:
+def _first_pass(block: Column) -> Column:
     """A block's label by its own features: G(ood) or B(ad), or undecided as N(ear good), H(eading) or S(hort)."""
-    text, tag, zone = block.getField("text"), block.getField("tag"), block.getField("zone")
-    length, marked = F.length(text), zone > UNMARKED
-    words = F.split(F.lower(text), "[ ,.;:!?'’]+")
-    stop_density = F.size(F.filter(words, lambda word: word.isin(*sorted(stop_words)))) / (
-        length - F.length(F.replace(text, F.lit(" "))) + 1
-    )
-    # The label by few, some and many stop words. Inside marked content, code, tables and names need not have any.
-    by_density = F.when(marked, "NNG").when(length > LONG_BLOCK, "BNG").otherwise("BNN")
-    grade = F.width_bucket(stop_density, F.lit(FEW_STOP_WORDS), F.lit(MANY_STOP_WORDS), 1).cast("int")
-    # An article's own paragraphs and headings may link freely. One that is little else stays if the article goes on.
-    link_density, running_text = block.getField("link_chars") / length, marked & tag.rlike(r"^(p|h\d)$")
+    length, stop_density = F.length(block.text), block.stop_density
+    marked, paragraph = (block.zone > UNMARKED) & ~block.doubted, block.tag.isin("p", "pre", "blockquote")
+    heading = block.tag.isin("h1", "h2", "h3", "h4", "h5", "h6")
+    is_sentence = F.right(block.text, F.lit(1)).isin(*".!?…。")
+    # An article's own text may link freely. A block that is nothing but links stays if the article goes on.
+    listed = (block.zone == ARTICLE) & block.tag.isin("li", "dd", "dt", "td", "th", "figcaption")
+    link_density, running_text = block.link_chars / length, marked & (paragraph | heading | listed)
     return (
-        F.when((zone == FURNITURE) | ((link_density > MANY_LINKS) & ~running_text), "B")
-        .when(link_density > MOSTLY_LINKS, "H")
-        .when(~marked & text.contains("©"), "B")
-        .when(length >= SHORT_BLOCK, by_density.substr(grade + 1, F.lit(1)))
-        .when(marked | tag.isin("p", "pre", "blockquote"), "N")
-        .when(tag.rlike(r"^h\d$"), "H")
-        .otherwise("S")
+        F.when((link_density > MANY_LINKS) & ~running_text, "B")
+        .when(link_density > ONLY_LINKS, "H")
+        .when(~marked & block.text.contains("©"), "B")
+        .when(length < SHORT_BLOCK, F.when(marked | paragraph, "N").when(heading, "H").otherwise("S"))
+        .when((stop_density >= MANY_STOP_WORDS) & (marked | (length > LONG_BLOCK)), "G")
+        # Code, tables and names have no stop words, so only text that nothing else speaks for needs some.
+        .when((stop_density >= FEW_STOP_WORDS) | marked | paragraph | is_sentence, "N")
+        .otherwise("B")
     )
 
 
+def _main_block(blocks: Column) -> Column:
+    """The place of the first block of the region whose prose, times its odds, is longest; null if none has any."""
+
+    def weighed(block: Column, place: Column) -> Column:
+        share = F.when(block.label == "G", 1.0).when(block.tag.startswith("h"), 0.01).otherwise(0.5)
+        prose = F.length(block.text) * share * block.odds * F.lit(list(ZONE_ODDS))[block.zone]
+        handicap = (block.declared.cast("double") * OVERRULING_PROSE).alias("handicap")
+        entry = F.struct(block.region.alias("region"), place.alias("place"), prose.alias("prose"), handicap)
+        return F.when(block.label.isin("G", "N"), entry)
+
+    def standing(weight: Column, place: Column) -> Column:
+        return F.struct(weight.alias("weight"), place.alias("place"))
+
+    def add(so_far: Column, entry: Column) -> Column:
+        same = so_far.region == entry.region
+        weight = F.when(same, so_far.own.weight).otherwise(-entry.handicap) + entry.prose
+        own = standing(weight, F.when(same, so_far.own.place).otherwise(entry.place))
+        return F.struct(entry.region.alias("region"), own.alias("own"), F.greatest(own, so_far.best).alias("best"))
+
+    none = standing(F.lit(0.0), F.lit(None).cast("int"))
+    nothing = F.struct(F.lit(-1).alias("region"), none.alias("own"), none.alias("best"))
+    return F.aggregate(F.sort_array(F.array_compact(F.transform(blocks, weighed))), nothing, add).best.place
+
+
 def _second_pass(labels: Column) -> Column:
     """Decide a page's string of first-pass labels: each undecided run inherits from the decided blocks around it.
 
@@ -459,39 +566,37 @@ def _second_pass(labels: Column) -> Column:
 def extract_main_text(pages: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Replace ``html`` with ``text``: the page's good blocks in order, one per line. Rows stay as they are.
 
-    Python only cuts the page into blocks, decoding references and collapsing white space. The first pass labels each
-    block by its length, stop-word density and link density, and the second lets undecided blocks inherit from their
-    nearest decided neighbours (Pomikalek, 2011). Markup informs the first pass: furniture such as ``<nav>`` or
-    ``class="comments"`` is bad, and so is whatever lies outside marked content that holds a fair part of the prose.
-    On a page without a good block the near-good ones count as good, so that a short article is not lost.
+    Python only cuts the page into blocks and measures them, decoding references and collapsing white space. The first
+    pass labels each block by its length, stop-word density and link density, and the second lets undecided blocks
+    inherit from their nearest decided neighbours (Pomikalek, 2011). On a page without a good block the near-good ones
+    count as good, so that a short article is not lost.
 
-    Null or empty HTML, or a page without an article, gives an empty text. Unclosed and stray tags are tolerated. An
-    earlier column ``text`` is replaced.
+    Comments and notices are prose too, so markup is weighed in between, as evidence and never as a veto. The region
+    in which the first pass found the most prose for its odds is the article, whatever the elements around it are
+    called. Furniture that does not enclose it is bad, and so is what lies outside its zone.
+
+    Null or empty HTML, or a page without an article, gives an empty text, and an empty table stays empty. Unclosed and
+    stray tags are tolerated. An earlier column ``text`` is replaced.
     """
     others = [f"`{name}`" for name in pages.drop("html", "text").columns]
     blocks, labels = F.col("blocks"), F.col("labels")
 
-    def with_label(block: Column) -> Column:
-        return block.withField("label", _first_pass(block, stop_words))
-
-    def holds_the_prose(zone: int) -> Column:
-        def weigh(balance: Column, block: Column) -> Column:
-            inside, label, length = block.zone >= zone, block.label, F.length(block.text).cast("bigint")
-            return balance + F.when(inside & (label != "B"), 10 * length).when(label == "G", -length).otherwise(0)
-
-        return F.aggregate(blocks, F.lit(0).cast("bigint"), weigh) > 0
-
-    def label_in_zone(block: Column, least_zone: Column) -> Column:
-        return F.when(block.zone >= least_zone, block.label).otherwise("B")
+    def beside(block: Column, main: Column) -> Column:
+        is_furniture = ~((block.furniture[0] <= main.place) & (main.place < block.furniture[1]))
+        label = F.when(~is_furniture & (block.zone >= main.zone), block.label).otherwise("B")
+        # An advert between two paragraphs is cut out, so that they remain each other's neighbours.
+        return F.when(~is_furniture | (block.zone < ARTICLE), F.struct(block.text.alias("text"), label.alias("label")))
 
-    least_zone = F.when(holds_the_prose(ARTICLE), ARTICLE).when(holds_the_prose(CONTENT), CONTENT).otherwise(UNMARKED)
-    first_labels = F.zip_with(blocks, F.array_repeat(least_zone, F.size(blocks)), label_in_zone)
+    main = F.transform(
+        F.array(_main_block(blocks)), lambda place: F.struct(place.alias("place"), blocks[place].zone.alias("zone"))
+    )[0]
     final_labels = F.split(_second_pass(labels), "")
     good_texts = F.zip_with(blocks, final_labels, lambda block, label: F.when(label == "G", block.text))
     return (
-        pages.select(F.struct(*others).alias("row"), _split_blocks(F.col("html")).alias("blocks"))
-        .withColumn("blocks", F.transform(blocks, with_label))
-        .withColumn("labels", F.array_join(first_labels, ""))
+        pages.select(F.struct(*others).alias("row"), _split_blocks(F.col("html"), stop_words).alias("blocks"))
+        .withColumn("blocks", F.transform(blocks, lambda block: block.withField("label", _first_pass(block))))
+        .withColumn("blocks", F.array_compact(F.zip_with(blocks, F.array_repeat(main, F.size(blocks)), beside)))
+        .withColumn("labels", F.array_join("blocks.label", ""))
         .withColumn("labels", F.when(labels.contains("G"), labels).otherwise(F.translate(labels, "N", "G")))
         .select("row.*", F.array_join(good_texts, "\n").alias("text"))
     )
@@ -502,7 +607,7 @@ def extract_articles(spark: SparkSession, data_dir: str, output_dir: str | None
 
     With an output folder, the texts are stored there as ``articles``.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
     articles = extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
     if output_dir:

@@ -9,9 +9,11 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from foldwright.llm import web
+from tests.support import local_frame
 
 RECORDS = (
     "record_id string, warc_type string, target_uri string, warc_date timestamp, profile string, truncated boolean, "
@@ -108,6 +110,49 @@ def test_a_url_that_spans_many_tasks_resolves_as_a_plain_search_does(spark):
     assert web.resolve_revisits(records.limit(0)).collect() == []
 
 
+def test_only_named_payloads_move_and_a_very_long_one_arrives_whole(spark):
+    number, payload = F.col("id"), F.repeat(F.lit("long "), F.when(F.col("id") == 0, 4_000_000).otherwise(1))
+    crawl = spark.range(5_001).select(
+        number.cast("string").alias("record_id"),
+        F.when(number < 5_000, "response").otherwise("revisit").alias("warc_type"),
+        F.concat(F.lit("http://example.com/"), (number % 5_000).cast("string")).alias("target_uri"),
+        F.timestamp_seconds(number).alias("warc_date"),
+        F.lit(NOT_MODIFIED).alias("profile"),
+        F.lit(False).alias("truncated"),
+        F.lit(200).alias("status"),
+        F.lit(None).cast("array<struct<name: string, value: string>>").alias("headers"),
+        payload.cast("binary").alias("payload"),
+    )
+    assert web.resolve_revisits(crawl).select("refers_to", F.length("payload")).collect() == [("0", 20_000_000)]
+    named = spark.range(0, 100_000, 50)
+    assert sorted(web._possibly_named(spark.range(100_000), number, named).collect()) == sorted(named.collect())
+
+
+def test_the_first_pass_follows_its_rules_on_both_sides_of_every_threshold(spark):
+    def label(text, tag, link_chars, stop_density, zone, doubted):
+        marked, links = zone > 0 and not doubted, link_chars / len(text)
+        if links > 0.4 and not (marked and (tag in ("p", "h2") or (tag, zone) == ("li", 2))):
+            return "B"
+        if links > 0.97:
+            return "H"
+        if "©" in text and not marked:
+            return "B"
+        if len(text) < 70:
+            return "N" if marked or tag == "p" else "H" if tag == "h2" else "S"
+        if stop_density >= 0.16 and (marked or len(text) > 200):
+            return "G"
+        return "N" if stop_density >= 0.08 or marked or tag == "p" or text.endswith(".") else "B"
+
+    texts = [sign * length for sign in "x©." for length in (69, 70, 200, 201)]
+    tags, link_shares, densities = ("div", "p", "h2", "li"), (0, 0.4, 0.42, 0.96, 1), (0.07, 0.08, 0.15, 0.16)
+    cases = itertools.product(texts, tags, link_shares, densities, range(3), (False, True))
+    rows = [(text, tag, int(links * len(text)), *rest) for text, tag, links, *rest in cases]
+    schema = "text string, tag string, link_chars int, stop_density double, zone int, doubted boolean"
+    blocks = local_frame(spark, rows, schema)
+    labels = blocks.select(F.struct("*").alias("block")).select(web._first_pass(F.col("block"))).collect()
+    assert [own for (own,) in labels] == [label(*row) for row in rows]
+
+
 def test_undecided_blocks_inherit_from_their_nearest_decided_neighbours(spark):
     def inherit(labels, place):
         before, after = f"B{labels[:place]}", f"{labels[place + 1 :]}B"
@@ -175,3 +220,51 @@ def test_wrappers_of_the_whole_page_do_not_hide_its_article(spark):
     }
     frame = spark.createDataFrame([(page, page) for page in pages], "page string, html string")
     assert dict(web.extract_main_text(frame).collect()) == pages
+
+
+def test_prose_overrules_the_names_around_it(spark):
+    prose, body, other = PROSE.strip(), f"<p>{PROSE}</p>", f"<p>Not this: {PROSE}</p>"
+    russian = "Вчера вечером жители города собрались на площади, чтобы обсудить строительство моста и новой школы."
+    japanese = "昨日の夕方、町の人々は広場に集まり、新しい橋と学校の建設について話し合いました。" * 2
+    pages = {
+        f'<div class="page right-sidebar"><article>{body}</article><div class="sidebar">{other}</div></div>': prose,
+        f'<div>{other}</div><div class="site sticky-header"><article>{body}</article></div><footer>{other}': prose,
+        f'<div class="page sidebar no-ads"><div>{body}</div></div><footer>{other}</footer>': prose,
+        f'<article class="post topic-social-media">{body}</article><aside>{other}</aside>': prose,
+        f'<form><div class="menu">{other}</div><div id="content">{body}</div></form>': prose,
+        f"<header>Never closed<article>{body * 3}</article>": "\n".join([prose] * 3),
+        f'<div><a href="/">Главная</a></div><div><p>{russian}</p></div>': russian,
+        f'<div>{russian}</div><div><a href="/">Главная</a></div>': russian,
+        f"<div>{japanese}</div>": japanese,
+        f'<article>{body}<h2 id="side-effects">Side effects</h2>{body}<section id="related-work"><h2>Related work</h2>'
+        f"{body}</section></article>": f"{prose}\nSide effects\n{prose}\nRelated work\n{prose}",
+        f'<article>{body}<ul><li><a href="/x">The whole yearly report</a> (pdf)</ul></article>': (
+            f"{prose}\nThe whole yearly report (pdf)"
+        ),
+        f'<article>{body}<div class="related-posts"><h3>More</h3><ul><li><a href="/x">Another</a> 3</ul></div>': prose,
+        f"<article>{body}<article>{other * 9}</article><article>{other}</article></article>": prose,
+        f"<article><h1>Title</h1><article>{body}</article></article>": f"Title\n{prose}",
+        f'<div>{body}</div><div class="comment-list">{other * 20}</div>': prose,
+    }
+    frame = spark.createDataFrame([(page, page) for page in pages], "page string, html string")
+    assert dict(web.extract_main_text(frame).collect()) == pages
+
+
+@pytest.mark.parametrize("tags, least", [("nav|article|footer", 0.98), ("nav|article|footer|ul|li|h1|p", 0.95)])
+def test_the_rules_alone_keep_the_sample_articles(spark, small, record_property, tags, least):
+    pages = spark.read.parquet(f"{small}/pages.parquet")
+    bare = F.regexp_replace(F.regexp_replace("html", ' class="[^"]*"', ""), f"<(/?)(?:{tags})>", "<$1div>")
+    found, expected = (
+        Counter((row.page_id, line) for row in web.extract_main_text(own).collect() for line in row.text.split("\n"))
+        for own in (pages.withColumn("html", bare), pages)
+    )
+    shared, kept, wanted = (sum(len(line) for _, line in own.elements()) for own in (found & expected, found, expected))
+    record_property("shares", (shared / wanted, shared / kept))
+    assert shared >= least * wanted and shared >= 0.98 * kept
+
+
+def test_stop_words_tell_prose_from_a_list_of_keywords(spark):
+    keywords = "cheap watches pills casino bonus " * 9
+    frame = spark.createDataFrame([(f"<div>{PROSE}</div><div>{keywords}</div>",)], "html string")
+    assert web.extract_main_text(frame).first().text == PROSE.strip()
+    assert web.extract_main_text(frame, stop_words={"cheap", "bonus"}).first().text == keywords.strip()
