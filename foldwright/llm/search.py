@@ -1,30 +1,41 @@
 """Exact top-k inner-product search over an impact-ordered index.
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size. Each shard is indexed once. Every
-pair of a shard and a block is then a unit of work of its own, which returns at most k rows per query.
+The vectors are cut into shards of bounded size, the longest first, and each shard is indexed once. The index then
+stays where it is stored: the queries come to it in packed blocks of bounded size. The first few shards give every
+query a k-th score to beat, and with that the others are skipped whole or read only as far as a proof requires.
 """
 
 import math
+from collections.abc import Iterator
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwright.sources.storage import new_run_folder
+from foldwright.operators.ordering import running_totals
+from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 # Impacts run from 1 to this. Components nearer to 0 than half a step get no posting.
 MAX_IMPACT = 31
-# A query stops reading postings once the bounds rule out all but this many vectors per place of the result.
+# A query reads its segments in this many instalments, and after each tries to prove that it may stop.
+INSTALMENTS = 6
+# It stops once the bounds rule out all but this many vectors per place of the result.
 POSSIBLE_PER_PLACE = 8
-# Queries that share one table of accumulators.
-QUERIES_PER_PASS = 256
+# One shard in so many is searched before the others, to give them a score to beat.
+SHARDS_PER_SEED = 16
+BLOCK_COMPONENTS = 2**21
 LONG_MAX = 2**63 - 1
+# Bounds are computed in doubles, and widened by this share of the greatest possible score.
+SLACK = 1e-9
 
 INDEX_SCHEMA = (
-    "shard int, vec_ids array<bigint>, vectors array<array<bigint>>, step double, "
+    "shard int, vec_ids array<bigint>, vectors array<array<bigint>>, step double, longest double, "
     "segments array<struct<impact: int, dimension: int, sign: int>>, postings array<array<int>>"
 )
+FOUND = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 TOP_INNER_PRODUCTS = """
     WITH usable AS (
@@ -46,7 +57,8 @@ def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, whose components are floor(scale * x) of those of ``embedding``.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no part. Repeated rows
-    count once, and of several vectors under one id the greatest is kept. Other columns are ignored.
+    count once, and of several vectors under one id the greatest is kept. Other columns are ignored. An empty table
+    gives no rows, here and in the search.
     """
 
     def finite(component: Column) -> Column:
@@ -69,10 +81,11 @@ def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 4_096) -> DataFrame:
-    """One row per shard of about ``shard_rows`` of the ``integer_vectors``, holding the vectors and their postings.
+    """One row per shard of at most ``shard_rows`` of the ``integer_vectors``, holding the vectors and their postings.
 
     A component's impact is its size in steps of the shard's largest. A segment lists the vectors that have one impact
-    and sign in one dimension, and the segments are stored by descending impact.
+    and sign in one dimension, and the segments are stored by descending impact. ``longest`` is the shard's greatest
+    norm, which falls from each shard to the next.
     """
 
     def index_shard(key: tuple, rows: pa.Table) -> pa.Table:
@@ -94,101 +107,133 @@ def build_index(vectors: DataFrame, shard_rows: int = 4_096) -> DataFrame:
             "postings": pa.ListArray.from_arrays(np.append(starts, len(member)), member.astype(np.int32)),
         }
         cells = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "step": [step], **cells})
+        figures = {"step": [step], "longest": [np.linalg.norm(matrix, axis=1).max()]}
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), **figures, **cells})
 
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    sharded = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), "vec_id", "vector")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, component: total + component.cast("double") * component)
+    ranked = running_totals(vectors.select("vec_id", "vector", squares.alias("squares")), [F.desc("squares"), "vec_id"])
+    sharded = ranked.select(F.floor(F.col("rows_before") / shard_rows).cast("int").alias("shard"), "vec_id", "vector")
     return sharded.groupBy("shard").applyInArrow(index_shard, INDEX_SCHEMA)
 
 
-def _possible_members(shard: pa.Table, matrix: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query, the rows of the shard that its postings cannot rule out of the top ``k``.
-
-    Segments are added to the accumulators by descending impact. What is still unread of a vector, rounding included,
-    can change its score by at most the product of its norm and the query's. A vector whose upper bound lies below
-    the k-th lower bound is thus proven out. That is tested whenever the impact has halved, and a query stops as soon
-    as few vectors are left, or else at the end of the postings with however many remain.
-    """
-    impacts, dimensions, signs = (field.to_numpy() for field in shard["segments"][0].values.flatten())
-    postings = shard["postings"][0].values
-    members, offsets = postings.values.to_numpy().astype(np.intp), postings.offsets.to_numpy()
-    values = impacts * signs * shard["step"][0].as_py()
-
-    unread = matrix.astype(np.float64)
-    rounding = 1e-9 * np.linalg.norm(unread, axis=1)
-    active, weights = np.arange(len(queries)), queries.T.astype(np.float64, order="C")
-    scores = np.zeros((len(matrix), len(queries)))
-    possible, first = [None] * len(queries), 0
-    for halvings in range(1, MAX_IMPACT.bit_length() + 1):
-        last = np.count_nonzero(impacts > MAX_IMPACT >> halvings)
-        for segment in range(first, last):
-            rows = members[offsets[segment] : offsets[segment + 1]]
-            scores[rows] += values[segment] * weights[dimensions[segment]]
-            unread[rows, dimensions[segment]] -= values[segment]
-        first = last
-
-        slack = np.outer(np.linalg.norm(unread, axis=1) + rounding, np.linalg.norm(weights, axis=0))
-        place = max(0, len(matrix) - k)
-        entry_score = np.partition(np.ascontiguousarray((scores - slack).T), place)[:, place]
-        still_in = scores + slack >= entry_score
-        done = (still_in.sum(axis=0) <= POSSIBLE_PER_PLACE * k) | (last == len(impacts))
-        for query, column in zip(active[done], still_in.T[done]):
-            possible[query] = np.flatnonzero(column)
-        if done.all():
-            break
-        active, weights, scores = active[~done], weights.compress(~done, axis=1), scores.compress(~done, axis=1)
-    return possible
-
-
-def search_index(index: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 8_192) -> DataFrame:
+class Shard:
+    """One row of the index, opened for searching. ``postings_read`` counts the work of all its queries."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self.vec_ids, self.matrix = row["vec_ids"][0].values.to_numpy(), _matrix(row["vectors"][0].values)
+        self.step, self.longest = row["step"][0].as_py(), row["longest"][0].as_py()
+        impacts, self.dimensions, signs = (field.to_numpy() for field in row["segments"][0].values.flatten())
+        self.values = impacts * signs * self.step
+        postings = row["postings"][0].values
+        self.members, self.offsets = postings.values.to_numpy(), postings.offsets.to_numpy()
+        self.postings_read = 0
+
+    @cached_property
+    def rounding(self) -> np.ndarray:
+        """Per vector, the norm of what its impacts leave out."""
+        left_out = self.matrix - np.rint(self.matrix / self.step) * self.step
+        return np.linalg.norm(left_out, axis=1) + SLACK * self.longest
+
+    def exact_scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        kind = object if self.longest * np.linalg.norm(query) > LONG_MAX / 2 else np.int64
+        return (self.matrix[rows].astype(kind) @ query.astype(kind)).clip(-LONG_MAX, LONG_MAX).astype(np.int64)
+
+    def possible_members(self, query: np.ndarray, k: int, floor: float) -> np.ndarray:
+        """The rows that may be among the shard's best ``k`` and also score ``floor`` or more.
+
+        Segments are added to the accumulators by descending size of impact times query weight. A vector has one
+        posting per dimension at most, so each dimension in which it has not been met can add no more than the
+        greatest unread contribution there. A vector is proven out when even that leaves it below the floor. The floor
+        rises whenever the exact scores of the ``k`` leading vectors allow.
+        """
+        size, width = self.matrix.shape
+        gains = self.values * query[self.dimensions]
+        order = np.argsort(-np.abs(gains))[: np.count_nonzero(gains)]
+        gains, dimensions, lengths = gains[order], self.dimensions[order], np.diff(self.offsets)[order]
+        before = np.cumsum(lengths) - lengths
+        cuts = np.searchsorted(before, np.linspace(0, lengths.sum(), INSTALMENTS + 1)).tolist()
+
+        scores, unmet = np.linalg.norm(query) * self.rounding, np.full(size, width)
+        for first, last in zip(cuts, cuts[1:]):
+            own = lengths[first:last]
+            places = np.repeat(self.offsets[order[first:last]] - (np.cumsum(own) - own), own)
+            rows = self.members[places + np.arange(len(places))].astype(np.intp)
+            scores += np.bincount(rows, np.repeat(gains[first:last], own), size)
+            unmet -= np.bincount(rows, minlength=size)
+            self.postings_read += len(rows)
+
+            unread = np.zeros(width)
+            np.maximum.at(unread, dimensions[last:], gains[last:])
+            ceiling = np.maximum(scores + np.append(0, np.cumsum(np.sort(unread)[::-1]))[unmet], -LONG_MAX)
+            if np.count_nonzero(scores > floor) >= k:
+                floor = max(floor, self.exact_scores(query, np.argpartition(scores, -k)[-k:]).min())
+            possible = np.flatnonzero(ceiling >= floor)
+            if len(possible) <= POSSIBLE_PER_PLACE * k:
+                break
+        return possible
+
+
+def _search_shards(index: DataFrame, block: Broadcast, floors: np.ndarray, k: int) -> DataFrame:
+    """Per task and query of the ``block``, the best ``k`` matches in the task's shards that reach the query's floor."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, vectors = block.value["vec_id"].to_pylist(), block.value["vector"].combine_chunks()
+        to_beat, best = floors.copy(), [[] for _ in query_ids]
+        for shard in (Shard(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+            asked = _matrix(vectors, shard.matrix.shape[1])
+            in_reach = np.linalg.norm(asked, axis=1) * shard.longest * (1 + SLACK) >= to_beat
+            for place in np.flatnonzero(in_reach):
+                # One place more, since the query's own vector may take one.
+                rows = shard.possible_members(asked[place], k + 1, to_beat[place])
+                rows = rows[shard.vec_ids[rows] != query_ids[place]]
+                losses = -shard.exact_scores(asked[place], rows)
+                top = np.argsort(losses, kind="stable")[:k]
+                best[place] = sorted([*best[place], *zip(losses[top].tolist(), shard.vec_ids[rows[top]].tolist())])[:k]
+                if len(best[place]) == k:
+                    to_beat[place] = max(to_beat[place], -best[place][-1][0])
+        found = [(query_id, vec_id, -loss) for query_id, own in zip(query_ids, best) for loss, vec_id in own]
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), FOUND)
+
+    return index.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+
+
+def _top(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def search_index(index: DataFrame, queries: DataFrame, k: int = 5, block_size: int = BLOCK_COMPONENTS) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``queries`` are ``integer_vectors`` too, and none finds the vector with its own id. Ties go to the smaller id.
-    Components that a shorter vector lacks count as 0, and a score beyond 64 bits is held at the nearest that fits.
+    ``index`` should be stored, since it is scanned once per block of about ``block_size`` query components; only such
+    a block is broadcast at a time. ``queries`` are ``integer_vectors`` too, and none finds the vector with its own
+    id. Ties go to the smaller id. Components that a shorter vector lacks count as 0, and a score beyond 64 bits is
+    held at the nearest that fits.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    found_schema = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if shard.num_rows == 0 or block.num_rows == 0:
-            return found_schema.empty_table()
-        vec_ids, matrix = shard["vec_ids"][0].values.to_numpy(), _matrix(shard["vectors"][0].values)
-        query_ids, asked = block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks(), matrix.shape[1])
-        # One place more, since the query's own vector may take one.
-        possible = [
-            rows
-            for start in range(0, len(asked), QUERIES_PER_PASS)
-            for rows in _possible_members(shard, matrix, asked[start : start + QUERIES_PER_PASS], k + 1)
-        ]
-        if np.linalg.norm(matrix, axis=1).max() * np.linalg.norm(asked, axis=1).max() > LONG_MAX / 2:
-            matrix, asked = matrix.astype(object), asked.astype(object)
-
-        found = []
-        for query_id, query, rows in zip(query_ids, asked, possible):
-            rows = rows[vec_ids[rows] != query_id]
-            exact = (matrix[rows] @ query).clip(-LONG_MAX, LONG_MAX).astype(np.int64)
-            best = np.argsort(-exact, kind="stable")[:k]
-            found.append([np.full(len(best), query_id), vec_ids[rows[best]], exact[best]])
-        return pa.table(list(np.hstack(found)), schema=found_schema)
-
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    shard_per_block = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    block_per_shard = queries.select(
-        F.explode(F.sequence(F.lit(0), F.lit(last_shard))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-        "vec_id",
-        "vector",
-    )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        shard_per_block.groupBy("shard", "block")
-        .cogroup(block_per_shard.groupBy("shard", "block"))
-        .applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    ensure_checkpoint_dir(index.sparkSession)
+    queries = queries.select("vec_id", "vector").checkpoint()
+    blocks = math.ceil((queries.agg(F.sum(F.size("vector") + k)).first()[0] or 0) / block_size)
+    seeding = F.col("shard") <= (index.agg(F.max("shard")).first()[0] or 0) // SHARDS_PER_SEED
+
+    results = [_top(queries.limit(0).select(*(F.col("vec_id").alias(name) for name in FOUND.names)), k)]
+    for number in range(blocks):
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
+        if asked.num_rows == 0:
+            continue
+        block = index.sparkSession.sparkContext.broadcast(asked)
+        seeded = _top(_search_shards(index.where(seeding), block, np.full(len(asked), -math.inf), k), k).checkpoint()
+        kth_score = dict(seeded.where(F.col("rank") == k).select("query_id", "score").collect())
+        floors = np.array([kth_score.get(query_id, -math.inf) for query_id in asked["vec_id"].to_pylist()], float)
+
+        # No query can reach its floor in a shard whose vectors are all shorter than this, so the scan skips those.
+        norms = np.linalg.norm(_matrix(asked["vector"].combine_chunks()), axis=1)
+        long_enough = F.col("longest") >= float((floors / np.maximum(norms, 1)).min() * (1 - SLACK))
+        others = _search_shards(index.where(~seeding & long_enough), block, floors, k)
+        results.append(_top(others.unionByName(seeded.drop("rank")), k).checkpoint())
+        block.destroy()
+    return reduce(DataFrame.union, results)
 
 
 def top_inner_products(

@@ -37,19 +37,43 @@ def test_many_shards_and_blocks_equal_scoring_all_pairs(spark, k):
 
     vectors = search.integer_vectors(spark.createDataFrame(rows + odd, EMBEDDINGS))
     queries = vectors.where(vectors.vec_id.isin(asked) | (vectors.vec_id >= 1_000))
-    found = search.search_index(search.build_index(vectors, shard_rows=150), queries, k, block_rows=10)
+    found = search.search_index(search.build_index(vectors, shard_rows=150).checkpoint(), queries, k, 10 * (12 + k))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-def test_the_bounds_rule_out_most_vectors_but_never_a_member(spark):
-    matrix = np.random.default_rng(1).normal(0, 32, (3_000, 64)).astype(np.int64)
+def indexed(spark, matrix, shard_rows):
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, vector array<long>")
-    shard = search.build_index(vectors).toArrow()
-    impacts = [segment["impact"] for segment in shard["segments"][0].as_py()]
+    return vectors, search.build_index(vectors, shard_rows)
+
+
+def test_the_bounds_stop_a_query_early_and_rule_out_most_vectors_but_never_a_member(spark):
+    matrix = np.random.default_rng(1).normal(0, 32, (3_000, 64)).astype(np.int64)
+    (row,) = indexed(spark, matrix, 4_096)[1].toArrow().to_batches()
+    impacts = [segment["impact"] for segment in row["segments"][0].as_py()]
     assert impacts == sorted(impacts, reverse=True)
-    for query, possible in zip(matrix[:50], search._possible_members(shard, matrix, matrix[:50], 5)):
+    shard = search.Shard(row)
+    for query in matrix[:50]:
+        possible = shard.possible_members(query, 5, -math.inf)
         assert set(np.argsort(-(matrix @ query))[:5]) <= set(possible)
         assert len(possible) < 150
+    assert shard.postings_read < 0.9 * 50 * len(shard.members)
+
+
+def test_shards_of_short_vectors_are_never_opened(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    matrix = (rng.normal(0, 32, (4_000, 8)) * rng.lognormal(0, 1, (4_000, 1))).astype(np.int64)
+    vectors, index = indexed(spark, matrix, 100)
+    opened, search_shards = [], search._search_shards
+
+    def counted(shards, *arguments):
+        opened.append(shards.count())
+        return search_shards(shards, *arguments)
+
+    monkeypatch.setattr(search, "_search_shards", counted)
+    found = search.search_index(index.checkpoint(), vectors.where("vec_id < 30"), k=3).collect()
+    scores = matrix[:30] @ matrix.T - np.eye(30, 4_000, dtype=np.int64) * 2**60
+    assert [row.vec_id for row in sorted(found)] == np.argsort(-scores, kind="stable")[:, :3].ravel().tolist()
+    assert sum(opened) <= 8
 
 
 def test_tables_with_no_other_vector_give_no_rows(spark):
