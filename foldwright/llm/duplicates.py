@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from foldwright.llm import TEXT_BATCH_BYTES
+from foldwright.llm import prefer_small_batches
 from foldwright.operators.components import connect_to_smallest
 from foldwright.operators.joins import skew_safe_join
 from foldwright.sources.storage import ensure_checkpoint_dir, new_run_folder
@@ -252,7 +252,8 @@ def near_duplicate_groups(
     There is one row per row of ``docs``, of which only ``doc_id`` and ``text`` are read: ``doc_id``, ``fingerprint``,
     ``component_id`` (the group's smallest id), ``group_size``, ``group_key`` (its smallest fingerprint) and
     ``text_hash``. Null and empty texts have fingerprint 0 and link like any other. Repeated rows are copies. A row
-    without an id is grouped by its text too; ``component_id`` is null only if no row of the group has an id.
+    without an id is grouped by its text too; ``component_id`` is null only if no row of the group has an id. An
+    empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(
@@ -276,8 +277,18 @@ def near_duplicate_groups(
     )
 
 
+def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    """The ``key``, which must cover the text, and the whole ``row`` whose other columns come first as JSON."""
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    keyed = keyed.withColumn("others", F.to_json(F.col("row").dropFields("text")))
+    return keyed.groupBy("key").agg(F.min_by("row", "others").alias("row"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep one row, with all its columns, of each group of ``near_duplicate_groups``: that with the smallest id."""
+    """Keep one row, with all its columns, of each group of ``near_duplicate_groups``: that with the smallest id.
+
+    Between rows that are equal in id and text, ``one_row_per_key`` decides.
+    """
     doc_id = F.col("doc_id")
     # A struct compares null as a value, so a row without an id finds itself again.
     kept = (
@@ -288,8 +299,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     )
     # Keys of the very same type, nullability included, let the join reuse the one shuffle of the texts.
     key = F.struct(doc_id, F.xxhash64("text")).cast(kept.schema["key"].dataType)
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(kept, "key").select("row.*")
+    return one_row_per_key(docs, key).join(kept, "key").select("row.*")
 
 
 def group_near_duplicates(
@@ -299,7 +309,7 @@ def group_near_duplicates(
 
     With an output folder, they are stored there as ``groups``.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     groups = near_duplicate_groups(documents, shingle_words, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group_size"
@@ -344,7 +354,8 @@ def order_minhash(text: Column, k: int = 8, tuple_size: int = 2, hashes: int = 6
     texts agree in a place only if they share those k-mers in that order, so moving passages lowers the likeness as
     edits do, which plain MinHash would not notice.
 
-    A text shorter than ``k`` is one k-mer, and a null text is empty. Bytes that are not UTF-8 count as U+FFFD.
+    A text shorter than ``k`` is one k-mer, and a null text is empty. Bytes that are not UTF-8 count as U+FFFD. Being
+    a column, it gives no rows on an empty table.
     """
     if min(k, tuple_size, hashes) < 1:
         raise ValueError("k, tuple_size and hashes must be positive")
@@ -387,7 +398,7 @@ def fingerprint_documents(
 
     With an output folder, they are stored there as ``signatures``.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     signatures = documents.select("doc_id", order_minhash(F.col("text"), k, tuple_size, hashes).alias("fingerprint"))
     if output_dir:

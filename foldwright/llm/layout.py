@@ -12,11 +12,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldwright.llm.duplicates import one_row_per_key
 from foldwright.operators.joins import fits_broadcast, skew_safe_join
 from foldwright.operators.ordering import running_totals
-from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, new_run_folder
+from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, latest_run, new_run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"
+
+# The columns by which the rows of a mix are put back in its order.
+MIX_ORDER = ("mix_slot", "mix_offset")
 
 # Weights are counted in millionths. Whole numbers add up to the same however the sources are partitioned.
 WEIGHT_SCALE = 10**6
@@ -24,6 +29,7 @@ WEIGHT_SCALE = 10**6
 VIRTUAL_SLOTS = 4_096
 MAX_VIRTUAL_SLOTS = 2**18
 SLOT_MAP_ROWS = "array<struct<version: int, virtual_slot: int, shard: int, bytes: bigint, split_keys: array<bigint>>>"
+SLOT_HOMES = "virtual_slot int, shard int, digest decimal(38, 0), run string"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], volume: float, max_repeats: int) -> DataFrame:
@@ -116,7 +122,7 @@ def mix_sources(
 
     A document that the mix leaves out has one row with 0 words and no slot. That includes null and empty texts, whose
     size is 0. Null is a source and an id like any other. Rows equal in id, source and text are one document. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size, quota, start = F.col("size"), F.col("quota"), F.col("words_before")
@@ -162,20 +168,30 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in the order of their ``mix`` and once per epoch that takes them.
+    """The rows of ``docs``, with all their columns, once per epoch of the ``mix`` that takes them.
 
-    Texts stay whole: the one document in which a source's target ends counts if at least half of it is taken.
+    No file or partition keeps an order, so ``MIX_ORDER`` is added, or replaced: the slot and offset at which a copy
+    begins. The one copy in which a source's target ends is cut after the last word that the mix takes, and its
+    ``n_chars`` follows. Between rows that are equal in id, source and text, ``one_row_per_key`` decides.
     """
     # A struct compares null as a value, so rows without an id or a source find themselves again.
     copies = (
         mix.where(F.col("words") > 0)
         .groupBy(F.struct("doc_id", "source", "text_hash").alias("key"), "epoch", "size")
         .agg(F.sum("words").alias("words"), F.min("slot").alias("slot"), F.min_by("offset", "slot").alias("offset"))
-        .where(2 * F.col("words") >= F.col("size"))
     )
-    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(copies, "key").orderBy("slot", "offset").select("row.*")
+    # Keys of the very same type, nullability included, let the join reuse the one shuffle of the texts.
+    key = F.struct("doc_id", "source", F.xxhash64("text")).cast(copies.schema["key"].dataType)
+
+    words, row = F.col("words"), F.col("row")
+    taken = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(SPACED_WORD), 0), 1, words.cast("int")), "")
+    changes = {"text": F.coalesce("cut", "row.text"), **dict(zip(MIX_ORDER, map(F.col, ("slot", "offset"))))}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length("cut").cast(docs.schema["n_chars"].dataType), "row.n_chars")
+    for name, value in changes.items():
+        row = row.withField(name, value)
+    joined = one_row_per_key(docs, key).join(copies, "key").withColumn("cut", F.when(words < F.col("size"), taken))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def mix_documents(
@@ -260,20 +276,24 @@ def rebalance(
     whole slots, and readers of an earlier version are not disturbed.
 
     Equal texts share a slot, unless together they outweigh a shard. Such a group is split by ``doc_id``, and its key
-    is noted in ``split_keys``; there are fewer of them than shards. Null is a text like any other.
+    is noted in ``split_keys``. A version splits fewer groups than it has shards, and a split group stays split for as
+    long as it has any record, so that its records keep their slots. Null is a text like any other. An empty table
+    gives a map of empty slots.
     """
     if not 0 < shards <= slots <= MAX_VIRTUAL_SLOTS:
         raise ValueError(f"need 0 < shards <= slots <= {MAX_VIRTUAL_SLOTS}")
     spark = docs.sparkSession
     path = f"{new_run_folder(spark, map_dir, settings=('virtual slots', slots))}/slot_map"
-    version, owners = 1, [None] * slots
+    version, owners, split_before = 1, [None] * slots, []
     if stored := finished_tables(spark, map_dir, "slot_map"):
-        latest = sorted(spark.read.parquet(stored[-1]).select("virtual_slot", "shard", "version").collect())
+        latest = sorted(spark.read.parquet(stored[-1]).collect(), key=operator.attrgetter("virtual_slot"))
+        split_before = [key for row in latest for key in row.split_keys]
         version, owners = latest[0].version + 1, [row.shard for row in latest]
 
     records = docs.select("doc_id", F.xxhash64("text").alias("key"), _record_size().alias("size")).checkpoint()
     fair_share = (records.agg(F.sum("size")).first()[0] or 0) / shards
-    heavy = records.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair_share)
+    groups = records.groupBy("key").agg(F.sum("size").alias("bytes"))
+    heavy = groups.where((F.col("bytes") > fair_share) | F.col("key").isin(split_before))
     split_keys = sorted(row.key for row in heavy.collect())
     filled = dict(records.groupBy(_virtual_slot(F.col("key"), split_keys, slots)).agg(F.sum("size")).collect())
 
@@ -290,31 +310,64 @@ def rebalance(
 
 
 def assign_shards(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
-    """Add, or replace, ``virtual_slot`` and ``shard`` by one version of the slot map, without a shuffle.
+    """Add, or replace, ``virtual_slot``, ``group_split`` and ``shard`` by one version of the map, without a shuffle.
 
     Every row gets a shard, whether or not the map has seen it; repeated rows get the same one.
     """
     slots, split_keys = slot_map.agg(F.count("*"), F.flatten(F.collect_list("split_keys"))).first()
     if not 0 < slots <= MAX_VIRTUAL_SLOTS:
         raise ValueError(f"a slot map has between 1 and {MAX_VIRTUAL_SLOTS} rows")
-    slotted = docs.drop("shard").withColumn("virtual_slot", _virtual_slot(F.xxhash64("text"), split_keys, slots))
+    key = F.xxhash64("text")
+    placing = {"virtual_slot": _virtual_slot(key, split_keys, slots), "group_split": key.isin(split_keys)}
+    slotted = docs.drop("shard").withColumns(placing)
     return slotted.join(F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot", "left")
 
 
+def store_shards(sharded: DataFrame, output_dir: str) -> None:
+    """Store the rows of ``assign_shards``, but only those of the slots whose shard or rows differ from the last run's.
+
+    They go to ``shards``, a folder per shard with the rows in order of slot and id. ``slot_homes``, one row per slot,
+    names the run that holds each.
+    """
+    spark, run = sharded.sparkSession, new_run_folder(sharded.sparkSession, output_dir)
+    name, earlier = run.rpartition("/")[2], finished_tables(spark, output_dir, "slot_homes")[-1:]
+    homes = (
+        sharded.select("virtual_slot", "shard", F.xxhash64(F.to_json(F.struct("*"))).alias("digest"))
+        .groupBy("virtual_slot", "shard")
+        .agg(F.sum(F.col("digest").cast("decimal(38, 0)")).alias("digest"))
+        .join(spark.read.schema(SLOT_HOMES).parquet(*earlier), ["virtual_slot", "shard", "digest"], "left")
+        .fillna({"run": name})
+        .checkpoint()
+    )
+    changed = sharded.join(F.broadcast(homes.where(F.col("run") == name)), "virtual_slot", "left_semi")
+    changed.orderBy("shard", "virtual_slot", "doc_id").write.partitionBy("shard").parquet(f"{run}/shards")
+    homes.write.parquet(f"{run}/slot_homes")
+
+
+def read_shards(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows that ``store_shards`` last stored, from the runs that hold them. A filter on ``shard`` skips folders."""
+    homes = spark.read.parquet(f"{latest_run(spark, output_dir, 'slot_homes')}/slot_homes")
+    parts = []
+    for (run,) in homes.select("run").distinct().collect():
+        current = F.broadcast(homes.where(F.col("run") == run))
+        parts.append(spark.read.parquet(f"{output_dir}/{run}/shards").join(current, "virtual_slot", "left_semi"))
+    return reduce(DataFrame.unionByName, parts) if parts else homes.select("virtual_slot", "shard")
+
+
 def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 40) -> DataFrame:
     """Deal all documents into shards of nearly equal bytes, and list each one's shard and ``slot``, its place there.
 
-    With an output folder, the slot map of its last run is rebalanced, and the documents are stored as ``shards``: a
-    folder per shard, whose files hold them in the order of their places. A null text has no bytes, and so checksum 0.
+    ``group_split`` marks the equal texts that are too heavy to share a shard. With an output folder, the slot map of
+    its last run is rebalanced and ``store_shards`` writes what has changed. A null text has no bytes, and so
+    checksum 0.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     sharded = assign_shards(documents, rebalance(documents, output_dir, shards))
     if output_dir:
-        in_order = sharded.orderBy("shard", "virtual_slot", "doc_id")
-        in_order.write.partitionBy("shard").parquet(f"{new_run_folder(spark, output_dir)}/shards")
+        store_shards(sharded, output_dir)
 
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    listed = sharded.select("doc_id", _record_size().alias("size"), checksum, "shard", "virtual_slot")
+    listed = sharded.select("doc_id", _record_size().alias("size"), checksum, "shard", "virtual_slot", "group_split")
     # The row number tells repeated rows apart. The checkpoint keeps it the same on a retry.
     listed = listed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     return running_totals(listed, ["virtual_slot", "doc_id", "text_crc32", "row"], by=["shard"]).select(
@@ -326,4 +379,5 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.col("rows_before").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "group_split",
     )

@@ -1,15 +1,18 @@
 import itertools
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from foldwright.llm import layout
 from foldwright.operators import joins
 from foldwright.sources.storage import finished_tables
+from tests.support import stored
 
 
 def reshared_targets(sizes):
@@ -87,9 +90,26 @@ def test_blocks_are_full_and_the_documents_follow_them_under_any_partitioning(sp
     short_blocks.update(source for (_, source), words in filled.items() if words != 100)
     assert max(short_blocks.values()) == 1
 
-    by_id = {row.doc_id: row for row in docs.collect()}
-    whole = [piece for piece in pieces if piece.first_word == 0 and 2 * read[piece.doc_id, piece.epoch] >= piece.size]
-    assert layout.mixed_documents(docs.union(docs), mix).collect() == [by_id[piece.doc_id] for piece in whole]
+    by_id, expected = {row.doc_id: row for row in docs.collect()}, []
+    for piece in (piece for piece in pieces if piece.first_word == 0):
+        doc_id, text, *others = by_id[piece.doc_id]
+        if (words := read[doc_id, piece.epoch]) < piece.size:
+            text = text[: list(re.finditer(layout.WORD, text))[words - 1].end()]
+        expected.append((doc_id, text, *others, piece.slot, piece.offset))
+    mixed = layout.mixed_documents(docs.union(docs), mix)
+    assert sorted(mixed.collect(), key=lambda row: row[-2:]) == expected
+
+
+def test_small_sources_give_their_targets_to_the_word_in_the_mixed_texts(spark):
+    rows = [(n, " word" * (40 + n * n % 97), f"{n}.org", 0) for n in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    taken, cut = Counter(), set()
+    for row in layout.mixed_documents(docs, layout.mix_sources(docs)).collect():
+        taken[row.source] += len(row.text.split())
+        cut.add((row.text != rows[row.doc_id][1], row.n_chars == len(row.text)))
+    targets = reshared_targets({source: len(text.split()) for _, text, source, _ in rows})
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+    assert cut == {(False, False), (True, True)}
 
 
 def test_nothing_to_mix_or_shard(spark, corpus):
@@ -114,11 +134,43 @@ def test_shards_are_even_and_gapless_and_split_only_groups_that_cannot_fit(spark
     loads = [sum(row.size for row in shards[shard]) for shard in range(40)]
     assert len(shards) == 40 and max(loads) <= 1.02 * min(loads)
     assert [text for text, held in homes.items() if len(held) > 1] == ["copy " * 300]
+    assert all(row.group_split == (text_of[row.doc_id] == "copy " * 300) for row in rows)
     (folder,) = finished_tables(spark, out, "shards")
     for shard, members in shards.items():
         assert [row.slot for row in members] == list(range(len(members)))
-        stored = pq.read_table(f"{folder.removeprefix('file:')}/shard={shard}")
-        assert stored["doc_id"].to_pylist() == [row.doc_id for row in members]
+        written = pq.read_table(f"{folder.removeprefix('file:')}/shard={shard}")
+        assert written["doc_id"].to_pylist() == [row.doc_id for row in members]
+
+
+def test_shards_equal_those_of_hashing_and_dealing_the_slots_one_by_one(spark, corpus):
+    texts = {doc_id: f"{doc_id % 2_900} " * (doc_id % 2_900 % 7 + 1) for doc_id in range(3_000)}
+    slot_of = {doc_id: xxh64_intdigest(text.encode(), 42) % 4_096 for doc_id, text in texts.items()}
+    weights, loads, shard_of = [1] * 4_096, [0] * 5, {}
+    for doc_id, slot in slot_of.items():
+        weights[slot] += len(texts[doc_id]) + 16
+    for slot in sorted(range(4_096), key=lambda slot: -weights[slot]):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += weights[slot]
+
+    expected, places = [], defaultdict(itertools.count)
+    for slot, doc_id in sorted(zip(slot_of.values(), slot_of)):
+        expected.append((doc_id, slot, shard_of[slot], next(places[shard_of[slot]])))
+    found = layout.shard_documents(spark, corpus(texts.items()), shards=5)
+    assert sorted(found.select("doc_id", "virtual_slot", "shard", "slot").collect()) == sorted(expected)
+
+
+def test_a_split_group_stays_split_and_only_changed_slots_are_written_again(spark, corpus, out):
+    documents = [(n, f"text {n}") for n in range(2_000)] + [(-n, "the same again") for n in range(1, 800)]
+    first = {row.doc_id: row for row in layout.shard_documents(spark, corpus(documents), out, shards=4).collect()}
+    rows = layout.shard_documents(spark, corpus(documents[:2_500]), out, shards=4).collect()
+    assert sum(row.size for row in rows if row.doc_id < 0) < sum(row.size for row in rows) / 4
+    assert all((row.virtual_slot, row.group_split) == (first[row.doc_id].virtual_slot, row.doc_id < 0) for row in rows)
+
+    shrunk = {first[doc_id].virtual_slot for doc_id, _ in documents[2_500:]}
+    changed = {row.doc_id for row in rows if row.shard != first[row.doc_id].shard or row.virtual_slot in shrunk}
+    assert {row.doc_id for row in stored(spark, out, "shards").collect()} == changed and len(changed) < 500
+    current = layout.read_shards(spark, out).select("doc_id", "shard").collect()
+    assert sorted(current) == sorted((row.doc_id, row.shard) for row in rows)
 
 
 def test_rebalancing_stores_a_new_version_and_moves_few_records(spark, out):

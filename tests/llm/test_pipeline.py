@@ -2,21 +2,27 @@ import hashlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from foldwright.llm import layout
 from foldwright.sources.storage import finished_tables
 from tests.llm.test_duplicates import close_pairs, components, plain_simhash
+from tests.support import plan_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small, tokenizer_path, out):
-    tokens = corpus_pipeline.run(spark, small, out).collect()
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    result = corpus_pipeline.run(session, small, out)
+    tokens = result.collect()
     documents = spark.read.parquet(f"{small}/documents.parquet").collect()
     safe, distinct, mixed = (
         spark.read.parquet(*finished_tables(spark, out, name)).collect() for name, _ in corpus_pipeline.STAGES[:-1]
     )
-    assert set(mixed) <= set(distinct) < set(safe) < set(documents)
+    assert set(distinct) < set(safe) < set(documents)
 
     safe.sort()
     kept = {row.doc_id for row in safe}
@@ -27,14 +33,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small, tokenizer_pat
     groups = components(range(len(safe)), close_pairs([plain_simhash(row.text) for row in safe], 2))
     assert sorted(distinct) == [safe[first] for first in sorted(set(groups.values()))]
 
-    assert max(Counter(mixed).values()) == 2
-    assert 1.48 < sum(len(row.text.split()) for row in mixed) / sum(len(row.text.split()) for row in distinct) < 1.52
+    assert max(Counter(row.doc_id for row in mixed).values()) == 2
+    assert sum(len(row.text.split()) for row in mixed) == pytest.approx(
+        1.5 * sum(len(row.text.split()) for row in distinct), abs=10
+    )
+    whole = {row.doc_id: row for row in distinct}
+    cut = [row for row in mixed if row[:5] != whole[row.doc_id]]
+    assert len(cut) == len({row.source for row in cut})
+    assert all(whole[row.doc_id].text.startswith(row.text) for row in cut)
 
-    library, texts = Tokenizer.from_file(tokenizer_path), {row.doc_id: row.text for row in mixed}
-    assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
-    for row in tokens:
-        assert row.token_ids == library.encode(texts[row.doc_id], add_special_tokens=False).ids
-        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+    # The final table lies in several files, and its two order columns alone restore the schedule.
+    plan = layout.mix_sources(spark.read.parquet(*finished_tables(spark, out, "near_dedup"))).where("first_word = 0")
+    scheduled = [row.doc_id for row in plan.orderBy("slot", "offset").collect()]
+    tokens, mixed = (sorted(rows, key=lambda row: (row.mix_slot, row.mix_offset)) for rows in (tokens, mixed))
+    assert len(result.inputFiles()) > 1 and [row.doc_id for row in tokens] == scheduled
+    library = Tokenizer.from_file(tokenizer_path)
+    for row, copy in zip(tokens, mixed, strict=True):
+        assert row.token_ids == library.encode(copy.text, add_special_tokens=False).ids
+        assert row.decoded_sha256 == hashlib.sha256(copy.text.encode()).hexdigest()
 
 
 def test_the_stages_take_odd_rows_and_keep_clashing_columns(spark, corpus, odd_texts):
@@ -42,12 +58,25 @@ def test_the_stages_take_odd_rows_and_keep_clashing_columns(spark, corpus, odd_t
     clashing = ("row", "key", "toxic", "toxicity", "fingerprint", "component_id", "size", "slot", "token_ids")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({name: F.lit(name) for name in clashing})
     given = set(docs.collect())
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_copies):
         docs = stage(spark, docs, folder).checkpoint()
         assert set(docs.collect()) <= given
+    docs = corpus_pipeline.mix(spark, docs, folder).checkpoint()
+    # The one source's target ends inside one copy.
+    (cut,) = set(docs.drop(*layout.MIX_ORDER).collect()) - given
+    assert odd_texts[cut.doc_id].startswith(cut.text) and cut[4:] == (len(cut.text), *clashing)
     assert corpus_pipeline.tokenize(spark, docs, folder).count() == docs.count()
     assert {row.doc_id for row in docs.collect()} == {None, 3, 4, *range(6, len(odd_texts))}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.mix])
+def test_rows_that_differ_only_in_another_column_are_chosen_alike_in_any_order(spark, corpus, stage):
+    rows = [(1, "the same text", lang, "source", 13) for lang in ("fr", "de", "en")]
+    for folder in (corpus(rows), corpus(rows[::-1])):
+        kept = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        assert plan_of(kept).count("Exchange hashpartitioning(key") <= 2
+        assert {row.lang for row in kept.collect()} == {"de"}
+
+
 def test_an_empty_corpus_stays_empty(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []
