@@ -25,13 +25,14 @@ ARITY = 3
 BLOCK_HEIGHT = 7
 MAX_BLOCK_LEAVES = 2**16
 DIGEST_BYTES, DIGEST_DIGITS = 32, 64
+NODE = np.dtype((np.void, DIGEST_BYTES))
 
 # Per level from the leaf up, the digests of the siblings to the left and to the right of the path, joined.
 PROOF = "array<struct<before: string, after: string>>"
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
-    """The SHA-256 of a row. Each field is '-' if null and else its bytes with their count, so none runs into another."""
+    """The SHA-256 of a row. A field is '-' if null, else its bytes with their count, so none runs into another."""
     texts = (F.col(name).cast("string") for name in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
@@ -66,20 +67,20 @@ def veb_address(levels: int, depth: int, index: np.ndarray, arity: int) -> np.nd
 
 def build_block(leaves: bytes, height: int, arity: int) -> bytes:
     """All nodes of the subtree over the joined digests ``leaves``, with its root first. Absent nodes are zeros."""
-    nodes, digest = np.zeros(_tree_size(height + 1, arity), f"V{DIGEST_BYTES}"), f"V{DIGEST_BYTES}"
+    nodes = np.zeros(_tree_size(height + 1, arity), NODE)
     level = veb_address(height + 1, height, np.arange(len(leaves) // DIGEST_BYTES), arity)
-    nodes[level] = np.frombuffer(leaves, digest)
+    nodes[level] = np.frombuffer(leaves, NODE)
     for depth in reversed(range(height)):
         children, run = nodes[level].tobytes().hex().encode(), arity * DIGEST_DIGITS
         parents = [sha256(children[start : start + run]).digest() for start in range(0, len(children), run)]
         level = veb_address(height + 1, depth, np.arange(len(parents)), arity)
-        nodes[level] = np.frombuffer(b"".join(parents), digest)
+        nodes[level] = np.frombuffer(b"".join(parents), NODE)
     return nodes.tobytes()
 
 
 def read_siblings(block: bytes, size: int, height: int, slots: np.ndarray, arity: int) -> list[list[dict]]:
     """For each of the ``slots`` among a block's ``size`` leaves, the steps of its ``PROOF`` up to the block's root."""
-    nodes, paths = np.frombuffer(block, f"V{DIGEST_BYTES}"), [[] for _ in slots]
+    nodes, paths = np.frombuffer(block, NODE), [[] for _ in slots]
     for depth in range(height, 0, -1):
         parents, own = np.divmod(slots, arity)
         runs = nodes[veb_address(height + 1, depth, parents[:, None] * arity + np.arange(arity), arity)].tobytes().hex()
@@ -230,17 +231,14 @@ def seal_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     return manifest.sources.select("source", "subroot", F.lit(manifest.root).cast("string").alias("root"))
 
 
-def verify_documents(
-    spark: SparkSession, data_dir: str, manifest_dir: str | None = None, root: str | None = None
-) -> DataFrame:
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str, root: str | None = None) -> DataFrame:
     """Hold the documents against what ``seal_documents`` stored in ``manifest_dir``, or against a trusted ``root``.
 
     There is one row per distinct document on either side, with how often it is ``found`` and ``listed``. Its
     ``status`` is 'unlisted' (new or altered), 'unproven' (the manifest does not lead from it to the root), 'missing',
     'miscounted' or 'verified'.
     """
-    if manifest_dir is None:
-        raise ValueError("name the output folder of seal_documents as manifest_dir")
+    ensure_checkpoint_dir(spark)
     manifest = Manifest(spark, latest_run(spark, manifest_dir, "head"))
     found, listed = F.col("found"), F.col("listed")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("leaf", leaf_digest())
@@ -253,9 +251,8 @@ def verify_documents(
             F.count("position").alias("listed"),
             F.min("position").alias("position"),
         )
+        .checkpoint()
     )
-    ensure_checkpoint_dir(spark)
-    tallies = tallies.checkpoint()
     status = (
         F.when(listed == 0, "unlisted")
         .when(fold_proof(F.col("leaf"), F.col("proof")) != (root or manifest.root), "unproven")
