@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py <data folder> <output folder>
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables. All but the last
-return the columns that they were given. Null, empty and repeated rows are treated as each operator describes.
+return the columns that they were given. Mixing adds ``mix_slot`` and ``mix_offset``, and ordering the final table by
+them gives the stream. Null, empty and repeated rows are treated as each operator describes.
 """
 
 import sys
@@ -12,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.cli import SETTINGS
-from foldwright.llm import TEXT_BATCH_BYTES, duplicates, layout, tokenization, toxicity
+from foldwright.llm import duplicates, layout, prefer_small_batches, tokenization, toxicity
 from foldwright.sources.storage import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the span tagger on the folder's labelled documents and drop every row that it rejects. Empty texts stay."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     tagger = toxicity.train_tagger(documents, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     tagged = toxicity.tag_toxicity(docs.select(F.struct("*").alias("row"), "text"), tagger)
@@ -27,19 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group. All null and empty texts are one group."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
+    prefer_small_batches(spark)
     return duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the documents in the order of the mix, each as often as it is taken: twice, once or, if empty, never."""
+    """List each document with its places in the mix, as often as it is taken: twice, once or, if empty, never."""
     return layout.mixed_documents(docs, layout.mix_sources(docs, weights=(3, 1, 2), volume=1.5, max_repeats=2))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row of the mix into BPE ids, with digests of the ids and of the text that they decode to."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)
-    return tokenization.bpe_round_trip(docs)
+    prefer_small_batches(spark)
+    return tokenization.bpe_round_trip(docs, carry=[name for name in layout.MIX_ORDER if name in docs.columns])
 
 
 STAGES = [("toxicity", drop_toxic), ("near_dedup", drop_copies), ("mixing", mix), ("bpe", tokenize)]
