@@ -12,6 +12,7 @@ rows are never shuffled. Beyond that, the places come from running totals over t
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import cache
 from itertools import accumulate
 
 from pyspark.ml.evaluation import Evaluator
@@ -97,6 +98,7 @@ def _place_by_search(labelled: DataFrame, by: Sequence[str], ladder: Column, lon
     )
 
 
+@cache
 def _area(limit: float) -> Column:
     """An aggregate of placed negatives: the integral of specificity over the miss rates from 0 to ``limit``.
 

@@ -311,7 +311,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def fit_indicator_positions(lesions: DataFrame) -> DataFrame:
-    """The vocabulary of ``one_hot_encoding`` as a table of any length: ``category``, ``value``, ``name``, ``position``."""
+    """The indicators as a table of any length: ``category``, ``value``, ``name``, ``position``."""
     block, categories = F.col("block"), list(INDICATOR_PREFIXES)
     nulls = lesions.sparkSession.range(len(categories), numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
     values = lesions.select(F.posexplode(F.array(*categories)).alias("block", "value")).union(nulls).distinct()
@@ -324,7 +324,7 @@ def fit_indicator_positions(lesions: DataFrame) -> DataFrame:
 
 
 def with_indicator_positions(lesions: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add ``positions``: those of the indicators that are 1, ascending. A value that the stored table lacks has none."""
+    """Add ``positions``: those of the indicators that are 1, ascending. A value that the table lacks has none."""
     null_at = dict(positions.where(F.isnull("value")).select("category", "position").collect())
     columns, active = lesions.columns, []
     for category in INDICATOR_PREFIXES:

@@ -173,7 +173,7 @@ def ingest_metadata_csv(
 
 
 def delivered_records(spark: SparkSession, data_dir: str, csv_dir: str | None, run: str) -> DataFrame:
-    """The valid lines in ``csv_dir``, or else in ``metadata_lines``, each with its ``record``. Stores ``quarantine``."""
+    """The valid lines in ``csv_dir``, or else ``metadata_lines``, each with its ``record``. Stores ``quarantine``."""
     if csv_dir:
         lines = number_delivered_lines(spark, csv_dir)
     else:
