@@ -172,7 +172,7 @@ def ingest_metadata_csv(
     )
 
 
-def delivered_records(spark: SparkSession, data_dir: str, csv_dir: str | None, run: str) -> DataFrame:
+def delivered_records(spark: SparkSession, csv_dir: str | None, data_dir: str, run: str) -> DataFrame:
     """The valid lines in ``csv_dir``, or else ``metadata_lines``, each with its ``record``. Stores ``quarantine``."""
     if csv_dir:
         lines = number_delivered_lines(spark, csv_dir)
@@ -208,7 +208,7 @@ def merge_metadata_deliveries(
     run = new_run_folder(spark, output_dir)
     delivery = F.struct(*PROVENANCE)
     latest = (
-        delivered_records(spark, data_dir, csv_dir, run)
+        delivered_records(spark, csv_dir, data_dir, run)
         .groupBy("record.image_id")
         .agg(F.max_by("record", delivery).alias("record"), F.max(delivery).alias("delivery"))
     )

@@ -187,7 +187,7 @@ def score_delivered_lesions(
         spark.range(1, numPartitions=1).withColumns(described).drop("id").write.parquet(f"{run}/scorer_settings")
         scorer = PipelineModel.load(f"{run}/scorer")
 
-    records = delivered_records(spark, data_dir, csv_dir, run).select("file_name", "line_no", "record.*")
+    records = delivered_records(spark, csv_dir, data_dir, run).select("file_name", "line_no", "record.*")
     scores = scorer.transform(records).select("file_name", "line_no", "image_id", "target", "inputs", "score")
     scores.withColumnRenamed("inputs", "features").write.parquet(f"{run}/scores")
     return spark.read.parquet(f"{run}/scores")
