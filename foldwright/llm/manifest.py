@@ -146,29 +146,34 @@ class Manifest:
         Only the blocks on their paths are opened, and a path is read once for all the leaves below it.
         """
         no_source, top = F.lit(None).cast("string").alias("source"), F.lit(0).cast("bigint").alias("position")
-        above_all = self.spark.read.parquet(f"{self.folder}/head").select(
-            F.struct(no_source, top).alias("row"), F.col("root").alias("subroot"), F.array().cast(PROOF).alias("proof")
-        )
         wanted = leaves.select(F.struct("source", top).alias("key")).distinct()
         sources = (
             self.sources.withColumn("key", F.struct("source", top))
             .join(wanted, "key", "left_semi")
             .select(no_source, "position", F.struct("key", "subroot").alias("row"))
         )
-        above_sources = self._paths("top_tree", range(self.head.top_tiers), sources, above_all).select(
+        above_sources = self._paths("top_tree", range(self.head.top_tiers), sources).select(
             F.col("row.key").alias("row"), "row.subroot", "proof"
         )
         asked = leaves.drop("subroot", "proof").select("source", "position", F.struct("*").alias("row"))
         proved = self._paths("source_trees", range(self.head.source_tiers), asked, above_sources)
         return proved.select("row.*", "subroot", "proof")
 
-    def _paths(self, trees: str, tiers: range, asked: DataFrame, above: DataFrame) -> DataFrame:
+    def _paths(self, trees: str, tiers: range, asked: DataFrame, above: DataFrame | None = None) -> DataFrame:
         """The ``row`` of each asked ``source`` and ``position``, with its proof through the tiers and on ``above``."""
-        if not tiers:
-            return above
         arity, capacity = self.head.arity, self.head.arity**self.head.block_height
-        opened = asked.select(_block_key(capacity)).distinct().select("key.*", F.col("key").alias("row"))
-        upper = self._paths(trees, tiers[1:], opened, above).withColumnRenamed("row", "key")
+        blocks = (
+            asked.groupBy(_block_key(capacity))
+            .agg(F.collect_list(F.struct((F.col("position") % capacity).alias("slot"), "row")).alias("requests"))
+            .join(self.spark.read.parquet(f"{self.folder}/{trees}/tier_{tiers[0]}"), "key")
+        )
+        if tiers[1:]:
+            opened = asked.select(_block_key(capacity)).distinct().select("key.*", F.col("key").alias("row"))
+            above = self._paths(trees, tiers[1:], opened, above)
+        if above is None:
+            blocks = blocks.withColumns({"subroot": F.lit(self.root).cast("string"), "proof": F.array().cast(PROOF)})
+        else:
+            blocks = blocks.join(above.withColumnRenamed("row", "key"), "key")
 
         def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -178,13 +183,8 @@ class Manifest:
                     proofs = pa.array([path + block["proof"] for path in paths], batch["proof"].type)
                     yield pa.record_batch({"row": rows, "subroot": [block["subroot"]] * len(rows), "proof": proofs})
 
-        return (
-            asked.groupBy(_block_key(capacity))
-            .agg(F.collect_list(F.struct((F.col("position") % capacity).alias("slot"), "row")).alias("requests"))
-            .join(self.spark.read.parquet(f"{self.folder}/{trees}/tier_{tiers[0]}"), "key")
-            .join(upper, "key")
-            .mapInArrow(read_blocks, StructType([asked.schema["row"], *upper.select("subroot", "proof").schema]))
-        )
+        schema = StructType([asked.schema["row"], *blocks.select("subroot", "proof").schema.toNullable()])
+        return blocks.mapInArrow(read_blocks, schema)
 
 
 def write_manifest(rows: DataFrame, folder: str, arity: int = ARITY, block_height: int = BLOCK_HEIGHT) -> Manifest:
