@@ -148,6 +148,7 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
     def cues_of(word: Column) -> list[Column]:
         return [F.concat(word, F.lit(" ")), *(F.when(F.length(word) > n, word.substr(1, n)) for n in CUE_STEMS)]
 
+    ensure_checkpoint_dir(labelled.sparkSession)
     toxic, tokens = F.col("toxic"), F.col("tokens")
     tokenized = labelled.where(toxic.isNotNull() & F.col("text").isNotNull()).select(
         toxic, F.xxhash64("text").alias("key"), F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("tokens")
@@ -162,6 +163,7 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
         .select(tokens, F.posexplode_outer(tokens).alias("place", "word"))
         .groupBy("word")
         .agg((F.least(*map(F.count_distinct, neighbours)) * math.log(CUE_PRECISION / chance)).alias("evidence"))
+        .checkpoint()
     )
     against_words = (
         tokenized.where(~toxic)
@@ -169,14 +171,16 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg((F.count("*") * math.log((1 - CUE_PRECISION) / (1 - chance))).alias("evidence"))
     )
-    by_cue = (
+    each_cue = F.explode(F.array_compact(F.array(*cues_of(F.col("word"))))).alias("cue")
+    offensive_cues = (
         for_words.unionByName(against_words)
-        .withColumn("cue", F.explode(F.array_compact(F.array(*cues_of(F.col("word"))))))
-        .checkpoint()
+        .select(each_cue, "evidence")
+        .groupBy("cue")
+        .agg((F.sum("evidence") > CUE_EVIDENCE).alias("offensive"))
+        .where(F.col("offensive"))
     )
-    offensive = by_cue.groupBy("cue").agg(F.sum("evidence").alias("total")).where(F.col("total") > CUE_EVIDENCE)
-    offensive_words = skew_safe_join(by_cue.where(F.col("evidence") > 0), offensive, ["cue"], spread_by=["word"])
-    offensive_words = offensive_words.dropna(subset="total").select("word", F.lit(True).alias("offensive")).distinct()
+    judged = skew_safe_join(for_words.select("word", each_cue), offensive_cues, ["cue"], spread_by=["word"])
+    offensive_words = judged.where(F.col("offensive")).drop("cue").distinct()
 
     uses = tokenized.where(toxic).select("key", F.explode_outer(F.array_distinct(tokens)).alias("word"))
     culprits = (
