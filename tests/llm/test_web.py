@@ -264,7 +264,8 @@ def test_the_rules_alone_keep_the_sample_articles(spark, small, record_property,
 
 
 def test_stop_words_tell_prose_from_a_list_of_keywords(spark):
-    keywords = "cheap watches pills casino bonus " * 9
-    frame = spark.createDataFrame([(f"<div>{PROSE}</div><div>{keywords}</div>",)], "html string")
-    assert web.extract_main_text(frame).first().text == PROSE.strip()
-    assert web.extract_main_text(frame, stop_words={"cheap", "bonus"}).first().text == keywords.strip()
+    # Neither ends like a sentence, so nothing else tells them apart.
+    prose, keywords = PROSE.strip(". "), " ".join(["cheap watches pills casino bonus"] * 9)
+    frame = spark.createDataFrame([(f"<div>{prose}</div><div>{keywords}</div>",)], "html string")
+    assert web.extract_main_text(frame).first().text == prose
+    assert web.extract_main_text(frame, stop_words={"cheap", "bonus"}).first().text == keywords
