@@ -20,6 +20,7 @@ from foldwright.plans import (
     ingestion,
     linear_fusion,
     networks,
+    photo_folds,
     profiling,
     scoring,
     stacking,
@@ -37,6 +38,7 @@ JOB_MODULES = (
     features,
     training_sets,
     images,
+    photo_folds,
     augmentation,
     networks,
     linear_fusion,

@@ -136,15 +136,16 @@ def patient_folds_greedy(
     return spark.read.parquet(f"{run}/folds")
 
 
-def shuffled_folds(lesions: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def shuffled_folds(lesions: DataFrame, folds: int = FOLDS, seed: int = SEED, group: str = "patient_id") -> DataFrame:
     """Add ``group_key`` and ``fold`` by a random stratified split, without sorting or shuffling the lesions.
 
     A seeded hash packs the groups into at most ``BUNDLES`` bundles, whatever their number. The bundles are placed
-    greedily, roughly the largest first, and each lesion looks up the fold of its bundle.
+    greedily, roughly the largest first, and each lesion looks up the fold of its bundle. Lesions that agree in the
+    column ``group`` stay together.
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    keyed = lesions.withColumn("group_key", F.coalesce("patient_id", "image_id"))
+    keyed = lesions.withColumn("group_key", F.coalesce(group, "image_id"))
     for attempt in count():
         draw = F.xxhash64(F.lit(f"{seed}:bundle {attempt}"), "group_key")
         bundled = keyed.withColumn("bundle", F.shiftrightunsigned(draw, 1) % BUNDLES)
