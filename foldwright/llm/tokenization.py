@@ -28,6 +28,18 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How byte-level BPE cuts a text into the words within which it merges.
 BPE_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and numbers that Unicode added after version 16.0. The tokenizers library cuts them as symbols.
+NEWER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_RANGES = ("-".join(chr(int(end, 16)) for end in stretch.split("-")) for stretch in NEWER_LETTERS.split())
+_NEWER_LETTER = f"[{''.join(_NEWER_RANGES)}]"
+_UNICODE_16_WORD = "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{_NEWER_LETTER}]", BPE_WORD)
+
 # Byte-level vocabularies spell a visible Latin-1 byte as itself and the other bytes, in order, from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE} | {
@@ -152,6 +164,12 @@ def _encode_word(arcs: dict[bytes, tuple], word: str) -> bytes:
     return array("i", [arc[0] for arc in path]).tobytes()
 
 
+def _word_cutter(texts: pa.Array) -> Callable[[str], list[str]]:
+    """What cuts these texts by the letters of Unicode 16.0. Without a newer one, the faster plain pattern does."""
+    has_newer = pc.any(pc.match_substring_regex(texts, _NEWER_LETTER)).as_py()
+    return regex.compile(_UNICODE_16_WORD if has_newer else BPE_WORD).findall
+
+
 def _encode_texts(
     arcs: dict[bytes, tuple], specials: dict[str, int], batches: Iterator[pa.Array]
 ) -> Iterator[pa.Array]:
@@ -160,10 +178,10 @@ def _encode_texts(
     A text that repeats the one before it, as the copies in a mix do, is not encoded again.
     """
     any_special = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
-    words, around_specials = regex.compile(BPE_WORD).findall, regex.compile(f"({any_special})").split
+    around_specials = regex.compile(f"({any_special})").split
     encode_word = _WordCache(partial(_encode_word, arcs)).__getitem__
     for texts in batches:
-        encoded = []
+        words, encoded = _word_cutter(texts), []
         for text, copies in groupby(text.as_py() or "" for text in texts):
             packed = (
                 array("i", [specials[part]]) if number % 2 else b"".join(map(encode_word, words(part)))
