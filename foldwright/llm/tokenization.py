@@ -167,7 +167,8 @@ def _encode_word(arcs: dict[bytes, tuple], word: str) -> bytes:
 def _word_cutter(texts: pa.Array) -> Callable[[str], list[str]]:
     """What cuts these texts by the letters of Unicode 16.0. Without a newer one, the faster plain pattern does."""
     has_newer = pc.any(pc.match_substring_regex(texts, _NEWER_LETTER)).as_py()
-    return regex.compile(_UNICODE_16_WORD if has_newer else BPE_WORD).findall
+    # A worker has one thread, so giving up the interpreter lock for every match would only cost time.
+    return partial(regex.compile(_UNICODE_16_WORD if has_newer else BPE_WORD).findall, concurrent=False)
 
 
 def _encode_texts(
