@@ -10,17 +10,20 @@ rows are never shuffled. Beyond that, the places come from running totals over t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
+from foldwright.operators.images import as_lists
 from foldwright.operators.joins import skew_safe_join
 from foldwright.operators.ordering import running_totals
 from foldwright.sources.storage import ensure_checkpoint_dir
@@ -30,6 +33,12 @@ BROADCAST_POSITIVES = 4_000_000
 BROADCAST_GROUPS = 100_000
 DRAWS_PER_TASK = 200_000_000
 
+# The draws that are summed into one stretch of the ROC curve, and those made at once, which fit a processor's cache.
+DRAWS_PER_STRETCH, DRAWS_AT_ONCE = 10_000_000, 32_000
+
+# The first, second, third and fifth prime of XXH64.
+XXH64_PRIMES = np.uint64([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5])
+
 # Lower bound of each logarithm in the cross-entropy; it keeps the loss of a score of 0 or 1 finite.
 LOG_FLOOR = -100.0
 
@@ -99,17 +108,23 @@ def _place_by_search(labelled: DataFrame, by: Sequence[str], ladder: Column, lon
 
 
 @cache
-def _area(limit: float) -> Column:
+def _area(limit: float, lead: str | None = None) -> Column:
     """An aggregate of placed negatives: the integral of specificity over the miss rates from 0 to ``limit``.
 
     Of the ``listed`` positives, ``below`` score less than a negative and ``through`` at most as much. It adds a
     trapezoid if that whole tie lies within the limit, and a triangle if the limit cuts through the tie. Only whole
     numbers are summed, so the result does not depend on the order of the rows.
+
+    A row may also stand for a stretch of scores that the limit does not cut. Its column ``lead`` then counts its own
+    pairs in which the positive scores higher, less those in which the negative does.
     """
     below, through, negatives = (F.col(name).cast("double") for name in ("below", "through", "negatives"))
     cut = F.col("listed") * limit
     inside = F.when(through <= cut, negatives).otherwise(0.0)
-    trapezoids = F.max(cut) * F.sum(inside) - F.sum(inside * (below + through)) / 2
+    missed = inside * (below + through)
+    if lead:
+        missed -= F.when(through <= cut, F.col(lead)).otherwise(0)
+    trapezoids = F.max(cut) * F.sum(inside) - F.sum(missed) / 2
     straddles = (below < cut) & (through > cut)
     triangle = F.when(straddles, (cut - below) ** 2 / (through - below) / 2).otherwise(0.0)
     triangles = F.sum(F.when(straddles, negatives).otherwise(0.0)) * F.max(triangle)
@@ -169,6 +184,99 @@ def times_drawn(group: Column, resample: Column) -> Column:
     return times
 
 
+@cache
+def _times_by_leading_bits() -> np.ndarray:
+    """The times drawn for each value of a hash's first 16 bits; -1 for the few where the other bits decide."""
+    times = np.searchsorted(POISSON_LADDER, np.arange(2**16 + 1) / 2**16, "right")
+    return np.where(times[:-1] == times[1:], times[:-1], -1.0)
+
+
+def _draws(hashes: np.ndarray, resamples: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """``times_drawn`` for the resamples from 1, for a few groups at a time. ``hashes`` is each one's ``xxhash64``."""
+    first, second, third, fifth = XXH64_PRIMES
+    parts = hashes.view(np.uint64) + fifth + np.uint64(4), np.arange(1, resamples + 1, dtype=np.uint64) * first
+    groups, numbers = (part << 23 | part >> 41 for part in parts)
+    step = max(DRAWS_AT_ONCE // resamples, 1)
+    for start in range(0, len(groups), step):
+        mixed = groups[start : start + step, None] ^ numbers
+        mixed *= second
+        mixed += third
+        for shift, prime in ((33, second), (29, third)):
+            mixed ^= mixed >> shift
+            mixed *= prime
+        times = _times_by_leading_bits().take((mixed >> 48).view(np.int64))
+        undecided = np.flatnonzero(times < 0)
+        whole = mixed.take(undecided)
+        times.put(undecided, np.searchsorted(POISSON_LADDER, ((whole ^ whole >> 32) >> 11) / 2**53, "right"))
+        yield slice(start, start + step), times
+
+
+def _sum_stretches(rows: pa.RecordBatch, by: Sequence[str], resamples: int) -> Iterator[pa.RecordBatch]:
+    """Sum rows that are sorted by step into stretches from step ``score`` to ``last``, with one figure per resample.
+
+    The first and the last step may go on in other rows, so each is a stretch of its own.
+    """
+    steps, places = np.unique(rows["step"].to_numpy(), return_inverse=True)
+    cells, counts = 2 * places + rows["positive"].to_numpy(zero_copy_only=False), rows["count"].to_numpy()
+    tallies = np.zeros((2 * len(steps), resamples))
+    for part, times in _draws(rows["hash"].to_numpy(), resamples):
+        touched = np.unique(cells[part])
+        tallies[touched] += ((cells[part] == touched[:, None]) * counts[part]).astype(np.float64) @ times
+
+    for first, end in pairwise(sorted({0, 1, len(steps) - 1, len(steps)})):
+        negatives, positives = (tallies[2 * first + side : 2 * end : 2].astype(np.int64) for side in (0, 1))
+        lead = negatives * (positives.sum(0) - 2 * positives.cumsum(0) + positives)
+        sums = [as_lists(figure.sum(0)[None]) for figure in (positives, negatives, lead)]
+        keys = [*(rows[name][:1] for name in by), pa.array([steps[first]]), pa.array([steps[end - 1]])]
+        yield pa.record_batch([*keys, *sums], [*by, "score", "last", "positives", "negatives", "lead"])
+
+
+def _tally_stretches(rows: DataFrame, by: Sequence[str], resamples: int, tasks: int) -> DataFrame:
+    """Per resample and stretch of steps, the drawn ``positives`` and ``negatives`` and the former's ``lead``."""
+    longest, figures = max(DRAWS_PER_STRETCH // resamples, 1), ["positives", "negatives", "lead"]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = (batch[name].dictionary_encode("encode").indices.to_numpy() for name in by)
+            changes = (np.flatnonzero(np.diff(own)) + 1 for own in codes)
+            for start, end in pairwise(sorted({len(batch)}.union(range(0, len(batch), longest), *changes))):
+                yield from _sum_stretches(batch[start:end], by, resamples)
+
+    sums = StructType.fromDDL(", ".join(["score bigint, last bigint", *(f"{name} array<bigint>" for name in figures)]))
+    return (
+        rows.repartitionByRange(tasks, *by, "step", "group")
+        .sortWithinPartitions(*by, "step")
+        .select(*by, "step", "positive", "count", F.xxhash64("group").alias("hash"))
+        .mapInArrow(tally, StructType([*rows.select(*by).schema, *sums]))
+        .select(*by, "score", "last", F.posexplode(F.arrays_zip(*figures)).alias("place", "sums"))
+        .groupBy(*by, (F.col("place") + 1).alias("resample"), "score", "last")
+        .agg(*(F.sum(f"sums.{name}").alias(name) for name in figures))
+        .where(F.col("positives") + F.col("negatives") > 0)
+    )
+
+
+def _place_steps(rows: DataFrame, stretches: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    """Take apart placed stretches, at most one per resample, into their steps, and place these."""
+    positive, drawn, keys = F.col("positive"), F.col("drawn"), [*by, "resample"]
+    wanted = stretches.groupBy(*by, "score", "last").agg(F.collect_list("resample").alias("resamples"))
+    so_far = Window.partitionBy(*keys).orderBy("step")
+    return (
+        skew_safe_join(rows, wanted, list(by), spread_by=["group"])
+        .where(F.col("step").between(F.col("score"), F.col("last")))
+        .repartition(tasks, *by, "step")
+        .withColumn("resample", F.explode("resamples"))
+        .withColumn("drawn", F.col("count") * times_drawn(F.col("group"), F.col("resample")))
+        .groupBy(*keys, "step")
+        .agg(
+            F.sum(F.when(positive, drawn).otherwise(0)).alias("positives"),
+            F.sum(F.when(positive, 0).otherwise(drawn)).alias("negatives"),
+        )
+        .join(stretches.select(*keys, "below", "listed"), keys)
+        .withColumn("through", F.col("below") + F.sum("positives").over(so_far))
+        .withColumns({"below": F.col("through") - F.col("positives"), "lead": F.lit(0)})
+    )
+
+
 def resampled_partial_auc(
     scored: DataFrame, by: Sequence[str], resamples: int, seed: int, min_tpr: float = MIN_TPR
 ) -> DataFrame:
@@ -176,29 +284,25 @@ def resampled_partial_auc(
 
     ``scored`` is checkpointed and has a ``target``, a ``score`` and a ``group``. Each group is drawn ``times_drawn``
     times, which needs no coordination between tasks (the Poisson bootstrap). Negatives that lie between the same two
-    positives are interchangeable. So the rows are sorted once into such steps, and each task sums all resamples per
-    step before anything is shuffled: that traffic follows the rare positives, not the rows.
+    positives are interchangeable, so the rows are sorted once into such steps. Tasks sum thousands of rows into one
+    stretch of the curve, for all resamples at once, and only these sums are shuffled. Three figures give a stretch's
+    area, except in the one stretch per resample that the sensitivity floor cuts; that one is redone step by step.
     """
-    limit, positive = miss_limit(min_tpr), F.col("positive")
+    limit, keys = miss_limit(min_tpr), [*by, "resample"]
     group = F.xxhash64(F.lit(f"{seed}:resample"), "group").alias("group")
     rows = scored.groupBy(*by, "score", group, (F.col("target") >= 1).alias("positive")).count().checkpoint()
     steps = _place_by_sorting(rows, by).select(*by, "score", (F.col("below") + F.col("through")).alias("step"))
+    stepped = skew_safe_join(rows, steps, [*by, "score"], spread_by=["group"]).drop("score")
+    stepped = stepped.fillna({"step": -1, "positive": False}).checkpoint()
 
-    spark, drawn = scored.sparkSession, F.col("drawn")
-    tasks = max(spark.sparkContext.defaultParallelism, rows.count() * resamples // DRAWS_PER_TASK)
-    tallies = (
-        skew_safe_join(rows, steps, [*by, "score"], spread_by=["group"])
-        .repartitionByRange(tasks, *by, "step", "group")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("drawn", F.col("count") * times_drawn(F.col("group"), F.col("resample")))
-        .groupBy(*by, "resample", F.col("step").alias("score"))
-        .agg(
-            F.sum(F.when(positive, drawn).otherwise(0)).alias("positives"),
-            F.sum(F.when(positive, 0).otherwise(drawn)).alias("negatives"),
-        )
-        .where(F.col("positives") + F.col("negatives") > 0)
-    )
-    return _place_tallies(tallies, [*by, "resample"]).groupBy(*by, "resample").agg(_area(limit).alias("pauc"))
+    tasks = max(scored.sparkSession.sparkContext.defaultParallelism, rows.count() * resamples // DRAWS_PER_TASK)
+    stretches = _place_tallies(_tally_stretches(stepped, by, resamples, tasks), keys).checkpoint()
+    cut = F.col("listed") * limit
+    is_cut = (F.col("below") <= cut) & (F.col("through") > cut) & (F.col("score") < F.col("last"))
+    columns = [*keys, "below", "through", "listed", "negatives", "lead"]
+    finer = _place_steps(stepped, stretches.where(is_cut), by, tasks)
+    placed = stretches.where(~is_cut).select(*columns).union(finer.select(*columns))
+    return placed.groupBy(*keys).agg(_area(limit, "lead").alias("pauc"))
 
 
 class PartialAucEvaluator(Evaluator):
