@@ -101,6 +101,11 @@ def test_a_seed_gives_the_same_trees_on_any_number_of_cores(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_many_fits_side_by_side_get_few_tasks_each():
+    assert [trees.fitting_tasks(240_000, fits) for fits in (5, 20, 35)] == [8, 2, 2]
+    assert trees.fitting_tasks(100, 35) == 1
+
+
 def test_the_evaluator_plugs_into_sparks_cross_validator_and_missing_values_can_be_split_off(spark):
     estimator = GBTClassifier(labelCol="target", maxIter=2, stepSize=0.5)
     grid = [{estimator.maxDepth: depth} for depth in (0, 1)]
