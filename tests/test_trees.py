@@ -106,6 +106,22 @@ def test_many_fits_side_by_side_get_few_tasks_each():
     assert trees.fitting_tasks(100, 35) == 1
 
 
+def test_fits_take_turns_when_their_rows_would_not_fit_the_cache_together(spark, monkeypatch):
+    monkeypatch.setattr(trees, "CACHED_ROWS_PER_CORE", 1 / spark.sparkContext.defaultParallelism)
+    running, crowds = [], []
+
+    def fit(learner, rows, original=GBTClassifier.fit):
+        running.append(learner)
+        crowds.append(len(running))
+        model = original(learner, rows)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(GBTClassifier, "fit", fit)
+    data = separable(spark, lambda n: n % 3)
+    assert all(trees.fit_fold_models(data, data.folds, STUMPS).values()) and crowds == [1, 1, 1]
+
+
 def test_the_evaluator_plugs_into_sparks_cross_validator_and_missing_values_can_be_split_off(spark):
     estimator = GBTClassifier(labelCol="target", maxIter=2, stepSize=0.5)
     grid = [{estimator.maxDepth: depth} for depth in (0, 1)]
