@@ -46,7 +46,7 @@ UNDECIDED = 0.5
 MAX_FOLDS = 1_000
 
 # A table is spread over a few tasks of at least so many rows; beyond that, tasks grow up to the upper bound.
-FEW_TASKS, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8, 15_000, 200_000
+FEW_TASKS, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8, 15_000, 2_000_000
 
 # The tasks that fits running side by side have between them, unless their rows need more.
 SHARED_TASKS = 40

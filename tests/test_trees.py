@@ -106,6 +106,11 @@ def test_many_fits_side_by_side_get_few_tasks_each():
     assert trees.fitting_tasks(100, 35) == 1
 
 
+def test_histograms_are_shuffled_from_few_tasks_of_bounded_size():
+    assert [trees.fitting_tasks(rows) for rows in (240_000, 2_400_000, 14_400_000)] == [8, 8, 8]
+    assert trees.fitting_tasks(10**9, 35) * trees.MAX_ROWS_PER_TASK == 10**9
+
+
 def test_fits_take_turns_when_their_rows_would_not_fit_the_cache_together(spark, monkeypatch):
     monkeypatch.setattr(trees, "CACHED_ROWS_PER_CORE", 1 / spark.sparkContext.defaultParallelism)
     running, crowds = [], []
