@@ -79,3 +79,55 @@ def test_the_folds_of_a_large_table_share_their_passes_and_are_saved_and_resumed
     assert passes == [[0], [0], [1, 2], [1, 2]]
     assert scores_of(data, models[0]) == scores_of(data, first[0])
     assert scores_of(data, GBTClassificationModel.load(f"{out}/run-2/models/fold2")) == scores_of(data, models[2])
+
+
+def made_up_block(rows: int, features: int, models: int) -> boosting.Block:
+    random = np.random.default_rng(1)
+    bins = random.integers(boosting.BINS, size=(features, rows), dtype=np.uint8)
+    fold, dice = random.integers(models, size=rows), random.integers(2**32, size=rows, dtype=np.uint32)
+    return boosting.Block(bins, random.random(rows) < 0.3, fold, dice, random.normal(0, 3, (models, rows)))
+
+
+def full_tree(depth: int, features: int) -> boosting.Tree:
+    inner = {n: boosting.Node(feature=n % features, last_bin=12 + n % 7) for n in range(1, 2**depth)}
+    return inner | {n: boosting.Node(1.0, 1.0, float(n)) for n in range(2**depth, 2 ** (depth + 1))}
+
+
+def leaves_of(block: boosting.Block, tree: boosting.Tree) -> np.ndarray:
+    def leaf(row: np.ndarray, number: int = 1) -> int:
+        node = tree[number]
+        return number if node.feature < 0 else leaf(row, 2 * number + int(row[node.feature] > node.last_bin))
+
+    return np.array([leaf(row) for row in block.bins.T])
+
+
+@pytest.mark.parametrize("positive_weight", [1.0, 1e6])
+@pytest.mark.parametrize("depth, wanted", [(0, [1]), (2, [4, 7]), (7, range(128, 256, 2))])
+def test_histograms_hold_the_exact_count_and_residual_of_every_cell(depth, wanted, positive_weight):
+    block, tree = made_up_block(20_000, 5, 3), full_tree(depth, 5)
+    growing = [(held_out, tree, list(wanted)) for held_out in range(3)]
+    (sums,) = boosting._sum_histograms([block, block], growing, 3, 0.9, positive_weight)
+
+    expected, leaf = np.zeros((2, 2, 5, 3, len(wanted), boosting.BINS), np.int64), leaves_of(block, tree)
+    for held_out, margins in enumerate(block.margins):
+        steps = boosting._residual_steps(block.positive, margins, 3, positive_weight)
+        for row in np.flatnonzero(boosting._drawn(block.dice, 3, 0.9) & (block.fold != held_out)):
+            if leaf[row] in wanted:
+                for layer in expected[: 1 + block.positive[row]]:
+                    layer[:, range(5), held_out, wanted.index(leaf[row]), block.bins[:, row]] += [[2], [2 * steps[row]]]
+    assert np.array_equal(sums, expected.reshape(2, 2, 5, -1, boosting.BINS)[: len(sums)])
+
+
+def test_a_long_run_of_the_largest_residuals_does_not_overflow_its_cell():
+    rows = 3 * 2**boosting.COUNT_BITS
+    bins, fold, dice = np.zeros((2, rows), np.uint8), np.zeros(rows, int), np.zeros(rows, np.uint32)
+    block = boosting.Block(bins, np.zeros(rows, bool), fold, dice, np.full((1, rows), 99.0))
+    for tree, wanted in ((full_tree(0, 2), [1]), (full_tree(1, 2), [2])):
+        (sums,) = boosting._sum_histograms([block], [(1, tree, wanted)], 1, 1.0, 1.0)
+        assert sums[0, :, :, 0, 0].tolist() == [[rows] * 2, [-4 * rows / boosting.RESIDUAL_STEP] * 2]
+
+
+@pytest.mark.parametrize("depth", [0, boosting.MAX_DEPTH])
+def test_a_tree_adds_to_each_row_what_its_leaf_predicts(depth):
+    block, tree = made_up_block(5_000, 9, 1), full_tree(depth, 9)
+    assert np.array_equal(boosting._add_trees(block, [tree], 0.5).margins, block.margins + 0.5 * leaves_of(block, tree))
