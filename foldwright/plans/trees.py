@@ -30,7 +30,7 @@ from foldwright.operators.metrics import partial_auc
 from foldwright.plans.features import encode_tree_features, fit_category_codes, fit_medians
 from foldwright.plans.images import backbone_image_embeddings
 from foldwright.plans.training_sets import FOLDS, SEED, mark_exact_sample, shuffled_folds
-from foldwright.session import side_by_side
+from foldwright.session import SHORT_METHODS, overridden, side_by_side
 from foldwright.sources.schemas import check_schemas
 from foldwright.sources.storage import ensure_checkpoint_dir, finished_tables, latest_run, new_run_folder
 
@@ -155,7 +155,8 @@ def assemble_training_set(table: DataFrame, fits: int = FOLDS) -> TrainingSet:
     """
     ensure_checkpoint_dir(table.sparkSession)
     features = [name for name in table.columns if name not in KEYS + GROUPING]
-    rows = with_feature_vector(table, features).select(*KEYS, "features").checkpoint()
+    with overridden(table.sparkSession, SHORT_METHODS):
+        rows = with_feature_vector(table, features).select(*KEYS, "features").checkpoint()
     counts = rows.groupBy("fold", "target").count().take(2 * MAX_FOLDS + 1)
     if len(counts) > 2 * MAX_FOLDS:
         raise ValueError(f"expected at most {MAX_FOLDS} folds")

@@ -12,6 +12,7 @@ from foldwright.plans.common_sql import USABLE_OOF
 from foldwright.plans.features_sql import TREE_FEATURE_TABLE
 from foldwright.plans.networks import Training
 from foldwright.plans.trees import TrainingSet, TreeSettings
+from foldwright.session import overridden
 from foldwright.sources.schemas import TABLES
 from foldwright.sources.storage import finished_tables
 from tests.support import (
@@ -284,3 +285,16 @@ def test_own_networks_are_stacked_from_training_to_the_submission_file(spark, aw
     (path,) = finished_tables(spark, out, "submission")
     written = spark.read.csv(path, "image_id string, target double", header=True, enforceSchema=False)
     assert dict(written.collect()) == {image_id: row.stacked for image_id, row in test.items()}
+
+
+def test_wide_features_are_derived_in_methods_that_the_jvm_compiles(spark, monkeypatch):
+    setting, seen = "spark.sql.codegen.hugeMethodLimit", []
+
+    def with_feature_vector(table, features, original=trees.with_feature_vector):
+        seen.append(spark.conf.get(setting))
+        return original(table, features)
+
+    monkeypatch.setattr(trees, "with_feature_vector", with_feature_vector)
+    with overridden(spark, {setting: "65535"}):
+        separable(spark, lambda n: n % 3)
+        assert seen == ["8000"] and spark.conf.get(setting) == "65535"
