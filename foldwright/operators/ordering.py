@@ -1,5 +1,6 @@
 """Positions, running totals and exact quantiles over groups that are too large to sort in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,9 @@ from foldwright.sources.storage import ensure_checkpoint_dir
 
 SKETCH_ACCURACY = 1_000
 
+# A sample of so many rows seldom puts a median further off than this share of the values.
+SCOUTED_ROWS, SCOUTING_MARGIN = 200_000, 0.006
+
 
 def running_totals(
     df: DataFrame,
@@ -91,8 +95,12 @@ def exact_quantiles(
     kept = F.when(F.col("values") < 2 * SKETCH_ACCURACY, value).otherwise(moved)
     # The bands are one row per column of a table, whatever its length.
     tallies = cells.join(F.broadcast(bands), list(by)).groupBy(*by, kept.alias("value")).count()
-    ranked = running_totals(tallies, ["value"], {"rows": F.col("count")}, by)
+    found = _quantiles_of_tallies(tallies, shares, by)
+    return found.join(F.broadcast(bands.drop("values", "edges")), list(by)) if also else found
+
 
+def _quantiles_of_tallies(tallies: DataFrame, shares: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    value, ranked = F.col("value"), running_totals(tallies, ["value"], {"rows": F.col("count")}, by)
     quantiles = []
     for name, share in shares.items():
         place = (F.col("rows_total") - 1) * share
@@ -100,5 +108,30 @@ def exact_quantiles(
         high = F.max(F.when(F.col("rows_before") <= F.ceil(place), value))
         weight = place - F.floor(place)
         quantiles.append(F.when(low == high, low).otherwise(low * (1 - weight) + high * weight).alias(name))
-    found = ranked.groupBy(*by, "rows_total").agg(*quantiles).drop("rows_total")
-    return found.join(F.broadcast(bands.drop("values", "edges")), list(by)) if also else found
+    return ranked.groupBy(*by, "rows_total").agg(*quantiles).drop("rows_total")
+
+
+def exact_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``median`` of each of the columns that has a value, by its ``column_no``, as ``exact_quantiles`` gives it.
+
+    Sketching every value is most of that work, so on a large table the bands come from a sample. All values are then
+    counted, those outside their band as infinite. A finite median therefore proves its band right; if one is not,
+    ``exact_quantiles`` decides.
+    """
+    value, edges, by, half = F.col("value"), F.col("edges"), ["column_no"], {"median": 0.5}
+
+    def cells_of(rows: DataFrame) -> DataFrame:
+        cells = rows.select(F.posexplode(F.array(*columns)).alias(*by, "value"))
+        return cells.where(value.isNotNull() & ~F.isnan(value))
+
+    if (size := table.count()) > 2 * SCOUTED_ROWS:
+        limits = F.percentile_approx(value, [0.5 - SCOUTING_MARGIN, 0.5 + SCOUTING_MARGIN], SKETCH_ACCURACY)
+        # A column with many gaps gets no band, and all its values are sorted.
+        band = F.when(F.count("*") >= SCOUTED_ROWS / 2, limits).alias("edges")
+        bands = cells_of(table.sample(SCOUTED_ROWS / size, seed=0)).groupBy(*by).agg(band)
+        kept = F.when(value < edges[0], -math.inf).when(value > edges[1], math.inf).otherwise(value)
+        tallies = cells_of(table).join(F.broadcast(bands), by, "left").groupBy(*by, kept.alias("value")).count()
+        found = _quantiles_of_tallies(tallies, half, by).checkpoint()
+        if all(math.isfinite(row.median) for row in found.collect()):
+            return found
+    return exact_quantiles(cells_of(table), half, by)

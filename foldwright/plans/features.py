@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwright.operators.joins import fits_broadcast, skew_safe_join
-from foldwright.operators.ordering import exact_quantiles, running_totals
+from foldwright.operators.ordering import exact_medians, running_totals
 from foldwright.sources.schemas import MEASURES, SKEWED_MEASURES
 from foldwright.sources.storage import new_run_folder
 
@@ -167,9 +167,8 @@ def derived_features() -> list[Column]:
 
 def fit_medians(train: DataFrame) -> DataFrame:
     """One row per ``measure`` that has any value, with its exact ``median``."""
-    cells = train.select(F.posexplode(F.array(*MEASURES)).alias("measure_no", "value"))
-    medians = exact_quantiles(cells, {"median": 0.5}, by=["measure_no"])
-    return medians.select(F.get(F.lit(list(MEASURES)), "measure_no").alias("measure"), "median").checkpoint()
+    medians = exact_medians(train, MEASURES)
+    return medians.select(F.get(F.lit(list(MEASURES)), "column_no").alias("measure"), "median").checkpoint()
 
 
 def fill_measures(lesions: DataFrame, median_of: Mapping[str, float]) -> DataFrame:

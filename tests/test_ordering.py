@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright.operators import joins
+from foldwright.operators import joins, ordering
 from foldwright.operators.ordering import exact_quantiles, running_totals
 from foldwright.plans.ensembles import rank_blend
 from foldwright.plans.profiling import profile_metadata
@@ -119,3 +119,20 @@ def test_a_broadcast_is_judged_by_bytes_not_rows(spark, monkeypatch):
     few_long = spark.range(2).withColumn("text", F.lit("x" * 9000))
     assert "SortMergeJoin" not in plan_of(joins.skew_safe_join(spark.range(9), many_short, ["id"], ["id"]))
     assert "SortMergeJoin" in plan_of(joins.skew_safe_join(spark.range(9), few_long, ["id"], ["id"]))
+
+
+@pytest.mark.parametrize("margin, sketches", [(0.2, 0), (0.0, 1)])
+def test_medians_of_a_large_table_are_exact_and_sketch_all_values_only_if_a_band_misses(
+    spark, monkeypatch, margin, sketches
+):
+    random, calls = np.random.default_rng(0), []
+    values = {"spread": random.normal(size=4000), "tied": random.integers(3, size=4000) * 1.0}
+    values["gaps"] = np.where(np.arange(4000) % 401, np.nan, values["spread"])
+    rows = [(*map(float, row), None) for row in zip(*values.values())]
+    table = local_frame(spark, rows, "spread double, tied double, gaps double, nothing double")
+    monkeypatch.setattr(ordering, "SCOUTED_ROWS", 400)
+    monkeypatch.setattr(ordering, "SCOUTING_MARGIN", margin)
+    monkeypatch.setattr(ordering, "exact_quantiles", lambda *given: calls.append(given) or exact_quantiles(*given))
+    found = dict(ordering.exact_medians(table, table.columns).collect())
+    assert found == {place: np.nanmedian(column) for place, column in enumerate(values.values())}
+    assert len(calls) == sketches
