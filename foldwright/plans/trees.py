@@ -10,11 +10,11 @@ from there instead of deriving them again.
 
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import cache, reduce
 from statistics import fmean
-from threading import Semaphore
+from threading import Lock, Semaphore
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -93,7 +93,7 @@ FoldModels = dict[int, GBTClassificationModel | None]
 class TrainingSet(NamedTuple):
     """Checkpointed rows of ``KEYS`` and ``features``, the names of the features, and the rows per fold and class.
 
-    A fit holds one of the ``turns`` while it runs.
+    A fit holds one of the ``turns`` while it runs. ``placed()`` gives the same rows, placed and ordered by id.
     """
 
     rows: DataFrame
@@ -101,6 +101,7 @@ class TrainingSet(NamedTuple):
     folds: list[int]
     sizes: dict[tuple[int, int], int]
     turns: Semaphore
+    placed: Callable[[], DataFrame]
 
 
 class Elimination(NamedTuple):
@@ -150,8 +151,9 @@ def with_feature_vector(table: DataFrame, features: Sequence[str]) -> DataFrame:
 def assemble_training_set(table: DataFrame, fits: int = FOLDS) -> TrainingSet:
     """Turn all but ``KEYS`` and ``GROUPING`` into one vector, once for all the models that are fitted on the table.
 
-    About ``fits`` of these are fitted side by side. Placing and ordering the rows by id makes the row sampling, and
-    with it the model, repeatable.
+    About ``fits`` of these are fitted side by side. Placing and ordering the rows by id makes the row sampling of
+    Spark's learners, and with it the model, repeatable. Shared passes need no such order, so a table large enough for
+    them is only shuffled, sorted and stored again once one of Spark's learners asks for it.
     """
     ensure_checkpoint_dir(table.sparkSession)
     features = [name for name in table.columns if name not in KEYS + GROUPING]
@@ -163,17 +165,30 @@ def assemble_training_set(table: DataFrame, fits: int = FOLDS) -> TrainingSet:
     sizes = {(fold, target): count for fold, target, count in counts}
 
     total, cores = sum(sizes.values()), table.sparkSession.sparkContext.defaultParallelism
-    placed = rows.repartition(fitting_tasks(total, fits), "image_id").sortWithinPartitions("image_id")
-    turns = Semaphore(math.ceil(cores * CACHED_ROWS_PER_CORE / max(total, 1)))
-    return TrainingSet(placed.checkpoint(), features, sorted({fold for fold, _ in sizes}), sizes, turns)
+    turns, placing = Semaphore(math.ceil(cores * CACHED_ROWS_PER_CORE / max(total, 1))), Lock()
+    folds = sorted({fold for fold, _ in sizes})
+
+    @cache
+    def place() -> DataFrame:
+        return rows.repartition(fitting_tasks(total, fits), "image_id").sortWithinPartitions("image_id").checkpoint()
+
+    def placed() -> DataFrame:
+        with placing:
+            return place()
+
+    return TrainingSet(rows if total >= SHARED_PASS_ROWS else placed(), features, folds, sizes, turns, placed)
 
 
 def without_features(data: TrainingSet, dropped: Sequence[str]) -> TrainingSet:
     """The same checkpointed rows, with some features sliced out of their vectors."""
     kept = [place for place, name in enumerate(data.features) if name not in dropped]
-    sliced = VectorSlicer(inputCol="features", outputCol="kept", indices=kept).transform(data.rows)
-    rows = sliced.select(*KEYS, F.col("kept").alias("features"))
-    return data._replace(rows=rows, features=[data.features[place] for place in kept])
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
+        return slicer.transform(rows).select(*KEYS, F.col("kept").alias("features"))
+
+    features = [data.features[place] for place in kept]
+    return data._replace(rows=sliced(data.rows), features=features, placed=lambda: sliced(data.placed()))
 
 
 def booster(settings: TreeSettings) -> GBTClassifier:
@@ -191,12 +206,16 @@ def booster(settings: TreeSettings) -> GBTClassifier:
     ).setRawPredictionCol("")
 
 
+def _can_fit(data: TrainingSet, held_out: int) -> bool:
+    return len({target for fold, target in data.sizes if fold != held_out}) > 1
+
+
 def training_rows(data: TrainingSet, held_out: int, positive_weight: float) -> DataFrame | None:
     """The rows of the other folds with their ``weight``, or None if they lack a class."""
-    if len({target for fold, target in data.sizes if fold != held_out}) < 2:
+    if not _can_fit(data, held_out):
         return None
     weight = F.when(F.col("target") == 1, positive_weight).otherwise(1.0)
-    return data.rows.where(F.col("fold") != held_out).withColumn("weight", weight)
+    return data.placed().where(F.col("fold") != held_out).withColumn("weight", weight)
 
 
 def _shares_passes(data: TrainingSet, settings: TreeSettings) -> bool:
@@ -221,8 +240,7 @@ def fit_fold_models(
     spark = data.rows.sparkSession
     # Spark writes a model's subfolder "data" last.
     saved = {fold: finished_tables(spark, resume_from, f"models/fold{fold}/data") for fold in folds}
-    rows = {fold: training_rows(data, fold, settings.positive_weight) for fold in folds}
-    missing, boosted = [fold for fold in folds if not saved[fold] and rows[fold] is not None], {}
+    missing, boosted = [fold for fold in folds if not saved[fold] and _can_fit(data, fold)], {}
     if missing and _shares_passes(data, settings):
         with data.turns:
             boosted = boost_fold_models(data.rows, missing, booster(settings), settings.positive_weight)
@@ -230,11 +248,11 @@ def fit_fold_models(
     def fit(held_out: int) -> GBTClassificationModel | None:
         if saved[held_out]:
             return GBTClassificationModel.load(saved[held_out][-1].removesuffix("/data"))
-        if rows[held_out] is None:
+        if not _can_fit(data, held_out):
             return None
         if (model := boosted.get(held_out)) is None:
             with data.turns:
-                model = booster(settings).fit(rows[held_out])
+                model = booster(settings).fit(training_rows(data, held_out, settings.positive_weight))
         if save_in:
             model.save(f"{save_in}/models/fold{held_out}")
         return model

@@ -131,3 +131,24 @@ def test_a_long_run_of_the_largest_residuals_does_not_overflow_its_cell():
 def test_a_tree_adds_to_each_row_what_its_leaf_predicts(depth):
     block, tree = made_up_block(5_000, 9, 1), full_tree(depth, 9)
     assert np.array_equal(boosting._add_trees(block, [tree], 0.5).margins, block.margins + 0.5 * leaves_of(block, tree))
+
+
+def test_a_large_table_is_placed_by_id_only_for_sparks_own_learners_and_only_once(spark, monkeypatch):
+    placings = []
+    monkeypatch.setattr(trees, "SHARED_PASS_ROWS", 600)
+    monkeypatch.setattr(trees, "fitting_tasks", lambda rows, fits: placings.append(rows) or 3)
+    rows = [(str(n), int(n * n % 11 < 3), n % 2, float(n % 11), float(n % 17)) for n in range(600)]
+    table = local_frame(spark, rows, "image_id string, target int, fold int, first double, second double")
+    large, settings = trees.assemble_training_set(table), replace(WHOLE, trees=2, max_depth=2, row_share=0.7)
+    found = scores_of(large, trees.fit_fold_models(large, [0], settings)[0])
+    assert placings == []
+
+    narrow = trees.training_rows(trees.without_features(large, ["first"]), 0, 1.0)
+    parts = narrow.rdd.glom().collect()
+    assert len(parts) == 3 and all(part == sorted(part, key=lambda row: row.image_id) for part in parts)
+    assert {row.image_id: list(row.features) for part in parts for row in part} == {
+        str(n): [n % 17] for n in range(1, 600, 2)
+    }
+    placed = large._replace(rows=large.placed())
+    assert placings == [600]
+    assert scores_of(placed, trees.fit_fold_models(placed, [0], settings)[0]) == found
